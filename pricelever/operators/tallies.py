@@ -31,11 +31,8 @@ BIT_MASKS = (
     0x5555555555555555,
 )
 PRICES_TOLD_APART = 3
-_CODE_EXTREMES = {
-    f"{end}_code_{index}": (end, f"price_code ^ {mask}L")
-    for index, mask in enumerate(BIT_MASKS)
-    for end in ("min", "max")
-}
+_CODE_EXTREMES = {f"{end}_code_{index}": (end, mask) for index, mask in enumerate(BIT_MASKS) for end in ("min", "max")}
+_EXTREME_CODES = ", ".join(f"{name} ^ {mask}L" for name, (_, mask) in _CODE_EXTREMES.items())
 
 
 def _beyond_cents(value: str) -> str:
@@ -67,7 +64,7 @@ _SIMPLE = {
     "price_rest": ("sum", _beyond_cents("price")),
     "demand_cents": ("sum", "rint(demand * 100)"),
     "demand_rest": ("sum", _beyond_cents("demand")),
-    **_CODE_EXTREMES,
+    **{name: (end, f"price_code ^ {mask}L") for name, (end, mask) in _CODE_EXTREMES.items()},
 }
 
 
@@ -132,7 +129,7 @@ def with_exact_price_count(groups: DataFrame, priced: DataFrame, keys: Sequence[
 def _read_out(groups: DataFrame, priced: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     described = derive(
         groups,
-        n_prices=f"size(array_distinct(array({', '.join(_CODE_EXTREMES)})))",
+        n_prices=f"size(array_distinct(array({_EXTREME_CODES})))",
         mean_x="try_divide(sum_x, n)",
         mean_y="try_divide(sum_y, n)",
         mean_price=_exact_mean("price"),
