@@ -40,11 +40,8 @@ def rounded(value: str, places: int) -> str:
     scaled = f"(({value}) * {scale})"
     head = f"double(float({value}))"
     error = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
-    return f"""(CASE
-        WHEN abs({scaled}) >= {double(2**53)} THEN {value}
-        WHEN abs({scaled} - rint({scaled})) = 0.5D THEN rint({scaled} + signum({error}) * 0.5D) / {scale}
-        ELSE rint({scaled}) / {scale}
-    END + 0D)"""
+    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) * 0.5D, 0D)"
+    return f"if(abs({scaled}) < {double(2**53)}, rint({scaled} + {nudge}) / {scale} + 0D, {value})"
 
 
 def percentage(part: str, whole: str) -> str:

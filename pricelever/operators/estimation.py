@@ -25,6 +25,7 @@ ESTIMATE_FIELDS = {
     "elastic": "BOOLEAN",
     "reliable": "BOOLEAN",
 }
+ESTIMATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {"product": "STRING", **ESTIMATE_FIELDS}.items())
 LINE_COLUMNS = ("n", "elasticity", "ci_low", "ci_high", "r2", "reliable")
 
 PRICE_VARIES = "(ln(max_price) > ln(min_price))"
@@ -38,10 +39,9 @@ def least_squares(groups: DataFrame, degrees: str = "n - 2") -> DataFrame:
     """
     return derive(
         groups,
-        slope="if(flat_demand, 0D, try_divide(sxy, sxx))",
-        exact_r2="if(flat_demand OR sxx * syy = 0, 0D, least(sxy * sxy / (sxx * syy), 1D))",
-        stderr=f"""if(flat_demand OR {degrees} < 1, 0D,
-                      sqrt(try_divide((1 - exact_r2) * syy, sxx) / ({degrees})))""",
+        slope="if(flat_demand, 0D, coalesce(try_divide(sxy, sxx), 0D))",
+        exact_r2="least(coalesce(try_divide(slope * sxy, syy), 0D), 1D)",
+        stderr=f"if(flat_demand, 0D, coalesce(sqrt(try_divide((1 - exact_r2) * syy, sxx * ({degrees}))), 0D))",
     )
 
 

@@ -49,7 +49,8 @@ def _exact_mean(measure: str) -> str:
     """The decimal total over n. A plain double sum would put a mean on either side of a half cent."""
     cents, rest = f"{measure}_cents", f"{measure}_rest"
     decimal = f"CAST({cents} AS DECIMAL(16, 0)) * 0.01 + CAST({rest} AS DECIMAL(34, 16))"
-    return f"if({cents} > 0 AND {cents} < 9e15, double({decimal}), {cents} / 100 + {rest}) / greatest(n, 1)"
+    total = f"if({cents} > 0 AND {cents} < 9e15, double({decimal}), {cents} / 100 + {rest})"
+    return f"coalesce(try_divide({total}, n), 0D)"
 
 
 # Columns that are merged by the same function that aggregates them.

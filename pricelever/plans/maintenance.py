@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelever.functions.formulas import derive
 from pricelever.operators import catalogue, fixes, history
 from pricelever.operators.cleaning import clean
-from pricelever.operators.estimation import ESTIMATE_FIELDS
+from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import observations, open_release
 from pricelever.settings import DEFAULTS, Settings
@@ -62,8 +62,7 @@ def backfill_monthly_estimates(
         for dates in itertools.batched(pending, SNAPSHOTS_PER_COMMIT):
             _commit_snapshots(history.snapshots(arrivals, dates, settings), dates, folder)
     files.mark_finished(spark, folder)
-    fields = ", ".join(f"{name} {kind}" for name, kind in ESTIMATE_FIELDS.items())
-    stored = spark.read.schema(f"snapshot_date DATE, product STRING, {fields}").parquet(folder)
+    stored = spark.read.schema(f"snapshot_date DATE, {ESTIMATE_SCHEMA}").parquet(folder)
     return stored.select("snapshot_date", "product", *ESTIMATE_FIELDS)
 
 

@@ -3,17 +3,25 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelever.operators import history, price_plans, scenarios
 from pricelever.operators.estimation import ESTIMATE_FIELDS, fit_rows
 from pricelever.plans.inputs import clean_rows, current_estimates, open_release
 from pricelever.settings import DEFAULTS, Settings
+from pricelever.sources.release import Release
 from pricelever.sources.tables import read_table, write_table
 from pricelever.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 
+def what_if(spark: SparkSession, release_dir: str, product: str, change: float = DEFAULTS.default_change) -> DataFrame:
+    """One product's stored estimate and the outcome of a fractional price change; no row if it is unknown."""
+    estimate = Release(spark, release_dir).estimates().filter(F.col("product") == product)
+    return scenarios.with_outcome(estimate.withColumn("price_change_pct", F.lit(float(change))))
+
+
 def lookup_estimates(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.functions.formulas import derive, named
-from pricelever.operators.estimation import ESTIMATE_FIELDS, fit_tallies
+from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, fit_tallies
 from pricelever.operators.price_plans import fold_revisions
 from pricelever.operators.tallies import grouping_of, merge
 from pricelever.settings import DEFAULTS, Settings
@@ -18,8 +18,7 @@ class RunningEstimates:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        fields = ", ".join(f"{name} {kind}" for name, kind in ESTIMATE_FIELDS.items())
-        schema = f"product STRING, {fields}, batch BIGINT"
+        schema = f"{ESTIMATE_SCHEMA}, batch BIGINT"
         self._estimates = VersionedTable(spark, f"{folder}/estimates", schema, latest_by(["product"]))
         self._folder, self._settings = folder, settings
 
