@@ -13,6 +13,11 @@ def month_of(timestamp: str) -> str:
     return f"trunc({day_of(timestamp)}, 'month')"
 
 
+def quarter_of(timestamp: str) -> str:
+    """The first day of the quarter."""
+    return f"trunc({day_of(timestamp)}, 'quarter')"
+
+
 def midnight(day: date) -> str:
     """A literal for the start of `day`."""
     return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"

@@ -9,6 +9,7 @@ span blocks take a job per pass, in which every block contributes its partial su
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,18 @@ class Iteration:
     update: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class Blocks(NamedTuple):
+    """Rows of a key, `lane`, `block` and `points`, for the groups that fit one block and for the others."""
+
+    whole: DataFrame
+    split: DataFrame
+    split_groups: int
+
+
 def pack(
     points: DataFrame, groups: DataFrame, key: str, identity: str, values: Sequence[str], size: str = "n"
-) -> DataFrame:
-    """One row per block: the key, `lane`, `block`, `whole`, and `points` as an array of `values`.
+) -> Blocks:
+    """Pack the `values` of each group's points into arrays of bounded length.
 
     `groups` is as for `spread_join`, with a `size` of at least the number of points; `values` may read
     its columns. `identity` lists expressions that differ between any two points of a group. It alone
@@ -59,7 +68,12 @@ def pack(
             point=f"struct({', '.join(f'double({value}) AS v{i}' for i, value in enumerate(values))})",
         ),
     )
-    return placed.groupBy(key, "lane", "block", "whole").agg(*named(points="collect_list(point)"))
+    packed = placed.groupBy(key, "lane", "block", "whole").agg(*named(points="collect_list(point)"))
+    split_groups = groups.filter(f"{size} > {limit}").count()
+    if not split_groups:
+        return Blocks(packed, packed.limit(0), 0)
+    packed = materialize(packed)
+    return Blocks(packed.filter("whole"), materialize(packed.filter("NOT whole")), split_groups)
 
 
 def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +88,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix)).cast(pa.list_(pa.float64()))
 
 
-def _from_lists(lists: pa.Array) -> np.ndarray:
+def from_lists(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1).T
 
 
@@ -114,12 +128,12 @@ def _solve_whole(blocks: DataFrame, key: str, key_field: str, iteration: Iterati
 def _solve_split(blocks: DataFrame, key: str, key_field: str, iteration: Iteration, count: int) -> DataFrame:
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _sums(iteration, _from_lists(batch["state"]), *unpack(batch))
+            sums = _sums(iteration, from_lists(batch["state"]), *unpack(batch))
             yield pa.record_batch({key: batch[key], "sums": to_lists(sums)})
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            state, done = _advance(iteration, _from_lists(batch["state"]), _from_lists(batch["sums"]))
+            state, done = _advance(iteration, from_lists(batch["state"]), from_lists(batch["sums"]))
             yield pa.record_batch({key: batch[key], "state": to_lists(state), "done": done})
 
     start = f"array({', '.join(map(double, iteration.start))})"
@@ -158,10 +172,7 @@ def solve(
     """`groups` with the final `state` of `iteration` over their points. Arguments are as for `pack`."""
     blocks = pack(points, groups, key, identity, values, size)
     key_field = f"{key} {groups.schema[key].dataType.simpleString()}"
-    split = groups.filter(f"{size} > {hot_rows(groups.sparkSession)}").count()
-    if not split:
-        return groups.join(_solve_whole(blocks, key, key_field, iteration), key)
-    blocks = materialize(blocks)
-    large = materialize(blocks.filter("NOT whole").select(key, "points"))
-    states = _solve_whole(blocks.filter("whole"), key, key_field, iteration)
-    return groups.join(states.union(_solve_split(large, key, key_field, iteration, split)), key)
+    states = _solve_whole(blocks.whole, key, key_field, iteration)
+    if blocks.split_groups:
+        states = states.union(_solve_split(blocks.split, key, key_field, iteration, blocks.split_groups))
+    return groups.join(states, key)

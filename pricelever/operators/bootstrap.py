@@ -1,79 +1,90 @@
 """Resampling intervals for slopes, which assume neither normal errors nor a large sample."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
-from pricelever.functions.numbers import double
 from pricelever.operators import blocks
 from pricelever.operators.estimation import fit_rows, reliable_only
 from pricelever.operators.refits import distinct_points
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
-MAX_WEIGHTS_IN_MEMORY = 2_000_000
+MAX_DRAWS_IN_MEMORY = 1_000_000
 # Below this share of its raw sum of squares, the spread of a resample's prices is rounding noise.
 SINGLE_PRICE_SPREAD = 1e-13
 
+_SUMS = 5
+_BOUNDS_SCHEMA = "product STRING, bounds ARRAY<DOUBLE>"
 
-def _resampled_sums(points: np.ndarray, whole: bool, seed: int, resamples: int) -> np.ndarray:
-    """The sums of 1, x, y, x² and xy over each resample of one block, with one line per sum.
 
-    A whole product gets exactly n draws. A block of a larger one draws each row a Poisson number of
-    times, which needs no agreement between blocks and at that size gives the same distribution.
-    """
-    copies, x, y = points[:, np.lexsort(points)]
-    terms = np.stack([np.ones_like(x), x, y, x * x, x * y])
-    random, total = np.random.default_rng(seed), int(copies.sum())
-    at_once = max(MAX_WEIGHTS_IN_MEMORY // len(x), 1)
-    sums = []
-    for start in range(0, resamples, at_once):
-        count = min(at_once, resamples - start)
-        if whole:
-            weights = random.multinomial(total, copies / total, count)
-        else:
-            weights = random.poisson(copies, (count, len(x)))
-        sums.append(terms @ weights.T)
-    return np.hstack(sums)
+def _exact_weights(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each point occurs among n draws from a product's n rows, with one line per resample."""
+    rows = np.repeat(np.arange(len(copies)), copies.astype(int))
+    cells = random.choice(rows, (resamples, len(rows))) + len(copies) * np.arange(resamples)[:, None]
+    return np.bincount(cells.ravel(), minlength=resamples * len(copies)).reshape(resamples, -1)
+
+
+def _poisson_weights(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """The same for one block of a large product. At that size independent draws are as good as exactly n."""
+    return random.poisson(copies, (resamples, len(copies)))
+
+
+def _resampled_sums(batch: pa.RecordBatch, weights: Callable, resamples: int) -> np.ndarray:
+    """The sums of 1, x, y, x² and xy, indexed by sum, resample and block."""
+    lengths, points = blocks.unpack(batch)
+    sums = np.empty((_SUMS, resamples, len(lengths)))
+    for index, (block, seed) in enumerate(zip(np.hsplit(points, np.cumsum(lengths)[:-1]), batch["seed"], strict=True)):
+        copies, x, y = block[:, np.lexsort(block)]
+        terms, random = np.stack([np.ones_like(x), x, y, x * x, x * y]), np.random.default_rng(seed.as_py())
+        at_once = max(MAX_DRAWS_IN_MEMORY // int(copies.sum()), 1)
+        for start in range(0, resamples, at_once):
+            sums[:, start : start + at_once, index] = terms @ weights(random, copies, min(at_once, resamples - start)).T
+    return sums
+
+
+def _bounds(products: pa.Array, sums: np.ndarray, confidence: float) -> pa.RecordBatch:
+    """The percentile interval of each product, over the resamples that drew more than one price."""
+    draws, x, y, xx, xy = sums
+    with np.errstate(all="ignore"):
+        sxx = xx - x * x / draws
+        slopes = np.where(sxx > SINGLE_PRICE_SPREAD * xx, (xy - x * y / draws) / sxx, np.nan)
+    last = np.maximum(np.isfinite(slopes).sum(axis=0) - 1, 0)
+    places = np.rint(np.outer([(1 - confidence) / 2, (1 + confidence) / 2], last)).astype(int)
+    ends = np.take_along_axis(np.sort(slopes, axis=0), places, axis=0)
+    # Single precision hides the order in which a large product's blocks were added up.
+    return pa.record_batch({"product": products, "bounds": blocks.to_lists(ends.astype(np.float32))})
 
 
 def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 300, seed: int = 0) -> DataFrame:
     """The percentile interval of each reliable product's slope. Equal input gives equal output."""
+
+    def from_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _bounds(batch["product"], _resampled_sums(batch, _exact_weights, resamples), settings.confidence)
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _resampled_sums(batch, _poisson_weights, resamples).reshape(-1, len(batch))
+            yield pa.record_batch({"product": batch["product"], "sums": blocks.to_lists(sums)})
+
+    def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = blocks.from_lists(batch["sums"]).reshape(_SUMS, resamples, -1)
+            yield _bounds(batch["product"], sums, settings.confidence)
+
+    fits = reliable_only(fit_rows(rows.drop("category"), settings))
+    lines = materialize(fits.select("product", "n", "elasticity", "min_price", "min_demand"))
     # Any centre near the data keeps the sums accurate. This one does not depend on the order of the rows.
-    lines = materialize(
-        reliable_only(fit_rows(rows.drop("category"), settings)).select(
-            "product", "n", "elasticity", "min_price", "min_demand"
-        )
-    )
     values = ["copies", "ln(price) - ln(min_price)", "ln(demand) - ln(min_demand)"]
     packed = blocks.pack(distinct_points(rows), lines, "product", "price, demand", values)
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, points = blocks.unpack(batch)
-            parts = zip(np.hsplit(points, np.cumsum(lengths)[:-1]), batch["whole"], batch["seed"], strict=True)
-            sums = np.stack(
-                [_resampled_sums(part, whole.as_py(), key.as_py(), resamples) for part, whole, key in parts], -1
-            )
-            yield pa.record_batch([batch["product"], *map(blocks.to_lists, sums)], ["product", *names])
-
-    names = ["draws", "x", "y", "xx", "xy"]
-    partial = derive(packed, seed=f"shiftrightunsigned(xxhash64(product, lane, block, {seed}), 1)").mapInArrow(
-        resample, ", ".join(["product STRING", *(f"{name} ARRAY<DOUBLE>" for name in names)])
-    )
-    totals = (
-        partial.selectExpr("product", f"posexplode(arrays_zip({', '.join(names)})) AS (resample, sums)")
-        .groupBy("product", "resample")
-        .agg(*named(**{name: f"sum(sums.{name})" for name in names}))
-    )
-    centred = derive(totals, sxx="xx - try_divide(x * x, draws)", sxy="xy - try_divide(x * y, draws)")
-    tail = (1 - settings.confidence) / 2
-    ends = f"percentile(sxy / sxx, array({double(tail)}, {double(1 - tail)}))"
-    bounds = centred.filter(f"sxx > {double(SINGLE_PRICE_SPREAD)} * xx").groupBy("product").agg(*named(ends=ends))
-    # Single precision hides the order in which a large product's blocks were added up.
-    return lines.join(bounds, "product", "left").select(
-        "product", "n", "elasticity", *named(boot_low="double(float(ends[0]))", boot_high="double(float(ends[1]))")
-    )
+    block_seed = f"shiftrightunsigned(xxhash64(product, lane, block, {seed}), 1)"
+    found = derive(packed.whole, seed=block_seed).mapInArrow(from_points, _BOUNDS_SCHEMA)
+    if packed.split_groups:
+        partial = derive(packed.split, seed=block_seed).mapInArrow(block_sums, "product STRING, sums ARRAY<DOUBLE>")
+        found = found.union(blocks.add_arrays(partial, "product", "sums").mapInArrow(from_sums, _BOUNDS_SCHEMA))
+    ends = named(boot_low="bounds[0]", boot_high="bounds[1]")
+    return lines.join(found, "product").select("product", "n", "elasticity", *ends)

@@ -5,15 +5,19 @@ the family's `spillover` h. With r the price ratios, the family's margin is then
 
     exp(h S) * U,  where  S = sum of ln r  and  U = sum of (margin of the product alone at r) / r^h.
 
-If every product maximises its term of U plus a `premium` times ln r, and that premium equals h U, no
-other combination of prices earns more. So the search is for one number per family and its cost grows
-with the family's size, not with its pairs or combinations. Where the price grid allows no exact match,
-the best plan met on either side is kept.
+Only these two totals matter, so neither pairs nor combinations of products need to be listed. An ordinary
+family is solved exactly, member by member, keeping the plans that no other beats in both totals.
+
+A large family is spread over tasks instead. If every product maximises its term of U plus a premium
+times ln r, and that premium equals h U, no other plan earns more; so one number is searched for. Where
+the price grid allows no exact match, the best plan met falls short by a share of the order of h squared.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
@@ -27,6 +31,10 @@ from pricelever.workspace import materialize
 
 # A family's own evidence counts as much as the catalogue's once its rivals' prices have this sum of squares.
 EVIDENCE_FOR_HALF_WEIGHT = 0.5
+LARGE_FAMILY = 40
+PREMIUM_TOLERANCE = 1e-4
+
+_OFFER_VALUES = ("avg_price", "unit_cost", "avg_demand", "elasticity", "spillover")
 
 
 def _family_cross_elasticities(products: DataFrame) -> DataFrame:
@@ -65,12 +73,53 @@ def _family_cross_elasticities(products: DataFrame) -> DataFrame:
     return evidence.select("family_id", "members", *named(cross_elasticity=drawn))
 
 
-def _plan_terms(ratios: np.ndarray, state: np.ndarray, *product: np.ndarray) -> list[np.ndarray]:
-    """Each product's share of 1, h, U and S when it answers the premium on trial."""
+def _shares(ratios: np.ndarray, product: Sequence[np.ndarray]) -> np.ndarray:
+    """Each product's term of U at each of the `ratios`, from its `_OFFER_VALUES`."""
     price, cost, demand, elasticity, spillover = (values[:, None] for values in product)
-    alone = (price * ratios - cost) * demand * ratios ** (elasticity - spillover)
-    choice = (alone + state[0][:, None] * np.log(ratios)).argmax(axis=1)
-    return [np.ones(len(choice)), spillover[:, 0], alone[np.arange(len(choice)), choice], np.log(ratios[choice])]
+    return (price * ratios - cost) * demand * ratios ** (elasticity - spillover)
+
+
+def _share(points: str) -> str:
+    """A product's term of U, as a formula."""
+    return f"({margin(points_ratio(points))} / pow({points_ratio(points)}, spillover))"
+
+
+def _best_choices(shares: np.ndarray, log_ratios: np.ndarray, spillover: float) -> np.ndarray:
+    """The position on the grid for each member of one family."""
+    # A family that cannot avoid a loss is better off the less it sells.
+    wanted = log_ratios if shares.max(axis=1).sum() >= 0 else -log_ratios
+    totals, levels, choices = np.zeros(1), np.zeros(1), np.zeros((1, 0), dtype=int)
+    for options in shares:
+        totals, levels = np.add.outer(totals, options).ravel(), np.add.outer(levels, wanted).ravel()
+        order = np.lexsort((-totals, -levels))
+        unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) != 0]
+        totals, levels = totals[unbeaten], levels[unbeaten]
+        choices = np.column_stack([choices[unbeaten // len(options)], unbeaten % len(options)])
+    return choices[np.argmax(np.exp(spillover * log_ratios[choices].sum(axis=1)) * totals)]
+
+
+def _solve_ordinary(offers: DataFrame, settings: Settings) -> DataFrame:
+    grid = np.array(settings.grid_points, dtype=np.int32)
+    ratios = 1 + grid / 100
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+            values = [members[name].to_numpy() for name in _OFFER_VALUES]
+            ends = np.cumsum(batch["members"].value_lengths().to_numpy())
+            families = zip(np.split(_shares(ratios, values), ends[:-1]), values[-1][ends - 1], strict=True)
+            choices = np.concatenate([_best_choices(shares, np.log(ratios), h) for shares, h in families])
+            yield members.append_column("change_points", pa.array(grid[choices]))
+
+    families = offers.groupBy("group").agg(*named(members=f"collect_list(struct({', '.join(offers.columns)}))"))
+    return families.mapInArrow(choose, f"{offers.schema.toNullable().toDDL()}, change_points INT")
+
+
+def _plan_terms(ratios: np.ndarray, state: np.ndarray, *product: np.ndarray) -> list[np.ndarray]:
+    """Each product's part in the family's size, h, U and S when it answers the premium on trial."""
+    shares = _shares(ratios, product)
+    choice = (shares + state[0][:, None] * np.log(ratios)).argmax(axis=1)
+    return [np.ones(len(choice)), product[-1], shares[np.arange(len(choice)), choice], np.log(ratios[choice])]
 
 
 def _plan_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,42 +130,36 @@ def _plan_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.nd
     earned, implied = np.exp(spillover * log_ratios) * total, spillover * total
     low, high = np.maximum(low, np.minimum(premium, implied)), np.minimum(high, np.maximum(premium, implied))
     best = np.where(earned > best_margin, [premium, earned], [best_premium, best_margin])
-    return np.stack([(low + high) / 2, low, high, *best]), ~(high - low > 1e-6 * np.abs(implied))
+    return np.stack([(low + high) / 2, low, high, *best]), ~(high - low > PREMIUM_TOLERANCE * np.abs(implied))
+
+
+def _solve_large(offers: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
+    ratios = 1 + np.array(sorted(settings.grid_points, key=abs)) / 100
+    iteration = blocks.Iteration((0.0, -np.inf, np.inf, 0.0, -np.inf), partial(_plan_terms, ratios), _plan_update)
+    premiums = materialize(blocks.solve(iteration, offers, sizes, "group", "product", _OFFER_VALUES))
+    answer = best_points(f"{_share('points')} + state[3] * ln({points_ratio('points')})", settings)
+    return spread_join(offers, premiums, ["group"], "product").select(*offers.columns, *named(change_points=answer))
 
 
-def optimize(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def optimize(offers: DataFrame, settings: Settings = DEFAULTS, large_above: int = LARGE_FAMILY) -> DataFrame:
     """Add `change_points` and `new_margin` to costed estimates with a `group` and its `spillover`.
 
     `standalone_points` is what each product would choose alone, and `standalone_margin` what it would
-    then earn. No group ends up below that plan or below holding its prices.
+    earn if all its group did so.
     """
     offers = materialize(offers)
-    sizes = materialize(offers.groupBy("group").agg(*named(n="count(*)")))
-    ratios = 1 + np.array(sorted(settings.grid_points, key=abs)) / 100
-    iteration = blocks.Iteration((0.0, -np.inf, np.inf, 0.0, -np.inf), partial(_plan_terms, ratios), _plan_update)
-    values = ["avg_price", "unit_cost", "avg_demand", "elasticity", "spillover"]
-    premiums = materialize(blocks.solve(iteration, offers, sizes, "group", "product", values))
-
-    def share(points: str) -> str:
-        return f"{margin(points_ratio(points))} / pow({points_ratio(points)}, spillover)"
-
-    plans = {
-        "hold_points": "0",
-        "standalone_points": best_points(margin(points_ratio("points")), settings),
-        "joint_points": best_points(f"{share('points')} + state[3] * ln({points_ratio('points')})", settings),
-    }
-    planned = materialize(spread_join(offers, premiums, ["group"], "product").select(*offers.columns, *named(**plans)))
-    lifts = {f"{plan}_lift": f"exp(sum(spillover * ln({points_ratio(plan)})))" for plan in plans}
-    totals = ", ".join(f"{lifts[f'{plan}_lift']} * sum({share(plan)})" for plan in plans)
-    outcomes = planned.groupBy("group").agg(*named(n="count(*)", totals=f"array({totals})", **lifts))
-    judged = derive(
-        spread_join(planned, materialize(outcomes), ["group"], "product"),
-        winner="int(array_position(totals, array_max(totals)))",
-        change_points=f"element_at(array({', '.join(plans)}), winner)",
-        new_margin=f"{share('change_points')} * element_at(array({', '.join(lifts)}), winner)",
-        standalone_margin=f"{share('standalone_points')} * standalone_points_lift",
-    )
-    return judged.select(*offers.columns, "change_points", "new_margin", "standalone_points", "standalone_margin")
+    sizes = offers.groupBy("group").agg(*named(n="count(*)"))
+    large = materialize(sizes.filter(f"n > {large_above}"))
+    chosen = _solve_ordinary(offers.join(large, "group", "left_anti"), settings)
+    if not large.isEmpty():
+        chosen = chosen.unionByName(_solve_large(offers, large, settings))
+
+    planned = materialize(derive(chosen, standalone_points=best_points(margin(points_ratio("points")), settings)))
+    plans = {"new_margin": "change_points", "standalone_margin": "standalone_points"}
+    lifts = {f"{points}_lift": f"exp(sum(spillover * ln({points_ratio(points)})))" for points in plans.values()}
+    families = materialize(planned.groupBy("group").agg(*named(n="count(*)", **lifts)))
+    margins = {name: f"{_share(points)} * {points}_lift" for name, points in plans.items()}
+    return spread_join(planned, families, ["group"], "product").select(*planned.columns, *named(**margins))
 
 
 def family_prices(products: DataFrame, unit_costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

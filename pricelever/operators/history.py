@@ -11,7 +11,7 @@ from pricelever.functions.numbers import denoised, double
 from pricelever.operators.estimation import ESTIMATE_FIELDS, LINE_COLUMNS, fit_rows, fit_tallies
 from pricelever.operators.scenarios import OUTCOME_COLUMNS, with_default_change, with_outcome
 from pricelever.operators.skew import spread_join
-from pricelever.operators.tallies import grouping_of, tally
+from pricelever.operators.tallies import gathered, tally
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
@@ -29,15 +29,10 @@ def monthly_tallies(rows: DataFrame, settings: Settings, keys: Sequence[str] = (
     return tally(derive(rows, month=month_of("observed_at")), [*keys, "month"], settings)
 
 
-def _side_by_side(tallies: DataFrame, period: str) -> DataFrame:
-    """Bring each series' periods into one partition, so that copying them forward shuffles no copies."""
-    return tallies.repartition(*(column for column in grouping_of(tallies) if column != period))
-
-
 def rolling(rows: DataFrame, months: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's line over the trailing `months`, for every month in which it was observed."""
     windows = derive(
-        _side_by_side(monthly_tallies(dated(rows), settings), "month"),
+        gathered(monthly_tallies(dated(rows), settings)),
         month_start=f"explode(array({', '.join(f'add_months(month, {ahead})' for ahead in range(months))}))",
     )
     fits = fit_tallies(windows, settings, ["product", "month_start"], last_month="max(month)")
@@ -72,10 +67,8 @@ def arrival_tallies(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def snapshots(arrivals: DataFrame, dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """The estimates that a run on each of `dates` would have published, from `arrival_tallies`."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    known = derive(
-        _side_by_side(arrivals.filter(f"first_snapshot <= DATE '{max(dates).isoformat()}'"), "first_snapshot"),
-        snapshot_date=f"explode(array({listed}))",
-    ).filter("first_snapshot <= snapshot_date")
+    needed = gathered(arrivals.filter(f"first_snapshot <= DATE '{max(dates).isoformat()}'"))
+    known = derive(needed, snapshot_date=f"explode(array({listed}))").filter("first_snapshot <= snapshot_date")
     keys = ["snapshot_date", "product"]
     return fit_tallies(known, settings, keys).select(*keys, *ESTIMATE_FIELDS)
 

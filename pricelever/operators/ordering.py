@@ -71,7 +71,9 @@ def accumulate(sliced: DataFrame, keys: Sequence[str], order: Order, **folds: Fo
     combined = {
         name: F.expr(_WITH_CARRY[fold.function].format(name, f"{name}_carry")) for name, fold in folds.items()
     }
-    local = _windowed(sliced, in_slice, order, folds)
+    # Hashing would put several slices in one task.
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = _windowed(sliced.repartitionById(tasks, "slice"), in_slice, order, folds)
     return local.join(carried, in_slice).withColumns(combined).drop(*carries)
 
 

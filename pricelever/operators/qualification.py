@@ -16,6 +16,10 @@ from pricelever.operators.tallies import pooled_statistics, statistics, tally, w
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
+# Beyond these multiples of its product's usual value, a price or demand is more likely wrong than real.
+SUSPECT_PRICE_FACTOR = 5
+SUSPECT_DEMAND_FACTOR = 15
+
 
 @dataclass(frozen=True)
 class PreparedPanel:
@@ -43,6 +47,26 @@ def prepare(raw: DataFrame, settings: Settings = DEFAULTS) -> PreparedPanel:
     return PreparedPanel(marked.select(*(f"`{name}`" for name in rows.columns), "qualifies"), products, total)
 
 
+def suspects(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean rows that look like typing errors or bursts, among products with enough rows to tell.
+
+    `price_ratio` and `demand_ratio` compare a row with the geometric mean of its product's other rows.
+    """
+    sums = statistics(rows, ["product"], settings).filter(f"n >= {max(settings.min_rows, 2)}")
+    usual = materialize(sums.select("product", "n", "sum_x", "sum_y"))
+    compared = derive(
+        spread_join(rows, usual, ["product"], "obs_id, spark_partition_id()"),
+        price_ratio="price / exp((sum_x - ln(price)) / (n - 1))",
+        demand_ratio="demand / exp((sum_y - ln(demand)) / (n - 1))",
+        reason=f"""CASE
+            WHEN abs(ln(price_ratio)) > ln({SUSPECT_PRICE_FACTOR}) THEN 'price_off_scale'
+            WHEN demand_ratio > {SUSPECT_DEMAND_FACTOR} THEN 'demand_burst'
+        END""",
+    )
+    columns = ["obs_id", "product", "merchant", "price", "demand", "price_ratio", "demand_ratio", "reason"]
+    return compared.filter("reason IS NOT NULL").select(*columns)
+
+
 def product_support(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's amount of clean data, price range, unrounded means and usual category."""
     groups = pooled_statistics(tally(rows, ["product", "category"], settings), ["product"], settings)

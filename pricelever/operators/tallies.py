@@ -121,6 +121,14 @@ def merge(tallies: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*named(**_FROM_TALLIES, **extra))
 
 
+def gathered(tallies: DataFrame) -> DataFrame:
+    """Bring each product's few tallies together, so that copying and merging them shuffles nothing more.
+
+    Tallies by price are not few, and stay spread.
+    """
+    return tallies.repartition("product", *(["price"] if "price" in tallies.columns else []))
+
+
 def with_exact_price_count(groups: DataFrame, priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set `n_prices` to the number of distinct prices in `priced`, however many there are."""
     counts = priced.groupBy(*keys).agg(*named(n_prices="count(DISTINCT price)"))

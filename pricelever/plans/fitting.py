@@ -3,17 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.functions.formulas import named
 from pricelever.operators import cards, catalogue, cleaning, estimation, panels, validation
+from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import clean_rows, current_estimates, observations, open_release
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources import archive, extracts
 from pricelever.sources.fingerprints import source_digest
 from pricelever.sources.release import Release
 from pricelever.sources.tables import read_table, table_path, write_table
-from pricelever.workspace import new_folder
+from pricelever.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +44,16 @@ def fit_extracts(
 
     A rerun replaces the whole release, so a run that stopped halfway needs no cleaning up.
     """
-    loading = Observation()
-    panel = extracts.accepted(extracts.read_extracts(spark, input_dir, settings)).drop("file")
-    counted = panel.observe(loading, *named(rows="count(*)"))
-    estimates = estimation.fit_rows(cleaning.clean(counted), settings)
+    records = cleaning.coerce_numeric(extracts.accepted(extracts.read_extracts(spark, input_dir, settings)))
+    # Unusable records are tallied under no product, so that one pass also counts all that was loaded.
+    stand_ins = {"product": "NULL", "category": "NULL", "price": "1D", "demand": "1D"}
+    rows = records.selectExpr(*(f"if({cleaning.IS_CLEAN}, {name}, {other}) {name}" for name, other in stand_ins.items()))
+    tallies = materialize(tally(rows, ["product", "category"], settings))
+    estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
     provenance = cards.Provenance(dataset or input_dir, source_digest(spark, input_dir))
     stored = publish(Release(spark, output_dir), estimates, provenance, settings)
     totals = stored.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(reliable)").first()
-    report = FitReport(loading.get["rows"], *totals)
+    report = FitReport(tallies.selectExpr("coalesce(sum(n), 0)").first()[0], *totals)
     log.info("Published %s: %s", output_dir, report)
     return report
 

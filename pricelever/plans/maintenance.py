@@ -3,10 +3,12 @@
 import itertools
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelever.functions.dates import quarter_of
 from pricelever.functions.formulas import derive
 from pricelever.operators import catalogue, fixes, history
 from pricelever.operators.cleaning import clean
@@ -23,23 +25,29 @@ log = logging.getLogger(__name__)
 
 SNAPSHOTS_PER_COMMIT = 36
 
+_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
+
 
 def incremental_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Take in the panel one quarter of arrival at a time, refitting only products with new rows.
 
-    Quarters that `output_dir` records as finished are skipped, so run this once a quarter is complete.
-    `last_batch` is the latest quarter that brought a product a clean row.
+    A batch is numbered by its last arrival. A later run reads only what arrived after the last finished
+    batch, so it also completes a quarter that was still open. `last_batch` is the latest quarter that
+    brought a product a clean row.
     """
     running = RunningEstimates(spark, output_dir or new_folder(spark, "running-estimates"), settings)
-    batched = derive(clean(observations(spark, data_dir)), batch="year(received_at) * 10 + quarter(received_at)")
-    unfinished = batched.filter(~batched["batch"].isin(running.finished_batches()))
-    tallies = materialize(tally(unfinished, ["batch", "product", "category"], settings))
-    for (batch,) in sorted(tallies.select("batch").distinct().collect()):
-        running.take_in(batch, tallies.filter(f"batch = {batch}").drop("batch"))
-        log.info("Finished quarter %d of %d", batch % 10, batch // 10)
-    return derive(running.read(), last_batch="make_date(int(batch DIV 10), int(batch % 10) * 3 - 2, 1)").drop("batch")
+    raw = derive(observations(spark, data_dir), quarter=quarter_of("received_at"))
+    if finished := running.finished_batches():
+        raw = raw.filter(f"received_at > TIMESTAMP_NTZ '{_EPOCH + finished[-1] * _TICK}'")
+    ends = raw.groupBy("quarter").agg(F.max("received_at")).collect()
+    if numbers := {quarter: (end - _EPOCH) // _TICK for quarter, end in ends}:
+        lookup = ", ".join(f"DATE '{quarter}', {number}L" for quarter, number in numbers.items())
+        batched = derive(clean(raw), batch=f"map({lookup})[quarter]")
+        running.take_in(tally(batched, ["batch", "product", "category"], settings), list(numbers.values()))
+    last_day = f"date_from_unix_date(int(floor(batch / {timedelta(days=1) // _TICK}BD)))"
+    return derive(running.read(), last_batch=quarter_of(last_day)).drop("batch")
 
 
 def backfill_monthly_estimates(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.operators import attributes, causal, debiasing, demand, pooling, refits
+from pricelever.operators import attributes, causal, debiasing, demand, experiments, pooling, refits
 from pricelever.operators.estimation import fit_rows
 from pricelever.plans.inputs import HOLDOUT_START, clean_rows, current_estimates, observations
 from pricelever.settings import DEFAULTS, Settings
@@ -34,7 +34,20 @@ def price_test_elasticity(
 ) -> DataFrame:
     """Read out randomised price tests and set each result beside the observational estimate."""
     estimates = current_estimates(spark, data_dir, release_dir, settings)
-    return causal.price_test_slopes(read_table(spark, data_dir, "price_tests"), estimates)
+    return experiments.beside_observed(read_table(spark, data_dir, "price_tests"), estimates)
+
+
+def price_test_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the products that only a price test can identify, with their revenue and the test's size."""
+    return experiments.candidates(clean_rows(spark, data_dir), read_table(spark, data_dir, "price_tests"), settings)
+
+
+def best_known_elasticity(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One elasticity per listed product, from its price tests, its observations or its family."""
+    catalog, readings = (read_table(spark, data_dir, name) for name in ("product_catalog", "price_tests"))
+    return experiments.best_known(catalog, readings, current_estimates(spark, data_dir, release_dir, settings))
 
 
 def category_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelever.functions.formulas import named
 from pricelever.operators import catalogue, cleaning, context, qualification
 from pricelever.plans.inputs import clean_rows, observations
 from pricelever.settings import DEFAULTS, Settings
@@ -17,12 +17,15 @@ log = logging.getLogger(__name__)
 
 def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archived CSV extracts, as files, into one raw panel; refusals go to `output_dir`."""
-    folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"))
-    records = materialize(extracts.read_extracts(spark, folder))
+    delivered = read_table(spark, data_dir, "observation_files")
+    read = extracts.read_extracts(spark, archive.restore(delivered, new_folder(spark, "extracts")))
+    # Lost and zero-byte extracts leave nothing to read in a folder, yet belong in the report.
+    blank = delivered.filter("coalesce(csv_text, '') = ''").withColumnRenamed("file_id", "file")
+    records = materialize(read.withColumn("file", F.expr(archive.RESTORED_FILE_ID)).union(extracts.parse_texts(blank)))
     report_dir = output_dir or new_folder(spark, "rejected-extracts")
     reasons = write_table(extracts.rejections(records), report_dir).groupBy("reason").count()
     log.info("Rejected files and records, listed in %s: %s", report_dir, dict(reasons.collect()))
-    return extracts.accepted(records).select(*named(file_id=archive.RESTORED_FILE_ID), *extracts.PANEL_COLUMNS)
+    return extracts.accepted(records).withColumnRenamed("file", "file_id")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,11 @@ def rejected_observations(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(rejected.select(*columns), output_dir or new_folder(spark, "quarantine"))
 
 
+def suspect_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find rows that pass cleaning but are far off their product's scale, as leads for corrections."""
+    return qualification.suspects(clean_rows(spark, data_dir), settings)
+
+
 def _prepared(spark: SparkSession, data_dir: str, settings: Settings) -> qualification.PreparedPanel:
     panel = qualification.prepare(observations(spark, data_dir), settings)
     log.info("%d products with %d rows qualify", panel.qualifying_products, panel.qualifying_rows)

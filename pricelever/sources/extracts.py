@@ -38,7 +38,7 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def whole_file_bytes(spark: SparkSession) -> int:
@@ -141,12 +141,12 @@ def with_texts(listing: DataFrame) -> DataFrame:
 def parse_files(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The records of the files listed by `with_texts`."""
     records = parse_texts(texts.filter("NOT large"), settings)
-    large = [row.file for row in texts.filter("large").select("file").collect()]
+    large = [files.literal(row.file) for row in texts.filter("large").select("file").collect()]
     return records.union(_parse_large_files(texts.sparkSession, large, settings)) if large else records
 
 
 def read_extracts(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The records of one CSV file or of all files in a folder."""
+    """The records of one CSV file or of all files in a folder. Spark does not list files of zero bytes."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There are no CSV extracts at {path}.")
     return parse_files(with_texts(spark.read.format("binaryFile").load(path)), settings)

@@ -26,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """`path` with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -39,7 +44,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete folders directly inside `folder`."""
-    system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    system, pattern = _locate(spark, f"{literal(folder)}/*/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
 
 

@@ -1,13 +1,18 @@
 """Stored tables that are kept current batch by batch, by scheduled jobs and by streams alike."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelever.functions.formulas import derive, named
+from pricelever.functions.formulas import derive
 from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, fit_tallies
 from pricelever.operators.price_plans import fold_revisions
-from pricelever.operators.tallies import grouping_of, merge
+from pricelever.operators.tallies import gathered, grouping_of, merge
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.versioned import VersionedTable, keep_all, latest_by
+from pricelever.workspace import materialize
 
 
 class RunningEstimates:
@@ -26,19 +31,28 @@ class RunningEstimates:
         """The numbers of the batches that have been taken in."""
         return self._estimates.versions()
 
-    def take_in(self, batch: int, tallies: DataFrame) -> None:
-        """Add a batch's tallies by product and category. A finished batch changes nothing."""
-        grouping = grouping_of(tallies)
+    def take_in(self, tallies: DataFrame, batches: Sequence[int]) -> None:
+        """Add tallies by `batch`, product and category. Batches that are finished change nothing.
+
+        A backlog is fitted in one job and then committed batch by batch, oldest first.
+        """
+        pending = sorted(set(batches) - set(self.finished_batches()))
+        if not pending:
+            return
+        arrived = materialize(tallies.filter(F.col("batch").isin(pending)))
+        shape = arrived.drop("batch")
         stored = VersionedTable(
-            tallies.sparkSession,
-            f"{self._folder}/tallies",
-            tallies.schema.toDDL(),
-            lambda changes: merge(changes, grouping),
+            arrived.sparkSession, f"{self._folder}/tallies", shape.schema.toDDL(), partial(merge, keys=grouping_of(shape))
         )
-        stored.upsert(batch, tallies)
-        touched = stored.changes(before=batch + 1).join(tallies.select("product"), "product", "left_semi")
-        fits = fit_tallies(touched, self._settings)
-        self._estimates.upsert(batch, fits.select("product", *ESTIMATE_FIELDS, *named(batch=f"{batch}L")))
+        earlier = stored.changes(before=pending[0]).join(arrived.select("product"), "product", "left_semi")
+        known = earlier.unionByName(arrived.withColumnRenamed("batch", "version"))
+        touched = arrived.select("product", "batch").distinct()
+        so_far = gathered(known).join(touched, "product").filter("version <= batch")
+        fits = fit_tallies(so_far, self._settings, ["product", "batch"])
+        refreshed = materialize(fits.select("product", *ESTIMATE_FIELDS, "batch"))
+        for batch in pending:
+            stored.upsert(batch, arrived.filter(f"batch = {batch}").drop("batch"))
+            self._estimates.upsert(batch, refreshed.filter(f"batch = {batch}"))
 
     def read(self) -> DataFrame:
         """The current estimates."""

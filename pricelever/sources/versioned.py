@@ -45,7 +45,8 @@ class VersionedTable:
     combine: Combine
 
     def _finished(self) -> dict[int, str]:
-        return {int(name.split(".")[0]): name for name in files.finished_subfolders(self.spark, self.folder)}
+        names = files.finished_subfolders(self.spark, self.folder)
+        return dict(sorted((int(name.split(".")[0]), name) for name in names))
 
     def _scan(self, names: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in _since_last_full(names)]
@@ -69,7 +70,7 @@ class VersionedTable:
         finished = self._finished()
         if version in finished:
             return
-        if version < max(finished, default=0):
+        if version < max(finished, default=version):
             raise ValueError(f"Batch {version} is older than the last one applied to {self.folder}.")
         names, kind = list(finished.values()), "changes"
         if len(_since_last_full(names)) >= MAX_FOLDERS_READ:

@@ -53,8 +53,8 @@ def stream_estimates(
     folder = output_dir or new_folder(spark, "running-estimates")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        tallies = materialize(tally(rows, ["product", "category"], settings))
-        RunningEstimates(rows.sparkSession, folder, settings).take_in(batch, tallies)
+        tallies = derive(tally(rows, ["product", "category"], settings), batch=f"{batch}L")
+        RunningEstimates(rows.sparkSession, folder, settings).take_in(tallies, [batch])
 
     stream = stream_table(spark, data_dir, "price_observations", BATCH_BYTES).select(*extracts.PANEL_COLUMNS)
     catch_up(clean(stream), folder, lambda writer: writer.foreachBatch(refresh))

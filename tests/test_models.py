@@ -24,7 +24,8 @@ AWKWARD_CURVES = {
 def awkward_dir(rough_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     made_up = [{**row, "obs_id": -1 - row["obs_id"]} for row in observations(points(CURVES | AWKWARD_CURVES))]
-    add_file(folder, "promotions", read_rows(rough_dir, "promotions"))
+    for name in ("promotions", "unit_costs"):
+        add_file(folder, name, read_rows(rough_dir, name))
     return add_file(folder, "price_observations", read_rows(rough_dir, "price_observations") + made_up)
 
 

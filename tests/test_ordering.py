@@ -18,7 +18,7 @@ def skewed(spark):
     chance = random.Random(5)
     keys = ["hot"] * 900 + ["warm"] * 200 + [f"cold {number % 60}" for number in range(300)]
     rows = [(key, place, chance.choice([None, *range(-9, 9)])) for place, key in enumerate(chance.sample(keys, 1400))]
-    return frame(spark, rows, "key STRING, place BIGINT, value BIGINT")
+    return frame(spark, rows, "key STRING, place BIGINT, value BIGINT").repartition(8, "place")
 
 
 def test_running_aggregates_equal_plain_windows(skewed):

@@ -97,11 +97,14 @@ def test_streamed_estimates_follow_other_thresholds_too(spark, rough_dir, tmp_pa
 
 def test_incremental_refit_resumes_and_applies_no_quarter_twice(spark, rough_dir, tmp_path, monkeypatch):
     rows = [row for row in read_rows(rough_dir, "price_observations") if row["received_at"] < day(270)]
-    data_dir, folder = add_file(tmp_path, "price_observations", rows), tmp_path / "job"
+    rows.sort(key=lambda row: row["received_at"])
+    mid_quarter = sum(row["received_at"] < day(220) for row in rows)
+    data_dir, folder = add_file(tmp_path, "price_observations", rows[:mid_quarter]), tmp_path / "job"
     fail_once(monkeypatch, "estimates", after_write=False, skip=1)
     with pytest.raises(Outage):
         maintenance.incremental_refit(spark, data_dir, str(folder))
     maintenance.incremental_refit(spark, data_dir, str(folder))
+    maintenance.incremental_refit(spark, add_file(tmp_path, "price_observations", rows[mid_quarter:]), str(folder))
     written = set(folder.rglob("*"))
     assert_matches_statement(maintenance.incremental_refit(spark, data_dir, str(folder)), "incremental_refit", data_dir)
     assert set(folder.rglob("*")) == written

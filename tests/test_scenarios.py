@@ -107,9 +107,9 @@ def random_families(sizes):
             yield f"{group}/{member}", str(group), price, price * chance.uniform(0.3, 0.95), 10.0, slope, spillover
 
 
-def optimized(spark, rows):
+def optimized(spark, rows, **options):
     measures = "avg_price DOUBLE, unit_cost DOUBLE, avg_demand DOUBLE, elasticity DOUBLE, spillover DOUBLE"
-    return family_pricing.optimize(frame(spark, rows, f"product STRING, group STRING, {measures}")).toPandas()
+    return family_pricing.optimize(frame(spark, rows, f"product STRING, group STRING, {measures}"), **options).toPandas()
 
 
 def test_family_prices_match_an_exhaustive_search(spark):
@@ -118,16 +118,16 @@ def test_family_prices_match_an_exhaustive_search(spark):
     for _, family in plans.groupby("group"):
         every_plan = 1 + np.array(list(itertools.product(range(-50, 25, 5), repeat=len(family)))) / 100
         assert np.allclose(family["new_margin"], family_margins(family, 1 + family["change_points"].to_numpy() / 100))
-        assert family["new_margin"].sum() == pytest.approx(family_margins(family, every_plan).sum(axis=1).max(), rel=2e-3)
+        assert family["new_margin"].sum() == pytest.approx(family_margins(family, every_plan).sum(axis=1).max())
         assert family["new_margin"].sum() >= family["standalone_margin"].sum() - 1e-9
     assert plans["new_margin"].sum() > 1.02 * plans["standalone_margin"].sum()
 
 
-def test_a_family_that_spans_tasks_gets_the_same_prices(spark, request):
-    rows = list(random_families([60, 3]))
-    whole = optimized(spark, rows)
-    request.getfixturevalue("as_on_a_cluster")
-    assert_same_rows(optimized(spark, rows).itertuples(index=False), whole.itertuples(index=False))
+@pytest.mark.usefixtures("both_paths")
+def test_the_search_for_large_families_all_but_reaches_the_exact_optimum(spark):
+    rows = list(random_families([60, 45, 3]))
+    searched, exact = (optimized(spark, rows, large_above=size).groupby("group")["new_margin"].sum() for size in (40, 99))
+    assert searched.to_dict() == pytest.approx(exact.to_dict(), rel=1e-5)
 
 
 def test_family_job_covers_every_costed_product_and_never_loses_margin(spark, medium_dir):
