@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from pricelever.settings import Settings
+from pricelever.settings import Columns, Settings
 
-__all__ = ["Settings"]
+__all__ = ["Columns", "Settings"]
 
 # The few NumPy helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from pricelever.plans import diagnostics, fitting, maintenance, modelling, preparation, pricing, reporting, scoring
 from pricelever.session import build_session
-from pricelever.settings import Settings
+from pricelever.settings import Columns, Settings
 from pricelever.sources.release import UnsupportedVersionError
 from pricelever.streaming import jobs as streams
 from pricelever.workspace import materialize
@@ -20,6 +20,8 @@ from pricelever.workspace import materialize
 log = logging.getLogger(__name__)
 
 _JOB_MODULES = (fitting, preparation, reporting, scoring, pricing, diagnostics, modelling, maintenance, streams)
+# Arguments of these types become one option per field, named with this suffix.
+_OPTION_GROUPS = {Settings: "", Columns: "_column"}
 
 
 def commands() -> dict[str, Callable]:
@@ -57,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
         if signature.return_annotation is DataFrame:
             command.add_argument("--result-dir", help="a new folder for the result as Parquet; else it is shown")
         for parameter in list(signature.parameters.values())[1:]:
-            if parameter.annotation is Settings:
-                for field in dataclasses.fields(Settings):
-                    _add_option(command, field.name, field.type, field.default)
+            if parameter.annotation in _OPTION_GROUPS:
+                for field in dataclasses.fields(parameter.annotation):
+                    _add_option(command, field.name + _OPTION_GROUPS[parameter.annotation], field.type, field.default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
@@ -71,8 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pricelever").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     job, result_dir = commands()[options.pop("command")], options.pop("result_dir", None)
-    if "settings" in inspect.signature(job).parameters:
-        options["settings"] = Settings(*[options.pop(field.name) for field in dataclasses.fields(Settings)])
+    for name, parameter in inspect.signature(job).parameters.items():
+        if (group := parameter.annotation) in _OPTION_GROUPS:
+            values = [options.pop(field.name + _OPTION_GROUPS[group]) for field in dataclasses.fields(group)]
+            options[name] = group(*values)
     try:
         result = job(build_session(), **options)
     except (FileNotFoundError, UnsupportedVersionError) as error:

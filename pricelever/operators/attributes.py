@@ -89,7 +89,8 @@ def predict_elasticities(catalog: DataFrame, estimates: DataFrame, settings: Set
 
     with ThreadPoolExecutor(FOLDS) as pool:
         predicted = reduce(DataFrame.union, pool.map(predict_fold, range(FOLDS)))
-    bounded = derive(predicted, guess=clamped("-exp(prediction)", double(settings.min_slope), double(settings.max_slope)))
+    guess = clamped("-exp(prediction)", double(settings.min_slope), double(settings.max_slope))
+    bounded = derive(predicted, guess=guess)
     return bounded.select("product", "known_elasticity", *named(predicted_elasticity=rounded("guess", 4)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import double, percentage, rounded
 from pricelever.operators.estimation import ESTIMATE_FIELDS, fit_rows, is_reliable, reliable_only
-from pricelever.operators.ordering import Fold, accumulate, cut_into_slices, running_overall, top_per
+from pricelever.operators.ordering import Fold, ranked, running_overall, top_per
 from pricelever.operators.tallies import with_exact_price_count
 from pricelever.settings import DEFAULTS, Settings
 
@@ -57,9 +57,8 @@ def summarize(estimates: DataFrame, keys: Sequence[str] = (), **extra: str) -> D
 def summarize_price_tiers(estimates: DataFrame, tiers: int = 10) -> DataFrame:
     """The summary of equally large groups of products, from the cheapest to the dearest."""
     order = ["avg_price", "product"]
-    sliced = cut_into_slices(estimates.select(*order, "elasticity", "well_fit", "elastic", "reliable"), order)
-    ranked = accumulate(sliced, [], order, rank=Fold("sum", "1"))
-    tiered = derive(ranked, tier=f"int({tiers} * (rank - 1) DIV {sliced.count()}) + 1")
+    ranking, total = ranked(estimates.select(*order, "elasticity", "well_fit", "elastic", "reliable"), order)
+    tiered = derive(ranking, tier=f"int({tiers} * (rank - 1) DIV {total}) + 1")
     return summarize(tiered, ["tier"], min_price="min(avg_price)", max_price="max(avg_price)")
 
 

@@ -1,12 +1,14 @@
 """From raw observations to clean rows: a product, a positive price and a positive demand."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pricelever.functions.formulas import derive, once
 from pricelever.functions.numbers import is_finite, parse_number
-from pricelever.settings import DEFAULTS, Settings
+from pricelever.settings import STANDARD_COLUMNS, Columns
 
 MEASURES = ("price", "demand")
 REQUIRED_COLUMNS = ("product", *MEASURES)
@@ -16,9 +18,9 @@ IS_COMPLETE = "(product IS NOT NULL AND price IS NOT NULL AND demand IS NOT NULL
 IS_CLEAN = f"({IS_COMPLETE} AND price > 0 AND demand > 0)"
 
 
-def with_standard_names(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Call the configured columns product, category, price and demand. Only category is optional."""
-    sources = settings.sources
+def with_standard_names(raw: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
+    """Rename an input's columns to those that all other operators expect, with the labels as text."""
+    sources = asdict(columns)
     missing = [sources[name] for name in REQUIRED_COLUMNS if sources[name] not in raw.columns]
     if missing:
         raise ValueError(f"The observations lack the columns {missing}; they have {raw.columns}.")
@@ -52,9 +54,9 @@ def positive_only(rows: DataFrame) -> DataFrame:
     return rows.filter("price > 0 AND demand > 0")
 
 
-def clean(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def clean(raw: DataFrame) -> DataFrame:
     """The usable rows, repeats included, with numeric measures and every other column unchanged."""
-    return positive_only(drop_missing(coerce_numeric(with_standard_names(raw, settings))))
+    return positive_only(drop_missing(coerce_numeric(raw)))
 
 
 def with_logs(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def winners(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All reliable products, ranked by the share of revenue that the default discount adds."""
     columns = ["product", "category", "elasticity", "avg_price", "classification", *OUTCOME_COLUMNS]
     scored = score_default_change(estimates, settings).select(*columns)
-    return ranked(scored, [F.desc("revenue_change_pct"), "product"]).select("rank", *columns)
+    ranking, _ = ranked(scored, [F.desc("revenue_change_pct"), "product"])
+    return ranking.select("rank", *columns)
 
 
 def top_by_category(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -103,7 +103,7 @@ def fit_rows(rows: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str]
 
 def estimate(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """From raw observations to one estimate per product with enough data."""
-    return fit_rows(clean(raw, settings), settings).select("product", *ESTIMATE_FIELDS)
+    return fit_rows(clean(raw), settings).select("product", *ESTIMATE_FIELDS)
 
 
 def reliable_only(estimates: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Top rows, ranks and running aggregates that never sort a large group in one task."""
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -93,6 +94,15 @@ def running_per(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fol
     return ordinary.unionByName(accumulate(sliced, keys, order, **folds).drop("slice"))
 
 
-def ranked(rows: DataFrame, order: Order) -> DataFrame:
-    """Every row with its `rank` in the whole table, from 1."""
-    return running_overall(rows, order, rank=Fold("sum", "1"))
+def ranked(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Every row with its `rank` in the whole table, from 1, and the number of rows.
+
+    A plain count needs no window: each sorted slice numbers its own rows and adds the sizes before it.
+    """
+    # The low 33 bits of the generated id count the rows of a partition.
+    in_slice = "monotonically_increasing_id() % shiftleft(1L, 33) + 1"
+    sliced = materialize(derive(rows.orderBy(*order), slice="spark_partition_id()", rank=in_slice))
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    before = [0, *itertools.accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    offsets = ", ".join(f"{offset}L" for offset in before)
+    return sliced.withColumn("rank", F.expr(f"rank + array({offsets})[slice]")).drop("slice"), before[-1]

@@ -29,14 +29,13 @@ def fit_order_lines(lines: DataFrame, parts: DataFrame, settings: Settings = DEF
     sales = lines.select(
         *named(
             product="l_partkey",
-            part="l_partkey",
             price="try_divide(l_extendedprice * (1 - l_discount), l_quantity)",
             demand="l_quantity",
         )
     )
-    fits = fit_rows(clean(sales), settings, keys=["part"]).drop("category")
-    labelled = fits.join(parts.select(*named(part="p_partkey", category="p_type")), "part", "left")
-    return labelled.select(*named(product="string(part)"), *ESTIMATE_FIELDS).fillna({"category": ""})
+    fits = fit_rows(clean(sales), settings).drop("category")
+    labelled = fits.join(parts.select(*named(product="p_partkey", category="p_type")), "product", "left")
+    return labelled.select(*named(product="string(product)"), *ESTIMATE_FIELDS).fillna({"category": ""})
 
 
 def fit_merged_titles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

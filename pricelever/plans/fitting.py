@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.functions.formulas import named
 from pricelever.operators import cards, catalogue, cleaning, estimation, panels, validation
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import clean_rows, current_estimates, observations, open_release
-from pricelever.settings import DEFAULTS, Settings
+from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts
 from pricelever.sources.fingerprints import source_digest
 from pricelever.sources.release import Release
@@ -38,17 +37,22 @@ def publish(release: Release, estimates: DataFrame, provenance: cards.Provenance
 
 
 def fit_extracts(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS, dataset: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    columns: Columns = STANDARD_COLUMNS,
+    dataset: str | None = None,
 ) -> FitReport:
     """Fit the CSV extracts in `input_dir` and publish the release in `output_dir`.
 
     A rerun replaces the whole release, so a run that stopped halfway needs no cleaning up.
     """
-    records = cleaning.coerce_numeric(extracts.accepted(extracts.read_extracts(spark, input_dir, settings)))
+    records = cleaning.coerce_numeric(extracts.accepted(extracts.read_extracts(spark, input_dir, columns)))
     # Unusable records are tallied under no product, so that one pass also counts all that was loaded.
     stand_ins = {"product": "NULL", "category": "NULL", "price": "1D", "demand": "1D"}
-    rows = records.selectExpr(*(f"if({cleaning.IS_CLEAN}, {name}, {other}) {name}" for name, other in stand_ins.items()))
-    tallies = materialize(tally(rows, ["product", "category"], settings))
+    masked = [f"if({cleaning.IS_CLEAN}, {name}, {stand_in}) AS {name}" for name, stand_in in stand_ins.items()]
+    tallies = materialize(tally(records.selectExpr(*masked), ["product", "category"], settings))
     estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
     provenance = cards.Provenance(dataset or input_dir, source_digest(spark, input_dir))
     stored = publish(Release(spark, output_dir), estimates, provenance, settings)
@@ -63,19 +67,22 @@ def fit_from_csv_files(
 ) -> DataFrame:
     """Replay the archived CSV extracts through the whole batch fit and return the stored estimates."""
     folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"))
-    release = Release(spark, output_dir or new_folder(spark, "release"))
+    release = Release.at(spark, output_dir)
     fit_extracts(spark, folder, release.folder, settings, dataset="observation_files")
     return release.estimates(with_version=True)
 
 
 def estimate_elasticities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    columns: Columns = STANDARD_COLUMNS,
 ) -> DataFrame:
     """Fit every product's demand line, with interval, baseline and trust flags, and store the result."""
-    # The table is read as it is, because the settings may name other columns, of any type.
-    raw = spark.read.parquet(table_path(data_dir, "price_observations"))
-    release = Release(spark, output_dir or new_folder(spark, "release"))
-    return release.save_estimates(estimation.estimate(raw, settings))
+    # The table is read as it is, because its columns may have any names and types.
+    raw = cleaning.with_standard_names(spark.read.parquet(table_path(data_dir, "price_observations")), columns)
+    return Release.at(spark, output_dir).save_estimates(estimation.estimate(raw, settings))
 
 
 def catalogue_summary(
@@ -83,7 +90,7 @@ def catalogue_summary(
 ) -> DataFrame:
     """Store how many products are fitted, well fit and reliable, and how elastic they are."""
     summary = catalogue.summarize(current_estimates(spark, data_dir, release_dir, settings))
-    return Release(spark, release_dir or new_folder(spark, "release")).save_summary(summary)
+    return Release.at(spark, release_dir).save_summary(summary)
 
 
 def publish_model_card(
@@ -95,7 +102,7 @@ def publish_model_card(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish a release of the panel and return the two ranked lists of its model card as read back."""
-    release = Release(spark, output_dir or new_folder(spark, "release"))
+    release = Release.at(spark, output_dir)
     digest = source_digest(spark, table_path(data_dir, "price_observations"))
     estimates = estimation.estimate(observations(spark, data_dir), settings)
     publish(release, estimates, cards.Provenance(dataset, digest, problem), settings)
@@ -106,8 +113,7 @@ def validate_release(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check a release's stored estimates and summary against the four release rules."""
-    release = open_release(spark, data_dir, release_dir, settings)
-    estimates = release.estimates()
+    release, estimates = open_release(spark, data_dir, release_dir, settings)
     if not release_dir:
         release.save_summary(catalogue.summarize(estimates))
     return validation.check_release(estimates, release.summary(), clean_rows(spark, data_dir), settings)
@@ -121,9 +127,9 @@ def loglog_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimates_from_impressions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the raw impression log into a daily panel, store that in `output_dir`, and fit it."""
+    """Count the raw impression log into a daily panel, store that in `output_dir`/daily_panel, and fit it."""
     daily = panels.daily_panel(read_table(spark, data_dir, "impressions"))
-    return estimation.estimate(write_table(daily, output_dir or new_folder(spark, "daily-panel")), settings)
+    return estimation.estimate(write_table(daily, output_dir, "daily_panel"), settings)
 
 
 def estimates_from_order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,6 @@ from pricelever.operators.estimation import estimate
 from pricelever.settings import Settings
 from pricelever.sources.release import Release
 from pricelever.sources.tables import read_table
-from pricelever.workspace import new_folder
 
 # By default, predictions are judged on what was observed from this day on.
 HOLDOUT_START = date(2025, 7, 1)
@@ -25,13 +24,19 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(observations(spark, data_dir))
 
 
-def open_release(spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings) -> Release:
-    """The release in `release_dir`, which is never refitted, or else a new one fitted to the panel."""
+def open_release(
+    spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings
+) -> tuple[Release, DataFrame]:
+    """A release and its estimates: the one in `release_dir`, or else a new one fitted to the panel."""
+    release = Release.at(spark, release_dir)
     if release_dir:
-        return Release(spark, release_dir)
-    release = Release(spark, new_folder(spark, "release"))
-    release.save_estimates(estimate(observations(spark, data_dir), settings))
-    return release
+        return release, release.estimates()
+    return release, release.save_estimates(estimate(observations(spark, data_dir), settings))
+
+
+def stored_estimates(spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings) -> DataFrame:
+    """The estimates of `open_release`."""
+    return open_release(spark, data_dir, release_dir, settings)[1]
 
 
 def current_estimates(

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables up to date. Each can be stopped at any point and run again."""
+"""Jobs that keep stored tables up to date."""
 
 import itertools
 import logging
@@ -59,9 +59,9 @@ def backfill_monthly_estimates(
 ) -> DataFrame:
     """Rebuild the estimates as a run on the first of each month would have published them.
 
-    Each snapshot is a partition of `output_dir`. Finished ones are kept, except the one dated `redo`.
+    Each snapshot is a partition of `output_dir`/snapshots. Finished ones are kept, except the one dated `redo`.
     """
-    folder, raw = output_dir or new_folder(spark, "snapshots"), observations(spark, data_dir)
+    folder, raw = f"{output_dir or new_folder(spark, 'backfill')}/snapshots", observations(spark, data_dir)
     finished = files.finished_subfolders(spark, folder)
     due = sorted(day for (day,) in raw.selectExpr(history.FIRST_SNAPSHOT).distinct().collect())
     pending = [day for day in due if day == redo or f"snapshot_date={day}" not in finished]
@@ -89,22 +89,25 @@ def apply_observation_fixes(spark: SparkSession, data_dir: str, output_dir: str
     or else from the source table. Fixes that cannot be applied go to `output_dir`/invalid_fixes.
     """
     folder, feed = output_dir or new_folder(spark, "corrected"), read_table(spark, data_dir, "observation_fixes")
-    ignored = write_table(fixes.invalid(feed), f"{folder}/invalid_fixes").count()
-    log.info("%d invalid fixes are listed in %s/invalid_fixes", ignored, folder)
+    ignored = write_table(fixes.invalid(feed), folder, "invalid_fixes").count()
+    log.info("Ignored %d invalid fixes", ignored)
 
     panel, number = observations(spark, data_dir), 1
     if copies := files.finished_subfolders(spark, f"{folder}/panel"):
         schema = f"{SCHEMAS['price_observations']}, fix_id BIGINT"
         panel, number = spark.read.schema(schema).parquet(f"{folder}/panel/{copies[-1]}"), int(copies[-1]) + 1
-    return write_table(fixes.apply(panel, fixes.winning(feed)), f"{folder}/panel/{number:06d}").drop("received_at")
+    return write_table(fixes.apply(panel, fixes.winning(feed)), folder, f"panel/{number:06d}").drop("received_at")
 
 
 def refit_after_fixes(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring a release's estimates and summary in line with the corrected panel, and report the changes."""
-    release = open_release(spark, data_dir, release_dir, settings)
-    stored, winners = release.estimates(), fixes.winning(read_table(spark, data_dir, "observation_fixes"))
+    """Bring a release's estimates and summary in line with the corrected panel, and report the changes.
+
+    A stop while the estimates are being replaced leaves the release incomplete, to be fitted anew.
+    """
+    release, stored = open_release(spark, data_dir, release_dir, settings)
+    winners = fixes.winning(read_table(spark, data_dir, "observation_fixes"))
     changes = fixes.estimate_changes(stored, observations(spark, data_dir), winners, settings)
     # The merged table is complete on shared storage before the one it was read from is replaced.
     updated = release.save_estimates(materialize(fixes.with_changes(stored, changes)))

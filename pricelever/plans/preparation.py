@@ -16,15 +16,14 @@ log = logging.getLogger(__name__)
 
 
 def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the archived CSV extracts, as files, into one raw panel; refusals go to `output_dir`."""
+    """Read the archived CSV extracts, as files, into one raw panel; refusals go to `output_dir`/rejected."""
     delivered = read_table(spark, data_dir, "observation_files")
     read = extracts.read_extracts(spark, archive.restore(delivered, new_folder(spark, "extracts")))
     # Lost and zero-byte extracts leave nothing to read in a folder, yet belong in the report.
     blank = delivered.filter("coalesce(csv_text, '') = ''").withColumnRenamed("file_id", "file")
     records = materialize(read.withColumn("file", F.expr(archive.RESTORED_FILE_ID)).union(extracts.parse_texts(blank)))
-    report_dir = output_dir or new_folder(spark, "rejected-extracts")
-    reasons = write_table(extracts.rejections(records), report_dir).groupBy("reason").count()
-    log.info("Rejected files and records, listed in %s: %s", report_dir, dict(reasons.collect()))
+    reasons = write_table(extracts.rejections(records), output_dir, "rejected").groupBy("reason").count()
+    log.info("Rejected files and records: %s", dict(reasons.collect()))
     return extracts.accepted(records).withColumnRenamed("file", "file_id")
 
 
@@ -45,10 +44,10 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the rows that cleaning drops, each with its reason, so that feeds can be repaired."""
+    """Store the rows that cleaning drops in `output_dir`/quarantine, with the reason, to repair feeds by."""
     rejected = cleaning.rejected(observations(spark, data_dir))
     columns = ["obs_id", "product", "price_text", "demand_text", "price", "demand", "reason"]
-    return write_table(rejected.select(*columns), output_dir or new_folder(spark, "quarantine"))
+    return write_table(rejected.select(*columns), output_dir, "quarantine")
 
 
 def suspect_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

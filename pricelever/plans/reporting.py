@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.operators import cards, catalogue, qualification
 from pricelever.operators.estimation import reliable_only
-from pricelever.plans.inputs import clean_rows, current_estimates, observations, open_release
+from pricelever.plans.inputs import clean_rows, current_estimates, observations, stored_estimates
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.tables import read_table
 
@@ -13,7 +13,7 @@ def list_products(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ordered product lists for pickers: all fitted products, and the reliable ones."""
-    return catalogue.product_listing(open_release(spark, data_dir, release_dir, settings).estimates())
+    return catalogue.product_listing(stored_estimates(spark, data_dir, release_dir, settings))
 
 
 def reliable_estimates(

@@ -1,19 +1,14 @@
 """Jobs that answer what-if questions and judge price plans."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.operators import history, price_plans, scenarios
 from pricelever.operators.estimation import ESTIMATE_FIELDS, fit_rows
-from pricelever.plans.inputs import clean_rows, current_estimates, open_release
+from pricelever.plans.inputs import clean_rows, current_estimates, stored_estimates
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.release import Release
 from pricelever.sources.tables import read_table, write_table
-from pricelever.workspace import new_folder
-
-log = logging.getLogger(__name__)
 
 
 def what_if(spark: SparkSession, release_dir: str, product: str, change: float = DEFAULTS.default_change) -> DataFrame:
@@ -26,7 +21,7 @@ def lookup_estimates(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fetch the stored estimate for each requested product."""
-    estimates = open_release(spark, data_dir, release_dir, settings).estimates()
+    estimates = stored_estimates(spark, data_dir, release_dir, settings)
     requests = read_table(spark, data_dir, "whatif_requests")
     return scenarios.look_up(requests, estimates).select("request_id", "product", *ESTIMATE_FIELDS)
 
@@ -38,12 +33,10 @@ def score_price_plans(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Score every plan line against the stored estimates. Lines for unknown products go to `output_dir`."""
-    estimates = open_release(spark, data_dir, release_dir, settings).estimates()
+    """Score every plan line against the stored estimates. Unknown ones go to `output_dir`/unscored_lines."""
+    estimates = stored_estimates(spark, data_dir, release_dir, settings)
     lines = read_table(spark, data_dir, "price_plans").drop("submitted_at")
-    unscored_dir = output_dir or new_folder(spark, "unscored-lines")
-    write_table(scenarios.without_estimate(lines, estimates), unscored_dir)
-    log.info("Lines for products without an estimate are listed in %s", unscored_dir)
+    write_table(scenarios.without_estimate(lines, estimates), output_dir, "unscored_lines")
     return scenarios.score(lines, estimates)
 
 
@@ -51,14 +44,14 @@ def scenario_report(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A dashboard's figures for every reliable product at every change on the price grid."""
-    return scenarios.scenario_report(open_release(spark, data_dir, release_dir, settings).estimates(), settings)
+    return scenarios.scenario_report(stored_estimates(spark, data_dir, release_dir, settings), settings)
 
 
 def revenue_curves(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each reliable product's revenue response across the whole range of price changes."""
-    return scenarios.revenue_curves(open_release(spark, data_dir, release_dir, settings).estimates(), settings)
+    return scenarios.revenue_curves(stored_estimates(spark, data_dir, release_dir, settings), settings)
 
 
 def scenario_uncertainty(

@@ -1,5 +1,7 @@
 WITH observed AS (SELECT product, elasticity FROM ($reliable_estimates)),
-families AS (SELECT family_id, median(elasticity) AS middle FROM observed JOIN product_catalog USING (product) GROUP BY 1),
+families AS (
+    SELECT family_id, median(elasticity) AS middle FROM observed JOIN product_catalog USING (product) GROUP BY family_id
+),
 sources AS (
     SELECT 1 AS strength, 'price_tests' AS evidence, product, elasticity FROM ($settled_tests)
     UNION ALL SELECT 2, 'observations', product, elasticity FROM observed

@@ -12,6 +12,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and medians per category should not fall back to sorting after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Most jobs begin with the same stages. Reusing their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

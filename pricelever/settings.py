@@ -8,15 +8,20 @@ from pricelever.functions.student_t import t_quantile
 INTERVAL_DEGREES_OF_FREEDOM = 10_000
 
 
+@dataclass(frozen=True)
+class Columns:
+    """What an input calls the four columns that a fit reads. The category column may be absent."""
+
+    product: str = "product"
+    category: str = "category"
+    price: str = "price"
+    demand: str = "demand"
+
+
 @dataclass(frozen=True)
 class Settings:
     """What counts as enough data, as a trustworthy slope and as a sensible price change."""
 
-    product_column: str = "product"
-    category_column: str = "category"
-    price_column: str = "price"
-    demand_column: str = "demand"
-
     # A product is fitted once it has this many clean rows and distinct prices.
     min_rows: int = 12
     min_prices: int = 3
@@ -52,16 +57,6 @@ class Settings:
         if broken:
             raise ValueError("; ".join(broken))
 
-    @property
-    def sources(self) -> dict[str, str]:
-        """The input column behind each standard column name."""
-        return {
-            "product": self.product_column,
-            "category": self.category_column,
-            "price": self.price_column,
-            "demand": self.demand_column,
-        }
-
     @property
     def critical_value(self) -> float:
         """Half the width of a two-sided interval, in standard errors."""
@@ -78,4 +73,5 @@ class Settings:
         return self.default_points / 100
 
 
+STANDARD_COLUMNS = Columns()
 DEFAULTS = Settings()

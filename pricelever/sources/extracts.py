@@ -4,21 +4,22 @@ Spark's CSV source binds all files to one column order and cannot tell a short r
 one. Here each file is cut into records and fields by regular expressions instead, inside the JVM and
 without a shuffle. A file too large for one task is read line by line in parallel.
 
-The readers return *records*: one row per data record, and one with a null `outcome` for a file that
-gives none. Besides `file` and the four raw texts, each holds
+The readers return *records*: one row per data record, and rows with a null `outcome` that only keep
+a file listed. Besides `file` and the four raw texts, each holds
 
 - `status`: the file's, 'missing', 'empty', 'bad_header' or 'ok';
 - `n_columns` and `has_category`: what the header of an 'ok' file holds;
 - `outcome`: 'accepted', or 'overlong' if the record has more fields than the header.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named, once
 from pricelever.operators.cleaning import IS_CLEAN, REQUIRED_COLUMNS, coerce_numeric
-from pricelever.operators.ordering import Fold, accumulate, cut_into_slices, first_per
-from pricelever.settings import DEFAULTS, Settings
+from pricelever.settings import STANDARD_COLUMNS, Columns
 from pricelever.sources import files
 from pricelever.workspace import materialize
 
@@ -31,7 +32,9 @@ PANEL_COLUMNS = ("product", "category", "price", "demand")
 
 WHOLE_FILE_OPTION = "spark.pricelever.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
-FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+_LAYOUT = ("file", "status", "n_columns", "has_category", *(f"{column}_at" for column in PANEL_COLUMNS))
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -55,11 +58,15 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def _with_layout(extracts: DataFrame, settings: Settings) -> DataFrame:
+def _without_line_end(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def _with_layout(extracts: DataFrame, columns: Columns) -> DataFrame:
     """Judge each file by its `header` line, which is null for a lost file and '' for an empty one."""
     names = once(f"transform({_fields_of('header')}, name -> {_unquoted('name')})")
     described = derive(extracts, names=names).withColumns(
-        {f"{column}_at": F.array_position("names", source) - 1 for column, source in settings.sources.items()}
+        {f"{column}_at": F.array_position("names", source) - 1 for column, source in asdict(columns).items()}
     )
     return derive(
         described,
@@ -93,63 +100,85 @@ def _bind_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_texts(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def parse_texts(texts: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
     """The records of extracts that are held as rows of `file` and `csv_text`."""
     text = f"if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
     headed = derive(derive(texts, text=text), header=once(f"regexp_extract(text, r'{_RECORD}', 0)"))
     lines = f"if(status = 'ok', regexp_extract_all(text, r'{_RECORD}', 0), NULL)"
     record = f"explode_outer(filter({lines}, (line, position) -> position > 0))"
-    return _bind_fields(derive(_with_layout(headed, settings), record=record))
+    return _bind_fields(derive(_with_layout(headed, columns), record=record))
+
 
+def _parse_lines(source: DataFrame, columns: Columns) -> DataFrame:
+    """The records of files that the text source reads in splits. Their header must fit on one line.
 
-def _parse_large_files(spark: SparkSession, paths: list[str], settings: Settings) -> DataFrame:
-    """Read files in splits. A line continues a record if an odd number of quotes came before it."""
+    A record with line breaks opens and closes with a line that has an odd number of quotes. Counting
+    such lines through the file, split by split, therefore tells which lines belong together.
+    """
     # Quotes in the middle of a field neither open nor close it.
-    bounding = """regexp_replace(value, r'(?<=[^,"])"++(?=[^,\\r])', '')"""
-    lines = spark.read.text(paths, lineSep="\n").select(
-        "value",
-        *named(
-            file="_metadata.file_path",
-            place="struct(_metadata.file_block_start, monotonically_increasing_id())",
-            quotes=f"regexp_count({bounding}, '\"')",
-        ),
+    bounding = r"""regexp_replace(value, r'(?<=[^,"])"++(?=[^,\r])', '')"""
+    whereabouts = named(
+        file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        split="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
     )
-    sliced = cut_into_slices(lines, ["file", "place"])
-    counted = materialize(accumulate(sliced, ["file"], ["place"], before=Fold("sum", "quotes", inclusive=False)))
-    numbered = accumulate(counted, ["file"], ["place"], number=Fold("sum", "1 - coalesce(before, 0) % 2"))
-    joined = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')"
-    records = materialize(
-        numbered.groupBy("file", "number")
-        .agg(*named(record=rf"regexp_replace({joined}, r'\r\z', '')"))
-        .filter("record != ''")
+    # Stored, because a second scan could split the files differently once the cluster has changed size.
+    lines = materialize(source.select("value", *whereabouts, *named(odd=f"""regexp_count({bounding}, '"') % 2""")))
+    first_line = r"min(if(value IN ('', '\r'), NULL, struct(split, place, odd, value)))"
+    splits = lines.groupBy("file", "split").agg(*named(odd_lines="sum(odd)", first_line=first_line))
+    placed = splits.selectExpr(
+        "file",
+        "split",
+        "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS odd_before",
+        "min(first_line) OVER (PARTITION BY file) AS head",
     )
-    headers = first_per(records, ["file"], ["number"]).select("file", *named(first="number", header="record"))
-    every_file = sliced.select("file").distinct().join(headers, "file", "left").fillna({"header": ""})
-    layouts = materialize(_with_layout(every_file, settings))
-    data = records.join(layouts, "file").filter("status = 'ok' AND number > first")
-    return _bind_fields(data.unionByName(layouts, allowMissingColumns=True))
-
-
-def with_texts(listing: DataFrame) -> DataFrame:
-    """`file` and `csv_text` from the binary file source, batch or stream. Large files stay unread."""
-    limit = whole_file_bytes(listing.sparkSession)
-    small = listing.filter(f"length <= {limit}").select(*named(file="path", csv_text="string(content)"))
-    large = listing.filter(f"length > {limit}").select(*named(file="path", csv_text="string(NULL)"))
-    return derive(small, large="false").union(derive(large, large="true"))
+    header = f"CASE head.odd WHEN 0 THEN {_without_line_end('head.value')} WHEN 1 THEN ',' ELSE '' END"
+    layouts = materialize(_with_layout(derive(placed, header=header), columns))
+    counted = derive(
+        lines.join(layouts.filter("status = 'ok'"), ["file", "split"]).filter("place != head.place"),
+        odd_so_far="odd_before + sum(odd) OVER (PARTITION BY file, split ORDER BY place)",
+    )
+    is_fragment = "(odd = 1 OR odd_so_far % 2 = 1)"
+    rejoined = (
+        counted.filter(is_fragment)
+        .groupBy(*_LAYOUT, F.expr("(odd_so_far + 1) DIV 2"))
+        .agg(*named(value=r"array_join(sort_array(collect_list(struct(split, place, value))).value, '\n')"))
+    )
+    whole = counted.filter(f"NOT {is_fragment}").select(*_LAYOUT, "value").union(rejoined.select(*_LAYOUT, "value"))
+    records = derive(whole, record=_without_line_end("value")).filter("record != ''")
+    return _bind_fields(records.unionByName(layouts.select(*_LAYOUT), allowMissingColumns=True))
 
 
-def parse_files(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The records of the files listed by `with_texts`."""
-    records = parse_texts(texts.filter("NOT large"), settings)
-    large = [files.literal(row.file) for row in texts.filter("large").select("file").collect()]
-    return records.union(_parse_large_files(texts.sparkSession, large, settings)) if large else records
+def _texts_of(listing: DataFrame) -> DataFrame:
+    return listing.select(*named(file="path", csv_text="string(content)"))
 
 
-def read_extracts(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+def read_extracts(spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
     """The records of one CSV file or of all files in a folder. Spark does not list files of zero bytes."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There are no CSV extracts at {path}.")
-    return parse_files(with_texts(spark.read.format("binaryFile").load(path)), settings)
+    listing, is_large = spark.read.format("binaryFile").load(path), f"_metadata.file_size > {whole_file_bytes(spark)}"
+    records = parse_texts(_texts_of(listing.filter(f"NOT {is_large}")), columns)
+    if listing.filter(is_large).isEmpty():
+        return records
+    return records.union(_parse_lines(spark.read.text(path, lineSep="\n").filter(is_large), columns))
+
+
+def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+    """A stream of the `file` and `csv_text` of arriving extracts. A large file's text is left unread."""
+    # By default a stream ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    listing, limit = reader.load(folder, schema=_FILE_SCHEMA), whole_file_bytes(spark)
+    large = listing.filter(f"length > {limit}").selectExpr("path", "string(NULL)")
+    return _texts_of(listing.filter(f"length <= {limit}")).union(large)
+
+
+def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
+    """The records of one batch of `watch_extracts`, whose size also bounds its number of large files."""
+    batch = materialize(batch)
+    records = parse_texts(batch.filter("csv_text IS NOT NULL"), columns)
+    large = [files.literal(row.file) for row in batch.filter("csv_text IS NULL").collect()]
+    return records.union(_parse_lines(batch.sparkSession.read.text(large, lineSep="\n"), columns)) if large else records
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A release: the stored estimates, summary and model card that scoring works from."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from pricelever.operators.cards import SCHEMA_VERSION
 from pricelever.operators.catalogue import SUMMARY_FIELDS
 from pricelever.operators.estimation import ESTIMATE_FIELDS
 from pricelever.sources import files
+from pricelever.workspace import new_folder
 
 _TABLES = {"estimates": {"product": "STRING", **ESTIMATE_FIELDS}, "summary": SUMMARY_FIELDS}
 
@@ -33,6 +35,11 @@ class Release:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
+        """The release in `folder`, or an empty one in a new work folder."""
+        return cls(spark, folder or new_folder(spark, "release"))
+
     def save_estimates(self, estimates: DataFrame) -> DataFrame:
         """Store the estimates and return them as read back."""
         return self._save("estimates", estimates)

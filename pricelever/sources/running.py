@@ -41,9 +41,8 @@ class RunningEstimates:
             return
         arrived = materialize(tallies.filter(F.col("batch").isin(pending)))
         shape = arrived.drop("batch")
-        stored = VersionedTable(
-            arrived.sparkSession, f"{self._folder}/tallies", shape.schema.toDDL(), partial(merge, keys=grouping_of(shape))
-        )
+        add_up = partial(merge, keys=grouping_of(shape))
+        stored = VersionedTable(arrived.sparkSession, f"{self._folder}/tallies", shape.schema.toDDL(), add_up)
         earlier = stored.changes(before=pending[0]).join(arrived.select("product"), "product", "left_semi")
         known = earlier.unionByName(arrived.withColumnRenamed("batch", "version"))
         touched = arrived.select("product", "batch").distinct()

@@ -1,7 +1,13 @@
 """The input tables. A data folder holds each as a Parquet file or folder called `<name>.parquet`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelever.workspace import new_folder
+
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "price_observations": """obs_id BIGINT, product STRING, category STRING, price STRING, demand STRING,
         merchant STRING, observed_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ""",
@@ -41,7 +47,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as read back."""
+def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Replace the Parquet table `name` in `folder`, or in a new work folder, and return it as read back."""
+    path = f"{folder or new_folder(rows.sparkSession, 'output')}/{name}"
     rows.write.parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

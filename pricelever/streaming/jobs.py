@@ -6,8 +6,8 @@ from pricelever.functions.formulas import derive, named
 from pricelever.operators import feeds, panels, scenarios
 from pricelever.operators.cleaning import clean
 from pricelever.operators.tallies import tally
-from pricelever.plans.inputs import open_release
-from pricelever.settings import DEFAULTS, Settings
+from pricelever.plans.inputs import stored_estimates
+from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts
 from pricelever.sources.running import RunningEstimates
 from pricelever.sources.tables import read_table, stream_table
@@ -20,21 +20,21 @@ _MOVE_SCHEMA = """obs_id BIGINT, product STRING, merchant STRING, old_price DOUB
     old_demand DOUBLE, new_demand DOUBLE, price_change_pct DOUBLE, demand_change_pct DOUBLE"""
 
 
-def ingest_extracts(spark: SparkSession, landing_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_extracts(
+    spark: SparkSession, landing_dir: str, output_dir: str, columns: Columns = STANDARD_COLUMNS
+) -> DataFrame:
     """Append the clean records of new CSV files in `landing_dir` to `output_dir`/panel, and return it.
 
     Unusable files and overlong records go to `output_dir`/rejected and never stop the stream.
     """
 
     def ingest(texts: DataFrame, batch: int) -> None:
-        records = materialize(extracts.parse_files(texts, settings))
+        records = materialize(extracts.parse_arrivals(texts, columns))
         append_batch(clean(extracts.accepted(records)), f"{output_dir}/panel", batch)
         append_batch(extracts.rejections(records), f"{output_dir}/rejected", batch)
 
-    # By default a stream ignores files that are a week older than the newest one it has seen.
-    reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
-    arrivals = extracts.with_texts(reader.load(landing_dir, schema=extracts.FILE_SCHEMA))
-    catch_up(arrivals, output_dir, lambda writer: writer.foreachBatch(ingest))
+    arrivals = extracts.watch_extracts(spark, landing_dir, BATCH_BYTES)
+    catch_up(arrivals, output_dir, ingest)
     return read_batches(spark, f"{output_dir}/panel", _PANEL_SCHEMA)
 
 
@@ -57,7 +57,7 @@ def stream_estimates(
         RunningEstimates(rows.sparkSession, folder, settings).take_in(tallies, [batch])
 
     stream = stream_table(spark, data_dir, "price_observations", BATCH_BYTES).select(*extracts.PANEL_COLUMNS)
-    catch_up(clean(stream), folder, lambda writer: writer.foreachBatch(refresh))
+    catch_up(clean(stream), folder, refresh)
     return RunningEstimates(spark, folder, settings).read().drop("batch")
 
 
@@ -70,11 +70,15 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of what-if requests from the stored estimates, once each however often retried."""
     folder = output_dir or new_folder(spark, "answers")
-    estimates = open_release(spark, data_dir, release_dir, settings).estimates()
+    estimates = stored_estimates(spark, data_dir, release_dir, settings)
+
+    # Joining batch by batch lets adaptive execution, which stateful streams lack, split a hot product.
+    def answer(batch_requests: DataFrame, batch: int) -> None:
+        append_batch(scenarios.answer(batch_requests, estimates, settings), f"{folder}/table", batch)
+
     requests = stream_table(spark, data_dir, "whatif_requests", BATCH_BYTES).dropDuplicates(["request_id"])
-    answers = scenarios.answer(requests, estimates, settings)
-    catch_up(answers, folder, lambda writer: writer.format("parquet").option("path", f"{folder}/table"))
-    return spark.read.schema(answers.schema).parquet(f"{folder}/table")
+    catch_up(requests, folder, answer)
+    return read_batches(spark, f"{folder}/table", scenarios.answer(requests, estimates, settings).schema.toDDL())
 
 
 def stream_daily_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,5 +109,5 @@ def stream_price_moves(spark: SparkSession, data_dir: str, output_dir: str | Non
         state.upsert(batch, feeds.freshest(seen).drop("version"))
 
     stream = feeds.sightings(stream_table(spark, data_dir, "price_observations"))
-    catch_up(stream, folder, lambda writer: writer.foreachBatch(record))
+    catch_up(stream, folder, record)
     return read_batches(spark, f"{folder}/table", _MOVE_SCHEMA)

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricelever.sources import files
 from pricelever.sources.versioned import VersionedTable, latest_by
@@ -15,18 +14,18 @@ _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def catch_up(stream: DataFrame, folder: str, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> None:
-    """Process all input that the progress recorded in `folder` does not cover yet.
+def catch_up(stream: DataFrame, folder: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand `take` every batch, with its number, that the progress recorded in `folder` does not cover.
 
     Rows count however late they come, so state never expires. Unless the session has chosen a state
     store, it is therefore kept on disk rather than on the heap.
     """
     conf = stream.sparkSession.conf
-    writer = sink(stream.writeStream).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(availableNow=True)
     chosen = conf.get(_STATE_STORE_OPTION, None)
     conf.set(_STATE_STORE_OPTION, chosen or _DISK_STATE_STORE)
     try:
-        query = writer.start()
+        query = writer.start(checkpointLocation=f"{folder}/progress")
     finally:
         if not chosen:
             conf.unset(_STATE_STORE_OPTION)
@@ -44,7 +43,7 @@ def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Da
         else:
             table.upsert(batch, changed)
 
-    catch_up(aggregate, folder, lambda writer: writer.outputMode("update").foreachBatch(upsert))
+    catch_up(aggregate, folder, upsert, mode="update")
     return table.read()
 
 

@@ -6,9 +6,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from pricelever import Settings
+from pricelever import Columns, Settings
 from pricelever.functions.formulas import derive
 from pricelever.operators import catalogue, qualification, tallies
+from pricelever.operators.cleaning import with_standard_names
 from pricelever.operators.estimation import all_slopes, estimate, fit_rows, fit_tallies, with_flags
 from tests.comparison import assert_same_rows
 from tests.samples import CURVES, POINT_SCHEMA, frame, points
@@ -37,11 +38,12 @@ def test_known_curves(spark):
 
 def test_columns_may_have_other_names_and_types(spark):
     rows = [(product, f" {price} ", int(demand), "unrelated") for product, price, demand in points(CURVES)]
-    raw = frame(spark, rows, "a STRING, b STRING, c BIGINT, price STRING").toDF("Item", "net.price", "units sold", "price")
-    settings = Settings(product_column="Item", price_column="net.price", demand_column="units sold")
-    assert_same_rows(estimate(raw, settings), KNOWN_ESTIMATES)
+    raw = frame(spark, rows, "a STRING, b STRING, c BIGINT, price STRING")
+    raw = raw.toDF("Item", "net.price", "units sold", "price")
+    columns = Columns(product="Item", price="net.price", demand="units sold")
+    assert_same_rows(estimate(with_standard_names(raw, columns)), KNOWN_ESTIMATES)
     with pytest.raises(ValueError, match="lack the columns"):
-        estimate(raw)
+        with_standard_names(raw)
 
 
 def test_dropped_rows_do_not_count_towards_the_thresholds(spark):

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from pricelever import Settings
+from pricelever import Columns
 from pricelever.sources import archive, extracts, fingerprints
 from tests.comparison import assert_same_rows
 from tests.samples import frame
@@ -78,7 +78,7 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
 
 def test_header_names_can_be_configured(spark):
     texts = frame(spark, [(1, "it's,price,views\nlens,2,3")], "file BIGINT, csv_text STRING")
-    records = extracts.parse_texts(texts, Settings(product_column="it's", demand_column="views"))
+    records = extracts.parse_texts(texts, Columns(product="it's", demand="views"))
     assert_same_rows(extracts.accepted(records), [(1, "lens", None, "2", "3")])
 
 
@@ -90,7 +90,8 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
 def test_archived_extracts_are_restored_byte_for_byte(spark, tmp_path):
     texts = {1: "\ufeffa,é\r\n", -2: "", 3: None}
     archive.restore(frame(spark, texts.items(), "file_id BIGINT, csv_text STRING"), str(tmp_path))
-    assert {path.name: path.read_bytes() for path in tmp_path.glob("*.csv")} == {"1.csv": texts[1].encode(), "-2.csv": b""}
+    restored = {path.name: path.read_bytes() for path in tmp_path.glob("*.csv")}
+    assert restored == {"1.csv": texts[1].encode(), "-2.csv": b""}
 
 
 @pytest.mark.usefixtures("both_paths")
@@ -103,5 +104,6 @@ def test_source_digest_depends_only_on_the_files_bytes(spark, tmp_path):
 
     large = b"x" * 9000
     assert digest_of("lone", a=large) == hashlib.sha256(large).hexdigest()
-    assert digest_of("pair", a=large, b=b"y") == digest_of("renamed", c=b"y", d=large) != digest_of("other", a=large, b=b"z")
+    pair = digest_of("pair", a=large, b=b"y")
+    assert digest_of("renamed", c=b"y", d=large) == pair != digest_of("other", a=large, b=b"z")
     assert digest_of("empty") == fingerprints.source_digest(spark, str(tmp_path / "absent")) == "unknown"

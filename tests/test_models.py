@@ -101,7 +101,7 @@ def test_partial_pooling(spark, medium_dir):
         between = brute_force.between_variance(slopes, variances)
         mean = float(np.average(slopes, weights=1 / (variances + between)))
         pooled = mean + (slopes - mean) * between / (between + variances)
-        expected += [(name, category, mean, between, value) for name, value in zip(fits["product"], pooled, strict=True)]
+        expected += [(name, category, mean, between, pooled[index]) for index, name in enumerate(fits["product"])]
     assert_same_rows(modelling.partial_pooling(spark, medium_dir).drop("elasticity"), expected)
 
 
@@ -182,7 +182,8 @@ def test_demand_model_beats_the_product_mean(spark, medium_dir):
 def test_demand_model_never_sees_the_demand_it_predicts(spark, rough_dir, tmp_path):
     before = modelling.demand_model(spark, rough_dir).drop("log_demand").collect()
     later = {row.obs_id for row in before}
-    rows = [{**row, "demand": "5"} if row["obs_id"] in later else row for row in read_rows(rough_dir, "price_observations")]
+    rows = read_rows(rough_dir, "price_observations")
+    rows = [{**row, "demand": "5"} if row["obs_id"] in later else row for row in rows]
     add_file(tmp_path, "promotions", read_rows(rough_dir, "promotions"))
     after = modelling.demand_model(spark, add_file(tmp_path, "price_observations", rows))
     assert_same_rows(after.drop("log_demand"), before)
@@ -216,7 +217,8 @@ def test_categories_are_learned_from_titles(spark, medium_dir):
 
 def test_a_category_is_never_predicted_from_its_own_label(spark):
     rows = [(f"word{number}", f"only {number}", 1.0, 1.0) for number in range(30)] + [("★", None, 1.0, 1.0)]
-    result = attributes.predict_categories(frame(spark, rows, "product STRING, category STRING, price DOUBLE, demand DOUBLE"))
+    panel = frame(spark, rows, "product STRING, category STRING, price DOUBLE, demand DOUBLE")
+    result = attributes.predict_categories(panel)
     assert result.filter("predicted_category IS NOT NULL AND NOT predicted_category <=> known_category").count() == 31
 
 

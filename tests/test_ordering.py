@@ -34,7 +34,9 @@ def test_running_aggregates_equal_plain_windows(skewed):
 
 
 def test_ranks_have_no_gaps_or_ties(skewed):
-    assert_same_rows(ranked(skewed, ["place"]).select("place", "rank"), [(place, place + 1) for place in range(1400)])
+    ranking, total = ranked(skewed, ["place"])
+    assert total == 1400
+    assert_same_rows(ranking.select("place", "rank"), [(place, place + 1) for place in range(1400)])
 
 
 def test_equal_rows_are_cut_into_several_slices(skewed):

@@ -67,12 +67,12 @@ def test_absent_half_written_and_foreign_releases_are_refused(spark, tmp_path):
 
 
 def test_scoring_a_release_needs_no_observations(spark, tmp_path):
-    release_dir, unscored_dir = str(tmp_path / "release"), str(tmp_path / "unscored")
+    release_dir = str(tmp_path / "release")
     Release(spark, release_dir).save_estimates(estimates(spark, [{"product": "p", "elasticity": -2.0}]))
     data_dir = add_file(tmp_path, "price_plans", [(1, 1, "p", -0.1, day(0)), (2, 1, "P", -0.1, day(0))])
-    scored = scoring.score_price_plans(spark, data_dir, release_dir, unscored_dir)
+    scored = scoring.score_price_plans(spark, data_dir, release_dir, output_dir=str(tmp_path))
     assert_same_rows(scored, [(1, 1, "p", -0.1, -2.0, "elastic", 90.0, 23.5, 11.1)])
-    assert [row.line_id for row in spark.read.parquet(unscored_dir).collect()] == [2]
+    assert [row.line_id for row in spark.read.parquet(str(tmp_path / "unscored_lines")).collect()] == [2]
 
 
 def test_altered_values_are_counted_and_not_repaired(spark, tmp_path):

@@ -111,7 +111,7 @@ def test_incremental_refit_resumes_and_applies_no_quarter_twice(spark, rough_dir
 
 
 def test_backfill_keeps_finished_snapshots_and_redoes_only_the_one_asked_for(spark, rough_dir, tmp_path):
-    rows, folder = read_rows(rough_dir, "price_observations"), tmp_path / "snapshots"
+    rows, folder = read_rows(rough_dir, "price_observations"), tmp_path / "job"
     data_dir = add_file(tmp_path, "price_observations", [row for row in rows if row["received_at"].year == 2024])
     maintenance.backfill_monthly_estimates(spark, data_dir, str(folder))
     written = set(folder.rglob("*.parquet"))

@@ -55,7 +55,8 @@ def test_ranked_lists_break_ties_by_product_and_both_ascend(spark):
 def test_an_earlier_revision_never_stands_in_for_a_bad_one(spark):
     lines = [(1, 7, "p", -0.1, day(1)), (2, 7, "p", math.nan, day(2)), (3, 7, "p", -0.2, day(0))]
     stored = estimates(spark, [{"product": "p", "elasticity": -2.0}])
-    assert_same_rows(price_plans.revenue_totals(frame(spark, lines, "price_plans"), stored), [(7, 1, 0, 0.0, 0.0, None)])
+    totals = price_plans.revenue_totals(frame(spark, lines, "price_plans"), stored)
+    assert_same_rows(totals, [(7, 1, 0, 0.0, 0.0, None)])
 
 
 def test_break_even_discount_leaves_margin_unchanged(spark):
@@ -109,7 +110,8 @@ def random_families(sizes):
 
 def optimized(spark, rows, **options):
     measures = "avg_price DOUBLE, unit_cost DOUBLE, avg_demand DOUBLE, elasticity DOUBLE, spillover DOUBLE"
-    return family_pricing.optimize(frame(spark, rows, f"product STRING, group STRING, {measures}"), **options).toPandas()
+    offers = frame(spark, rows, f"product STRING, group STRING, {measures}")
+    return family_pricing.optimize(offers, **options).toPandas()
 
 
 def test_family_prices_match_an_exhaustive_search(spark):
@@ -126,8 +128,8 @@ def test_family_prices_match_an_exhaustive_search(spark):
 @pytest.mark.usefixtures("both_paths")
 def test_the_search_for_large_families_all_but_reaches_the_exact_optimum(spark):
     rows = list(random_families([60, 45, 3]))
-    searched, exact = (optimized(spark, rows, large_above=size).groupby("group")["new_margin"].sum() for size in (40, 99))
-    assert searched.to_dict() == pytest.approx(exact.to_dict(), rel=1e-5)
+    searched, exact = (optimized(spark, rows, large_above=size).groupby("group")["new_margin"] for size in (40, 99))
+    assert searched.sum().to_dict() == pytest.approx(exact.sum().to_dict(), rel=1e-5)
 
 
 def test_family_job_covers_every_costed_product_and_never_loses_margin(spark, medium_dir):
