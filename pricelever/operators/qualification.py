@@ -37,7 +37,7 @@ class PreparedPanel:
 
 def prepare(raw: DataFrame, settings: Settings = DEFAULTS) -> PreparedPanel:
     """Clean the observations and qualify their products. Fitting does not need this join."""
-    rows = cleaning.clean(raw, settings)
+    rows = cleaning.clean(raw)
     support = statistics(rows, ["product"], settings).filter("qualifies")
     qualified = materialize(support.select("product", *named(product_rows="n")))
     products, total = qualified.selectExpr("count(*)", "coalesce(sum(product_rows), 0)").first()
