@@ -9,6 +9,7 @@ span blocks take a job per pass, in which every block contributes its partial su
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,12 @@ class Iteration:
     """A fit that alternates between summing over a group's points and updating a small state.
 
     States and sums have one line per quantity and one column per point or group.
-    `terms(state, *values)` gives each point's contribution to each sum.
+    `terms(state, *values)` gives each point's contribution to each of the `sums`.
     `update(state, sums)` gives the next state and, per group, whether it is final.
     """
 
     start: tuple[float, ...]
+    sums: int
     terms: Callable[..., Sequence[np.ndarray]]
     update: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -129,35 +131,32 @@ def _solve_split(blocks: DataFrame, key: str, key_field: str, iteration: Iterati
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = _sums(iteration, from_lists(batch["state"]), *unpack(batch))
-            yield pa.record_batch({key: batch[key], "sums": to_lists(sums)})
+            yield pa.record_batch({key: batch[key], "state": batch["state"], "sums": to_lists(sums)})
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             state, done = _advance(iteration, from_lists(batch["state"]), from_lists(batch["sums"]))
             yield pa.record_batch({key: batch[key], "state": to_lists(state), "done": done})
 
-    start = f"array({', '.join(map(double, iteration.start))})"
-    states = materialize(derive(blocks.select(key).distinct(), state=start, done="false"))
+    schema = f"{key_field}, state ARRAY<DOUBLE>"
+    totals = f"array({', '.join(f'sum(sums[{index}])' for index in range(iteration.sums))})"
+    active = derive(blocks.select(key).distinct(), state=f"array({', '.join(map(double, iteration.start))})")
+    finished = []
     for _ in range(MAX_PASSES):
-        active = states.filter("NOT done").select(key, "state")
-        if count <= MAX_BROADCAST_GROUPS:
-            active = F.broadcast(active)
-        partial = blocks.join(active, key).mapInArrow(block_sums, f"{key_field}, sums ARRAY<DOUBLE>")
-        totals = add_arrays(partial, key, "sums").join(active, key)
-        advanced = totals.mapInArrow(advance, f"{key_field}, state ARRAY<DOUBLE>, done BOOLEAN")
-        states = materialize(advanced.union(states.filter("done")))
-        if states.filter("NOT done").isEmpty():
+        placed = blocks.join(F.broadcast(active) if count <= MAX_BROADCAST_GROUPS else active, key)
+        states = materialize(
+            placed.mapInArrow(block_sums, f"{schema}, sums ARRAY<DOUBLE>")
+            .groupBy(key)
+            .agg(*named(state="first(state)", sums=totals))
+            .mapInArrow(advance, f"{schema}, done BOOLEAN")
+        )
+        finished.append(states.filter("done").drop("done"))
+        active = states.filter("NOT done").drop("done")
+        if not (count := active.count()):
             break
     else:
-        log.warning("Some large groups had not converged after %d passes", MAX_PASSES)
-    return states.drop("done")
-
-
-def add_arrays(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Add up equally long arrays per key, element by element."""
-    elements = rows.selectExpr(key, f"posexplode({column}) AS (position, element)")
-    totals = elements.groupBy(key, "position").agg(*named(total="sum(element)"))
-    return totals.groupBy(key).agg(*named(**{column: "sort_array(collect_list(struct(position, total))).total"}))
+        log.warning("%d large groups had not converged after %d passes", count, MAX_PASSES)
+    return reduce(DataFrame.union, finished, active)
 
 
 def solve(

@@ -46,7 +46,7 @@ def _resampled_sums(batch: pa.RecordBatch, weights: Callable, resamples: int) ->
     return sums
 
 
-def _bounds(products: pa.Array, sums: np.ndarray, confidence: float) -> pa.RecordBatch:
+def _bounds(sums: np.ndarray, confidence: float) -> np.ndarray:
     """The percentile interval of each product, over the resamples that drew more than one price."""
     draws, x, y, xx, xy = sums
     with np.errstate(all="ignore"):
@@ -54,9 +54,14 @@ def _bounds(products: pa.Array, sums: np.ndarray, confidence: float) -> pa.Recor
         slopes = np.where(sxx > SINGLE_PRICE_SPREAD * xx, (xy - x * y / draws) / sxx, np.nan)
     last = np.maximum(np.isfinite(slopes).sum(axis=0) - 1, 0)
     places = np.rint(np.outer([(1 - confidence) / 2, (1 + confidence) / 2], last)).astype(int)
-    ends = np.take_along_axis(np.sort(slopes, axis=0), places, axis=0)
-    # Single precision hides the order in which a large product's blocks were added up.
-    return pa.record_batch({"product": products, "bounds": blocks.to_lists(ends.astype(np.float32))})
+    return np.take_along_axis(np.sort(slopes, axis=0), places, axis=0)
+
+
+def _added_up(partial: DataFrame) -> DataFrame:
+    """Each product's `sums` over all its blocks, element by element."""
+    elements = partial.selectExpr("product", "posexplode(sums) AS (position, element)")
+    totals = elements.groupBy("product", "position").agg(*named(total="sum(element)"))
+    return totals.groupBy("product").agg(*named(sums="sort_array(collect_list(struct(position, total))).total"))
 
 
 def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 300, seed: int = 0) -> DataFrame:
@@ -64,7 +69,8 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
 
     def from_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _bounds(batch["product"], _resampled_sums(batch, _exact_weights, resamples), settings.confidence)
+            bounds = _bounds(_resampled_sums(batch, _exact_weights, resamples), settings.confidence)
+            yield pa.record_batch({"product": batch["product"], "bounds": blocks.to_lists(bounds)})
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,8 +79,9 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
 
     def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = blocks.from_lists(batch["sums"]).reshape(_SUMS, resamples, -1)
-            yield _bounds(batch["product"], sums, settings.confidence)
+            bounds = _bounds(blocks.from_lists(batch["sums"]).reshape(_SUMS, resamples, -1), settings.confidence)
+            # Single precision hides the order in which the blocks were added up.
+            yield pa.record_batch({"product": batch["product"], "bounds": blocks.to_lists(bounds.astype(np.float32))})
 
     fits = reliable_only(fit_rows(rows.drop("category"), settings))
     lines = materialize(fits.select("product", "n", "elasticity", "min_price", "min_demand"))
@@ -85,6 +92,6 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
     found = derive(packed.whole, seed=block_seed).mapInArrow(from_points, _BOUNDS_SCHEMA)
     if packed.split_groups:
         partial = derive(packed.split, seed=block_seed).mapInArrow(block_sums, "product STRING, sums ARRAY<DOUBLE>")
-        found = found.union(blocks.add_arrays(partial, "product", "sums").mapInArrow(from_sums, _BOUNDS_SCHEMA))
+        found = found.union(_added_up(partial).mapInArrow(from_sums, _BOUNDS_SCHEMA))
     ends = named(boot_low="bounds[0]", boot_high="bounds[1]")
     return lines.join(found, "product").select("product", "n", "elasticity", *ends)

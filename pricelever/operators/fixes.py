@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named
 from pricelever.operators.estimation import ESTIMATE_FIELDS, estimate
 from pricelever.operators.ordering import first_per
+from pricelever.operators.skew import narrowed_if_few
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
@@ -52,12 +53,12 @@ def touched_products(panel: DataFrame, winners: DataFrame) -> DataFrame:
 def estimate_changes(
     estimates: DataFrame, panel: DataFrame, winners: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The `old` and `new` estimate of each product for which they differ. Only touched ones are refitted."""
+    """The `old` and `new` estimate of each product that the fixes touch, where the two differ."""
     touched = materialize(touched_products(panel, winners))
-    refitted = estimate(apply(panel, winners).join(touched, "product", "left_semi"), settings)
-    record = f"struct({', '.join(ESTIMATE_FIELDS)})"
-    old = estimates.join(touched, "product", "left_semi").select("product", *named(old=record))
-    new = refitted.select("product", *named(new=record))
+    refitted = estimate(narrowed_if_few(apply(panel, winners), touched), settings)
+    record = F.struct(*ESTIMATE_FIELDS)
+    old = estimates.join(touched, "product", "left_semi").select("product", record.alias("old"))
+    new = refitted.join(touched, "product", "left_semi").select("product", record.alias("new"))
     return materialize(old.join(new, "product", "full").filter("NOT old <=> new"))
 
 

@@ -70,7 +70,7 @@ def partially_pooled(fits: DataFrame) -> DataFrame:
         noisy.select("product", "category", "elasticity", "slope", *named(variance="stderr * stderr"))
     )
     sizes = materialize(products.groupBy("category").agg(*named(n="count(*)")))
-    iteration = blocks.Iteration((0.0, 0.0), _heterogeneity_terms, _heterogeneity_update)
+    iteration = blocks.Iteration((0.0, 0.0), 7, _heterogeneity_terms, _heterogeneity_update)
     solved = blocks.solve(iteration, products, sizes, "category", "product", ["slope", "variance"])
     return spread_join(products, materialize(solved), ["category"], salt="product").select(
         "product",

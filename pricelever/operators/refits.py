@@ -19,11 +19,14 @@ HUBER_THRESHOLD = 1.345
 # Outliers have no curvature. A trace of it keeps the step finite when all inliers share one price.
 OUTLIER_CURVATURE = 1e-6
 SMALLEST_SCALE = 1e-6
+STEP_REACH = 2
 STEP_TOLERANCE = 1e-10
 
 # The state: intercept and slope so far, their loss, and the step that is being tried.
 _START = (0.0, 0.0, np.inf, 0.0, 0.0)
 _STANDARD_SLOPE = "state[1]"
+# The sums: the loss, its negative gradient and its Hessian.
+_SUMS = 6
 
 
 def _trial_line(state: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -40,7 +43,9 @@ def _newton_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.
     intercept, slope, best_loss, intercept_step, slope_step = state
     loss, g0, g1, h00, h01, h11 = sums
     determinant = h00 * h11 - h01 * h01
-    step = [(h11 * g0 - h01 * g1) / determinant, (h00 * g1 - h01 * g0) / determinant]
+    step = np.stack([h11 * g0 - h01 * g1, h00 * g1 - h01 * g0]) / determinant
+    # Where the loss is nearly flat a full step would overshoot so far that it took many passes to halve.
+    step /= np.maximum(np.abs(step).max(axis=0) / (STEP_REACH * (1 + np.abs(intercept) + np.abs(slope))), 1)
     taken = np.stack([intercept + intercept_step, slope + slope_step, loss, *step])
     halved = np.stack([intercept, slope, best_loss, intercept_step / 2, slope_step / 2])
     improved = (loss <= best_loss + 1e-12 * np.abs(best_loss)) & np.isfinite(taken).all(axis=0)
@@ -76,7 +81,7 @@ def huber_slopes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     residual = "(ln(demand) - mean_y - slope * (ln(price) - mean_x))"
     values = ["copies", "(ln(price) - mean_x) / spread", f"if(scale < {SMALLEST_SCALE}, 0, {residual} / scale)"]
-    iteration = blocks.Iteration(_START, _huber_terms, _newton_update)
+    iteration = blocks.Iteration(_START, _SUMS, _huber_terms, _newton_update)
     solved = blocks.solve(iteration, distinct_points(rows), lines, "product", "price, demand", values)
     return solved.select(
         "product", "n", "elasticity", *named(robust_elasticity=f"slope + {_STANDARD_SLOPE} * scale / spread")
@@ -97,7 +102,7 @@ def poisson_slopes(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     # The likelihood depends on the rows of one price only through their number and total demand.
     prices = counted.groupBy("product", "price").agg(*named(copies="count(*)", total="sum(demand)"))
     values = ["copies", "(ln(price) - mean_x) / spread", "total / level"]
-    iteration = blocks.Iteration(_START, _poisson_terms, _newton_update)
+    iteration = blocks.Iteration(_START, _SUMS, _poisson_terms, _newton_update)
     solved = blocks.solve(iteration, prices, lines, "product", "price", values, size="n_rows")
     slope = f"if(flat_demand AND n_zero = 0, 0D, {_STANDARD_SLOPE} / spread)"
     return solved.select("product", "n_rows", "n_zero", "elasticity", *named(count_elasticity=slope))

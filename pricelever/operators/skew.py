@@ -13,7 +13,9 @@ DEFAULT_HOT_ROWS = 50_000
 
 # Any key beyond the heaviest 1,024 holds less than a thousandth of the rows and needs no help.
 MAX_HOT_KEYS = 1024
-MAX_LANES = 8192
+# Lanes are hashed to tasks, so many small ones spread more evenly than a few large ones.
+MIN_LANES, MAX_LANES = 16, 8192
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -41,6 +43,15 @@ def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> str:
     return f"({_key_hash(keys)} IN ({listed}))" if listed else "false"
 
 
+def narrowed_if_few(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Only the rows of the stored `products` if their titles are few enough to broadcast, else all rows.
+
+    Shuffling rows merely to drop some would cost more than aggregating them all.
+    """
+    size = products.selectExpr("coalesce(sum(octet_length(product) + 64), 0)").first()[0]
+    return rows.join(F.broadcast(products), "product", "left_semi") if size <= MAX_BROADCAST_BYTES else rows
+
+
 def spread_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", size: str = "n"
 ) -> DataFrame:
@@ -55,7 +66,7 @@ def spread_join(
     if not sizes:
         return derive(rows.join(groups, list(keys), how), lane="0", lanes="1")
 
-    per_lane = hot_rows(rows.sparkSession)
+    per_lane = hot_rows(rows.sparkSession) / MIN_LANES
     entries = ", ".join(f"{key}L, {min(math.ceil(n / per_lane), MAX_LANES)}" for key, n in sizes.items())
     lanes = f"if({is_hot(keys, sizes)}, map({entries})[{_key_hash(keys)}], 1)"
     salted = derive(rows, lane=f"int(pmod(xxhash64({salt}), {lanes}))")

@@ -13,8 +13,11 @@ pairs AS (
     GROUP BY own.product, other.product, family_id
     HAVING count(*) >= 12 AND max(own.x) - min(own.x) >= 0.01e0 AND max(other.x) - min(other.x) >= 0.01e0
         AND regr_r2(own.x, other.x) <= 0.99e0
+),
+slopes AS (
+    SELECT *, (xy - xz * zy / zz) / (xx - xz * xz / zz) AS on_own, (zy - xz * xy / xx) / (zz - xz * xz / xx) AS on_rival
+    FROM pairs
 )
 SELECT product, rival, family_id, n_months,
-    (xy - xz * zy / zz) / (xx - xz * xz / zz) AS own_elasticity,
-    (zy - xz * xy / xx) / (zz - xz * xz / xx) AS cross_elasticity
-FROM pairs
+    if(abs(on_own) < 1e-9, 0, on_own) AS own_elasticity, if(abs(on_rival) < 1e-9, 0, on_rival) AS cross_elasticity
+FROM slopes

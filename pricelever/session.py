@@ -1,27 +1,29 @@
 """A Spark session tuned for these jobs. The library also runs in any other session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+# These can only be set before the session starts.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most jobs begin with the same stages. Keeping their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless the cluster or the caller says otherwise.
+DEFAULT_OPTIONS = {
     # Split a skewed join even when the step after it could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and medians per category should not fall back to sorting after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Most jobs begin with the same stages. Reusing their generated classes keeps them compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `options` win over the recommended settings."""
-    conf = SparkConf().setAppName("pricelever").setAll(list((RECOMMENDED | (options or {})).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `options` win over all of the above."""
+    builder = SparkSession.builder.appName("pricelever").config(map=STARTUP_OPTIONS | (options or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for option, value in DEFAULT_OPTIONS.items():
+        spark.conf.set(option, spark.conf.get(option, value))
+    return spark

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricelever.operators.skew import HOT_ROWS_OPTION
+from pricelever.session import build_session
 from pricelever.sources.extracts import WHOLE_FILE_OPTION
 from tests.samples import roughen
 
@@ -23,13 +24,12 @@ SPLITTING_OPTIONS = {
 def spark() -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # No result may depend on the time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
