@@ -33,6 +33,7 @@ from pricelever.workspace import materialize
 EVIDENCE_FOR_HALF_WEIGHT = 0.5
 LARGE_FAMILY = 40
 PREMIUM_TOLERANCE = 1e-4
+LARGEST_MARGIN = 1e250
 
 _OFFER_VALUES = ("avg_price", "unit_cost", "avg_demand", "elasticity", "spillover")
 
@@ -76,7 +77,9 @@ def _family_cross_elasticities(products: DataFrame) -> DataFrame:
 def _shares(ratios: np.ndarray, product: Sequence[np.ndarray]) -> np.ndarray:
     """Each product's term of U at each of the `ratios`, from its `_OFFER_VALUES`."""
     price, cost, demand, elasticity, spillover = (values[:, None] for values in product)
-    return (price * ratios - cost) * demand * ratios ** (elasticity - spillover)
+    shares = (price * ratios - cost) * demand * ratios ** (elasticity - spillover)
+    # Plans can only be compared while their totals stay finite.
+    return np.clip(np.nan_to_num(shares), -LARGEST_MARGIN, LARGEST_MARGIN)
 
 
 def _share(points: str) -> str:
@@ -92,7 +95,7 @@ def _best_choices(shares: np.ndarray, log_ratios: np.ndarray, spillover: float)
     for options in shares:
         totals, levels = np.add.outer(totals, options).ravel(), np.add.outer(levels, wanted).ravel()
         order = np.lexsort((-totals, -levels))
-        unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) != 0]
+        unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) > 0]
         totals, levels = totals[unbeaten], levels[unbeaten]
         choices = np.column_stack([choices[unbeaten // len(options)], unbeaten % len(options)])
     return choices[np.argmax(np.exp(spillover * log_ratios[choices].sum(axis=1)) * totals)]

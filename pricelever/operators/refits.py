@@ -45,12 +45,13 @@ def _newton_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.
     determinant = h00 * h11 - h01 * h01
     step = np.stack([h11 * g0 - h01 * g1, h00 * g1 - h01 * g0]) / determinant
     # Where the loss is nearly flat a full step would overshoot so far that it took many passes to halve.
-    step /= np.maximum(np.abs(step).max(axis=0) / (STEP_REACH * (1 + np.abs(intercept) + np.abs(slope))), 1)
+    size = 1 + np.abs(intercept) + np.abs(slope)
+    step /= np.maximum(np.abs(step).max(axis=0) / (STEP_REACH * size), 1)
     taken = np.stack([intercept + intercept_step, slope + slope_step, loss, *step])
     halved = np.stack([intercept, slope, best_loss, intercept_step / 2, slope_step / 2])
     improved = (loss <= best_loss + 1e-12 * np.abs(best_loss)) & np.isfinite(taken).all(axis=0)
     following = np.where(improved, taken, halved)
-    return following, np.abs(following[3:]).max(axis=0) < STEP_TOLERANCE
+    return following, np.abs(following[3:]).max(axis=0) < STEP_TOLERANCE * size
 
 
 def _huber_terms(state: np.ndarray, copies: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:

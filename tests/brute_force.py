@@ -66,7 +66,7 @@ def poisson_slope(x: np.ndarray, demand: np.ndarray) -> float:
     def fitted_mean(slope: float) -> float:
         return np.average(z, weights=np.exp(slope * z - np.max(slope * z)))
 
-    return bisect(lambda slope: fitted_mean(slope) < np.average(z, weights=demand), -1e4, 1e4) / float(x.std())
+    return bisect(lambda slope: fitted_mean(slope) < np.average(z, weights=demand), -1e7, 1e7) / float(x.std())
 
 
 def between_variance(slopes: np.ndarray, variances: np.ndarray) -> float:

@@ -1,7 +1,10 @@
 """Small inputs for tests. All products, merchants and figures here are made up."""
 
+import itertools
+import math
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -117,11 +120,38 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name), columns=_arrow([], SCHEMAS[name]).column_names).to_pylist()
 
 
+def _odd_rows() -> dict[str, list[dict]]:
+    """Rows about products whose titles, prices, times or ids are valid but unusual."""
+    chance, ids = random.Random(0), itertools.chain([-(2**63), 2**63 - 1], itertools.count(10**12))
+    prices = dict.fromkeys(["", "   ", "a\0b", "\uffff", "😀", "undated", "old"], (5.0, 6.0, 7.0))
+    prices |= {"under a cent": (0.001, 0.002, 0.004), "half cents": (1.005, 2.675, 3.125), "dear": (1e9, 2e9, 3.5e9)}
+    rows = defaultdict(list)
+
+    def add(name: str, *values: object) -> None:
+        rows[name] += _arrow([(next(ids), *values)], SCHEMAS[name]).to_pylist()
+
+    for product, levels in prices.items():
+        for number in range(48):
+            price, time = chance.choice(levels), day(15 * number)
+            demand = 100 * (price / levels[0]) ** -2 * chance.uniform(0.8, 1.2)
+            category, merchant = chance.choices(["", None, "z"], k=2)
+            observed_at = {"undated": None, "old": day(15 * number - 30_000)}.get(product, time)
+            add("price_observations", product, category, str(price), str(demand), merchant, observed_at, time)
+        for cost in (levels[0] / 2, levels[0] / 3, math.nan, -math.inf, 0.0):
+            add("unit_costs", product, day(chance.randrange(400)), cost)
+        for change in (-1.0, -0.9999999999, 1e308, -0.0, 0.2, -0.5):
+            add("price_plans", chance.randrange(-5, 0), product, change, day(1))
+            add("whatif_requests", product, change, day(chance.choice([-20_000, 400, 20_000])))
+        rows["product_catalog"].append({"product": product, "brand": "", "family_id": -1, "list_price": math.nan})
+    return rows
+
+
 def roughen(source_dir: str, folder: Path) -> str:
-    """A copy of the tables with more nulls and repeats, shuffled over three files each."""
+    """A copy of the tables with odd rows and more nulls and repeats, shuffled over three files each."""
+    odd_rows = _odd_rows()
     for name, filled in FILLED.items():
         rows = []
-        for row in read_rows(source_dir, name):
+        for row in read_rows(source_dir, name) + odd_rows[name]:
             # Seeding by the row keeps copies of it equal.
             chance = random.Random(repr(row))
             damaged = {key: value for key, value in row.items() if key in filled or chance.random() > 0.03}

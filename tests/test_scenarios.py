@@ -125,6 +125,11 @@ def test_family_prices_match_an_exhaustive_search(spark):
     assert plans["new_margin"].sum() > 1.02 * plans["standalone_margin"].sum()
 
 
+def test_margins_that_overflow_do_not_stall_a_family(spark):
+    rows = [("vast", "0", 1e308, 1.0, 1e308, -2.0, 0.0), *random_families([20])]
+    assert len(optimized(spark, rows)) == 21
+
+
 @pytest.mark.usefixtures("both_paths")
 def test_the_search_for_large_families_all_but_reaches_the_exact_optimum(spark):
     rows = list(random_families([60, 45, 3]))
