@@ -7,6 +7,7 @@ other folds, so the error on products with a known answer is an honest estimate
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -80,6 +81,7 @@ def predict_elasticities(catalog: DataFrame, estimates: DataFrame, settings: Set
         _with_features(products, usual_log_price).select("product", "known_elasticity", "label", "fold", "features")
     )
 
+    @inheritable_thread_target(catalog.sparkSession)
     def predict_fold(fold: int) -> DataFrame:
         held_out = featured.filter(f"fold = {fold}")
         if not training_sizes[fold]:

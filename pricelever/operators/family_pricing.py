@@ -21,16 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
-from pricelever.functions.numbers import clamped, double
+from pricelever.functions.numbers import clamped
 from pricelever.functions.response import best_points, margin, points_ratio
 from pricelever.operators import blocks
 from pricelever.operators.margins import with_current_cost
 from pricelever.operators.skew import spread_join
+from pricelever.operators.substitutes import family_cross_elasticities
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
-# A family's own evidence counts as much as the catalogue's once its rivals' prices have this sum of squares.
-EVIDENCE_FOR_HALF_WEIGHT = 0.5
 LARGE_FAMILY = 40
 PREMIUM_TOLERANCE = 1e-4
 LARGEST_MARGIN = 1e250
@@ -38,42 +37,6 @@ LARGEST_MARGIN = 1e250
 _OFFER_VALUES = ("avg_price", "unit_cost", "avg_demand", "elasticity", "spillover")
 
 
-def _family_cross_elasticities(products: DataFrame) -> DataFrame:
-    """Per family: its `members` and how demand responds to the mean log price of the other members.
-
-    The response is measured on reliable products with their own price held fixed, and is drawn towards
-    the whole catalogue's. A member that was not observed in a month is taken to be at its usual price.
-    """
-    members = products.filter("family_id IS NOT NULL")
-    levels = (
-        members.selectExpr("family_id", "mean_x", "posexplode_outer(series) AS (position, point)")
-        .groupBy("family_id", "point.month")
-        .agg(*named(level="sum(point.x - mean_x)", entrants="count_if(coalesce(position, 0) = 0)"))
-        .groupBy("family_id")
-        .agg(*named(n="sum(entrants)", levels="map_from_entries(collect_list(nvl2(month, (month, level), NULL)))"))
-    )
-    months = derive(
-        spread_join(members.filter("reliable"), materialize(levels.filter("n > 1")), ["family_id"], "product")
-        .selectExpr("family_id", "product", "n", "mean_x", "levels", "inline(series)"),
-        z="(levels[month] - (x - mean_x)) / (n - 1)",
-    )
-    evidence = materialize(
-        months.groupBy("family_id", "n", "product")
-        .agg(*named(**{a + b: f"regr_sxy({a}, {b})" for a, b in ("xx", "xz", "zz", "xy", "zy")}))
-        .groupBy("family_id", *named(members="n"))
-        .agg(
-            *named(
-                variation="sum(if(xx > 1e-12, zz - xz * xz / xx, 0D))",
-                response="sum(if(xx > 1e-12, zy - xz * xy / xx, 0D))",
-            )
-        )
-    )
-    weight = double(EVIDENCE_FOR_HALF_WEIGHT)
-    typical = evidence.selectExpr(f"coalesce(sum(response) / (sum(variation) + {weight}), 0D)").first()[0]
-    drawn = f"(response + {weight} * {double(typical)}) / (variation + {weight})"
-    return evidence.select("family_id", "members", *named(cross_elasticity=drawn))
-
-
 def _shares(ratios: np.ndarray, product: Sequence[np.ndarray]) -> np.ndarray:
     """Each product's term of U at each of the `ratios`, from its `_OFFER_VALUES`."""
     price, cost, demand, elasticity, spillover = (values[:, None] for values in product)
@@ -126,7 +89,7 @@ def _plan_terms(ratios: np.ndarray, state: np.ndarray, *product: np.ndarray) ->
 
 
 def _plan_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Narrow the bracket around the matching premium. A higher premium never implies a higher one."""
+    """Narrow the bracket. As h U falls with the premium, the match lies between the two."""
     premium, low, high, best_premium, best_margin = state
     count, spillovers, total, log_ratios = sums
     spillover = spillovers / count
@@ -173,7 +136,7 @@ def family_prices(products: DataFrame, unit_costs: DataFrame, settings: Settings
     """
     costed = materialize(with_current_cost(products.drop("series"), unit_costs))
     flattest = costed.groupBy("family_id").agg(*named(n="count(*)", ceiling="-max(elasticity)"))
-    families = flattest.join(_family_cross_elasticities(products), "family_id", "left").select(
+    families = flattest.join(family_cross_elasticities(products), "family_id", "left").select(
         "family_id",
         "n",
         *named(response=clamped("coalesce(cross_elasticity, 0D)", "0D", "ceiling")),

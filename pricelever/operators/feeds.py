@@ -10,8 +10,8 @@ from pricelever.operators.ordering import Fold, first_per, running_per
 
 LATE_AFTER_HOURS = 24
 QUALITY_KEYS = ("received_date", "merchant")
+OFFER_KEYS = ("product", "merchant")
 
-_OFFER = ("product", "merchant")
 _ARRIVAL = ("version", "received_at", "obs_id")
 
 
@@ -34,12 +34,12 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 def sightings(raw: DataFrame) -> DataFrame:
     """The clean rows that can be placed in the history of one merchant's offer."""
     placed = clean(raw).filter("merchant IS NOT NULL AND observed_at IS NOT NULL")
-    return placed.select("obs_id", *_OFFER, "observed_at", "received_at", "price", "demand")
+    return placed.select("obs_id", *OFFER_KEYS, "observed_at", "received_at", "price", "demand")
 
 
 def freshest(seen: DataFrame) -> DataFrame:
     """Each offer's sighting with the latest time; of simultaneous ones, the first to arrive."""
-    return first_per(seen, _OFFER, [F.desc("observed_at"), *_ARRIVAL])
+    return first_per(seen, OFFER_KEYS, [F.desc("observed_at"), *_ARRIVAL])
 
 
 def price_moves(seen: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def price_moves(seen: DataFrame) -> DataFrame:
     """
     earliness = "~version, TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at, ~obs_id"
     freshest_before = Fold("max", f"struct(observed_at, {earliness}, price, demand)", inclusive=False)
-    compared = running_per(seen, _OFFER, _ARRIVAL, old=freshest_before)
+    compared = running_per(seen, OFFER_KEYS, _ARRIVAL, old=freshest_before)
     return compared.filter("observed_at > old.observed_at AND price != old.price").select(
         "version",
         "obs_id",
-        *_OFFER,
+        *OFFER_KEYS,
         *named(
             old_price="old.price",
             new_price="price",

@@ -11,7 +11,7 @@ from pricelever.functions.numbers import denoised, double
 from pricelever.operators.estimation import ESTIMATE_FIELDS, LINE_COLUMNS, fit_rows, fit_tallies
 from pricelever.operators.scenarios import OUTCOME_COLUMNS, with_default_change, with_outcome
 from pricelever.operators.skew import spread_join
-from pricelever.operators.tallies import gathered, tally
+from pricelever.operators.tallies import cumulative, gathered, tally
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
@@ -68,7 +68,9 @@ def snapshots(arrivals: DataFrame, dates: Sequence[date], settings: Settings = D
     """The estimates that a run on each of `dates` would have published, from `arrival_tallies`."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
     needed = gathered(arrivals.filter(f"first_snapshot <= DATE '{max(dates).isoformat()}'"))
-    known = derive(needed, snapshot_date=f"explode(array({listed}))").filter("first_snapshot <= snapshot_date")
+    in_force = f"filter(array({listed}), day -> day >= first_snapshot AND (next_period IS NULL OR day < next_period))"
+    running = cumulative(needed, "first_snapshot")
+    known = derive(running, snapshot_date=f"explode({in_force})").drop("first_snapshot", "next_period")
     keys = ["snapshot_date", "product"]
     return fit_tallies(known, settings, keys).select(*keys, *ESTIMATE_FIELDS)
 

@@ -9,6 +9,7 @@ from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import denoised, double
 from pricelever.operators.estimation import fit_tallies, reliable_only
 from pricelever.operators.history import monthly_tallies
+from pricelever.operators.regression import pair, partial_out, sums_of_products
 from pricelever.operators.skew import spread_join
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
@@ -19,6 +20,8 @@ MIN_LOG_PRICE_SPAN = 0.01
 MAX_PRICE_R2 = 0.99
 # Cross elasticities that are believed to show substitution.
 SUBSTITUTE_BOUNDS = (0.05, 10.0)
+# A family's own evidence counts as much as the catalogue's once its price index has this sum of squares.
+EVIDENCE_FOR_HALF_WEIGHT = 0.5
 
 TILE_PRODUCTS = 256
 
@@ -114,3 +117,33 @@ def cannibalization(products: DataFrame, settings: Settings = DEFAULTS) -> DataF
             net_gain=denoised("gain - coalesce(loss, 0D)"),
         ),
     )
+
+
+def family_cross_elasticities(products: DataFrame) -> DataFrame:
+    """Per family: its `members`, and how demand responds to the mean log price of the other members.
+
+    This needs no pairs. The response is measured on reliable products with their own price held fixed,
+    and is drawn towards the whole catalogue's. A member that was not observed in a month is taken to be
+    at its usual price.
+    """
+    members = products.filter("family_id IS NOT NULL")
+    sizes = members.groupBy("family_id").agg(*named(n="count(*)")).filter("n > 1")
+    levels = (
+        members.selectExpr("family_id", "mean_x", "inline(series)")
+        .groupBy("family_id", "month")
+        .agg(*named(level="sum(x - mean_x)"))
+        .groupBy("family_id")
+        .agg(*named(levels="map_from_entries(collect_list(struct(month, level)))"))
+    )
+    placed = spread_join(reliable_only(members), materialize(sizes.join(levels, "family_id")), ["family_id"], "product")
+    months = derive(placed.selectExpr("*", "inline(series)"), z="(levels[month] - (x - mean_x)) / (n - 1)")
+    sums = months.groupBy("family_id", "n", "product").agg(*named(**sums_of_products(["x", "y", "z"])))
+    evidence = materialize(
+        partial_out(sums, ["x"], ["y", "z"], floor="1e-12")
+        .groupBy("family_id", *named(members="n"))
+        .agg(*named(variation=f"sum({pair('z', 'z')})", response=f"sum({pair('z', 'y')})"))
+    )
+    weight = double(EVIDENCE_FOR_HALF_WEIGHT)
+    typical = evidence.selectExpr(f"coalesce(sum(response) / (sum(variation) + {weight}), 0D)").first()[0]
+    drawn = f"(response + {weight} * {double(typical)}) / (variation + {weight})"
+    return evidence.select("family_id", "members", *named(cross_elasticity=drawn))

@@ -67,19 +67,6 @@ _SIMPLE = {
     "demand_rest": ("sum", _beyond_cents("demand")),
     **{name: (end, f"price_code ^ {mask}L") for name, (end, mask) in _CODE_EXTREMES.items()},
 }
-
-
-def _merged_sum_of_products(a: str, b: str) -> str:
-    """The centred sums within the tallies plus the row-weighted one between their means.
-
-    Raw sums of squares would cancel for prices that differ by cents. Stating the weighted sum through
-    `covar_pop` keeps the centring inside Spark's stable update.
-    """
-    mean_a, overall_b = f"sum_{a} / n", f"sum(sum_{b}) / sum(n)"
-    between = f"count(*) * (covar_pop({mean_a}, sum_{b}) - {overall_b} * covar_pop({mean_a}, n))"
-    return f"sum(s{a}{b}) + {between}"
-
-
 _FROM_ROWS = {
     "n": "count(x)",
     "sxx": "var_pop(x) * count(x)",
@@ -87,13 +74,27 @@ _FROM_ROWS = {
     "sxy": "covar_pop(x, y) * count(x)",
     **{name: f"{function}({value})" for name, (function, value) in _SIMPLE.items()},
 }
-_FROM_TALLIES = {
-    "n": "sum(n)",
-    "sxx": f"greatest({_merged_sum_of_products('x', 'x')}, 0D)",
-    "syy": f"greatest({_merged_sum_of_products('y', 'y')}, 0D)",
-    "sxy": _merged_sum_of_products("x", "y"),
-    **{name: f"{function}({name})" for name, (function, _) in _SIMPLE.items()},
-}
+
+
+def _from_tallies(over: str = "") -> dict[str, str]:
+    """The aggregates that merge tallies, in a group or, given an `over` clause, in a window."""
+
+    # A centred sum is those within the tallies plus the row-weighted one between their means. Raw sums of
+    # squares would cancel for prices that differ by cents, so the weighted sum is stated through
+    # `covar_pop`, which centres as it goes.
+    def centred(a: str, b: str) -> str:
+        mean_a, overall_b = f"sum_{a} / n", f"sum(sum_{b}) {over} / sum(n) {over}"
+        between = f"covar_pop({mean_a}, sum_{b}) {over} - {overall_b} * covar_pop({mean_a}, n) {over}"
+        return f"sum(s{a}{b}) {over} + count(*) {over} * ({between})"
+
+    return {
+        "n": f"sum(n) {over}",
+        "sxx": f"greatest({centred('x', 'x')}, 0D)",
+        "syy": f"greatest({centred('y', 'y')}, 0D)",
+        "sxy": centred("x", "y"),
+        **{name: f"{function}({name}) {over}" for name, (function, _) in _SIMPLE.items()},
+    }
+
 
 # Over one tally per category: the most frequent one, ties to the smallest, null if there is none.
 _USUAL_CATEGORY = "min(if(category IS NULL, NULL, struct(-n, category))).category"
@@ -118,7 +119,15 @@ def merge(tallies: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
     """One tally per key, with any `extra` aggregates over the tallies that went into it."""
     if not extra and set(grouping_of(tallies)) == set(keys):
         return tallies
-    return tallies.groupBy(*keys).agg(*named(**_FROM_TALLIES, **extra))
+    return tallies.groupBy(*keys).agg(*named(**_from_tallies(), **extra))
+
+
+def cumulative(tallies: DataFrame, period: str) -> DataFrame:
+    """Each tally merged with those of its series' earlier periods, and the series' `next_period`."""
+    grouping = grouping_of(tallies)
+    series = f"PARTITION BY {', '.join(column for column in grouping if column != period)} ORDER BY {period}"
+    so_far = _from_tallies(f"OVER ({series} ROWS UNBOUNDED PRECEDING)")
+    return tallies.select(*grouping, *named(**so_far, next_period=f"lead({period}) OVER ({series})"))
 
 
 def gathered(tallies: DataFrame) -> DataFrame:

@@ -30,8 +30,7 @@ class FitReport:
 
 def publish(release: Release, estimates: DataFrame, provenance: cards.Provenance, settings: Settings) -> DataFrame:
     """Store estimates, then the summary and the model card of what was stored, and return that."""
-    stored = release.save_estimates(estimates)
-    summary = release.save_summary(catalogue.summarize(stored))
+    stored, summary = release.save(estimates)
     release.save_card(cards.assemble(stored, summary, provenance, settings))
     return stored
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from pricelever.functions.dates import quarter_of
 from pricelever.functions.formulas import derive
-from pricelever.operators import catalogue, fixes, history
+from pricelever.operators import fixes, history
 from pricelever.operators.cleaning import clean
 from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import observations, open_release
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources import files
+from pricelever.sources.release import Release
 from pricelever.sources.running import CurrentPlans, RunningEstimates
 from pricelever.sources.tables import SCHEMAS, read_table, write_table
 from pricelever.workspace import materialize, new_folder
@@ -29,13 +30,17 @@ _EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
 
 
 def incremental_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    publish_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Take in the panel one quarter of arrival at a time, refitting only products with new rows.
 
     A batch is numbered by its last arrival. A later run reads only what arrived after the last finished
     batch, so it also completes a quarter that was still open. `last_batch` is the latest quarter that
-    brought a product a clean row.
+    brought a product a clean row. With `publish_dir`, the result is also saved as a release to score from.
     """
     running = RunningEstimates(spark, output_dir or new_folder(spark, "running-estimates"), settings)
     raw = derive(observations(spark, data_dir), quarter=quarter_of("received_at"))
@@ -46,6 +51,8 @@ def incremental_refit(
         lookup = ", ".join(f"DATE '{quarter}', {number}L" for quarter, number in numbers.items())
         batched = derive(clean(raw), batch=f"map({lookup})[quarter]")
         running.take_in(tally(batched, ["batch", "product", "category"], settings), list(numbers.values()))
+    if publish_dir:
+        Release(spark, publish_dir).save(running.read())
     last_day = f"date_from_unix_date(int(floor(batch / {timedelta(days=1) // _TICK}BD)))"
     return derive(running.read(), last_batch=quarter_of(last_day)).drop("batch")
 
@@ -110,8 +117,7 @@ def refit_after_fixes(
     winners = fixes.winning(read_table(spark, data_dir, "observation_fixes"))
     changes = fixes.estimate_changes(stored, observations(spark, data_dir), winners, settings)
     # The merged table is complete on shared storage before the one it was read from is replaced.
-    updated = release.save_estimates(materialize(fixes.with_changes(stored, changes)))
-    release.save_summary(catalogue.summarize(updated))
+    release.save(materialize(fixes.with_changes(stored, changes)))
     return fixes.describe_changes(changes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.functions.formulas import derive, named
 from pricelever.operators.cards import SCHEMA_VERSION
-from pricelever.operators.catalogue import SUMMARY_FIELDS
+from pricelever.operators.catalogue import SUMMARY_FIELDS, summarize
 from pricelever.operators.estimation import ESTIMATE_FIELDS
 from pricelever.sources import files
 from pricelever.workspace import new_folder
@@ -48,6 +48,11 @@ class Release:
         """Store the summary and return it as read back."""
         return self._save("summary", summary)
 
+    def save(self, estimates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the estimates and the summary of what was stored, and return both as read back."""
+        stored = self.save_estimates(estimates)
+        return stored, self.save_summary(summarize(stored))
+
     def save_card(self, card: DataFrame) -> None:
         """Store the card. A null median is written out, not omitted."""
         card.write.json(f"{self.folder}/model_card", mode="overwrite", ignoreNullFields=False)

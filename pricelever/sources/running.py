@@ -11,25 +11,26 @@ from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, fi
 from pricelever.operators.price_plans import fold_revisions
 from pricelever.operators.tallies import gathered, grouping_of, merge
 from pricelever.settings import DEFAULTS, Settings
-from pricelever.sources.versioned import VersionedTable, keep_all, latest_by
+from pricelever.sources.versioned import VersionedTable, finished_versions, keep_all, latest_by
 from pricelever.workspace import materialize
 
 
 class RunningEstimates:
     """Estimates over all rows received so far, refreshed without reading earlier rows again.
 
-    A batch first stores its tallies and then upserts the estimates of the products it touched, each with
-    the batch's number as `batch`. That second write is what records the batch as finished.
+    A batch first upserts the estimates of the products it touched, each with the batch's number as `batch`,
+    and then stores its tallies, which records it as finished. A stop in between does no harm: the rows
+    are offered again and the same products' estimates are replaced. Keep the settings of a folder fixed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         schema = f"{ESTIMATE_SCHEMA}, batch BIGINT"
         self._estimates = VersionedTable(spark, f"{folder}/estimates", schema, latest_by(["product"]))
-        self._folder, self._settings = folder, settings
+        self._spark, self._tallies_dir, self._settings = spark, f"{folder}/tallies", settings
 
     def finished_batches(self) -> list[int]:
         """The numbers of the batches that have been taken in."""
-        return self._estimates.versions()
+        return list(finished_versions(self._spark, self._tallies_dir))
 
     def take_in(self, tallies: DataFrame, batches: Sequence[int]) -> None:
         """Add tallies by `batch`, product and category. Batches that are finished change nothing.
@@ -42,7 +43,7 @@ class RunningEstimates:
         arrived = materialize(tallies.filter(F.col("batch").isin(pending)))
         shape = arrived.drop("batch")
         add_up = partial(merge, keys=grouping_of(shape))
-        stored = VersionedTable(arrived.sparkSession, f"{self._folder}/tallies", shape.schema.toDDL(), add_up)
+        stored = VersionedTable(self._spark, self._tallies_dir, shape.schema.toDDL(), add_up)
         earlier = stored.changes(before=pending[0]).join(arrived.select("product"), "product", "left_semi")
         known = earlier.unionByName(arrived.withColumnRenamed("batch", "version"))
         touched = arrived.select("product", "batch").distinct()
@@ -50,8 +51,8 @@ class RunningEstimates:
         fits = fit_tallies(so_far, self._settings, ["product", "batch"])
         refreshed = materialize(fits.select("product", *ESTIMATE_FIELDS, "batch"))
         for batch in pending:
-            stored.upsert(batch, arrived.filter(f"batch = {batch}").drop("batch"))
             self._estimates.upsert(batch, refreshed.filter(f"batch = {batch}"))
+            stored.upsert(batch, arrived.filter(f"batch = {batch}").drop("batch"))
 
     def read(self) -> DataFrame:
         """The current estimates."""

@@ -25,6 +25,11 @@ def keep_all(changes: DataFrame) -> DataFrame:
     return changes
 
 
+def finished_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The subfolder of each batch that has been applied to the table in `folder`, oldest first."""
+    return dict(sorted((int(name.split(".")[0]), name) for name in files.finished_subfolders(spark, folder)))
+
+
 def _since_last_full(names: list[str]) -> list[str]:
     return names[max((index for index, name in enumerate(names) if name.endswith(".full")), default=0) :]
 
@@ -45,8 +50,7 @@ class VersionedTable:
     combine: Combine
 
     def _finished(self) -> dict[int, str]:
-        names = files.finished_subfolders(self.spark, self.folder)
-        return dict(sorted((int(name.split(".")[0]), name) for name in names))
+        return finished_versions(self.spark, self.folder)
 
     def _scan(self, names: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in _since_last_full(names)]

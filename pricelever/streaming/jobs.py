@@ -9,6 +9,7 @@ from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import stored_estimates
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts
+from pricelever.sources.release import Release
 from pricelever.sources.running import RunningEstimates
 from pricelever.sources.tables import read_table, stream_table
 from pricelever.sources.versioned import VersionedTable
@@ -47,9 +48,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_estimates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    publish_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep every product's estimate current while observations stream in."""
+    """Keep every product's estimate current while observations stream in.
+
+    With `publish_dir`, the result is also saved as a release to score from.
+    """
     folder = output_dir or new_folder(spark, "running-estimates")
 
     def refresh(rows: DataFrame, batch: int) -> None:
@@ -58,7 +66,10 @@ def stream_estimates(
 
     stream = stream_table(spark, data_dir, "price_observations", BATCH_BYTES).select(*extracts.PANEL_COLUMNS)
     catch_up(clean(stream), folder, refresh)
-    return RunningEstimates(spark, folder, settings).read().drop("batch")
+    current = RunningEstimates(spark, folder, settings).read().drop("batch")
+    if publish_dir:
+        Release(spark, publish_dir).save(current)
+    return current
 
 
 def stream_score_requests(
@@ -104,9 +115,11 @@ def stream_price_moves(spark: SparkSession, data_dir: str, output_dir: str | Non
     def record(arrived: DataFrame, batch: int) -> None:
         state = VersionedTable(arrived.sparkSession, f"{folder}/offers", arrived.schema.toDDL(), feeds.freshest)
         seen = materialize(derive(arrived, version=f"{batch}L"))
-        moves = feeds.price_moves(seen.unionByName(state.changes(before=batch)))
-        append_batch(moves.filter(f"version = {batch}").drop("version"), f"{folder}/table", batch)
         state.upsert(batch, feeds.freshest(seen).drop("version"))
+        touched = state.changes().filter(f"version = {batch}").select(*feeds.OFFER_KEYS)
+        remembered = state.changes(before=batch).join(touched, list(feeds.OFFER_KEYS), "left_semi")
+        moves = feeds.price_moves(seen.unionByName(remembered))
+        append_batch(moves.filter(f"version = {batch}").drop("version"), f"{folder}/table", batch)
 
     stream = feeds.sightings(stream_table(spark, data_dir, "price_observations"))
     catch_up(stream, folder, record)

@@ -76,7 +76,7 @@ def test_stream_continues_where_it_stopped(spark, rough_dir, tmp_path, name, sou
 
 @pytest.mark.parametrize(
     "name, table_name",
-    [("stream_estimates", "tallies"), ("stream_price_moves", "offers"), ("stream_daily_panel", "table")],
+    [("stream_estimates", "estimates"), ("stream_price_moves", "offers"), ("stream_daily_panel", "table")],
 )
 def test_a_batch_that_failed_after_writing_is_not_doubled(spark, small_dir, tmp_path, monkeypatch, name, table_name):
     source, job, folder = STREAM_INPUTS[name], commands()[name], str(tmp_path / "job")
@@ -91,8 +91,9 @@ def test_streamed_estimates_follow_other_thresholds_too(spark, rough_dir, tmp_pa
     settings, rows = Settings(min_rows=20, min_prices=6), read_rows(rough_dir, "price_observations")
     for part in range(2):
         data_dir = add_file(tmp_path, "price_observations", rows[part::2])
-        result = streams.stream_estimates(spark, data_dir, str(tmp_path / "job"), settings)
+        result = streams.stream_estimates(spark, data_dir, str(tmp_path / "job"), str(tmp_path / "release"), settings)
     assert_same_rows(result, fitting.estimate_elasticities(spark, rough_dir, settings=settings))
+    assert_same_rows(result, Release(spark, str(tmp_path / "release")).estimates())
 
 
 def test_incremental_refit_resumes_and_applies_no_quarter_twice(spark, rough_dir, tmp_path, monkeypatch):
@@ -100,10 +101,9 @@ def test_incremental_refit_resumes_and_applies_no_quarter_twice(spark, rough_dir
     rows.sort(key=lambda row: row["received_at"])
     mid_quarter = sum(row["received_at"] < day(220) for row in rows)
     data_dir, folder = add_file(tmp_path, "price_observations", rows[:mid_quarter]), tmp_path / "job"
-    fail_once(monkeypatch, "estimates", after_write=False, skip=1)
+    fail_once(monkeypatch, "estimates", after_write=True, skip=2)
     with pytest.raises(Outage):
         maintenance.incremental_refit(spark, data_dir, str(folder))
-    maintenance.incremental_refit(spark, data_dir, str(folder))
     maintenance.incremental_refit(spark, add_file(tmp_path, "price_observations", rows[mid_quarter:]), str(folder))
     written = set(folder.rglob("*"))
     assert_matches_statement(maintenance.incremental_refit(spark, data_dir, str(folder)), "incremental_refit", data_dir)
@@ -124,7 +124,8 @@ def test_backfill_keeps_finished_snapshots_and_redoes_only_the_one_asked_for(spa
 
 def test_plan_loads_may_overlap_and_fail(spark, rough_dir, tmp_path, monkeypatch):
     lines, folder = read_rows(rough_dir, "price_plans"), str(tmp_path / "job")
-    loads = [add_file(tmp_path / str(start), "price_plans", lines[start : start + 150]) for start in (0, 100, 200)]
+    parts = [lines[:150], lines[100:250], lines[200:]]
+    loads = [add_file(tmp_path / str(number), "price_plans", part) for number, part in enumerate(parts)]
     fail_once(monkeypatch, "current", after_write=False, skip=1)
     maintenance.current_price_plans(spark, loads[0], folder)
     with pytest.raises(Outage):
