@@ -84,7 +84,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 2
 
     if not isinstance(result, DataFrame):
-        print(result)
         return 0
     is_gate = job is fitting.validate_release
     if is_gate:

@@ -1,9 +1,11 @@
 """Jobs that fit elasticities and publish them as a release."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelever.operators import cards, catalogue, cleaning, estimation, panels, validation
 from pricelever.operators.tallies import tally
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 class FitReport:
     """What a fit read and what came of it."""
 
+    rejected_files: int
+    overlong_records: int
     loaded_rows: int
     qualifying_rows: int
     fitted_products: int
@@ -35,6 +39,14 @@ def publish(release: Release, estimates: DataFrame, provenance: cards.Provenance
     return stored
 
 
+def _tally_records(records: DataFrame, settings: Settings) -> DataFrame:
+    """Tallies of the clean records. The same pass counts the rest, under no product and by their fate."""
+    stand_ins = {"product": "NULL", "category": "coalesce(outcome, status)", "price": "1D", "demand": "1D"}
+    usable = f"outcome = 'accepted' AND {cleaning.IS_CLEAN}"
+    masked = [f"if({usable}, {name}, {stand_in}) AS {name}" for name, stand_in in stand_ins.items()]
+    return materialize(tally(cleaning.coerce_numeric(records).selectExpr(*masked), ["product", "category"], settings))
+
+
 def fit_extracts(
     spark: SparkSession,
     input_dir: str,
@@ -47,16 +59,14 @@ def fit_extracts(
 
     A rerun replaces the whole release, so a run that stopped halfway needs no cleaning up.
     """
-    records = cleaning.coerce_numeric(extracts.accepted(extracts.read_extracts(spark, input_dir, columns)))
-    # Unusable records are tallied under no product, so that one pass also counts all that was loaded.
-    stand_ins = {"product": "NULL", "category": "NULL", "price": "1D", "demand": "1D"}
-    masked = [f"if({cleaning.IS_CLEAN}, {name}, {stand_in}) AS {name}" for name, stand_in in stand_ins.items()]
-    tallies = materialize(tally(records.selectExpr(*masked), ["product", "category"], settings))
+    tallies = _tally_records(extracts.read_extracts(spark, input_dir, columns), settings)
     estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
     provenance = cards.Provenance(dataset or input_dir, source_digest(spark, input_dir))
     stored = publish(Release(spark, output_dir), estimates, provenance, settings)
-    totals = stored.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(reliable)").first()
-    report = FitReport(tallies.selectExpr("coalesce(sum(n), 0)").first()[0], *totals)
+
+    fates = Counter(dict(tallies.groupBy(F.expr("nvl2(product, 'accepted', category)")).sum("n").collect()))
+    fitted = stored.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(reliable)").first()
+    report = FitReport(fates["bad_header"] + fates["empty"], fates["overlong"], fates["accepted"], *fitted)
     log.info("Published %s: %s", output_dir, report)
     return report
 

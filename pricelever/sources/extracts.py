@@ -146,7 +146,7 @@ def _parse_lines(source: DataFrame, columns: Columns) -> DataFrame:
     )
     whole = counted.filter(f"NOT {is_fragment}").select(*_LAYOUT, "value").union(rejoined.select(*_LAYOUT, "value"))
     records = derive(whole, record=_without_line_end("value")).filter("record != ''")
-    return _bind_fields(records.unionByName(layouts.select(*_LAYOUT), allowMissingColumns=True))
+    return _bind_fields(records.unionByName(layouts.select(*_LAYOUT).distinct(), allowMissingColumns=True))
 
 
 def _texts_of(listing: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def test_a_fit_publishes_estimates_summary_and_card(spark, extract, tmp_path):
     (folder / "estimates").mkdir(parents=True)
     (folder / "estimates" / "part-0.parquet").write_bytes(b"half a file")
 
-    assert fitting.fit_extracts(spark, str(extract), str(folder)) == fitting.FitReport(120, 96, 8, 3)
+    assert fitting.fit_extracts(spark, str(extract), str(folder)) == fitting.FitReport(0, 0, 120, 96, 8, 3)
     assert_same_rows(Release(spark, str(folder)).estimates(), KNOWN_ESTIMATES)
     card = stored_card(folder)
     assert list(card) == ["schema_version", "created_at", "dataset", "data_sha256", "problem", "summary", *cards.LISTS]
@@ -49,11 +49,18 @@ def test_a_fit_publishes_estimates_summary_and_card(spark, extract, tmp_path):
 def test_a_fit_without_products_publishes_an_empty_release(spark, extract, tmp_path):
     report = fitting.fit_extracts(spark, str(extract), str(tmp_path / "release"), Settings(min_rows=13))
     card = stored_card(tmp_path / "release")
-    assert report == fitting.FitReport(120, 0, 0, 0)
+    assert report == fitting.FitReport(0, 0, 120, 0, 0, 0)
     assert card["most_elastic"] == card["least_elastic"] == []
     assert list(card["summary"].values()) == [0, 0, 0, 0.0, None, 0.0]
 
 
+def test_a_fit_reports_what_it_could_not_read(spark, extract, tmp_path_factory):
+    (extract.parent / "no demand.csv").write_text("product,price\na,1\n")
+    (extract.parent / "overlong.csv").write_text("product,price,demand\nelastic,1,2,3\nelastic,1,2,3\n")
+    report = fitting.fit_extracts(spark, str(extract.parent), str(tmp_path_factory.mktemp("release")))
+    assert report == fitting.FitReport(1, 2, 120, 96, 8, 3)
+
+
 def test_absent_half_written_and_foreign_releases_are_refused(spark, tmp_path):
     release = Release(spark, str(tmp_path))
     (tmp_path / "estimates").mkdir()
