@@ -3,7 +3,7 @@
 import itertools
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +82,12 @@ def backfill_monthly_estimates(
 
 
 def _commit_snapshots(snapshots: DataFrame, dates: Sequence[date], folder: str) -> None:
-    """Replace just these dates' partitions, then mark each as finished, even one without estimates."""
+    """Replace just these dates' partitions, then mark those whose month is over as finished, even if empty."""
     writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="snapshot_date")
     for day in dates:
-        files.mark_finished(snapshots.sparkSession, f"{folder}/snapshot_date={day}")
+        if day <= datetime.now(UTC).date():
+            files.mark_finished(snapshots.sparkSession, f"{folder}/snapshot_date={day}")
 
 
 def apply_observation_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

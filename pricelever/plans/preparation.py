@@ -22,8 +22,8 @@ def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str |
     # Lost and zero-byte extracts leave nothing to read in a folder, yet belong in the report.
     blank = delivered.filter("coalesce(csv_text, '') = ''").withColumnRenamed("file_id", "file")
     records = materialize(read.withColumn("file", F.expr(archive.RESTORED_FILE_ID)).union(extracts.parse_texts(blank)))
-    reasons = write_table(extracts.rejections(records), output_dir, "rejected").groupBy("reason").count()
-    log.info("Rejected files and records: %s", dict(reasons.collect()))
+    rejected = write_table(extracts.rejections(records).hint("rebalance"), output_dir, "rejected")
+    log.info("Rejected files and records: %s", dict(rejected.groupBy("reason").count().collect()))
     return extracts.accepted(records).withColumnRenamed("file", "file_id")
 
 

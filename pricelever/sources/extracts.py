@@ -132,6 +132,7 @@ def _parse_lines(source: DataFrame, columns: Columns) -> DataFrame:
         "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS odd_before",
         "min(first_line) OVER (PARTITION BY file) AS head",
     )
+    # A header that runs on is replaced by one without names, so that its file is reported as unusable.
     header = f"CASE head.odd WHEN 0 THEN {_without_line_end('head.value')} WHEN 1 THEN ',' ELSE '' END"
     layouts = materialize(_with_layout(derive(placed, header=header), columns))
     counted = derive(
@@ -175,7 +176,8 @@ def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFr
 
 def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
     """The records of one batch of `watch_extracts`, whose size also bounds its number of large files."""
-    batch = materialize(batch)
+    # Many small extracts would otherwise become as many small tasks and output files.
+    batch = materialize(batch.hint("rebalance", "file"))
     records = parse_texts(batch.filter("csv_text IS NOT NULL"), columns)
     large = [files.literal(row.file) for row in batch.filter("csv_text IS NULL").collect()]
     return records.union(_parse_lines(batch.sparkSession.read.text(large, lineSep="\n"), columns)) if large else records

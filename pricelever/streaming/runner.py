@@ -1,6 +1,7 @@
 """Run a stream until it has caught up with its input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,26 +11,37 @@ from pricelever.sources.versioned import VersionedTable, latest_by
 # A backlog is worked off in batches of about this much input, so that a failure repeats only one.
 BATCH_BYTES = 256 * 2**30
 
-_STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows count however late they come, so state never expires. It is kept on disk rather than on the heap,
+# and a batch saves only its changes to it.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in options that the session leaves open, for as long as a stream runs."""
+    # Spark would look up a batch's files with one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    unset = {option: value for option, value in (_STATE_OPTIONS | listing).items() if not spark.conf.get(option, None)}
+    for option, value in unset.items():
+        spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)
 
 
 def catch_up(stream: DataFrame, folder: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand `take` every batch, with its number, that the progress recorded in `folder` does not cover.
-
-    Rows count however late they come, so state never expires. Unless the session has chosen a state
-    store, it is therefore kept on disk rather than on the heap.
-    """
-    conf = stream.sparkSession.conf
+    """Hand `take` every batch, with its number, that the progress recorded in `folder` does not cover."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(availableNow=True)
-    chosen = conf.get(_STATE_STORE_OPTION, None)
-    conf.set(_STATE_STORE_OPTION, chosen or _DISK_STATE_STORE)
-    try:
-        query = writer.start(checkpointLocation=f"{folder}/progress")
-    finally:
-        if not chosen:
-            conf.unset(_STATE_STORE_OPTION)
-    query.awaitTermination()
+    with _stream_defaults(stream.sparkSession):
+        writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
 
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
