@@ -52,26 +52,28 @@ class Blocks(NamedTuple):
 
 
 def pack(
-    points: DataFrame, groups: DataFrame, key: str, identity: str, values: Sequence[str], size: str = "n"
+    points: DataFrame, groups: DataFrame, key: str, identity: str, values: Sequence[str], sizes: DataFrame | None
 ) -> Blocks:
     """Pack the `values` of each group's points into arrays of bounded length.
 
-    `groups` is as for `spread_join`, with a `size` of at least the number of points; `values` may read
-    its columns. `identity` lists expressions that differ between any two points of a group. It alone
+    `groups` and `sizes` are as for `spread_join`. Both have an `n` of at least the number of points, and
+    `values` may read the columns of `groups`.
+
+    `identity` lists expressions that differ between any two points of a group. It alone
     decides a point's block, so the blocks do not depend on how the input happens to be partitioned.
     """
     limit = hot_rows(points.sparkSession)
-    placed = spread_join(points, groups, [key], identity, size=size).select(
+    placed = spread_join(points, groups, [key], identity, sizes=sizes).select(
         key,
         "lane",
         *named(
-            block=f"pmod(hash({identity}), ceil({size} / lanes / {limit}))",
-            whole=f"{size} <= {limit}",
+            block=f"pmod(hash({identity}), ceil(n / lanes / {limit}))",
+            whole=f"n <= {limit}",
             point=f"struct({', '.join(f'double({value}) AS v{i}' for i, value in enumerate(values))})",
         ),
     )
     packed = placed.groupBy(key, "lane", "block", "whole").agg(*named(points="collect_list(point)"))
-    split_groups = groups.filter(f"{size} > {limit}").count()
+    split_groups = groups.filter(f"n > {limit}").count()
     if not split_groups:
         return Blocks(packed, packed.limit(0), 0)
     packed = materialize(packed)
@@ -91,6 +93,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def from_lists(lists: pa.Array) -> np.ndarray:
+    """The reverse of `to_lists`."""
     return lists.flatten().to_numpy().reshape(len(lists), -1).T
 
 
@@ -166,10 +169,10 @@ def solve(
     key: str,
     identity: str,
     values: Sequence[str],
-    size: str = "n",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`groups` with the final `state` of `iteration` over their points. Arguments are as for `pack`."""
-    blocks = pack(points, groups, key, identity, values, size)
+    blocks = pack(points, groups, key, identity, values, sizes)
     key_field = f"{key} {groups.schema[key].dataType.simpleString()}"
     states = _solve_whole(blocks.whole, key, key_field, iteration)
     if blocks.split_groups:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
 from pricelever.operators import blocks
-from pricelever.operators.estimation import fit_rows, reliable_only
+from pricelever.operators.estimation import fit, reliable_only
 from pricelever.operators.refits import distinct_points
+from pricelever.operators.tallies import statistics
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
@@ -83,11 +84,11 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
             # Single precision hides the order in which the blocks were added up.
             yield pa.record_batch({"product": batch["product"], "bounds": blocks.to_lists(bounds.astype(np.float32))})
 
-    fits = reliable_only(fit_rows(rows.drop("category"), settings))
-    lines = materialize(fits.select("product", "n", "elasticity", "min_price", "min_demand"))
+    products = materialize(statistics(rows, ["product"], settings))
+    lines = reliable_only(fit(products, settings)).select("product", "n", "elasticity", "min_price", "min_demand")
     # Any centre near the data keeps the sums accurate. This one does not depend on the order of the rows.
     values = ["copies", "ln(price) - ln(min_price)", "ln(demand) - ln(min_demand)"]
-    packed = blocks.pack(distinct_points(rows), lines, "product", "price, demand", values)
+    packed = blocks.pack(distinct_points(rows), lines, "product", "price, demand", values, products)
     block_seed = f"shiftrightunsigned(xxhash64(product, lane, block, {seed}), 1)"
     found = derive(packed.whole, seed=block_seed).mapInArrow(from_points, _BOUNDS_SCHEMA)
     if packed.split_groups:

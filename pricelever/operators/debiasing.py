@@ -95,8 +95,9 @@ def debiased_slopes(
         )
     )
     models = _offer_models(dealt, catalog, folds)
+    sizes = models.withColumnRenamed("n_held_out", "n")
     residuals = derive(
-        spread_join(dealt, models, _OFFER, salt="price, demand, spark_partition_id()", size="n_held_out"),
+        spread_join(dealt, models, _OFFER, salt="price, demand, spark_partition_id()", sizes=sizes),
         u=f"log_price - log_price_level - {prediction('log_price', CONTROLS)}",
         v=f"log_demand - log_demand_level - {prediction('log_demand', CONTROLS)}",
     )

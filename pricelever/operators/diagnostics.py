@@ -9,7 +9,7 @@ from pricelever.functions.dates import midnight
 from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import denoised, double
 from pricelever.functions.student_t import two_sided_tail
-from pricelever.operators.estimation import fit_rows, fit_tallies, reliable_only, with_interval
+from pricelever.operators.estimation import fit, fit_rows, fit_tallies, reliable_only, with_interval
 from pricelever.operators.history import monthly_tallies
 from pricelever.operators.ordering import Fold, accumulate, cut_into_slices
 from pricelever.operators.skew import spread_join
@@ -67,10 +67,11 @@ def leave_one_out(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The exception is a row that holds nearly all the price variation, of which a product has at most
     one. Subtracting it would leave rounding noise, so the line through the others is fitted directly.
     """
-    fits = reliable_only(fit_rows(rows.drop("category"), settings))
-    lines = materialize(fits.select("product", "n", "elasticity", "mean_x", "mean_y", "sxx", "sxy"))
+    products = materialize(statistics(rows, ["product"], settings))
+    fits = reliable_only(fit(products, settings))
+    lines = fits.select("product", "n", "elasticity", "mean_x", "mean_y", "sxx", "sxy")
     shares = derive(
-        spread_join(rows, lines, ["product"], salt="price, demand, spark_partition_id()"),
+        spread_join(rows, lines, ["product"], salt="price, demand, spark_partition_id()", sizes=products),
         dx="ln(price) - mean_x",
         dy="ln(demand) - mean_y",
         other_sxx="sxx - dx * dx * n / (n - 1)",

@@ -84,11 +84,9 @@ def score_as_of(requests: DataFrame, rows: DataFrame, settings: Settings = DEFAU
     asked = with_default_change(requests, settings).select(
         "request_id", "product", *named(snapshot_date=month_of("requested_at")), "price_change_pct"
     )
-    wanted = asked.groupBy(*keys).agg(*named(n_requests="count(*)"))
+    wanted = materialize(asked.groupBy(*keys).agg(*named(n="count(*)")))
     arrivals = arrival_tallies(rows.drop("category"), settings)
-    known = arrivals.join(wanted, "product").filter("first_snapshot <= snapshot_date")
-    estimates = fit_tallies(known, settings, [*keys, "n_requests"]).select(
-        *keys, "n_requests", "elasticity", "elastic", "reliable", "avg_price"
-    )
-    matched = spread_join(asked.distinct(), materialize(estimates), keys, "request_id", "left", "n_requests")
+    known = arrivals.join(wanted.drop("n"), "product").filter("first_snapshot <= snapshot_date")
+    estimates = fit_tallies(known, settings, keys).select(*keys, "elasticity", "elastic", "reliable", "avg_price")
+    matched = spread_join(asked.distinct(), estimates, keys, "request_id", "left", sizes=wanted)
     return with_outcome(matched).select(*asked.columns, "elasticity", "reliable", *OUTCOME_COLUMNS)

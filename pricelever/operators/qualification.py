@@ -38,12 +38,9 @@ class PreparedPanel:
 def prepare(raw: DataFrame, settings: Settings = DEFAULTS) -> PreparedPanel:
     """Clean the observations and qualify their products. Fitting does not need this join."""
     rows = cleaning.clean(raw)
-    support = statistics(rows, ["product"], settings).filter("qualifies")
-    qualified = materialize(support.select("product", *named(product_rows="n")))
-    products, total = qualified.selectExpr("count(*)", "coalesce(sum(product_rows), 0)").first()
-    salt = "price, demand, spark_partition_id()"
-    joined = spread_join(rows, qualified, ["product"], salt, "left", size="product_rows")
-    marked = derive(joined, qualifies="product_rows IS NOT NULL")
+    support = materialize(statistics(rows, ["product"], settings).select("product", "n", "qualifies"))
+    products, total = support.filter("qualifies").selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    marked = spread_join(rows, support.drop("n"), ["product"], "price, demand, spark_partition_id()", sizes=support)
     return PreparedPanel(marked.select(*(f"`{name}`" for name in rows.columns), "qualifies"), products, total)
 
 

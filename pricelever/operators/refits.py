@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import named
 from pricelever.operators import blocks, cleaning
-from pricelever.operators.estimation import fit, fit_rows
+from pricelever.operators.estimation import fit
 from pricelever.operators.tallies import statistics
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
@@ -74,16 +74,15 @@ def distinct_points(rows: DataFrame) -> DataFrame:
 
 def huber_slopes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fitted product's slope under the Huber loss, scaled by its least-squares residuals."""
-    lines = materialize(
-        fit_rows(rows.drop("category"), settings).select(
-            *("product", "n", "elasticity", "slope", "mean_x", "mean_y"),
-            *named(spread="sqrt(sxx / n)", scale="stderr * sqrt(sxx)"),
-        )
+    products = materialize(statistics(rows, ["product"], settings))
+    lines = fit(products, settings).select(
+        *("product", "n", "elasticity", "slope", "mean_x", "mean_y"),
+        *named(spread="sqrt(sxx / n)", scale="stderr * sqrt(sxx)"),
     )
     residual = "(ln(demand) - mean_y - slope * (ln(price) - mean_x))"
     values = ["copies", "(ln(price) - mean_x) / spread", f"if(scale < {SMALLEST_SCALE}, 0, {residual} / scale)"]
     iteration = blocks.Iteration(_START, _SUMS, _huber_terms, _newton_update)
-    solved = blocks.solve(iteration, distinct_points(rows), lines, "product", "price, demand", values)
+    solved = blocks.solve(iteration, distinct_points(rows), lines, "product", "price, demand", values, products)
     return solved.select(
         "product", "n", "elasticity", *named(robust_elasticity=f"slope + {_STANDARD_SLOPE} * scale / spread")
     )
@@ -94,16 +93,16 @@ def poisson_slopes(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     counted = cleaning.drop_missing(cleaning.coerce_numeric(raw)).filter("price > 0 AND demand >= 0")
     # Rows without demand are hidden from the least-squares line, but not from the row count.
     masked = counted.select("product", *named(price="if(demand > 0, price, NULL)", demand="nullif(demand, 0)"))
-    lines = materialize(
-        fit(statistics(masked, ["product"], settings, n_rows="count(*)"), settings).select(
-            *("product", "n_rows", "elasticity", "mean_x", "flat_demand"),
-            *named(n_zero="n_rows - n", spread="sqrt(sxx / n)", level="mean_demand * (n / n_rows)"),
-        )
+    products = materialize(statistics(masked, ["product"], settings, n_rows="count(*)"))
+    lines = fit(products, settings).select(
+        *("product", "n_rows", "elasticity", "mean_x", "flat_demand"),
+        *named(n_zero="n_rows - n", spread="sqrt(sxx / n)", level="mean_demand * (n / n_rows)", n="n_rows"),
     )
     # The likelihood depends on the rows of one price only through their number and total demand.
     prices = counted.groupBy("product", "price").agg(*named(copies="count(*)", total="sum(demand)"))
     values = ["copies", "(ln(price) - mean_x) / spread", "total / level"]
     iteration = blocks.Iteration(_START, _SUMS, _poisson_terms, _newton_update)
-    solved = blocks.solve(iteration, prices, lines, "product", "price", values, size="n_rows")
+    sizes = products.select("product", *named(n="n_rows"))
+    solved = blocks.solve(iteration, prices, lines, "product", "price", values, sizes)
     slope = f"if(flat_demand AND n_zero = 0, 0D, {_STANDARD_SLOPE} / spread)"
     return solved.select("product", "n_rows", "n_zero", "elasticity", *named(count_elasticity=slope))

@@ -28,13 +28,13 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def _heaviest(sizes: DataFrame) -> dict[int, int]:
-    heavy = sizes.filter(f"size > {hot_rows(sizes.sparkSession)}")
-    return dict(heavy.orderBy(F.desc("size"), "key_hash").limit(MAX_HOT_KEYS).collect())
+    heavy = sizes.filter(f"n > {hot_rows(sizes.sparkSession)}")
+    return dict(heavy.orderBy(F.desc("n"), "key_hash").limit(MAX_HOT_KEYS).collect())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Row counts of the hot keys, by key hash. A key that shares such a hash is merely split too."""
-    return _heaviest(rows.groupBy(*named(key_hash=_key_hash(keys))).agg(*named(size="count(*)")))
+    return _heaviest(rows.groupBy(*named(key_hash=_key_hash(keys))).agg(*named(n="count(*)")))
 
 
 def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> str:
@@ -53,22 +53,29 @@ def narrowed_if_few(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", size: str = "n"
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each row the columns of its group, spreading hot groups over many tasks.
+    """Give each row the columns of its group, spreading hot keys over many tasks.
+
+    `groups` has one row per key. `sizes` is materialised and says in `n` about how many rows each key has.
+    It defaults to `groups`, and should be given if a hot key may have no group.
 
-    `groups` is materialised, has one row per key, and says in `size` about how many rows the key has.
     A hot group is copied once per lane and its rows pick a lane by hashing `salt`, a list of
     expressions that tells them apart. The result keeps `lane` and `lanes`, so that an aggregate by key
     and lane can follow without another shuffle. `how` is "inner" or "left".
     """
-    sizes = _heaviest(groups.select(*named(key_hash=_key_hash(keys), size=size)))
-    if not sizes:
+    hot = _heaviest((groups if sizes is None else sizes).select(*named(key_hash=_key_hash(keys)), "n"))
+    if not hot:
         return derive(rows.join(groups, list(keys), how), lane="0", lanes="1")
 
     per_lane = hot_rows(rows.sparkSession) / MIN_LANES
-    entries = ", ".join(f"{key}L, {min(math.ceil(n / per_lane), MAX_LANES)}" for key, n in sizes.items())
-    lanes = f"if({is_hot(keys, sizes)}, map({entries})[{_key_hash(keys)}], 1)"
+    entries = ", ".join(f"{key}L, {min(math.ceil(n / per_lane), MAX_LANES)}" for key, n in hot.items())
+    lanes = f"if({is_hot(keys, hot)}, map({entries})[{_key_hash(keys)}], 1)"
     salted = derive(rows, lane=f"int(pmod(xxhash64({salt}), {lanes}))")
     copied = derive(derive(groups, lanes=lanes), lane="explode(sequence(0, lanes - 1))")
     return salted.join(copied, [*keys, "lane"], how)

@@ -101,8 +101,8 @@ _USUAL_CATEGORY = "min(if(category IS NULL, NULL, struct(-n, category))).categor
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
-    coded = derive(rows, x="ln(price)", y="ln(demand)", price_code="nvl2(price, xxhash64(price), NULL)")
-    return coded.groupBy(*keys).agg(*named(**_FROM_ROWS, **extra))
+    inputs = {"x": "ln(price)", "y": "ln(demand)", "price_code": "nvl2(price, xxhash64(price), NULL)"}
+    return derive(rows.drop(*inputs), **inputs).groupBy(*keys).agg(*named(**_FROM_ROWS, **extra))
 
 
 def tally(rows: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:

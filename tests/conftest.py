@@ -1,7 +1,7 @@
 """One Spark session for all tests, and the folders of tables they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -36,13 +36,26 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: split hot keys and files, and shuffle every join."""
-    for option, value in SPLITTING_OPTIONS.items():
-        spark.conf.set(option, value)
-    yield
-    for option in SPLITTING_OPTIONS:
+def with_options(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Set session options for the length of one test."""
+    before = {}
+
+    def apply(options: dict[str, str]) -> None:
+        for option, value in options.items():
+            before.setdefault(option, spark.conf.get(option, None))
+            spark.conf.set(option, value)
+
+    yield apply
+    for option, value in before.items():
         spark.conf.unset(option)
+        if value is not None:
+            spark.conf.set(option, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(with_options: Callable[[dict[str, str]], None]) -> None:
+    """Make small data take the paths of large data: split hot keys and files, and shuffle every join."""
+    with_options(SPLITTING_OPTIONS)
 
 
 @pytest.fixture(params=["whole", "split"])

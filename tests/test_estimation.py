@@ -37,9 +37,9 @@ def test_known_curves(spark):
 
 
 def test_columns_may_have_other_names_and_types(spark):
-    rows = [(product, f" {price} ", int(demand), "unrelated") for product, price, demand in points(CURVES)]
-    raw = frame(spark, rows, "a STRING, b STRING, c BIGINT, price STRING")
-    raw = raw.toDF("Item", "net.price", "units sold", "price")
+    rows = [(product, f" {price} ", int(demand), "unrelated", 0) for product, price, demand in points(CURVES)]
+    raw = frame(spark, rows, "a STRING, b STRING, c BIGINT, d STRING, e BIGINT")
+    raw = raw.toDF("Item", "net.price", "units sold", "price", "x")
     columns = Columns(product="Item", price="net.price", demand="units sold")
     assert_same_rows(estimate(with_standard_names(raw, columns)), KNOWN_ESTIMATES)
     with pytest.raises(ValueError, match="lack the columns"):

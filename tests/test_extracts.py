@@ -55,7 +55,7 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 @pytest.mark.usefixtures("both_paths")
-def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
+def test_whatever_a_csv_writer_wrote_is_read_back(spark, with_options, tmp_path):
     chance, expected = random.Random(8), []
     for number in range(12):
         records = [
@@ -69,11 +69,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
         writer.writerows(records)
         (tmp_path / f"extract [{number}] 100%.csv").write_bytes(("\ufeff\n"[: number % 3] + text.getvalue()).encode())
         expected += [tuple(record.values()) for record in records]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        assert_same_rows(extracts.accepted(extracts.read_extracts(spark, str(tmp_path))).drop("file"), expected)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with_options({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert_same_rows(extracts.accepted(extracts.read_extracts(spark, str(tmp_path))).drop("file"), expected)
 
 
 def test_header_names_can_be_configured(spark):

@@ -44,9 +44,10 @@ def test_equal_rows_are_cut_into_several_slices(skewed):
     assert max(row["count"] for row in sizes.collect()) < 450
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_spread_join_equals_a_plain_join_without_a_heavy_task(skewed, how):
-    groups = skewed.filter("key != 'cold 1'").groupBy("key").agg(F.count("*").alias("n"))
-    joined = spread_join(skewed, groups, ["key"], "place", how)
+@pytest.mark.parametrize("how, absent", [("inner", "cold 1"), ("left", "cold 1"), ("left", "hot")])
+def test_spread_join_equals_a_plain_join_without_a_heavy_task(skewed, how, absent):
+    sizes = skewed.groupBy("key").agg(F.count("*").alias("n"))
+    groups = sizes.filter(F.col("key") != absent)
+    joined = spread_join(skewed, groups, ["key"], "place", how, sizes)
     assert_same_rows(joined.select("key", "place", "value", "n"), skewed.join(groups, "key", how))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 450

@@ -7,9 +7,10 @@ import pytest
 
 from pricelever import workspace
 from pricelever.operators import estimation, scenarios, substitutes
-from pricelever.plans import diagnostics, inputs, preparation
+from pricelever.plans import diagnostics, inputs, preparation, scoring
 from pricelever.sources.tables import read_table
 from tests.comparison import assert_matches_statement
+from tests.samples import CURVES, add_file, day, observations, points
 
 
 def plan_of(result, capsys):
@@ -46,6 +47,26 @@ def test_tiling_a_family_yields_every_pair_once(spark, medium_dir):
     assert_matches_statement(substitutes.cross_effects(products, tile_products=2), "cross_price_effects", medium_dir)
 
 
+@pytest.mark.parametrize("job", [scoring.lookup_estimates, scoring.score_price_plans, scoring.plan_revenue_totals])
+def test_adaptive_execution_splits_a_much_requested_product(spark, with_options, tmp_path, capsys, job):
+    with_options(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        }
+    )
+    for part in range(4):
+        numbers = range(part, 4000, 4)
+        add_file(tmp_path, "whatif_requests", [(number, "elastic", -0.1, day(0)) for number in numbers])
+        add_file(tmp_path, "price_plans", [(number, number, "elastic", -0.1, day(0)) for number in numbers])
+    result = job(spark, add_file(tmp_path, "price_observations", observations(points(CURVES))))
+    assert len(result.collect()) == 4000
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def session_on(master, configured):
     """Just enough of a session to choose a work folder."""
     chosen = []
