@@ -32,16 +32,20 @@ MAX_BROADCAST_GROUPS = 50_000
 class Iteration:
     """A fit that alternates between summing over a group's points and updating a small state.
 
-    States and sums have one line per quantity and one column per point or group.
-    `terms(state, *values)` gives each point's contribution to each of the `sums`.
+    `start` names the quantities of the state. States and sums have one line per quantity and one column
+    per point or group.
+    `terms(state, *values)` gives each point's contribution to each sum.
     `update(state, sums)` gives the next state and, per group, whether it is final.
     """
 
-    start: tuple[float, ...]
-    sums: int
+    start: dict[str, float]
     terms: Callable[..., Sequence[np.ndarray]]
     update: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+    def initial(self, groups: int) -> np.ndarray:
+        """The starting state of this many groups."""
+        return np.tile(np.array([list(self.start.values())], dtype=float).T, groups)
+
 
 class Blocks(NamedTuple):
     """Rows of a key, `lane`, `block` and `points`, for the groups that fit one block and for the others."""
@@ -110,7 +114,7 @@ def _advance(iteration: Iteration, state: np.ndarray, sums: np.ndarray) -> tuple
 
 def _converge(iteration: Iteration, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The final states of whole groups. Finished groups drop out of later passes."""
-    state = np.repeat(np.array(iteration.start, dtype=float)[:, None], len(lengths), axis=1)
+    state = iteration.initial(len(lengths))
     active = np.arange(len(lengths))
     for _ in range(MAX_PASSES):
         current = state[:, active]
@@ -142,8 +146,10 @@ def _solve_split(blocks: DataFrame, key: str, key_field: str, iteration: Iterati
             yield pa.record_batch({key: batch[key], "state": to_lists(state), "done": done})
 
     schema = f"{key_field}, state ARRAY<DOUBLE>"
-    totals = f"array({', '.join(f'sum(sums[{index}])' for index in range(iteration.sums))})"
-    active = derive(blocks.select(key).distinct(), state=f"array({', '.join(map(double, iteration.start))})")
+    any_point = np.ones((len(blocks.schema["points"].dataType.elementType), 1))
+    width = len(iteration.terms(iteration.initial(1), *any_point))
+    totals = f"array({', '.join(f'sum(sums[{index}])' for index in range(width))})"
+    active = derive(blocks.select(key).distinct(), state=f"array({', '.join(map(double, iteration.start.values()))})")
     finished = []
     for _ in range(MAX_PASSES):
         placed = blocks.join(F.broadcast(active) if count <= MAX_BROADCAST_GROUPS else active, key)
@@ -171,10 +177,11 @@ def solve(
     values: Sequence[str],
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """`groups` with the final `state` of `iteration` over their points. Arguments are as for `pack`."""
+    """`groups` with the final state of `iteration`, a column per quantity. Arguments are as for `pack`."""
     blocks = pack(points, groups, key, identity, values, sizes)
     key_field = f"{key} {groups.schema[key].dataType.simpleString()}"
     states = _solve_whole(blocks.whole, key, key_field, iteration)
     if blocks.split_groups:
         states = states.union(_solve_split(blocks.split, key, key_field, iteration, blocks.split_groups))
-    return groups.join(states, key)
+    quantities = {name: f"state[{index}]" for index, name in enumerate(iteration.start)}
+    return groups.join(states.select(key, *named(**quantities)), key)

@@ -101,9 +101,10 @@ def _plan_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _solve_large(offers: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
     ratios = 1 + np.array(sorted(settings.grid_points, key=abs)) / 100
-    iteration = blocks.Iteration((0.0, -np.inf, np.inf, 0.0, -np.inf), 4, partial(_plan_terms, ratios), _plan_update)
+    start = {"premium": 0.0, "low": -np.inf, "high": np.inf, "best_premium": 0.0, "best_margin": -np.inf}
+    iteration = blocks.Iteration(start, partial(_plan_terms, ratios), _plan_update)
     premiums = materialize(blocks.solve(iteration, offers, sizes, "group", "product", _OFFER_VALUES))
-    answer = best_points(f"{_share('points')} + state[3] * ln({points_ratio('points')})", settings)
+    answer = best_points(f"{_share('points')} + best_premium * ln({points_ratio('points')})", settings)
     return spread_join(offers, premiums, ["group"], "product").select(*offers.columns, *named(change_points=answer))
 
 

@@ -70,18 +70,12 @@ def partially_pooled(fits: DataFrame) -> DataFrame:
         noisy.select("product", "category", "elasticity", "slope", *named(variance="stderr * stderr"))
     )
     sizes = materialize(products.groupBy("category").agg(*named(n="count(*)")))
-    iteration = blocks.Iteration((0.0, 0.0), 7, _heterogeneity_terms, _heterogeneity_update)
+    start = {"between_variance": 0.0, "category_mean": 0.0}
+    iteration = blocks.Iteration(start, _heterogeneity_terms, _heterogeneity_update)
     solved = blocks.solve(iteration, products, sizes, "category", "product", ["slope", "variance"])
+    pooled = "category_mean + (slope - category_mean) * between_variance / (between_variance + variance)"
     return spread_join(products, materialize(solved), ["category"], salt="product").select(
-        "product",
-        "category",
-        "elasticity",
-        *named(
-            category_mean="state[1]",
-            between_variance="state[0]",
-            pooled_elasticity="""category_mean
-                + (slope - category_mean) * between_variance / (between_variance + variance)""",
-        ),
+        "product", "category", "elasticity", "category_mean", "between_variance", *named(pooled_elasticity=pooled)
     )
 
 

@@ -22,11 +22,8 @@ SMALLEST_SCALE = 1e-6
 STEP_REACH = 2
 STEP_TOLERANCE = 1e-10
 
-# The state: intercept and slope so far, their loss, and the step that is being tried.
-_START = (0.0, 0.0, np.inf, 0.0, 0.0)
-_STANDARD_SLOPE = "state[1]"
-# The sums: the loss, its negative gradient and its Hessian.
-_SUMS = 6
+# The line so far, in standardised units, with its loss and the step that is being tried.
+_START = {"intercept": 0.0, "standard_slope": 0.0, "loss": np.inf, "intercept_step": 0.0, "slope_step": 0.0}
 
 
 def _trial_line(state: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -35,6 +32,7 @@ def _trial_line(state: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def _newton_terms(x: np.ndarray, loss: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> list[np.ndarray]:
+    """Each point's part in the loss, its negative gradient and its Hessian."""
     return [loss, pull, pull * x, curvature, curvature * x, curvature * x * x]
 
 
@@ -81,10 +79,10 @@ def huber_slopes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     residual = "(ln(demand) - mean_y - slope * (ln(price) - mean_x))"
     values = ["copies", "(ln(price) - mean_x) / spread", f"if(scale < {SMALLEST_SCALE}, 0, {residual} / scale)"]
-    iteration = blocks.Iteration(_START, _SUMS, _huber_terms, _newton_update)
+    iteration = blocks.Iteration(_START, _huber_terms, _newton_update)
     solved = blocks.solve(iteration, distinct_points(rows), lines, "product", "price, demand", values, products)
     return solved.select(
-        "product", "n", "elasticity", *named(robust_elasticity=f"slope + {_STANDARD_SLOPE} * scale / spread")
+        "product", "n", "elasticity", *named(robust_elasticity="slope + standard_slope * scale / spread")
     )
 
 
@@ -101,8 +99,8 @@ def poisson_slopes(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     # The likelihood depends on the rows of one price only through their number and total demand.
     prices = counted.groupBy("product", "price").agg(*named(copies="count(*)", total="sum(demand)"))
     values = ["copies", "(ln(price) - mean_x) / spread", "total / level"]
-    iteration = blocks.Iteration(_START, _SUMS, _poisson_terms, _newton_update)
+    iteration = blocks.Iteration(_START, _poisson_terms, _newton_update)
     sizes = products.select("product", *named(n="n_rows"))
     solved = blocks.solve(iteration, prices, lines, "product", "price", values, sizes)
-    slope = f"if(flat_demand AND n_zero = 0, 0D, {_STANDARD_SLOPE} / spread)"
+    slope = "if(flat_demand AND n_zero = 0, 0D, standard_slope / spread)"
     return solved.select("product", "n_rows", "n_zero", "elasticity", *named(count_elasticity=slope))

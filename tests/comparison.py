@@ -53,4 +53,6 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     with connect(data_dir) as database:
         expected = database.sql(statements.load(name))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "an empty result proves nothing"
+    assert_same_rows(result, rows)

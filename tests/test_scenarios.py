@@ -11,7 +11,7 @@ from pricelever.operators import catalogue, discounts, family_pricing, margins,
 from pricelever.plans import pricing
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import day, estimates, frame
+from tests.samples import add_file, day, estimates, frame
 
 # Elasticity and change, then new price, demand change and revenue change, from a price of 100.
 OUTCOMES = [
@@ -137,6 +137,22 @@ def test_the_search_for_large_families_all_but_reaches_the_exact_optimum(spark):
     assert searched.sum().to_dict() == pytest.approx(exact.sum().to_dict(), rel=1e-5)
 
 
+def test_a_planted_response_to_the_rest_of_the_family_is_recovered(spark, tmp_path):
+    # Made-up families of three whose demand rises by 0.8% when the other two both cost 1% more.
+    chance, rows = np.random.default_rng(9), []
+    for family, month in itertools.product(range(10), range(24)):
+        x = chance.normal(0, 0.1, 3)
+        y = 4 - 2.5 * x + 0.8 * (x.sum() - x) / 2 + chance.normal(0, 0.02, 3)
+        for member, time in enumerate([day(15 + 30.4 * month)] * 3):
+            measures = str(100 * np.exp(x[member])), str(np.exp(y[member]))
+            rows.append((len(rows), str(3 * family + member), None, *measures, None, time, time))
+    add_file(tmp_path, "product_catalog", [(str(number), None, number // 3, None) for number in range(30)])
+    add_file(tmp_path, "unit_costs", [(number, str(number), day(0), 50.0) for number in range(30)])
+    plans = pricing.family_price_optimization(spark, add_file(tmp_path, "price_observations", rows)).toPandas()
+    assert len(plans) == 30 and np.allclose(plans["cross_elasticity"], 0.8, atol=0.15)
+    assert (plans["change_points"] > plans["standalone_points"]).all()
+
+
 def test_family_job_covers_every_costed_product_and_never_loses_margin(spark, medium_dir):
     plans = pricing.family_price_optimization(spark, medium_dir).toPandas()
     alone = brute_force.table(medium_dir, "margin_best_prices")
