@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a release fails its checks and 2 if an input is unusable."""
+    """Run one command. The status is 1 if a release fails its checks, 2 if it or the CSV input cannot be read."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricelever").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))

@@ -29,7 +29,7 @@ class Release:
     """A folder with the Parquet tables `estimates` and `summary` and the JSON `model_card`.
 
     Saving a part replaces it, and with it whatever an interrupted run left there. A half-written part
-    counts as absent.
+    counts as absent. The other parts stay as they are until they are saved too.
     """
 
     spark: SparkSession

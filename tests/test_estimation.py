@@ -11,6 +11,7 @@ from pricelever.functions.formulas import derive
 from pricelever.operators import catalogue, qualification, tallies
 from pricelever.operators.cleaning import with_standard_names
 from pricelever.operators.estimation import all_slopes, estimate, fit_rows, fit_tallies, with_flags
+from pricelever.sources.tables import table_path
 from tests.comparison import assert_same_rows
 from tests.samples import CURVES, POINT_SCHEMA, frame, points
 
@@ -36,6 +37,24 @@ def test_known_curves(spark):
     assert_same_rows(catalogue.summarize(estimates), [(8, 6, 3, 75.0, -1.4054, 66.7)])
 
 
+@pytest.mark.parametrize(
+    "folder, summary",
+    [("small_dir", (183, 171, 90, 66.1, -4.7761, 88.9)), ("large_dir", (18_541, 17_264, 9_310, 68.5, -4.9032, 91.6))],
+)
+def test_a_catalogue_of_planted_curves(spark, request, folder, summary):
+    # Made-up demand. By its key, a part has few rows, two prices, constant demand or one of 37 slopes.
+    lines, parts = (spark.read.parquet(table_path(request.getfixturevalue(folder), t)) for t in ("lineitem", "part"))
+    sales = lines.join(parts, lines.l_partkey == parts.p_partkey).filter("l_partkey % 17 != 0 OR l_linenumber <= 3")
+    planted = derive(
+        sales,
+        product="l_partkey",
+        cut="floor(l_discount * 100 + 0.5) % if(product % 19 = 0, 2, 11)",
+        price="floor(p_retailprice + 0.5) * (100 - cut) / 100",
+        demand="if(product % 23 = 0, 7, 190 + (product % 37 - 10) * (cut - 5) + bigint(l_quantity) % 21)",
+    )
+    assert_same_rows(catalogue.summarize(estimate(planted)), [summary])
+
+
 def test_columns_may_have_other_names_and_types(spark):
     rows = [(product, f" {price} ", int(demand), "unrelated", 0) for product, price, demand in points(CURVES)]
     raw = frame(spark, rows, "a STRING, b STRING, c BIGINT, d STRING, e BIGINT")

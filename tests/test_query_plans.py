@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from pricelever import workspace
-from pricelever.operators import estimation, scenarios, substitutes
-from pricelever.plans import diagnostics, inputs, preparation, scoring
+from pricelever.operators import blocks, estimation, scenarios, skew, substitutes
+from pricelever.plans import diagnostics, inputs, maintenance, modelling, preparation, scoring
 from pricelever.sources.tables import read_table
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.samples import CURVES, add_file, day, observations, points
 
 
@@ -67,6 +67,15 @@ def test_adaptive_execution_splits_a_much_requested_product(spark, with_options,
     assert "skew=true" in plan_of(result, capsys)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_results_are_the_same_beyond_the_broadcast_limits(spark, rough_dir, medium_dir, monkeypatch):
+    within_limits = modelling.partial_pooling(spark, medium_dir).collect()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_GROUPS", 0)
+    assert_matches_statement(maintenance.refit_after_fixes(spark, rough_dir), "refit_after_fixes", rough_dir)
+    assert_same_rows(modelling.partial_pooling(spark, medium_dir), within_limits)
+
+
 def session_on(master, configured):
     """Just enough of a session to choose a work folder."""
     chosen = []
