@@ -67,10 +67,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.combine(self.changes()).drop("version")
+        names = _since_last_full(list(self._finished().values()))
+        stored = self._scan(names)
+        return (self.combine(stored) if len(names) > 1 else stored).drop("version")
 
     def upsert(self, version: int, changes: DataFrame) -> None:
-        """Apply a batch, unless it has been applied before. Versions must rise."""
+        """Apply a batch of changes with one row per key, unless it was applied before. Versions must rise."""
         finished = self._finished()
         if version in finished:
             return

@@ -13,18 +13,7 @@ from pricelever.operators.cleaning import with_standard_names
 from pricelever.operators.estimation import all_slopes, estimate, fit_rows, fit_tallies, with_flags
 from pricelever.sources.tables import table_path
 from tests.comparison import assert_same_rows
-from tests.samples import CURVES, POINT_SCHEMA, frame, points
-
-KNOWN_ESTIMATES = [
-    ("elastic", -2.0, -2.0, -2.0, 1.0, 12, 2.33, 28.0, "", True, True, True),
-    ("inelastic", -0.5, -0.5, -0.5, 1.0, 12, 7.0, 4.67, "", True, False, True),
-    ("scattered", -1.4054, -1.6886, -1.1222, 0.9044, 12, 2.33, 28.5, "", True, True, True),
-    ("positive", 2.0, 2.0, 2.0, 1.0, 12, 2.33, 7.0, "", True, True, False),
-    ("extreme", -12.0, -12.0, -12.0, 1.0, 12, 2.33, 5593771.0, "", True, True, False),
-    ("shallow", -0.0146, -0.0146, -0.0145, 1.0, 12, 2.33, 99.0, "", True, False, False),
-    ("noisy", -0.161, -1.0098, 0.6878, 0.0136, 12, 2.33, 33.75, "", False, False, False),
-    ("flat", 0.0, 0.0, 0.0, 0.0, 12, 2.33, 7.0, "", False, False, False),
-]
+from tests.samples import CURVES, KNOWN_ESTIMATES, POINT_SCHEMA, frame, points
 
 
 def power_curve(slope):

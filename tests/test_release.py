@@ -13,8 +13,7 @@ from pricelever.operators import cards
 from pricelever.plans import fitting, scoring
 from pricelever.sources.release import Release, UnsupportedVersionError, read_card_files
 from tests.comparison import assert_same_rows
-from tests.samples import CURVES, add_file, day, estimates, frame, observations, points
-from tests.test_estimation import KNOWN_ESTIMATES
+from tests.samples import CURVES, KNOWN_ESTIMATES, add_file, day, estimates, frame, observations, points
 
 
 @pytest.fixture
