@@ -37,20 +37,20 @@ def with_outcome(scenarios: DataFrame) -> DataFrame:
     The outcome is null as a whole if the change is not a finite number or any part of it overflows.
     """
     exact = {
-        "ratio": response.price_ratio("price_change_pct"),
-        "exact_price": "avg_price * ratio",
-        "exact_demand": response.demand_change_pct("ratio"),
-        "exact_revenue": response.revenue_change_pct("ratio"),
-        "usable": " AND ".join(
+        "exact_ratio": response.price_ratio("price_change_pct"),
+        "exact_price": "avg_price * exact_ratio",
+        "exact_demand": response.demand_change_pct("exact_ratio"),
+        "exact_revenue": response.revenue_change_pct("exact_ratio"),
+        "exact_finite": " AND ".join(
             map(is_finite, ("price_change_pct", "exact_price", "exact_demand", "exact_revenue"))
         ),
     }
     return derive(
         derive(scenarios, **exact),
         classification="CASE WHEN elastic THEN 'elastic' WHEN NOT elastic THEN 'inelastic' END",
-        new_price=f"if(usable, {rounded('exact_price', 2)}, NULL)",
-        demand_change_pct=f"if(usable, {rounded('exact_demand', 1)}, NULL)",
-        revenue_change_pct=f"if(usable, {rounded('exact_revenue', 1)}, NULL)",
+        new_price=f"if(exact_finite, {rounded('exact_price', 2)}, NULL)",
+        demand_change_pct=f"if(exact_finite, {rounded('exact_demand', 1)}, NULL)",
+        revenue_change_pct=f"if(exact_finite, {rounded('exact_revenue', 1)}, NULL)",
     ).drop(*exact)
 
 
