@@ -1,5 +1,7 @@
 """Where a price change earns revenue."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import double
 from pricelever.functions.response import BASE_REVENUE
 from pricelever.operators.estimation import reliable_only
-from pricelever.operators.ordering import Fold, accumulate, cut_into_slices, first_per, ranked, top_per
+from pricelever.operators.ordering import Fold, Order, accumulate, cut_into_slices, first_per, ranked, top_per
 from pricelever.operators.scenarios import OUTCOME_COLUMNS, score_default_change, score_grid
 from pricelever.settings import DEFAULTS, Settings
+from pricelever.workspace import materialize
+
+MAX_BUDGET_PASSES = 5
+NEGLIGIBLE_BUDGET_SHARE = 0.005
 
 
 def winners(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,6 +83,25 @@ def _gain(points: str) -> str:
     return response.revenue_gain(f"(1 - {points} / 100D)")
 
 
+def _affordable(steps: DataFrame, order: Order, budget: float) -> list[DataFrame]:
+    """Take sliced steps in order while they fit, then go on with those that fit what is left.
+
+    A product's deeper steps cost more, so skipping one step skips all that depend on it.
+    """
+    taken, left = [], budget
+    for _ in range(MAX_BUDGET_PASSES):
+        small_enough = steps.filter(f"added_spend <= {double(left)}")
+        running = materialize(accumulate(small_enough, [], order, spent=Fold("sum", "added_spend")))
+        fits = f"spent <= {double(left)}"
+        taken.append(running.filter(fits).drop("spent"))
+        steps = running.filter(f"NOT {fits}").drop("spent")
+        spent = running.filter(fits).selectExpr("coalesce(max(spent), 0D)").first()[0]
+        left -= spent
+        if not spent or left <= NEGLIGIBLE_BUDGET_SHARE * budget:
+            break
+    return taken
+
+
 def allocate_budget(estimates: DataFrame, share: float, settings: Settings = DEFAULTS) -> DataFrame:
     """Spend `share` of the reliable products' revenue on the discounts that win the most of it.
 
@@ -100,10 +125,10 @@ def allocate_budget(estimates: DataFrame, share: float, settings: Settings = DEF
     )
     order = [F.desc("payback"), "product", "discount_points"]
     sliced = cut_into_slices(steps.filter("discount_points = 0 OR base_revenue > 0"), order)
-    revenue = sliced.filter("discount_points = 0").selectExpr("coalesce(sum(base_revenue), 0D)").first()[0]
+    undiscounted = sliced.filter("discount_points = 0")
     # The allowance keeps the total within budget in whichever order a reader adds it up.
-    budget = double(share * revenue * (1 - 1e-12))
-    spent = accumulate(sliced, [], order, spent=Fold("sum", "added_spend"))
-    taken = spent.filter(f"discount_points = 0 OR spent <= {budget}")
+    budget = share * undiscounted.selectExpr("coalesce(sum(base_revenue), 0D)").first()[0] * (1 - 1e-12)
+    chosen = _affordable(sliced.filter("discount_points > 0"), order, budget)
+    taken = reduce(DataFrame.unionByName, chosen, undiscounted)
     deepest = {name: f"max({name})" for name in ("base_revenue", "discount_points", "spend", "gain")}
     return taken.groupBy("product").agg(*named(**deepest))

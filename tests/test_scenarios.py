@@ -73,17 +73,24 @@ def test_break_even_discount_leaves_margin_unchanged(spark):
 
 
 @pytest.mark.usefixtures("both_paths")
-def test_budget_is_kept_and_wins_as_much_as_the_greedy_choice(spark, medium_dir):
+def test_budget_is_kept_and_wins_at_least_as_much_as_the_greedy_choice(spark, medium_dir):
     stored = brute_force.table(medium_dir, "reliable_estimates").set_index("product")
     plan = pricing.discount_budget_allocation(spark, medium_dir).toPandas().set_index("product").loc[stored.index]
     budget, depth = 0.05 * plan["base_revenue"].sum(), plan["discount_points"] / 100
     assert np.allclose(plan["base_revenue"], stored["avg_price"] * stored["avg_demand"])
     assert np.allclose(plan["spend"], plan["base_revenue"] * depth * (1 - depth) ** stored["elasticity"])
-    assert plan["spend"].sum() <= budget
-    assert plan["gain"].sum() == pytest.approx(brute_force.greedy_gain(stored, budget))
+    assert np.allclose(plan["gain"], plan["base_revenue"] * ((1 - depth) ** (1 + stored["elasticity"]) - 1))
+    assert 0.99 * budget <= plan["spend"].sum() <= budget
+    assert plan["gain"].sum() >= brute_force.greedy_gain(stored, budget) - 1e-6
     assert not depth[stored["elasticity"] >= -1].any()
 
 
+def test_a_step_that_does_not_fit_leaves_the_budget_to_others(spark):
+    rows = [{"product": "giant", "elasticity": -9.0, "avg_demand": 1e4}, {"product": "small", "elasticity": -2.0}]
+    plan = discounts.allocate_budget(estimates(spark, rows), 0.05)
+    assert_same_rows(plan.select("product", "discount_points"), [("giant", 0), ("small", 50)])
+
+
 def test_products_without_revenue_get_no_discount(spark):
     stored = estimates(spark, [{"product": "free", "elasticity": -3.0, "avg_price": 0.0}])
     assert_same_rows(discounts.allocate_budget(stored, 0.05), [("free", 0.0, 0, 0.0, 0.0)])
