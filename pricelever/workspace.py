@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+RELEASE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -25,7 +29,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Set an option of the session for the length of a block."""
+    before = spark.conf.get(option, None)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, before)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now, once, and continue from the stored rows."""
+    """Compute `frame` now, once, and continue from the stored rows.
+
+    Nothing reads the shuffles behind it again, so Spark is told to give their disk space back at once.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with session_option(frame.sparkSession, RELEASE_SHUFFLES_OPTION, "true"):
+        return frame.checkpoint()
