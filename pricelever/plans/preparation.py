@@ -19,9 +19,9 @@ def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str |
     """Read the archived CSV extracts, as files, into one raw panel; refusals go to `output_dir`/rejected."""
     delivered = read_table(spark, data_dir, "observation_files")
     read = extracts.read_extracts(spark, archive.restore(delivered, new_folder(spark, "extracts")))
-    # Lost and zero-byte extracts leave nothing to read in a folder, yet belong in the report.
-    blank = delivered.filter("coalesce(csv_text, '') = ''").withColumnRenamed("file_id", "file")
-    records = materialize(read.withColumn("file", F.expr(archive.RESTORED_FILE_ID)).union(extracts.parse_texts(blank)))
+    # Lost extracts leave nothing to read in a folder, yet belong in the report.
+    lost = delivered.filter("csv_text IS NULL").withColumnRenamed("file_id", "file")
+    records = materialize(read.withColumn("file", F.expr(archive.RESTORED_FILE_ID)).union(extracts.parse_texts(lost)))
     rejected = write_table(extracts.rejections(records).hint("rebalance"), output_dir, "rejected")
     log.info("Rejected files and records: %s", dict(rejected.groupBy("reason").count().collect()))
     return extracts.accepted(records).withColumnRenamed("file", "file_id")

@@ -11,10 +11,10 @@ from pricelever.sources import files
 RESTORED_FILE_ID = "try_cast(substring_index(substring_index(file, '/', -1), '.', 1) AS BIGINT)"
 
 
-def restore(archive: DataFrame, folder: str) -> str:
-    """Write every extract that was not lost to `<folder>/<file_id>.csv`, byte for byte, for a replay.
+def restore(archive: DataFrame, folder: str, stem: str = "file_id") -> str:
+    """Write every extract that was not lost to `<folder>/<stem>.csv`, byte for byte, for a replay.
 
-    Each task writes the files of its own rows. A retried task writes the same bytes to the same names.
+    `stem` is a formula. Each task writes the files of its own rows, and a retried one writes the same again.
     """
     target = files.qualified(archive.sparkSession, folder)
 
@@ -22,12 +22,12 @@ def restore(archive: DataFrame, folder: str) -> str:
         system, root = files.arrow_location(target)
         system.create_dir(root)
         for batch in batches:
-            for file_id, text in zip(batch["file_id"], batch["csv_text"], strict=True):
-                with system.open_output_stream(f"{root}/{file_id}.csv") as stream:
+            for name, text in zip(batch["stem"], batch["csv_text"], strict=True):
+                with system.open_output_stream(f"{root}/{name}.csv") as stream:
                     stream.write(text.as_buffer())
-            yield batch.select(["file_id"])
+            yield batch.select(["stem"])
 
-    kept = archive.filter("csv_text IS NOT NULL").select("file_id", "csv_text")
-    kept.mapInArrow(write_files, "file_id BIGINT").write.format("noop").mode("append").save()
+    kept = archive.filter("csv_text IS NOT NULL").selectExpr(f"string({stem}) AS stem", "csv_text")
+    kept.mapInArrow(write_files, "stem STRING").write.format("noop").mode("append").save()
     files.mark_finished(archive.sparkSession, target)
     return target

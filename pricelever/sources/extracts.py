@@ -2,7 +2,7 @@
 
 Spark's CSV source binds all files to one column order and cannot tell a short record from an overlong
 one. Here each file is cut into records and fields by regular expressions instead, inside the JVM and
-without a shuffle. A file too large for one task is read line by line in parallel.
+without a shuffle. A file too large for one task is first cut into pieces, which are parsed in the same way.
 
 The readers return *records*: one row per data record, and rows with a null `outcome` that only keep
 a file listed. Besides `file` and the four raw texts, each holds
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named, once
 from pricelever.operators.cleaning import IS_CLEAN, REQUIRED_COLUMNS, coerce_numeric
 from pricelever.settings import STANDARD_COLUMNS, Columns
-from pricelever.sources import files
+from pricelever.sources import csv_grammar, files, large_extracts
 from pricelever.workspace import materialize
 
 # The spellings of a missing value that pandas and spreadsheet exports use.
@@ -33,15 +33,8 @@ PANEL_COLUMNS = ("product", "category", "price", "demand")
 WHOLE_FILE_OPTION = "spark.pricelever.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
-_LAYOUT = ("file", "status", "n_columns", "has_category", *(f"{column}_at" for column in PANEL_COLUMNS))
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\ufeff"
+_FIELD, _RECORD = csv_grammar.field(), csv_grammar.record()
 
 
 def whole_file_bytes(spark: SparkSession) -> int:
@@ -55,11 +48,7 @@ def _fields_of(record: str) -> str:
 
 def _unquoted(field: str) -> str:
     inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def _without_line_end(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
 
 
 def _with_layout(extracts: DataFrame, columns: Columns) -> DataFrame:
@@ -100,87 +89,61 @@ def _bind_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_texts(texts: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of extracts that are held as rows of `file` and `csv_text`."""
-    text = f"if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
+def _parse(texts: DataFrame, columns: Columns) -> DataFrame:
+    """The records of rows of `file` and `csv_text`. A row that `continues` a file does not list it again."""
+    text = f"if(startswith(csv_text, '{csv_grammar.BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
     headed = derive(derive(texts, text=text), header=once(f"regexp_extract(text, r'{_RECORD}', 0)"))
     lines = f"if(status = 'ok', regexp_extract_all(text, r'{_RECORD}', 0), NULL)"
     record = f"explode_outer(filter({lines}, (line, position) -> position > 0))"
-    return _bind_fields(derive(_with_layout(headed, columns), record=record))
+    records = derive(_with_layout(headed, columns), record=record)
+    return _bind_fields(records.filter("record IS NOT NULL OR NOT continues"))
 
 
-def _parse_lines(source: DataFrame, columns: Columns) -> DataFrame:
-    """The records of files that the text source reads in splits. Their header must fit on one line.
+def parse_texts(texts: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
+    """The records of extracts that are held as rows of `file` and `csv_text`."""
+    return _parse(derive(texts, continues="false"), columns)
 
-    A record with line breaks opens and closes with a line that has an odd number of quotes. Counting
-    such lines through the file, split by split, therefore tells which lines belong together.
-    """
-    # Quotes in the middle of a field neither open nor close it.
-    bounding = r"""regexp_replace(value, r'(?<=[^,"])"++(?=[^,\r])', '')"""
-    whereabouts = named(
-        file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-        split="_metadata.file_block_start",
-        place="monotonically_increasing_id()",
-    )
-    # Stored, because a second scan could split the files differently once the cluster has changed size.
-    lines = materialize(source.select("value", *whereabouts, *named(odd=f"""regexp_count({bounding}, '"') % 2""")))
-    first_line = r"min(if(value IN ('', '\r'), NULL, struct(split, place, odd, value)))"
-    splits = lines.groupBy("file", "split").agg(*named(odd_lines="sum(odd)", first_line=first_line))
-    placed = splits.selectExpr(
-        "file",
-        "split",
-        "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS odd_before",
-        "min(first_line) OVER (PARTITION BY file) AS head",
-    )
-    # A header that runs on is replaced by one without names, so that its file is reported as unusable.
-    header = f"CASE head.odd WHEN 0 THEN {_without_line_end('head.value')} WHEN 1 THEN ',' ELSE '' END"
-    layouts = materialize(_with_layout(derive(placed, header=header), columns))
-    counted = derive(
-        lines.join(layouts.filter("status = 'ok'"), ["file", "split"]).filter("place != head.place"),
-        odd_so_far="odd_before + sum(odd) OVER (PARTITION BY file, split ORDER BY place)",
-    )
-    is_fragment = "(odd = 1 OR odd_so_far % 2 = 1)"
-    rejoined = (
-        counted.filter(is_fragment)
-        .groupBy(*_LAYOUT, F.expr("(odd_so_far + 1) DIV 2"))
-        .agg(*named(value=r"array_join(sort_array(collect_list(struct(split, place, value))).value, '\n')"))
-    )
-    whole = counted.filter(f"NOT {is_fragment}").select(*_LAYOUT, "value").union(rejoined.select(*_LAYOUT, "value"))
-    records = derive(whole, record=_without_line_end("value")).filter("record != ''")
-    return _bind_fields(records.unionByName(layouts.select(*_LAYOUT).distinct(), allowMissingColumns=True))
+
+def _sizes(listing: DataFrame) -> tuple[int, int]:
+    """The number of files, and the bytes in those that no task may hold whole."""
+    large = f"if(length > {whole_file_bytes(listing.sparkSession)}, length, 0)"
+    return listing.selectExpr("count(*)", f"coalesce(sum({large}), 0)").first()
 
 
-def _texts_of(listing: DataFrame) -> DataFrame:
-    return listing.select(*named(file="path", csv_text="string(content)"))
+def _texts_of(listing: DataFrame, large_bytes: int) -> DataFrame:
+    limit = whole_file_bytes(listing.sparkSession)
+    parts = listing.filter(f"length <= {limit}").select("path", "content", *named(continues="false"))
+    if large_bytes:
+        parts = parts.union(large_extracts.pieces(listing.filter(f"length > {limit}"), limit, large_bytes))
+    return parts.select(*named(file="path", csv_text="string(content)"), "continues")
 
 
 def read_extracts(spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of one CSV file or of all files in a folder. Spark does not list files of zero bytes."""
+    """The records of one CSV file or of all files in a folder. Compressed files are not unpacked."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There are no CSV extracts at {path}.")
-    listing, is_large = spark.read.format("binaryFile").load(path), f"_metadata.file_size > {whole_file_bytes(spark)}"
-    records = parse_texts(_texts_of(listing.filter(f"NOT {is_large}")), columns)
-    if listing.filter(is_large).isEmpty():
-        return records
-    return records.union(_parse_lines(spark.read.text(path, lineSep="\n").filter(is_large), columns))
+    listing = spark.read.format("binaryFile").load(path)
+    filled, large_bytes = _sizes(listing)
+    texts = _texts_of(listing, large_bytes)
+    if files.count_listed(listing) > filled:
+        texts = texts.union(files.zero_byte_files(listing).selectExpr("path", "''", "false"))
+    return _parse(texts, columns)
 
 
 def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """A stream of the `file` and `csv_text` of arriving extracts. A large file's text is left unread."""
+    """A stream of the `path`, `length` and `content` of arriving extracts. A large file's content is left unread."""
     # By default a stream ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     listing, limit = reader.load(folder, schema=_FILE_SCHEMA), whole_file_bytes(spark)
-    large = listing.filter(f"length > {limit}").selectExpr("path", "string(NULL)")
-    return _texts_of(listing.filter(f"length <= {limit}")).union(large)
+    large = listing.filter(f"length > {limit}").selectExpr("path", "length", "binary(NULL)")
+    return listing.filter(f"length <= {limit}").select("path", "length", "content").union(large)
 
 
 def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of one batch of `watch_extracts`, whose size also bounds its number of large files."""
+    """The records of one batch of `watch_extracts`."""
     # Many small extracts would otherwise become as many small tasks and output files.
-    batch = materialize(batch.hint("rebalance", "file"))
-    records = parse_texts(batch.filter("csv_text IS NOT NULL"), columns)
-    large = [files.literal(row.file) for row in batch.filter("csv_text IS NULL").collect()]
-    return records.union(_parse_lines(batch.sparkSession.read.text(large, lineSep="\n"), columns)) if large else records
+    batch = materialize(batch.hint("rebalance", "path"))
+    return _parse(_texts_of(batch, _sizes(batch)[1]), columns)
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
 import re
+from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark writes this marker into a folder once every file of the output is in place.
 SUCCESS_MARKER = "_SUCCESS"
@@ -48,6 +49,22 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
 
 
+def path_of(url: str) -> str:
+    """The path of a file that Spark reports as an encoded URL."""
+    return unquote(re.sub(r"^(\w+):///", r"\1:/", url))
+
+
+def count_listed(listing: DataFrame) -> int:
+    """How many files Spark found for a scan. Unlike the scan's rows, these include the files of zero bytes."""
+    return len(listing._jdf.inputFiles())
+
+
+def zero_byte_files(listing: DataFrame) -> DataFrame:
+    """The `path` of each file that a scan of binary files lists but gives no row for."""
+    found = [(path_of(url),) for url in listing.inputFiles()]
+    return listing.sparkSession.createDataFrame(found, "path STRING").join(listing, "path", "left_anti")
+
+
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path with which a Python task reaches a fully qualified Spark path."""
     if path.startswith("file:"):

@@ -1,6 +1,7 @@
 """SHA-256 digests of input files, for provenance and for spotting repeated deliveries."""
 
 import hashlib
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pricelever.sources import files
 from pricelever.sources.extracts import whole_file_bytes
 from pricelever.workspace import materialize
 
+_DIGEST_OF_NOTHING = "sha2('', 256)"
+
 
 def fingerprint_archive(archive: DataFrame) -> DataFrame:
     """The size and digest of each archived extract, and the first file that had the same bytes."""
@@ -43,22 +46,35 @@ def _streamed_digests(paths: pd.Series) -> pd.Series:
     return paths.map(digest)
 
 
-def file_digests(spark: SparkSession, path: str) -> DataFrame:
-    """The `sha256` of each non-empty file under `path`. Large files are streamed, never held whole."""
-    listing, limit = spark.read.format("binaryFile").load(path), whole_file_bytes(spark)
+def _filled_digests(listing: DataFrame) -> DataFrame:
+    """The `sha256` of each non-empty file. Large files are streamed, never held whole."""
+    limit = whole_file_bytes(listing.sparkSession)
     small = listing.filter(f"_metadata.file_size <= {limit}").select("path", *named(sha256="sha2(content, 256)"))
     large = listing.filter(f"_metadata.file_size > {limit}")
     return small.union(large.select("path", F.pandas_udf(_streamed_digests, StringType())("path")))
 
 
-def source_digest(spark: SparkSession, path: str) -> str:
-    """One digest for an input: a lone file's own, else one of all files' digests, or 'unknown'.
+def file_digests(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `sha256` of each file under `path`, empty ones included."""
+    listing = spark.read.format("binaryFile").load(path)
+    return _filled_digests(listing).union(files.zero_byte_files(listing).selectExpr("path", _DIGEST_OF_NOTHING))
+
 
-    File names and order play no part. Digests are combined in 256 groups by their first byte, so that
+def combined_digests(digests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One `sha256` for all files, or per key: a lone file's own, else one of all files' digests.
+
+    File names and order play no part. Digests are combined in 65,536 groups by their first two bytes, so that
     no task has to list them all.
     """
+    combined = named(sha256="if(count(*) > 1, sha2(array_join(sort_array(collect_list(sha256)), ''), 256), max(sha256))")
+    return digests.groupBy(*keys, F.expr("left(sha256, 4)")).agg(*combined).groupBy(*keys).agg(*combined)
+
+
+def source_digest(spark: SparkSession, path: str) -> str:
+    """The combined digest of a file or of the files in a folder, or 'unknown' if there is none."""
     if not files.exists(spark, path):
         return UNKNOWN_DIGEST
-    combined = "if(count(*) > 1, sha2(array_join(sort_array(collect_list(sha256)), ''), 256), max(sha256))"
-    groups = file_digests(spark, path).groupBy(F.expr("left(sha256, 2)")).agg(*named(sha256=combined))
-    return groups.selectExpr(combined).first()[0] or UNKNOWN_DIGEST
+    listing = spark.read.format("binaryFile").load(path)
+    filled = materialize(_filled_digests(listing).select("sha256"))
+    empty = spark.range(files.count_listed(listing) - filled.count(), numPartitions=1).selectExpr(_DIGEST_OF_NOTHING)
+    return combined_digests(filled.union(empty)).first()[0] or UNKNOWN_DIGEST

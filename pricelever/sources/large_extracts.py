@@ -1,0 +1,117 @@
+"""Cut CSV files that are too large for one task into pieces that are complete CSV files themselves.
+
+A first pass over fixed byte ranges works out, for each state in which a range might be entered, where its
+records end and in which state it is left. Chaining these few numbers gives the true record ends. A second pass
+reads the bytes between them, so the content is neither stored nor shuffled.
+"""
+
+import itertools
+import re
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pricelever.functions.formulas import derive, named
+from pricelever.sources import csv_grammar, files
+
+# A longer record is reported as overlong without being read.
+MAX_RECORD_BYTES = 64 * 2**20
+
+_OUTSIDE_QUOTES, _INSIDE_QUOTES, _INSIDE_DOUBLED_QUOTE = _STATES = range(3)
+_MARK = csv_grammar.BYTE_ORDER_MARK.encode()
+_LOOKAHEAD_BYTES = 4 * csv_grammar.MAX_QUOTED_CHARS + 2
+_UTF8_CHARACTER = r'[^"][\x80-\xBF]{0,3}+'
+_REST_OF_QUOTED = re.compile(csv_grammar.rest_of_quoted(_UTF8_CHARACTER).encode())
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")' + _REST_OF_QUOTED.pattern)
+_RECORD = re.compile(csv_grammar.record(_UTF8_CHARACTER).encode())
+
+_CROSSING = pa.struct([("state", pa.int32()), ("cuts", pa.list_(pa.int64()))])
+_RANGE = pa.schema(
+    {"path": pa.string(), "length": pa.int64(), "start": pa.int64(), "header": pa.list_(pa.int64())}
+).append(pa.field("crossings", pa.list_(_CROSSING)))
+_RANGE_SCHEMA = """path STRING, length BIGINT, start BIGINT, header ARRAY<BIGINT>,
+    crossings ARRAY<STRUCT<state: INT, cuts: ARRAY<BIGINT>>>"""
+
+
+def _read(path: str, start: int, end: int) -> bytes:
+    system, location = files.arrow_location(path)
+    with system.open_input_file(location) as source:
+        return source.read_at(min(end, source.size()) - start, start)
+
+
+def _find_header(path: str) -> list[int]:
+    """The start and end of the first record, which are equal if there is none."""
+    start = len(_MARK) if _read(path, 0, len(_MARK)) == _MARK else 0
+    while blank := re.match(rb"(?:\r?\n)++", _read(path, start, start + _LOOKAHEAD_BYTES)):
+        start += blank.end()
+    for size in (2 * _LOOKAHEAD_BYTES, MAX_RECORD_BYTES):
+        found = _RECORD.match(_read(path, start, start + size))
+        if not found or found.end() < _LOOKAHEAD_BYTES:
+            break
+    return [start, start + (found.end() if found else 0)]
+
+
+def _cross(data: bytes, end: int, state: int) -> tuple[int, np.ndarray]:
+    """The state after `data[1:end]` when it is entered in `state`, and the places of its unquoted line feeds."""
+    quoted, resume = [], 1
+    if state != _OUTSIDE_QUOTES:
+        skipped = state == _INSIDE_DOUBLED_QUOTE
+        rest = _REST_OF_QUOTED.match(data, 1 + skipped)
+        if not rest or (skipped and not data.startswith(b'""')):
+            return _OUTSIDE_QUOTES, np.empty(0, int)
+        quoted, resume = [(rest.start() - 1, rest.end())], rest.end()
+    later = itertools.takewhile(lambda span: span[0] < end, map(re.Match.span, _QUOTED_FIELD.finditer(data, resume)))
+    edges = np.fromiter(itertools.chain.from_iterable(itertools.chain(quoted, later)), np.int64)
+
+    feeds = np.flatnonzero(np.frombuffer(data, np.uint8)[1:end] == ord("\n")) + 1
+    unquoted = feeds[np.searchsorted(edges, feeds, "right") % 2 == 0]
+    if not len(edges) or edges[-1] <= end:
+        return _OUTSIDE_QUOTES, unquoted
+    return (_INSIDE_DOUBLED_QUOTE if data.count(b'"', edges[-2] + 1, end) % 2 else _INSIDE_QUOTES), unquoted
+
+
+def _describe_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        path, start, size = row["path"], row["start"], row["size"]
+        data = _read(path, max(start - 1, 0), start + size + _LOOKAHEAD_BYTES)
+        if not start:
+            # Commas stand in for the byte before the file and for its mark, so that a field starts after them.
+            data = data.removeprefix(_MARK).rjust(len(data) + 1, b",")
+            row["header"] = _find_header(path)
+        outcomes = [_cross(data, 1 + size, state) for state in _STATES]
+        row["crossings"] = [(state, [start + feed for feed in (*feeds[:1], *feeds[-1:])]) for state, feeds in outcomes]
+        yield pa.RecordBatch.from_pylist([row], _RANGE)
+
+
+def _read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        path, start, end = row["path"], row["start"], row["end"]
+        header = _read(path, *row["header"])
+        body = _read(path, start, end) if end - start <= MAX_RECORD_BYTES else b"," * len(header)
+        content, continues = _MARK + header + b"\r\n" + body, start > row["header"][1]
+        yield pa.record_batch({"path": [path], "content": [content], "continues": [continues]})
+
+
+def pieces(listing: DataFrame, range_bytes: int, total_bytes: int) -> DataFrame:
+    """The files (`path`, `length`) as rows of `path` and `content`, each a header and whole records.
+
+    `continues` is false for a file's first piece only. `total_bytes` sizes the number of tasks.
+    """
+    range_bytes = min(max(range_bytes, len(_MARK) + 1), MAX_RECORD_BYTES)
+    tasks = min(-(-total_bytes // range_bytes), int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    starts = derive(listing.select("path", "length"), start=f"explode(sequence(0L, length - 1, {range_bytes}))")
+    ranges = derive(starts, size=f"least({range_bytes}, length - start)").repartition(tasks)
+
+    chained = """aggregate(sort_array(collect_list(struct(start, crossings))).crossings,
+        struct(0 AS state, CAST(array() AS ARRAY<BIGINT>) AS cuts),
+        (known, next) -> struct(next[known.state].state AS state, known.cuts || next[known.state].cuts AS cuts)).cuts"""
+    described = ranges.mapInArrow(_describe_ranges, _RANGE_SCHEMA).groupBy("path", "length")
+    cut = derive(
+        described.agg(*named(header="max(header)", cuts=chained)),
+        inner="array_distinct(filter(cuts, cut -> cut > header[1] AND cut < length))",
+    )
+    between = "inline(arrays_zip(array_prepend(`inner`, header[1]), array_append(`inner`, length))) AS (start, `end`)"
+    planned = cut.selectExpr("path", "header", between).repartition(tasks)
+    return planned.mapInArrow(_read_pieces, "path STRING, content BINARY, continues BOOLEAN")

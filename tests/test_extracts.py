@@ -1,6 +1,7 @@
 """Reading CSV extracts. Every text here is made up, and some are damaged on purpose."""
 
 import csv
+import gzip
 import hashlib
 import io
 import random
@@ -8,7 +9,7 @@ import random
 import pytest
 
 from pricelever import Columns
-from pricelever.sources import archive, extracts, fingerprints
+from pricelever.sources import archive, csv_grammar, extracts, fingerprints, large_extracts
 from tests.comparison import assert_same_rows
 from tests.samples import frame
 
@@ -73,6 +74,57 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, with_options, tmp_path)
     assert_same_rows(extracts.accepted(extracts.read_extracts(spark, str(tmp_path))).drop("file"), expected)
 
 
+def read_whole_and_in_pieces(spark, with_options, folder, piece_bytes):
+    whole = extracts.read_extracts(spark, str(folder))
+    with_options({extracts.WHOLE_FILE_OPTION: str(piece_bytes)})
+    in_pieces = extracts.read_extracts(spark, str(folder))
+    for view in (extracts.accepted, extracts.rejections, extracts.audit):
+        assert_same_rows(view(in_pieces), view(whole))
+    return {row.file.rpartition("/")[2]: (row.status, row.n_records) for row in extracts.audit(whole).collect()}
+
+
+def test_the_size_of_a_file_does_not_decide_how_it_is_read(spark, with_options, tmp_path):
+    body = "lens,9,3,x\n" * 500
+    (tmp_path / "broken header.csv").write_text(f'product,price,demand,"a\nnote"\n{body}')
+    (tmp_path / "inches.csv").write_text(f'product,price,demand,note\nTV 55",9,3,x\n{body}')
+    (tmp_path / "unclosed.csv").write_text(f'product,price,demand,note\n"TV,9,3,x\n{body}')
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"product,price,demand,note\n{body}".encode()))
+    (tmp_path / "blank.csv").write_text("\r\n" * 100)
+    (tmp_path / "no bytes 100%.csv").write_text("")
+    assert read_whole_and_in_pieces(spark, with_options, tmp_path, 50) == {
+        "broken header.csv": ("ok", 500),
+        "inches.csv": ("ok", 501),
+        "unclosed.csv": ("ok", 501),
+        "packed.csv.gz": ("bad_header", None),
+        "blank.csv": ("empty", None),
+        "no bytes 100%.csv": ("empty", None),
+    }
+
+
+@pytest.mark.parametrize("piece_bytes", [5, 64])
+def test_any_jumble_of_quotes_reads_the_same_in_pieces(spark, with_options, tmp_path, piece_bytes):
+    chance = random.Random(piece_bytes)
+    for number in range(60):
+        start = chance.choice(["", "\ufeff", "\n\r\n"]) + chance.choice(['"product",price,demand', "demand,price,product"])
+        jumble = "".join(chance.choices(['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "é"], k=chance.randrange(200)))
+        (tmp_path / f"{number}.csv").write_bytes((start + chance.choice(",\n") + jumble).encode())
+    assert len(read_whole_and_in_pieces(spark, with_options, tmp_path, piece_bytes)) == 60
+
+
+def test_a_stray_quote_does_not_swallow_the_file(spark, with_options, tmp_path):
+    count = csv_grammar.MAX_QUOTED_CHARS // 1000 + 1
+    (tmp_path / "a.csv").write_text('product,price,demand\n"TV,9,3\n' + f"{'x' * 1000},9,3\n" * count + '"last",9,3')
+    assert read_whole_and_in_pieces(spark, with_options, tmp_path, 200_000) == {"a.csv": ("ok", count + 2)}
+
+
+def test_a_record_too_long_for_a_task_is_reported(spark, with_options, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_extracts, "MAX_RECORD_BYTES", 100)
+    with_options({extracts.WHOLE_FILE_OPTION: "50"})
+    (tmp_path / "a.csv").write_text(f"product,price,demand\na,1,2\n{'x' * 500},1,2\nb,1,2")
+    report = extracts.audit(extracts.read_extracts(spark, str(tmp_path))).first()
+    assert (report.n_records, report.n_overlong) == (2, 1)
+
+
 def test_header_names_can_be_configured(spark):
     texts = frame(spark, [(1, "it's,price,views\nlens,2,3")], "file BIGINT, csv_text STRING")
     records = extracts.parse_texts(texts, Columns(product="it's", demand="views"))
@@ -104,3 +156,5 @@ def test_source_digest_depends_only_on_the_files_bytes(spark, tmp_path):
     pair = digest_of("pair", a=large, b=b"y")
     assert digest_of("renamed", c=b"y", d=large) == pair != digest_of("other", a=large, b=b"z")
     assert digest_of("empty") == fingerprints.source_digest(spark, str(tmp_path / "absent")) == "unknown"
+    assert digest_of("no bytes", a=b"") == hashlib.sha256(b"").hexdigest()
+    assert digest_of("one more", a=large, b=b"y", c=b"") != pair
