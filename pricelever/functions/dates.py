@@ -2,6 +2,9 @@
 
 from datetime import date
 
+# Stands in for the end of an open period.
+END_OF_TIME = "TIMESTAMP_NTZ '+100000-01-01 00:00:00'"
+
 
 def day_of(timestamp: str) -> str:
     """The calendar day."""

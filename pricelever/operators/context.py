@@ -1,45 +1,33 @@
-"""The promotion state and unit cost that were in force when an observation was made.
+"""The promotion state and unit cost that were in force when an observation was made."""
 
-A range join would pair every row of a product with every one of its promotions and costs. Instead the
-three are laid on one timeline per product, and running maxima carry the latest facts forward.
-"""
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pricelever.functions.dates import season_of
+from pricelever.functions.dates import END_OF_TIME, season_of
 from pricelever.functions.formulas import derive, named
-from pricelever.operators.history import dated
 from pricelever.operators.margins import valid_costs
-from pricelever.operators.ordering import Fold, running_per
+from pricelever.operators.timelines import as_of
 
 _CONTROLS = {"promo": "double(on_promo)", **season_of("observed_at")}
 CONTROLS = tuple(_CONTROLS)
 
-_END_OF_TIME = "TIMESTAMP_NTZ '+100000-01-01 00:00:00'"
-
 
 def with_context(
     rows: DataFrame, promotions: DataFrame | None = None, unit_costs: DataFrame | None = None
 ) -> DataFrame:
     """The dated rows, with `on_promo` if `promotions` are given and `unit_cost` if `unit_costs` are."""
-    timeline, folds, facts = derive(dated(rows), is_observation="true"), {}, {}
-
-    def add_events(events: DataFrame, time: str, **values: str) -> DataFrame:
-        shaped = events.select("product", *named(observed_at=time, is_observation="false", **values))
-        return timeline.unionByName(shaped, allowMissingColumns=True)
-
+    sources, facts = [], {}
     if promotions is not None:
-        timeline = add_events(promotions, "starts_at", promo_end=f"coalesce(ends_at, {_END_OF_TIME})")
-        folds["promoted_until"] = Fold("max", "promo_end")
+        promoted = named(since="starts_at", promoted_until=f"coalesce(ends_at, {END_OF_TIME})")
+        sources.append(promotions.select("product", *promoted))
         facts["on_promo"] = "coalesce(promoted_until > observed_at, false)"
     if unit_costs is not None:
-        timeline = add_events(valid_costs(unit_costs), "valid_from", cost="struct(valid_from, cost_id, unit_cost)")
-        folds["latest_cost"] = Fold("max", "cost")
+        costed = named(since="valid_from", latest_cost="struct(valid_from, cost_id, unit_cost)")
+        sources.append(valid_costs(unit_costs).select("product", *costed))
         facts["unit_cost"] = "latest_cost.unit_cost"
-
-    # At equal times events come first, because a start counts from its very instant.
-    carried = running_per(timeline, ["product"], ["observed_at", "is_observation"], **folds)
-    return carried.filter("is_observation").select(*rows.columns, *named(**facts))
+    events = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), sources)
+    return as_of(rows, events).select(*rows.columns, *named(**facts))
 
 
 def with_controls(rows: DataFrame, promotions: DataFrame) -> DataFrame:

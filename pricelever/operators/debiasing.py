@@ -8,6 +8,8 @@ The models are hierarchical ridge regressions. A product's response to season an
 towards its family's, the family's towards the catalogue's, and each merchant has a level of its own.
 """
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pricelever.functions.numbers import denoised, double
 from pricelever.operators.causal import MIN_UNEXPLAINED_SHARE
 from pricelever.operators.context import CONTROLS, with_controls
 from pricelever.operators.estimation import PRICE_VARIES, with_lines
-from pricelever.operators.regression import added_up, coefficients, prediction, ridge, sums_of_products
+from pricelever.operators.regression import added_up, coefficients, pair, prediction, ridge, sums_of_products
 from pricelever.operators.skew import spread_join
 from pricelever.operators.tallies import statistics
 from pricelever.settings import DEFAULTS, Settings
@@ -33,16 +35,20 @@ _OFFER = ("product", "seller", "fold")
 
 def _training_sums(rows: DataFrame, folds: int) -> DataFrame:
     """Per product, merchant and fold: means and sums of products over the rows of the other folds."""
-    copies = rows.withColumnRenamed("fold", "own_fold").selectExpr("*", f"explode(sequence(0, {folds - 1})) fold")
-    hidden = copies.withColumns({name: F.expr(f"if(fold = own_fold, NULL, {name})") for name in _VARIABLES})
-    return hidden.groupBy(*_OFFER).agg(
-        *named(
-            n_held_out="count_if(fold = own_fold)",
-            n_training="count_if(fold != own_fold)",
-            **{f"{name}_total": f"coalesce(sum({name}), 0D)" for name in _VARIABLES},
-            **sums_of_products(_VARIABLES),
-        )
-    )
+    means = {name: f"avg({name})" for name in _VARIABLES}
+    own = rows.groupBy(*_OFFER).agg(*named(n="count(*)", **sums_of_products(_VARIABLES), **means))
+    copies = own.withColumnRenamed("fold", "own_fold").selectExpr("*", f"explode(sequence(0, {folds - 1})) fold")
+    weighted = derive(copies, weight="if(fold = own_fold, 0, n)")
+    offer = f"OVER (PARTITION BY {', '.join(_OFFER)})"
+    gaps = {f"{name}_gap": f"{name} - try_divide(sum(weight * {name}) {offer}, sum(weight) {offer})" for name in means}
+    # A sum of products is that within the folds plus that between their means.
+    merged = {
+        pair(a, b): f"sum(if(weight > 0, {pair(a, b)} + weight * {a}_gap * {b}_gap, 0D))"
+        for a, b in combinations_with_replacement(_VARIABLES, 2)
+    }
+    totals = {f"{name}_total": f"sum(weight * {name})" for name in means}
+    sums = named(n_held_out="sum(n - weight)", n_training="sum(weight)", **totals, **merged)
+    return derive(weighted, **gaps).groupBy(*_OFFER).agg(*sums)
 
 
 def _product_models(offers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -57,8 +63,10 @@ def _product_models(offers: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("family_id", F.xxhash64("family_id"))
     )
     overall = F.broadcast(ridge(products.groupBy("fold").agg(*pooled), TARGETS, PENALTIES))
-    families = ridge(products.groupBy("family_id", "fold").agg(*pooled).join(overall, "fold"), TARGETS, PENALTIES)
-    return ridge(products.join(materialize(families), ["family_id", "fold"]), TARGETS, PENALTIES)
+    family_sums = products.groupBy("family_id", "fold").agg(*named(n="count(*)"), *pooled)
+    families = materialize(ridge(family_sums.join(overall, "fold"), TARGETS, PENALTIES))
+    with_priors = spread_join(products, families, ["family_id", "fold"], "product").drop("n", "lane", "lanes")
+    return ridge(with_priors, TARGETS, PENALTIES)
 
 
 def _offer_models(rows: DataFrame, catalog: DataFrame, folds: int) -> DataFrame:

@@ -78,8 +78,7 @@ def train(rows: DataFrame) -> DemandModel:
 def forecast(rows: DataFrame, promotions: DataFrame, split: date) -> DataFrame:
     """Train on the rows observed before `split` and predict each distinct later one."""
     needed = rows.select("obs_id", "product", "observed_at", "price", "demand")
-    earlier = needed.filter(f"observed_at < {midnight(split)}")
-    later = needed.filter(f"observed_at >= {midnight(split)}").distinct()
-    model = train(with_logs(with_controls(earlier, promotions)))
-    predicted = model.predict(with_logs(with_controls(later, promotions)))
+    featured = with_logs(materialize(with_controls(needed, promotions)))
+    model = train(featured.filter(f"observed_at < {midnight(split)}"))
+    predicted = model.predict(featured.filter(f"observed_at >= {midnight(split)}").distinct())
     return predicted.select("obs_id", "product", TARGET, "predicted_log_demand")

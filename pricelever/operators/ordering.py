@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named
-from pricelever.operators.skew import hot_keys, is_hot
+from pricelever.operators.skew import hot_keys, with_key_hash
 from pricelever.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -67,15 +67,16 @@ def accumulate(sliced: DataFrame, keys: Sequence[str], order: Order, **folds: Fo
         *named(**{name: f"{fold.function}({fold.value})" for name, fold in folds.items()})
     )
     carries = {f"{name}_carry": Fold(fold.function, name, inclusive=False) for name, fold in folds.items()}
-    # One row per slice and at most one more per hot key, however many rows there are.
-    carried = F.broadcast(_windowed(totals, keys, ["slice"], carries).drop(*folds))
+    # Only the first key of a slice can have begun before it, so there is at most one carry per slice.
+    so_far = _windowed(totals, keys, ["slice"], carries | {"begun": Fold("min", "slice", inclusive=False)})
+    carried = F.broadcast(so_far.filter("begun IS NOT NULL").drop("begun", *folds))
     combined = {
         name: F.expr(_WITH_CARRY[fold.function].format(name, f"{name}_carry")) for name, fold in folds.items()
     }
     # Hashing would put several slices in one task.
     tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = _windowed(sliced.repartitionById(tasks, "slice"), in_slice, order, folds)
-    return local.join(carried, in_slice).withColumns(combined).drop(*carries)
+    return local.join(carried, in_slice, "left").withColumns(combined).drop(*carries)
 
 
 def running_overall(rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
@@ -85,12 +86,12 @@ def running_overall(rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
 
 def running_per(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
     """Running aggregates within each (non-null) key. Only the rows of hot keys are cut into slices."""
-    hashes = hot_keys(rows, keys)
-    hot = is_hot(keys, hashes)
-    ordinary = _windowed(rows.filter(f"NOT {hot}"), keys, order, folds)
-    if not hashes:
-        return ordinary
-    sliced = cut_into_slices(rows.filter(hot), [*keys, *order])
+    hot = hot_keys(materialize(rows.groupBy(*keys).agg(*named(n="count(*)"))), keys)
+    if hot is None:
+        return _windowed(rows, keys, order, folds)
+    cold_rows, hot_rows = (with_key_hash(rows, keys).join(hot, "key_hash", how) for how in ("left_anti", "left_semi"))
+    ordinary = _windowed(cold_rows.drop("key_hash"), keys, order, folds)
+    sliced = cut_into_slices(hot_rows.drop("key_hash"), [*keys, *order])
     return ordinary.unionByName(accumulate(sliced, keys, order, **folds).drop("slice"))
 
 

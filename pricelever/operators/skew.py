@@ -1,7 +1,6 @@
 """Find the keys that are too heavy for one task, and join without sending them to one."""
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,9 @@ from pricelever.functions.formulas import derive, named
 HOT_ROWS_OPTION = "spark.pricelever.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# Any key beyond the heaviest 1,024 holds less than a thousandth of the rows and needs no help.
-MAX_HOT_KEYS = 1024
 # Lanes are hashed to tasks, so many small ones spread more evenly than a few large ones.
 MIN_LANES, MAX_LANES = 16, 8192
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -23,33 +20,22 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_OPTION, str(DEFAULT_HOT_ROWS)))
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `key_hash` by which `hot_keys` lists a key. A key that shares a hot one's hash is merely split too."""
+    return derive(rows, key_hash=f"xxhash64({', '.join(keys)})")
 
 
-def _heaviest(sizes: DataFrame) -> dict[int, int]:
-    heavy = sizes.filter(f"n > {hot_rows(sizes.sparkSession)}")
-    return dict(heavy.orderBy(F.desc("n"), "key_hash").limit(MAX_HOT_KEYS).collect())
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `key_hash` and number of `lanes` of all hot keys, or None if there are none.
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Row counts of the hot keys, by key hash. A key that shares such a hash is merely split too."""
-    return _heaviest(rows.groupBy(*named(key_hash=_key_hash(keys))).agg(*named(n="count(*)")))
-
-
-def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> str:
-    """Whether a row has one of the keys found by `hot_keys`."""
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return f"({_key_hash(keys)} IN ({listed}))" if listed else "false"
-
-
-def narrowed_if_few(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Only the rows of the stored `products` if their titles are few enough to broadcast, else all rows.
-
-    Shuffling rows merely to drop some would cost more than aggregating them all.
+    `sizes` is materialised and has the keys' rows in `n`. The table is marked for broadcast if it is small enough.
     """
-    size = products.selectExpr("coalesce(sum(octet_length(product) + 64), 0)").first()[0]
-    return rows.join(F.broadcast(products), "product", "left_semi") if size <= MAX_BROADCAST_BYTES else rows
+    limit = hot_rows(sizes.sparkSession)
+    heavy = with_key_hash(sizes.filter(f"n > {limit}"), keys)
+    if not (count := heavy.count()):
+        return None
+    lanes = heavy.groupBy("key_hash").agg(*named(lanes=f"int(least(ceil(max(n) * {MIN_LANES} / {limit}), {MAX_LANES}))"))
+    return F.broadcast(lanes) if count <= MAX_BROADCAST_KEYS else lanes
 
 
 def spread_join(
@@ -69,13 +55,13 @@ def spread_join(
     expressions that tells them apart. The result keeps `lane` and `lanes`, so that an aggregate by key
     and lane can follow without another shuffle. `how` is "inner" or "left".
     """
-    hot = _heaviest((groups if sizes is None else sizes).select(*named(key_hash=_key_hash(keys)), "n"))
-    if not hot:
+    hot = hot_keys(groups if sizes is None else sizes, keys)
+    if hot is None:
         return derive(rows.join(groups, list(keys), how), lane="0", lanes="1")
 
-    per_lane = hot_rows(rows.sparkSession) / MIN_LANES
-    entries = ", ".join(f"{key}L, {min(math.ceil(n / per_lane), MAX_LANES)}" for key, n in hot.items())
-    lanes = f"if({is_hot(keys, hot)}, map({entries})[{_key_hash(keys)}], 1)"
-    salted = derive(rows, lane=f"int(pmod(xxhash64({salt}), {lanes}))")
-    copied = derive(derive(groups, lanes=lanes), lane="explode(sequence(0, lanes - 1))")
+    def with_lanes(side: DataFrame) -> DataFrame:
+        return with_key_hash(side, keys).join(hot, "key_hash", "left").drop("key_hash").fillna({"lanes": 1})
+
+    salted = derive(with_lanes(rows), lane=f"int(pmod(xxhash64({salt}), lanes))").drop("lanes")
+    copied = derive(with_lanes(groups), lane="explode(sequence(0, lanes - 1))")
     return salted.join(copied, [*keys, "lane"], how)
