@@ -4,12 +4,6 @@ Products are dealt into folds by the hash of their title. Each is predicted by a
 other folds, so the error on products with a known answer is an honest estimate of the error on the rest.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +12,7 @@ from pricelever.functions.numbers import clamped, double, is_positive, rounded
 from pricelever.functions.titles import title_terms
 from pricelever.operators.estimation import reliable_only
 from pricelever.operators.ordering import first_per
+from pricelever.operators.regression import prediction, ridge, sums_of_products
 from pricelever.operators.skew import spread_join
 from pricelever.operators.tallies import pooled_statistics, tally
 from pricelever.settings import DEFAULTS, Settings
@@ -26,12 +21,10 @@ from pricelever.workspace import materialize
 FOLDS = 5
 MIN_LABELS = 10
 
-# The regression is solved from its normal equations in one pass, whose size is this number squared.
-VOCABULARY_SIZE = 600
-# A term's effect is halved until about this many labelled products have it.
-TERM_PENALTY = 30.0
-# Scaling the log list price up by this much all but exempts it from the penalty.
-PRICE_FEATURE_SCALE = 10.0
+# An effect is halved until this many labelled products have the term, brand or family.
+TERM_PENALTY, FAMILY_PENALTY = 20.0, 2.0
+# The regression that weighs the encodings has few features, and its penalties only keep it solvable.
+FEATURE_PENALTIES = dict.fromkeys(["title_total", "title_top", "title_bottom", "brand", "family", "price"], 0.1)
 
 # A term is assumed to have misled this many times before any product is counted.
 TERM_DOUBT = 2
@@ -40,22 +33,49 @@ _FOLD = f"int(pmod(xxhash64(product), {FOLDS}))"
 _EVERY_FOLD = f"explode(sequence(0, {FOLDS - 1}))"
 
 
-def _with_features(products: DataFrame, usual_log_price: float) -> DataFrame:
-    """Add `features`: the log list price, and which of the catalogue's commonest terms a product has."""
-    counts = products.selectExpr("explode(terms) AS term").groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    vocabulary = [row.term for row in commonest.collect()]
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_flags").transform(products)
-    price = f"coalesce(log_list_price - {double(usual_log_price)}, 0D) * {double(PRICE_FEATURE_SCALE)}"
-    assembler = VectorAssembler(inputCols=["term_flags", "price_feature"], outputCol="features")
-    return assembler.transform(derive(counted, price_feature=price))
+def _effects(terms: DataFrame, centres: str) -> DataFrame:
+    """Per term and fold of the product that has it: the term's `effects`, one for each fold that is predicted.
+
+    An effect is learned from neither the fold that is predicted nor the product's own.
+    """
+    sums = terms.groupBy("term", "fold").agg(*named(n="count(*)", labelled="count(label)", total="sum(label)"))
+    folds = sums.groupBy("term").agg(*named(folds="sort_array(collect_list(struct(fold, n, labelled, total)))"))
+    usable = "filter(folds, other -> other.labelled > 0 AND other.fold NOT IN (fold, predicted))"
+    excess = f"aggregate({usable}, 0D, (sum, other) -> sum + other.total - other.labelled * centre)"
+    penalty = f"if(startswith(term, 'family='), {double(FAMILY_PENALTY)}, {double(TERM_PENALTY)})"
+    weight = f"aggregate({usable}, {penalty}, (sum, other) -> sum + other.labelled)"
+    effects = named(effects=f"transform({centres}, (centre, predicted) -> {excess} / {weight})")
+    return folds.selectExpr("term", "folds", "inline(folds)").select("term", "fold", "n", *effects)
+
+
+def _encodings(products: DataFrame, centres: str) -> DataFrame:
+    """Per product and `predicted` fold: the effects of its title's terms, of its brand and of its family."""
+    terms = products.selectExpr("product", "fold", "label", "explode(terms) AS term")
+    matched = spread_join(terms, materialize(_effects(terms, centres)), ["term", "fold"], "product")
+    gathered = matched.groupBy("product").agg(*named(found="sort_array(collect_list(struct(term, effects)))"))
+
+    def effects_of(condition: str) -> str:
+        return f"transform(filter(found, own -> {condition}), own -> own.effects[predicted])"
+
+    title = effects_of("NOT contains(own.term, '=')")
+    return derive(gathered, predicted=_EVERY_FOLD).select(
+        "product",
+        "predicted",
+        *named(
+            title_total=f"aggregate({title}, 0D, (sum, effect) -> sum + effect)",
+            title_top=f"greatest(array_max({title}), 0D)",
+            title_bottom=f"least(array_min({title}), 0D)",
+            **{tag: f"""{effects_of(f"startswith(own.term, '{tag}=')")}[0]""" for tag in ("brand", "family")},
+        ),
+    )
 
 
 def predict_elasticities(catalog: DataFrame, estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """An elasticity for every listed product, learned from the reliable estimates of the others.
 
-    A ridge regression predicts ln(-elasticity) from title terms, brand, family and list price. On that
-    scale errors are about symmetric, so the prediction is a median rather than a mean pulled by outliers.
+    Every title term, brand and family is encoded by the shrunken mean of ln(-elasticity) over other products that
+    have it. The encodings are a table, so their number is not limited. A small regression per fold weighs them and
+    the list price. On the log scale errors are about symmetric, so the prediction is a median rather than a mean.
     """
     labels = reliable_only(estimates).select("product", *named(known_elasticity="elasticity"))
     tags = "array(concat('brand=', coalesce(brand, '')), concat('family=', coalesce(string(family_id), '')))"
@@ -71,28 +91,23 @@ def predict_elasticities(catalog: DataFrame, estimates: DataFrame, settings: Set
             ),
         )
     )
-    per_fold = ", ".join(f"count_if(label IS NOT NULL AND fold != {fold})" for fold in range(FOLDS))
-    total, training_sizes, usual_log_price = products.selectExpr(
+    per_fold = ", ".join(f"coalesce(avg(label) FILTER (WHERE fold != {fold}), 0D)" for fold in range(FOLDS))
+    total, centres, usual_log_price = products.selectExpr(
         "count(label)", f"array({per_fold})", "coalesce(avg(log_list_price), 0D)"
     ).first()
     if total < MIN_LABELS:
         return products.select("product", "known_elasticity", *named(predicted_elasticity="double(NULL)"))
-    featured = materialize(
-        _with_features(products, usual_log_price).select("product", "known_elasticity", "label", "fold", "features")
-    )
 
-    @inheritable_thread_target(catalog.sparkSession)
-    def predict_fold(fold: int) -> DataFrame:
-        held_out = featured.filter(f"fold = {fold}")
-        if not training_sizes[fold]:
-            return derive(held_out, prediction="0D")
-        learner = LinearRegression(solver="normal", standardization=False, regParam=TERM_PENALTY / training_sizes[fold])
-        return learner.fit(featured.filter(f"fold != {fold} AND label IS NOT NULL")).transform(held_out)
-
-    with ThreadPoolExecutor(FOLDS) as pool:
-        predicted = reduce(DataFrame.union, pool.map(predict_fold, range(FOLDS)))
-    guess = clamped("-exp(prediction)", double(settings.min_slope), double(settings.max_slope))
-    bounded = derive(predicted, guess=guess)
+    encoded = _encodings(products, f"array({', '.join(map(double, centres))})").join(products.drop("terms"), "product")
+    featured = materialize(derive(encoded, price=f"coalesce(log_list_price, {double(usual_log_price)})"))
+    variables = [*FEATURE_PENALTIES, "label"]
+    sums = named(**{f"{name}_mean": f"avg({name})" for name in variables}, **sums_of_products(variables))
+    training = featured.filter("label IS NOT NULL AND fold != predicted").groupBy("predicted").agg(*sums)
+    # One row per fold.
+    models = F.broadcast(ridge(training, ["label"], FEATURE_PENALTIES))
+    log_size = f"coalesce(label_mean + {prediction('label', list(FEATURE_PENALTIES), '{0} - {0}_mean')}, 0D)"
+    guess = clamped(f"-exp({log_size})", double(settings.min_slope), double(settings.max_slope))
+    bounded = derive(featured.filter("fold = predicted").join(models, "predicted", "left"), guess=guess)
     return bounded.select("product", "known_elasticity", *named(predicted_elasticity=rounded("guess", 4)))
 
 

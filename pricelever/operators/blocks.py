@@ -6,7 +6,6 @@ is `whole` in one block converges inside its task, vectorised with its neighbour
 span blocks take a job per pass, in which every block contributes its partial sums.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,8 +21,7 @@ from pricelever.functions.numbers import double
 from pricelever.operators.skew import hot_rows, spread_join
 from pricelever.workspace import materialize
 
-log = logging.getLogger(__name__)
-
+# A fit that has not settled by then is an error, never a result.
 MAX_PASSES = 300
 MAX_BROADCAST_GROUPS = 50_000
 
@@ -122,8 +120,7 @@ def _converge(iteration: Iteration, lengths: np.ndarray, values: np.ndarray) ->
         active, values, lengths = active[~done], values[:, np.repeat(~done, lengths)], lengths[~done]
         if not len(active):
             return state
-    log.warning("%d groups had not converged after %d passes", len(active), MAX_PASSES)
-    return state
+    raise ArithmeticError(f"{len(active)} groups had not converged after {MAX_PASSES} passes.")
 
 
 def _solve_whole(blocks: DataFrame, key: str, key_field: str, iteration: Iteration) -> DataFrame:
@@ -162,10 +159,8 @@ def _solve_split(blocks: DataFrame, key: str, key_field: str, iteration: Iterati
         finished.append(states.filter("done").drop("done"))
         active = states.filter("NOT done").drop("done")
         if not (count := active.count()):
-            break
-    else:
-        log.warning("%d large groups had not converged after %d passes", count, MAX_PASSES)
-    return reduce(DataFrame.union, finished, active)
+            return reduce(DataFrame.union, finished)
+    raise ArithmeticError(f"{count} groups had not converged after {MAX_PASSES} passes.")
 
 
 def solve(

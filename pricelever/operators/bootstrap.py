@@ -1,6 +1,10 @@
-"""Resampling intervals for slopes, which assume neither normal errors nor a large sample."""
+"""Resampling intervals for slopes, which assume neither normal errors nor a large sample.
 
-from collections.abc import Callable, Iterator
+Every resample is exactly n draws from a product's n rows. The rows are laid out in blocks of bounded size. Each
+block works out for itself, from the product's seed, how many of the n draws fall into it.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,90 +13,103 @@ from pyspark.sql import DataFrame
 from pricelever.functions.formulas import derive, named
 from pricelever.operators import blocks
 from pricelever.operators.estimation import fit, reliable_only
+from pricelever.operators.ordering import Fold, running_per
 from pricelever.operators.refits import distinct_points
+from pricelever.operators.skew import spread_join
 from pricelever.operators.tallies import statistics
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
+BLOCK_ROWS = 50_000
+BLOCKS_ADDED_AT_ONCE = 256
 MAX_DRAWS_IN_MEMORY = 1_000_000
 # Below this share of its raw sum of squares, the spread of a resample's prices is rounding noise.
 SINGLE_PRICE_SPREAD = 1e-13
 
 _SUMS = 5
-_BOUNDS_SCHEMA = "product STRING, bounds ARRAY<DOUBLE>"
-
 
-def _exact_weights(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
-    """How often each point occurs among n draws from a product's n rows, with one line per resample."""
-    rows = np.repeat(np.arange(len(copies)), copies.astype(int))
-    cells = random.choice(rows, (resamples, len(rows))) + len(copies) * np.arange(resamples)[:, None]
-    return np.bincount(cells.ravel(), minlength=resamples * len(copies)).reshape(resamples, -1)
 
+def draws_before(row: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """For each resample, how many of the n draws hit the rows before `row`.
 
-def _poisson_weights(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
-    """The same for one block of a large product. At that size independent draws are as good as exactly n."""
-    return random.poisson(copies, (resamples, len(copies)))
+    The rows are halved again and again, and each halving has a seed of its own, so all blocks see the same split.
+    """
+    low, high = 0, n
+    before, within = np.zeros(resamples, np.int64), np.full(resamples, n)
+    while low < row < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([seed, 0, low, high]).binomial(within, (middle - low) / (high - low))
+        if row < middle:
+            high, within = middle, lower
+        else:
+            low, before, within = middle, before + lower, within - lower
+    return before if row == low else before + within
 
 
-def _resampled_sums(batch: pa.RecordBatch, weights: Callable, resamples: int) -> np.ndarray:
-    """The sums of 1, x, y, x² and xy, indexed by sum, resample and block."""
-    lengths, points = blocks.unpack(batch)
-    sums = np.empty((_SUMS, resamples, len(lengths)))
-    for index, (block, seed) in enumerate(zip(np.hsplit(points, np.cumsum(lengths)[:-1]), batch["seed"], strict=True)):
-        copies, x, y = block[:, np.lexsort(block)]
-        terms, random = np.stack([np.ones_like(x), x, y, x * x, x * y]), np.random.default_rng(seed.as_py())
-        at_once = max(MAX_DRAWS_IN_MEMORY // int(copies.sum()), 1)
-        for start in range(0, resamples, at_once):
-            sums[:, start : start + at_once, index] = terms @ weights(random, copies, min(at_once, resamples - start)).T
-    return sums
+def _resampled_sums(points: np.ndarray, start: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """One block's part in the sums of 1, x, y, x² and xy, with a column per resample."""
+    copies, x, y = points[:, np.lexsort(points)]
+    draws = draws_before(start + int(copies.sum()), n, seed, resamples) - draws_before(start, n, seed, resamples)
+    terms, random = np.stack([np.ones_like(x), x, y, x * x, x * y]), np.random.default_rng([seed, 1, start])
+    portions = np.array_split(draws, -(-resamples * len(x) // MAX_DRAWS_IN_MEMORY))
+    return np.hstack([terms @ random.multinomial(portion, copies / copies.sum()).T for portion in portions])
 
 
 def _bounds(sums: np.ndarray, confidence: float) -> np.ndarray:
-    """The percentile interval of each product, over the resamples that drew more than one price."""
+    """The percentile interval over the resamples that drew more than one price."""
     draws, x, y, xx, xy = sums
     with np.errstate(all="ignore"):
         sxx = xx - x * x / draws
         slopes = np.where(sxx > SINGLE_PRICE_SPREAD * xx, (xy - x * y / draws) / sxx, np.nan)
-    last = np.maximum(np.isfinite(slopes).sum(axis=0) - 1, 0)
-    places = np.rint(np.outer([(1 - confidence) / 2, (1 + confidence) / 2], last)).astype(int)
-    return np.take_along_axis(np.sort(slopes, axis=0), places, axis=0)
+    last = max(np.isfinite(slopes).sum() - 1, 0)
+    return np.sort(slopes)[np.rint(last * np.array([1 - confidence, 1 + confidence]) / 2).astype(int)]
 
 
-def _added_up(partial: DataFrame) -> DataFrame:
-    """Each product's `sums` over all its blocks, element by element."""
-    elements = partial.selectExpr("product", "posexplode(sums) AS (position, element)")
-    totals = elements.groupBy("product", "position").agg(*named(total="sum(element)"))
-    return totals.groupBy("product").agg(*named(sums="sort_array(collect_list(struct(position, total))).total"))
+def _added_up(partial: DataFrame, most_blocks: int) -> DataFrame:
+    """Each product's `sums` over all its blocks, added in a fixed order so that no digit depends on the run."""
+    in_order = "sort_array(collect_list(struct(block, sums))).sums"
+    add = "(total, part) -> zip_with(total, part, (a, b) -> coalesce(a, 0D) + b)"
+    while most_blocks > 1:
+        grouped = partial.groupBy("product", *named(block=f"block DIV {BLOCKS_ADDED_AT_ONCE}"))
+        partial = grouped.agg(*named(sums=f"aggregate({in_order}, CAST(array() AS ARRAY<DOUBLE>), {add})"))
+        most_blocks = -(-most_blocks // BLOCKS_ADDED_AT_ONCE)
+    return partial
 
 
 def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 300, seed: int = 0) -> DataFrame:
     """The percentile interval of each reliable product's slope. Equal input gives equal output."""
 
-    def from_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = _bounds(_resampled_sums(batch, _exact_weights, resamples), settings.confidence)
-            yield pa.record_batch({"product": batch["product"], "bounds": blocks.to_lists(bounds)})
-
-    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _resampled_sums(batch, _poisson_weights, resamples).reshape(-1, len(batch))
-            yield pa.record_batch({"product": batch["product"], "sums": blocks.to_lists(sums)})
+            lengths, points = blocks.unpack(batch)
+            places = zip(np.hsplit(points, np.cumsum(lengths)[:-1]), batch.drop_columns("points").to_pylist(), strict=True)
+            sums = [_resampled_sums(own, at["start"], at["n"], at["seed"], resamples).ravel() for own, at in places]
+            yield batch.select(["product", "block"]).append_column("sums", blocks.to_lists(np.array(sums).T))
 
-    def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds = _bounds(blocks.from_lists(batch["sums"]).reshape(_SUMS, resamples, -1), settings.confidence)
-            # Single precision hides the order in which the blocks were added up.
-            yield pa.record_batch({"product": batch["product"], "bounds": blocks.to_lists(bounds.astype(np.float32))})
+            totals = blocks.from_lists(batch["sums"]).T.reshape(-1, _SUMS, resamples)
+            low, high = np.array([_bounds(sums, settings.confidence) for sums in totals]).T
+            yield pa.record_batch({"product": batch["product"], "boot_low": low, "boot_high": high})
 
     products = materialize(statistics(rows, ["product"], settings))
     lines = reliable_only(fit(products, settings)).select("product", "n", "elasticity", "min_price", "min_demand")
     # Any centre near the data keeps the sums accurate. This one does not depend on the order of the rows.
-    values = ["copies", "ln(price) - ln(min_price)", "ln(demand) - ln(min_demand)"]
-    packed = blocks.pack(distinct_points(rows), lines, "product", "price, demand", values, products)
-    block_seed = f"shiftrightunsigned(xxhash64(product, lane, block, {seed}), 1)"
-    found = derive(packed.whole, seed=block_seed).mapInArrow(from_points, _BOUNDS_SCHEMA)
-    if packed.split_groups:
-        partial = derive(packed.split, seed=block_seed).mapInArrow(block_sums, "product STRING, sums ARRAY<DOUBLE>")
-        found = found.union(_added_up(partial).mapInArrow(from_sums, _BOUNDS_SCHEMA))
-    ends = named(boot_low="bounds[0]", boot_high="bounds[1]")
-    return lines.join(found, "product").select("product", "n", "elasticity", *ends)
+    point = "struct(double(copies), ln(price) - ln(min_price), ln(demand) - ln(min_demand))"
+    packed = derive(
+        spread_join(distinct_points(rows), lines, ["product"], "price, demand", sizes=products)
+        .groupBy("product", "n", *named(block=f"pmod(xxhash64(demand, price), ceil(n / {BLOCK_ROWS}))"))
+        .agg(*named(size="sum(copies)", points=f"collect_list({point})")),
+        seed=f"shiftrightunsigned(xxhash64(product, {seed}), 1)",
+    )
+    most_blocks = lines.selectExpr(f"coalesce(ceil(max(n) / {BLOCK_ROWS}), 1)").first()[0]
+    packed = materialize(packed) if most_blocks > 1 else packed
+
+    # The sums of a product's only block need not leave their task.
+    schema = "product STRING, boot_low DOUBLE, boot_high DOUBLE"
+    found = derive(packed.filter("size = n"), start="0L").mapInArrow(lambda batches: conclude(resample(batches)), schema)
+    if most_blocks > 1:
+        placed = running_per(packed.filter("size < n"), ["product"], ["block"], reach=Fold("sum", "size"))
+        parts = derive(placed, start="reach - size").mapInArrow(resample, "product STRING, block LONG, sums ARRAY<DOUBLE>")
+        found = found.union(_added_up(parts, most_blocks).mapInArrow(conclude, schema))
+    return lines.join(found, "product").select("product", "n", "elasticity", "boot_low", "boot_high")

@@ -15,9 +15,6 @@ from pricelever.operators.scenarios import OUTCOME_COLUMNS, score_default_change
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
-MAX_BUDGET_PASSES = 5
-NEGLIGIBLE_BUDGET_SHARE = 0.005
-
 
 def winners(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All reliable products, ranked by the share of revenue that the default discount adds."""
@@ -84,22 +81,20 @@ def _gain(points: str) -> str:
 
 
 def _affordable(steps: DataFrame, order: Order, budget: float) -> list[DataFrame]:
-    """Take sliced steps in order while they fit, then go on with those that fit what is left.
+    """Take sliced steps in order while they fit, then go on with those that fit what is left, until none does.
 
     A product's deeper steps cost more, so skipping one step skips all that depend on it.
     """
     taken, left = [], budget
-    for _ in range(MAX_BUDGET_PASSES):
+    while True:
         small_enough = steps.filter(f"added_spend <= {double(left)}")
         running = materialize(accumulate(small_enough, [], order, spent=Fold("sum", "added_spend")))
         fits = f"spent <= {double(left)}"
+        spent = running.filter(fits).selectExpr("max(spent)").first()[0]
+        if spent is None:
+            return taken
         taken.append(running.filter(fits).drop("spent"))
-        steps = running.filter(f"NOT {fits}").drop("spent")
-        spent = running.filter(fits).selectExpr("coalesce(max(spent), 0D)").first()[0]
-        left -= spent
-        if not spent or left <= NEGLIGIBLE_BUDGET_SHARE * budget:
-            break
-    return taken
+        steps, left = running.filter(f"NOT {fits}").drop("spent"), left - spent
 
 
 def allocate_budget(estimates: DataFrame, share: float, settings: Settings = DEFAULTS) -> DataFrame:

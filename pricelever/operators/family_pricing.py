@@ -5,123 +5,123 @@ the family's `spillover` h. With r the price ratios, the family's margin is then
 
     exp(h S) * U,  where  S = sum of ln r  and  U = sum of (margin of the product alone at r) / r^h.
 
-Only these two totals matter, so neither pairs nor combinations of products need to be listed. An ordinary
-family is solved exactly, member by member, keeping the plans that no other beats in both totals.
-
-A large family is spread over tasks instead. If every product maximises its term of U plus a premium
-times ln r, and that premium equals h U, no other plan earns more; so one number is searched for. Where
-the price grid allows no exact match, the best plan met falls short by a share of the order of h squared.
+Only these two totals matter, so neither pairs nor combinations of products need to be listed. Let every product
+maximise its term of U plus a premium times ln r. As the premium rises, the products step up their prices one at a
+time. Running totals over all steps, in order of premium, price every such plan, and the best is taken.
+
+That is the optimum for a family that cannot make a profit. For any other, the sweep also bounds what a better plan
+could still earn, and so names the few members whose price is in doubt. These are searched exactly. The bound falls
+with the square of the family's size, so a very large family has no such members. The result is within `TOLERANCE`
+of the best margin at every size.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricelever.functions.formulas import derive, named
-from pricelever.functions.numbers import clamped
-from pricelever.functions.response import best_points, margin, points_ratio
-from pricelever.operators import blocks
+from pricelever.functions.formulas import derive, named, once
+from pricelever.functions.numbers import clamped, double
+from pricelever.functions.response import best_points, margin, points_ratio, price_grid
 from pricelever.operators.margins import with_current_cost
+from pricelever.operators.ordering import Fold, running_per
 from pricelever.operators.skew import spread_join
 from pricelever.operators.substitutes import family_cross_elasticities
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
-LARGE_FAMILY = 40
-PREMIUM_TOLERANCE = 1e-4
+TOLERANCE = 1e-7
+# Plans can only be compared while their totals stay finite.
 LARGEST_MARGIN = 1e250
 
-_OFFER_VALUES = ("avg_price", "unit_cost", "avg_demand", "elasticity", "spillover")
-
-
-def _shares(ratios: np.ndarray, product: Sequence[np.ndarray]) -> np.ndarray:
-    """Each product's term of U at each of the `ratios`, from its `_OFFER_VALUES`."""
-    price, cost, demand, elasticity, spillover = (values[:, None] for values in product)
-    shares = (price * ratios - cost) * demand * ratios ** (elasticity - spillover)
-    # Plans can only be compared while their totals stay finite.
-    return np.clip(np.nan_to_num(shares), -LARGEST_MARGIN, LARGEST_MARGIN)
-
 
 def _share(points: str) -> str:
-    """A product's term of U, as a formula."""
+    """A product's term of U."""
     return f"({margin(points_ratio(points))} / pow({points_ratio(points)}, spillover))"
 
 
-def _best_choices(shares: np.ndarray, log_ratios: np.ndarray, spillover: float) -> np.ndarray:
-    """The position on the grid for each member of one family."""
-    # A family that cannot avoid a loss is better off the less it sells.
-    wanted = log_ratios if shares.max(axis=1).sum() >= 0 else -log_ratios
-    totals, levels, choices = np.zeros(1), np.zeros(1), np.zeros((1, 0), dtype=int)
-    for options in shares:
-        totals, levels = np.add.outer(totals, options).ravel(), np.add.outer(levels, wanted).ravel()
-        order = np.lexsort((-totals, -levels))
-        unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) > 0]
-        totals, levels = totals[unbeaten], levels[unbeaten]
-        choices = np.column_stack([choices[unbeaten // len(options)], unbeaten % len(options)])
-    return choices[np.argmax(np.exp(spillover * log_ratios[choices].sum(axis=1)) * totals)]
-
-
-def _solve_ordinary(offers: DataFrame, settings: Settings) -> DataFrame:
-    grid = np.array(settings.grid_points, dtype=np.int32)
-    ratios = 1 + grid / 100
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-            values = [members[name].to_numpy() for name in _OFFER_VALUES]
-            ends = np.cumsum(batch["members"].value_lengths().to_numpy())
-            families = zip(np.split(_shares(ratios, values), ends[:-1]), values[-1][ends - 1], strict=True)
-            choices = np.concatenate([_best_choices(shares, np.log(ratios), h) for shares, h in families])
-            yield members.append_column("change_points", pa.array(grid[choices]))
-
-    families = offers.groupBy("group").agg(*named(members=f"collect_list(struct({', '.join(offers.columns)}))"))
-    return families.mapInArrow(choose, f"{offers.schema.toNullable().toDDL()}, change_points INT")
-
-
-def _plan_terms(ratios: np.ndarray, state: np.ndarray, *product: np.ndarray) -> list[np.ndarray]:
-    """Each product's part in the family's size, h, U and S when it answers the premium on trial."""
-    shares = _shares(ratios, product)
-    choice = (shares + state[0][:, None] * np.log(ratios)).argmax(axis=1)
-    return [np.ones(len(choice)), product[-1], shares[np.arange(len(choice)), choice], np.log(ratios[choice])]
-
-
-def _plan_update(state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Narrow the bracket. As h U falls with the premium, the match lies between the two."""
-    premium, low, high, best_premium, best_margin = state
-    count, spillovers, total, log_ratios = sums
-    spillover = spillovers / count
-    earned, implied = np.exp(spillover * log_ratios) * total, spillover * total
-    low, high = np.maximum(low, np.minimum(premium, implied)), np.minimum(high, np.maximum(premium, implied))
-    best = np.where(earned > best_margin, [premium, earned], [best_premium, best_margin])
-    return np.stack([(low + high) / 2, low, high, *best]), ~(high - low > PREMIUM_TOLERANCE * np.abs(implied))
-
-
-def _solve_large(offers: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
-    ratios = 1 + np.array(sorted(settings.grid_points, key=abs)) / 100
-    start = {"premium": 0.0, "low": -np.inf, "high": np.inf, "best_premium": 0.0, "best_margin": -np.inf}
-    iteration = blocks.Iteration(start, partial(_plan_terms, ratios), _plan_update)
-    premiums = materialize(blocks.solve(iteration, offers, sizes, "group", "product", _OFFER_VALUES))
-    answer = best_points(f"{_share('points')} + best_premium * ln({points_ratio('points')})", settings)
-    return spread_join(offers, premiums, ["group"], "product").select(*offers.columns, *named(change_points=answer))
-
-
-def optimize(offers: DataFrame, settings: Settings = DEFAULTS, large_above: int = LARGE_FAMILY) -> DataFrame:
+def _with_ladders(offers: DataFrame, settings: Settings) -> DataFrame:
+    """Add a product's `options`, and the `ladder` of those that it takes from some `premium` until `left_at`."""
+    share = clamped(f"nanvl({_share('points')}, 0D)", double(-LARGEST_MARGIN), double(LARGEST_MARGIN))
+    option = f"named_struct('points', points, 'share', {share}, 'level', ln({points_ratio('points')}))"
+    ties = "transform(filter(options, b -> b.points {} a.points), b -> (b.share - a.share) / (a.level - b.level))"
+    rung = f"""named_struct(
+        'premium', coalesce(array_max({ties.format("<")}), double('-inf')),
+        'left_at', coalesce(array_min({ties.format(">")}), double('inf')),
+        'points', a.points, 'share', a.share, 'level', a.level)"""
+    listed = derive(offers, options=once(f"transform({price_grid(settings)}, points -> {option})"))
+    return derive(listed, ladder=f"filter(transform(options, a -> {rung}), a -> a.premium < a.left_at)")
+
+
+def _best_plans(laddered: DataFrame) -> DataFrame:
+    """Each group's `n` and the `last_step` of its best plan. A product's first step is the one onto its ladder."""
+    rungs = laddered.selectExpr("group", "product", "spillover", "ladder", "posexplode(ladder) AS (height, rung)")
+    rises = {name: f"rung.{name} - coalesce(get(ladder, height - 1).{name}, 0D)" for name in ("share", "level")}
+    steps = rungs.select("group", "product", "spillover", "height", "rung.premium", *named(**rises))
+    totals = {"members": Fold("sum", "int(height = 0)"), "u": Fold("sum", "share"), "s": Fold("sum", "level")}
+    plans = running_per(steps, ["group"], ["premium", "product", "height"], **totals)
+    best = "max(struct(members, exp(spillover * s) * u, struct(premium, product, height) AS step)).step"
+    return plans.groupBy("group").agg(*named(n="max(members)", last_step=best))
+
+
+def _search(total: float, spillover: float, members: list[dict]) -> Iterator[dict]:
+    """The best of all combinations of the members' `moves`, keeping only those that no other beats in both totals."""
+    totals, levels, trail = np.array([total]), np.zeros(1), []
+    for member in members:
+        totals = np.add.outer(totals, [move["share"] for move in member["moves"]]).ravel()
+        levels = np.add.outer(levels, [move["level"] for move in member["moves"]]).ravel()
+        order = np.lexsort((-totals, -levels.round(10)))
+        trail.append(order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) > 0])
+        totals, levels = totals[trail[-1]], levels[trail[-1]]
+    plan = np.argmax(np.exp(spillover * levels) * totals)
+    for member, unbeaten in zip(reversed(members), reversed(trail), strict=True):
+        plan, move = divmod(unbeaten[plan], len(member["moves"]))
+        yield {"product": member["product"], "revised_points": member["moves"][move]["points"]}
+
+
+def _search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([choice for family in batch.to_pylist() for choice in _search(**family)])
+
+
+def _revisions(swept: DataFrame) -> DataFrame:
+    """The `revised_points` of the members whose `rung` a better plan might not share.
+
+    At the family's premium, every move away from a rung costs something. A better plan's moves cost at most `slack`.
+    """
+    ends = named(low="max(rung.premium)", high="min(rung.left_at)")
+    groups = swept.groupBy("group").agg(*named(n="count(*)", h="max(spillover)", total="sum(rung.share)"), *ends)
+    bounded = derive(
+        groups.filter("h > 0 AND total > 0"),
+        premium=clamped("h * total", "low", "high"),
+        mismatch="try_divide(premium, h * total)",
+        slack="total * (1 - mismatch + mismatch * ln(mismatch))",
+    )
+    improvable = materialize(bounded.filter(f"slack > {double(TOLERANCE)} * total"))
+    move = "named_struct('points', a.points, 'share', a.share - rung.share, 'level', a.level - rung.level)"
+    moves = f"filter(transform(options, a -> {move}), move -> move.share + premium * move.level >= -slack)"
+    doubtful = derive(spread_join(swept, improvable, ["group"], "product"), moves=moves).filter("size(moves) > 1")
+    members = named(members="sort_array(collect_list(struct(product, moves)))")
+    families = doubtful.groupBy("group", "total", "spillover").agg(*members).drop("group")
+    return families.mapInArrow(_search_all, "product STRING, revised_points BIGINT")
+
+
+def optimize(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add `change_points` and `new_margin` to costed estimates with a `group` and its `spillover`.
 
     `standalone_points` is what each product would choose alone, and `standalone_margin` what it would
     earn if all its group did so.
     """
-    offers = materialize(offers)
-    sizes = offers.groupBy("group").agg(*named(n="count(*)"))
-    large = materialize(sizes.filter(f"n > {large_above}"))
-    chosen = _solve_ordinary(offers.join(large, "group", "left_anti"), settings)
-    if not large.isEmpty():
-        chosen = chosen.unionByName(_solve_large(offers, large, settings))
-
-    planned = materialize(derive(chosen, standalone_points=best_points(margin(points_ratio("points")), settings)))
+    laddered = materialize(_with_ladders(offers, settings))
+    climbed = "filter(ladder, (rung, height) -> struct(rung.premium, product, height AS height) <= last_step)"
+    placed = spread_join(laddered, materialize(_best_plans(laddered)), ["group"], "product")
+    swept = materialize(placed.select(*offers.columns, "options", *named(rung=f"element_at({climbed}, -1)")))
+    choices = named(
+        standalone_points=best_points(margin(points_ratio("points")), settings),
+        change_points="if(spillover = 0, standalone_points, coalesce(int(revised_points), rung.points))",
+    )
+    planned = materialize(swept.join(_revisions(swept), "product", "left").select(*offers.columns, *choices))
     plans = {"new_margin": "change_points", "standalone_margin": "standalone_points"}
     lifts = {f"{points}_lift": f"exp(sum(spillover * ln({points_ratio(points)})))" for points in plans.values()}
     families = materialize(planned.groupBy("group").agg(*named(n="count(*)", **lifts)))

@@ -91,6 +91,14 @@ def test_a_step_that_does_not_fit_leaves_the_budget_to_others(spark):
     assert_same_rows(plan.select("product", "discount_points"), [("giant", 0), ("small", 50)])
 
 
+def test_the_budget_is_spent_until_no_step_fits(spark):
+    rows = [{"product": f"{n:02}", "elasticity": -9 + n / 2, "avg_demand": 1e7 / 3**n} for n in range(14)]
+    plan = discounts.allocate_budget(estimates(spark, rows), 0.05).toPandas().sort_values("product")
+    deeper, slopes = plan["discount_points"] / 100 + 0.05, np.array([row["elasticity"] for row in rows])
+    next_steps = (plan["base_revenue"] * deeper * (1 - deeper) ** slopes - plan["spend"])[plan["discount_points"] < 50]
+    assert 0 <= 0.05 * plan["base_revenue"].sum() - plan["spend"].sum() < next_steps.min()
+
+
 def test_products_without_revenue_get_no_discount(spark):
     stored = estimates(spark, [{"product": "free", "elasticity": -3.0, "avg_price": 0.0}])
     assert_same_rows(discounts.allocate_budget(stored, 0.05), [("free", 0.0, 0, 0.0, 0.0)])
@@ -115,10 +123,10 @@ def random_families(sizes):
             yield f"{group}/{member}", str(group), price, price * chance.uniform(0.3, 0.95), 10.0, slope, spillover
 
 
-def optimized(spark, rows, **options):
+def optimized(spark, rows):
     measures = "avg_price DOUBLE, unit_cost DOUBLE, avg_demand DOUBLE, elasticity DOUBLE, spillover DOUBLE"
     offers = frame(spark, rows, f"product STRING, group STRING, {measures}")
-    return family_pricing.optimize(offers, **options).toPandas()
+    return family_pricing.optimize(offers).toPandas()
 
 
 def test_family_prices_match_an_exhaustive_search(spark):
@@ -137,11 +145,31 @@ def test_margins_that_overflow_do_not_stall_a_family(spark):
     assert len(optimized(spark, rows)) == 21
 
 
+def best_family_margin(family):
+    """The exact optimum, member by member, keeping the plans that no other beats in both margin and price level."""
+    ratios, spillover = 1 + np.arange(-50, 25, 5) / 100, family["spillover"].iloc[0]
+    best = -math.inf
+    for direction in (1, -1):
+        totals, levels = np.zeros(1), np.zeros(1)
+        for member in family.itertuples():
+            margins_alone = (member.avg_price * ratios - member.unit_cost) * member.avg_demand * ratios**member.elasticity
+            totals = np.add.outer(totals, margins_alone / ratios**spillover).ravel()
+            levels = np.add.outer(levels, np.log(ratios)).ravel()
+            order = np.lexsort((-totals, -direction * levels))
+            unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) > 0]
+            totals, levels = totals[unbeaten], levels[unbeaten]
+        best = max(best, (np.exp(spillover * levels) * totals).max())
+        if best > 0:
+            break
+    return best
+
+
 @pytest.mark.usefixtures("both_paths")
-def test_the_search_for_large_families_all_but_reaches_the_exact_optimum(spark):
-    rows = list(random_families([60, 45, 3]))
-    searched, exact = (optimized(spark, rows, large_above=size).groupby("group")["new_margin"] for size in (40, 99))
-    assert searched.sum().to_dict() == pytest.approx(exact.sum().to_dict(), rel=1e-5)
+def test_families_of_any_size_reach_the_exact_optimum(spark):
+    rows = list(random_families([60, 45, 41, 40, 3]))
+    at_a_loss = [(f"dear {row[0]}", "loss", row[2], 2 * row[2], *row[4:]) for row in rows if row[1] == "4"]
+    for _, family in optimized(spark, rows + at_a_loss).groupby("group"):
+        assert family["new_margin"].sum() == pytest.approx(best_family_margin(family), rel=family_pricing.TOLERANCE)
 
 
 def test_a_planted_response_to_the_rest_of_the_family_is_recovered(spark, tmp_path):
