@@ -26,6 +26,8 @@ ESTIMATE_FIELDS = {
     "reliable": "BOOLEAN",
 }
 ESTIMATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {"product": "STRING", **ESTIMATE_FIELDS}.items())
+# Stored with an estimate, to tell a price that has been seen from one that would be a guess.
+PRICE_RANGE_FIELDS = {"min_price": "DOUBLE", "max_price": "DOUBLE"}
 LINE_COLUMNS = ("n", "elasticity", "ci_low", "ci_high", "r2", "reliable")
 
 PRICE_VARIES = "(ln(max_price) > ln(min_price))"

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named
-from pricelever.operators.estimation import ESTIMATE_FIELDS, estimate
+from pricelever.operators.estimation import ESTIMATE_FIELDS, PRICE_RANGE_FIELDS
 from pricelever.operators.ordering import first_per
-from pricelever.operators.skew import narrowed_if_few
-from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
 
 CORRECTED_COLUMNS = ("product", "category", "price", "demand")
@@ -21,20 +19,18 @@ def invalid(fixes: DataFrame) -> DataFrame:
 
 
 def winning(fixes: DataFrame) -> DataFrame:
-    """The last valid `fix` issued for each `obs_id`. It is stored, because several joins read it."""
-    latest = first_per(fixes.filter(_IS_VALID), ["obs_id"], [F.desc("issued_at"), F.desc("fix_id")])
-    fix = f"struct(fix_id, fix_kind, {', '.join(CORRECTED_COLUMNS)})"
-    return materialize(latest.select("obs_id", *named(fix=fix)))
+    """The last valid fix issued for each `obs_id`."""
+    return first_per(fixes.filter(_IS_VALID), ["obs_id"], [F.desc("issued_at"), F.desc("fix_id")])
 
 
-def apply(panel: DataFrame, winners: DataFrame) -> DataFrame:
-    """The panel after updates, deletions and additions, with the `fix_id` behind each corrected row.
+def apply(panel: DataFrame, stored_winners: DataFrame) -> DataFrame:
+    """The panel after the `winning` updates, deletions and additions, with the `fix_id` behind each corrected row.
 
     A full outer join would always shuffle the panel. These one-sided joins leave it in place whenever
     Spark finds the fixes small enough to broadcast.
     """
-    if "fix_id" not in panel.columns:
-        panel = derive(panel, fix_id="bigint(NULL)")
+    winners = stored_winners.select("obs_id", F.struct("fix_id", "fix_kind", *CORRECTED_COLUMNS).alias("fix"))
+    panel = derive(panel, fix_id="bigint(NULL)")
     replaced = {name: F.expr(f"nvl2(fix, fix.{name}, {name})") for name in (*CORRECTED_COLUMNS, "fix_id")}
     kept = panel.join(winners, "obs_id", "left").filter("NOT fix.fix_kind <=> 'delete'")
 
@@ -44,21 +40,10 @@ def apply(panel: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.withColumns(replaced).drop("fix").unionByName(added, allowMissingColumns=True)
 
 
-def touched_products(panel: DataFrame, winners: DataFrame) -> DataFrame:
-    """The products that lose or gain a row. A fix that changes a title touches two."""
-    losing = panel.join(winners, "obs_id", "left_semi").select("product")
-    return losing.union(winners.select("fix.product")).filter("product IS NOT NULL").distinct()
-
-
-def estimate_changes(
-    estimates: DataFrame, panel: DataFrame, winners: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The `old` and `new` estimate of each product that the fixes touch, where the two differ."""
-    touched = materialize(touched_products(panel, winners))
-    refitted = estimate(narrowed_if_few(apply(panel, winners), touched), settings)
-    record = F.struct(*ESTIMATE_FIELDS)
-    old = estimates.join(touched, "product", "left_semi").select("product", record.alias("old"))
-    new = refitted.join(touched, "product", "left_semi").select("product", record.alias("new"))
+def estimate_changes(stored: DataFrame, refitted: DataFrame) -> DataFrame:
+    """The `old` and `new` estimate and price range of each product for which the two differ."""
+    record = F.struct(*ESTIMATE_FIELDS, *PRICE_RANGE_FIELDS)
+    old, new = stored.select("product", record.alias("old")), refitted.select("product", record.alias("new"))
     return materialize(old.join(new, "product", "full").filter("NOT old <=> new"))
 
 
@@ -69,9 +54,10 @@ def with_changes(estimates: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:
-    """The kind of each change and the main figures on both sides of it."""
+    """The kind of each change to an estimate, and the main figures on both sides of it."""
     kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     figures = {
         f"{side}_{name}": f"{side}.{name}" for name in ("n", "elasticity", "reliable") for side in ("old", "new")
     }
-    return changes.select("product", *named(change_kind=kind, **figures))
+    unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in ESTIMATE_FIELDS)
+    return changes.filter(f"NOT ({unchanged})").select("product", *named(change_kind=kind, **figures))

@@ -11,7 +11,9 @@ from pricelever.functions import response
 from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import double, is_finite, rounded
 from pricelever.operators.estimation import reliable_only
+from pricelever.operators.skew import spread_join
 from pricelever.settings import DEFAULTS, Settings
+from pricelever.workspace import materialize
 
 OUTCOME_COLUMNS = ("new_price", "demand_change_pct", "revenue_change_pct")
 SCORE_COLUMNS = ("elasticity", "classification", *OUTCOME_COLUMNS)
@@ -67,8 +69,13 @@ def with_default_change(requests: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def answer(requests: DataFrame, estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """An answer to every request, with a `status` that says whether it could be scored."""
-    scored = with_outcome(with_default_change(requests, settings).join(estimates, "product", "left"))
+    """An answer to every request, with a `status` that says whether it could be scored.
+
+    A much-requested product is split here, because Spark switches adaptive execution off in a stateful stream.
+    """
+    requests = materialize(with_default_change(requests, settings))
+    sizes = materialize(requests.groupBy("product").agg(*named(n="count(*)")))
+    scored = with_outcome(spread_join(requests, estimates, ["product"], "request_id", "left", sizes))
     status = """CASE
         WHEN elasticity IS NULL THEN 'unknown_product' WHEN new_price IS NULL THEN 'bad_change' ELSE 'scored'
     END"""

@@ -2,23 +2,30 @@
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelever.functions.dates import quarter_of
+from pricelever.functions.formulas import derive, named
 from pricelever.operators import cards, catalogue, cleaning, estimation, panels, validation
 from pricelever.operators.tallies import tally
-from pricelever.plans.inputs import clean_rows, current_estimates, observations, open_release
+from pricelever.plans.inputs import clean_rows, current_estimates, open_release
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts
-from pricelever.sources.fingerprints import source_digest
-from pricelever.sources.release import Release
+from pricelever.sources.fingerprints import combined_digests, file_digests, source_digest
+from pricelever.sources.release import Release, Releases
 from pricelever.sources.tables import read_table, table_path, write_table
 from pricelever.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+RELEASE_LOG_SCHEMA = """quarter_start DATE, is_current BOOLEAN, n_files BIGINT, n_rejected BIGINT, n_estimates BIGINT,
+    reliable_products BIGINT, median_reliable_elasticity DOUBLE, most_elastic_product STRING, data_sha256 STRING"""
+
 
 @dataclass(frozen=True)
 class FitReport:
@@ -32,19 +39,13 @@ class FitReport:
     reliable_products: int
 
 
-def publish(release: Release, estimates: DataFrame, provenance: cards.Provenance, settings: Settings) -> DataFrame:
-    """Store estimates, then the summary and the model card of what was stored, and return that."""
-    stored, summary = release.save(estimates)
-    release.save_card(cards.assemble(stored, summary, provenance, settings))
-    return stored
-
-
-def _tally_records(records: DataFrame, settings: Settings) -> DataFrame:
+def _tally_records(records: DataFrame, settings: Settings, keys: Sequence[str] = ()) -> DataFrame:
     """Tallies of the clean records. The same pass counts the rest, under no product and by their fate."""
     stand_ins = {"product": "NULL", "category": "coalesce(outcome, status)", "price": "1D", "demand": "1D"}
     usable = f"outcome = 'accepted' AND {cleaning.IS_CLEAN}"
     masked = [f"if({usable}, {name}, {stand_in}) AS {name}" for name, stand_in in stand_ins.items()]
-    return materialize(tally(cleaning.coerce_numeric(records).selectExpr(*masked), ["product", "category"], settings))
+    rows = cleaning.coerce_numeric(records).selectExpr(*keys, *masked)
+    return materialize(tally(rows, [*keys, "product", "category"], settings))
 
 
 def fit_extracts(
@@ -55,14 +56,14 @@ def fit_extracts(
     columns: Columns = STANDARD_COLUMNS,
     dataset: str | None = None,
 ) -> FitReport:
-    """Fit the CSV extracts in `input_dir` and publish the release in `output_dir`.
+    """Fit the CSV extracts in `input_dir` and publish a release in `output_dir`.
 
-    A rerun replaces the whole release, so a run that stopped halfway needs no cleaning up.
+    It takes the place of the previous release only once it is whole, so a stop halfway does no harm.
     """
     tallies = _tally_records(extracts.read_extracts(spark, input_dir, columns), settings)
     estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
     provenance = cards.Provenance(dataset or input_dir, source_digest(spark, input_dir))
-    stored = publish(Release(spark, output_dir), estimates, provenance, settings)
+    stored = Releases(spark, output_dir).publish(estimates, provenance, settings).estimates()
 
     fates = Counter(dict(tallies.groupBy(F.expr("nvl2(product, 'accepted', category)")).sum("n").collect()))
     fitted = stored.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(reliable)").first()
@@ -76,9 +77,67 @@ def fit_from_csv_files(
 ) -> DataFrame:
     """Replay the archived CSV extracts through the whole batch fit and return the stored estimates."""
     folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"))
-    release = Release.at(spark, output_dir)
-    fit_extracts(spark, folder, release.folder, settings, dataset="observation_files")
-    return release.estimates(with_version=True)
+    releases = Releases.at(spark, output_dir)
+    fit_extracts(spark, folder, releases.folder, settings, dataset="observation_files")
+    return releases.history()[-1].estimates("schema_version")
+
+
+def _describe(release: Release, quarter: str) -> DataFrame:
+    """One row from each stored part of a release, each with the figures that it holds."""
+    parts = [
+        release.inputs().agg(*named(n_files="count(*)", n_rejected="count_if(status != 'ok')")),
+        release.estimates().agg(*named(n_estimates="count(*)")),
+        release.summary().select("reliable_products", "median_reliable_elasticity"),
+        cards.parse(release.card()).select(*named(most_elastic_product="get(most_elastic, 0).product"), "data_sha256"),
+    ]
+    together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    return together.agg(*named(quarter_start=f"DATE '{quarter}'", **{name: f"max({name})" for name in together.columns}))
+
+
+def publish_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish a release of all extracts delivered by the end of each quarter, and describe each as read back.
+
+    Every file is parsed once, however many releases it is in. A release is known by its quarter and the digest
+    of its files, so a rerun publishes only those that are missing or have gained a file. Its table `inputs` lists
+    the files with their status.
+    """
+    releases = Releases.at(spark, output_dir)
+    stem = f"concat_ws('.', file_id, {quarter_of('delivered_at')})"
+    folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"), stem)
+    delivery = "split_part(file, '.', -2)"
+    digests = materialize(derive(file_digests(spark, folder).withColumnRenamed("path", "file"), delivery=delivery))
+    quarters = sorted(row.delivery for row in digests.select("delivery").distinct().collect())
+    if not quarters:
+        return spark.createDataFrame([], RELEASE_LOG_SCHEMA)
+
+    members = digests.withColumn("quarter", F.explode(F.lit(quarters))).filter("delivery <= quarter")
+    digest_of = dict(combined_digests(members, ["quarter"]).collect())
+    published = {release.label: release for release in releases.history()}
+    labels = {quarter: f"{quarter}.{digest_of[quarter][:16]}" for quarter in quarters}
+    if pending := [quarter for quarter in quarters if labels[quarter] not in published]:
+        records = derive(extracts.read_extracts(spark, folder), delivery=delivery, refused="if(status = 'ok', '', file)")
+        tallies = _tally_records(records, settings, ["delivery", "refused"])
+        refusals = tallies.filter("refused != ''").select(*named(file="refused", status="category"))
+        listed = digests.join(refusals, "file", "left").fillna({"status": "ok"})
+        inputs = materialize(listed.withColumn("file", F.substring_index("file", "/", -1)).hint("rebalance"))
+        log.info("Extracts by status: %s", dict(inputs.groupBy("status").count().collect()))
+        for quarter in pending:
+            so_far = F.col("delivery") <= quarter
+            fits = estimation.fit_tallies(tallies.filter(so_far).filter("product IS NOT NULL"), settings)
+            provenance = cards.Provenance("observation_files", digest_of[quarter])
+            published[labels[quarter]] = releases.publish(fits, provenance, settings, labels[quarter], inputs.filter(so_far))
+
+    current, rows = releases.newest(), []
+    for quarter, label in labels.items():
+        release = published[label].check_version().check_agreement()
+        rows.append(_describe(release, quarter).first().asDict() | {"is_current": release == current})
+    return spark.createDataFrame(rows, RELEASE_LOG_SCHEMA)
+
+
+def _panel_digest(spark: SparkSession, data_dir: str) -> str:
+    return source_digest(spark, table_path(data_dir, "price_observations"))
 
 
 def estimate_elasticities(
@@ -88,18 +147,27 @@ def estimate_elasticities(
     settings: Settings = DEFAULTS,
     columns: Columns = STANDARD_COLUMNS,
 ) -> DataFrame:
-    """Fit every product's demand line, with interval, baseline and trust flags, and store the result."""
+    """Fit every product's demand line, with interval, baseline and trust flags, and store the result.
+
+    In `output_dir` the estimates are published with their summary and model card, as its next release.
+    """
     # The table is read as it is, because its columns may have any names and types.
     raw = cleaning.with_standard_names(spark.read.parquet(table_path(data_dir, "price_observations")), columns)
-    return Release.at(spark, output_dir).save_estimates(estimation.estimate(raw, settings))
+    fits = estimation.fit_rows(cleaning.clean(raw), settings)
+    if not output_dir:
+        return Release.draft(spark).save("estimates", fits).estimates()
+    provenance = cards.Provenance("price_observations", _panel_digest(spark, data_dir))
+    return Releases(spark, output_dir).publish(fits, provenance, settings).estimates()
 
 
 def catalogue_summary(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store how many products are fitted, well fit and reliable, and how elastic they are."""
-    summary = catalogue.summarize(current_estimates(spark, data_dir, release_dir, settings))
-    return Release.at(spark, release_dir).save_summary(summary)
+    """How many products are fitted, well fit and reliable, and how elastic they are, as stored."""
+    if release_dir:
+        return Releases(spark, release_dir).current().summary()
+    summary = catalogue.summarize(current_estimates(spark, data_dir, None, settings))
+    return Release.draft(spark).save("summary", summary).summary()
 
 
 def publish_model_card(
@@ -111,10 +179,9 @@ def publish_model_card(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish a release of the panel and return the two ranked lists of its model card as read back."""
-    release = Release.at(spark, output_dir)
-    digest = source_digest(spark, table_path(data_dir, "price_observations"))
-    estimates = estimation.estimate(observations(spark, data_dir), settings)
-    publish(release, estimates, cards.Provenance(dataset, digest, problem), settings)
+    fits = estimation.fit_rows(clean_rows(spark, data_dir), settings)
+    provenance = cards.Provenance(dataset, _panel_digest(spark, data_dir), problem)
+    release = Releases.at(spark, output_dir).publish(fits, provenance, settings)
     return cards.rankings(release.card()).drop("card_id")
 
 
@@ -122,10 +189,12 @@ def validate_release(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check a release's stored estimates and summary against the four release rules."""
-    release, estimates = open_release(spark, data_dir, release_dir, settings)
-    if not release_dir:
-        release.save_summary(catalogue.summarize(estimates))
-    return validation.check_release(estimates, release.summary(), clean_rows(spark, data_dir), settings)
+    if release_dir:
+        release = Releases(spark, release_dir).newest()
+    else:
+        release = open_release(spark, data_dir, None, settings)
+        release.save("summary", catalogue.summarize(release.estimates()))
+    return validation.check_release(release.estimates(), release.summary(), clean_rows(spark, data_dir), settings)
 
 
 def loglog_fit(spark: SparkSession, data_dir: str) -> DataFrame:

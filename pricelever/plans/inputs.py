@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.operators.cleaning import clean
-from pricelever.operators.estimation import estimate
+from pricelever.operators.estimation import PRICE_RANGE_FIELDS, estimate, fit_rows
 from pricelever.settings import Settings
-from pricelever.sources.release import Release
+from pricelever.sources.release import Release, Releases
 from pricelever.sources.tables import read_table
 
 # By default, predictions are judged on what was observed from this day on.
@@ -24,19 +24,23 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(observations(spark, data_dir))
 
 
-def open_release(
-    spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings
-) -> tuple[Release, DataFrame]:
-    """A release and its estimates: the one in `release_dir`, or else a new one fitted to the panel."""
-    release = Release.at(spark, release_dir)
+def open_release(spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings) -> Release:
+    """The current release in `release_dir`, or else a draft that holds the estimates of the panel."""
     if release_dir:
-        return release, release.estimates()
-    return release, release.save_estimates(estimate(observations(spark, data_dir), settings))
+        return Releases(spark, release_dir).current()
+    return Release.draft(spark).save("estimates", fit_rows(clean_rows(spark, data_dir), settings))
 
 
 def stored_estimates(spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings) -> DataFrame:
     """The estimates of `open_release`."""
-    return open_release(spark, data_dir, release_dir, settings)[1]
+    return open_release(spark, data_dir, release_dir, settings).estimates()
+
+
+def ranged_estimates(spark: SparkSession, data_dir: str, release_dir: str | None, settings: Settings) -> DataFrame:
+    """As `current_estimates`, with the lowest and highest price that each was fitted to."""
+    if release_dir:
+        return Releases(spark, release_dir).current().estimates(*PRICE_RANGE_FIELDS)
+    return fit_rows(clean_rows(spark, data_dir).drop("category"), settings)
 
 
 def current_estimates(
@@ -44,6 +48,6 @@ def current_estimates(
 ) -> DataFrame:
     """The estimates in `release_dir`, or else fresh ones. These have categories only on request."""
     if release_dir:
-        return Release(spark, release_dir).estimates()
+        return Releases(spark, release_dir).current().estimates()
     raw = observations(spark, data_dir)
     return estimate(raw if categories else raw.drop("category"), settings)

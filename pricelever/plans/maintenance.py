@@ -3,31 +3,29 @@
 import itertools
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricelever.functions.dates import quarter_of
+from pricelever.functions.dates import midnight, quarter_of
 from pricelever.functions.formulas import derive
 from pricelever.operators import fixes, history
+from pricelever.operators.cards import Provenance
 from pricelever.operators.cleaning import clean
-from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA
+from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, PRICE_RANGE_FIELDS, fit_rows
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import observations, open_release
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources import files
-from pricelever.sources.release import Release
-from pricelever.sources.running import CurrentPlans, RunningEstimates
-from pricelever.sources.tables import SCHEMAS, read_table, write_table
+from pricelever.sources.release import Releases
+from pricelever.sources.running import CurrentPlans, QuarterlyEstimates
+from pricelever.sources.tables import read_table, write_table
 from pricelever.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 SNAPSHOTS_PER_COMMIT = 36
 
-_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
-
 
 def incremental_refit(
     spark: SparkSession,
@@ -38,23 +36,17 @@ def incremental_refit(
 ) -> DataFrame:
     """Take in the panel one quarter of arrival at a time, refitting only products with new rows.
 
-    A batch is numbered by its last arrival. A later run reads only what arrived after the last finished
-    batch, so it also completes a quarter that was still open. `last_batch` is the latest quarter that
-    brought a product a clean row. With `publish_dir`, the result is also saved as a release to score from.
+    A later run counts the arrivals and reads in full only the quarters that have gained rows. `last_batch` is the
+    latest quarter that brought a product a clean row. With `publish_dir`, the result is also published there.
     """
-    running = RunningEstimates(spark, output_dir or new_folder(spark, "running-estimates"), settings)
+    table = QuarterlyEstimates(spark, output_dir or new_folder(spark, "quarterly-estimates"), settings)
     raw = derive(observations(spark, data_dir), quarter=quarter_of("received_at"))
-    if finished := running.finished_batches():
-        raw = raw.filter(f"received_at > TIMESTAMP_NTZ '{_EPOCH + finished[-1] * _TICK}'")
-    ends = raw.groupBy("quarter").agg(F.max("received_at")).collect()
-    if numbers := {quarter: (end - _EPOCH) // _TICK for quarter, end in ends}:
-        lookup = ", ".join(f"DATE '{quarter}', {number}L" for quarter, number in numbers.items())
-        batched = derive(clean(raw), batch=f"map({lookup})[quarter]")
-        running.take_in(tally(batched, ["batch", "product", "category"], settings), list(numbers.values()))
+    if pending := table.pending(dict(raw.groupBy("quarter").count().collect())):
+        rows = raw.filter(f"received_at >= {midnight(min(pending))}").filter(raw.quarter.isin(*pending))
+        table.take_in(tally(clean(rows), ["quarter", "product", "category"], settings), pending)
     if publish_dir:
-        Release(spark, publish_dir).save(running.read())
-    last_day = f"date_from_unix_date(int(floor(batch / {timedelta(days=1) // _TICK}BD)))"
-    return derive(running.read(), last_batch=quarter_of(last_day)).drop("batch")
+        Releases(spark, publish_dir).publish(table.read(), Provenance("price_observations"), settings)
+    return table.read().drop(*PRICE_RANGE_FIELDS)
 
 
 def backfill_monthly_estimates(
@@ -93,32 +85,35 @@ def _commit_snapshots(snapshots: DataFrame, dates: Sequence[date], folder: str)
 def apply_observation_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of corrections into a stored copy of the raw panel.
 
-    Each run writes the next numbered copy under `output_dir`/panel, starting from the last finished copy
-    or else from the source table. Fixes that cannot be applied go to `output_dir`/invalid_fixes.
+    The winning fixes of all feeds so far are kept in `output_dir`/fixes. Each run applies them to the source table as
+    it is now, as the next numbered copy in `output_dir`/panel. Unusable fixes go to `output_dir`/invalid_fixes.
     """
     folder, feed = output_dir or new_folder(spark, "corrected"), read_table(spark, data_dir, "observation_fixes")
     ignored = write_table(fixes.invalid(feed), folder, "invalid_fixes").count()
     log.info("Ignored %d invalid fixes", ignored)
 
-    panel, number = observations(spark, data_dir), 1
-    if copies := files.finished_subfolders(spark, f"{folder}/panel"):
-        schema = f"{SCHEMAS['price_observations']}, fix_id BIGINT"
-        panel, number = spark.read.schema(schema).parquet(f"{folder}/panel/{copies[-1]}"), int(copies[-1]) + 1
-    return write_table(fixes.apply(panel, fixes.winning(feed)), folder, f"panel/{number:06d}").drop("received_at")
+    last = files.finished_subfolders(spark, f"{folder}/fixes")[-1:]
+    earlier = spark.read.schema(feed.schema).parquet(*[f"{folder}/fixes/{name}" for name in last])
+    number = f"{max(map(int, last), default=0) + 1:06d}"
+    winners = write_table(fixes.winning(feed.union(earlier)), folder, f"fixes/{number}")
+    corrected = fixes.apply(observations(spark, data_dir), winners)
+    return write_table(corrected, folder, f"panel/{number}").drop("received_at")
 
 
 def refit_after_fixes(
     spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring a release's estimates and summary in line with the corrected panel, and report the changes.
+    """Publish a release that is in line with the corrected panel, and report the estimates that changed.
 
-    A stop while the estimates are being replaced leaves the release incomplete, to be fitted anew.
+    Finding the rows that fixes touch would read the whole panel, and so does fitting it. All products are therefore
+    fitted and compared, which also catches what superseded fixes and new rows have changed.
     """
-    release, stored = open_release(spark, data_dir, release_dir, settings)
-    winners = fixes.winning(read_table(spark, data_dir, "observation_fixes"))
-    changes = fixes.estimate_changes(stored, observations(spark, data_dir), winners, settings)
-    # The merged table is complete on shared storage before the one it was read from is replaced.
-    release.save(materialize(fixes.with_changes(stored, changes)))
+    stored = open_release(spark, data_dir, release_dir, settings).estimates(*PRICE_RANGE_FIELDS)
+    winners = materialize(fixes.winning(read_table(spark, data_dir, "observation_fixes")))
+    corrected = clean(fixes.apply(observations(spark, data_dir), winners))
+    changes = fixes.estimate_changes(stored, fit_rows(corrected, settings))
+    merged = fixes.with_changes(stored, changes)
+    Releases.at(spark, release_dir).publish(merged, Provenance("price_observations after fixes"), settings, "fixes")
     return fixes.describe_changes(changes)
 
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.operators import history, price_plans, scenarios
-from pricelever.operators.estimation import ESTIMATE_FIELDS, fit_rows
-from pricelever.plans.inputs import clean_rows, current_estimates, stored_estimates
+from pricelever.operators.estimation import ESTIMATE_FIELDS
+from pricelever.plans.inputs import clean_rows, current_estimates, ranged_estimates, stored_estimates
 from pricelever.settings import DEFAULTS, Settings
-from pricelever.sources.release import Release
+from pricelever.sources.release import Releases
 from pricelever.sources.tables import read_table, write_table
 
 
 def what_if(spark: SparkSession, release_dir: str, product: str, change: float = DEFAULTS.default_change) -> DataFrame:
     """One product's stored estimate and the outcome of a fractional price change; no row if it is unknown."""
-    estimate = Release(spark, release_dir).estimates().filter(F.col("product") == product)
+    estimate = Releases(spark, release_dir).current().estimates().filter(F.col("product") == product)
     return scenarios.with_outcome(estimate.withColumn("price_change_pct", F.lit(float(change))))
 
 
@@ -61,9 +61,11 @@ def scenario_uncertainty(
     return scenarios.discount_uncertainty(current_estimates(spark, data_dir, release_dir, settings), settings)
 
 
-def plan_line_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_line_checks(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validate the current lines of every price plan before their scores are acted on."""
-    fits = fit_rows(clean_rows(spark, data_dir).drop("category"), settings)
+    fits = ranged_estimates(spark, data_dir, release_dir, settings)
     return price_plans.check_lines(read_table(spark, data_dir, "price_plans"), fits, settings)
 
 

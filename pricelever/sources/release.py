@@ -1,21 +1,32 @@
-"""A release: the stored estimates, summary and model card that scoring works from."""
+"""Releases: estimates, their summary and their model card, which are published and read as one."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.functions.formulas import derive, named
-from pricelever.operators.cards import SCHEMA_VERSION
-from pricelever.operators.catalogue import SUMMARY_FIELDS, summarize
-from pricelever.operators.estimation import ESTIMATE_FIELDS
+from pricelever.operators import cards
+from pricelever.operators.cards import SCHEMA_VERSION, Provenance
+from pricelever.operators.catalogue import SUMMARY_FIELDS, extremes, summarize
+from pricelever.operators.estimation import ESTIMATE_FIELDS, PRICE_RANGE_FIELDS
+from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources import files
 from pricelever.workspace import new_folder
 
-_TABLES = {"estimates": {"product": "STRING", **ESTIMATE_FIELDS}, "summary": SUMMARY_FIELDS}
+_TABLES = {
+    "estimates": {"product": "STRING", **ESTIMATE_FIELDS, **PRICE_RANGE_FIELDS},
+    "summary": SUMMARY_FIELDS,
+    "inputs": {"file": "STRING", "sha256": "STRING", "status": "STRING"},
+}
 
 
-class UnsupportedVersionError(ValueError):
+class UnusableReleaseError(ValueError):
+    """A stored release must not be worked from."""
+
+
+class UnsupportedVersionError(UnusableReleaseError):
     """Stored results have a schema version that this library cannot read."""
 
 
@@ -26,71 +37,121 @@ def read_card_files(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Release:
-    """A folder with the Parquet tables `estimates` and `summary` and the JSON `model_card`.
+    """A folder with the Parquet tables `estimates` and `summary` and the JSON `model_card`, each written once.
 
-    Saving a part replaces it, and with it whatever an interrupted run left there. A half-written part
-    counts as absent. The other parts stay as they are until they are saved too.
+    A release that was fitted to files may also list them in the table `inputs`.
     """
 
     spark: SparkSession
     folder: str
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> Self:
-        """The release in `folder`, or an empty one in a new work folder."""
-        return cls(spark, folder or new_folder(spark, "release"))
-
-    def save_estimates(self, estimates: DataFrame) -> DataFrame:
-        """Store the estimates and return them as read back."""
-        return self._save("estimates", estimates)
-
-    def save_summary(self, summary: DataFrame) -> DataFrame:
-        """Store the summary and return it as read back."""
-        return self._save("summary", summary)
+    def draft(cls, spark: SparkSession) -> Self:
+        """A place in the work folder for results that are stored but not published."""
+        return cls(spark, new_folder(spark, "draft"))
 
-    def save(self, estimates: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store the estimates and the summary of what was stored, and return both as read back."""
-        stored = self.save_estimates(estimates)
-        return stored, self.save_summary(summarize(stored))
+    @property
+    def label(self) -> str:
+        """What the release was published as."""
+        return self.folder.rpartition("/")[2].split(".", 2)[-1]
 
-    def save_card(self, card: DataFrame) -> None:
-        """Store the card. A null median is written out, not omitted."""
-        card.write.json(f"{self.folder}/model_card", mode="overwrite", ignoreNullFields=False)
+    def save(self, table: str, rows: DataFrame) -> Self:
+        """Store one of the tables, with the schema version."""
+        versioned = derive(rows.select(*_TABLES[table]), schema_version=f"'{SCHEMA_VERSION}'")
+        versioned.write.parquet(f"{self.folder}/{table}")
+        return self
 
-    def estimates(self, with_version: bool = False) -> DataFrame:
-        """The stored estimates."""
-        stored = self._load("estimates")
-        return stored if with_version else stored.drop("schema_version")
+    def estimates(self, *extra: str) -> DataFrame:
+        """The stored estimates. `extra` may ask for `min_price`, `max_price` and `schema_version`."""
+        return self._scan("estimates").select("product", *ESTIMATE_FIELDS, *extra)
 
     def summary(self) -> DataFrame:
         """The stored summary."""
-        return self._load("summary").drop("schema_version")
+        return self._scan("summary").drop("schema_version")
+
+    def inputs(self) -> DataFrame:
+        """The digest and status of every file that the fit was given."""
+        return self._scan("inputs").drop("schema_version")
 
     def card(self) -> DataFrame:
         """The stored card's text."""
-        return read_card_files(self.spark, self._finished_path("model_card"))
-
-    def _finished_path(self, part: str) -> str:
-        path = f"{self.folder}/{part}"
-        if not files.is_finished(self.spark, path):
-            raise FileNotFoundError(f"{path} is missing or incomplete. Fit the observations first.")
-        return path
+        return read_card_files(self.spark, f"{self.folder}/model_card")
+
+    def check_version(self) -> Self:
+        """Refuse tables of another schema version. Parquet's column statistics answer this without reading rows."""
+        estimates, summary = (self._scan(table).select("schema_version") for table in ("estimates", "summary"))
+        foreign = estimates.union(summary).filter(f"schema_version IS NULL OR schema_version != '{SCHEMA_VERSION}'")
+        if found := foreign.first():
+            raise UnsupportedVersionError(f"{self.folder} has schema version {found[0]}, not {SCHEMA_VERSION}.")
+        return self
+
+    def check_agreement(self) -> Self:
+        """Refuse a summary or card that says anything else than the estimates do."""
+
+        def content(table: DataFrame) -> list[str]:
+            return sorted(repr(tuple(row)) for row in table.collect())
+
+        figures = content(summarize(self.estimates()))
+        if content(self.summary()) != figures:
+            raise UnusableReleaseError(f"The summary in {self.folder} disagrees with its estimates.")
+        listed = content(cards.rankings(self.card()).drop("card_id"))
+        ranked = extremes(self.estimates(), replace(DEFAULTS, ranked_products=max(len(listed) // len(cards.LISTS), 1)))
+        if content(cards.overview(self.card()).select(*SUMMARY_FIELDS)) != figures or listed != content(ranked):
+            raise UnusableReleaseError(f"The model card in {self.folder} disagrees with its estimates.")
+        return self
 
     def _scan(self, table: str) -> DataFrame:
         columns = ", ".join(f"{name} {kind}" for name, kind in _TABLES[table].items())
-        return self.spark.read.schema(f"{columns}, schema_version STRING").parquet(self._finished_path(table))
+        return self.spark.read.schema(f"{columns}, schema_version STRING").parquet(f"{self.folder}/{table}")
 
-    def _save(self, table: str, rows: DataFrame) -> DataFrame:
-        versioned = derive(rows.select(*_TABLES[table]), schema_version=f"'{SCHEMA_VERSION}'")
-        versioned.write.parquet(f"{self.folder}/{table}", mode="overwrite")
-        return self._scan(table).drop("schema_version")
-
-    def _load(self, table: str) -> DataFrame:
-        stored = self._scan(table)
-        # Parquet's column statistics answer this without reading any rows.
-        foreign = stored.filter(f"schema_version IS NULL OR schema_version != '{SCHEMA_VERSION}'")
-        if found := foreign.select("schema_version").first():
-            raise UnsupportedVersionError(
-                f"{self.folder}/{table} has schema version {found.schema_version}, not {SCHEMA_VERSION}."
-            )
-        return stored
+
+@dataclass(frozen=True)
+class Releases:
+    """A folder of numbered releases, of which the newest complete one is current.
+
+    A release is written to a folder of its own and counts only once all its parts are there. Nothing is ever
+    replaced, so a stop leaves the previous release current, and a running reader keeps its files.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
+        """The releases in `folder`, or none yet in a new work folder."""
+        return cls(spark, folder or new_folder(spark, "releases"))
+
+    def history(self) -> list[Release]:
+        """The complete releases, oldest first and unchecked."""
+        names = files.finished_subfolders(self.spark, self.folder)
+        return [Release(self.spark, f"{self.folder}/{name}") for name in names if name.partition(".")[0].isdigit()]
+
+    def newest(self) -> Release:
+        """The current release as it is stored, for inspecting it."""
+        if not (published := self.history()):
+            raise FileNotFoundError(f"The release in {self.folder} is missing or incomplete. Fit the observations first.")
+        return published[-1].check_version()
+
+    def current(self) -> Release:
+        """The current release, provided that its parts agree, for pricing from it."""
+        return self.newest().check_agreement()
+
+    def publish(
+        self,
+        fits: DataFrame,
+        provenance: Provenance,
+        settings: Settings = DEFAULTS,
+        label: str = "fit",
+        inputs: DataFrame | None = None,
+    ) -> Release:
+        """Store estimates that have their price range, derive summary and card from them, and make all current."""
+        numbers = [int(earlier.folder.rpartition("/")[2].partition(".")[0]) for earlier in self.history()]
+        name = f"{max(numbers, default=0) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
+        release = Release(self.spark, f"{self.folder}/{name}").save("estimates", fits)
+        release.save("summary", summarize(release.estimates()))
+        card = cards.assemble(release.estimates(), release.summary(), provenance, settings)
+        card.write.json(f"{release.folder}/model_card", ignoreNullFields=False)
+        if inputs is not None:
+            release.save("inputs", inputs)
+        files.mark_finished(self.spark, release.folder)
+        return release

@@ -1,61 +1,91 @@
 """Stored tables that are kept current batch by batch, by scheduled jobs and by streams alike."""
 
-from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelever.functions.formulas import derive
-from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, fit_tallies
+from pricelever.functions.formulas import derive, named
+from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, PRICE_RANGE_FIELDS, fit_tallies
 from pricelever.operators.price_plans import fold_revisions
 from pricelever.operators.tallies import gathered, grouping_of, merge
 from pricelever.settings import DEFAULTS, Settings
-from pricelever.sources.versioned import VersionedTable, finished_versions, keep_all, latest_by
+from pricelever.sources import files
+from pricelever.sources.versioned import VersionedTable, keep_all, latest_by
 from pricelever.workspace import materialize
 
+_FIT_COLUMNS = ("product", *ESTIMATE_FIELDS, *PRICE_RANGE_FIELDS)
+_FIT_SCHEMA = ", ".join([ESTIMATE_SCHEMA, *map(" ".join, PRICE_RANGE_FIELDS.items())])
+
 
 class RunningEstimates:
-    """Estimates over all rows received so far, refreshed without reading earlier rows again.
+    """Estimates over all rows of a stream so far, refreshed without reading earlier rows again.
 
-    A batch first upserts the estimates of the products it touched, each with the batch's number as `batch`,
-    and then stores its tallies, which records it as finished. A stop in between does no harm: the rows
-    are offered again and the same products' estimates are replaced. Keep the settings of a folder fixed.
+    A batch first upserts the estimates of the products it touched and then stores its tallies, which records it
+    as finished. A stop in between does no harm, as the same batch is offered again. Keep a folder's settings fixed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        schema = f"{ESTIMATE_SCHEMA}, batch BIGINT"
-        self._estimates = VersionedTable(spark, f"{folder}/estimates", schema, latest_by(["product"]))
+        self._estimates = VersionedTable(spark, f"{folder}/estimates", _FIT_SCHEMA, latest_by(["product"]))
         self._spark, self._tallies_dir, self._settings = spark, f"{folder}/tallies", settings
 
-    def finished_batches(self) -> list[int]:
-        """The numbers of the batches that have been taken in."""
-        return list(finished_versions(self._spark, self._tallies_dir))
+    def take_in(self, tallies: DataFrame, batch: int) -> None:
+        """Add a batch's tallies by product and category. A batch that is finished changes nothing."""
+        add_up = partial(merge, keys=grouping_of(tallies))
+        stored = VersionedTable(self._spark, self._tallies_dir, tallies.schema.toDDL(), add_up)
+        if batch in stored.versions():
+            return
+        arrived = materialize(tallies)
+        earlier = stored.changes().join(arrived.select("product"), "product", "left_semi")
+        known = gathered(earlier.unionByName(derive(arrived, version=f"{batch}L")))
+        self._estimates.upsert(batch, fit_tallies(known, self._settings).select(*_FIT_COLUMNS))
+        stored.upsert(batch, arrived)
+
+    def read(self) -> DataFrame:
+        """The current estimates, with their price range."""
+        return self._estimates.read()
 
-    def take_in(self, tallies: DataFrame, batches: Sequence[int]) -> None:
-        """Add tallies by `batch`, product and category. Batches that are finished change nothing.
 
-        A backlog is fitted in one job and then committed batch by batch, oldest first.
+class QuarterlyEstimates:
+    """Estimates over a growing table that is taken in by quarter of arrival.
+
+    A quarter is recorded as finished together with its number of rows. If it gains rows, however late, it is
+    tallied again and the new tallies replace the old, so no row is lost or counted twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        schema = f"{_FIT_SCHEMA}, last_batch DATE"
+        self._estimates = VersionedTable(spark, f"{folder}/estimates", schema, latest_by(["product"]))
+        self._spark, self._folder, self._settings = spark, folder, settings
+
+    def pending(self, sizes: dict[date, int]) -> dict[date, int]:
+        """Those of the quarters, oldest first, that have not been taken in with this many rows."""
+        finished = files.finished_subfolders(self._spark, f"{self._folder}/finished")
+        return {quarter: rows for quarter, rows in sorted(sizes.items()) if f"{quarter}.{rows}" not in finished}
+
+    def take_in(self, tallies: DataFrame, pending: dict[date, int]) -> None:
+        """Take the whole tallies, by `quarter`, product and category, of the `pending` quarters.
+
+        A backlog is fitted in one job and then committed quarter by quarter.
         """
-        pending = sorted(set(batches) - set(self.finished_batches()))
-        if not pending:
-            return
-        arrived = materialize(tallies.filter(F.col("batch").isin(pending)))
-        shape = arrived.drop("batch")
-        add_up = partial(merge, keys=grouping_of(shape))
-        stored = VersionedTable(self._spark, self._tallies_dir, shape.schema.toDDL(), add_up)
-        earlier = stored.changes(before=pending[0]).join(arrived.select("product"), "product", "left_semi")
-        known = earlier.unionByName(arrived.withColumnRenamed("batch", "version"))
-        touched = arrived.select("product", "batch").distinct()
-        so_far = gathered(known).join(touched, "product").filter("version <= batch")
-        fits = fit_tallies(so_far, self._settings, ["product", "batch"])
-        refreshed = materialize(fits.select("product", *ESTIMATE_FIELDS, "batch"))
-        for batch in pending:
-            self._estimates.upsert(batch, refreshed.filter(f"batch = {batch}"))
-            stored.upsert(batch, arrived.filter(f"batch = {batch}").drop("batch"))
+        keys = grouping_of(tallies)
+        stored = VersionedTable(self._spark, f"{self._folder}/quarters", tallies.schema.toDDL(), latest_by(keys))
+        last = max(self._estimates.versions(), default=0)
+        arrived = materialize(tallies.withColumn("version", last + F.array_position(F.lit([*pending]), tallies.quarter)))
+        touched = arrived.select("product", *named(batch="version")).distinct()
+        known = stored.changes().join(touched, "product", "left_semi").unionByName(arrived)
+        so_far = latest_by([*keys, "batch"])(gathered(known).join(touched, "product").filter("version <= batch"))
+        latest = so_far.groupBy("product", "batch").agg(*named(last_batch="max(quarter)"))
+        fits = fit_tallies(so_far, self._settings, ["product", "batch"]).join(latest, ["product", "batch"])
+        refreshed = materialize(fits.select(*_FIT_COLUMNS, "last_batch", "batch"))
+        for batch, (quarter, rows) in enumerate(pending.items(), last + 1):
+            self._estimates.upsert(batch, refreshed.filter(f"batch = {batch}").drop("batch"))
+            stored.upsert(batch, arrived.filter(f"version = {batch}").drop("version"))
+            files.mark_finished(self._spark, f"{self._folder}/finished/{quarter}.{rows}")
 
     def read(self) -> DataFrame:
-        """The current estimates."""
+        """The current estimates, with their price range and the latest quarter that brought a row, `last_batch`."""
         return self._estimates.read()
 
 

@@ -25,11 +25,6 @@ def keep_all(changes: DataFrame) -> DataFrame:
     return changes
 
 
-def finished_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The subfolder of each batch that has been applied to the table in `folder`, oldest first."""
-    return dict(sorted((int(name.split(".")[0]), name) for name in files.finished_subfolders(spark, folder)))
-
-
 def _since_last_full(names: list[str]) -> list[str]:
     return names[max((index for index, name in enumerate(names) if name.endswith(".full")), default=0) :]
 
@@ -50,7 +45,9 @@ class VersionedTable:
     combine: Combine
 
     def _finished(self) -> dict[int, str]:
-        return finished_versions(self.spark, self.folder)
+        """The subfolder of each batch that has been applied, oldest first."""
+        names = files.finished_subfolders(self.spark, self.folder)
+        return dict(sorted((int(name.split(".")[0]), name) for name in names))
 
     def _scan(self, names: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in _since_last_full(names)]
@@ -60,10 +57,9 @@ class VersionedTable:
         """The batches that have been applied, oldest first."""
         return list(self._finished())
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The uncombined changes that make up the table, now or ahead of batch `before`."""
-        finished = self._finished()
-        return self._scan([finished[version] for version in finished if before is None or version < before])
+    def changes(self) -> DataFrame:
+        """The uncombined changes that make up the table."""
+        return self._scan(list(self._finished().values()))
 
     def read(self) -> DataFrame:
         """The table's current rows."""

@@ -1,21 +1,33 @@
 """The streaming jobs."""
 
+import itertools
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelever.functions.dates import day_of, midnight
 from pricelever.functions.formulas import derive, named
 from pricelever.operators import feeds, panels, scenarios
+from pricelever.operators.cards import Provenance
 from pricelever.operators.cleaning import clean
+from pricelever.operators.estimation import PRICE_RANGE_FIELDS
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import stored_estimates
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
-from pricelever.sources import archive, extracts
-from pricelever.sources.release import Release
+from pricelever.sources import archive, extracts, files
+from pricelever.sources.release import Releases
 from pricelever.sources.running import RunningEstimates
-from pricelever.sources.tables import read_table, stream_table
+from pricelever.sources.tables import SCHEMAS, read_table, stream_table
 from pricelever.sources.versioned import VersionedTable
 from pricelever.streaming.runner import BATCH_BYTES, append_batch, catch_up, keep_aggregate, read_batches
 from pricelever.workspace import materialize, new_folder
 
+# A backlog of observations is committed in ranges of whole days of arrival that hold about this many rows.
+ROWS_PER_COMMIT = 2_000_000_000
+_COMMITS_PER_BATCH = 1_000_000
+
+_ANSWER_SCHEMA = """request_id BIGINT, product STRING, price_change_pct DOUBLE, status STRING, reliable BOOLEAN,
+    elasticity DOUBLE, classification STRING, new_price DOUBLE, demand_change_pct DOUBLE, revenue_change_pct DOUBLE"""
 _PANEL_SCHEMA = "file STRING, product STRING, category STRING, price DOUBLE, demand DOUBLE"
 _MOVE_SCHEMA = """obs_id BIGINT, product STRING, merchant STRING, old_price DOUBLE, new_price DOUBLE,
     old_demand DOUBLE, new_demand DOUBLE, price_change_pct DOUBLE, demand_change_pct DOUBLE"""
@@ -56,20 +68,20 @@ def stream_estimates(
 ) -> DataFrame:
     """Keep every product's estimate current while observations stream in.
 
-    With `publish_dir`, the result is also saved as a release to score from.
+    With `publish_dir`, the result is also published as a release to score from.
     """
     folder = output_dir or new_folder(spark, "running-estimates")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        tallies = derive(tally(rows, ["product", "category"], settings), batch=f"{batch}L")
-        RunningEstimates(rows.sparkSession, folder, settings).take_in(tallies, [batch])
+        tallies = tally(rows, ["product", "category"], settings)
+        RunningEstimates(rows.sparkSession, folder, settings).take_in(tallies, batch)
 
     stream = stream_table(spark, data_dir, "price_observations", BATCH_BYTES).select(*extracts.PANEL_COLUMNS)
     catch_up(clean(stream), folder, refresh)
-    current = RunningEstimates(spark, folder, settings).read().drop("batch")
+    current = RunningEstimates(spark, folder, settings).read()
     if publish_dir:
-        Release(spark, publish_dir).save(current)
-    return current
+        Releases(spark, publish_dir).publish(current, Provenance("price_observations"), settings)
+    return current.drop(*PRICE_RANGE_FIELDS)
 
 
 def stream_score_requests(
@@ -83,13 +95,12 @@ def stream_score_requests(
     folder = output_dir or new_folder(spark, "answers")
     estimates = stored_estimates(spark, data_dir, release_dir, settings)
 
-    # Joining batch by batch lets adaptive execution, which stateful streams lack, split a hot product.
     def answer(batch_requests: DataFrame, batch: int) -> None:
         append_batch(scenarios.answer(batch_requests, estimates, settings), f"{folder}/table", batch)
 
     requests = stream_table(spark, data_dir, "whatif_requests", BATCH_BYTES).dropDuplicates(["request_id"])
     catch_up(requests, folder, answer)
-    return read_batches(spark, f"{folder}/table", scenarios.answer(requests, estimates, settings).schema.toDDL())
+    return read_batches(spark, f"{folder}/table", _ANSWER_SCHEMA)
 
 
 def stream_daily_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,23 +115,45 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | No
     return keep_aggregate(counts, feeds.QUALITY_KEYS, output_dir or new_folder(spark, "feed-quality"))
 
 
+def _arrival_ranges(rows_by_day: dict[date, int]) -> list[str]:
+    """Conditions that cut `received_at` into consecutive ranges of about `ROWS_PER_COMMIT` rows."""
+    days = sorted(rows_by_day)
+    before = dict(zip(days, itertools.accumulate(map(rows_by_day.get, days), initial=0), strict=False))
+    groups = [list(group) for _, group in itertools.groupby(days, lambda day: before[day] // ROWS_PER_COMMIT)]
+    within = "received_at >= {} AND received_at < {} + INTERVAL 1 DAY"
+    return [within.format(midnight(group[0]), midnight(group[-1])) for group in groups]
+
+
+def _commit_moves(sightings: DataFrame, folder: str, version: int) -> None:
+    """Append the moves among these sightings and then remember the freshest, which marks `version` as done."""
+    state = VersionedTable(sightings.sparkSession, f"{folder}/offers", sightings.schema.toDDL(), feeds.freshest)
+    if version in state.versions():
+        return
+    seen = materialize(derive(sightings, version=f"{version}L"))
+    freshest = materialize(feeds.freshest(seen).drop("version"))
+    remembered = state.changes().join(freshest, list(feeds.OFFER_KEYS), "left_semi")
+    moves = feeds.price_moves(seen.unionByName(remembered))
+    append_batch(moves.filter(f"version = {version}").drop("version"), f"{folder}/table", version)
+    state.upsert(version, freshest)
+
+
 def stream_price_moves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record every change of a merchant's price for a product, with the change in demand seen with it.
 
-    Between batches only the freshest sighting of each offer is kept. A run takes all new files as one
-    batch, because the order of arrival is given by their rows and not by the files themselves.
+    Only the freshest sighting of each offer is remembered. The order of arrival is given by the rows and not by the
+    files, so a run looks at all new files together and commits them in ranges of `received_at`. A failure repeats
+    one range.
     """
     folder = output_dir or new_folder(spark, "price-moves")
 
-    def record(arrived: DataFrame, batch: int) -> None:
-        state = VersionedTable(arrived.sparkSession, f"{folder}/offers", arrived.schema.toDDL(), feeds.freshest)
-        seen = materialize(derive(arrived, version=f"{batch}L"))
-        state.upsert(batch, feeds.freshest(seen).drop("version"))
-        touched = state.changes().filter(f"version = {batch}").select(*feeds.OFFER_KEYS)
-        remembered = state.changes(before=batch).join(touched, list(feeds.OFFER_KEYS), "left_semi")
-        moves = feeds.price_moves(seen.unionByName(remembered))
-        append_batch(moves.filter(f"version = {batch}").drop("version"), f"{folder}/table", batch)
-
-    stream = feeds.sightings(stream_table(spark, data_dir, "price_observations"))
-    catch_up(stream, folder, record)
+    def record(arrivals: DataFrame, batch: int) -> None:
+        census = materialize(arrivals.groupBy("file", "day").count())
+        paths = [files.literal(files.path_of(row.file)) for row in census.select("file").distinct().collect()]
+        raw = arrivals.sparkSession.read.schema(SCHEMAS["price_observations"]).parquet(*paths)
+        ranges = _arrival_ranges(dict(census.groupBy("day").sum("count").collect()))
+        for version, within in enumerate(ranges, batch * _COMMITS_PER_BATCH):
+            _commit_moves(feeds.sightings(raw.filter(within)), folder, version)
+
+    stream = stream_table(spark, data_dir, "price_observations")
+    catch_up(stream.select(*named(file="_metadata.file_path", day=day_of("received_at"))), folder, record)
     return read_batches(spark, f"{folder}/table", _MOVE_SCHEMA)

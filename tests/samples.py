@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelever.operators.cards import Provenance
 from pricelever.operators.estimation import ESTIMATE_SCHEMA
+from pricelever.sources.release import Release, Releases
 from pricelever.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -117,6 +119,12 @@ def estimates(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, filled, ESTIMATE_SCHEMA)
 
 
+def publish(spark: SparkSession, folder: Path, rows: Iterable[dict]) -> Release:
+    """A release of such `estimates`, all of which were fitted to prices from 80 to 110."""
+    ranged = estimates(spark, rows).selectExpr("*", "80D AS min_price", "110D AS max_price")
+    return Releases(spark, str(folder)).publish(ranged, Provenance("sample"))
+
+
 def add_file(folder: Path, name: str, rows: Iterable[Sequence | dict]) -> str:
     """Add one Parquet file to a table of `folder`, and return the folder."""
     table = Path(table_path(str(folder), name))

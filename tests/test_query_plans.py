@@ -3,12 +3,14 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricelever import workspace
 from pricelever.operators import blocks, estimation, scenarios, skew, substitutes
 from pricelever.plans import diagnostics, inputs, maintenance, modelling, preparation, scoring
 from pricelever.sources.tables import read_table
+from pricelever.streaming import jobs as streams
 from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.samples import CURVES, add_file, day, observations, points
 
@@ -70,12 +72,51 @@ def test_adaptive_execution_splits_a_much_requested_product(spark, with_options,
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_results_are_the_same_beyond_the_broadcast_limits(spark, rough_dir, medium_dir, monkeypatch):
     within_limits = modelling.partial_pooling(spark, medium_dir).collect()
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(blocks, "MAX_BROADCAST_GROUPS", 0)
-    assert_matches_statement(maintenance.refit_after_fixes(spark, rough_dir), "refit_after_fixes", rough_dir)
+    assert_matches_statement(preparation.observation_context(spark, rough_dir), "observation_context", rough_dir)
     assert_same_rows(modelling.partial_pooling(spark, medium_dir), within_limits)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (preparation.observation_context, 2),
+        (modelling.controlled_elasticity, 2),
+        (modelling.instrumented_elasticity, 2),
+        (modelling.debiased_elasticity, 2),
+        (modelling.demand_model, 2),
+        (maintenance.refit_after_fixes, 3),
+    ],
+)
+def test_the_panel_is_not_scanned_over_and_over(spark, small_dir, monkeypatch, job, most):
+    rows_read, panel = spark.sparkContext.accumulator(0), inputs.observations(spark, small_dir)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(inputs, "read_table", lambda *_: panel.mapInArrow(count, panel.schema))
+    job(spark, small_dir).collect()
+    assert 0 < rows_read.value <= most * panel.count()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_streamed_requests_for_one_product_are_answered_by_several_tasks(spark, tmp_path):
+    add_file(tmp_path, "whatif_requests", [(number, "elastic", -0.1, day(0)) for number in range(800)])
+    data_dir = add_file(tmp_path, "price_observations", observations(points(CURVES)))
+    streams.stream_score_requests(spark, data_dir, output_dir=str(tmp_path / "job"))
+    rows_per_task = [pq.read_metadata(path).num_rows for path in (tmp_path / "job" / "table").rglob("*.parquet")]
+    assert sum(rows_per_task) == 800 and max(rows_per_task) < 200
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    sizes = spark.range(3000).selectExpr("id AS key", f"{skew.DEFAULT_HOT_ROWS} + 1 + id AS n")
+    assert skew.hot_keys(sizes, ["key"]).filter("lanes > 1").count() == 3000
+
+
 def session_on(master, configured):
     """Just enough of a session to choose a work folder."""
     chosen = []

@@ -4,6 +4,8 @@ import csv
 import hashlib
 import json
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from pricelever import Settings, cli
 from pricelever.operators import cards
 from pricelever.plans import fitting, scoring
-from pricelever.sources.release import Release, UnsupportedVersionError, read_card_files
+from pricelever.sources.release import Releases, UnsupportedVersionError, UnusableReleaseError, read_card_files
 from tests.comparison import assert_same_rows
-from tests.samples import CURVES, KNOWN_ESTIMATES, add_file, day, estimates, frame, observations, points
+from tests.samples import CURVES, KNOWN_ESTIMATES, add_file, day, frame, observations, points, publish
 
 
 @pytest.fixture
@@ -25,22 +27,28 @@ def extract(tmp_path):
 
 
 def stored_card(folder):
-    return json.loads("".join(path.read_text() for path in (folder / "model_card").glob("*.json")))
+    return json.loads("".join(path.read_text() for path in max(folder.glob("*/model_card")).glob("*.json")))
+
+
+def tamper(spark, release, table, **values):
+    path = f"{release.folder}/{table}"
+    stored = spark.read.parquet(path).withColumns({name: F.expr(value) for name, value in values.items()})
+    spark.createDataFrame(stored.collect(), stored.schema).write.parquet(path, mode="overwrite")
 
 
 def test_a_fit_publishes_estimates_summary_and_card(spark, extract, tmp_path):
     folder = tmp_path / "release"
     # What an interrupted run might have left behind.
-    (folder / "estimates").mkdir(parents=True)
-    (folder / "estimates" / "part-0.parquet").write_bytes(b"half a file")
+    (folder / "00000001.0.fit" / "estimates").mkdir(parents=True)
+    (folder / "00000001.0.fit" / "estimates" / "part-0.parquet").write_bytes(b"half a file")
 
     assert fitting.fit_extracts(spark, str(extract), str(folder)) == fitting.FitReport(0, 0, 120, 96, 8, 3)
-    assert_same_rows(Release(spark, str(folder)).estimates(), KNOWN_ESTIMATES)
+    assert_same_rows(Releases(spark, str(folder)).current().estimates(), KNOWN_ESTIMATES)
     card = stored_card(folder)
     assert list(card) == ["schema_version", "created_at", "dataset", "data_sha256", "problem", "summary", *cards.LISTS]
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00", card["created_at"])
     assert card["data_sha256"] == hashlib.sha256(extract.read_bytes()).hexdigest()
-    assert card["summary"] == Release(spark, str(folder)).summary().first().asDict()
+    assert card["summary"] == Releases(spark, str(folder)).current().summary().first().asDict()
     assert [entry["product"] for entry in card["least_elastic"]] == ["elastic", "scattered", "inelastic"]
     assert card["most_elastic"][1]["ci95"] == [-1.6886, -1.1222]
 
@@ -55,26 +63,65 @@ def test_a_fit_without_products_publishes_an_empty_release(spark, extract, tmp_p
 
 def test_a_fit_reports_what_it_could_not_read(spark, extract, tmp_path_factory):
     (extract.parent / "no demand.csv").write_text("product,price\na,1\n")
+    (extract.parent / "no bytes.csv").write_text("")
     (extract.parent / "overlong.csv").write_text("product,price,demand\nelastic,1,2,3\nelastic,1,2,3\n")
     report = fitting.fit_extracts(spark, str(extract.parent), str(tmp_path_factory.mktemp("release")))
-    assert report == fitting.FitReport(1, 2, 120, 96, 8, 3)
+    assert report == fitting.FitReport(2, 2, 120, 96, 8, 3)
 
 
 def test_absent_half_written_and_foreign_releases_are_refused(spark, tmp_path):
-    release = Release(spark, str(tmp_path))
-    (tmp_path / "estimates").mkdir()
-    for load in (release.estimates, release.summary, release.card):
-        with pytest.raises(FileNotFoundError, match="missing or incomplete"):
-            load()
-    newer = estimates(spark, [{"product": "p", "elasticity": -2.0}]).withColumn("schema_version", F.lit("2.0"))
-    newer.write.parquet(str(tmp_path / "estimates"), mode="append")
+    releases = Releases(spark, str(tmp_path))
+    (tmp_path / "00000001.0.fit" / "estimates").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="missing or incomplete"):
+        releases.current()
+    tamper(spark, publish(spark, tmp_path, [{"product": "p", "elasticity": -2.0}]), "estimates", schema_version="'2.0'")
     with pytest.raises(UnsupportedVersionError, match="2.0"):
-        release.estimates()
+        releases.current()
+
+
+@pytest.mark.parametrize(
+    "table, change, blamed", [("summary", {"total_products": "9L"}, "summary"), ("estimates", {"n": "99L"}, "card")]
+)
+def test_a_release_whose_parts_disagree_is_refused(spark, tmp_path, table, change, blamed):
+    tamper(spark, publish(spark, tmp_path, [{"product": "p", "elasticity": -2.0}]), table, **change)
+    with pytest.raises(UnusableReleaseError, match=f"{blamed} in"):
+        scoring.what_if(spark, str(tmp_path), "p")
+
+
+def test_quarterly_releases_survive_a_stop_and_a_rerun(spark, extract, tmp_path, monkeypatch):
+    text, folder = extract.read_text(), str(tmp_path / "releases")
+    deliveries = [(0, text), (100, ""), (101, "product\n"), (200, None), (300, text)]
+    rows = [(number, "a.csv", day(when), content) for number, (when, content) in enumerate(deliveries)]
+    data_dir, releases, assemble = add_file(tmp_path, "observation_files", rows), Releases(spark, folder), cards.assemble
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(cards, "assemble", lambda *arguments: 1 / 0 if releases.history() else assemble(*arguments))
+        fitting.publish_release(spark, data_dir, folder)
+    assert_same_rows(releases.current().estimates(), KNOWN_ESTIMATES)
+
+    log = fitting.publish_release(spark, data_dir, folder).collect()
+    assert [tuple(row)[:-1] for row in log] == [
+        (date(2024, 1, 1), False, 1, 0, 8, 3, -1.4054, "elastic"),
+        (date(2024, 4, 1), False, 3, 2, 8, 3, -1.4054, "elastic"),
+        (date(2024, 10, 1), True, 4, 2, 9, 4, -1.7027, "elastic"),
+    ]
+    assert log[0].data_sha256 == hashlib.sha256(text.encode()).hexdigest() != log[1].data_sha256
+    written = set(Path(folder).rglob("*"))
+    assert fitting.publish_release(spark, data_dir, folder).collect() == log
+    assert set(Path(folder).rglob("*")) == written
+
+
+def test_a_new_fit_leaves_no_stale_part_and_no_reader_without_files(spark, tmp_path):
+    reading = publish(spark, tmp_path / "release", [{"product": "p", "elasticity": -2.0}]).estimates()
+    data_dir = add_file(tmp_path, "price_observations", observations(points(CURVES)))
+    fitting.estimate_elasticities(spark, data_dir, str(tmp_path / "release"))
+    assert fitting.catalogue_summary(spark, data_dir, str(tmp_path / "release")).first().total_products == 8
+    assert stored_card(tmp_path / "release")["summary"]["total_products"] == 8
+    assert reading.first().product == "p"
 
 
 def test_scoring_a_release_needs_no_observations(spark, tmp_path):
     release_dir = str(tmp_path / "release")
-    Release(spark, release_dir).save_estimates(estimates(spark, [{"product": "p", "elasticity": -2.0}]))
+    publish(spark, tmp_path / "release", [{"product": "p", "elasticity": -2.0}])
     data_dir = add_file(tmp_path, "price_plans", [(1, 1, "p", -0.1, day(0)), (2, 1, "P", -0.1, day(0))])
     scored = scoring.score_price_plans(spark, data_dir, release_dir, output_dir=str(tmp_path))
     assert_same_rows(scored, [(1, 1, "p", -0.1, -2.0, "elastic", 90.0, 23.5, 11.1)])
@@ -89,17 +136,15 @@ def test_altered_values_are_counted_and_not_repaired(spark, tmp_path):
         {"product": "noisy", "elasticity": -2.0, "r2": None},
         {"product": "never observed", "elasticity": -2.0, "r2": float("nan")},
     ]
-    release = Release(spark, str(tmp_path / "release"))
-    release.save_estimates(estimates(spark, altered))
+    publish(spark, tmp_path / "release", altered)
     data_dir = add_file(tmp_path, "price_observations", observations(points(CURVES)))
-    fitting.catalogue_summary(spark, data_dir, release.folder)
     expected = [
         ("qualification", 5, 2, False),
         ("reliable_bounds", 5, 3, False),
         ("discount_lifts_demand", 5, 1, False),
         ("summary", 1, 0, True),
     ]
-    assert_same_rows(fitting.validate_release(spark, data_dir, release.folder), expected)
+    assert_same_rows(fitting.validate_release(spark, data_dir, str(tmp_path / "release")), expected)
 
 
 def test_only_one_whole_json_object_is_a_card(spark):

@@ -7,14 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from pricelever import Settings
 from pricelever.cli import commands
-from pricelever.operators import catalogue, estimation
+from pricelever.operators import catalogue, estimation, feeds
 from pricelever.plans import fitting, maintenance
 from pricelever.sources import versioned
-from pricelever.sources.release import Release
+from pricelever.sources.release import Releases
 from pricelever.sources.versioned import VersionedTable, latest_by
 from pricelever.streaming import jobs as streams
 from tests.comparison import assert_matches_statement, assert_same_rows
-from tests.samples import add_file, day, frame, read_rows
+from tests.samples import CURVES, add_file, day, frame, observations, points, read_rows
 
 STREAM_INPUTS = {
     "stream_estimates": "price_observations",
@@ -93,7 +93,7 @@ def test_streamed_estimates_follow_other_thresholds_too(spark, rough_dir, tmp_pa
         data_dir = add_file(tmp_path, "price_observations", rows[part::2])
         result = streams.stream_estimates(spark, data_dir, str(tmp_path / "job"), str(tmp_path / "release"), settings)
     assert_same_rows(result, fitting.estimate_elasticities(spark, rough_dir, settings=settings))
-    assert_same_rows(result, Release(spark, str(tmp_path / "release")).estimates())
+    assert_same_rows(result, Releases(spark, str(tmp_path / "release")).current().estimates())
 
 
 def test_incremental_refit_resumes_and_applies_no_quarter_twice(spark, rough_dir, tmp_path, monkeypatch):
@@ -140,9 +140,46 @@ def test_fixes_apply_once_and_the_release_follows_them(spark, rough_dir, tmp_pat
     assert_matches_statement(corrected, "apply_observation_fixes", rough_dir)
     assert spark.read.parquet(str(tmp_path / "corrected" / "invalid_fixes")).count() > 0
 
-    release = Release(spark, str(tmp_path / "release"))
-    fitting.estimate_elasticities(spark, rough_dir, release.folder)
-    assert maintenance.refit_after_fixes(spark, rough_dir, release.folder).count() > 0
-    assert maintenance.refit_after_fixes(spark, rough_dir, release.folder).count() == 0
-    assert_same_rows(release.estimates(), estimation.estimate(corrected))
-    assert_same_rows(release.summary(), catalogue.summarize(estimation.estimate(corrected)))
+    releases = Releases(spark, str(tmp_path / "release"))
+    fitting.estimate_elasticities(spark, rough_dir, releases.folder)
+    assert maintenance.refit_after_fixes(spark, rough_dir, releases.folder).count() > 0
+    assert maintenance.refit_after_fixes(spark, rough_dir, releases.folder).count() == 0
+    assert_same_rows(releases.current().estimates(), estimation.estimate(corrected))
+    assert_same_rows(releases.current().summary(), catalogue.summarize(estimation.estimate(corrected)))
+
+
+def test_rows_that_land_late_in_a_finished_minute_or_quarter_count(spark, tmp_path):
+    rows = observations(points({"scattered": CURVES["scattered"]}) * 2)
+    for load, arrival in ((rows[:5], 10), (rows[5:13], 100), (rows[13:18], 100), (rows[18:], 10)):
+        data_dir = add_file(tmp_path, "price_observations", [{**row, "received_at": day(arrival)} for row in load])
+        result = maintenance.incremental_refit(spark, data_dir, str(tmp_path / "job"), str(tmp_path / "release"))
+    assert_matches_statement(result, "incremental_refit", data_dir)
+    assert Releases(spark, str(tmp_path / "release")).current().estimates().first().n == 24
+
+
+def test_later_runs_follow_superseded_fixes_and_new_rows(spark, tmp_path):
+    rows = observations(points(CURVES))
+    data_dir = add_file(tmp_path, "price_observations", rows[:36])
+    panel_dir, release_dir = str(tmp_path / "panel"), str(tmp_path / "release")
+    fitting.estimate_elasticities(spark, data_dir, release_dir)
+    moved = [(1, 0, "upsert", "inelastic", None, "1", "64", day(1)), (2, 1, "delete", *[None] * 4, day(1))]
+    moved_on = [(3, 0, "upsert", "scattered", None, "1", "64", day(2)), (4, 1, "upsert", "elastic", None, "1", "9", day(2))]
+    for feed, new_rows in ((moved, []), (moved_on, rows[36:])):
+        add_file(tmp_path, "observation_fixes", feed)
+        add_file(tmp_path, "price_observations", new_rows)
+        corrected = maintenance.apply_observation_fixes(spark, data_dir, panel_dir)
+        maintenance.refit_after_fixes(spark, data_dir, release_dir)
+        assert_matches_statement(corrected, "apply_observation_fixes", data_dir)
+        assert_same_rows(Releases(spark, release_dir).current().estimates(), estimation.estimate(corrected))
+    assert corrected.filter("merchant = 'shop'").count() == len(rows)
+
+
+def test_a_backlog_of_price_moves_repeats_only_the_range_that_failed(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_COMMIT", len(read_rows(rough_dir, "price_observations")) // 3 + 1)
+    price_moves, attempts = feeds.price_moves, []
+    monkeypatch.setattr(feeds, "price_moves", lambda seen: attempts.append(seen) or price_moves(seen))
+    fail_once(monkeypatch, "offers", after_write=False, skip=1)
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        streams.stream_price_moves(spark, rough_dir, str(tmp_path))
+    assert_matches_statement(streams.stream_price_moves(spark, rough_dir, str(tmp_path)), "stream_price_moves", rough_dir)
+    assert len(attempts) == 3 + 1
