@@ -55,10 +55,13 @@ def settled(readings: DataFrame) -> DataFrame:
     return precise.drop("total_weight")
 
 
-def best_known(catalog: DataFrame, readings: DataFrame, estimates: DataFrame) -> DataFrame:
+def best_known(
+    catalog: DataFrame, readings: DataFrame, estimates: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every listed product, the elasticity from the strongest `evidence` there is.
 
     That is its price tests, else its own reliable estimate, else the median reliable one of its family.
+    A test can measure a value outside the bounds of reliable slopes; it is passed on, but not as `plausible`.
     """
     own = reliable_only(estimates).select("product", *named(own_elasticity="elasticity"))
     listed = catalog.select("product", "family_id")
@@ -70,7 +73,11 @@ def best_known(catalog: DataFrame, readings: DataFrame, estimates: DataFrame) ->
         WHEN family_elasticity IS NOT NULL THEN 'family'
         ELSE 'none'
     END"""
-    best = named(evidence=evidence, elasticity="coalesce(tested_elasticity, own_elasticity, family_elasticity)")
+    best = named(
+        evidence=evidence,
+        elasticity="coalesce(tested_elasticity, own_elasticity, family_elasticity)",
+        plausible=f"elasticity >= {double(settings.min_slope)} AND elasticity <= {double(settings.max_slope)}",
+    )
     return spread_join(products, materialize(families), ["family_id"], "product", "left").select("product", *best)
 
 

@@ -60,6 +60,28 @@ def _candidate_pairs(members: DataFrame, tile_products: int) -> DataFrame:
     return products.join(rivals.hint("merge"), ["family_id", "tile_row", "tile_column"]).filter("product != rival")
 
 
+def own_and_cross(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the least-squares response of y to the own log price x and another log price z, where it can be told."""
+    span = double(MIN_LOG_PRICE_SPAN)
+    sums = (
+        months.filter("z IS NOT NULL")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                n_months="count(*)",
+                span="least(max(x) - min(x), max(z) - min(z))",
+                **{a + b: f"covar_pop({a}, {b})" for a, b in ("xx", "xz", "zz", "xy", "zy")},
+            )
+        )
+        .filter(f"n_months >= {MIN_SHARED_MONTHS} AND span >= {span} AND xz * xz <= {double(MAX_PRICE_R2)} * xx * zz")
+    )
+    slopes = named(
+        own_elasticity=denoised("try_divide(xy * zz - zy * xz, xx * zz - xz * xz)"),
+        cross_elasticity=denoised("try_divide(zy * xx - xy * xz, xx * zz - xz * xz)"),
+    )
+    return sums.select(*keys, "n_months", *slopes)
+
+
 def cross_effects(products: DataFrame, carry: Sequence[str] = (), tile_products: int = TILE_PRODUCTS) -> DataFrame:
     """For ordered pairs in a family: how one's demand responds to its own price and to the rival's.
 
@@ -73,29 +95,8 @@ def cross_effects(products: DataFrame, carry: Sequence[str] = (), tile_products:
     )
     months = derive(_candidate_pairs(members, tile_products).selectExpr("*", "inline(series)"), z="rival_prices[month]")
     # Grouping by the tile too keeps every pair in the task that formed it.
-    pairs = (
-        months.filter("z IS NOT NULL")
-        .groupBy("family_id", "tile_row", "tile_column", "product", "rival", *carry)
-        .agg(
-            *named(
-                n_months="count(*)",
-                span="least(max(x) - min(x), max(z) - min(z))",
-                **{a + b: f"covar_pop({a}, {b})" for a, b in ("xx", "xz", "zz", "xy", "zy")},
-            )
-        )
-        .filter(f"n_months >= {MIN_SHARED_MONTHS} AND span >= {span} AND xz * xz <= {double(MAX_PRICE_R2)} * xx * zz")
-    )
-    return pairs.select(
-        "product",
-        "rival",
-        "family_id",
-        "n_months",
-        *named(
-            own_elasticity=denoised("(xy * zz - zy * xz) / (xx * zz - xz * xz)"),
-            cross_elasticity=denoised("(zy * xx - xy * xz) / (xx * zz - xz * xz)"),
-        ),
-        *carry,
-    )
+    pairs = own_and_cross(months, ["family_id", "tile_row", "tile_column", "product", "rival", *carry])
+    return pairs.select("product", "rival", "family_id", "n_months", "own_elasticity", "cross_elasticity", *carry)
 
 
 def cannibalization(products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.operators import attributes, causal, debiasing, demand, experiments, pooling, refits
-from pricelever.operators.estimation import fit_rows
+from pricelever.operators import attributes, causal, debiasing, demand, experiments, pooling, refits, scorecard
+from pricelever.operators.estimation import fit_rows, reliable_only
 from pricelever.plans.inputs import HOLDOUT_START, clean_rows, current_estimates, observations
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.tables import read_table
+from pricelever.workspace import materialize
 
 
 def controlled_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,7 +48,21 @@ def best_known_elasticity(
 ) -> DataFrame:
     """One elasticity per listed product, from its price tests, its observations or its family."""
     catalog, readings = (read_table(spark, data_dir, name) for name in ("product_catalog", "price_tests"))
-    return experiments.best_known(catalog, readings, current_estimates(spark, data_dir, release_dir, settings))
+    estimates = current_estimates(spark, data_dir, release_dir, settings)
+    return experiments.best_known(catalog, readings, estimates, settings)
+
+
+def estimator_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which way of estimating deserves trust, on the products whose price tests have settled the answer."""
+    fits = materialize(fit_rows(clean_rows(spark, data_dir), settings))
+    methods = {
+        "plain": fits,
+        "reliable": reliable_only(fits),
+        "controlled": controlled_elasticity(spark, data_dir, settings),
+        "instrumented": instrumented_elasticity(spark, data_dir, settings).filter("NOT weak_instrument"),
+        "pooled": pooling.partially_pooled(fits).selectExpr("product", "pooled_elasticity AS elasticity"),
+    }
+    return scorecard.compare(methods, experiments.settled(read_table(spark, data_dir, "price_tests")))
 
 
 def category_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.operators import discounts, family_pricing, margins, substitutes
-from pricelever.operators.estimation import fit_rows
-from pricelever.plans.inputs import clean_rows, current_estimates
+from pricelever.operators import discounts, family_index, family_pricing, margins, promotions, substitutes
+from pricelever.plans.inputs import clean_rows, current_estimates, ranged_estimates
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.tables import read_table
 
@@ -32,9 +31,11 @@ def targeted_vs_blanket_discount(
     return discounts.targeted_versus_blanket(estimates, settings)
 
 
-def price_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def price_recommendations(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Advise discount, hold or raise, staying within the prices at which a product has been seen."""
-    return discounts.recommendations(fit_rows(clean_rows(spark, data_dir).drop("category"), settings), settings)
+    return discounts.recommendations(ranged_estimates(spark, data_dir, release_dir, settings), settings)
 
 
 def discount_budget_allocation(
@@ -80,7 +81,26 @@ def discount_cannibalization(spark: SparkSession, data_dir: str, settings: Setti
     return substitutes.cannibalization(_family_members(spark, data_dir, settings), settings)
 
 
+def family_index_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each product's demand responds to the price level of all its substitutes together."""
+    return family_index.index_elasticities(_family_members(spark, data_dir, settings))
+
+
+def plan_cannibalization(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Net each whole plan's revenue gain against what its changes take from or give to substitutes."""
+    lines = read_table(spark, data_dir, "price_plans")
+    return family_index.plan_effects(lines, _family_members(spark, data_dir, settings), settings)
+
+
 def family_price_optimization(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the price changes of a family together, for the most margin after cannibalization."""
     unit_costs = read_table(spark, data_dir, "unit_costs")
     return family_pricing.family_prices(_family_members(spark, data_dir, settings), unit_costs, settings)
+
+
+def promotion_payoff(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tell how far each past promotion moved price, demand and revenue, net of its category's monthly swings."""
+    estimates = current_estimates(spark, data_dir, release_dir, settings, categories=True)
+    return promotions.payoffs(clean_rows(spark, data_dir), read_table(spark, data_dir, "promotions"), estimates)

@@ -8,6 +8,6 @@ sources AS (
     UNION ALL SELECT 3, 'family', product, middle FROM product_catalog JOIN families USING (family_id)
     UNION ALL SELECT 4, 'none', product, NULL FROM product_catalog
 )
-SELECT product, evidence, elasticity
+SELECT product, evidence, elasticity, elasticity BETWEEN -10 AND -0.05e0 AS plausible
 FROM sources SEMI JOIN product_catalog USING (product)
 QUALIFY strength = min(strength) OVER (PARTITION BY product)

@@ -11,6 +11,7 @@ from tests.samples import add_file
 JOBS = {name: job for name, job in commands().items() if "data_dir" in inspect.signature(job).parameters}
 FIXED_ROW_COUNTS = {
     "catalogue_summary": 1,
+    "estimator_scorecard": 5,
     "panel_profile": 4,
     "targeted_vs_blanket_discount": 1,
     "threshold_sensitivity": 81,

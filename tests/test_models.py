@@ -3,8 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
-from pricelever.operators import attributes, context, pooling
+from pricelever.operators import attributes, blocks, bootstrap, context, pooling, timelines
 from pricelever.plans import diagnostics, modelling, preparation, reporting
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -126,7 +127,23 @@ def test_p_and_q_values(spark, awkward_dir):
 
 
 @pytest.mark.usefixtures("both_paths")
-def test_bootstrap_intervals_are_right_and_repeatable(spark, awkward_dir, tmp_path):
+def test_a_fit_that_does_not_settle_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_PASSES", 1)
+    with pytest.raises((ArithmeticError, PythonException), match="had not converged"):
+        modelling.count_model_elasticity(spark, small_dir).collect()
+
+
+def test_blocks_share_exactly_n_draws_as_a_multinomial():
+    draws = np.diff([bootstrap.draws_before(row, 1000, 7, 20_000) for row in (0, 137, 600, 1000)], axis=0)
+    shares = np.array([0.137, 0.463, 0.4])
+    assert (draws.sum(axis=0) == 1000).all() and draws.mean(axis=1) == pytest.approx(1000 * shares, rel=0.005)
+    assert np.cov(draws) == pytest.approx(1000 * (np.diag(shares) - np.outer(shares, shares)), rel=0.08)
+
+
+@pytest.mark.parametrize("block_rows", [20, bootstrap.BLOCK_ROWS])
+def test_bootstrap_intervals_are_right_and_repeatable(spark, awkward_dir, tmp_path, monkeypatch, request, block_rows):
+    monkeypatch.setattr(bootstrap, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(bootstrap, "BLOCKS_ADDED_AT_ONCE", 3)
     result = diagnostics.bootstrap_intervals(spark, awkward_dir).collect()
     products = fitted_rows(awkward_dir).query("reliable").groupby("product")
     assert {row.product for row in result} == set(products.groups)
@@ -136,13 +153,16 @@ def test_bootstrap_intervals_are_right_and_repeatable(spark, awkward_dir, tmp_pa
         lowest, low, high, highest = np.quantile(slopes, [0.001, 0.08, 0.92, 0.999])
         assert lowest - 1e-6 <= row.boot_low <= low + 1e-6 and high - 1e-6 <= row.boot_high <= highest + 1e-6
 
+    request.getfixturevalue("as_on_a_cluster")
     for part in range(2):
         add_file(tmp_path, "price_observations", read_rows(awkward_dir, "price_observations")[::-1][part::2])
     assert sorted(diagnostics.bootstrap_intervals(spark, str(tmp_path)).collect()) == sorted(result)
 
 
 @pytest.mark.usefixtures("both_paths")
-def test_context_at_the_edges_of_promotions_and_costs(spark):
+@pytest.mark.parametrize("listed_events", [2, timelines.MAX_LISTED_EVENTS])
+def test_context_at_the_edges_of_promotions_and_costs(spark, monkeypatch, listed_events):
+    monkeypatch.setattr(timelines, "MAX_LISTED_EVENTS", listed_events)
     rows = frame(spark, [("p", day(number)) for number in range(7)] * 5, "product STRING, observed_at TIMESTAMP_NTZ")
     periods = [(day(1), day(3)), (day(1), day(2)), (day(4), day(0)), (day(6), None)]
     promotions = frame(spark, [(number, "p", *period) for number, period in enumerate(periods)], "promotions")
@@ -196,6 +216,36 @@ def test_cold_start_beats_the_median(spark, large_dir):
     assert (known - predicted).abs().mean() < 0.97 * (known - known.median()).abs().mean()
 
 
+def test_cold_start_learns_every_one_of_many_families(spark):
+    planted = -np.exp(np.random.default_rng(3).uniform(-1, 2, 1500))
+    listed = [(f"item {number}", None, number // 6, 10.0) for number in range(6 * len(planted))]
+    stored = estimates(spark, [{"product": row[0], "elasticity": float(planted[row[2]])} for row in listed])
+    result = attributes.predict_elasticities(frame(spark, listed, "product_catalog"), stored).toPandas()
+    known, predicted = result["known_elasticity"], result["predicted_elasticity"]
+    assert (known - predicted).abs().mean() < 0.25 * (known - known.median()).abs().mean()
+
+
+def test_scorecard_of_the_estimators(spark, medium_dir):
+    def values(result, column="elasticity"):
+        return result.toPandas().set_index("product")[column].dropna()
+
+    fitted = brute_force.table(medium_dir, "estimate_elasticities").set_index("product")
+    tested = brute_force.table(medium_dir, "settled_tests").set_index("product")["elasticity"]
+    methods = {
+        "plain": fitted["elasticity"],
+        "reliable": fitted.query("reliable")["elasticity"],
+        "controlled": values(modelling.controlled_elasticity(spark, medium_dir)),
+        "instrumented": values(modelling.instrumented_elasticity(spark, medium_dir).filter("NOT weak_instrument")),
+        "pooled": values(modelling.partial_pooling(spark, medium_dir), "pooled_elasticity"),
+    }
+    expected = []
+    for name, own in methods.items():
+        both = pd.DataFrame({"own": own, "plain": methods["plain"], "tested": tested}).dropna()
+        errors = [float((both[column] - both["tested"]).abs().median()) for column in ("own", "plain")]
+        expected.append((name, len(both), *errors, 100 * ((both["own"] < -1) == (both["tested"] < -1)).mean()))
+    assert_same_rows(modelling.estimator_scorecard(spark, medium_dir), expected)
+
+
 def test_cold_start_never_sees_the_label_it_predicts(spark):
     catalog = frame(spark, [(f"lens {number}", None, None, 0.0) for number in range(30)], "product_catalog")
 
