@@ -50,4 +50,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     with session_option(frame.sparkSession, RELEASE_SHUFFLES_OPTION, "true"):
-        return frame.checkpoint()
+        # A DataFrame reads the option when it is made.
+        return frame.select("*").checkpoint()
