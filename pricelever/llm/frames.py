@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import BLOCK_BYTES, blocks
+from pricelever.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
 
@@ -68,7 +69,14 @@ def broadcast_if_few(stored: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each non-null `doc_id`. Of rows that share one, that with the greatest text is taken."""
-    chosen = F.max_by(F.struct("*"), text_or_empty()).alias("chosen")
-    grouped = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(chosen)
-    return grouped.select(*[name if name == "doc_id" else grouped.chosen[name].alias(name) for name in docs.columns])
+    """One row for each non-null `doc_id`. Of rows that share one, that with the greatest text is taken.
+
+    Shared ids are found from the ids alone, so only their texts are shuffled.
+    """
+    docs = docs.filter("doc_id IS NOT NULL")
+    shared = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if not (count := shared.count()):
+        return docs
+    single, repeated = (docs.join(broadcast_if_few(shared, count), "doc_id", how) for how in ("anti", "semi"))
+    chosen = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), text_or_empty()).alias("chosen"))
+    return single.unionByName(chosen.select("chosen.*")).to(docs.schema.toNullable())

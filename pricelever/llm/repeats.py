@@ -82,8 +82,8 @@ def _segments(text: Column, length: int, share: float) -> Column:
 
 def _candidates(texts: DataFrame, length: int) -> DataFrame:
     """Each document's `segments` whose anchor occurs more than once in the corpus. No other can hold a repeat."""
-    sketches = materialize(texts.select("doc_id", _segments(F.col("text"), length, ANCHOR_SHARES[0]).alias("cuts")))
-    segments = sketches.selectExpr("doc_id", "inline(cuts)")
+    # Cutting the texts twice is cheaper in disk than storing all their segments.
+    segments = texts.select("doc_id", F.inline(_segments(F.col("text"), length, ANCHOR_SHARES[0])))
     repeated = materialize(segments.groupBy("anchor").count().filter("count > 1").select("anchor"))
     shared = segments.join(broadcast_if_few(repeated), "anchor", "left_semi")
     return shared.groupBy("doc_id").agg(F.expr("collect_list(struct(anchor, start, windows)) AS segments"))
@@ -105,7 +105,8 @@ def _distinct_contents(sources: DataFrame, length: int) -> DataFrame:
             ),
         )
 
-    pieces = sources.select("doc_id", F.inline(bind(F.col("content"), cut_out)))
+    # Neighbours overlap and so are small when stored, which frees the shuffled texts before the next shuffle.
+    pieces = materialize(sources.select("doc_id", F.inline(bind(F.col("content"), cut_out))))
     earliest = pieces.groupBy("anchor", "content").agg(F.expr("min(struct(doc_id, start)) AS place"))
     return materialize(earliest.select("anchor", "content", "place.*"))
 
@@ -196,11 +197,12 @@ def remove_repeats(
 
     runs = candidates.selectExpr("doc_id", "inline(segments)").drop("anchor").unionByName(firsts)
     edges = F.expr("sort_array(flatten(collect_list(array(start, start + windows))))")
-    removed = runs.groupBy("doc_id").agg(edges.alias("edges"))
+    by_document = runs.groupBy("doc_id").agg(edges.alias("edges"))
+    removed = materialize(by_document.select("doc_id", _removed_spans(F.col("edges"), min_length).alias("spans")))
     return (
         texts.join(removed, "doc_id", "left")
         .unionByName(docs.filter("doc_id IS NULL"), allowMissingColumns=True)
-        .withColumn("spans", _removed_spans(F.coalesce("edges", F.array()), min_length))
+        .withColumn("spans", F.coalesce("spans", F.array()))
         .select(
             "doc_id",
             F.octet_length("text").cast("bigint").alias("n_bytes"),
