@@ -115,15 +115,16 @@ def remove_duplicate_lines(
     at a time and does not change the result.
     """
     docs = docs.drop("removed_lines")
-    surplus = _surplus_lines(one_per_id(docs.select("doc_id", "text")), matching, slice_rows)
-    removals = surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+    identified = one_per_id(docs)
+    surplus = _surplus_lines(identified.select("doc_id", "text"), matching, slice_rows)
+    removals = materialize(surplus.groupBy("doc_id").agg(F.expr("sort_array(collect_list(line_no)) AS removed_lines")))
 
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     rewritten = F.when(F.isnull("removed_lines"), F.col("text")).otherwise(bind(F.split("text", "\n"), rejoin))
-    marked = one_per_id(docs).join(removals, "doc_id", "left")
+    marked = identified.join(removals, "doc_id", "left")
     return (
         docs.filter("doc_id IS NULL")
         .unionByName(marked, allowMissingColumns=True)
