@@ -27,6 +27,8 @@ MAX_DRAWS_IN_MEMORY = 1_000_000
 SINGLE_PRICE_SPREAD = 1e-13
 
 _SUMS = 5
+_SUMS_SCHEMA = "product STRING, block BIGINT, sums ARRAY<DOUBLE>"
+_BOUNDS_SCHEMA = "product STRING, boot_low DOUBLE, boot_high DOUBLE"
 
 
 def draws_before(row: int, n: int, seed: int, resamples: int) -> np.ndarray:
@@ -82,7 +84,8 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, points = blocks.unpack(batch)
-            places = zip(np.hsplit(points, np.cumsum(lengths)[:-1]), batch.drop_columns("points").to_pylist(), strict=True)
+            described = batch.select(["start", "n", "seed"]).to_pylist()
+            places = zip(np.hsplit(points, np.cumsum(lengths)[:-1]), described, strict=True)
             sums = [_resampled_sums(own, at["start"], at["n"], at["seed"], resamples).ravel() for own, at in places]
             yield batch.select(["product", "block"]).append_column("sums", blocks.to_lists(np.array(sums).T))
 
@@ -106,10 +109,10 @@ def intervals(rows: DataFrame, settings: Settings = DEFAULTS, resamples: int = 3
     packed = materialize(packed) if most_blocks > 1 else packed
 
     # The sums of a product's only block need not leave their task.
-    schema = "product STRING, boot_low DOUBLE, boot_high DOUBLE"
-    found = derive(packed.filter("size = n"), start="0L").mapInArrow(lambda batches: conclude(resample(batches)), schema)
+    whole = derive(packed.filter("size = n"), start="0L")
+    found = whole.mapInArrow(lambda batches: conclude(resample(batches)), _BOUNDS_SCHEMA)
     if most_blocks > 1:
         placed = running_per(packed.filter("size < n"), ["product"], ["block"], reach=Fold("sum", "size"))
-        parts = derive(placed, start="reach - size").mapInArrow(resample, "product STRING, block LONG, sums ARRAY<DOUBLE>")
-        found = found.union(_added_up(parts, most_blocks).mapInArrow(conclude, schema))
+        parts = derive(placed, start="reach - size").mapInArrow(resample, _SUMS_SCHEMA)
+        found = found.union(_added_up(parts, most_blocks).mapInArrow(conclude, _BOUNDS_SCHEMA))
     return lines.join(found, "product").select("product", "n", "elasticity", "boot_low", "boot_high")

@@ -34,8 +34,9 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     heavy = with_key_hash(sizes.filter(f"n > {limit}"), keys)
     if not (count := heavy.count()):
         return None
-    lanes = heavy.groupBy("key_hash").agg(*named(lanes=f"int(least(ceil(max(n) * {MIN_LANES} / {limit}), {MAX_LANES}))"))
-    return F.broadcast(lanes) if count <= MAX_BROADCAST_KEYS else lanes
+    lanes = f"int(least(ceil(max(n) * {MIN_LANES} / {limit}), {MAX_LANES}))"
+    table = heavy.groupBy("key_hash").agg(*named(lanes=lanes))
+    return F.broadcast(table) if count <= MAX_BROADCAST_KEYS else table
 
 
 def spread_join(

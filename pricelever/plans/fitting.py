@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 RELEASE_LOG_SCHEMA = """quarter_start DATE, is_current BOOLEAN, n_files BIGINT, n_rejected BIGINT, n_estimates BIGINT,
     reliable_products BIGINT, median_reliable_elasticity DOUBLE, most_elastic_product STRING, data_sha256 STRING"""
+# The quarter in the name of an extract that was restored as `<file_id>.<quarter>.csv`.
+_DELIVERY = "split_part(file, '.', -2)"
 
 
 @dataclass(frozen=True)
@@ -82,16 +84,27 @@ def fit_from_csv_files(
     return releases.history()[-1].estimates("schema_version")
 
 
-def _describe(release: Release, quarter: str) -> DataFrame:
-    """One row from each stored part of a release, each with the figures that it holds."""
+def _describe(release: Release) -> dict[str, object]:
+    """A few figures from each stored part of a release."""
     parts = [
         release.inputs().agg(*named(n_files="count(*)", n_rejected="count_if(status != 'ok')")),
         release.estimates().agg(*named(n_estimates="count(*)")),
         release.summary().select("reliable_products", "median_reliable_elasticity"),
         cards.parse(release.card()).select(*named(most_elastic_product="get(most_elastic, 0).product"), "data_sha256"),
     ]
-    together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
-    return together.agg(*named(quarter_start=f"DATE '{quarter}'", **{name: f"max({name})" for name in together.columns}))
+    return {name: value for part in parts for name, value in part.first().asDict().items()}
+
+
+def _tally_deliveries(folder: str, digests: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """By quarter of `delivery`: the tallies of the restored extracts, and their files with digest and status."""
+    records = extracts.read_extracts(digests.sparkSession, folder)
+    keyed = derive(records, delivery=_DELIVERY, refused="if(status = 'ok', NULL, file)")
+    tallies = _tally_records(keyed, settings, ["delivery", "refused"])
+    refusals = tallies.filter("refused IS NOT NULL").select(*named(file="refused", status="category"))
+    listed = digests.join(refusals, "file", "left").fillna({"status": "ok"})
+    inputs = materialize(listed.withColumn("file", F.substring_index("file", "/", -1)).hint("rebalance"))
+    log.info("Extracts by status: %s", dict(inputs.groupBy("status").count().collect()))
+    return tallies.filter("product IS NOT NULL"), inputs
 
 
 def publish_release(
@@ -103,36 +116,30 @@ def publish_release(
     of its files, so a rerun publishes only those that are missing or have gained a file. Its table `inputs` lists
     the files with their status.
     """
-    releases = Releases.at(spark, output_dir)
     stem = f"concat_ws('.', file_id, {quarter_of('delivered_at')})"
     folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"), stem)
-    delivery = "split_part(file, '.', -2)"
-    digests = materialize(derive(file_digests(spark, folder).withColumnRenamed("path", "file"), delivery=delivery))
-    quarters = sorted(row.delivery for row in digests.select("delivery").distinct().collect())
-    if not quarters:
+    digests = materialize(derive(file_digests(spark, folder).withColumnRenamed("path", "file"), delivery=_DELIVERY))
+    if not (quarters := sorted(row.delivery for row in digests.select("delivery").distinct().collect())):
         return spark.createDataFrame([], RELEASE_LOG_SCHEMA)
-
     members = digests.withColumn("quarter", F.explode(F.lit(quarters))).filter("delivery <= quarter")
     digest_of = dict(combined_digests(members, ["quarter"]).collect())
-    published = {release.label: release for release in releases.history()}
     labels = {quarter: f"{quarter}.{digest_of[quarter][:16]}" for quarter in quarters}
-    if pending := [quarter for quarter in quarters if labels[quarter] not in published]:
-        records = derive(extracts.read_extracts(spark, folder), delivery=delivery, refused="if(status = 'ok', '', file)")
-        tallies = _tally_records(records, settings, ["delivery", "refused"])
-        refusals = tallies.filter("refused != ''").select(*named(file="refused", status="category"))
-        listed = digests.join(refusals, "file", "left").fillna({"status": "ok"})
-        inputs = materialize(listed.withColumn("file", F.substring_index("file", "/", -1)).hint("rebalance"))
-        log.info("Extracts by status: %s", dict(inputs.groupBy("status").count().collect()))
+
+    releases = Releases.at(spark, output_dir)
+    finished = {release.label for release in releases.history()}
+    if pending := [quarter for quarter in quarters if labels[quarter] not in finished]:
+        tallies, inputs = _tally_deliveries(folder, digests, settings)
         for quarter in pending:
-            so_far = F.col("delivery") <= quarter
-            fits = estimation.fit_tallies(tallies.filter(so_far).filter("product IS NOT NULL"), settings)
-            provenance = cards.Provenance("observation_files", digest_of[quarter])
-            published[labels[quarter]] = releases.publish(fits, provenance, settings, labels[quarter], inputs.filter(so_far))
+            so_far, provenance = F.col("delivery") <= quarter, cards.Provenance("observation_files", digest_of[quarter])
+            fits = estimation.fit_tallies(tallies.filter(so_far), settings)
+            releases.publish(fits, provenance, settings, labels[quarter], inputs.filter(so_far))
 
-    current, rows = releases.newest(), []
+    history, rows = releases.history(), []
+    published = {release.label: release for release in history}
     for quarter, label in labels.items():
         release = published[label].check_version().check_agreement()
-        rows.append(_describe(release, quarter).first().asDict() | {"is_current": release == current})
+        place = {"quarter_start": date.fromisoformat(quarter), "is_current": release == history[-1]}
+        rows.append(place | _describe(release))
     return spark.createDataFrame(rows, RELEASE_LOG_SCHEMA)
 
 

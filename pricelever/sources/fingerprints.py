@@ -66,7 +66,8 @@ def combined_digests(digests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     File names and order play no part. Digests are combined in 65,536 groups by their first two bytes, so that
     no task has to list them all.
     """
-    combined = named(sha256="if(count(*) > 1, sha2(array_join(sort_array(collect_list(sha256)), ''), 256), max(sha256))")
+    of_all = "sha2(array_join(sort_array(collect_list(sha256)), ''), 256)"
+    combined = named(sha256=f"if(count(*) > 1, {of_all}, max(sha256))")
     return digests.groupBy(*keys, F.expr("left(sha256, 4)")).agg(*combined).groupBy(*keys).agg(*combined)
 
 

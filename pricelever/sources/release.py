@@ -129,7 +129,7 @@ class Releases:
     def newest(self) -> Release:
         """The current release as it is stored, for inspecting it."""
         if not (published := self.history()):
-            raise FileNotFoundError(f"The release in {self.folder} is missing or incomplete. Fit the observations first.")
+            raise FileNotFoundError(f"The release in {self.folder} is missing or incomplete. Run a fit first.")
         return published[-1].check_version()
 
     def current(self) -> Release:

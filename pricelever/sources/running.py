@@ -72,7 +72,8 @@ class QuarterlyEstimates:
         keys = grouping_of(tallies)
         stored = VersionedTable(self._spark, f"{self._folder}/quarters", tallies.schema.toDDL(), latest_by(keys))
         last = max(self._estimates.versions(), default=0)
-        arrived = materialize(tallies.withColumn("version", last + F.array_position(F.lit([*pending]), tallies.quarter)))
+        version = last + F.array_position(F.lit(list(pending)), F.col("quarter"))
+        arrived = materialize(tallies.withColumn("version", version))
         touched = arrived.select("product", *named(batch="version")).distinct()
         known = stored.changes().join(touched, "product", "left_semi").unionByName(arrived)
         so_far = latest_by([*keys, "batch"])(gathered(known).join(touched, "product").filter("version <= batch"))

@@ -105,7 +105,8 @@ def test_the_size_of_a_file_does_not_decide_how_it_is_read(spark, with_options,
 def test_any_jumble_of_quotes_reads_the_same_in_pieces(spark, with_options, tmp_path, piece_bytes):
     chance = random.Random(piece_bytes)
     for number in range(60):
-        start = chance.choice(["", "\ufeff", "\n\r\n"]) + chance.choice(['"product",price,demand', "demand,price,product"])
+        start = chance.choice(["", "\ufeff", "\n\r\n"])
+        start += chance.choice(['"product",price,demand', "demand,price,product"])
         jumble = "".join(chance.choices(['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "é"], k=chance.randrange(200)))
         (tmp_path / f"{number}.csv").write_bytes((start + chance.choice(",\n") + jumble).encode())
     assert len(read_whole_and_in_pieces(spark, with_options, tmp_path, piece_bytes)) == 60

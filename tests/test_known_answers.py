@@ -153,7 +153,8 @@ def test_price_tests_decide_what_is_best_known(spark, curves_dir, tmp_path):
     families = {"elastic": 1, "scattered": 1, "new": 1, "inelastic": 2, "positive": 2, "noisy": None}
     add_file(tmp_path, "product_catalog", [(name, None, family, None) for name, family in families.items()])
 
-    readouts = [("positive", -2.0, 0.1 / LN2, 2.0), ("inelastic", 1.0, 0.1 / LN2, -0.5), ("noisy", -2.0, 0.9 / LN2, -0.161)]
+    readouts = [("positive", -2.0, 0.1 / LN2, 2.0), ("inelastic", 1.0, 0.1 / LN2, -0.5)]
+    readouts.append(("noisy", -2.0, 0.9 / LN2, -0.161))
     found = modelling.price_test_elasticity(spark, curves_dir).drop("test_id", "n_control", "n_treatment")
     assert_same_rows(found, readouts)
     best = [
@@ -231,7 +232,7 @@ def test_a_planted_index_effect_in_a_family_of_a_third_of_the_catalogue(spark, t
 
 
 def test_promotion_payoff(spark, tmp_path):
-    # In March q sells 4 times as much as in January, or twice its level. Promoted p sells 6 times as much at half price.
+    # In March, q sells twice its overall level. Promoted p sells 6 times as much at half price.
     promoted = [(name, price / 2, demand, when) for name, price, demand, when in curve("elastic", month(2), scale=6)]
     rows = curve("elastic", month(0)) + promoted + curve("elastic", month(0), "always")
     rows += curve("elastic", month(0), "q") + curve("elastic", month(2), "q", scale=4)

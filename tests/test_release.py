@@ -92,7 +92,8 @@ def test_quarterly_releases_survive_a_stop_and_a_rerun(spark, extract, tmp_path,
     text, folder = extract.read_text(), str(tmp_path / "releases")
     deliveries = [(0, text), (100, ""), (101, "product\n"), (200, None), (300, text)]
     rows = [(number, "a.csv", day(when), content) for number, (when, content) in enumerate(deliveries)]
-    data_dir, releases, assemble = add_file(tmp_path, "observation_files", rows), Releases(spark, folder), cards.assemble
+    data_dir = add_file(tmp_path, "observation_files", rows)
+    releases, assemble = Releases(spark, folder), cards.assemble
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(cards, "assemble", lambda *arguments: 1 / 0 if releases.history() else assemble(*arguments))
         fitting.publish_release(spark, data_dir, folder)

@@ -163,7 +163,8 @@ def test_later_runs_follow_superseded_fixes_and_new_rows(spark, tmp_path):
     panel_dir, release_dir = str(tmp_path / "panel"), str(tmp_path / "release")
     fitting.estimate_elasticities(spark, data_dir, release_dir)
     moved = [(1, 0, "upsert", "inelastic", None, "1", "64", day(1)), (2, 1, "delete", *[None] * 4, day(1))]
-    moved_on = [(3, 0, "upsert", "scattered", None, "1", "64", day(2)), (4, 1, "upsert", "elastic", None, "1", "9", day(2))]
+    moved_on = [(3, 0, "upsert", "scattered", None, "1", "64", day(2))]
+    moved_on.append((4, 1, "upsert", "elastic", None, "1", "9", day(2)))
     for feed, new_rows in ((moved, []), (moved_on, rows[36:])):
         add_file(tmp_path, "observation_fixes", feed)
         add_file(tmp_path, "price_observations", new_rows)
@@ -181,5 +182,6 @@ def test_a_backlog_of_price_moves_repeats_only_the_range_that_failed(spark, roug
     fail_once(monkeypatch, "offers", after_write=False, skip=1)
     with pytest.raises(StreamingQueryException, match="Outage"):
         streams.stream_price_moves(spark, rough_dir, str(tmp_path))
-    assert_matches_statement(streams.stream_price_moves(spark, rough_dir, str(tmp_path)), "stream_price_moves", rough_dir)
+    resumed = streams.stream_price_moves(spark, rough_dir, str(tmp_path))
+    assert_matches_statement(resumed, "stream_price_moves", rough_dir)
     assert len(attempts) == 3 + 1

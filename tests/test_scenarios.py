@@ -152,8 +152,8 @@ def best_family_margin(family):
     for direction in (1, -1):
         totals, levels = np.zeros(1), np.zeros(1)
         for member in family.itertuples():
-            margins_alone = (member.avg_price * ratios - member.unit_cost) * member.avg_demand * ratios**member.elasticity
-            totals = np.add.outer(totals, margins_alone / ratios**spillover).ravel()
+            alone = (member.avg_price * ratios - member.unit_cost) * member.avg_demand * ratios**member.elasticity
+            totals = np.add.outer(totals, alone / ratios**spillover).ravel()
             levels = np.add.outer(levels, np.log(ratios)).ravel()
             order = np.lexsort((-totals, -direction * levels))
             unbeaten = order[np.diff(np.maximum.accumulate(totals[order]), prepend=-np.inf) > 0]
