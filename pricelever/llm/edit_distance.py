@@ -19,20 +19,28 @@ def levenshtein(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _split(first: str, second: str) -> list[tuple[str, str]]:
+    """What lies before and after a short piece that both strings have at about the same place; nothing if none."""
+    size = PROBE_CHARS + min(len(first) // 256, 3 * PROBE_CHARS)
+    drift = abs(len(first) - len(second)) + 2 * PROBE_CHARS + len(first) // 64
+    for quarter in (2, 1, 3, 0, 4) if len(first) >= size else ():
+        here = (len(first) - size) * quarter // 4
+        there = second.find(first[here : here + size], max(here - drift, 0), here + drift + size)
+        if there >= 0:
+            return [(first[:here], second[:there]), (first[here + size :], second[there + size :])]
+    return []
+
+
 def _upper_bound(first: str, second: str) -> int:
-    """The cost of some alignment, found by splitting both strings at a short piece that they share."""
-    if first == second:
-        return 0
-    if min(len(first), len(second)) >= PROBE_CHARS:
-        drift = abs(len(first) - len(second)) + 2 * PROBE_CHARS + len(first) // 64
-        size = PROBE_CHARS + len(first) // 256 if len(first) < 4096 else 4 * PROBE_CHARS
-        for quarter in (2, 1, 3, 0, 4):
-            here = (len(first) - size) * quarter // 4
-            there = second.find(first[here : here + size], max(here - drift, 0), here + drift + size)
-            if there >= 0:
-                before = _upper_bound(first[:here], second[:there])
-                return before + _upper_bound(first[here + size :], second[there + size :])
-    return max(len(first), len(second))
+    """The cost of some alignment, found by splitting the strings again and again."""
+    cost, unaligned = 0, [(first, second)]
+    while unaligned:
+        left, right = unaligned.pop()
+        if left != right:
+            halves = _split(left, right)
+            unaligned += halves
+            cost += 0 if halves else max(len(left), len(right))
+    return cost
 
 
 def is_similar(first: str, second: str, min_similarity: float) -> bool:
@@ -40,4 +48,8 @@ def is_similar(first: str, second: str, min_similarity: float) -> bool:
     allowed = int(round((1 - min_similarity) * max(len(first), len(second)), 6))
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second) <= allowed or levenshtein(first, second) <= allowed
+    if _upper_bound(first, second) <= allowed:
+        return True
+    # Dropping equally much from both starts never raises the distance, and a third of the text is a ninth of the work.
+    skips = (2 * min(len(first), len(second)) // 3, 0)
+    return all(levenshtein(first[skip:], second[skip:]) <= allowed for skip in skips)

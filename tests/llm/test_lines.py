@@ -60,6 +60,12 @@ def test_edit_distance(first, second, similarity):
     assert is_similar(first, second, similarity) == (distance <= (1 - similarity) * max(len(first), len(second)))
 
 
+def test_very_long_lines_that_share_only_their_start():
+    rng = random.Random(26)
+    start = prose(rng, 6000)
+    assert not is_similar(start + "x" * 120_000, start + "y" * 120_000, 0.8)
+
+
 def test_groups_of_all_sizes(spark, both_joins, monkeypatch):
     monkeypatch.setattr(lines, "CENSUS_STEP", 2)
     rng = random.Random(16)
@@ -88,11 +94,12 @@ def test_most_long_lines_with_one_changed_word_are_found(spark):
 
 def test_null_and_repeated_ids(spark):
     rows = [(None, "ka lo"), (1, "ka lo\nKa, lo!"), (1, "ka lo\nKa, lo!"), (2, "mi\nka lo"), (3, None)]
-    found = lines.remove_duplicate_lines(documents(spark, rows)).sort("doc_id").select("doc_id", "text", "removed_lines")
+    found = lines.remove_duplicate_lines(documents(spark, rows).select("doc_id", "text")).sort("doc_id")
     assert list(map(tuple, found.collect())) == [(None, "ka lo", []), (1, "ka lo", [1]), (2, "mi", [1]), (3, None, [])]
 
 
 def test_empty_and_whole_tables(spark, small_dir):
     assert lines.remove_duplicate_lines(documents(spark, [])).isEmpty()
     rows = queries.read(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert dict(queries.fuzzy_line_dedup(spark, small_dir).select("doc_id", "removed_lines").collect()) == brute_force(rows)
+    found = queries.fuzzy_line_dedup(spark, small_dir).select("doc_id", "removed_lines")
+    assert dict(found.collect()) == brute_force(rows)
