@@ -134,7 +134,7 @@ def nearest_neighbours(
                 for query_id, point, lows, highs in zip(query_ids, points, *forest.descend(points), strict=True):
                     ids, distances = forest.ascend(query_id, point, lows, highs, k, recall)
                     found.append((np.full(len(ids), query_id), ids, distances))
-        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
 
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = _parts(vectors, trees, tile_values), _parts(queries, trees, tile_values)

@@ -51,7 +51,7 @@ def _character_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = flat_bytes(texts)
     histogram = np.bincount(owners(offsets) * 256 + data, minlength=256 * len(texts)).reshape(-1, 256)
     size = np.maximum(np.diff(offsets), 1)
-    return {name: histogram[:, list(members.encode())].sum(axis=1) / size for name, members in CHARACTER_CLASSES.items()}
+    return {name: histogram[:, list(chars.encode())].sum(axis=1) / size for name, chars in CHARACTER_CLASSES.items()}
 
 
 def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -62,7 +62,8 @@ def test_winnowing_thins_out_but_leaves_no_gap(spark):
 def test_the_threshold_is_one_word_in_twenty(spark):
     rng = random.Random(20)
     item = prose(rng, 13, "cc")
-    docs = documents(spark, [(1, f"{item} {prose(rng, 247)}"), (2, f"{item} {prose(rng, 248)}"), (None, item), (3, None)])
+    rows = [(1, f"{item} {prose(rng, 247)}"), (2, f"{item} {prose(rng, 248)}"), (None, item), (3, None)]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, [(0, item)]))
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
