@@ -5,16 +5,20 @@ span of the guaranteed length holds a whole window, so both sides select the sam
 fingerprints is extended to the passage around it and confirmed on the words themselves.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.frames import ascii_words, bind, broadcast_if_few, positions, shingles, text_or_empty
+from pricelever.llm.frames import ascii_words, bind, broadcast_if_few, shingles, text_or_empty
 from pricelever.workspace import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PASSAGE_WORDS = 13
 MIN_HIT_PERCENT = 5
 NARROW_ROW_BYTES = 64
+_POSITION_MASK = 2**31 - 1
 
 
 def _words() -> Column:
@@ -26,6 +30,19 @@ def _document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_or_empty())))
 
 
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for every `width` consecutive ones, made by doubling the width covered."""
+
+    def with_later(step: int, bound: Column) -> Column:
+        count = F.greatest(F.size(bound) - step, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, count), F.slice(bound, 1 + step, count), lambda a, b: combine(a, b))
+
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = bind(values, partial(with_later, step)), covered + step
+    return values
+
+
 def winnow(words: Column, guarantee: int) -> Column:
     """The `position` (from 1) and hash (`fingerprint`) of k-grams, of which any `guarantee` words in a row hold one.
 
@@ -34,19 +51,14 @@ def winnow(words: Column, guarantee: int) -> Column:
     gram_words = guarantee // 2 + 1
     window = guarantee - gram_words + 1
 
-    def hash_grams(hashes: Column) -> Column:
-        starts = positions(F.size(hashes) - (gram_words - 1))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, gram_words)))
-
     def select(grams: Column) -> Column:
-        def smallest_from(start: Column) -> Column:
-            candidates = F.slice(grams, start, window)
-            return start + F.array_position(candidates, F.array_min(candidates)).cast("int") - 1
+        # With its position in the low bits, the smallest hash also tells where it is.
+        ranks = F.transform(grams, lambda gram, index: gram.bitwiseAND(~_POSITION_MASK) + index)
+        minima = F.array_distinct(_sliding(ranks, window, F.least))
+        chosen = F.transform(minima, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int"))
+        return F.transform(chosen, lambda at: F.struct((at + 1).alias("position"), grams[at].alias("fingerprint")))
 
-        chosen = F.array_distinct(F.transform(positions(F.size(grams) - (window - 1)), smallest_from))
-        return F.transform(chosen, lambda at: F.struct(at.alias("position"), grams[at - 1].alias("fingerprint")))
-
-    return bind(bind(F.transform(words, lambda word: F.xxhash64(word)), hash_grams), select)
+    return bind(_sliding(F.transform(words, lambda word: F.xxhash64(word)), gram_words, F.xxhash64), select)
 
 
 def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
@@ -75,11 +87,10 @@ def _screen(docs: DataFrame, seeds: DataFrame, guarantees: list[int]) -> DataFra
 
     def sketch(words: Column) -> Column:
         prints = F.concat(*[winnow(words, guarantee) for guarantee in guarantees])
-        return F.array(F.struct(F.size(words).alias("n_words"), prints.alias("prints")))
+        return F.array(F.struct(_document_key(), F.size(words), prints))
 
     return (
-        docs.select("doc_id", "text", F.inline(bind(_words(), sketch)))
-        .select("doc_id", _document_key().alias("document"), "n_words", "prints")
+        docs.select("doc_id", F.inline(bind(_words(), sketch)).alias("document", "n_words", "prints"))
         .selectExpr("doc_id", "document", "n_words", "posexplode_outer(prints) AS (ordinal, print)")
         .selectExpr("doc_id", "document", "n_words", "ordinal", "print.*")
         .join(seeds, "fingerprint", "left")
@@ -96,10 +107,12 @@ def _extend(docs: DataFrame, screened: DataFrame) -> DataFrame:
     places = suspected.selectExpr("coalesce(sum(size(suspects)), 0)").first()[0]
 
     def read(words: Column) -> Column:
+        def with_passage(at: Column) -> Column:
+            own = F.transform(F.sequence(at["start"], at["start"] + at["length"] - 1), lambda n: words[n - 1])
+            return at.withField("passage", F.array_join(own, " "))
+
         inside = F.filter("suspects", lambda at: at["start"] + at["length"] - 1 <= F.size(words))
-        return F.transform(
-            inside, lambda at: at.withField("passage", F.array_join(F.slice(words, at["start"], at["length"]), " "))
-        )
+        return F.transform(inside, with_passage)
 
     texts = docs.select(_document_key().alias("document"), "text").join(broadcast_if_few(suspected, places), "document")
     return texts.select("document", F.inline(bind(_words(), read)))

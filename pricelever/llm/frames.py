@@ -42,7 +42,10 @@ def shingles(words: Column, size: int) -> Column:
 
     def join_all(bound: Column) -> Column:
         count = F.least(F.size(bound), F.greatest(F.size(bound) - (size - 1), F.lit(1)))
-        return F.transform(positions(count), lambda start: F.array_join(F.slice(bound, start, size), " "))
+        # A slice for each shingle would copy all the words each time.
+        return F.transform(
+            positions(count), lambda start: F.concat_ws(" ", *[F.get(bound, start + i) for i in range(-1, size - 1)])
+        )
 
     return bind(words, join_all)
 
