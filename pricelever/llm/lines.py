@@ -64,7 +64,8 @@ def _against_pivots(members: DataFrame, matching: LineMatching, slice_rows: int)
         pairs = zip(lines.to_pylist(), pivots.to_pylist(), strict=True)
         return pa.array([a is not None and is_similar(a, b, matching.min_similarity) for a, b in pairs], pa.bool_())
 
-    chosen = F.min(F.struct(*HALVES, "line", "node")).alias("chosen")
+    # A line picked by its hash most likely belongs to the largest group in the bucket.
+    chosen = F.min(F.struct(F.xxhash64("line"), *HALVES, "line", "node")).alias("chosen")
     large = members.groupBy("bucket").agg(F.count("*").alias("n"), chosen).filter(f"n > {slice_rows}")
     pivots = materialize(large.drop("n"))
     weight = pivots.selectExpr("coalesce(sum(1 + octet_length(chosen.line) DIV 64), 0)").first()[0]
