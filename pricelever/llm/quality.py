@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from pricelever.llm.rule_ensemble import RuleEnsemble, fit_rules
 from pricelever.llm.text_statistics import STATISTICS, text_statistics
+from pricelever.workspace import materialize
 
 MAX_TRAINING_ROWS = 50_000
 
 
+def _sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The rows with the smallest hashes. A generous cut comes first, so that few rows compete in the last task."""
+    labels, rank = materialize(labels), F.xxhash64("doc_id")
+    share = (2 * max_rows + 100) / max(labels.count(), 1)
+    return labels.filter(rank / 2.0**64 + 0.5 <= share).orderBy(rank, "doc_id").limit(max_rows)
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> RuleEnsemble:
     """Learn `quality` (0 or 1) of `labels` from the texts of at most `max_rows` documents, picked by a hash of the id.
 
@@ -17,8 +25,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     several texts, the longest in words. Printing the model lists its rules.
     """
     marked = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
-    present = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = _sample(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), max_rows)
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
