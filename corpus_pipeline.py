@@ -19,7 +19,8 @@ from pricelever.llm.segmentation import sample_segmentations
 from pricelever.sources import files
 from pricelever.workspace import new_folder
 
-MIN_LANGUAGE_SCORE = 0.25
+# A text is in a language if at least this share of its n-grams is.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
