@@ -5,7 +5,8 @@ sorted, so all vectors that share a prefix with a query are one range. A search
 that any tree can match, and then shortens it in all trees together, measuring each new candidate exactly.
 
 The ascent has no fixed number of candidates. It ends when a vector nearer than the current k-th would have been
-met with the wanted probability, so easy data is searched quickly and hard data is still searched well.
+met with the wanted probability, so easy data is searched quickly and hard data is still searched well. A first,
+short ascent in all shards bounds that distance, so that a shard without near vectors need not find its own k nearest.
 """
 
 import math
@@ -62,9 +63,9 @@ class Forest:
         return 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
 
     def ascend(
-        self, query_id: int, query: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int, recall: float
+        self, query_id: int, query: np.ndarray, bound: float, lows: np.ndarray, highs: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the `k` nearest members found, given the query's ranges from `descend`."""
+        """The ids and distances of the `k` nearest members found within `bound`, given the ranges from `descend`."""
         radius = float(np.linalg.norm(query - self.centre))
         unseen = self.ids != query_id
         ids, distances = np.empty(0, np.int64), np.empty(0)
@@ -77,11 +78,13 @@ class Forest:
                 unseen[fresh] = False
                 ids = np.append(ids, self.ids[fresh])
                 distances = np.append(distances, np.sqrt(np.square(self.vectors[fresh] - query).sum(axis=1)))
-                best = np.lexsort((ids, distances))[:k]
+                near = np.flatnonzero(distances <= bound)
+                best = near[np.lexsort((ids[near], distances[near]))[:k]]
                 ids, distances = ids[best], distances[best]
-            if len(ids) == k:
-                missed = (1 - self._bit_agreement(radius, float(distances[-1])) ** length) ** len(self.planes)
-                if missed < 1 - recall:
+                bound = distances[-1] if len(ids) == k else bound
+            if bound < math.inf:
+                missed = (1 - self._bit_agreement(radius, float(bound)) ** length) ** len(self.planes)
+                if missed <= 1 - recall:
                     break
         return ids, distances
 
@@ -102,10 +105,22 @@ def _parts(vectors: DataFrame, trees: int, tile_values: int) -> int:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
+def _search_tile(indexed: pa.Table, asked: pa.Table, k: int, recall: float, trees: int, seed: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(indexed) and len(asked):
+        forest = Forest(*_matrix(indexed.sort_by("vec_id")), trees, seed)
+        for start in range(0, len(asked), QUERIES_AT_ONCE):
+            part = asked.slice(start, QUERIES_AT_ONCE)
+            query_ids, points = _matrix(part)
+            for query in zip(query_ids, points, part["bound"].to_numpy(), *forest.descend(points), strict=True):
+                ids, distances = forest.ascend(*query, k, recall)
+                found.append((np.full(len(ids), query[0]), ids, distances))
+    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -124,23 +139,20 @@ def nearest_neighbours(
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite value, take no part. Of rows
     that share an id, the greatest vector counts. Only vectors of equal length are compared.
     """
-
-    def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(indexed) and len(asked):
-            forest = Forest(*_matrix(indexed), trees, seed)
-            for start in range(0, len(asked), QUERIES_AT_ONCE):
-                query_ids, points = _matrix(asked.slice(start, QUERIES_AT_ONCE))
-                for query_id, point, lows, highs in zip(query_ids, points, *forest.descend(points), strict=True):
-                    ids, distances = forest.ascend(query_id, point, lows, highs, k, recall)
-                    found.append((np.full(len(ids), query_id), ids, distances))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
-
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = _parts(vectors, trees, tile_values), _parts(queries, trees, tile_values)
     own, every = "int(pmod(xxhash64(vec_id), {})) AS {}", "explode(sequence(0, {} - 1)) AS {}"
     tile = ["dimensions", "shard", "block"]
     indexed = vectors.selectExpr("*", own.format(shards, "shard"), every.format(blocks, "block")).groupBy(*tile)
-    asked = queries.selectExpr("*", every.format(shards, "shard"), own.format(blocks, "block")).groupBy(*tile)
-    candidates = indexed.cogroup(asked).applyInArrow(search, FOUND_SCHEMA)
-    return top_per(candidates, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+
+    def search(bounded: DataFrame, wanted: float) -> DataFrame:
+        asked = bounded.selectExpr("*", every.format(shards, "shard"), own.format(blocks, "block")).groupBy(*tile)
+        found = indexed.cogroup(asked).applyInArrow(
+            lambda shard, block: _search_tile(shard, block, k, wanted, trees, seed), FOUND_SCHEMA
+        )
+        return top_per(found, ["query_id"], ["score", "vec_id"], k)
+
+    first_met = search(queries.withColumn("bound", F.lit(math.inf)), 0.0)
+    bounds = materialize(first_met.filter(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bound"))
+    nearest = search(queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}), recall)
+    return nearest.select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelever.llm import queries
-from pricelever.llm.neighbours import nearest_neighbours
+from pricelever.llm.neighbours import Forest, nearest_neighbours
 from tests.llm.corpora import CLASHING_NAMES
 
 
@@ -42,6 +42,23 @@ def test_recall_on_clusters_of_uneven_length_far_from_the_origin(spark):
     assert recall(nearest_neighbours(frame, frame.filter("vec_id % 50 = 0")).collect(), points) >= 0.9
 
 
+def test_a_search_among_clusters_measures_few_vectors():
+    measured = []
+
+    class Counting(np.ndarray):
+        def __getitem__(self, rows):
+            measured.extend(rows)
+            return np.asarray(self)[rows]
+
+    rng = np.random.default_rng(27)
+    points = np.repeat(rng.normal(size=(400, 32)), 20, axis=0) + 0.15 * rng.normal(size=(8000, 32))
+    forest = Forest(np.arange(len(points)), points, trees=64, seed=0)
+    forest.vectors = points.view(Counting)
+    [lows], [highs] = forest.descend(points[:1])
+    ids, _ = forest.ascend(0, points[0], math.inf, lows, highs, k=10, recall=0.95)
+    assert len(ids) == 10 and ids.max() < 20 and len(measured) < 0.01 * len(points)
+
+
 def test_full_recall_is_exact_over_many_tiles_with_ties(spark):
     rng = np.random.default_rng(10)
     points = {i: [1.0, 1.0, 1.0] if i % 3 == 0 else rng.integers(1, 5, 3).astype(float).tolist() for i in range(150)}
