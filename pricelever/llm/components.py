@@ -55,7 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparents, until only stars are left. Links are dealt by child, so a hub's links never gather in one task.
     """
     while True:
-        links = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINK_SCHEMA))
+        by_child = links.distinct().repartition("node").sortWithinPartitions("node")
+        links = materialize(by_child.mapInArrow(_contract, LINK_SCHEMA))
         unsettled = materialize(_unsettled(links))
         if not (count := unsettled.count()):
             return links.withColumnRenamed("parent", "component")
