@@ -6,9 +6,11 @@ threshold: neighbours that it has not told apart by then share at least that man
 cycle, so it needs no end mark.
 """
 
+import math
+
 import numpy as np
 
-from pricelever.llm.arrays import eight_bytes, ranges, run_offsets
+from pricelever.llm.arrays import ranges, run_offsets
 
 
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,12 +24,24 @@ def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> bits, packed & (2**bits - 1)
 
 
+def _leading_keys(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """As many bytes from each place as fit one sort key, as digits over the text's own alphabet; and how many."""
+    digit_of = np.cumsum(np.bincount(text) > 0) - 1
+    base = max(int(digit_of[-1]) + 1, 2)
+    count = int((62 - len(text).bit_length()) / math.log2(base))
+    digits, keys = digit_of.take(np.resize(text, len(text) + count)), np.zeros(len(text), np.int64)
+    for place in range(count):
+        keys *= base
+        keys += digits[place : place + len(text)]
+    return keys, count
+
+
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The starts of the text's rotations, ordered by at least their first `depth` bytes, by prefix doubling."""
-    size, known = len(text), 5
+    size = len(text)
     suffixes, rank = np.arange(size), np.empty(size, np.int64)
     tied = starts = np.arange(size)
-    keys = (eight_bytes(np.resize(text, size + 7)) >> (64 - 8 * known)).view(np.int64)
+    keys, known = _leading_keys(text)
     while True:
         keys, order = _sorted_with_order(keys)
         suffixes[tied] = starts = starts.take(order)
@@ -55,18 +69,25 @@ def bounded_common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray
 
     common = np.full(size + 1, threshold, np.int32)
     common[[0, size]] = 0
-    low, high = np.array([0], np.int32), np.array([size], np.int32)
+    # Intervals of one row are kept apart, as they have only one extension and need no search.
+    low, high, single = np.array([0], np.int32), np.array([size], np.int32), np.empty(0, np.int32)
     for length in range(threshold):
-        # Each symbol's first and last occurrence in an interval bound the interval that this symbol extends it to.
-        rows = ranges(low, high - low)
-        firsts = rows.compress(previous.take(rows) < np.repeat(low, high - low))
-        lasts = rows.compress(following.take(rows) >= np.repeat(high, high - low))
-        low, high = np.sort(extended.take(firsts)), np.sort(extended.take(lasts)) + 1
-        new = np.flatnonzero(common.take(high) == threshold)
-        if not len(new):
+        single = extended.take(single)
+        single = single.compress(common[1:].take(single) == threshold)
+        common[1:].put(single, length)
+        if len(low):
+            # A symbol's first and last occurrence in an interval bound the interval that this symbol extends it to.
+            rows = ranges(low, high - low)
+            firsts = rows.compress(previous.take(rows) < np.repeat(low, high - low))
+            lasts = rows.compress(following.take(rows) >= np.repeat(high, high - low))
+            low, high = np.sort(extended.take(firsts)), np.sort(extended.take(lasts)) + 1
+            is_new = common.take(high) == threshold
+            common.put(high.compress(is_new), length)
+            is_wide = is_new & (high - low > 1)
+            single = np.concatenate([single, low.compress(is_new & ~is_wide)])
+            low, high = low.compress(is_wide), high.compress(is_wide)
+        elif not len(single):
             break
-        low, high = low.take(new), high.take(new)
-        common[high] = length
     return common[:size]
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.arrays import GOLDEN, flat_bytes, lists, mix, ranges, run_offsets, structs
+from pricelever.llm.arrays import GOLDEN, eight_bytes, flat_bytes, lists, mix, ranges, run_offsets, structs
 from pricelever.llm.buckets import map_groups
 from pricelever.llm.burrows_wheeler import first_occurrences
 from pricelever.llm.frames import bind, blockwise, broadcast_if_few, one_per_id, positions, text_or_empty
@@ -25,20 +25,24 @@ MIN_LENGTH = 100
 # The lengths of anchors, as shares of a window. A crowded anchor's windows are dealt again by the next one.
 ANCHOR_SHARES = (0.32, 0.8, 1.0)
 MAX_SEGMENTS_PER_ANCHOR = 512
-SEGMENTS_PER_SHARD = 600
+SEGMENTS_PER_SHARD = 1200
 # Periodic text, whose windows all have one anchor, is cut into segments of about this many windows.
 PERIODIC_STRIDE = 256
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes from each place, made by doubling the length covered."""
-    hashes, covered = data.astype(np.uint64), 1
-    while covered < length:
-        step = min(covered, length - covered)
-        leading = hashes[:-step] * (GOLDEN + np.uint64(2 * covered))
-        hashes = (leading ^ (leading >> 29)) + hashes[step:]
-        covered += step
-    return mix(hashes)
+    """A hash of the `length` bytes from each place, made by doubling the length covered. Its high bits are best."""
+    covered = min(length, 8)
+    hashes = eight_bytes(np.concatenate([data, np.zeros(8 - covered, np.uint8)]))
+    hashes >>= 8 * (8 - covered)
+    hashes *= GOLDEN
+    while step := min(covered, length - covered):
+        longer = hashes[:-step] >> (17 + covered % 23)
+        longer ^= hashes[:-step]
+        longer += hashes[step:]
+        longer *= GOLDEN
+        hashes, covered = longer, covered + step
+    return hashes
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,15 +58,18 @@ def _cut(texts: pa.Array, length: int, anchor_length: int) -> pa.Array:
     """Each text's segments: their `anchor`, the `start` of their first window, and their number of `windows`."""
     data, offsets = flat_bytes(texts)
     hashes = _substring_hashes(data, anchor_length)
-    place_mask = np.uint64(2**32 - 1)
-    ranked = (hashes & ~place_mask) | np.arange(len(hashes), dtype=np.uint64)
-    windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-    chosen = _sliding_minima(ranked, length - anchor_length + 1).take(windows)
-
-    runs = run_offsets(chosen)[:-1]
-    anchors = hashes[chosen[runs] & place_mask]
-    row = np.searchsorted(offsets, windows[runs], "right") - 1
-    starts = windows[runs] - offsets[row]
+    # The top of a hash, with its place below it, read as a positive double because those compare fastest.
+    ranked = hashes >> 35
+    ranked <<= 32
+    ranked |= np.arange(2**61, 2**61 + len(hashes), dtype=np.uint64)
+    chosen = _sliding_minima(ranked.view(np.float64), length - anchor_length + 1).view(np.int64)
+
+    window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    cuts = np.sort(np.concatenate([run_offsets(chosen), offsets, window_ends]))
+    row = np.searchsorted(offsets[:-1], cuts[:-1], "right") - 1
+    is_run = (cuts[:-1] < cuts[1:]) & (cuts[:-1] < window_ends[row])
+    runs, row, sizes = cuts[:-1][is_run], row[is_run], np.diff(cuts)[is_run]
+    anchors, starts = mix(hashes[chosen[runs] % 2**32]), runs - offsets[row]
     # Runs of one anchor are merged from the third on: two segments are enough to show that it repeats.
     continues = (np.diff(anchors) == 0) & (np.diff(row) == 0) & (np.diff(starts // PERIODIC_STRIDE) == 0)
     kept = np.ones(len(runs), bool)
@@ -70,7 +77,7 @@ def _cut(texts: pa.Array, length: int, anchor_length: int) -> pa.Array:
     segments = structs(
         anchor=anchors[kept].view(np.int64),
         start=starts[kept].astype(np.int32),
-        windows=np.diff(runs[kept], append=len(windows)).astype(np.int32),
+        windows=np.add.reduceat(sizes, np.flatnonzero(kept)).astype(np.int32),
     )
     return lists(segments, np.searchsorted(row[kept], np.arange(len(offsets))))
 
