@@ -48,7 +48,7 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(grams), offsets
 
 
-def score_texts(docs: DataFrame, learn_from: Column, depth: int = 4, broadcast_keys: int = 2**19) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, depth: int = 5, broadcast_keys: int = 2**19) -> DataFrame:
     """Score every whole text under two models learned from all rows for which `learn_from` is true.
 
     A to Z are lower-cased. The tokens are the words between ASCII white space and one end mark. Columns:
@@ -65,7 +65,7 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = 4, broadcast_k
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}.")
     texts = docs.select("doc_id", text_or_empty().alias("text"), F.coalesce(learn_from, F.lit(False)).alias("counted"))
-    tokens, grams = Keys(_tokens, "BINARY"), Keys(partial(_grams, depth=depth), "BIGINT")
+    tokens, grams = Keys(_tokens, "BINARY", 2**23), Keys(partial(_grams, depth=depth), "BIGINT", 2**18)
 
     # A token's value is what its count gains it over an unseen token.
     vocabulary = materialize(count_keys(texts.filter("counted"), tokens)).selectExpr("*", "log10(2 * n + 1) AS value")

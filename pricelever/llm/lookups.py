@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,40 @@ from pricelever.llm.arrays import blocks, group_sums, lists, structs, summed
 from pricelever.llm.frames import blockwise
 
 MAX_FREQUENT_KEY_BYTES = 32
-# Every block builds a hash table of the frequent keys, so blocks are larger here than elsewhere.
-LOOKUP_BLOCK_BYTES = 2**21
+COUNT_BLOCK_BYTES = 2**21
 
 
 class Keys(NamedTuple):
-    """A way to cut a block of texts into keys, returned with their offsets, and the SQL type of a key."""
+    """A way to cut a block of texts into keys, returned with their offsets, the SQL type of a key, and the block
+    size at which looking them up is fastest.
+    """
 
     split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     sql_type: str
+    block_bytes: int
+
+
+def _counts(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    if pa.types.is_integer(keys.type):
+        found, counts = np.unique(keys.to_numpy(), return_counts=True)
+        return pa.array(found), counts
+    found, counts = keys.value_counts().flatten()
+    return found, counts.to_numpy()
+
+
+class _Finder:
+    """The frequent keys inside a task. Integers get a hash table that lasts; Arrow builds one for every call."""
+
+    def __init__(self, frequent: pa.Table):
+        self.keys = frequent["key"]
+        self.index = pd.Index(self.keys.to_numpy()) if pa.types.is_integer(self.keys.type) else None
+        self.values = np.append(frequent["value"].to_numpy(), 0.0)
+
+    def positions(self, keys: pa.Array) -> np.ndarray:
+        """Where each key is in `values`; -1, which has the value 0, for a rare one."""
+        if self.index is not None:
+            return self.index.get_indexer(keys.to_numpy())
+        return pc.index_in(keys, value_set=self.keys).fill_null(-1).to_numpy()
 
 
 def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
@@ -35,9 +61,9 @@ def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
         for batch in batches:
             for counted in (True, False):
                 chosen = batch["text"].filter(pc.equal(batch["counted"], counted)).cast(pa.string())
-                for rows in blocks(chosen, LOOKUP_BLOCK_BYTES // 2):
-                    found, counts = keys.split(chosen[rows])[0].value_counts().flatten()
-                    yield pa.table({"key": found, "n": counts.to_numpy() * counted})
+                for rows in blocks(chosen, COUNT_BLOCK_BYTES):
+                    found, counts = _counts(keys.split(chosen[rows])[0])
+                    yield pa.table({"key": found, "n": counts * counted})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summed(per_block(batches), ["key"])
@@ -60,19 +86,21 @@ def partial_sums(text: Column, keys: Keys, table: DataFrame, broadcast_keys: int
     The struct has the number of keys as `size`, the sum as `total`, and the keys left to `rare_sums` as `rare`.
     """
     frequent = table.sparkSession.sparkContext.broadcast(_frequent(table, broadcast_keys))
+    loaded: list[_Finder] = []
 
     def look_up(texts: pa.Array) -> pa.Array:
+        if not loaded:
+            loaded.append(_Finder(frequent.value))
         found, offsets = keys.split(texts)
-        index = pc.index_in(found, value_set=frequent.value["key"]).fill_null(-1).to_numpy()
+        index = loaded[0].positions(found)
         rare = np.flatnonzero(index < 0)
-        values = np.append(frequent.value["value"].to_numpy(), 0.0)[index]
         return structs(
             size=np.diff(offsets),
-            total=group_sums(values, offsets),
+            total=group_sums(loaded[0].values.take(index), offsets),
             rare=lists(found.take(rare), np.searchsorted(rare, offsets)),
         )
 
-    return blockwise(look_up, text, f"size BIGINT, total DOUBLE, rare ARRAY<{keys.sql_type}>", LOOKUP_BLOCK_BYTES)
+    return blockwise(look_up, text, f"size BIGINT, total DOUBLE, rare ARRAY<{keys.sql_type}>", keys.block_bytes)
 
 
 def rare_sums(partials: DataFrame, column: str, table: DataFrame) -> DataFrame:

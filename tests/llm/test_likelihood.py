@@ -38,7 +38,7 @@ def log_weighted(events, depth):
     return max(own, split) + math.log1p(math.exp(-abs(own - split))) - math.log(2)
 
 
-@pytest.mark.parametrize(("depth", "broadcast_keys"), [(0, 0), (2, 10), (4, 2**19)])
+@pytest.mark.parametrize(("depth", "broadcast_keys"), [(0, 0), (2, 10), (5, 2**19), (6, 100)])
 def test_score_is_the_ratio_of_weighted_probabilities(spark, depth, broadcast_keys):
     rng = random.Random(6)
     rows = [*enumerate(prose(rng, 8) for _ in range(12)), (12, "Nöt SEEN\tbefore"), (15, None), (16, "a")]
