@@ -121,6 +121,10 @@ def _search_tile(indexed: pa.Table, asked: pa.Table, k: int, recall: float, tree
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
 
 
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    return top_per(found, ["query_id"], ["score", "vec_id"], k)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -150,9 +154,11 @@ def nearest_neighbours(
         found = indexed.cogroup(asked).applyInArrow(
             lambda shard, block: _search_tile(shard, block, k, wanted, trees, seed), FOUND_SCHEMA
         )
-        return top_per(found, ["query_id"], ["score", "vec_id"], k)
-
-    first_met = search(queries.withColumn("bound", F.lit(math.inf)), 0.0)
-    bounds = materialize(first_met.filter(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bound"))
-    nearest = search(queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}), recall)
-    return nearest.select("query_id", "rank", "vec_id", "score")
+        return _nearest(found, k)
+
+    first_met = materialize(search(queries.withColumn("bound", F.lit(math.inf)), 0.0))
+    bounds = first_met.filter(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bound")
+    nearer = search(queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}), recall)
+    # The second ascent may stop before it meets again the vectors that set its bound.
+    both = nearer.union(first_met).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return _nearest(both, k).select("query_id", "rank", "vec_id", "score")

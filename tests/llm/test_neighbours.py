@@ -67,6 +67,12 @@ def test_full_recall_is_exact_over_many_tiles_with_ties(spark):
     assert list(map(tuple, found.collect())) == list(brute_force(points, points))
 
 
+def test_every_query_gets_k_neighbours_however_low_the_recall(spark):
+    frame = vectors(spark, list(enumerate(np.random.default_rng(28).normal(size=(300, 8)).tolist())))
+    found = nearest_neighbours(frame, frame, recall=0.05, trees=2, tile_values=1000)
+    assert found.select("query_id", "vec_id").distinct().count() == found.count() == 300 * 10
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 2.0], 3: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
