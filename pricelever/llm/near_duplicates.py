@@ -87,6 +87,6 @@ def drop_near_duplicates(
     """
     identified = one_per_id(docs)
     groups = group_near_duplicates(identified, shingle_words, max_distance)
-    copies = groups.filter("doc_id != component_id").select("doc_id")
-    kept = identified.join(copies, "doc_id", "left_anti")
+    copies = materialize(groups.filter("doc_id != component_id").select("doc_id"))
+    kept = identified.join(broadcast_if_few(copies), "doc_id", "left_anti")
     return docs.filter("doc_id IS NULL").unionByName(kept)
