@@ -147,6 +147,7 @@ def summed(parts: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatc
         pending.append(part)
         if sum(map(len, pending)) > MAX_PENDING_ROWS:
             pending = [merge(pending)]
+            pa.default_memory_pool().release_unused()
             if len(pending[0]) > MAX_PENDING_ROWS * 3 // 4:
                 yield from pending.pop().to_batches()
     if pending:

@@ -4,13 +4,22 @@ import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import BLOCK_BYTES, blocks
 from pricelever.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
+BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a setting of its own.
+
+    Spark's default lets every worker, and the buffers that feed it, grow by several times 64 MiB.
+    """
+    spark.conf.set(BATCH_OPTION, spark.conf.get(BATCH_OPTION, str(BATCH_BYTES)))
 
 
 def text_or_empty(text: Column | str = "text") -> Column:

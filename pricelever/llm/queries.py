@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelever.llm import language, quality, secret_scan
 from pricelever.llm.contamination import find_overlap
+from pricelever.llm.frames import use_small_batches
 from pricelever.llm.likelihood import score_texts
 from pricelever.llm.lines import remove_duplicate_lines
 from pricelever.llm.near_duplicates import group_near_duplicates
@@ -19,7 +20,8 @@ MIN_QUALITY = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `embeddings`."""
+    """One of the tables `documents`, `labels`, `benchmark` and `embeddings`, in a session made ready for it."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
