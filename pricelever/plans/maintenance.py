@@ -2,8 +2,7 @@
 
 import itertools
 import logging
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +15,10 @@ from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, PR
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import observations, open_release
 from pricelever.settings import DEFAULTS, Settings
-from pricelever.sources import files
 from pricelever.sources.release import Releases
 from pricelever.sources.running import CurrentPlans, QuarterlyEstimates
-from pricelever.sources.tables import read_table, write_table
+from pricelever.sources.snapshots import Snapshots
+from pricelever.sources.tables import read_output, read_table, write_table
 from pricelever.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -60,26 +59,14 @@ def backfill_monthly_estimates(
 
     Each snapshot is a partition of `output_dir`/snapshots. Finished ones are kept, except the one dated `redo`.
     """
-    folder, raw = f"{output_dir or new_folder(spark, 'backfill')}/snapshots", observations(spark, data_dir)
-    finished = files.finished_subfolders(spark, folder)
-    due = sorted(day for (day,) in raw.selectExpr(history.FIRST_SNAPSHOT).distinct().collect())
-    pending = [day for day in due if day == redo or f"snapshot_date={day}" not in finished]
-    if pending:
+    table = Snapshots(spark, f"{output_dir or new_folder(spark, 'backfill')}/snapshots", ESTIMATE_SCHEMA)
+    raw, kept = observations(spark, data_dir), table.final_dates() - {redo}
+    due = {day for (day,) in raw.selectExpr(history.FIRST_SNAPSHOT).distinct().collect()}
+    if pending := sorted(due - kept):
         arrivals = materialize(history.arrival_tallies(clean(raw), settings))
         for dates in itertools.batched(pending, SNAPSHOTS_PER_COMMIT):
-            _commit_snapshots(history.snapshots(arrivals, dates, settings), dates, folder)
-    files.mark_finished(spark, folder)
-    stored = spark.read.schema(f"snapshot_date DATE, {ESTIMATE_SCHEMA}").parquet(folder)
-    return stored.select("snapshot_date", "product", *ESTIMATE_FIELDS)
-
-
-def _commit_snapshots(snapshots: DataFrame, dates: Sequence[date], folder: str) -> None:
-    """Replace just these dates' partitions, then mark those whose month is over as finished, even if empty."""
-    writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="snapshot_date")
-    for day in dates:
-        if day <= datetime.now(UTC).date():
-            files.mark_finished(snapshots.sparkSession, f"{folder}/snapshot_date={day}")
+            table.commit(history.snapshots(arrivals, dates, settings), dates)
+    return table.read().select("snapshot_date", "product", *ESTIMATE_FIELDS)
 
 
 def apply_observation_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,12 +79,10 @@ def apply_observation_fixes(spark: SparkSession, data_dir: str, output_dir: str
     ignored = write_table(fixes.invalid(feed), folder, "invalid_fixes").count()
     log.info("Ignored %d invalid fixes", ignored)
 
-    last = files.finished_subfolders(spark, f"{folder}/fixes")[-1:]
-    earlier = spark.read.schema(feed.schema).parquet(*[f"{folder}/fixes/{name}" for name in last])
-    number = f"{max(map(int, last), default=0) + 1:06d}"
-    winners = write_table(fixes.winning(feed.union(earlier)), folder, f"fixes/{number}")
+    earlier = read_output(spark, folder, "fixes", feed.schema.toDDL())
+    winners = write_table(fixes.winning(feed.union(earlier)), folder, "fixes")
     corrected = fixes.apply(observations(spark, data_dir), winners)
-    return write_table(corrected, folder, f"panel/{number}").drop("received_at")
+    return write_table(corrected, folder, "panel").drop("received_at")
 
 
 def refit_after_fixes(

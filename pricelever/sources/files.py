@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyarrow import fs
@@ -43,10 +44,27 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(marker)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the complete folders directly inside `folder`."""
-    system, pattern = _locate(spark, f"{literal(folder)}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
+def finished_subfolders(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The sorted relative paths of the complete folders that lie `depth` levels inside `folder`."""
+    system, pattern = _locate(spark, f"{literal(folder)}/{'*/' * depth}{SUCCESS_MARKER}")
+    markers = [marker.getPath().toString() for marker in system.globStatus(pattern) or []]
+    return sorted("/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers)
+
+
+def attempt_name(number: int) -> str:
+    """A folder name for write `number` that no other attempt at it has, so that nothing need be cleared first."""
+    return f"{number:012d}.{uuid.uuid4().hex[:8]}"
+
+
+def number_of(name: str) -> int:
+    """The number that a folder's name starts with."""
+    return int(name.partition(".")[0])
+
+
+def finished_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The name of one complete subfolder for each number, in rising order. Other subfolders are ignored."""
+    names = [name for name in finished_subfolders(spark, folder) if name.partition(".")[0].isdecimal()]
+    return dict(sorted((number_of(name), name) for name in names))
 
 
 def path_of(url: str) -> str:

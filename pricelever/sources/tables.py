@@ -1,9 +1,10 @@
-"""The input tables. A data folder holds each as a Parquet file or folder called `<name>.parquet`."""
+"""Input and output tables. A data folder holds each input as a Parquet file or folder called `<name>.parquet`."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelever.sources import files
 from pricelever.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
-    """Replace the Parquet table `name` in `folder`, or in a new work folder, and return it as read back."""
-    path = f"{folder or new_folder(rows.sparkSession, 'output')}/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    """Store the next edition of the Parquet table `name` in `folder`, or in a new work folder, and read it back.
+
+    Each edition is a numbered subfolder. Earlier ones stay, so neither a failed write nor a running reader loses data.
+    """
+    spark = rows.sparkSession
+    table = f"{folder or new_folder(spark, 'output')}/{name}"
+    path = f"{table}/{files.attempt_name(max(files.finished_attempts(spark, table), default=0) + 1)}"
+    rows.write.parquet(path)
     log.info("Wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(files.literal(path))
+
+
+def read_output(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """The newest complete edition of a table from `write_table`. Given a `schema`, a table without one is empty."""
+    newest = list(files.finished_attempts(spark, f"{folder}/{name}").values())[-1:]
+    if not (newest or schema):
+        raise FileNotFoundError(f"{folder} holds no complete table {name}.")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*[files.literal(f"{folder}/{name}/{edition}") for edition in newest])

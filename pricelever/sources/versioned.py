@@ -46,8 +46,7 @@ class VersionedTable:
 
     def _finished(self) -> dict[int, str]:
         """The subfolder of each batch that has been applied, oldest first."""
-        names = files.finished_subfolders(self.spark, self.folder)
-        return dict(sorted((int(name.split(".")[0]), name) for name in names))
+        return files.finished_attempts(self.spark, self.folder)
 
     def _scan(self, names: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in _since_last_full(names)]
@@ -78,4 +77,4 @@ class VersionedTable:
         if len(_since_last_full(names)) >= MAX_FOLDERS_READ:
             everything = self._scan(names).unionByName(derive(changes, version=f"{version}L"))
             changes, kind = self.combine(everything).drop("version"), "full"
-        derive(changes, version=f"{version}L").write.parquet(f"{self.folder}/{version:012d}.{kind}", "overwrite")
+        derive(changes, version=f"{version}L").write.parquet(f"{self.folder}/{files.attempt_name(version)}.{kind}")

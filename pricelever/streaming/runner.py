@@ -44,14 +44,18 @@ def catch_up(stream: DataFrame, folder: str, take: Callable[[DataFrame, int], No
         writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
 
 
+def _replay(rows: DataFrame) -> None:
+    """Compute a batch whose output survived a failure, because Spark still has to rebuild its state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the groups of a streaming aggregate into a stored table as they change, and return it."""
     table = VersionedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toDDL(), latest_by(keys))
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if batch in table.versions():
-            # The output of this batch survived a failure, but Spark still has to rebuild its state.
-            changed.write.format("noop").mode("append").save()
+            _replay(changed)
         else:
             table.upsert(batch, changed)
 
@@ -60,11 +64,14 @@ def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Da
 
 
 def append_batch(rows: DataFrame, folder: str, batch: int) -> None:
-    """Append a batch as a partition of its own, which a repeat of the batch replaces."""
-    rows.write.parquet(f"{folder}/batch={batch}", mode="overwrite")
+    """Append a batch as a subfolder of its own, unless an earlier attempt has completed one."""
+    if batch in files.finished_attempts(rows.sparkSession, folder):
+        _replay(rows)
+    else:
+        rows.write.parquet(f"{folder}/{files.attempt_name(batch)}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows appended by `append_batch`; none if no batch has come yet."""
-    paths = [folder] if files.exists(spark, folder) else []
-    return spark.read.schema(schema).parquet(*paths).drop("batch")
+    """The rows of all complete batches from `append_batch`; none if no batch has come yet."""
+    paths = [files.literal(f"{folder}/{name}") for name in files.finished_attempts(spark, folder).values()]
+    return spark.read.schema(schema).parquet(*paths)

@@ -14,6 +14,7 @@ from pricelever import Settings, cli
 from pricelever.operators import cards
 from pricelever.plans import fitting, scoring
 from pricelever.sources.release import Releases, UnsupportedVersionError, UnusableReleaseError, read_card_files
+from pricelever.sources.tables import read_output
 from tests.comparison import assert_same_rows
 from tests.samples import CURVES, KNOWN_ESTIMATES, add_file, day, frame, observations, points, publish
 
@@ -126,7 +127,7 @@ def test_scoring_a_release_needs_no_observations(spark, tmp_path):
     data_dir = add_file(tmp_path, "price_plans", [(1, 1, "p", -0.1, day(0)), (2, 1, "P", -0.1, day(0))])
     scored = scoring.score_price_plans(spark, data_dir, release_dir, output_dir=str(tmp_path))
     assert_same_rows(scored, [(1, 1, "p", -0.1, -2.0, "elastic", 90.0, 23.5, 11.1)])
-    assert [row.line_id for row in spark.read.parquet(str(tmp_path / "unscored_lines")).collect()] == [2]
+    assert [row.line_id for row in read_output(spark, str(tmp_path), "unscored_lines").collect()] == [2]
 
 
 def test_altered_values_are_counted_and_not_repaired(spark, tmp_path):

@@ -11,6 +11,7 @@ from pricelever.operators import catalogue, estimation, feeds
 from pricelever.plans import fitting, maintenance
 from pricelever.sources import versioned
 from pricelever.sources.release import Releases
+from pricelever.sources.tables import read_output
 from pricelever.sources.versioned import VersionedTable, latest_by
 from pricelever.streaming import jobs as streams
 from tests.comparison import assert_matches_statement, assert_same_rows
@@ -118,7 +119,9 @@ def test_backfill_keeps_finished_snapshots_and_redoes_only_the_one_asked_for(spa
 
     add_file(tmp_path, "price_observations", [row for row in rows if row["received_at"].year > 2024])
     result = maintenance.backfill_monthly_estimates(spark, data_dir, str(folder), redo=date(2024, 9, 1))
-    assert {path.parent.name for path in written - set(folder.rglob("*.parquet"))} == {"snapshot_date=2024-09-01"}
+    now = set(folder.rglob("*.parquet"))
+    dates_before, dates_added = ({path.parents[1].name for path in paths} for paths in (written, now - written))
+    assert written <= now and dates_before & dates_added == {"snapshot_date=2024-09-01"}
     assert_matches_statement(result, "backfill_monthly_estimates", rough_dir)
 
 
@@ -138,7 +141,7 @@ def test_fixes_apply_once_and_the_release_follows_them(spark, rough_dir, tmp_pat
     for _ in range(2):
         corrected = maintenance.apply_observation_fixes(spark, rough_dir, str(tmp_path / "corrected"))
     assert_matches_statement(corrected, "apply_observation_fixes", rough_dir)
-    assert spark.read.parquet(str(tmp_path / "corrected" / "invalid_fixes")).count() > 0
+    assert read_output(spark, str(tmp_path / "corrected"), "invalid_fixes").count() > 0
 
     releases = Releases(spark, str(tmp_path / "release"))
     fitting.estimate_elasticities(spark, rough_dir, releases.folder)
