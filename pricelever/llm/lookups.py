@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.arrays import blocks, group_sums, lists, structs, summed
+from pricelever.llm.arrays import GOLDEN, blocks, group_sums, lists, structs, summed
 from pricelever.llm.frames import blockwise
 
 MAX_FREQUENT_KEY_BYTES = 32
 COUNT_BLOCK_BYTES = 2**21
+SLOT_BITS = 20
 
 
 class Keys(NamedTuple):
@@ -31,42 +32,79 @@ class Keys(NamedTuple):
     block_bytes: int
 
 
-def _counts(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    if pa.types.is_integer(keys.type):
-        found, counts = np.unique(keys.to_numpy(), return_counts=True)
-        return pa.array(found), counts
-    found, counts = keys.value_counts().flatten()
-    return found, counts.to_numpy()
+def _slots(numbers: np.ndarray) -> np.ndarray:
+    """The only place that each 64-bit integer can take in a table of `2 ** SLOT_BITS`."""
+    hashed = numbers.view(np.uint64) * GOLDEN
+    hashed >>= 64 - SLOT_BITS
+    return hashed.view(np.int64)
+
+
+def _count_integers(parts: Iterable[tuple[pa.Array, bool]]) -> Iterator[pa.Table]:
+    """Partial counts. The first key to reach a slot, mostly a frequent one, is counted there; others by the block."""
+    (held, totals), is_taken = np.zeros((2, 2**SLOT_BITS), np.int64), np.zeros(2**SLOT_BITS, bool)
+    # A free slot must hold a key that belongs elsewhere, and 0 belongs in the first.
+    held[0] = 1
+    for keys, counted in parts:
+        numbers = keys.to_numpy()
+        slots = _slots(numbers)
+        missed = np.flatnonzero(held.take(slots) != numbers)
+        fresh = missed[~is_taken[slots[missed]]]
+        held[slots[fresh]], is_taken[slots[fresh]] = numbers[fresh], True
+        displaced = missed[held[slots[missed]] != numbers[missed]]
+        if counted:
+            np.add.at(totals, slots, 1)
+            np.subtract.at(totals, slots[displaced], 1)
+        others, counts = np.unique(numbers[displaced], return_counts=True)
+        yield pa.table({"key": others, "n": counts * counted})
+    yield pa.table({"key": held[is_taken], "n": totals[is_taken]})
+
+
+def _count_values(parts: Iterable[tuple[pa.Array, bool]]) -> Iterator[pa.Table]:
+    """Partial counts of keys of any type, by the block."""
+    for keys, counted in parts:
+        found, counts = keys.value_counts().flatten()
+        yield pa.table({"key": found, "n": counts.to_numpy() * counted})
 
 
 class _Finder:
-    """The frequent keys inside a task. Integers get a hash table that lasts; Arrow builds one for every call."""
+    """The frequent keys inside a task, most frequent first.
+
+    An integer is looked for in its slot, which the most frequent key there owns, and only then in a full hash table.
+    For other keys, Arrow builds a table on every call.
+    """
 
     def __init__(self, frequent: pa.Table):
-        self.keys = frequent["key"]
-        self.index = pd.Index(self.keys.to_numpy()) if pa.types.is_integer(self.keys.type) else None
+        self.keys, self.index = frequent["key"], None
         self.values = np.append(frequent["value"].to_numpy(), 0.0)
+        if pa.types.is_integer(self.keys.type) and len(frequent):
+            self.index = pd.Index(self.keys.to_numpy())
+            self.owners = np.full(2**SLOT_BITS, len(frequent) - 1, np.int32)
+            np.minimum.at(self.owners, _slots(self.index.values), np.arange(len(frequent), dtype=np.int32))
 
     def positions(self, keys: pa.Array) -> np.ndarray:
         """Where each key is in `values`; -1, which has the value 0, for a rare one."""
-        if self.index is not None:
-            return self.index.get_indexer(keys.to_numpy())
-        return pc.index_in(keys, value_set=self.keys).fill_null(-1).to_numpy()
+        if self.index is None:
+            return pc.index_in(keys, value_set=self.keys).fill_null(-1).to_numpy()
+        numbers = keys.to_numpy()
+        found = self.owners.take(_slots(numbers)).astype(np.int64)
+        missed = np.flatnonzero(self.index.values.take(found) != numbers)
+        found[missed] = self.index.get_indexer(numbers[missed])
+        return found
 
 
 def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
     """Every `key` of the column `text` with `n`, its occurrences in the rows where `counted` is true."""
+    tally = _count_integers if keys.sql_type == "BIGINT" else _count_values
 
-    def per_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def per_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, bool]]:
         for batch in batches:
             for counted in (True, False):
                 chosen = batch["text"].filter(pc.equal(batch["counted"], counted)).cast(pa.string())
-                for rows in blocks(chosen, COUNT_BLOCK_BYTES):
-                    found, counts = _counts(keys.split(chosen[rows])[0])
-                    yield pa.table({"key": found, "n": counts * counted})
+                for rows in blocks(chosen, min(keys.block_bytes, COUNT_BLOCK_BYTES)):
+                    yield keys.split(chosen[rows])[0], counted
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed(per_block(batches), ["key"])
+        return summed(tally(per_block(batches)), ["key"])
 
     partial = texts.select("text", "counted").mapInArrow(count, f"key {keys.sql_type}, n BIGINT")
     return partial.groupBy("key").agg(F.sum("n").alias("n"))
@@ -77,7 +115,8 @@ def _frequent(table: DataFrame, limit: int) -> pa.Table:
     short = table.filter(f"n > 0 AND octet_length(key) <= {MAX_FREQUENT_KEY_BYTES}")
     classes = short.groupBy(F.expr("length(bin(n)) AS digits")).count().collect()
     digits = next(d for d in range(64) if sum(size for own, size in classes if own > d) <= limit)
-    return short.filter(f"shiftright(n, {digits}) > 0").select("key", "value").toArrow().combine_chunks()
+    chosen = short.filter(f"shiftright(n, {digits}) > 0").select("key", "n", "value").toArrow()
+    return chosen.sort_by([("n", "descending")]).drop_columns("n").combine_chunks()
 
 
 def partial_sums(text: Column, keys: Keys, table: DataFrame, broadcast_keys: int) -> Column:
