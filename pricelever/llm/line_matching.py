@@ -8,65 +8,130 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from pricelever.llm.arrays import GOLDEN, lists, majority_bits, mix, offsets_of, owners, ranges, run_offsets, structs
+from pricelever.llm.arrays import (
+    GOLDEN,
+    binaries,
+    group_sums,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    structs,
+)
 from pricelever.llm.buckets import close_pairs
 from pricelever.llm.components import spanning_links
 from pricelever.llm.edit_distance import is_similar
-from pricelever.llm.words import as_string, normalize, word_hashes
+from pricelever.llm.words import as_string, normalize
 
-# The two 64-bit halves of a line's SimHash.
+# A line has one key in each table, made of one byte of each of `KEY_BYTES` MinHashes.
+TABLES, KEY_BYTES = 64, 4
+MINHASHES = TABLES * KEY_BYTES
+# The two 64-bit halves of a line's digest.
 HALVES = ("high", "low")
-SKETCH_TYPE = "ARRAY<STRUCT<line_no: INT, digest: BIGINT, high: BIGINT, low: BIGINT>>"
-_WORD_BITS = 36
+# The 64-bit words of a line's sketch, which holds one more bit of each MinHash.
+SKETCH = tuple(f"bits_{number}" for number in range(MINHASHES // 64))
+DIGEST_TYPE = "ARRAY<STRUCT<line_no: INT, high: BIGINT, low: BIGINT>>"
+SIGNATURE_TYPE = f"ARRAY<STRUCT<keys: BINARY, {', '.join(f'{word}: BIGINT' for word in SKETCH)}>>"
+# N-grams have two characters, and one more from each of these line lengths on. An edit would leave a short line few
+# long n-grams, and unrelated long lines share most of their short ones.
+ORDER_STEPS = (12, 32, 96, 384, 1_536, 6_144, 24_576, 98_304)
+_GRAM_BITS = 40
+_EMPTY = np.iinfo(np.uint64).max
+# For each bin, the order in which it tries the others if no n-gram falls into it.
+_DONORS = mix(np.arange(1, MINHASHES**2 + 1, dtype=np.uint64) * GOLDEN).reshape(MINHASHES, -1).argsort(axis=0)
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two normalised lines match if their 128-bit SimHashes agree on one of `blocks` blocks and differ in at most
-    `max_bits` bits, and their edit similarity is at least `min_similarity`.
+    """Two normalised lines match if their edit similarity is at least `min_similarity`.
 
-    By the pigeonhole principle, SimHashes that differ in fewer bits than there are blocks always share a block.
-    Fewer blocks find fewer loose copies, but put fewer unrelated lines in a bucket: take 4 beyond 10^10 lines.
+    It is computed for the pairs that share a key and whose sketches differ in at most `max_sketch_bits` bits. Lines
+    whose n-grams have a Jaccard similarity J share a key with probability 1 - (1 - J^4)^64 and differ in about
+    128 (1 - J) bits. Changing a fifth of the words leaves a J near 0.55, at which 99.8% of the pairs meet. Single
+    characters changed all over a line lower J much faster, so such pairs are missed more often.
     """
 
-    blocks: int = 6
-    max_bits: int = 28
+    max_sketch_bits: int = 88
     min_similarity: float = 0.8
 
-    def __post_init__(self) -> None:
-        if self.blocks % 2 or not 4 <= self.blocks <= 32:
-            raise ValueError("blocks must be an even number from 4 to 32.")
-
-    def block_fields(self) -> list[tuple[str, int, int]]:
-        """For each block, the half that it lies in, its lowest bit and the mask of its width."""
-        cuts = [128 * number // self.blocks for number in range(self.blocks // 2 + 1)]
-        return [(half, low, 2 ** (high - low) - 1) for half in HALVES for low, high in itertools.pairwise(cuts)]
+    def signatures(self, lines: pa.Array) -> pa.Array:
+        """The keys and sketches of lines that have a word, as `SIGNATURE_TYPE`.
+
+        A line gets them for its own order of n-grams and for that of every longer line that it could match.
+        """
+        points, offsets = normalize(lines, np.strings.isalnum)
+        lengths = np.diff(offsets) - 2
+        lowest = np.searchsorted(ORDER_STEPS, lengths, "right")
+        highest = np.searchsorted(np.floor(np.multiply(ORDER_STEPS, self.min_similarity)), lengths, "right")
+        counts = highest - lowest + 1
+        orders, line = ranges(lowest + 2, counts), owners(offsets_of(counts))
+        hashes = np.empty((len(orders), MINHASHES), np.uint64)
+        for order in np.unique(orders).tolist():
+            chosen = line[orders == order]
+            sizes = lengths[chosen] + 2
+            hashes[orders == order] = _minhashes(points[ranges(offsets[chosen], sizes)], offsets_of(sizes), order)
+        keys = binaries(hashes.astype(np.uint8).ravel(), np.arange(len(orders) + 1) * MINHASHES)
+        words = np.packbits(hashes.view(np.int64) < 0, axis=1).view(np.int64).T.copy()
+        return lists(structs(keys=keys, **dict(zip(SKETCH, words, strict=True))), offsets_of(counts))
 
     def _candidates(self, members: pa.RecordBatch, group: str) -> np.ndarray:
-        """The close pairs within each group. A pair that shares several blocks is left to the first of them."""
-        halves = {half: members[half].to_numpy().view(np.uint64) for half in HALVES}
-        left, right = pairs = close_pairs(members[group].to_numpy(), list(halves.values()), self.max_bits)
-        differences = {half: bits[left] ^ bits[right] for half, bits in halves.items()}
-        shared = np.array([(differences[half] >> low) & mask == 0 for half, low, mask in self.block_fields()])
-        return pairs[:, shared.argmax(axis=0) == members["bucket"].to_numpy()[left] % self.blocks]
+        """The close pairs within each group."""
+        words = [members[word].to_numpy().view(np.uint64) for word in SKETCH]
+        return close_pairs(members[group].to_numpy(), words, self.max_sketch_bits)
 
     def with_partner(self, members: pa.RecordBatch) -> pa.RecordBatch:
-        """The `bucket` and `node` of those members of whole buckets that belong to a candidate pair."""
-        return members.select(["bucket", "node"]).take(np.unique(self._candidates(members, "bucket")))
+        """Those members of whole buckets that belong to a candidate pair, in one `bucket` per connected group.
+
+        It is named after its members, so lines that meet in many tables are verified once.
+        """
+        links = spanning_links(*self._candidates(members, "bucket"))
+        roots = np.unique(links["parent"].to_numpy())
+        rows, groups = (np.concatenate([links[end].to_numpy(), roots]) for end in ("node", "parent"))
+        suspects, offsets = members.take(rows[groups.argsort()]), run_offsets(np.sort(groups))
+        names = group_sums(mix(suspects["node"].to_numpy().view(np.uint64) + GOLDEN), offsets).view(np.int64)
+        return suspects.drop_columns("bucket").append_column("bucket", pa.array(names[owners(offsets)]))
 
     def links(self, members: pa.RecordBatch) -> pa.RecordBatch:
         """Links that connect the matching lines of whole tiles. Pairs that are connected already are not verified."""
-        lines, nodes = members["line"].to_pylist(), members["node"].to_numpy()
-        groups = [[row] for row in range(len(lines))]
+        lines, nodes = members["line"].to_pylist(), members["node"].to_pylist()
+        groups = {node: [node] for node in nodes}
         confirmed = []
         for left, right in zip(*self._candidates(members, "tile").tolist(), strict=True):
-            if groups[left] is not groups[right] and is_similar(lines[left], lines[right], self.min_similarity):
-                confirmed.append((left, right))
-                smaller, larger = sorted((groups[left], groups[right]), key=len)
+            first, second = groups[nodes[left]], groups[nodes[right]]
+            if first is not second and is_similar(lines[left], lines[right], self.min_similarity):
+                confirmed.append((nodes[left], nodes[right]))
+                smaller, larger = sorted((first, second), key=len)
                 larger.extend(smaller)
-                for row in smaller:
-                    groups[row] = larger
-        return spanning_links(*nodes[np.array(confirmed, np.int64).reshape(-1, 2).T])
+                for node in smaller:
+                    groups[node] = larger
+        return spanning_links(*np.array(confirmed, np.int64).reshape(-1, 2).T)
+
+
+def _minhashes(points: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """A row of MinHashes for each line: its n-grams are hashed into bins, and each bin keeps its smallest.
+
+    The n-th occurrence of an n-gram is a feature of its own, so that a repetitive stretch weighs by its length.
+    """
+    row, grams = owners(offsets).view(np.uint64), points.astype(np.uint64)
+    for last in range(1, order):
+        grams = grams[:-1] * GOLDEN + points[last:]
+    keys = (row[order - 1 :] << _GRAM_BITS) | ((grams * GOLDEN) >> (64 - _GRAM_BITS))
+    keys = np.sort(keys[row[: len(grams)] == row[order - 1 :]])
+    occurrence = ranges(0, np.diff(run_offsets(keys))).view(np.uint64)
+    features = mix((keys << (64 - _GRAM_BITS)) + occurrence)
+
+    bins = np.full((len(offsets) - 1) * MINHASHES, _EMPTY, np.uint64)
+    np.minimum.at(bins, ((keys >> _GRAM_BITS) * MINHASHES + (features & (MINHASHES - 1))).view(np.int64), features >> 1)
+    hashes, empty = bins.copy(), np.flatnonzero(bins == _EMPTY)
+    for donors in _DONORS:
+        if not len(empty):
+            break
+        own = empty & (MINHASHES - 1)
+        hashes[empty] = borrowed = bins[empty - own + donors[own]]
+        empty = empty[borrowed == _EMPTY]
+    return mix(hashes.reshape(-1, MINHASHES) + np.arange(MINHASHES, dtype=np.uint64) * GOLDEN)
 
 
 def normalized_lines(lines: pa.Array) -> pa.Array:
@@ -76,26 +141,13 @@ def normalized_lines(lines: pa.Array) -> pa.Array:
     return pa.array([joined[start + 1 : end - 1] for start, end in itertools.pairwise(offsets.tolist())], pa.string())
 
 
-def sketch_lines(texts: pa.Array) -> pa.Array:
-    """For each text, the number, digest and SimHash of every line that has a word, as `SKETCH_TYPE`.
-
-    The n-th occurrence of a word is a feature of its own. Otherwise frequent words would give all long lines of a
-    language nearly the same SimHash.
-    """
+def digest_lines(texts: pa.Array) -> pa.Array:
+    """For each text, the number and 128-bit digest of every line that has a word, as `DIGEST_TYPE`."""
     split = pc.split_pattern(texts, "\n")
     points, offsets = normalize(split.flatten(), np.strings.isalnum)
-    words, word_offsets = word_hashes(points, offsets)
-    keys = np.sort((owners(word_offsets).view(np.uint64) << _WORD_BITS) | (words >> (64 - _WORD_BITS)))
-    occurrence = ranges(0, np.diff(run_offsets(keys))).view(np.uint64)
-    features = mix((keys << (64 - _WORD_BITS)) + occurrence)
-
-    filled = np.flatnonzero(np.diff(word_offsets))
+    filled = np.flatnonzero(np.diff(offsets) > 1)
     bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True)
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(points[a:b]) for a, b in bounds), np.int64)
     line_counts = split.value_lengths().to_numpy()
-    sketches = structs(
-        line_no=ranges(0, line_counts)[filled].astype(np.int32),
-        digest=np.array([xxhash.xxh3_64_intdigest(points[a:b]) for a, b in bounds], np.uint64).view(np.int64),
-        high=majority_bits(features, word_offsets)[filled].view(np.int64),
-        low=majority_bits(mix(features + GOLDEN), word_offsets)[filled].view(np.int64),
-    )
-    return lists(sketches, np.searchsorted(filled, offsets_of(line_counts)))
+    found = structs(line_no=ranges(0, line_counts)[filled].astype(np.int32), high=digests[::2], low=digests[1::2])
+    return lists(found, np.searchsorted(filled, offsets_of(line_counts)))

@@ -1,9 +1,11 @@
 """Keep one occurrence of every group of equal or nearly equal lines in the corpus.
 
-Equal lines are merged first. The distinct ones meet in buckets, one for each block of their SimHash, and only
+Equal lines are merged first. The distinct ones meet in buckets, one in each of many MinHash tables, and only
 those with a close partner have their text fetched to verify the edit similarity.
 """
 
+from functools import cache, reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,17 @@ from pricelever.llm.buckets import map_groups, with_tiles
 from pricelever.llm.components import LINK_SCHEMA, connected_components
 from pricelever.llm.edit_distance import is_similar
 from pricelever.llm.frames import bind, blockwise, broadcast_if_few, one_per_id
-from pricelever.llm.line_matching import HALVES, SKETCH_TYPE, LineMatching, normalized_lines, sketch_lines
+from pricelever.llm.line_matching import (
+    DIGEST_TYPE,
+    HALVES,
+    KEY_BYTES,
+    SIGNATURE_TYPE,
+    SKETCH,
+    TABLES,
+    LineMatching,
+    digest_lines,
+    normalized_lines,
+)
 from pricelever.workspace import materialize
 
 SLICE_ROWS = 64
@@ -20,40 +32,46 @@ LINES_AT_ONCE = 2_000
 SKETCHES_AT_ONCE = 50_000
 # A bucket counts as crowded once one line in `CENSUS_STEP` has put `CENSUS_HITS` lines into it.
 CENSUS_STEP, CENSUS_HITS = 32, 16
+# To spare the disk, only so many tables are shuffled at a time, or as many as make so many rows.
+TABLES_PER_PASS, ROWS_PER_PASS = 4, 3_000_000
+
+
+def _members(signed: DataFrame, tables: range) -> DataFrame:
+    """Each line's `node` and sketch, with its `bucket` in each of these tables."""
+    numbered = signed.withColumn("number", F.explode(F.lit(list(tables))))
+    key = f"substring(keys, number * {KEY_BYTES} + 1, {KEY_BYTES})"
+    return numbered.selectExpr("node", *SKETCH, f"xxhash64(number, {key}) AS bucket")
 
 
-def _suspects(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The `bucket` and `node` of every line that may have a match in that bucket.
+def _suspects(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The `node` and sketch of every line that may have a match, with the `buckets` in which it may.
 
-    Crowded buckets skip this screening, so the census that finds them has no bearing on the result.
+    Crowded buckets skip this screening, so the census that finds them loses no pair.
     """
-    keys = [
-        f"(shiftrightunsigned({half}, {low}) & {mask}) * {matching.blocks} + {number}"
-        for number, (half, low, mask) in enumerate(matching.block_fields())
-    ]
-    members = distinct.selectExpr("node", "digest", *HALVES, f"explode(array({', '.join(keys)})) AS bucket")
-    census = members.filter(f"pmod(digest, {CENSUS_STEP}) = 0").groupBy("bucket").count()
+    signatures = blockwise(matching.signatures, F.col("line"), SIGNATURE_TYPE)
+    signed = materialize(lines.select("node", F.inline(signatures)))
+    sample = signed.filter(f"pmod(xxhash64(keys), {CENSUS_STEP}) = 0")
+    census = _members(sample, range(TABLES)).groupBy("bucket").count()
     crowded = broadcast_if_few(materialize(census.filter(f"count >= {CENSUS_HITS}").select("bucket")))
-    ordinary = members.drop("digest").join(crowded, "bucket", "left_anti")
-    screened = map_groups(ordinary, "bucket", matching.with_partner, "bucket BIGINT, node BIGINT", SKETCHES_AT_ONCE)
-    return screened.unionByName(members.join(crowded, "bucket", "left_semi").select("bucket", "node"))
-
-
-def _with_text(suspects: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each suspect `node` with its SimHash, its `buckets` and its normalised `line`."""
-    wanted = (
-        suspects.groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"))
-        .join(distinct, "node")
-        .groupBy("place.doc_id")
-        .agg(F.collect_list(F.struct("node", *HALVES, "buckets", "place.line_no")).alias("wanted"))
-    )
+    found = [_members(signed, range(TABLES)).join(crowded, "bucket", "left_semi")]
+    returns = ", ".join(f"{name} BIGINT" for name in ("node", *SKETCH, "bucket"))
+    step = max(TABLES_PER_PASS, ROWS_PER_PASS // max(signed.count(), 1))
+    for start in range(0, TABLES, step):
+        ordinary = _members(signed, range(TABLES)[start : start + step]).join(crowded, "bucket", "left_anti")
+        found.append(materialize(map_groups(ordinary, "bucket", matching.with_partner, returns, SKETCHES_AT_ONCE)))
+    return reduce(DataFrame.unionByName, found).groupBy("node", *SKETCH).agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each row with the `line` that its `place` names instead of that place."""
+    details = F.struct(*places.drop("place").columns, "place.line_no")
+    wanted = places.groupBy("place.doc_id").agg(F.collect_list(details).alias("wanted"))
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda at: at.withField("line", lines[at["line_no"]]))
 
-    picked = texts.join(wanted, "doc_id").select(F.inline(bind(F.split("text", "\n"), pick))).drop("line_no")
-    return picked.withColumn("line", blockwise(normalized_lines, F.col("line"), "STRING"))
+    picked = bind(F.split(F.make_valid_utf8("text"), "\n"), pick)
+    return texts.join(wanted, "doc_id").select(F.inline(picked)).drop("line_no")
 
 
 def _against_pivots(members: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
@@ -62,21 +80,23 @@ def _against_pivots(members: DataFrame, matching: LineMatching, slice_rows: int)
     @F.arrow_udf("BOOLEAN")
     def similar(lines: pa.Array, pivots: pa.Array) -> pa.Array:
         pairs = zip(lines.to_pylist(), pivots.to_pylist(), strict=True)
-        return pa.array([a is not None and is_similar(a, b, matching.min_similarity) for a, b in pairs], pa.bool_())
+        # A line meets the same pivot in many tables.
+        verify = cache(is_similar)
+        return pa.array([a is not None and verify(a, b, matching.min_similarity) for a, b in pairs], pa.bool_())
 
     # A line picked by its hash most likely belongs to the largest group in the bucket.
-    chosen = F.min(F.struct(F.xxhash64("line"), *HALVES, "line", "node")).alias("chosen")
+    chosen = F.min(F.struct(F.xxhash64("line"), *SKETCH, "line", "node")).alias("chosen")
     large = members.groupBy("bucket").agg(F.count("*").alias("n"), chosen).filter(f"n > {slice_rows}")
     pivots = materialize(large.drop("n"))
     weight = pivots.selectExpr("coalesce(sum(1 + octet_length(chosen.line) DIV 64), 0)").first()[0]
-    close = F.expr(f"bit_count(high ^ chosen.high) + bit_count(low ^ chosen.low) <= {matching.max_bits}")
+    close = F.expr(" + ".join(f"bit_count({word} ^ chosen.{word})" for word in SKETCH)) <= matching.max_sketch_bits
     matches = similar(F.when(close, F.col("line")), F.when(close, F.col("chosen.line")))
     paired = members.join(broadcast_if_few(pivots, weight), "bucket", "left")
     return paired.withColumn("pivot", F.when(matches, F.col("chosen.node"))).drop("chosen")
 
 
 def _links(suspects: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
-    members = suspects.selectExpr("node", *HALVES, "line", "explode(buckets) AS bucket")
+    members = suspects.selectExpr("node", *SKETCH, "line", "explode(buckets) AS bucket")
     members = materialize(_against_pivots(members, matching, slice_rows))
     tiles = with_tiles(members, slice_rows, joined="pivot IS NOT NULL").drop("pivot")
     stars = members.filter("node != pivot").selectExpr("node", "pivot AS parent")
@@ -85,18 +105,20 @@ def _links(suspects: DataFrame, matching: LineMatching, slice_rows: int) -> Data
 
 def _surplus_lines(texts: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
     """The `doc_id` and `line_no` of every line but the first of its group."""
-    identity = ["digest", *HALVES]
-    sketches = blockwise(sketch_lines, F.make_valid_utf8("text"), SKETCH_TYPE)
-    lines = materialize(texts.select("doc_id", sketches.alias("sketches"))).selectExpr("doc_id", "inline(sketches)")
+    identity = list(HALVES)
+    digests = blockwise(digest_lines, F.make_valid_utf8("text"), DIGEST_TYPE)
+    lines = materialize(texts.select("doc_id", digests.alias("digests"))).selectExpr("doc_id", "inline(digests)")
     firsts = lines.groupBy(*identity).agg(F.expr("min(struct(doc_id, line_no)) AS place"), F.count("*").alias("n"))
     distinct = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
     repeated = broadcast_if_few(distinct.filter("n > 1").select(*identity, "place"))
     copies = lines.join(repeated, identity).filter("struct(doc_id, line_no) != place").select("doc_id", "line_no")
 
-    suspects = materialize(_with_text(materialize(_suspects(distinct, matching)), distinct, texts))
+    places = distinct.select("node", "place")
+    suspects = _with_text(materialize(_suspects(_with_text(places, texts), matching)).join(places, "node"), texts)
+    suspects = materialize(suspects.withColumn("line", blockwise(normalized_lines, F.col("line"), "STRING")))
     components = connected_components(_links(suspects, matching, slice_rows))
     roots = components.selectExpr("component AS node", "component").distinct()
-    grouped = materialize(components.unionByName(roots).join(distinct.select("node", "place"), "node"))
+    grouped = materialize(components.unionByName(roots).join(places, "node"))
     keepers = materialize(grouped.groupBy("component").agg(F.min("place").alias("keeper")))
     near_copies = grouped.join(broadcast_if_few(keepers), "component").filter("place != keeper").select("place.*")
     return copies.unionByName(near_copies)

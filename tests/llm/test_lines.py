@@ -3,14 +3,14 @@
 import itertools
 import random
 import re
+from collections import Counter
 
-import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelever.llm import lines, queries
 from pricelever.llm.edit_distance import is_similar, levenshtein
-from pricelever.llm.line_matching import HALVES, LineMatching, sketch_lines
+from pricelever.llm.line_matching import LineMatching
 from tests.llm.corpora import documents, odd_rows, prose, smallest_reachable
 
 
@@ -24,20 +24,23 @@ def table_distance(first, second):
 
 
 def brute_force(rows, matching=LineMatching()):
-    """The numbers of the lines that each document loses."""
+    """The numbers of the lines that each document loses, by edit similarity alone."""
     places = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
             if words := re.findall(r"[^\W_]+", line.lower()):
                 places.setdefault(" ".join(words), []).append((doc_id, number))
-    sketch = dict(zip(places, sketch_lines(pa.array(list(places))).flatten().to_pylist(), strict=True))
+    counts = {line: Counter(line[i : i + 3] for i in range(len(line) - 2)) for line in places}
+    trigrams = {line: {f"{gram}{i}" for gram, n in counts[line].items() for i in range(n)} for line in places}
 
     def match(a, b):
-        differing = {half: (sketch[a][half] ^ sketch[b][half]) % 2**64 for half in HALVES}
+        longer = max(len(a), len(b))
+        allowed = int((1 - matching.min_similarity) * longer + 1e-9)
+        # An edit changes the length by at most one and spoils at most three trigrams, so no match fails these bounds.
         return (
-            sum(bits.bit_count() for bits in differing.values()) <= matching.max_bits
-            and any(differing[half] >> low & mask == 0 for half, low, mask in matching.block_fields())
-            and 1 - levenshtein(a, b) / max(len(a), len(b)) >= matching.min_similarity - 1e-12
+            abs(len(a) - len(b)) <= allowed
+            and len(trigrams[a] & trigrams[b]) >= longer - 2 - 3 * allowed
+            and levenshtein(a, b) <= allowed
         )
 
     pairs = [(places[a][0], places[b][0]) for a, b in itertools.combinations(places, 2) if match(a, b)]
@@ -92,6 +95,23 @@ def test_most_long_lines_with_one_changed_word_are_found(spark):
     assert not first.removed_lines and len(second.removed_lines) >= 85
 
 
+def test_loose_copies_of_any_length_are_found(spark, monkeypatch):
+    monkeypatch.setattr(lines, "ROWS_PER_PASS", 2000)
+    rng = random.Random(27)
+    # Made up for the test: misspelt lines, lines with up to 15% of the words replaced, and shortened ones.
+    pairs = [("colour", "color"), ("recieve the pakage", "receive the package")]
+    for words, changes in [(7, 1), (20, 3), (100, 5), (100, 15), (1000, 50)] * 6:
+        line = copy = prose(rng, words)
+        for _ in range(changes):
+            copy = edited(rng, copy)
+        pairs.append((line, copy))
+    pairs += [(line := prose(rng, 400)[:size], line[: size * 5 // 6]) for size in (36, 100, 400, 1600)]
+    rows = [(doc_id, "\n".join(side)) for doc_id, side in enumerate(zip(*pairs, strict=True))]
+    expected = brute_force(rows)
+    found = lines.remove_duplicate_lines(documents(spark, rows)).select("doc_id", "removed_lines")
+    assert len(expected[1]) > 30 and dict(found.collect()) == expected
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "ka lo"), (1, "ka lo\nKa, lo!"), (1, "ka lo\nKa, lo!"), (2, "mi\nka lo"), (3, None)]
     found = lines.remove_duplicate_lines(documents(spark, rows).select("doc_id", "text")).sort("doc_id")
