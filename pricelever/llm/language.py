@@ -24,11 +24,14 @@ ORDERS = (3, 4)
 # An n-gram's slots are the low bits of its hash after each of these shifts.
 PROBE_SHIFTS = (0, 32)
 MAX_LANGUAGES = 256
+# Filters grow to this many slots for each n-gram of the fullest, which keeps false positives under 5%.
+SLOTS_PER_GRAM = 8
+MIN_SLOT_BITS = 21
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """A fitted model, of a size that does not depend on the corpus.
+    """A fitted model, whose size follows the language with the most n-grams.
 
     `languages` are in descending order of training text. Bit `i % 8` of `masks[i // 8]` is language `i`'s filter.
     """
@@ -63,25 +66,55 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return summed(per_block(), ["lang", "gram"])
 
 
-def _filter_words(rates: DataFrame, slots: int, min_rate: float, min_ratio: float) -> DataFrame:
-    """Every language's filter as its non-zero words of 64 slots."""
-    probes = F.array(*[F.shiftrightunsigned("gram", shift).bitwiseAND(slots - 1) for shift in PROBE_SHIFTS])
+def _count_floors(counts: DataFrame, min_coverage: float) -> dict[str, int]:
+    """For each language, the greatest count such that the n-grams at least as frequent hold `min_coverage` of it."""
+    # A language of N n-grams has fewer than sqrt(2 N) different counts, so these windows stay small.
+    masses = counts.groupBy("lang", "n").agg(F.sum("n").alias("mass"))
+    whole = Window.partitionBy("lang")
+    covered = F.sum("mass").over(whole.orderBy(F.desc("n"))) / F.sum("mass").over(whole)
+    enough = masses.withColumn("covered", covered).filter(F.col("covered") >= min_coverage)
+    return dict(enough.groupBy("lang").agg(F.max("n")).collect())
+
+
+def _contents(counts: DataFrame, totals: dict[str, int], floors: list[float], min_ratio: float) -> DataFrame:
+    """Each `gram` that a `language` contains. Languages are numbered in the order of `totals`."""
+    number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
+    rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
     return (
-        rates.filter(F.col("rate") >= min_rate)
+        counts.filter(F.col("n") >= F.lit(floors)[number])
+        .select("gram", number.alias("language"), rate.alias("rate"))
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
         .filter(F.col("rate") >= min_ratio * F.col("top_rate"))
-        .select("language", F.explode(probes).alias("slot"))
+        .select("language", "gram")
+    )
+
+
+def _filter_words(contents: DataFrame, slots: int) -> DataFrame:
+    """Every language's filter as its non-zero words of 64 slots."""
+    probes = F.array(*[F.shiftrightunsigned("gram", shift).bitwiseAND(slots - 1) for shift in PROBE_SHIFTS])
+    return (
+        contents.select("language", F.explode(probes).alias("slot"))
         .groupBy("language", F.expr("int(slot DIV 64) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
     )
 
 
-def fit(docs: DataFrame, slot_bits: int = 21, min_rate: float = 2e-6, min_ratio: float = 0.2) -> LanguageFilters:
-    """Learn filters of `2 ** slot_bits` slots from all rows that have a `text` and a `lang`. Repeated rows each count.
+def fit(
+    docs: DataFrame,
+    slot_bits: int | None = None,
+    min_rate: float = 2e-6,
+    min_ratio: float = 0.2,
+    min_coverage: float = 0.99,
+) -> LanguageFilters:
+    """Learn filters from all rows that have a `text` and a `lang`. Repeated rows each count.
+
+    A language takes the n-grams that each make up at least `min_rate` of its n-grams, and then ever rarer ones until
+    together they make up `min_coverage`: with a large alphabet, most of a text is rare n-grams. Of these it contains
+    those that make up at least `min_ratio` times as much as in any other language. Without that, quotations and
+    wrong labels would in time put every n-gram into every filter.
 
-    A language contains an n-gram that makes up at least `min_rate` of its n-grams, and at least `min_ratio` times
-    as much as in any other language. Without that, quotations and wrong labels would in time put every n-gram
-    into every filter. More than `MAX_LANGUAGES` labels are an error.
+    The filters are sized for what they contain, unless `slot_bits` fixes them at `2 ** slot_bits` slots. More than
+    `MAX_LANGUAGES` labels are an error.
     """
     labelled = docs.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text").dropna()
     partial = labelled.mapInArrow(_count_ngrams, "lang STRING, gram BIGINT, n BIGINT")
@@ -90,15 +123,19 @@ def fit(docs: DataFrame, slot_bits: int = 21, min_rate: float = 2e-6, min_ratio:
     totals = dict(by_size.take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-
+    if not totals:
+        return LanguageFilters([], np.zeros((0, 0), np.uint8), np.zeros(0))
+
+    covering = _count_floors(counts, min_coverage)
+    floors = [float(min(min_rate * total, covering[name])) for name, total in totals.items()]
+    contents = materialize(_contents(counts, totals, floors, min_ratio))
+    if slot_bits is None:
+        fullest = contents.groupBy("language").count().agg(F.max("count")).first()[0] or 1
+        slot_bits = max(MIN_SLOT_BITS, (SLOTS_PER_GRAM * fullest - 1).bit_length())
     slots = 2**slot_bits
     filters = np.zeros((len(totals), slots // 64), "<i8")
-    if totals:
-        number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
-        rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
-        rates = counts.select("gram", number.alias("language"), rate.alias("rate"))
-        words = _filter_words(rates, slots, min_rate, min_ratio).toArrow()
-        filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
+    words = _filter_words(contents, slots).toArrow()
+    filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
 
     masks = np.zeros((-(-len(totals) // 8), slots), np.uint8)
     for language, bits in enumerate(filters):

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from pricelever.llm import language, queries
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
@@ -53,6 +54,25 @@ def test_false_positives_are_corrected_for(spark):
     assert verdicts(spark, model, [foreign])[0][1] < 0.05
 
 
+@pytest.mark.parametrize("n_docs", [200, 300, 1500])
+def test_a_large_alphabet_is_known_at_any_corpus_size(spark, n_docs):
+    # A made-up language without spaces, of 3,500 characters by Zipf's law. 250 documents hold 500,000 n-grams.
+    rng, weights = random.Random(6), [1 / rank for rank in range(1, 3501)]
+
+    def text(first):
+        return "".join(map(chr, rng.choices(range(first, first + len(weights)), weights, k=1000)))
+
+    known = [(i, text(0x4E00), "zz") for i in range(n_docs)] + [(n_docs, prose(rng, 150), "aa")]
+    docs = documents(spark, [*known, (-1, text(0xAC00), None)], "lang STRING")
+    assert sorted(row.doc_id for row in keep_known_languages(spark, docs, "").collect()) == list(range(n_docs + 1))
+    assert language.fit(docs).false_positive_rates.max() < 0.05
+
+
+def test_a_tail_that_holds_little_of_the_text_is_left_out(spark):
+    rows = [(1, prose(random.Random(7), 60_000), "aa"), (2, "qwxyz", "aa")]
+    assert verdicts(spark, language.fit(documents(spark, rows, "lang STRING")), ["qwxyz"]) == [("aa", 0.0)]
+
+
 def test_more_languages_than_one_byte_has_bits(spark):
     texts = [letter * 9 for letter in "abcdefghijklmnopqrst"]
     model = language.fit(documents(spark, [(0, text, text[0]) for text in texts], "lang STRING"))
