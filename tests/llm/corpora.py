@@ -14,7 +14,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """node parent component bucket tile n count key value row score label quality content start
     anchor segments spans words position fingerprint length document passage blob version chosen given place line
-    removed_lines findings counted seed statistics suspects dimensions shard""".split()
+    removed_lines findings counted seed statistics suspects dimensions shard section leaf rank tree index width hash
+    note root proof pair links high low copies cell lane""".split()
 
 
 def prose(rng: random.Random, words: int, language: str = "aa") -> str:
@@ -44,6 +45,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], extra: str = "") -> Da
     return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """The rows as `vec_id` and `embedding`, beside columns whose names could clash."""
+    frame = spark.createDataFrame(list(rows), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+
+
 def smallest_reachable(nodes: Iterable, pairs: Iterable[tuple]) -> dict:
     """Connected components the slow way."""
     groups = {node: {node} for node in nodes}
