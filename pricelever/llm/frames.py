@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import BLOCK_BYTES, blocks
+from pricelever.operators.skew import spread_join
 from pricelever.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
@@ -27,13 +28,15 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def ascii_words(text: Column, pattern: str) -> Column:
-    """The matches of `pattern` in the text after lower-casing A to Z and no other letter."""
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and no other letter, in lower case."""
     is_ascii = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def ascii_words(text: Column, pattern: str) -> Column:
+    """The matches of `pattern` in the text after `ascii_lower`."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -80,8 +83,21 @@ def broadcast_if_few(stored: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(stored) if (stored.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else stored
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], salt: str, how: str = "inner", size: str = "n"
+) -> DataFrame:
+    """Give each row the columns of its group. `groups` is materialised and has the number of rows as `size`.
+
+    A count decides between a broadcast and a shuffle in which the rows of large groups are spread by `salt`.
+    """
+    if groups.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), keys, how)
+    sizes = groups.select(*keys, F.col(size).alias("n"))
+    return spread_join(rows, groups, keys, salt, how, sizes).drop("lane", "lanes")
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each non-null `doc_id`. Of rows that share one, that with the greatest text is taken.
+    """One row for each non-null `doc_id`: that with the greatest text, and of those the greatest written as JSON.
 
     Shared ids are found from the ids alone, so only their texts are shuffled.
     """
@@ -90,5 +106,6 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     if not (count := shared.count()):
         return docs
     single, repeated = (docs.join(broadcast_if_few(shared, count), "doc_id", how) for how in ("anti", "semi"))
-    chosen = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), text_or_empty()).alias("chosen"))
+    precedence = F.struct(text_or_empty(), F.to_json(F.struct("*")))
+    chosen = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), precedence).alias("chosen"))
     return single.unionByName(chosen.select("chosen.*")).to(docs.schema.toNullable())
