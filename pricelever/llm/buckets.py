@@ -1,6 +1,8 @@
 """Compare the members of hash buckets with each other, exactly, however large a bucket is."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,42 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, returns)
 
 
+def map_visits(
+    hosts: DataFrame,
+    visitors: DataFrame,
+    order: list[str],
+    function: Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """Apply `function` to the hosts of each integer `tile` and a stream of its visitors, both sorted by `order`.
+
+    Only the hosts are held in memory, so a tile can take any number of visitors. One without hosts is skipped.
+    """
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+        for batch in batches:
+            tiles, roles = batch["tile"].to_numpy(), batch["visiting"].to_numpy()
+            for start, end in itertools.pairwise(np.union1d(run_offsets(tiles), run_offsets(roles)).tolist()):
+                yield tiles[start], roles[start], batch[start:end]
+
+    def over_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in itertools.groupby(runs(batches), itemgetter(0)):
+            held, arriving = [], ()
+            for _, visiting, part in parts:
+                if visiting:
+                    arriving = itertools.chain([part], map(itemgetter(2), parts))
+                    break
+                held.append(part)
+            if held:
+                yield from function(pa.concat_batches(held), arriving)
+
+    sides = [side.withColumn("visiting", F.lit(role)) for role, side in enumerate((hosts, visitors))]
+    # A tile's work is not in proportion to its bytes, so the tasks must not be merged by size.
+    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(tasks, "tile")
+    return dealt.sortWithinPartitions("tile", "visiting", *order).mapInArrow(over_tiles, returns)
+
+
 def close_pairs(groups: np.ndarray, words: list[np.ndarray], max_bits: int) -> np.ndarray:
     """The positions, in two rows, of all pairs in one of the sorted `groups` that differ in at most `max_bits`.
 

@@ -3,20 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelever.llm import language, quality, secret_scan
+from pricelever.llm import alignment, language, manifest, quality, secret_scan
 from pricelever.llm.contamination import find_overlap
-from pricelever.llm.frames import use_small_batches
+from pricelever.llm.encoders import read_tokenizer
+from pricelever.llm.frames import ascii_lower, use_small_batches
 from pricelever.llm.likelihood import score_texts
 from pricelever.llm.lines import remove_duplicate_lines
 from pricelever.llm.near_duplicates import group_near_duplicates
 from pricelever.llm.neighbours import nearest_neighbours
-from pricelever.llm.pieces import load_vocabulary
+from pricelever.llm.pieces import DEFAULT_MODEL, load_vocabulary
 from pricelever.llm.repeats import remove_repeats
 from pricelever.llm.segmentation import sample_segmentations
+from pricelever.llm.similar_vectors import group_similar_vectors
 from pricelever.sources.tables import table_path
 
 QUERY_ID_STEP = 100
 MIN_QUALITY = 0.3
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +116,35 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, file_a: str = BYTE_LEVEL_MODEL, file_b: str = DEFAULT_MODEL
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and report how usual its links are in the corpus."""
+    docs = read(spark, data_dir, "documents")
+    aligned = alignment.align(F.col("text"), read_tokenizer(file_a), read_tokenizer(file_b))
+    summaries = docs.select("doc_id", F.inline(F.array(alignment.summarize(aligned))))
+    digested = summaries.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    return alignment.with_link_support(digested).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of the documents and verify each against it, a third of them after lower-casing the text."""
+    presented = F.when(_in_fold(0, 3), ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    fields = [presented if name == "text" else F.col(name) for name in manifest.DOCUMENT_FIELDS]
+    built = manifest.build_manifest(read(spark, data_dir, "documents"), note=manifest.leaf_hash(fields))
+    return built.proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.fold(F.col("note"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that are linked by a cosine of 0.9 or more, and keep the smallest id of each group."""
+    return group_similar_vectors(read(spark, data_dir, "embeddings"))
