@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pricelever.plans import diagnostics, fitting, maintenance, modelling, preparation, pricing, reporting, scoring
 from pricelever.session import build_session
 from pricelever.settings import Columns, Settings
+from pricelever.sources.extracts import DamagedExtractError
 from pricelever.sources.release import UnusableReleaseError
 from pricelever.streaming import jobs as streams
 from pricelever.workspace import materialize
@@ -79,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options[name] = group(*values)
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, UnusableReleaseError) as error:
+    except (FileNotFoundError, DamagedExtractError, UnusableReleaseError) as error:
         log.error("%s", error)
         return 2
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.functions.dates import quarter_of
-from pricelever.functions.formulas import derive, named
-from pricelever.operators import cards, catalogue, cleaning, estimation, panels, validation
+from pricelever.functions.formulas import named
+from pricelever.operators import cards, cleaning, estimation, panels, validation
 from pricelever.operators.tallies import tally
 from pricelever.plans.inputs import clean_rows, current_estimates, open_release
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts
-from pricelever.sources.fingerprints import combined_digests, file_digests, source_digest
+from pricelever.sources.fingerprints import combined_digests, source_digest, with_all_digests
 from pricelever.sources.release import Release, Releases
 from pricelever.sources.tables import read_table, table_path, write_table
 from pricelever.workspace import materialize, new_folder
@@ -41,13 +40,22 @@ class FitReport:
     reliable_products: int
 
 
-def _tally_records(records: DataFrame, settings: Settings, keys: Sequence[str] = ()) -> DataFrame:
-    """Tallies of the clean records. The same pass counts the rest, under no product and by their fate."""
+def _tally_extracts(
+    spark: SparkSession, folder: str, settings: Settings, columns: Columns = STANDARD_COLUMNS, **keys: str
+) -> tuple[DataFrame, DataFrame]:
+    """Tallies of the records in `folder`, and each `file` with its `sha256` and `status`, both by the formulas `keys`.
+
+    One scan parses, digests and tallies. It counts unusable records too, under no product and by their fate.
+    """
+    opened = extracts.Extracts.at(spark, folder, columns)
     stand_ins = {"product": "NULL", "category": "coalesce(outcome, status)", "price": "1D", "demand": "1D"}
     usable = f"outcome = 'accepted' AND {cleaning.IS_CLEAN}"
-    masked = [f"if({usable}, {name}, {stand_in}) AS {name}" for name, stand_in in stand_ins.items()]
-    rows = cleaning.coerce_numeric(records).selectExpr(*keys, *masked)
-    return materialize(tally(rows, [*keys, "product", "category"], settings))
+    masked = {name: f"if({usable}, {name}, {stand_in})" for name, stand_in in stand_ins.items()}
+    labels = named(**keys, listed="nvl2(outcome, NULL, file)", **masked)
+    rows = cleaning.coerce_numeric(opened.records).select("sha256", *labels)
+    tallies = materialize(tally(rows, [*keys, "listed", "sha256", "product", "category"], settings))
+    inputs = tallies.filter("listed IS NOT NULL").select(*keys, "sha256", *named(file="listed", status="category"))
+    return tallies.drop("listed", "sha256"), with_all_digests(inputs, opened, folder)
 
 
 def fit_extracts(
@@ -58,14 +66,15 @@ def fit_extracts(
     columns: Columns = STANDARD_COLUMNS,
     dataset: str | None = None,
 ) -> FitReport:
-    """Fit the CSV extracts in `input_dir` and publish a release in `output_dir`.
+    """Fit the CSV extracts in `input_dir`, plain or compressed, and publish a release in `output_dir`.
 
-    It takes the place of the previous release only once it is whole, so a stop halfway does no harm.
+    It takes the place of the previous release only once it is whole, so a stop halfway does no harm. Its table
+    `inputs` lists every file with its digest and status, the empty and the unusable ones too.
     """
-    tallies = _tally_records(extracts.read_extracts(spark, input_dir, columns), settings)
+    tallies, inputs = _tally_extracts(spark, input_dir, settings, columns)
     estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
-    provenance = cards.Provenance(dataset or input_dir, source_digest(spark, input_dir))
-    stored = Releases(spark, output_dir).publish(estimates, provenance, settings).estimates()
+    provenance = cards.Provenance(dataset or input_dir, combined_digests(inputs).first()[0] or cards.UNKNOWN_DIGEST)
+    stored = Releases(spark, output_dir).publish(estimates, provenance, settings, inputs=inputs).estimates()
 
     fates = Counter(dict(tallies.groupBy(F.expr("nvl2(product, 'accepted', category)")).sum("n").collect()))
     fitted = stored.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(reliable)").first()
@@ -95,18 +104,6 @@ def _describe(release: Release) -> dict[str, object]:
     return {name: value for part in parts for name, value in part.first().asDict().items()}
 
 
-def _tally_deliveries(folder: str, digests: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """By quarter of `delivery`: the tallies of the restored extracts, and their files with digest and status."""
-    records = extracts.read_extracts(digests.sparkSession, folder)
-    keyed = derive(records, delivery=_DELIVERY, refused="if(status = 'ok', NULL, file)")
-    tallies = _tally_records(keyed, settings, ["delivery", "refused"])
-    refusals = tallies.filter("refused IS NOT NULL").select(*named(file="refused", status="category"))
-    listed = digests.join(refusals, "file", "left").fillna({"status": "ok"})
-    inputs = materialize(listed.withColumn("file", F.substring_index("file", "/", -1)).hint("rebalance"))
-    log.info("Extracts by status: %s", dict(inputs.groupBy("status").count().collect()))
-    return tallies.filter("product IS NOT NULL"), inputs
-
-
 def publish_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -116,23 +113,24 @@ def publish_release(
     of its files, so a rerun publishes only those that are missing or have gained a file. Its table `inputs` lists
     the files with their status.
     """
-    stem = f"concat_ws('.', file_id, {quarter_of('delivered_at')})"
-    folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"), stem)
-    digests = materialize(derive(file_digests(spark, folder).withColumnRenamed("path", "file"), delivery=_DELIVERY))
-    if not (quarters := sorted(row.delivery for row in digests.select("delivery").distinct().collect())):
+    name = f"concat_ws('.', file_id, {quarter_of('delivered_at')}, 'csv')"
+    folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"), name)
+    tallies, inputs = _tally_extracts(spark, folder, settings, delivery=_DELIVERY)
+    inputs = inputs.withColumn("file", F.substring_index("file", "/", -1))
+    census = inputs.groupBy("delivery", "status").count().collect()
+    log.info("Extracts by quarter and status: %s", sorted(map(tuple, census)))
+    if not (quarters := sorted({row.delivery for row in census})):
         return spark.createDataFrame([], RELEASE_LOG_SCHEMA)
-    members = digests.withColumn("quarter", F.explode(F.lit(quarters))).filter("delivery <= quarter")
+    members = inputs.withColumn("quarter", F.explode(F.lit(quarters))).filter("delivery <= quarter")
     digest_of = dict(combined_digests(members, ["quarter"]).collect())
     labels = {quarter: f"{quarter}.{digest_of[quarter][:16]}" for quarter in quarters}
 
     releases = Releases.at(spark, output_dir)
     finished = {release.label for release in releases.history()}
-    if pending := [quarter for quarter in quarters if labels[quarter] not in finished]:
-        tallies, inputs = _tally_deliveries(folder, digests, settings)
-        for quarter in pending:
-            so_far, provenance = F.col("delivery") <= quarter, cards.Provenance("observation_files", digest_of[quarter])
-            fits = estimation.fit_tallies(tallies.filter(so_far), settings)
-            releases.publish(fits, provenance, settings, labels[quarter], inputs.filter(so_far))
+    for quarter in (quarter for quarter in quarters if labels[quarter] not in finished):
+        so_far, provenance = F.col("delivery") <= quarter, cards.Provenance("observation_files", digest_of[quarter])
+        fits = estimation.fit_tallies(tallies.filter("product IS NOT NULL").filter(so_far), settings)
+        releases.publish(fits, provenance, settings, labels[quarter], inputs.filter(so_far))
 
     history, rows = releases.history(), []
     published = {release.label: release for release in history}
@@ -173,8 +171,7 @@ def catalogue_summary(
     """How many products are fitted, well fit and reliable, and how elastic they are, as stored."""
     if release_dir:
         return Releases(spark, release_dir).current().summary()
-    summary = catalogue.summarize(current_estimates(spark, data_dir, None, settings))
-    return Release.draft(spark).save("summary", summary).summary()
+    return Release.draft(spark).save_summary(current_estimates(spark, data_dir, None, settings), settings).summary()
 
 
 def publish_model_card(
@@ -200,7 +197,7 @@ def validate_release(
         release = Releases(spark, release_dir).newest()
     else:
         release = open_release(spark, data_dir, None, settings)
-        release.save("summary", catalogue.summarize(release.estimates()))
+        release.save_summary(release.estimates(), settings)
     return validation.check_release(release.estimates(), release.summary(), clean_rows(spark, data_dir), settings)
 
 

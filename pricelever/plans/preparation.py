@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelever.functions.formulas import named
 from pricelever.operators import catalogue, cleaning, context, qualification
 from pricelever.plans.inputs import clean_rows, observations
-from pricelever.settings import DEFAULTS, Settings
+from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
 from pricelever.sources import archive, extracts, fingerprints
 from pricelever.sources.tables import read_table, table_path, write_table
 from pricelever.workspace import materialize, new_folder
@@ -27,6 +28,33 @@ def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str |
     return extracts.accepted(records).withColumnRenamed("file", "file_id")
 
 
+def load_archive(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, columns: Columns = STANDARD_COLUMNS
+) -> DataFrame:
+    """Load plain and compressed CSV extracts from monthly subfolders, such as `2025-03`, into one stored raw panel.
+
+    One write stores the panel and the refusals as two partitions, by `kind`, of the next edition of the table
+    `output_dir`/extracts, each by `delivered_month`. A damaged file, or one in no month's folder, stops the job and
+    leaves the previous edition current. The panel is returned as read back, each `file` by its name.
+    """
+    records = extracts.Extracts.at(spark, archive_dir, columns, nested=True).records
+    month = "try_to_date(split_part(file, '/', -2), 'yyyy-MM')"
+    rows = records.filter("outcome IS NOT NULL OR status != 'ok'").select(
+        *named(
+            file="substring_index(file, '/', -1)",
+            compression=extracts.compression_of("file"),
+            reason="nullif(coalesce(outcome, status), 'accepted')",
+            kind="if(outcome = 'accepted', 'panel', 'rejected')",
+            delivered_month=f"coalesce({month}, raise_error(file || ' is not in a folder named after a month.'))",
+        ),
+        *extracts.PANEL_COLUMNS,
+    )
+    stored = write_table(rows, output_dir, "extracts", partitions=["kind", "delivered_month"])
+    rejected = stored.filter("kind = 'rejected'").groupBy("reason").count()
+    log.info("Rejected files and records: %s", dict(rejected.collect()))
+    return stored.filter("kind = 'panel'").select("file", "delivered_month", "compression", *extracts.PANEL_COLUMNS)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered extract whether it loads and how many of its records are usable."""
     texts = read_table(spark, data_dir, "observation_files").withColumnRenamed("file_id", "file")

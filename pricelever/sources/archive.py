@@ -11,23 +11,26 @@ from pricelever.sources import files
 RESTORED_FILE_ID = "try_cast(substring_index(substring_index(file, '/', -1), '.', 1) AS BIGINT)"
 
 
-def restore(archive: DataFrame, folder: str, stem: str = "file_id") -> str:
-    """Write every extract that was not lost to `<folder>/<stem>.csv`, byte for byte, for a replay.
+def restore(archive: DataFrame, folder: str, name: str = "concat(file_id, '.csv')") -> str:
+    """Write every extract that was not lost to `<folder>/<name>`, byte for byte, for a replay.
 
-    `stem` is a formula. Each task writes the files of its own rows, and a retried one writes the same again.
+    `name` is a formula. It may begin with subfolders, and an ending such as `.gz` compresses the file. Each task
+    writes the files of its own rows, and a retried one writes the same again.
     """
     target = files.qualified(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = files.arrow_location(target)
-        system.create_dir(root)
         for batch in batches:
-            for name, text in zip(batch["stem"], batch["csv_text"], strict=True):
-                with system.open_output_stream(f"{root}/{name}.csv") as stream:
+            paths = [f"{root}/{relative}" for relative in batch["name"]]
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                system.create_dir(parent)
+            for path, text in zip(paths, batch["csv_text"], strict=True):
+                with system.open_output_stream(path) as stream:
                     stream.write(text.as_buffer())
-            yield batch.select(["stem"])
+            yield batch.select(["name"])
 
-    kept = archive.filter("csv_text IS NOT NULL").selectExpr(f"string({stem}) AS stem", "csv_text")
-    kept.mapInArrow(write_files, "stem STRING").write.format("noop").mode("append").save()
+    kept = archive.filter("csv_text IS NOT NULL").selectExpr(f"{name} AS name", "csv_text")
+    kept.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
     files.mark_finished(archive.sparkSession, target)
     return target

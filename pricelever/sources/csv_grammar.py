@@ -1,24 +1,17 @@
-"""The CSV grammar, as patterns that Java and Python read alike.
+"""The CSV grammar, as Java patterns. Possessive quantifiers keep matching linear, and off the stack.
 
-A quote opens a field only at the field's start, and only if it is closed within `MAX_QUOTED_CHARS`. Any other
-quote is an ordinary character, so a stray one cannot swallow the rest of a file.
+A quote opens a field only at the field's start, and only if it is closed before the file ends. Any other quote is an
+ordinary character. Fields and records may have any length.
 """
 
 BYTE_ORDER_MARK = "\ufeff"
-MAX_QUOTED_CHARS = 2**20
 
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
-def rest_of_quoted(character: str = '[^"]') -> str:
-    """What follows an opening quote. Possessive quantifiers keep matching linear, and off the stack."""
-    up_to_limit = f"{{0,{MAX_QUOTED_CHARS}}}+"
-    return f'(?:[^"]{up_to_limit}"(?!")|(?:{character}|""){up_to_limit}"(?!"))'
-
-
-def field(character: str = '[^"]') -> str:
-    """One field. `character` matches any one character but a quote."""
-    return rf'(?:"{rest_of_quoted(character)})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-
-
-def record(character: str = '[^"]') -> str:
-    """One record that is not an empty line, without its line end."""
-    return rf"(?!\r?\n)(?=[\s\S]){field(character)}(?:,{field(character)})*+"
+FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
+# A record is never an empty line, and does not include its line end.
+RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
+# A line that begins a record and ends inside a quoted field.
+OPEN_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+# A line that would close a quoted field.
+CLOSING_LINE = rf'\A{_QUOTED_TEXT}"'

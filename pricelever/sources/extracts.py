@@ -1,26 +1,32 @@
 """CSV extracts in which every file has a header of its own.
 
-Spark's CSV source binds all files to one column order and cannot tell a short record from an overlong
-one. Here each file is cut into records and fields by regular expressions instead, inside the JVM and
-without a shuffle. A file too large for one task is first cut into pieces, which are parsed in the same way.
+Spark's CSV source binds all files to one column order, cannot tell a short record from an overlong one, and
+does not split files with quoted line breaks. Here texts are cut into records and fields by regular expressions
+instead, inside the JVM and without a shuffle. A small plain file is one such text. A large or compressed one is
+*streamed*: Spark's text source reads it line by line, and `csv_lines` bundles the lines into small texts.
 
-The readers return *records*: one row per data record, and rows with a null `outcome` that only keep
-a file listed. Besides `file` and the four raw texts, each holds
+The readers return *records*: one row per data record, and for each file one *listing* row with a null `outcome`.
+Besides `file` and the four raw texts, each holds
 
-- `status`: the file's, 'missing', 'empty', 'bad_header' or 'ok';
+- `status`: the file's, 'missing', 'empty', 'bad_header' or 'ok', and in a stream also 'damaged';
 - `n_columns` and `has_category`: what the header of an 'ok' file holds;
-- `outcome`: 'accepted', or 'overlong' if the record has more fields than the header.
+- `outcome`: 'accepted', or 'overlong' if the record has more fields than the header;
+- `sha256`: on the listing row of a file that was not streamed, the digest of its bytes.
 """
 
-from dataclasses import asdict
+import re
+from dataclasses import asdict, dataclass
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named, once
 from pricelever.operators.cleaning import IS_CLEAN, REQUIRED_COLUMNS, coerce_numeric
 from pricelever.settings import STANDARD_COLUMNS, Columns
-from pricelever.sources import csv_grammar, files, large_extracts
+from pricelever.sources import csv_lines, files
+from pricelever.sources.csv_grammar import BYTE_ORDER_MARK, FIELD, RECORD
 from pricelever.workspace import materialize
 
 # The spellings of a missing value that pandas and spreadsheet exports use.
@@ -34,7 +40,19 @@ WHOLE_FILE_OPTION = "spark.pricelever.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FIELD, _RECORD = csv_grammar.field(), csv_grammar.record()
+# The name endings by which Spark unpacks a file, with their formats.
+_COMPRESSIONS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy", "zst": "zstd"}
+_COMPRESSED = rf"\.({'|'.join(_COMPRESSIONS)})$"
+# A bzip2 stream begins with these letters, and ends with this 48-bit mark, a 32-bit checksum and some padding.
+_BZIP2_START, _BZIP2_END = "BZh", 0x177245385090
+
+
+class DamagedExtractError(ValueError):
+    """A compressed file cannot be unpacked."""
+
+    def __init__(self, path: str):
+        super().__init__(f"The compressed extract {path} is damaged.")
+        self.path = path
 
 
 def whole_file_bytes(spark: SparkSession) -> int:
@@ -42,8 +60,14 @@ def whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_OPTION, str(DEFAULT_WHOLE_FILE_BYTES)))
 
 
+def compression_of(file: str) -> str:
+    """A formula for the format that a file's name announces, or 'none'."""
+    formats = ", ".join(f"'{ending}', '{name}'" for ending, name in _COMPRESSIONS.items())
+    return f"coalesce(map({formats})[substring_index({file}, '.', -1)], 'none')"
+
+
 def _fields_of(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    return f"regexp_extract_all(concat(',', {record}), r',({FIELD})', 1)"
 
 
 def _unquoted(field: str) -> str:
@@ -83,6 +107,7 @@ def _bind_fields(records: DataFrame) -> DataFrame:
         "n_columns",
         "has_category",
         *named(
+            sha256="nvl2(fields, NULL, sha256)",
             outcome="nvl2(fields, if(size(fields) > n_columns, 'overlong', 'accepted'), NULL)",
             **{column: f"if({column}_text IN ({missing}), NULL, {column}_text)" for column in PANEL_COLUMNS},
         ),
@@ -90,60 +115,112 @@ def _bind_fields(records: DataFrame) -> DataFrame:
 
 
 def _parse(texts: DataFrame, columns: Columns) -> DataFrame:
-    """The records of rows of `file` and `csv_text`. A row that `continues` a file does not list it again."""
-    text = f"if(startswith(csv_text, '{csv_grammar.BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
-    headed = derive(derive(texts, text=text), header=once(f"regexp_extract(text, r'{_RECORD}', 0)"))
-    lines = f"if(status = 'ok', regexp_extract_all(text, r'{_RECORD}', 0), NULL)"
-    record = f"explode_outer(filter({lines}, (line, position) -> position > 0))"
-    records = derive(_with_layout(headed, columns), record=record)
-    return _bind_fields(records.filter("record IS NOT NULL OR NOT continues"))
+    """The records of rows from `_whole` and `_streamed`. A row that `continues` a file does not list it again."""
+    headed = derive(texts, header=once(f"regexp_extract(csv_text, r'{RECORD}', 0)"))
+    lines = f"if(status = 'ok', regexp_extract_all(csv_text, r'{RECORD}', 0), NULL)"
+    placed = _with_layout(headed, columns).selectExpr("*", f"posexplode_outer({lines}) AS (place, line)")
+    return _bind_fields(derive(placed.filter("place > 0 OR NOT continues"), record="if(place > 0, line, NULL)"))
+
+
+def _whole(rows: DataFrame, file: str, content: str) -> DataFrame:
+    """Files that are held whole, given as two formulas."""
+    text = f"string({content})"
+    unmarked = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
+    return rows.select(*named(file=file, csv_text=unmarked, continues="false", sha256=f"sha2({content}, 256)"))
+
+
+def _check_bzip2_ends(listing: DataFrame) -> None:
+    """Spark seeks the blocks of a bzip2 file and checks each, but takes a file without any for an empty one."""
+    small = listing.filter(f"endswith(path, '.bz2') AND length <= {whole_file_bytes(listing.sparkSession)}")
+    last_bits = " || ".join(f"lpad(conv(hex(substring(content, -{at}, 6)), 16, 2), 48, '0')" for at in (12, 6))
+    is_whole = f"startswith(content, binary('{_BZIP2_START}')) AND contains({last_bits}, '{_BZIP2_END:048b}')"
+    if damaged := small.filter(f"({is_whole}) IS NOT TRUE").agg(F.min("path")).first()[0]:
+        raise DamagedExtractError(damaged)
+
+
+def _streamed(listing: DataFrame, scan: DataFrame) -> DataFrame:
+    """The files of a listing, from a text scan of the same files."""
+    _check_bzip2_ends(listing)
+    try:
+        beginnings, rest = csv_lines.regroup(scan)
+    except Py4JJavaError as error:
+        unread = re.search(r"FAILED_READ_FILE.NO_HINT\] .*? file (\S+)\. ", str(error))
+        if unread and re.search(_COMPRESSED, unread[1]):
+            raise DamagedExtractError(files.path_of(unread[1])) from error
+        raise
+    listed = listing.select(*named(file="path")).join(beginnings, "file", "left").fillna({"csv_text": ""})
+    texts = derive(listed, continues="false").union(derive(rest, continues="true"))
+    return derive(texts, sha256="string(NULL)")
+
+
+def _is_streamed(spark: SparkSession, name: str = "_metadata.file_name", size: str = "_metadata.file_size") -> str:
+    """A condition on files. On a scan's metadata, Spark applies it before it opens any."""
+    return f"({size} > {whole_file_bytes(spark)} OR {name} RLIKE r'{_COMPRESSED}')"
 
 
 def parse_texts(texts: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
     """The records of extracts that are held as rows of `file` and `csv_text`."""
-    return _parse(derive(texts, continues="false"), columns)
+    return _parse(_whole(texts, "file", "csv_text"), columns)
+
 
+@dataclass(frozen=True)
+class Extracts:
+    """The `records` of the files at a path, and a binary scan of those that are `streamed`, if there are any."""
 
-def _sizes(listing: DataFrame) -> tuple[int, int]:
-    """The number of files, and the bytes in those that no task may hold whole."""
-    large = f"if(length > {whole_file_bytes(listing.sparkSession)}, length, 0)"
-    return listing.selectExpr("count(*)", f"coalesce(sum({large}), 0)").first()
+    records: DataFrame
+    streamed: DataFrame | None
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS, nested: bool = False) -> Self:
+        """Open one CSV file or all files in a folder, and if it is `nested` in its subfolders too.
 
-def _texts_of(listing: DataFrame, large_bytes: int) -> DataFrame:
-    limit = whole_file_bytes(listing.sparkSession)
-    parts = listing.filter(f"length <= {limit}").select("path", "content", *named(continues="false"))
-    if large_bytes:
-        parts = parts.union(large_extracts.pieces(listing.filter(f"length > {limit}"), limit, large_bytes))
-    return parts.select(*named(file="path", csv_text="string(content)"), "continues")
+        Files are unpacked by their name's ending. A damaged one raises `DamagedExtractError` here, at once.
+        """
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"There are no CSV extracts at {path}.")
+        listing = spark.read.load(files.literal(path), "binaryFile", recursiveFileLookup=nested)
+        is_streamed = _is_streamed(spark)
+        n_filled, n_streamed = listing.selectExpr("count(*)", f"count_if({is_streamed})").first()
+        texts, streamed = _whole(listing.filter(f"NOT {is_streamed}"), "path", "content"), None
+        if n_streamed:
+            streamed = listing.filter(is_streamed)
+            scan = spark.read.text(files.literal(path), lineSep="\n", recursiveFileLookup=nested)
+            texts = texts.union(_streamed(streamed, scan.filter(is_streamed)))
+        if files.count_listed(listing) > n_filled:
+            texts = texts.union(_whole(files.zero_byte_files(listing), "path", "''"))
+        return cls(_parse(texts, columns), streamed)
 
 
 def read_extracts(spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of one CSV file or of all files in a folder. Compressed files are not unpacked."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There are no CSV extracts at {path}.")
-    listing = spark.read.format("binaryFile").load(path)
-    filled, large_bytes = _sizes(listing)
-    texts = _texts_of(listing, large_bytes)
-    if files.count_listed(listing) > filled:
-        texts = texts.union(files.zero_byte_files(listing).selectExpr("path", "''", "false"))
-    return _parse(texts, columns)
+    """The records of one CSV file or of all files in a folder, plain or compressed."""
+    return Extracts.at(spark, path, columns).records
 
 
 def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """A stream of the `path`, `length` and `content` of arriving extracts. A large file's content is left unread."""
+    """A stream of the `path`, `length` and `content` of arriving extracts. A streamed file's content is left unread."""
     # By default a stream ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    listing, limit = reader.load(folder, schema=_FILE_SCHEMA), whole_file_bytes(spark)
-    large = listing.filter(f"length > {limit}").selectExpr("path", "length", "binary(NULL)")
-    return listing.filter(f"length <= {limit}").select("path", "length", "content").union(large)
+    listing, is_streamed = reader.load(folder, schema=_FILE_SCHEMA), _is_streamed(spark, "path", "length")
+    unread = listing.filter(is_streamed).selectExpr("path", "length", "binary(NULL)")
+    return listing.filter(f"NOT {is_streamed}").select("path", "length", "content").union(unread)
 
 
 def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of one batch of `watch_extracts`."""
+    """The records of one batch of `watch_extracts`. A file that cannot be unpacked is listed as 'damaged'."""
     # Many small extracts would otherwise become as many small tasks and output files.
-    batch = materialize(batch.hint("rebalance", "path"))
-    return _parse(_texts_of(batch, _sizes(batch)[1]), columns)
+    spark, batch = batch.sparkSession, materialize(batch.hint("rebalance", "path"))
+    texts, damaged = _whole(batch.filter("content IS NOT NULL"), "path", "content"), set()
+    unread = {row.path for row in batch.filter("content IS NULL").select("path").collect()}
+    while paths := sorted(map(files.literal, unread - damaged)):
+        try:
+            texts = texts.union(_streamed(spark.read.load(paths, "binaryFile"), spark.read.text(paths, lineSep="\n")))
+            break
+        except DamagedExtractError as error:
+            if error.path not in unread - damaged:
+                raise
+            damaged.add(error.path)
+    lost = _whole(batch.filter(F.col("path").isin(damaged)), "path", "content")
+    return _parse(texts.union(lost), columns).replace("missing", "damaged", "status")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -72,15 +72,25 @@ def path_of(url: str) -> str:
     return unquote(re.sub(r"^(\w+):///", r"\1:/", url))
 
 
+def path_in(url: str) -> str:
+    """`path_of` as a formula."""
+    return rf"url_decode(replace(regexp_replace({url}, r'^(\w+):///', '$1:/'), '+', '%2B'))"
+
+
 def count_listed(listing: DataFrame) -> int:
     """How many files Spark found for a scan. Unlike the scan's rows, these include the files of zero bytes."""
     return len(listing._jdf.inputFiles())
 
 
 def zero_byte_files(listing: DataFrame) -> DataFrame:
-    """The `path` of each file that a scan of binary files lists but gives no row for."""
-    found = [(path_of(url),) for url in listing.inputFiles()]
-    return listing.sparkSession.createDataFrame(found, "path STRING").join(listing, "path", "left_anti")
+    """The `path` of each file that a scan of binary files lists but gives no row for.
+
+    The scan's own file index becomes a table inside the JVM, so nothing is listed again and no path reaches Python.
+    """
+    spark = listing.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    index = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(index.toDF(), spark).selectExpr(f"{path_in('value')} AS path").join(listing, "path", "left_anti")
 
 
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
@@ -88,3 +98,12 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+
+
+def arrow_can_open(path: str) -> bool:
+    """Whether `arrow_location` serves a fully qualified path. Hadoop knows more kinds of storage."""
+    try:
+        arrow_location(path)
+    except (OSError, ValueError):
+        return False
+    return True

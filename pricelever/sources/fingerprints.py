@@ -12,7 +12,7 @@ from pricelever.functions.formulas import named
 from pricelever.operators.cards import UNKNOWN_DIGEST
 from pricelever.operators.skew import spread_join
 from pricelever.sources import files
-from pricelever.sources.extracts import whole_file_bytes
+from pricelever.sources.extracts import Extracts, whole_file_bytes
 from pricelever.workspace import materialize
 
 _DIGEST_OF_NOTHING = "sha2('', 256)"
@@ -46,18 +46,28 @@ def _streamed_digests(paths: pd.Series) -> pd.Series:
     return paths.map(digest)
 
 
-def _filled_digests(listing: DataFrame) -> DataFrame:
-    """The `sha256` of each non-empty file. Large files are streamed, never held whole."""
-    limit = whole_file_bytes(listing.sparkSession)
-    small = listing.filter(f"_metadata.file_size <= {limit}").select("path", *named(sha256="sha2(content, 256)"))
-    large = listing.filter(f"_metadata.file_size > {limit}")
-    return small.union(large.select("path", F.pandas_udf(_streamed_digests, StringType())("path")))
+def _filled_digests(listing: DataFrame, path: str) -> DataFrame:
+    """The `sha256` of each file in a binary scan of `path`.
 
+    Large files are streamed in constant memory. Only on storage that PyArrow cannot open does a task hold one whole.
+    """
+    spark, digested = listing.sparkSession, ["path", *named(sha256="sha2(content, 256)")]
+    if not files.arrow_can_open(files.qualified(spark, path)):
+        return listing.select(*digested)
+    is_large = f"_metadata.file_size > {whole_file_bytes(spark)}"
+    large = listing.filter(is_large).select("path", F.pandas_udf(_streamed_digests, StringType())("path"))
+    return listing.filter(f"NOT {is_large}").select(*digested).union(large)
 
-def file_digests(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` and `sha256` of each file under `path`, empty ones included."""
-    listing = spark.read.format("binaryFile").load(path)
-    return _filled_digests(listing).union(files.zero_byte_files(listing).selectExpr("path", _DIGEST_OF_NOTHING))
+
+def with_all_digests(listed: DataFrame, extracts: Extracts, path: str) -> DataFrame:
+    """Complete a materialised table of the `file`, `status` and `sha256` of the extracts at `path`.
+
+    Most digests are taken by the scan that parses. That never sees the bytes of a streamed file, so it is read again.
+    """
+    if extracts.streamed is None:
+        return listed
+    digests = _filled_digests(extracts.streamed, path).withColumnRenamed("path", "file")
+    return materialize(listed.filter("sha256 IS NOT NULL").unionByName(listed.drop("sha256").join(digests, "file")))
 
 
 def combined_digests(digests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +86,6 @@ def source_digest(spark: SparkSession, path: str) -> str:
     if not files.exists(spark, path):
         return UNKNOWN_DIGEST
     listing = spark.read.format("binaryFile").load(path)
-    filled = materialize(_filled_digests(listing).select("sha256"))
+    filled = materialize(_filled_digests(listing, path).select("sha256"))
     empty = spark.range(files.count_listed(listing) - filled.count(), numPartitions=1).selectExpr(_DIGEST_OF_NOTHING)
     return combined_digests(filled.union(empty)).first()[0] or UNKNOWN_DIGEST

@@ -17,7 +17,7 @@ from pricelever.workspace import new_folder
 
 _TABLES = {
     "estimates": {"product": "STRING", **ESTIMATE_FIELDS, **PRICE_RANGE_FIELDS},
-    "summary": SUMMARY_FIELDS,
+    "summary": {**SUMMARY_FIELDS, "ranked_products": "INT"},
     "inputs": {"file": "STRING", "sha256": "STRING", "status": "STRING"},
 }
 
@@ -61,13 +61,17 @@ class Release:
         versioned.write.parquet(f"{self.folder}/{table}")
         return self
 
+    def save_summary(self, estimates: DataFrame, settings: Settings) -> Self:
+        """Store the summary of `estimates`, with the length that the card's lists are to have."""
+        return self.save("summary", derive(summarize(estimates), ranked_products=str(settings.ranked_products)))
+
     def estimates(self, *extra: str) -> DataFrame:
         """The stored estimates. `extra` may ask for `min_price`, `max_price` and `schema_version`."""
         return self._scan("estimates").select("product", *ESTIMATE_FIELDS, *extra)
 
     def summary(self) -> DataFrame:
         """The stored summary."""
-        return self._scan("summary").drop("schema_version")
+        return self._scan("summary").select(*SUMMARY_FIELDS)
 
     def inputs(self) -> DataFrame:
         """The digest and status of every file that the fit was given."""
@@ -95,7 +99,8 @@ class Release:
         if content(self.summary()) != figures:
             raise UnusableReleaseError(f"The summary in {self.folder} disagrees with its estimates.")
         listed = content(cards.rankings(self.card()).drop("card_id"))
-        ranked = extremes(self.estimates(), replace(DEFAULTS, ranked_products=max(len(listed) // len(cards.LISTS), 1)))
+        length = self._scan("summary").first().ranked_products or DEFAULTS.ranked_products
+        ranked = extremes(self.estimates(), replace(DEFAULTS, ranked_products=length))
         if content(cards.overview(self.card()).select(*SUMMARY_FIELDS)) != figures or listed != content(ranked):
             raise UnusableReleaseError(f"The model card in {self.folder} disagrees with its estimates.")
         return self
@@ -148,7 +153,7 @@ class Releases:
         numbers = [int(earlier.folder.rpartition("/")[2].partition(".")[0]) for earlier in self.history()]
         name = f"{max(numbers, default=0) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
         release = Release(self.spark, f"{self.folder}/{name}").save("estimates", fits)
-        release.save("summary", summarize(release.estimates()))
+        release.save_summary(release.estimates(), settings)
         card = cards.assemble(release.estimates(), release.summary(), provenance, settings)
         card.write.json(f"{release.folder}/model_card", ignoreNullFields=False)
         if inputs is not None:

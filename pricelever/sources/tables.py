@@ -1,6 +1,7 @@
 """Input and output tables. A data folder holds each input as a Parquet file or folder called `<name>.parquet`."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str | None, name: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Store the next edition of the Parquet table `name` in `folder`, or in a new work folder, and read it back.
 
     Each edition is a numbered subfolder. Earlier ones stay, so neither a failed write nor a running reader loses data.
@@ -56,7 +57,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
     table = f"{folder or new_folder(spark, 'output')}/{name}"
     path = f"{table}/{files.attempt_name(max(files.finished_attempts(spark, table), default=0) + 1)}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partitions) or None)
     log.info("Wrote %s", path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 

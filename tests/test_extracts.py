@@ -1,18 +1,27 @@
 """Reading CSV extracts. Every text here is made up, and some are damaged on purpose."""
 
+import bz2
 import csv
 import gzip
 import hashlib
 import io
 import random
+from datetime import date
 
 import pytest
 
 from pricelever import Columns
-from pricelever.sources import archive, csv_grammar, extracts, fingerprints, large_extracts
+from pricelever.plans import fitting, preparation
+from pricelever.sources import archive, csv_lines, extracts, fingerprints
+from pricelever.sources.release import Releases
+from pricelever.sources.tables import read_output
+from pricelever.streaming.jobs import ingest_extracts
+from pricelever.streaming.runner import read_batches
 from tests.comparison import assert_same_rows
 from tests.samples import frame
 
+HEADER = b"product,price,demand\n"
+
 
 def parse(spark, *texts):
     return extracts.parse_texts(frame(spark, enumerate(texts), "file BIGINT, csv_text STRING"))
@@ -74,15 +83,22 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, with_options, tmp_path)
     assert_same_rows(extracts.accepted(extracts.read_extracts(spark, str(tmp_path))).drop("file"), expected)
 
 
+@pytest.fixture
+def few_tasks(monkeypatch):
+    """Let hundreds of tiny splits share a few tasks."""
+    describe = csv_lines._describe_lines
+    monkeypatch.setattr(csv_lines, "_describe_lines", lambda scan: describe(scan).coalesce(8))
+
+
 def read_whole_and_in_pieces(spark, with_options, folder, piece_bytes):
     whole = extracts.read_extracts(spark, str(folder))
-    with_options({extracts.WHOLE_FILE_OPTION: str(piece_bytes)})
-    in_pieces = extracts.read_extracts(spark, str(folder))
-    for view in (extracts.accepted, extracts.rejections, extracts.audit):
-        assert_same_rows(view(in_pieces), view(whole))
-    return {row.file.rpartition("/")[2]: (row.status, row.n_records) for row in extracts.audit(whole).collect()}
+    records, report = whole.drop("sha256").collect(), extracts.audit(whole).collect()
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], str(piece_bytes)))
+    assert_same_rows(extracts.read_extracts(spark, str(folder)).drop("sha256"), records)
+    return {row.file.rpartition("/")[2]: (row.status, row.n_records) for row in report}
 
 
+@pytest.mark.usefixtures("few_tasks")
 def test_the_size_of_a_file_does_not_decide_how_it_is_read(spark, with_options, tmp_path):
     body = "lens,9,3,x\n" * 500
     (tmp_path / "broken header.csv").write_text(f'product,price,demand,"a\nnote"\n{body}')
@@ -95,35 +111,125 @@ def test_the_size_of_a_file_does_not_decide_how_it_is_read(spark, with_options,
         "broken header.csv": ("ok", 500),
         "inches.csv": ("ok", 501),
         "unclosed.csv": ("ok", 501),
-        "packed.csv.gz": ("bad_header", None),
+        "packed.csv.gz": ("ok", 500),
         "blank.csv": ("empty", None),
         "no bytes 100%.csv": ("empty", None),
     }
 
 
+@pytest.mark.usefixtures("few_tasks")
 @pytest.mark.parametrize("piece_bytes", [5, 64])
-def test_any_jumble_of_quotes_reads_the_same_in_pieces(spark, with_options, tmp_path, piece_bytes):
+def test_any_jumble_of_quotes_reads_the_same_in_pieces(spark, with_options, tmp_path, piece_bytes, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_BROADCAST_BYTES", {5: 2**20, 64: -1}[piece_bytes])
     chance = random.Random(piece_bytes)
     for number in range(60):
-        start = chance.choice(["", "\ufeff", "\n\r\n"])
+        start = chance.choice(["", "\ufeff", "\n\r\n", "\n" * 70])
         start += chance.choice(['"product",price,demand', "demand,price,product"])
         jumble = "".join(chance.choices(['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "é"], k=chance.randrange(200)))
         (tmp_path / f"{number}.csv").write_bytes((start + chance.choice(",\n") + jumble).encode())
     assert len(read_whole_and_in_pieces(spark, with_options, tmp_path, piece_bytes)) == 60
 
 
-def test_a_stray_quote_does_not_swallow_the_file(spark, with_options, tmp_path):
-    count = csv_grammar.MAX_QUOTED_CHARS // 1000 + 1
-    (tmp_path / "a.csv").write_text('product,price,demand\n"TV,9,3\n' + f"{'x' * 1000},9,3\n" * count + '"last",9,3')
-    assert read_whole_and_in_pieces(spark, with_options, tmp_path, 200_000) == {"a.csv": ("ok", count + 2)}
+@pytest.mark.parametrize("piece_bytes", [300_000, 2**25])
+def test_a_quoted_field_of_megabytes_is_one_value(spark, with_options, tmp_path, piece_bytes):
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], str(piece_bytes)))
+    title = "looks like,1,2\n" * 150_000
+    (tmp_path / "a.csv").write_text(f'product,price,demand\nfirst,9,3\n"{title}",9,3\nlast,9,3')
+    found = extracts.accepted(extracts.read_extracts(spark, str(tmp_path))).select("product")
+    assert_same_rows(found, [("first",), (title,), ("last",)])
+
+
+def test_a_large_file_is_fitted_from_storage_that_only_hadoop_can_open(spark, with_options, tmp_path):
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], "1000"))
+    content = HEADER + b'"two\nlines",1,64\n"two\nlines",2,16\n"two\nlines",4,4\n' * 100
+    (tmp_path / "extracts").mkdir()
+    (tmp_path / "extracts" / "large + 100%.csv").write_bytes(content)
+    (tmp_path / "extracts" / "none + 100%.csv").write_bytes(b"")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./in", tmp_path.as_uri())
+
+    report = fitting.fit_extracts(spark, "viewfs://shop/in/extracts", str(tmp_path / "release"))
+    assert report == fitting.FitReport(1, 0, 300, 300, 1, 1)
+    expected = [
+        ("viewfs://shop/in/extracts/large + 100%.csv", hashlib.sha256(content).hexdigest(), "ok"),
+        ("viewfs://shop/in/extracts/none + 100%.csv", hashlib.sha256().hexdigest(), "empty"),
+    ]
+    assert_same_rows(Releases(spark, str(tmp_path / "release")).current().inputs(), expected)
+
+
+def test_the_records_of_a_large_file_are_not_shuffled(spark, with_options, tmp_path):
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], "10000"))
+    (tmp_path / "a.csv").write_bytes(HEADER + b'"two\nlines",1,2\n' * 6000)
+    records = extracts.read_extracts(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task")
+    per_task = [count for _, count in records.groupBy("task").count().collect()]
+    assert sum(per_task) == 6001 and max(per_task) <= 10000 / 16
 
 
-def test_a_record_too_long_for_a_task_is_reported(spark, with_options, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_extracts, "MAX_RECORD_BYTES", 100)
-    with_options({extracts.WHOLE_FILE_OPTION: "50"})
-    (tmp_path / "a.csv").write_text(f"product,price,demand\na,1,2\n{'x' * 500},1,2\nb,1,2")
-    report = extracts.audit(extracts.read_extracts(spark, str(tmp_path))).first()
-    assert (report.n_records, report.n_overlong) == (2, 1)
+def fill(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def numbered_records(count):
+    return HEADER + b"".join(b'"%s\n",%d,1\n' % (hashlib.md5(b"%d" % n).hexdigest().encode(), n) for n in range(count))
+
+
+def test_a_bzip2_file_is_read_by_several_tasks(spark, with_options, tmp_path):
+    with_options({"spark.sql.files.maxPartitionBytes": "30000"})
+    folder = fill(tmp_path, {"a.csv.bz2": bz2.compress(numbered_records(12_000), compresslevel=1)})
+    found = extracts.accepted(extracts.read_extracts(spark, folder)).selectExpr("*", "spark_partition_id() AS task")
+    rows = found.collect()
+    assert sorted(int(row.price) for row in rows) == list(range(12_000))
+    assert {len(row.product) for row in rows} == {33} and len({row.task for row in rows}) > 3
+
+
+def test_an_archive_is_stored_by_month_with_its_refusals(spark, tmp_path):
+    contents = {
+        "2024-01/a.csv": HEADER + b"lens,1,2\nlens,1,2\nlens,1,2,3",
+        "2024-01/b.csv.gz": gzip.compress('\ufeffdemand,category,product,price\r\nNA,tv,"é\r\n",4\r\n'.encode()),
+        "2024-03/c.csv.bz2": bz2.compress(HEADER + b"007"),
+        "2024-03/no header.csv.gz": gzip.compress(b"product,price\nlens,1\n"),
+        "2024-04/nothing.csv.gz": gzip.compress(b""),
+        "2024-04/nothing.csv.bz2": bz2.compress(b""),
+        "2024-04/nothing.csv": b"",
+    }
+    january, march = date(2024, 1, 1), date(2024, 3, 1)
+    expected = [
+        *[("a.csv", january, "none", "lens", None, "1", "2")] * 2,
+        ("b.csv.gz", january, "gzip", "é\r\n", "tv", "4", None),
+        ("c.csv.bz2", march, "bzip2", "007", None, None, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(preparation.load_archive(spark, fill(tmp_path / "in", contents), str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("extracts/*/kind=panel/delivered_month=2024-03-01"))) == 2
+    refused = read_output(spark, str(tmp_path), "extracts").filter("kind = 'rejected'").select("file", "reason")
+    empty = [(f"nothing.csv{ending}", "empty") for ending in ("", ".gz", ".bz2")]
+    assert_same_rows(refused, [("a.csv", "overlong"), ("no header.csv.gz", "bad_header"), *empty])
+
+
+DAMAGED = {
+    "cut off.csv.gz": gzip.compress(numbered_records(5000))[:-500],
+    "plain.csv.gz": HEADER,
+    "cut off.csv.bz2": bz2.compress(numbered_records(5000))[:-8],
+    "plain.csv.bz2": HEADER,
+    "altered.csv.bz2": bz2.compress(numbered_records(5000)).replace(b"aa", b"ab").replace(b"\x80", b"\x81"),
+}
+
+
+@pytest.mark.parametrize("name", DAMAGED)
+def test_a_damaged_file_stops_a_load_before_anything_is_stored(spark, tmp_path, name):
+    folder = fill(tmp_path / "in", {"2024-01/good.csv": HEADER + b"lens,1,2", f"2024-01/{name}": DAMAGED[name]})
+    with pytest.raises(extracts.DamagedExtractError, match=name):
+        preparation.load_archive(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_damaged_file_does_not_stop_a_stream(spark, tmp_path):
+    folder = fill(tmp_path / "in", DAMAGED | {"good.csv.gz": gzip.compress(HEADER + b"lens,1,2")})
+    assert_same_rows(ingest_extracts(spark, folder, str(tmp_path / "out")).drop("file"), [("lens", None, 1.0, 2.0)])
+    reasons = read_batches(spark, str(tmp_path / "out" / "rejected"), "reason STRING")
+    assert_same_rows(reasons, [("damaged",)] * len(DAMAGED))
 
 
 def test_header_names_can_be_configured(spark):

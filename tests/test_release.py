@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelever import Settings, cli
 from pricelever.operators import cards
+from pricelever.operators.estimation import PRICE_RANGE_FIELDS
 from pricelever.plans import fitting, scoring
 from pricelever.sources.release import Releases, UnsupportedVersionError, UnusableReleaseError, read_card_files
 from pricelever.sources.tables import read_output
@@ -89,6 +90,17 @@ def test_a_release_whose_parts_disagree_is_refused(spark, tmp_path, table, chang
         scoring.what_if(spark, str(tmp_path), "p")
 
 
+def test_a_card_with_shortened_lists_is_refused(spark, tmp_path):
+    release = publish(spark, tmp_path, [{"product": name, "elasticity": -len(name)} for name in ("a", "bb", "ccc")])
+    provenance, settings = cards.Provenance("sample"), Settings(ranked_products=1)
+    shortened = cards.assemble(release.estimates(), release.summary(), provenance, settings)
+    shortened.write.json(f"{release.folder}/model_card", mode="overwrite", ignoreNullFields=False)
+    with pytest.raises(UnusableReleaseError, match="card in"):
+        release.check_agreement()
+    fits = release.estimates(*PRICE_RANGE_FIELDS)
+    Releases(spark, str(tmp_path)).publish(fits, provenance, settings).check_agreement()
+
+
 def test_quarterly_releases_survive_a_stop_and_a_rerun(spark, extract, tmp_path, monkeypatch):
     text, folder = extract.read_text(), str(tmp_path / "releases")
     deliveries = [(0, text), (100, ""), (101, "product\n"), (200, None), (300, text)]
