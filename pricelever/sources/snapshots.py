@@ -1,5 +1,6 @@
 """A table of dated snapshots, each of which can be redone without touching the others."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -7,42 +8,50 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelever.operators.ordering import first_per
 from pricelever.sources import files
 
+_EDITION_SCHEMA = "snapshot_date DATE, edition STRING"
+_COMMIT_SCHEMA = f"{_EDITION_SCHEMA}, number BIGINT, is_final BOOLEAN"
+_EDITION = ["snapshot_date", "edition"]
+
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Rows of `schema` under `snapshot_date=<date>/edition=<name>`. A date's newest complete edition counts.
+    """Two plain Parquet tables that are only appended to: `rows` of `schema`, by date and edition, and their `commits`.
 
-    Older editions stay where they are, so a stop in the middle of a redo leaves the previous snapshot readable.
+    A date's snapshot is the edition of its latest commit. That is written after the rows, so a stop in the middle of a
+    redo leaves the previous snapshot readable.
     """
 
     spark: SparkSession
     folder: str
     schema: str
 
-    def _current(self) -> dict[str, str]:
-        """For the subfolder of each date, that of its current edition."""
-        return dict(path.split("/") for path in files.finished_subfolders(self.spark, self.folder, depth=2))
+    def _scan(self, table: str, schema: str) -> DataFrame:
+        reader, path = self.spark.read.schema(schema), f"{self.folder}/{table}"
+        return reader.parquet(files.literal(path)) if files.exists(self.spark, path) else reader.parquet()
+
+    def commits(self) -> DataFrame:
+        """The latest commit of every date."""
+        return first_per(self._scan("commits", _COMMIT_SCHEMA), ["snapshot_date"], [F.desc("number"), "edition"])
 
     def final_dates(self) -> set[date]:
         """The dates whose snapshot was stored after they had come, so that no more rows can arrive for it."""
-        names = self._current().keys() & files.finished_subfolders(self.spark, self.folder)
-        return {date.fromisoformat(name.removeprefix("snapshot_date=")) for name in names}
+        return {row.snapshot_date for row in self.commits().filter("is_final").collect()}
 
     def commit(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Make `rows` the snapshots of `dates`. A date without rows gets an empty one."""
-        numbers = [files.number_of(name.removeprefix("edition=")) for name in self._current().values()]
-        edition = files.attempt_name(max(numbers, default=0) + 1)
-        writer = rows.withColumn("edition", F.lit(edition)).write.partitionBy("snapshot_date", "edition")
-        writer.parquet(self.folder, mode="append")
-        for day in dates:
-            files.mark_finished(self.spark, f"{self.folder}/snapshot_date={day}/edition={edition}")
-            if day <= datetime.now(UTC).date():
-                files.mark_finished(self.spark, f"{self.folder}/snapshot_date={day}")
+        edition, number = uuid.uuid4().hex, (self.commits().agg(F.max("number")).first()[0] or 0) + 1
+        rows.withColumn("edition", F.lit(edition)).write.parquet(f"{self.folder}/rows", "append", _EDITION)
+        entries = [(day, edition, number, day <= datetime.now(UTC).date()) for day in dates]
+        commits = self.spark.createDataFrame(entries, _COMMIT_SCHEMA).repartition(1)
+        commits.write.parquet(f"{self.folder}/commits", "append")
 
     def read(self) -> DataFrame:
-        """The current snapshot of every date, with its `snapshot_date`."""
-        reader = self.spark.read.schema(f"{self.schema}, snapshot_date DATE, edition STRING")
-        paths = [files.literal(f"{self.folder}/{day}/{edition}") for day, edition in self._current().items()]
-        return (reader.option("basePath", self.folder) if paths else reader).parquet(*paths).drop("edition")
+        """The current snapshot of every date, with its `snapshot_date`. Editions that no date uses are not opened."""
+        # There is one commit per date.
+        current = self.commits().select(*_EDITION)
+        in_use = F.col("edition").isin({row.edition for row in current.collect()})
+        rows = self._scan("rows", f"{self.schema}, {_EDITION_SCHEMA}").filter(in_use)
+        return rows.join(F.broadcast(current), _EDITION).drop("edition")

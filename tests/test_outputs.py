@@ -67,5 +67,12 @@ def test_a_redone_snapshot_may_be_empty_and_a_future_one_stays_open(spark, tmp_p
     table.commit(rows, [past, future])
     before = table.read()
     table.commit(rows.limit(0), [past])
-    assert table.read().collect() == [(2, future)] and ids(before) == [1, 2]
+    assert table.read().collect() == [(future, 2)] and ids(before) == [1, 2]
     assert table.final_dates() == {past}
+
+
+def test_snapshot_rows_without_a_commit_are_not_even_opened(spark, tmp_path):
+    day, table = date(2024, 1, 1), Snapshots(spark, str(tmp_path), SCHEMA)
+    table.commit(spark.range(2).withColumn("snapshot_date", F.lit(day)), [day])
+    leave_file(tmp_path / "rows" / f"snapshot_date={day}" / "edition=stopped" / "part-0.parquet")
+    assert ids(table.read()) == [0, 1]
