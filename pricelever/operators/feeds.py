@@ -49,7 +49,7 @@ def price_moves(seen: DataFrame) -> DataFrame:
     freshest earlier arrival, which is a running maximum, so no offer has to be walked row by row.
     """
     earliness = "~version, TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at, ~obs_id"
-    freshest_before = Fold("max", f"struct(observed_at, {earliness}, price, demand)", inclusive=False)
+    freshest_before = Fold("max", f"struct(observed_at, {earliness}, price, demand, received_at)", inclusive=False)
     compared = running_per(seen, OFFER_KEYS, _ARRIVAL, old=freshest_before)
     return compared.filter("observed_at > old.observed_at AND price != old.price").select(
         "version",
@@ -62,5 +62,6 @@ def price_moves(seen: DataFrame) -> DataFrame:
             new_demand="demand",
             price_change_pct="price / old.price - 1",
             demand_change_pct="(demand / old.demand - 1) * 100",
+            old_received_at="old.received_at",
         ),
     )

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.operators import bootstrap, diagnostics, history
+from pricelever.operators import advice, bootstrap, diagnostics, history, listings
 from pricelever.operators.estimation import fit_rows
-from pricelever.plans.inputs import HOLDOUT_START, clean_rows
+from pricelever.plans.inputs import HOLDOUT_START, clean_rows, observations
 from pricelever.settings import DEFAULTS, Settings
 
 DRIFT_SPLIT = date(2025, 1, 1)
@@ -51,3 +51,19 @@ def holdout_backtest(
 ) -> DataFrame:
     """Check whether lines fitted before `split` predict later demand better than ignoring price."""
     return diagnostics.backtest(clean_rows(spark, data_dir), split, settings)
+
+
+def advice_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check whether revenue moved as the estimates of the time predicted when merchants really changed prices."""
+    return advice.backtest(observations(spark, data_dir), settings)
+
+
+def duplicate_listings(
+    spark: SparkSession,
+    data_dir: str,
+    min_shared_percent: int = listings.MIN_SHARED_PERCENT,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Find fitted products that were fed another listing's figures, and so count twice, and name the one to keep."""
+    rows = clean_rows(spark, data_dir).drop("category")
+    return listings.duplicate_groups(rows, fit_rows(rows, settings), min_shared_percent)

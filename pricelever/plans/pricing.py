@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelever.operators import discounts, family_index, family_pricing, margins, promotions, substitutes
+from pricelever.operators import competitors, discounts, family_index, family_pricing, margins, promotions, substitutes
 from pricelever.plans.inputs import clean_rows, current_estimates, ranged_estimates
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.tables import read_table
@@ -104,3 +104,10 @@ def promotion_payoff(
     """Tell how far each past promotion moved price, demand and revenue, net of its category's monthly swings."""
     estimates = current_estimates(spark, data_dir, release_dir, settings, categories=True)
     return promotions.payoffs(clean_rows(spark, data_dir), read_table(spark, data_dir, "promotions"), estimates)
+
+
+def competitor_price_gaps(
+    spark: SparkSession, data_dir: str, life_days: int = competitors.QUOTE_LIFE_DAYS
+) -> DataFrame:
+    """Show day by day where each merchant is undercut by the others' latest prices for the same product."""
+    return competitors.price_gaps(clean_rows(spark, data_dir), life_days)

@@ -132,7 +132,7 @@ def _commit_moves(sightings: DataFrame, folder: str, version: int) -> None:
     seen = materialize(derive(sightings, version=f"{version}L"))
     freshest = materialize(feeds.freshest(seen).drop("version"))
     remembered = state.changes().join(freshest, list(feeds.OFFER_KEYS), "left_semi")
-    moves = feeds.price_moves(seen.unionByName(remembered))
+    moves = feeds.price_moves(seen.unionByName(remembered)).drop("old_received_at")
     append_batch(moves.filter(f"version = {version}").drop("version"), f"{folder}/table", version)
     state.upsert(version, freshest)
 
