@@ -48,6 +48,16 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of non-negative integers, several times faster if 64 bits also hold their position."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(values, kind="stable")
+    packed = (values.astype(np.uint64, copy=False) << bits) | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    return (packed & (2**bits - 1)).view(np.int64)
+
+
 def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each group; 0 for an empty one."""
     sums = np.zeros(len(offsets) - 1, np.int64 if values.dtype == bool else values.dtype)

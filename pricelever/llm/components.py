@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import whole_groups
-from pricelever.llm.frames import broadcast_if_few
+from pricelever.llm.frames import broadcast_if_few, map_batches
 from pricelever.workspace import materialize
 
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
@@ -53,10 +53,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node itself gets no row. Each pass contracts what every task can see and then skips to
     grandparents, until only stars are left. Links are dealt by child, so a hub's links never gather in one task.
+    No more links than a task contracts at once need only one pass.
     """
+    links = materialize(links)
+    if links.count() <= LINKS_AT_ONCE:
+        return materialize(map_batches(links.coalesce(1), _contract, LINK_SCHEMA)).toDF("node", "component")
     while True:
         by_child = links.distinct().repartition("node").sortWithinPartitions("node")
-        links = materialize(by_child.mapInArrow(_contract, LINK_SCHEMA))
+        links = materialize(map_batches(by_child, _contract, LINK_SCHEMA))
         unsettled = materialize(_unsettled(links))
         if not (count := unsettled.count()):
             return links.withColumnRenamed("parent", "component")

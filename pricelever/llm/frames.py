@@ -1,7 +1,8 @@
 """Column expressions and DataFrame steps that several corpus operators share."""
 
+import ctypes
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,25 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(BATCH_OPTION, spark.conf.get(BATCH_OPTION, str(BATCH_BYTES)))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """`mapInArrow`, after which a worker is as small as it was before."""
+
+    def then_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(then_release, returns)
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(text, F.lit(""))
@@ -70,7 +90,9 @@ def blockwise(
     @F.arrow_udf(returns)
     def over_blocks(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        return pa.concat_arrays([function(texts[rows]) for rows in blocks(texts, block_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in blocks(texts, block_bytes)])
+        _release_memory()
+        return results
 
     return over_blocks(text_or_empty(text))
 

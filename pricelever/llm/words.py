@@ -1,36 +1,59 @@
 """Reduce blocks of texts to their lower-case words, in any script, inside a task."""
 
 import sys
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricelever.llm.arrays import GOLDEN, flat_bytes, group_sums, mix, offsets_of
+from pricelever.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, run_offsets
 
 SPACE = ord(" ")
 # From here on lie the East Asian scripts, in which spaces do not mark the words.
 FIRST_UNSPACED = 0x2E80
 _INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
 _NATIVE_UTF32 = "utf-32-le" if sys.byteorder == "little" else "utf-32-be"
+_MARKS = np.array([point for point in range(0x20000) if unicodedata.category(chr(point)) in ("Mn", "Mc")], np.uint32)
+_ASCII = np.array([ord(chr(point).lower()) for point in range(128)], np.uint32)
+
+
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The characters of valid texts, one text after the other."""
+    return np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode(_NATIVE_UTF32), np.uint32)
+
+
+def _word_characters(points: np.ndarray, is_wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The code points in lower case, with spaces for all but the wanted ones and the combining marks on them."""
+    table = np.where(is_wanted(_ASCII.view("U1")), _ASCII, SPACE).astype(np.uint8).tobytes().ljust(256)
+    reduced = np.frombuffer(points.astype(np.uint8).tobytes().translate(table), np.uint8).astype(np.uint32)
+    others = np.flatnonzero(points >= len(_ASCII))
+    lowered = code_points(pc.utf8_lower(pa.array([as_string(points.take(others))])))
+    reduced[others] = np.where(is_wanted(lowered.view("U1")), lowered, SPACE)
+
+    unwanted = others[reduced.take(others) == SPACE]
+    marks = unwanted[np.isin(points.take(unwanted), _MARKS, kind="table")]
+    runs = run_offsets(marks - np.arange(len(marks)))
+    attached = marks[np.repeat(reduced[marks[runs[:-1]] - 1] != SPACE, np.diff(runs))]
+    reduced[attached] = points[attached]
+    return reduced
 
 
 def normalize(texts: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of valid, non-null texts, rewritten as " first second ".
 
-    A word is a run of characters that pass `is_wanted`, such as `np.strings.isalpha`. A text without one is " ".
+    A word is a run of characters that pass `is_wanted`, such as `np.strings.isalpha`, with their combining marks:
+    in many scripts these are the vowels. A text without a word is " ".
     """
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+    padded = pc.binary_join_element_wise("", texts, "", " ")
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    points = np.frombuffer(str(flat_bytes(padded)[0], "utf-8").encode(_NATIVE_UTF32), np.uint32)
-    alphabet = np.arange(points.max(initial=SPACE) + 1, dtype=np.uint32)
-    points = np.where(is_wanted(alphabet.view("U1")), alphabet, SPACE).take(points)
+    points = _word_characters(code_points(padded), is_wanted)
     in_word = points != SPACE
     keep = in_word.copy()
     keep[1:] |= in_word[:-1]
     keep[offsets[:-1]] = True
-    return points[keep], offsets_of(group_sums(keep, offsets))
+    return points[keep], offsets - np.searchsorted(np.flatnonzero(~keep), offsets)
 
 
 def as_string(points: np.ndarray) -> str:

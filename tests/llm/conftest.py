@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from pricelever.llm import frames
+from pricelever.llm import components, frames
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -12,6 +12,7 @@ def both_joins(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch,
     """Run a test once as it is, and once with every join shuffled over several partitions, as on large data."""
     if request.param == "shuffled":
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(components, "LINKS_AT_ONCE", 50)
         with_options(
             {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
         )
