@@ -5,11 +5,13 @@ by bisection, and so is each half in turn. A stretch without such a cut is a *gr
 *linked* to each of its B tokens. The recursion takes all stretches of a block of texts together, level by level.
 """
 
-import functools
 import itertools
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from pricelever.llm.arrays import (
     run_offsets,
     structs,
 )
-from pricelever.llm.encoders import Tokens, encoder_of, tokenize
+from pricelever.llm.encoders import Lexicon, Tokens
 from pricelever.llm.frames import blockwise
 from pricelever.sources.tables import write_table
 from pricelever.workspace import materialize
@@ -82,10 +84,13 @@ def align(text: Column, tokenizer_a: bytes, tokenizer_b: bytes) -> Column:
     plain text. All arrays are empty for a text that is null, empty or not UTF-8, or that one of the tokenizers does
     not give back byte for byte. A task needs about 80 bytes of memory per byte of its longest text.
     """
-    definitions = SparkSession.active().sparkContext.broadcast((tokenizer_a, tokenizer_b))
+    shared = SparkSession.active().sparkContext.broadcast({"definitions": (tokenizer_a, tokenizer_b)})
 
     def align_block(texts: pa.Array) -> pa.Array:
-        a, b = tokenize(texts, [encoder_of(definition) for definition in definitions.value])
+        # A worker keeps its copy of a broadcast from task to task, and drops it with the query.
+        if "lexicon" not in shared.value:
+            shared.value["lexicon"] = Lexicon(shared.value["definitions"])
+        a, b = shared.value["lexicon"].tokenize(texts)
         cuts_a, cuts_b = shared_cuts(a, b)
         groups = np.searchsorted(cuts_a, a.offsets)
         sizes = {"a_sizes": cuts_a, "b_sizes": cuts_b, "n_bytes": a.bounds.take(cuts_a)}
@@ -98,20 +103,19 @@ def align(text: Column, tokenizer_a: bytes, tokenizer_b: bytes) -> Column:
     return blockwise(align_block, F.try_validate_utf8(text), ALIGNMENT_TYPE)
 
 
-@functools.cache
-def _numerals(bits: int) -> pa.Array:
-    """Every id of so many bits, followed by each separator in turn."""
-    return pa.array([f"{number}{separator}" for number in range(2**bits) for separator in _SEPARATORS])
+def _numerals(count: int) -> pa.Array:
+    """So many ids, each followed by every separator in turn."""
+    numbers, separators = np.divmod(np.arange(count * len(_SEPARATORS)), len(_SEPARATORS))
+    return pc.binary_join_element_wise(pa.array(numbers).cast(pa.string()), pa.array(_SEPARATORS).take(separators), "")
 
 
-def _notation(ids: list[np.ndarray], cuts: list[np.ndarray], groups: np.ndarray) -> pa.Array:
+def _notation(ids: list[np.ndarray], cuts: list[np.ndarray], groups: np.ndarray, numerals: pa.Array) -> pa.Array:
     """Each text's groups, written as `a1,a2|b1;a3|b2,b3`."""
     (a_ids, b_ids), (cuts_a, cuts_b) = ids, cuts
     entries = np.empty(len(a_ids) + len(b_ids), np.int64)
     entries[ranges(cuts_a[:-1] + cuts_b[:-1], np.diff(cuts_a))] = a_ids
     entries[ranges(cuts_a[1:] + cuts_b[:-1], np.diff(cuts_b))] = b_ids
-    numerals, ends = _numerals(int(entries.max(initial=0)).bit_length()), cuts_a + cuts_b
-    separators = np.zeros(len(entries) + 1, np.int8)
+    separators, ends = np.zeros(len(entries) + 1, np.int8), cuts_a + cuts_b
     for places, separator in ((cuts_a[1:] + cuts_b[:-1], "|"), (ends, ";"), (ends[groups], "")):
         separators[places] = _SEPARATORS.index(separator)
     data, offsets = flat_bytes(numerals.take(entries * len(_SEPARATORS) + separators[1:]))
@@ -140,10 +144,10 @@ def _id_pairs(ids: list[np.ndarray], cuts: list[np.ndarray], groups: np.ndarray)
     return keys & (4**ID_BITS - 1), links, np.searchsorted(keys, np.arange(len(groups)) << 2 * ID_BITS)
 
 
-def _summarize_block(alignments: pa.StructArray) -> pa.Array:
+def _summarize_block(alignments: pa.StructArray, numerals: Callable[[int], pa.Array]) -> pa.Array:
     ids = [alignments.field(f"{side}_ids").flatten().to_numpy() for side in "ab"]
     cuts = [offsets_of(alignments.field(f"{side}_sizes").flatten().to_numpy()) for side in "ab"]
-    if max(side.max(initial=0) for side in ids) >> ID_BITS:
+    if (bits := int(max(side.max(initial=0) for side in ids)).bit_length()) > ID_BITS:
         raise ValueError(f"Token ids must be below {2**ID_BITS}.")
     groups = offsets_of(alignments.field("a_sizes").value_lengths().to_numpy())
     pairs, links, offsets = _id_pairs(ids, cuts, groups)
@@ -152,7 +156,7 @@ def _summarize_block(alignments: pa.StructArray) -> pa.Array:
         n_b=np.diff(cuts[1][groups]),
         n_groups=np.diff(groups),
         n_links=group_sums(links, offsets),
-        groups=_notation(ids, cuts, groups),
+        groups=_notation(ids, cuts, groups, numerals(2**bits)),
         pairs=lists(pairs, offsets),
         pair_links=lists(links, offsets),
     )
@@ -163,9 +167,9 @@ def summarize(alignment: Column) -> Column:
 
     @F.arrow_udf(SUMMARY_TYPE)
     def over_blocks(alignments: pa.Array) -> pa.Array:
-        before = offsets_of(alignments.field("a_ids").value_lengths().to_numpy() + 1)[:-1]
-        cuts = run_offsets(before // TOKENS_AT_ONCE).tolist()
-        return pa.concat_arrays([_summarize_block(alignments[start:end]) for start, end in itertools.pairwise(cuts)])
+        before, numerals = offsets_of(alignments.field("a_ids").value_lengths().to_numpy() + 1)[:-1], cache(_numerals)
+        cuts = itertools.pairwise(run_offsets(before // TOKENS_AT_ONCE).tolist())
+        return pa.concat_arrays([_summarize_block(alignments[start:end], numerals) for start, end in cuts])
 
     return over_blocks(alignment)
 

@@ -4,12 +4,11 @@ Most tokenizers never join a word to the space after it. Texts are then cut into
 the tokenizer only for words that it has not met lately.
 """
 
-import functools
 import itertools
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,11 +18,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from pricelever.llm.arrays import binaries, flat_bytes, group_sums, offsets_of, ranges
+from pricelever.llm.arrays import binaries, flat_bytes, group_sums, lists, offsets_of, ranges
 from pricelever.llm.pieces import SPACE_MARK
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_TOKENS = 3_000_000
+WORDS_PER_CALL = 32
 # The last byte of each character that a tokenizer may take for white space; no word is cut off after one.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
 
@@ -37,7 +36,7 @@ class Tokens(NamedTuple):
 
 
 class _Model(NamedTuple):
-    surfaces: list[bytes]
+    surfaces: pa.Array
     splits_at_spaces: bool
     encode: Callable[[list[str]], list[list[int]]]
 
@@ -60,7 +59,7 @@ def _byte_level_model(definition: bytes) -> _Model:
     restore = dict(enumerate(hidden, 256))
     splitter = settings["pre_tokenizer"] or {}
     return _Model(
-        [entry.translate(restore).encode("latin-1", "replace") for entry in entries],
+        pa.array([entry.translate(restore).encode("latin-1", "replace") for entry in entries]),
         settings["normalizer"] is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
         lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
     )
@@ -70,7 +69,7 @@ def _piece_model(definition: bytes) -> _Model:
     model = sentencepiece.SentencePieceProcessor(model_proto=definition)
     pieces = [model.id_to_piece(i).replace(SPACE_MARK, " ") for i in range(model.get_piece_size())]
     return _Model(
-        [bytes.fromhex(piece[3:5]) if model.is_byte(i) else piece.encode() for i, piece in enumerate(pieces)],
+        pa.array([bytes.fromhex(one[3:5]) if model.is_byte(i) else one.encode() for i, one in enumerate(pieces)]),
         not any(re.search("[^ ] ", piece) for piece in pieces),
         # The model puts the first space back by itself.
         lambda words: model.encode([word[1:] for word in words], num_threads=1),
@@ -82,61 +81,77 @@ class Encoder:
 
     def __init__(self, definition: bytes):
         self.model = (_byte_level_model if definition.lstrip().startswith(b"{") else _piece_model)(definition)
-        self.surfaces = pa.array(self.model.surfaces, pa.binary())
-        self.lengths = pc.binary_length(self.surfaces).to_numpy()
-        self.remembered: dict[str, bytes] = {}
-
-    def _spell(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word; none if their bytes do not spell it."""
-        encoded = pa.array(self.model.encode(words), pa.list_(pa.int32()))
-        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        data, ends = flat_bytes(self.surfaces.take(ids))
-        faithful = pc.equal(binaries(data, ends[offsets]), pa.array(words, pa.binary())).to_numpy(zero_copy_only=False)
-        stops = np.where(faithful, offsets[1:], offsets[:-1])
-        return [ids[start:stop].tobytes() for start, stop in zip(offsets.tolist(), stops.tolist(), strict=False)]
-
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.lengths = pc.binary_length(self.model.surfaces).to_numpy()
+
+    def _one_by_one(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pa.array(self.model.encode(words.cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
+        spelled = pc.binary_join(lists(self.model.surfaces.take(encoded.values), encoded.offsets), b"")
+        faithful, sizes = pc.equal(spelled, words).to_numpy(zero_copy_only=False), encoded.value_lengths().to_numpy()
+        return encoded.values.to_numpy()[np.repeat(faithful, sizes)], offsets_of(sizes * faithful)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of words that begin with a space. A word that its tokens would alter has no ids."""
-        packed = list(map(self.remembered.get, words))
-        fresh = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self.remembered) > REMEMBERED_WORDS:
-            # The words met first are mostly the frequent ones.
-            self.remembered = dict(itertools.islice(self.remembered.items(), REMEMBERED_WORDS // 2))
-        for place, ids in zip(fresh, self._spell([words[place] for place in fresh]), strict=True):
-            packed[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self.remembered[words[place]] = ids
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes)
-
-
-@functools.lru_cache(maxsize=2)
-def encoder_of(definition: bytes) -> Encoder:
-    """The worker's encoder for a definition, which outlives a task."""
-    return Encoder(definition)
-
-
-def tokenize(texts: pa.Array, encoders: list[Encoder]) -> list[Tokens]:
-    """What each encoder makes of a space and the text. A text that is empty, or that one alters, has no tokens."""
-    texts = texts.cast(pa.binary())
-    data, offsets = flat_bytes(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" ")))
-    is_cut = np.zeros(len(data) + 1, bool)
-    if all(encoder.model.splits_at_spaces for encoder in encoders):
-        is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE.take(data[:-1])
-        # A lone space cannot be handed to a model that adds the first space by itself.
-        is_cut[offsets - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binaries(data, cuts).cast(pa.string()).dictionary_encode()
-    order, word_offsets = words.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    spellings = [encoder.encode(distinct) for encoder in encoders]
-    is_altered = np.any([np.diff(starts) == 0 for _, starts in spellings], axis=0)
-    is_usable = np.repeat(group_sums(is_altered.take(order), word_offsets) == 0, np.diff(word_offsets))
-    results = []
-    for encoder, (ids, starts) in zip(encoders, spellings, strict=True):
-        sizes = np.diff(starts).take(order) * is_usable
-        ids = ids.take(ranges(starts.take(order), sizes))
-        results.append(Tokens(ids, offsets_of(sizes)[word_offsets], offsets_of(encoder.lengths.take(ids))))
-    return results
+        if self.model.splits_at_spaces:
+            data, bounds = flat_bytes(words)
+            is_cut = np.arange(len(bounds))[::-1] % WORDS_PER_CALL == 0
+            is_cut |= np.append(True, _MAY_END_SPACE.take(data.take(bounds[1:] - 1)))
+            ids, _ = self._one_by_one(binaries(data, bounds[is_cut]))
+            if (ends := offsets_of(self.lengths.take(ids)))[-1] == len(data):
+                return ids, np.searchsorted(ends, bounds)
+        return self._one_by_one(words)
+
+
+class Lexicon:
+    """Several tokenizers, with the ids that each gave to the words met lately."""
+
+    def __init__(self, definitions: Sequence[bytes]):
+        self.encoders, self.numbers = list(map(Encoder, definitions)), {}
+        self.spellings = [(np.empty(0, np.int32), np.zeros(1, np.int64))] * len(definitions)
+
+    def _forget(self) -> None:
+        """Make room. The words met first are mostly the frequent ones, and stay."""
+        fitting = [np.searchsorted(starts, REMEMBERED_TOKENS // 2) for _, starts in self.spellings]
+        count = min(len(self.numbers) // 2, *fitting)
+        self.numbers = dict(itertools.islice(self.numbers.items(), count))
+        self.spellings = [(ids[: starts[count]], starts[: count + 1]) for ids, starts in self.spellings]
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The number of each of distinct words among the `spellings`, which the new ones join."""
+        if max(len(ids) + len(starts) for ids, starts in self.spellings) > REMEMBERED_TOKENS:
+            self._forget()
+        keys = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.get, keys.tolist(), itertools.repeat(-1)), np.int64, len(keys))
+        fresh = np.flatnonzero(numbers < 0)
+        numbers[fresh] = len(self.numbers) + np.arange(len(fresh))
+        news = [encoder.encode(words.take(fresh)) for encoder in self.encoders]
+        self.spellings = [
+            (np.append(ids, new_ids), np.append(starts, len(ids) + new_starts[1:]))
+            for (ids, starts), (new_ids, new_starts) in zip(self.spellings, news, strict=True)
+        ]
+        self.numbers.update(zip(keys[fresh].tolist(), numbers[fresh].tolist(), strict=True))
+        return numbers
+
+    def tokenize(self, texts: pa.Array) -> list[Tokens]:
+        """What each tokenizer makes of a space and the text. An empty text, or one that is altered, has no tokens."""
+        texts = texts.cast(pa.binary())
+        data, offsets = flat_bytes(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" ")))
+        is_cut = np.zeros(len(data) + 1, bool)
+        if all(encoder.model.splits_at_spaces for encoder in self.encoders):
+            is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE.take(data[:-1])
+            # A lone space cannot be handed to a model that adds the first space by itself.
+            is_cut[offsets - 1] = False
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binaries(data, cuts).dictionary_encode()
+        order, word_offsets = words.indices.to_numpy().astype(np.int64), np.searchsorted(cuts, offsets)
+
+        numbers = self._look_up(words.dictionary)
+        extents = [(starts.take(numbers), starts.take(numbers + 1)) for _, starts in self.spellings]
+        is_altered = np.any([starts == ends for starts, ends in extents], axis=0)
+        is_usable = np.repeat(group_sums(is_altered.take(order), word_offsets) == 0, np.diff(word_offsets))
+        results = []
+        for encoder, (known, _), (starts, ends) in zip(self.encoders, self.spellings, extents, strict=True):
+            sizes = (ends - starts).take(order) * is_usable
+            ids = known.take(ranges(starts.take(order), sizes))
+            results.append(Tokens(ids, offsets_of(sizes)[word_offsets], offsets_of(encoder.lengths.take(ids))))
+        return results

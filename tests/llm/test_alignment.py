@@ -20,6 +20,7 @@ from pricelever.llm.pieces import DEFAULT_MODEL
 from tests.llm.corpora import documents, odd_rows, prose
 
 DEFINITIONS = [encoders.read_tokenizer(name) for name in (queries.BYTE_LEVEL_MODEL, DEFAULT_MODEL)]
+LEXICON = encoders.Lexicon(DEFINITIONS)
 A, B = Tokenizer.from_buffer(DEFINITIONS[0]), sentencepiece.SentencePieceProcessor(model_proto=DEFINITIONS[1])
 A.encode_special_tokens = True
 FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0᠎\u2003\u2028\u3000a7.é中😀\0", " ", "  ", "'s", "the", "<s>", "<|endoftext|>"]
@@ -72,7 +73,7 @@ def report(docs, **options):
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "▁"]), max_size=12).map("".join), min_size=1, max_size=4))
 @settings(deadline=None, max_examples=500)
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    a, b = encoders.tokenize(pa.array(texts), list(map(encoders.encoder_of, DEFINITIONS)))
+    a, b = LEXICON.tokenize(pa.array(texts))
     for side, tokens in enumerate((a, b)):
         found = [ids.tolist() for ids in np.split(tokens.ids, tokens.offsets[1:-1])]
         assert found == [[i for group in groups_of(text) for i in group[side]] for text in texts]
@@ -112,17 +113,26 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark):
 
 
 def test_a_tokenizer_that_joins_words_gets_whole_texts(monkeypatch):
-    monkeypatch.setattr(encoders, "REMEMBERED_WORDS", 0)
+    monkeypatch.setattr(encoders, "REMEMBERED_TOKENS", 0)
     definition = json.loads(DEFINITIONS[0])
     definition["pre_tokenizer"]["use_regex"] = False
     definition["added_tokens"] = []
     definition["model"] |= {"vocab": {"a": 0, "Ġ": 1, "aĠ": 2}, "merges": ["a Ġ"]}
-    encoder = encoders.Encoder(json.dumps(definition).encode())
+    lexicon = encoders.Lexicon([json.dumps(definition).encode()])
     for _ in range(2):
-        [tokens] = encoders.tokenize(pa.array(["a a", "b"]), [encoder])
+        [tokens] = lexicon.tokenize(pa.array(["a a", "b"]))
         assert (tokens.ids.tolist(), tokens.offsets.tolist()) == ([1, 2, 0], [0, 3, 3])
 
 
+def test_forgetting_words_changes_no_token(monkeypatch):
+    monkeypatch.setattr(encoders, "REMEMBERED_TOKENS", 500)
+    rng = random.Random(35)
+    for text in (prose(rng, 60, "bb") for _ in range(20)):
+        a, b = LEXICON.tokenize(pa.array([text]))
+        assert (a.ids.tolist(), b.ids.tolist()) == (A.encode(f" {text}").ids, B.encode(text))
+        assert len(LEXICON.numbers) < 300
+
+
 def test_empty_and_whole_tables(spark, small_dir):
     assert report(documents(spark, [])).isEmpty()
     rows = queries.read(spark, small_dir, "documents").select("doc_id", "text").collect()
