@@ -1,128 +1,114 @@
 """Approximate nearest neighbours by a forest of sorted hash strings (Bawa, Condie and Ganesan, 2005).
 
-In each tree a vector's hash string tells on which side of 64 random hyperplanes it lies. The strings are kept
-sorted, so all vectors that share a prefix with a query are one range. A search descends to the longest prefix
-that any tree can match, and then shortens it in all trees together, measuring each new candidate exactly.
+Each tree holds all vectors in the order of their hash strings, so those that share a prefix with a query are one
+stretch. The forest is built once: a tree is cut into ranges of strings, stored as *leaves* of bounded size, and a query
+is joined only to the ranges under its prefix. It first descends to its longest matches in every tree. Their
+distances tell how short the prefix has to become, and it ascends to that in all trees together, a few bits a round.
 
 The ascent has no fixed number of candidates. It ends when a vector nearer than the current k-th would have been
-met with the wanted probability, so easy data is searched quickly and hard data is still searched well. A first,
-short ascent in all shards bounds that distance, so that a shard without near vectors need not find its own k nearest.
+met with the wanted probability, so easy data is searched quickly and hard data is still searched well.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.arrays import ranges
+from pricelever.functions.numbers import clamped, double
+from pricelever.llm import hash_forest
+from pricelever.llm.frames import broadcast_if_few
+from pricelever.llm.hash_forest import DESCENT_ROWS, FOUND_SCHEMA, HASH_BITS, HASHED_SCHEMA, MEMBER_SCHEMA, VISIT_SCHEMA
+from pricelever.llm.vectors import sample_by_id, usable_vectors
 from pricelever.operators.ordering import top_per
 from pricelever.workspace import materialize
 
-HASH_BITS = 64
-QUERIES_AT_ONCE = 256
-# A shard of the index and a block of queries each hold about this many numbers, hash strings included.
-TILE_VALUES = 2**21
-FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+# A leaf, and a block of its visitors, each hold about this many components.
+TILE_VALUES = 2**19
+# The centre and the cuts between ranges come from bounded samples. A range that outgrows a leaf has several.
+CENTRE_SAMPLE, SAMPLE_PER_RANGE, MAX_RANGES = 1_000, 32, 2**14
+BITS_PER_ROUND = 7
+VISITS_AT_ONCE = 10_000
+_ADDRESS = ["dimensions", "range"]
 
 
+@dataclass(frozen=True)
 class Forest:
-    """The index of one shard of vectors. Its hyperplanes pass through their mean."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int):
-        self.ids, self.vectors = ids, vectors
-        self.centre = vectors.mean(axis=0)
-        radii = np.linalg.norm(vectors - self.centre, axis=1)
-        self.inner, self.outer = float(radii.min()), float(radii.max())
-        self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS))
-        strings = self._hash(vectors)
-        order = np.argsort(strings, axis=1)
-        self.strings, self.members = np.take_along_axis(strings, order, axis=1), order.ravel()
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        centred = vectors - self.centre
-        return np.array([np.packbits(centred @ planes > 0).view(">u8") for planes in self.planes], np.uint64)
-
-    def descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By query, prefix length and tree, the start and end of the range of `members` that share the prefix."""
-        free_bits = np.array([2 ** (HASH_BITS - length) - 1 for length in range(HASH_BITS + 1)], np.uint64)
-        lows, highs = [], []
-        for tree, (strings, own) in enumerate(zip(self.strings, self._hash(queries), strict=True)):
-            lows.append(np.searchsorted(strings, own[:, None] & ~free_bits) + tree * len(strings))
-            highs.append(np.searchsorted(strings, own[:, None] | free_bits, "right") + tree * len(strings))
-        return np.stack(lows, axis=2), np.stack(highs, axis=2)
-
-    def _bit_agreement(self, radius: float, distance: float) -> float:
-        """The least chance that a query at `radius` from the centre shares a bit with a member within `distance`."""
-        slack = radius * radius - distance * distance
-        widest = min(max(math.sqrt(max(slack, 0)), self.inner), self.outer)
-        if not radius * widest > 0:
-            return 0.0
-        cosine = (slack + widest * widest) / (2 * radius * widest)
-        return 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-
-    def ascend(
-        self, query_id: int, query: np.ndarray, bound: float, lows: np.ndarray, highs: np.ndarray, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the `k` nearest members found within `bound`, given the ranges from `descend`."""
-        radius = float(np.linalg.norm(query - self.centre))
-        unseen = self.ids != query_id
-        ids, distances = np.empty(0, np.int64), np.empty(0)
-        reached = np.append((highs - lows).sum(axis=1), 0)
-        for length in range(np.flatnonzero(reached)[-1], -1, -1):
-            if reached[length] > reached[length + 1]:
-                met = np.zeros(len(unseen), bool)
-                met[self.members[ranges(lows[length], highs[length] - lows[length])]] = True
-                fresh = np.flatnonzero(met & unseen)
-                unseen[fresh] = False
-                ids = np.append(ids, self.ids[fresh])
-                distances = np.append(distances, np.sqrt(np.square(self.vectors[fresh] - query).sum(axis=1)))
-                near = np.flatnonzero(distances <= bound)
-                best = near[np.lexsort((ids[near], distances[near]))[:k]]
-                ids, distances = ids[best], distances[best]
-                bound = distances[-1] if len(ids) == k else bound
-            if bound < math.inf:
-                missed = (1 - self._bit_agreement(radius, float(bound)) ** length) ** len(self.planes)
-                if missed <= 1 - recall:
-                    break
-        return ids, distances
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    """One finite, non-zero vector for each id, with its `dimensions`."""
-    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding").filter(
-        """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
-        AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-    )
-    distinct = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    return materialize(distinct.withColumn("dimensions", F.size("embedding")))
-
-
-def _parts(vectors: DataFrame, trees: int, tile_values: int) -> int:
-    values = vectors.selectExpr(f"coalesce(sum(dimensions + {trees}), 1)").first()[0]
-    return math.ceil(values / tile_values)
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _search_tile(indexed: pa.Table, asked: pa.Table, k: int, recall: float, trees: int, seed: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(indexed) and len(asked):
-        forest = Forest(*_matrix(indexed.sort_by("vec_id")), trees, seed)
-        for start in range(0, len(asked), QUERIES_AT_ONCE):
-            part = asked.slice(start, QUERIES_AT_ONCE)
-            query_ids, points = _matrix(part)
-            for query in zip(query_ids, points, part["bound"].to_numpy(), *forest.descend(points), strict=True):
-                ids, distances = forest.ascend(*query, k, recall)
-                found.append((np.full(len(ids), query[0]), ids, distances))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
-
-
-def _nearest(found: DataFrame, k: int) -> DataFrame:
-    return top_per(found, ["query_id"], ["score", "vec_id"], k)
+    """The stored `leaves`, how to hash and route a query, and the members' number and least and greatest radius."""
+
+    leaves: DataFrame
+    hashing: partial
+    splitters: np.ndarray
+    size: int
+    inner: float
+    outer: float
+    tile_values: int
+
+
+def _packed(rows: DataFrame, fields: str, last: str, tile_values: int) -> DataFrame:
+    pack = partial(hash_forest.pack_ranges, last=last, tile_values=tile_values)
+    schema = f"dimensions INT, range BIGINT, first BIGINT, last BIGINT, entries ARRAY<STRUCT<{fields}>>"
+    return rows.repartition(*_ADDRESS).sortWithinPartitions(*_ADDRESS, "string", "vec_id").mapInArrow(pack, schema)
+
+
+def build_forest(vectors: DataFrame, k: int, trees: int, seed: int, tile_values: int) -> Forest:
+    """Index all usable vectors for searches of up to `k` neighbours.
+
+    Equal vectors tie in every search, so the `k` + 1 smallest ids stand for a larger group of them.
+    """
+    members = materialize(top_per(usable_vectors(vectors), ["embedding"], ["vec_id"], k + 1).drop("rank"))
+    size, values = members.selectExpr("count(*)", "coalesce(sum(dimensions), 1)").first()
+    components = sample_by_id(members, size, CENTRE_SAMPLE).select(F.posexplode("embedding"))
+    centre = np.array([value for _, value in sorted(components.groupBy("pos").agg(F.median("col")).collect())], float)
+    hashing = partial(hash_forest.hash_vectors, centre=centre, trees=trees, seed=seed)
+    hashed = materialize(members.mapInArrow(hashing, HASHED_SCHEMA))
+
+    n_ranges = min(math.ceil(values / tile_values), MAX_RANGES)
+    sample = sample_by_id(hashed, size, SAMPLE_PER_RANGE * n_ranges).select("strings").toArrow()["strings"]
+    strings = np.sort(sample.combine_chunks().flatten().to_numpy().reshape(-1, trees), axis=0)
+    splitters = strings[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE].T
+    place = partial(hash_forest.place_members, splitters=splitters)
+    placed = hashed.mapInArrow(place, f"range BIGINT, dimensions INT, {MEMBER_SCHEMA}")
+    leaves = materialize(_packed(placed, MEMBER_SCHEMA, "string", tile_values))
+    radii = hashed.selectExpr("coalesce(min(radius), 0)", "coalesce(max(radius), 0)").first()
+    return Forest(leaves, hashing, splitters, size, *radii, tile_values)
+
+
+def visits(forest: Forest, queries: DataFrame) -> DataFrame:
+    """A row for each hashed query and each range that lies under its prefix of `depth` bits."""
+    route = partial(hash_forest.route_queries, splitters=forest.splitters, at_once=VISITS_AT_ONCE)
+    return queries.mapInArrow(route, f"range BIGINT, dimensions INT, {VISIT_SCHEMA}")
+
+
+def _search(forest: Forest, queries: DataFrame, k: int, reach: int = 0) -> DataFrame:
+    """Rows of `FOUND_SCHEMA` from every leaf that a query visits. The leaves stay put unless the visitors are many."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, members, visitors in zip(*batch.columns, strict=True):
+                leaf = hash_forest.Entries(members.values, width.as_py())
+                yield hash_forest.search_leaf(leaf, visitors.values, k, reach)
+
+    blocks = _packed(visits(forest, queries), VISIT_SCHEMA, "high", forest.tile_values)
+    blocks = materialize(blocks.toDF(*_ADDRESS, "low", "high", "visitors"))
+    weight = blocks.selectExpr("coalesce(sum(size(visitors) * (1 + dimensions DIV 8)), 0)").first()[0]
+    met = forest.leaves.join(broadcast_if_few(blocks, weight), _ADDRESS)
+    met = met if reach else met.filter("low <= last AND high >= first")
+    return met.select("dimensions", "entries", "visitors").mapInArrow(search, FOUND_SCHEMA)
+
+
+def _safe_depth(forest: Forest, recall: float) -> str:
+    """The longest prefix that a query at `radius` shares, with this probability, with any member within `bound`."""
+    slack = "(radius * radius - bound * bound)"
+    widest = clamped(f"sqrt(greatest({slack}, 0D))", double(forest.inner), double(forest.outer))
+    cosine = f"nanvl(nvl(try_divide({slack} + pow({widest}, 2), 2 * radius * {widest}), -1D), -1D)"
+    agreement = clamped(f"1 - acos({clamped(cosine, '-1D', '1D')}) / pi()", "1e-300", "1 - 1e-12")
+    per_tree = max(1 - (1 - recall) ** (1 / len(forest.splitters)), 1e-100)
+    return f"int(least(floor({double(math.log(per_tree))} / ln({agreement})), {HASH_BITS}))"
 
 
 def nearest_neighbours(
@@ -130,7 +116,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.95,
-    trees: int = 64,
+    trees: int = 6,
     seed: int = 0,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
@@ -138,27 +124,34 @@ def nearest_neighbours(
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Every true neighbour is found with
     probability `recall` or more, and 1 makes the search exact. Ties go to the smaller id, and a query never finds
-    its own id. All vectors are indexed, in shards hashed by id, and every block of queries visits every shard.
+    its own id. Each tree stores a copy of the vectors, and more trees let a query stop at a longer prefix. Among
+    vectors that form no clusters, that prefix is short and a query reads most of them.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite value, take no part. Of rows
-    that share an id, the greatest vector counts. Only vectors of equal length are compared.
+    that share an id, the greatest vector counts. Only vectors of equal length are compared. If either table is
+    empty, so is the result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = _parts(vectors, trees, tile_values), _parts(queries, trees, tile_values)
-    own, every = "int(pmod(xxhash64(vec_id), {})) AS {}", "explode(sequence(0, {} - 1)) AS {}"
-    tile = ["dimensions", "shard", "block"]
-    indexed = vectors.selectExpr("*", own.format(shards, "shard"), every.format(blocks, "block")).groupBy(*tile)
-
-    def search(bounded: DataFrame, wanted: float) -> DataFrame:
-        asked = bounded.selectExpr("*", every.format(shards, "shard"), own.format(blocks, "block")).groupBy(*tile)
-        found = indexed.cogroup(asked).applyInArrow(
-            lambda shard, block: _search_tile(shard, block, k, wanted, trees, seed), FOUND_SCHEMA
+    forest = build_forest(vectors, k, trees, seed, tile_values)
+    hashed = materialize(usable_vectors(queries).mapInArrow(forest.hashing, HASHED_SCHEMA))
+    searching = hashed.withColumns({"depth": F.lit(HASH_BITS), "bound": F.lit(math.inf)})
+    found, finished = _search(forest, searching, k, max(k, DESCENT_ROWS)), []
+    # Up to here, an even spread of strings holds no more than the descent has seen.
+    ceiling = (forest.size // (2 * DESCENT_ROWS)).bit_length()
+    while True:
+        best = top_per(found.distinct(), ["query_id"], ["score", "vec_id"], k).groupBy(F.col("query_id").alias("asked"))
+        nearest = best.agg(F.expr("sort_array(collect_list(struct(score, vec_id))) AS nearest"))
+        state = materialize(
+            searching.join(nearest, F.col("vec_id") == F.col("asked"), "left")
+            .withColumn("bound", F.expr(f"coalesce(get(nearest, {k - 1}).score, double('inf'))"))
+            .withColumn("needed", F.expr(_safe_depth(forest, recall)))
         )
-        return _nearest(found, k)
-
-    first_met = materialize(search(queries.withColumn("bound", F.lit(math.inf)), 0.0))
-    bounds = first_met.filter(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bound")
-    nearer = search(queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}), recall)
-    # The second ascent may stop before it meets again the vectors that set its bound.
-    both = nearer.union(first_met).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return _nearest(both, k).select("query_id", "rank", "vec_id", "score")
+        finished.append(state.filter("depth <= needed"))
+        if not (unfinished := state.filter("depth > needed")).count():
+            break
+        ceiling -= BITS_PER_ROUND
+        searching = unfinished.select(*hashed.columns, "bound", F.greatest("needed", F.lit(ceiling)).alias("depth"))
+        so_far = unfinished.selectExpr("vec_id AS query_id", "inline(nearest)")
+        found = _search(forest, searching, k).unionByName(so_far)
+
+    ranked = reduce(DataFrame.unionByName, finished).selectExpr("vec_id AS query_id", "posexplode(nearest)")
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")

@@ -4,16 +4,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from pricelever.llm import queries
-from pricelever.llm.neighbours import Forest, nearest_neighbours
-from tests.llm.corpora import CLASHING_NAMES
-
-
-def vectors(spark, rows):
-    frame = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+from pricelever.llm import neighbours, queries
+from pricelever.llm.neighbours import nearest_neighbours
+from tests.llm.corpora import embeddings as vectors
 
 
 def brute_force(points, query_ids, k=10):
@@ -42,21 +36,20 @@ def test_recall_on_clusters_of_uneven_length_far_from_the_origin(spark):
     assert recall(nearest_neighbours(frame, frame.filter("vec_id % 50 = 0")).collect(), points) >= 0.9
 
 
-def test_a_search_among_clusters_measures_few_vectors():
-    measured = []
+def test_among_clusters_the_work_grows_with_the_input_and_not_with_its_square(spark, monkeypatch):
+    routed, visits, rng = [], neighbours.visits, np.random.default_rng(27)
+    monkeypatch.setattr(neighbours, "visits", lambda *arguments: routed.append(visits(*arguments)) or routed[-1])
 
-    class Counting(np.ndarray):
-        def __getitem__(self, rows):
-            measured.extend(rows)
-            return np.asarray(self)[rows]
+    def visits_per_query(clusters):
+        points = np.repeat(rng.normal(size=(clusters, 32)), 20, axis=0) + 0.1 * rng.normal(size=(20 * clusters, 32))
+        frame = vectors(spark, enumerate(points.tolist()))
+        found = nearest_neighbours(frame, frame.filter("vec_id % 100 = 0"), tile_values=32 * 100).collect()
+        assert sum(row.query_id // 20 == row.vec_id // 20 for row in found) == 10 * clusters // 5
+        return sum(routed.pop().count() for _ in range(len(routed))) / (clusters // 5)
 
-    rng = np.random.default_rng(27)
-    points = np.repeat(rng.normal(size=(400, 32)), 20, axis=0) + 0.15 * rng.normal(size=(8000, 32))
-    forest = Forest(np.arange(len(points)), points, trees=64, seed=0)
-    forest.vectors = points.view(Counting)
-    [lows], [highs] = forest.descend(points[:1])
-    ids, _ = forest.ascend(0, points[0], math.inf, lows, highs, k=10, recall=0.95)
-    assert len(ids) == 10 and ids.max() < 20 and len(measured) < 0.01 * len(points)
+    # The larger forest has about 960 ranges.
+    small, large = visits_per_query(100), visits_per_query(800)
+    assert large < 1.5 * small and large < 20
 
 
 def test_full_recall_is_exact_over_many_tiles_with_ties(spark):
