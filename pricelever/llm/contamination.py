@@ -143,7 +143,8 @@ def find_overlap(
     (some words, and at least `min_hit_percent` of them, are hit) and `document`, a key of id and text.
 
     A null text has no words, on either side. Rows equal in id and text give one row; a null `doc_id` is an id like
-    any other. An item with a null id causes hits but is not listed. Other columns are ignored.
+    any other. An item with a null id causes hits but is not listed. Other columns are ignored. No documents give
+    no rows, and an empty benchmark hits nothing.
     """
     passages = materialize(_passages(benchmark, passage_words))
     seeds, guarantees = _seeds(passages, passage_words)

@@ -188,8 +188,8 @@ def remove_repeats(
     ranges, from 0, end exclusive) and `kept`, the remaining bytes, in which a character may have been cut.
 
     A null text is empty. Rows that share an id count as one document, that with the greatest text. Rows with a
-    null id have no place in the order and are returned whole. Other columns are ignored. `max_per_anchor` bounds
-    the size of a shard and does not change the result.
+    null id have no place in the order and are returned whole. Other columns are ignored, and an empty table
+    gives an empty one. `max_per_anchor` bounds the size of a shard and does not change the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2.")
