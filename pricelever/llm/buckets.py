@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import run_offsets, whole_groups
-from pricelever.llm.frames import broadcast_if_few
+from pricelever.llm.frames import broadcast_if_few, map_batches
 from pricelever.workspace import materialize
 
 
@@ -20,6 +20,9 @@ def with_tiles(members: DataFrame, slice_rows: int, joined: str = "false") -> Da
     A bucket of up to `slice_rows` is one tile. A larger one is hashed into slices, and every two slices form a
     tile. `joined` is a condition for members of a bucket that are already known to be connected to each other:
     they get slices of their own that are not paired, so a bucket full of near copies costs linear work.
+
+    A slice is in several tiles. Its rows have the `side` 0 in one of them; in the others, where they need not be
+    compared with each other again, they share a greater one.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(F.expr(joined)).alias("n_joined"))
     crowded = sizes.filter(f"n > {slice_rows}").selectExpr(
@@ -34,8 +37,12 @@ def with_tiles(members: DataFrame, slice_rows: int, joined: str = "false") -> Da
     return (
         members.join(broadcast_if_few(materialize(crowded)), "bucket", "left")
         .withColumn("slice", F.expr(own))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .selectExpr(*members.columns, "xxhash64(bucket, least(slice, partner), greatest(slice, partner)) AS tile")
+        .selectExpr("*", f"posexplode({partners}) AS (turn, partner)")
+        .selectExpr(
+            *members.columns,
+            "xxhash64(bucket, least(slice, partner), greatest(slice, partner)) AS tile",
+            "if(turn = 0, 0, slice + 1) AS side",
+        )
     )
 
 
@@ -50,7 +57,7 @@ def map_groups(
     def over_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(function, whole_groups(batches, key, at_once))
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, returns)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), over_groups, returns)
 
 
 def map_visits(
@@ -89,17 +96,14 @@ def map_visits(
     return dealt.sortWithinPartitions("tile", "visiting", *order).mapInArrow(over_tiles, returns)
 
 
-def close_pairs(groups: np.ndarray, words: list[np.ndarray], max_bits: int) -> np.ndarray:
-    """The positions, in two rows, of all pairs in one of the sorted `groups` that differ in at most `max_bits`.
-
-    `words` holds the fingerprints, as one array of unsigned values for each 64 bits.
-    """
+def pairs_within(groups: np.ndarray, accept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The positions, in two rows, of all pairs in one of the sorted `groups` that `accept` picks by their positions."""
     offsets = run_offsets(groups)
     followers = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(groups)) - 1
     pairs = [np.empty((2, 0), np.int64)]
     left, gap = np.flatnonzero(followers), 1
     while len(left):
-        close = left[sum(np.bitwise_count(word[left] ^ word[gap:][left]) for word in words) <= max_bits]
+        close = left[accept(left, left + gap)]
         pairs.append(np.stack([close, close + gap]))
         left, gap = left[followers[left] > gap], gap + 1
     return np.concatenate(pairs, axis=1)

@@ -1,55 +1,95 @@
-"""Decide exactly whether two strings are within a share of edits of each other."""
-
-PROBE_CHARS = 6
-
-
-def levenshtein(first: str, second: str) -> int:
-    """The edit distance, with one column of the table held in the bits of two integers (Myers, 1999)."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | (1 << place)
-    full = (1 << len(first)) - 1
-    rises, falls = full, 0
-    for character in second:
-        equal = places.get(character, 0)
-        diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
-        grew = ((falls | ~(diagonal | rises)) << 1) | 1
-        shrank = (rises & diagonal) << 1
-        rises, falls = (shrank | ~(diagonal | grew)) & full, grew & diagonal & full
-    return len(second) + rises.bit_count() - falls.bit_count()
-
-
-def _split(first: str, second: str) -> list[tuple[str, str]]:
-    """What lies before and after a short piece that both strings have at about the same place; nothing if none."""
-    size = PROBE_CHARS + min(len(first) // 256, 3 * PROBE_CHARS)
-    drift = abs(len(first) - len(second)) + 2 * PROBE_CHARS + len(first) // 64
-    for quarter in (2, 1, 3, 0, 4) if len(first) >= size else ():
-        here = (len(first) - size) * quarter // 4
-        there = second.find(first[here : here + size], max(here - drift, 0), here + drift + size)
-        if there >= 0:
-            return [(first[:here], second[:there]), (first[here + size :], second[there + size :])]
-    return []
-
-
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of some alignment, found by splitting the strings again and again."""
-    cost, unaligned = 0, [(first, second)]
-    while unaligned:
-        left, right = unaligned.pop()
-        if left != right:
-            halves = _split(left, right)
-            unaligned += halves
-            cost += 0 if halves else max(len(left), len(right))
-    return cost
-
-
-def is_similar(first: str, second: str, min_similarity: float) -> bool:
-    """Whether 1 - edit distance / longer length reaches `min_similarity`. Cheap bounds settle most pairs."""
-    allowed = int(round((1 - min_similarity) * max(len(first), len(second)), 6))
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    if _upper_bound(first, second) <= allowed:
-        return True
-    # Dropping equally much from both starts never raises the distance, and a third of the text is a ninth of the work.
-    skips = (2 * min(len(first), len(second)) // 3, 0)
-    return all(levenshtein(first[skip:], second[skip:]) <= allowed for skip in skips)
+"""Decide exactly, for many pairs of strings at once, whether they are within a share of edits of each other.
+
+Only a band of the table around the diagonal can hold a cheap enough alignment. A column of that band is a row of bits
+(Myers, 1999; Hyyrö, 2003), and the rows of all pairs lie side by side in one long integer, as *lanes*. A dozen
+integer operations therefore advance every pair by a character.
+"""
+
+import itertools
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from pricelever.llm.arrays import offsets_of
+from pricelever.llm.words import code_points
+
+BITS_AT_ONCE = 2**15
+# The pairs that are decided leave their lanes after so many columns: often while there are many, seldom at the end.
+MIN_COLUMNS, MAX_COLUMNS = 32, 255
+# Before the whole band is searched, an alignment is sought that drifts only so far from the diagonal.
+LIKELY_DRIFTS = (14, 100)
+
+_packed = partial(int.from_bytes, byteorder="little")
+
+
+def _lanes(packed: int, like: np.ndarray) -> np.ndarray:
+    return np.frombuffer(packed.to_bytes(like.size, "little"), np.uint8).reshape(like.shape)
+
+
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """`size` characters from each start, with zeros from the end on. Equal additions leave a distance as it is."""
+    return sliding_window_view(data, size)[starts] * (np.arange(size) < (ends - starts)[:, None])
+
+
+def _fits_band(data: np.ndarray, pairs: np.ndarray, width: int) -> np.ndarray:
+    """Whether each pair has an alignment within its allowance that stays in a lane of `width` bits.
+
+    `pairs` has the rows: start and end of the shorter string, start and end of the longer, allowance, and the lane's
+    bit for the diagonal that ends in the table's corner. The top bit of a lane only stops carries.
+    """
+    fits, open_pairs = np.zeros(pairs.shape[1], bool), np.arange(pairs.shape[1])
+    row, row_end, column, column_end, allowed, diagonal = pairs
+    excess, bits = (column_end - column) - (row_end - row), np.arange(width)
+    row, spare = row - excess - diagonal, allowed - excess
+    above, used = bits < (excess + diagonal)[:, None], np.broadcast_to(bits < width - 1, (len(row), width))
+    state = np.packbits([used & ~above, above, used, bits == diagonal[:, None]], axis=2, bitorder="little")
+    while len(open_pairs):
+        step = min(MIN_COLUMNS + 4 * BITS_AT_ONCE // (width * len(open_pairs)), MAX_COLUMNS)
+        band = sliding_window_view(_windows(data, row, row_end, width + step - 1), width, axis=1)
+        letters = _windows(data, column, column_end, step)
+        matches = np.packbits(np.equal(band.swapaxes(0, 1), letters.T[:, :, None], order="C"), bitorder="little")
+        (rises, falls, full, watched), free_steps = (_packed(lanes.tobytes()) for lanes in state), 0
+        for equal in map(_packed, matches.view(f"V{len(matches) // step}").tolist()):
+            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & full
+            grew, below = falls | (full ^ (free | rises)), (free >> 1) & full
+            rises, falls = (rises & free) | (full ^ (below | grew)), below & grew
+            free_steps += free & watched
+        state[0], state[1] = _lanes(rises, state[0]), _lanes(falls, state[0])
+        counted = np.take_along_axis(_lanes(free_steps, state[0]), diagonal[:, None] // 8 + np.arange(2), axis=1)
+        spare = spare - step + (counted @ np.array([1, 256]) >> diagonal % 8)
+        row, column = row + step, column + step
+        fits[open_pairs] = is_sure = spare >= np.maximum(column_end - column, 0)
+        going = np.flatnonzero(~is_sure & (spare >= 0))
+        remaining = np.stack([open_pairs, row, row_end, column, column_end, spare, diagonal])[:, going]
+        (open_pairs, row, row_end, column, column_end, spare, diagonal), state = remaining, state[:, going]
+    return fits
+
+
+def are_similar(strings: pa.Array, pairs: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Whether 1 - edit distance / longer length reaches `min_similarity`, for pairs given as two rows of positions.
+
+    Similar strings usually take linear time. To refuse a pair can take time in the square of its length: about a
+    second for 100,000 characters.
+    """
+    offsets, points = offsets_of(pc.utf8_length(strings).to_numpy()), code_points(strings)
+    sizes = np.diff(offsets)
+    margin = 2 * (sizes.max(initial=0) + MAX_COLUMNS)
+    data, offsets = np.pad(points.astype(np.min_scalar_type(points.max(initial=0))), margin), offsets + margin
+
+    shorter, longer = np.where(sizes[pairs[0]] <= sizes[pairs[1]], pairs, pairs[::-1])
+    allowed = np.round((1 - min_similarity) * sizes[longer], 6).astype(np.int64)
+    excess, by_length = sizes[longer] - sizes[shorter], np.argsort(sizes[longer])
+    room, similar = (allowed - excess) // 2, np.zeros(len(longer), bool)
+    for narrower, limit in itertools.pairwise((-1, *LIKELY_DRIFTS, margin)):
+        drift, is_tried = np.minimum(room, limit), room > narrower
+        facts = np.stack([offsets[shorter], offsets[shorter + 1], offsets[longer], offsets[longer + 1], allowed, drift])
+        # Lanes come in few widths, with room above the watched bit to count in.
+        widths = (24 << np.frexp((excess + 2 * drift + 1) // 24)[1]) * (is_tried & ~similar)
+        for width in np.unique(widths[widths > 0]).tolist():
+            chosen = by_length[widths[by_length] == width]
+            for part in np.array_split(chosen, min(len(chosen), len(chosen) * width // BITS_AT_ONCE + 1)):
+                similar[part] = _fits_band(data, facts[:, part], width)
+    return similar

@@ -1,7 +1,14 @@
-"""What makes two lines near copies, and the steps of that test that run inside tasks."""
+"""What makes two lines near copies, and the SimHashes by which they find each other inside tasks.
+
+In a short SimHash every n-gram votes on every bit, so a few edits flip bits in all of its blocks. A line's SimHash is
+therefore long and sparse. Its n-grams are ranked by their hashes, and every three neighbours in that ranking vote on
+the 64 bits of one block. An edit then spoils only the blocks in which its own n-grams vote, or would come to vote.
+"""
 
 import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +18,8 @@ import xxhash
 from pricelever.llm.arrays import (
     GOLDEN,
     binaries,
+    blocks,
+    flat_bytes,
     group_sums,
     lists,
     mix,
@@ -18,136 +27,309 @@ from pricelever.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    stable_order,
     structs,
 )
-from pricelever.llm.buckets import close_pairs
+from pricelever.llm.buckets import pairs_within
+from pricelever.llm.collisions import CROWD
 from pricelever.llm.components import spanning_links
-from pricelever.llm.edit_distance import is_similar
+from pricelever.llm.edit_distance import are_similar
 from pricelever.llm.words import as_string, normalize
 
-# A line has one key in each table, made of one byte of each of `KEY_BYTES` MinHashes.
-TABLES, KEY_BYTES = 64, 4
-MINHASHES = TABLES * KEY_BYTES
-# The two 64-bit halves of a line's digest.
-HALVES = ("high", "low")
-# The 64-bit words of a line's sketch, which holds one more bit of each MinHash.
-SKETCH = tuple(f"bits_{number}" for number in range(MINHASHES // 64))
-DIGEST_TYPE = "ARRAY<STRUCT<line_no: INT, high: BIGINT, low: BIGINT>>"
-SIGNATURE_TYPE = f"ARRAY<STRUCT<keys: BINARY, {', '.join(f'{word}: BIGINT' for word in SKETCH)}>>"
-# N-grams have two characters, and one more from each of these line lengths on. An edit would leave a short line few
-# long n-grams, and unrelated long lines share most of their short ones.
-ORDER_STEPS = (12, 32, 96, 384, 1_536, 6_144, 24_576, 98_304)
-_GRAM_BITS = 40
-_EMPTY = np.iinfo(np.uint64).max
-# For each bin, the order in which it tries the others if no n-gram falls into it.
-_DONORS = mix(np.arange(1, MINHASHES**2 + 1, dtype=np.uint64) * GOLDEN).reshape(MINHASHES, -1).argsort(axis=0)
+# From each of these line lengths on, n-grams have this many characters. An edit would leave a short line few long
+# n-grams, and unrelated long lines share most of their short ones.
+ORDERS = {0: 2, 12: 3, 24: 4, 56: 5, 160: 6, 512: 7, 4_096: 10, 32_768: 16}
+SHORT_ORDER = 3
+# The 64-bit words of a short SimHash of a line's five-grams, which screens the lines that meet.
+SKETCH, SKETCH_ORDER = ("bits_0", "bits_1", "bits_2", "bits_3"), 5
+DESCRIPTION_TYPE = f"line STRING, size INT, {', '.join(f'{word} BIGINT' for word in SKETCH)}"
+# A block's `spot` says in which of so many parts of the line its first voter starts, and its `scale` how long the line
+# is, in so many steps per doubling and modulo 256. Its `tag` is not negative, and the same for equal lines.
+SPOTS, SCALE_STEPS = 128, 32
+KEY_FIELDS = np.dtype([("tag", "i1"), ("spot", "i1"), ("scale", "i1"), ("doc_id", "i8"), ("line_no", "i4")])
+# A meeting is a bucket times `SPOTS`, plus the line's spot there.
+ENCOUNTER_SCHEMA = "doc_id BIGINT, copies ARRAY<INT>, suspects ARRAY<STRUCT<line_no: INT, meetings: ARRAY<BIGINT>>>"
+TRAITS = ("size", "spot", *SKETCH)
+REMEMBERED_LINES = 200_000
+VOTERS_PER_BLOCK = 3
+SIGNING_BYTES, VOTING_BYTES = 2**20, 2**18
+_SCRAMBLER = int(GOLDEN >> 32)
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """Two normalised lines match if their edit similarity is at least `min_similarity`.
 
-    It is computed for the pairs that share a key and whose sketches differ in at most `max_sketch_bits` bits. Lines
-    whose n-grams have a Jaccard similarity J share a key with probability 1 - (1 - J^4)^64 and differ in about
-    128 (1 - J) bits. Changing a fifth of the words leaves a J near 0.55, at which 99.8% of the pairs meet. Single
-    characters changed all over a line lower J much faster, so such pairs are missed more often.
+    It is computed for lines that share one of the about `blocks` blocks of their SimHashes, and whose sketches differ
+    in at most `max_sketch_gap` times as many bits as those of unrelated lines. By the pigeonhole principle, SimHashes
+    within a radius of one bit less than their number of blocks always share one. Edits scattered all over a line can
+    spoil every block; the package's README has the measured recall. More `blocks` raise it, in proportion to the cost.
+    A `quorum` of 4 voters per block lowers it, but keeps buckets small on a corpus of billions of lines.
+
+    `exact` misses no match. It verifies all lines of comparable length, so its cost is quadratic.
     """
 
-    max_sketch_bits: int = 88
     min_similarity: float = 0.8
+    blocks: int = 32
+    quorum: int = 3
+    max_sketch_gap: float = 0.75
+    exact: bool = False
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_similarity <= 1 and min(self.blocks, self.quorum) > 1):
+            raise ValueError("min_similarity must be above 0 and at most 1, and blocks and quorum at least 2.")
+
+    def keys(self, docs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each `key` of the lines that have a word, with its `KEY_FIELDS`.
+
+        Every line has one key for its whole text. Its tag is negative, and its tag, spot and scale go on with the
+        line's digest. The keys of its blocks are left out if the task has lately seen an earlier, equal line.
+        """
+        earliest: dict[bytes, int] = {}
+        for part in (batch[rows] for batch in docs for rows in blocks(batch["text"], SIGNING_BYTES)):
+            split = pc.split_pattern(part["text"].cast(pa.string()), "\n")
+            points, offsets = normalize(split.flatten(), np.strings.isalnum)
+            filled, counts = np.flatnonzero(np.diff(offsets) > 1), split.value_lengths().to_numpy()
+            doc_ids, line_nos = np.repeat(part["doc_id"].to_numpy(), counts)[filled], ranges(0, counts)[filled]
+            bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True)
+            digests, fresh = [xxhash.xxh3_128_digest(points[start:end]) for start, end in bounds], []
+            for row, (digest, doc_id) in enumerate(zip(digests, doc_ids.tolist(), strict=True)):
+                if doc_id < earliest.get(digest, 2**63):
+                    earliest[digest] = doc_id
+                    fresh.append(row)
+            if len(earliest) > REMEMBERED_LINES:
+                earliest.clear()
 
-    def signatures(self, lines: pa.Array) -> pa.Array:
-        """The keys and sketches of lines that have a word, as `SIGNATURE_TYPE`.
+            digests, fresh = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2), np.array(fresh, np.int64)
+            lines = binaries(points.astype(np.uint8), offsets).take(filled[fresh])
+            rows, keys, spots = self._blocks(lines)
+            scales = (SCALE_STEPS * np.log2(pc.binary_length(lines).to_numpy())).astype(np.int64).take(rows)
+            rows, more = fresh.take(rows), digests.view(np.int8)[:, 8:].T
+            tags = np.maximum((digests[:, 0].take(rows) ^ keys) * GOLDEN >> 57, 1) * (not self.exact)
+            yield _entries(keys, tags, spots, scales, doc_ids.take(rows), line_nos.take(rows))
+            yield _entries(digests[:, 0], more[0] | -128, more[1], more[2], doc_ids, line_nos)
 
-        A line gets them for its own order of n-grams and for that of every longer line that it could match.
+    def _blocks(self, lines: pa.Array) -> tuple[np.ndarray, ...]:
+        """The line, key and spot of each block of lines that are given as one byte per character.
+
+        A line is hashed for its own order of n-grams and for that of every longer line that it could match.
         """
-        points, offsets = normalize(lines, np.strings.isalnum)
-        lengths = np.diff(offsets) - 2
-        lowest = np.searchsorted(ORDER_STEPS, lengths, "right")
-        highest = np.searchsorted(np.floor(np.multiply(ORDER_STEPS, self.min_similarity)), lengths, "right")
-        counts = highest - lowest + 1
-        orders, line = ranges(lowest + 2, counts), owners(offsets_of(counts))
-        hashes = np.empty((len(orders), MINHASHES), np.uint64)
-        for order in np.unique(orders).tolist():
-            chosen = line[orders == order]
-            sizes = lengths[chosen] + 2
-            hashes[orders == order] = _minhashes(points[ranges(offsets[chosen], sizes)], offsets_of(sizes), order)
-        keys = binaries(hashes.astype(np.uint8).ravel(), np.arange(len(orders) + 1) * MINHASHES)
-        words = np.packbits(hashes.view(np.int64) < 0, axis=1).view(np.int64).T.copy()
-        return lists(structs(keys=keys, **dict(zip(SKETCH, words, strict=True))), offsets_of(counts))
-
-    def _candidates(self, members: pa.RecordBatch, group: str) -> np.ndarray:
-        """The close pairs within each group."""
-        words = [members[word].to_numpy().view(np.uint64) for word in SKETCH]
-        return close_pairs(members[group].to_numpy(), words, self.max_sketch_bits)
-
-    def with_partner(self, members: pa.RecordBatch) -> pa.RecordBatch:
-        """Those members of whole buckets that belong to a candidate pair, in one `bucket` per connected group.
-
-        It is named after its members, so lines that meet in many tables are verified once.
+        sizes, every = pc.binary_length(lines).to_numpy() - 2, np.arange(len(lines))
+        if self.exact:
+            band = np.log(sizes) // np.log(1.01 / self.min_similarity)
+            keys = mix(np.append(band, band + 1).astype(np.uint64) + GOLDEN)
+            return np.tile(every, 2), keys, np.zeros(len(keys))
+        found = [(every[:0], np.empty(0, np.uint64), every[:0])]
+        for low, high in itertools.pairwise([*ORDERS, np.inf]):
+            fitting = every[(sizes >= int(low * self.min_similarity)) & (sizes < high)]
+            costs = np.maximum(sizes[fitting], VOTERS_PER_BLOCK * self.blocks)
+            for start, end in itertools.pairwise(run_offsets(np.cumsum(costs) // VOTING_BYTES).tolist()):
+                rows, keys, spots = self._vote(lines.take(fitting[start:end]), ORDERS[low])
+                found.append((fitting.take(start + rows), keys, spots))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _ranked_voters(self, lines: pa.Array, order: int, count_repeats: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams with the smallest hashes, ranked within each line, as (line << 32 | hash) and start.
+
+        A line with too few n-grams is ranked several times, by different hashes.
         """
-        links = spanning_links(*self._candidates(members, "bucket"))
-        roots = np.unique(links["parent"].to_numpy())
-        rows, groups = (np.concatenate([links[end].to_numpy(), roots]) for end in ("node", "parent"))
-        suspects, offsets = members.take(rows[groups.argsort()]), run_offsets(np.sort(groups))
-        names = group_sums(mix(suspects["node"].to_numpy().view(np.uint64) + GOLDEN), offsets).view(np.int64)
-        return suspects.drop_columns("bucket").append_column("bucket", pa.array(names[owners(offsets)]))
-
-    def links(self, members: pa.RecordBatch) -> pa.RecordBatch:
-        """Links that connect the matching lines of whole tiles. Pairs that are connected already are not verified."""
-        lines, nodes = members["line"].to_pylist(), members["node"].to_pylist()
-        groups = {node: [node] for node in nodes}
-        confirmed = []
-        for left, right in zip(*self._candidates(members, "tile").tolist(), strict=True):
-            first, second = groups[nodes[left]], groups[nodes[right]]
-            if first is not second and is_similar(lines[left], lines[right], self.min_similarity):
-                confirmed.append((nodes[left], nodes[right]))
-                smaller, larger = sorted((first, second), key=len)
-                larger.extend(smaller)
-                for node in smaller:
-                    groups[node] = larger
-        return spanning_links(*np.array(confirmed, np.int64).reshape(-1, 2).T)
-
-
-def _minhashes(points: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """A row of MinHashes for each line: its n-grams are hashed into bins, and each bin keeps its smallest.
-
-    The n-th occurrence of an n-gram is a feature of its own, so that a repetitive stretch weighs by its length.
-    """
-    row, grams = owners(offsets).view(np.uint64), points.astype(np.uint64)
-    for last in range(1, order):
-        grams = grams[:-1] * GOLDEN + points[last:]
-    keys = (row[order - 1 :] << _GRAM_BITS) | ((grams * GOLDEN) >> (64 - _GRAM_BITS))
-    keys = np.sort(keys[row[: len(grams)] == row[order - 1 :]])
-    occurrence = ranges(0, np.diff(run_offsets(keys))).view(np.uint64)
-    features = mix((keys << (64 - _GRAM_BITS)) + occurrence)
-
-    bins = np.full((len(offsets) - 1) * MINHASHES, _EMPTY, np.uint64)
-    np.minimum.at(bins, ((keys >> _GRAM_BITS) * MINHASHES + (features & (MINHASHES - 1))).view(np.int64), features >> 1)
-    hashes, empty = bins.copy(), np.flatnonzero(bins == _EMPTY)
-    for donors in _DONORS:
-        if not len(empty):
-            break
-        own = empty & (MINHASHES - 1)
-        hashes[empty] = borrowed = bins[empty - own + donors[own]]
-        empty = empty[borrowed == _EMPTY]
-    return mix(hashes.reshape(-1, MINHASHES) + np.arange(MINHASHES, dtype=np.uint64) * GOLDEN)
-
-
-def normalized_lines(lines: pa.Array) -> pa.Array:
-    """Each line as its lower-case runs of letters and digits, joined by single spaces."""
+        share = VOTERS_PER_BLOCK * self.blocks / pc.binary_length(lines).to_numpy()
+        turns = np.ceil(share).astype(np.int64)
+        line, turn = owners(offsets_of(turns)), ranges(0, turns)
+        data, offsets = flat_bytes(lines.take(line) if turn.any() else lines)
+        sizes = np.diff(offsets)
+        salts = mix(turn.view(np.uint64) * GOLDEN + order).astype(np.uint32)
+        hashes = _gram_hashes(data, order, np.repeat(salts, sizes) if turn.any() else salts[0])
+        if count_repeats:
+            hashes = _scramble(_scramble(hashes + _occurrences(owners(offsets) << 32 | hashes)))
+        is_voter = hashes <= np.repeat((np.minimum(share[line] - turn, 1) * (2**32 - 1)).astype(np.uint32), sizes)
+        is_voter[_overhanging(offsets, order)] = False
+        starts = np.flatnonzero(is_voter)
+        ranking = owners(np.searchsorted(starts, offsets))
+        starts = starts.take(stable_order(ranking << 24 | hashes.take(starts) >> 8))
+        voters = line.take(ranking) << 32 | hashes.take(starts)
+        distinct = run_offsets(voters)[:-1]
+        return voters.take(distinct), (starts - offsets.take(ranking)).astype(np.int32).take(distinct)
+
+    def _vote(self, lines: pa.Array, order: int, count_repeats: bool = False) -> tuple[np.ndarray, ...]:
+        """The line, key and spot of each block. Beside its bits, a key holds how its voters lie to each other.
+
+        Voters must not overlap, and must span so much of the line that a passage shared by otherwise different lines
+        cannot hold them all. In short lines any edit changes such distances, so there only their order counts.
+        """
+        (voters, starts), sizes = self._ranked_voters(lines, order, count_repeats), pc.binary_length(lines).to_numpy()
+        rows, count, is_short = voters >> 32, max(len(voters) - self.quorum + 1, 0), order <= SHORT_ORDER
+        places = [starts[seat : seat + count] for seat in range(self.quorum)]
+        spans = reduce(np.maximum, places) - reduce(np.minimum, places) + order
+        least_spans = (sizes * (0 if is_short else 2 * self.min_similarity - 1)).astype(np.int32)
+        firsts = np.flatnonzero((rows[:count] == rows[self.quorum - 1 :]) & (spans >= least_spans.take(rows[:count])))
+
+        seats = firsts + np.arange(self.quorum)[:, None]
+        majorities = itertools.combinations(mix(voters.take(seats).view(np.uint64) << 32), self.quorum // 2 + 1)
+        bits = reduce(np.bitwise_or, [reduce(np.bitwise_and, majority) for majority in majorities])
+        shapes, are_apart = np.zeros(len(firsts), np.int32), np.ones(len(firsts), bool)
+        for left, right in itertools.combinations(starts.take(seats), 2):
+            distance = np.abs(right - left)
+            octave = 0 if is_short else distance.astype(np.float32).view(np.int32) >> 23
+            shapes, are_apart = shapes * 523 + 2 * octave + (left < right), are_apart & (distance >= order - 1)
+
+        # In a repetitive line, the k-th occurrence of an n-gram has to be a voter of its own.
+        owner, keys = rows.take(firsts), mix(bits + shapes.astype(np.uint64) * GOLDEN)
+        enough = 0 if count_repeats else VOTERS_PER_BLOCK * self.blocks / 2 * (1 - (order - 1) / sizes)
+        is_varied = np.bincount(rows, minlength=len(lines)) >= enough
+        limits = is_varied * (self.blocks << 16) // np.maximum(np.bincount(owner[are_apart], minlength=len(lines)), 1)
+        kept = np.flatnonzero(are_apart & ((keys * GOLDEN >> 48).view(np.int64) < limits.take(owner)))
+        owner = owner.take(kept)
+        found = owner, keys.take(kept), starts.take(firsts.take(kept)) * np.int64(SPOTS) // sizes.take(owner)
+        if not len(repetitive := np.flatnonzero(~is_varied)):
+            return found
+        again, *rest = self._vote(lines.take(repetitive), order, count_repeats=True)
+        return tuple(map(np.append, found, (repetitive[again], *rest)))
+
+    def narrow(self, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which members of buckets of these sizes are copies of an earlier line, or may have a partner in a block.
+
+        Equal lines are no partners, because all but the first go as copies.
+        """
+        tags, spots, scales, offsets = members["tag"], members["spot"], members["scale"], offsets_of(sizes)
+        is_varied = group_sums(tags != np.repeat(tags[offsets[:-1]], sizes), offsets) > 0
+        kept = (tags <= 0) | np.repeat(is_varied & (sizes >= CROWD), sizes)
+        wholes = np.flatnonzero(tags < 0)
+        digests = reduce(lambda high, low: high * 256 + low[wholes], (tags, spots, scales), owners(offsets)[wholes])
+        order = np.lexsort((members["line_no"][wholes], members["doc_id"][wholes], digests))
+        kept[wholes[order[run_offsets(digests[order])[:-1]]]] = False
+
+        open_rows = np.flatnonzero(np.repeat(is_varied & (sizes < CROWD), sizes) & (tags > 0))
+        tags, spots, scales = tags[open_rows], spots[open_rows], scales[open_rows]
+
+        def may_match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            ratio = np.exp2((scales[a] - scales[b]) / np.float32(SCALE_STEPS))
+            return (tags[a] != tags[b]) & self._line_up(ratio, spots[a], 1, spots[b], slack=1 / SCALE_STEPS)
+
+        kept[open_rows[pairs_within(owners(offsets)[open_rows], may_match)]] = True
+        return kept
+
+    def _line_up(
+        self, size: np.ndarray, spot: np.ndarray, other: np.ndarray, other_spot: np.ndarray, slack: float
+    ) -> np.ndarray:
+        """Whether the allowed edits can bring a block's voters in line, in two lines of these sizes."""
+        shift = size * (spot / SPOTS) - other * (other_spot / SPOTS)
+        allowed = (1 - self.min_similarity + 2 / SPOTS + slack) * np.maximum(size, other)
+        return np.abs(shift) + np.abs(size - other - shift) <= allowed
+
+    def are_close(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+        """Which pairs of a bucket's members are worth verifying, given the `TRAITS` of either side."""
+        comparable = self._line_up(left[0] + 2, left[1], right[0] + 2, right[1], slack=0)
+        if self.exact:
+            return comparable
+        ours, theirs, gap = map(_count_bits, (left[2:], right[2:], map(np.bitwise_xor, left[2:], right[2:])))
+        by_chance = ours + theirs - ours * theirs / (32 * len(SKETCH))
+        return comparable & (gap <= self.max_sketch_gap * by_chance + SKETCH_ORDER)
+
+    def open_pairs(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """The close pairs within whole tiles whose `node` and smaller `parent` are not yet in one `component`.
+
+        A pair that lines up in one of its `earlier` meetings is left to that bucket, so each is given only once.
+        """
+        tile, nodes, groups, sides = (tiles[name].to_numpy() for name in ("tile", "node", "component", "side"))
+        traits, earlier = [tiles[name].to_numpy() for name in TRAITS], tiles["earlier"].flatten().to_numpy()
+        offsets, (buckets, spots) = offsets_of(tiles["earlier"].value_lengths().to_numpy()), np.divmod(earlier, SPOTS)
+        buckets = mix(buckets.view(np.uint64)).view(np.int64)
+        order = np.argsort(attended := buckets + owners(offsets))
+        attended = attended.take(order)
+
+        def is_open(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            is_due = (sides[left] != sides[right]) | (sides[left] == 0)
+            chosen = np.flatnonzero(is_due & (groups[left] != groups[right]))
+            chosen = chosen[self.are_close(*([trait.take(end[chosen]) for trait in traits] for end in (left, right)))]
+            counts = offsets[left[chosen] + 1] - offsets[left[chosen]]
+            pair, ours = np.repeat(chosen, counts), ranges(offsets[left[chosen]], counts)
+            sought = buckets[ours] + right[pair]
+            places = np.searchsorted(attended[:-1], sought)
+            ends = traits[0][left[pair]] + 2, spots[ours], traits[0][right[pair]] + 2, spots[order[places]]
+            return np.setdiff1d(chosen, pair[(attended[places] == sought) & self._line_up(*ends, slack=0)])
+
+        pairs = pairs_within(tile, is_open)
+        ends = nodes[pairs]
+        return pa.record_batch({"node": ends.max(axis=0), "parent": ends.min(axis=0), "tile": tile[pairs[0]]})
+
+    def links(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """Links for the matching pairs of whole tiles, whose rows give a `node` either a `parent` or its `line`."""
+        lines, pairs = (tiles.filter(tiles[name].is_valid()) for name in ("line", "parent"))
+        nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
+        ends = np.stack([pairs[name].to_numpy() for name in ("node", "parent")])
+        similar = are_similar(lines["line"].take(firsts), np.searchsorted(nodes, ends), self.min_similarity)
+        return spanning_links(*ends[:, similar])
+
+
+def _entries(keys: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+    columns = [values.astype(KEY_FIELDS[number], copy=False) for number, values in enumerate(fields)]
+    return pa.record_batch([keys, *columns], ["key", *KEY_FIELDS.names])
+
+
+def encounters_of(members: np.ndarray) -> pa.RecordBatch:
+    """For each document, its lines that are `copies`, and its other `suspects` with their `meetings` in buckets."""
+    lines = np.union1d(run_offsets(members["doc_id"]), run_offsets(members["line_no"]))
+    is_copy, firsts = group_sums(members["tag"] < 0, lines) > 0, members.take(lines[:-1])
+    met, docs = members.take(np.flatnonzero(np.repeat(~is_copy, np.diff(lines)))), run_offsets(firsts["doc_id"])
+    # A named bucket stands for several blocks, and so for no one spot.
+    meetings = lists(met["bucket"] * SPOTS + met["spot"] * ~met["is_named"], offsets_of(np.diff(lines)[~is_copy]))
+    suspects = structs(line_no=firsts["line_no"][~is_copy], meetings=meetings)
+    return pa.record_batch(
+        {
+            "doc_id": firsts["doc_id"][docs[:-1]],
+            "copies": lists(firsts["line_no"][is_copy], offsets_of(is_copy)[docs]),
+            "suspects": lists(suspects, offsets_of(~is_copy)[docs]),
+        }
+    )
+
+
+def _count_bits(words: Iterable[np.ndarray]) -> np.ndarray:
+    return sum(np.bitwise_count(word.view(np.uint64)).astype(np.int32) for word in words)
+
+
+def _scramble(hashes: np.ndarray) -> np.ndarray:
+    hashes *= _SCRAMBLER
+    hashes ^= hashes >> 15
+    return hashes
+
+
+def _gram_hashes(data: np.ndarray, order: int, salts: np.ndarray | int = 0) -> np.ndarray:
+    """A 32-bit hash of the `order` bytes from each place on."""
+    padded, hashes = np.pad(data, (0, order + 4)), salts
+    for start in range(0, order, 4):
+        word = np.ndarray(len(data), "<u4", padded, start, strides=1).copy()
+        word <<= 8 * max(start + 4 - order, 0)
+        word += hashes
+        hashes = _scramble(word)
+    hashes *= _SCRAMBLER
+    return hashes
+
+
+def _overhanging(offsets: np.ndarray, order: int) -> np.ndarray:
+    """The places at which an n-gram would run over the end of its line."""
+    overhang = np.minimum(np.diff(offsets), order - 1)
+    return ranges(offsets[1:] - overhang, overhang)
+
+
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each."""
+    order, counts = np.argsort(values, kind="stable"), np.empty(len(values), np.uint32)
+    counts[order] = ranges(0, np.diff(run_offsets(values[order])))
+    return counts
+
+
+def describe_lines(lines: pa.Array) -> pa.Array:
+    """As `DESCRIPTION_TYPE`, each line's lower-case words joined by single spaces, their length and their sketch."""
     points, offsets = normalize(lines, np.strings.isalnum)
-    joined = as_string(points)
-    return pa.array([joined[start + 1 : end - 1] for start, end in itertools.pairwise(offsets.tolist())], pa.string())
-
-
-def digest_lines(texts: pa.Array) -> pa.Array:
-    """For each text, the number and 128-bit digest of every line that has a word, as `DIGEST_TYPE`."""
-    split = pc.split_pattern(texts, "\n")
-    points, offsets = normalize(split.flatten(), np.strings.isalnum)
-    filled = np.flatnonzero(np.diff(offsets) > 1)
-    bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True)
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(points[a:b]) for a, b in bounds), np.int64)
-    line_counts = split.value_lengths().to_numpy()
-    found = structs(line_no=ranges(0, line_counts)[filled].astype(np.int32), high=digests[::2], low=digests[1::2])
-    return lists(found, np.searchsorted(filled, offsets_of(line_counts)))
+    joined, width = as_string(points), 64 * len(SKETCH)
+    hashes = _gram_hashes(points.astype(np.uint8), SKETCH_ORDER)
+    boxes = np.delete(owners(offsets) * 2 * width + hashes // (2**31 // width), _overhanging(offsets, SKETCH_ORDER))
+    votes = np.bincount(boxes, minlength=len(lines) * 2 * width)
+    words = np.packbits(votes[::2] > votes[1::2]).view(np.int64).reshape(len(lines), -1).T.copy()
+    trimmed = [joined[start + 1 : end - 1] for start, end in itertools.pairwise(offsets.tolist())]
+    return structs(
+        line=pa.array(trimmed, pa.string()),
+        size=np.maximum(np.diff(offsets) - 2, 0).astype(np.int32),
+        **dict(zip(SKETCH, words, strict=True)),
+    )

@@ -1,127 +1,127 @@
 """Keep one occurrence of every group of equal or nearly equal lines in the corpus.
 
-Equal lines are merged first. The distinct ones meet in buckets, one in each of many MinHash tables, and only
-those with a close partner have their text fetched to verify the edit similarity.
+Equal lines meet by their digest, and all but the first go as copies. The others meet in buckets, by the blocks of
+their SimHashes, and only those that meet another have their text fetched. The members of a large bucket are first set
+against one of them, which connects a group of near copies in linear time. After that, every close pair that is still
+unconnected is verified, each once.
 """
 
-from functools import cache, reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.llm.buckets import map_groups, with_tiles
+from pricelever.llm.collisions import shared_keys
 from pricelever.llm.components import LINK_SCHEMA, connected_components
-from pricelever.llm.edit_distance import is_similar
-from pricelever.llm.frames import bind, blockwise, broadcast_if_few, one_per_id
+from pricelever.llm.frames import bind, blockwise, join_groups, one_per_id, text_or_empty
 from pricelever.llm.line_matching import (
-    DIGEST_TYPE,
-    HALVES,
-    KEY_BYTES,
-    SIGNATURE_TYPE,
+    DESCRIPTION_TYPE,
+    ENCOUNTER_SCHEMA,
+    KEY_FIELDS,
     SKETCH,
-    TABLES,
+    SPOTS,
+    TRAITS,
     LineMatching,
-    digest_lines,
-    normalized_lines,
+    describe_lines,
+    encounters_of,
 )
+from pricelever.sources.tables import write_table
 from pricelever.workspace import materialize
 
-SLICE_ROWS = 64
-LINES_AT_ONCE = 2_000
-SKETCHES_AT_ONCE = 50_000
-# A bucket counts as crowded once one line in `CENSUS_STEP` has put `CENSUS_HITS` lines into it.
-CENSUS_STEP, CENSUS_HITS = 32, 16
-# To spare the disk, only so many tables are shuffled at a time, or as many as make so many rows.
-TABLES_PER_PASS, ROWS_PER_PASS = 4, 3_000_000
-
+SLICE_ROWS = 256
+# A bucket with more members than this gets a pivot.
+PIVOT_ROWS = 8
+SIZING_DOCS = 200
+MEMBERS_AT_ONCE, LINES_AT_ONCE = 50_000, 20_000
 
-def _members(signed: DataFrame, tables: range) -> DataFrame:
-    """Each line's `node` and sketch, with its `bucket` in each of these tables."""
-    numbered = signed.withColumn("number", F.explode(F.lit(list(tables))))
-    key = f"substring(keys, number * {KEY_BYTES} + 1, {KEY_BYTES})"
-    return numbered.selectExpr("node", *SKETCH, f"xxhash64(number, {key}) AS bucket")
 
+def _encounters(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row of `ENCOUNTER_SCHEMA` for each document in which a line shares a key with another."""
+    # This estimate only sets the number of shards.
+    typical = texts.limit(SIZING_DOCS).selectExpr(r"coalesce(avg(size(split(text, '\n'))), 0)").first()[0]
+    count, place = texts.count() * typical * matching.blocks, ["doc_id", "line_no"]
+    return shared_keys(texts, matching.keys, KEY_FIELDS, place, count, encounters_of, ENCOUNTER_SCHEMA, matching.narrow)
 
-def _suspects(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The `node` and sketch of every line that may have a match, with the `buckets` in which it may.
 
-    Crowded buckets skip this screening, so the census that finds them loses no pair.
-    """
-    signatures = blockwise(matching.signatures, F.col("line"), SIGNATURE_TYPE)
-    signed = materialize(lines.select("node", F.inline(signatures)))
-    sample = signed.filter(f"pmod(xxhash64(keys), {CENSUS_STEP}) = 0")
-    census = _members(sample, range(TABLES)).groupBy("bucket").count()
-    crowded = broadcast_if_few(materialize(census.filter(f"count >= {CENSUS_HITS}").select("bucket")))
-    found = [_members(signed, range(TABLES)).join(crowded, "bucket", "left_semi")]
-    returns = ", ".join(f"{name} BIGINT" for name in ("node", *SKETCH, "bucket"))
-    step = max(TABLES_PER_PASS, ROWS_PER_PASS // max(signed.count(), 1))
-    for start in range(0, TABLES, step):
-        ordinary = _members(signed, range(TABLES)[start : start + step]).join(crowded, "bucket", "left_anti")
-        found.append(materialize(map_groups(ordinary, "bucket", matching.with_partner, returns, SKETCHES_AT_ONCE)))
-    return reduce(DataFrame.unionByName, found).groupBy("node", *SKETCH).agg(F.collect_set("bucket").alias("buckets"))
-
-
-def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each row with the `line` that its `place` names instead of that place."""
-    details = F.struct(*places.drop("place").columns, "place.line_no")
-    wanted = places.groupBy("place.doc_id").agg(F.collect_list(details).alias("wanted"))
+def _fetch(texts: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The suspects as numbered nodes, with their `place`, `meetings` and description."""
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda at: at.withField("line", lines[at["line_no"]]))
+        return F.transform("suspects", lambda at: at.withField("line", lines[at["line_no"]]))
+
+    found = texts.join(encounters.filter("size(suspects) > 0"), "doc_id")
+    picked = found.select("doc_id", F.inline(bind(F.split("text", "\n"), pick)))
+    return picked.withColumn("described", blockwise(describe_lines, F.col("line"), DESCRIPTION_TYPE)).selectExpr(
+        "monotonically_increasing_id() AS node", "struct(doc_id, line_no) AS place", "meetings", "described.*"
+    )
 
-    picked = bind(F.split(F.make_valid_utf8("text"), "\n"), pick)
-    return texts.join(wanted, "doc_id").select(F.inline(picked)).drop("line_no")
 
+def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Those materialised pairs of `node` and `parent` that match. A line travels once to each `tile` that needs it."""
+    needed = pairs.selectExpr("tile", "explode(array(node, parent)) AS node").distinct()
+    tiles = needed.join(lines.select("node", "line"), "node").unionByName(pairs, allowMissingColumns=True)
+    return map_groups(tiles, "tile", matching.links, LINK_SCHEMA, LINES_AT_ONCE)
 
-def _against_pivots(members: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
-    """Add `pivot`, the node of one line of a large bucket, to the members of that bucket that match this line."""
+
+def _members(lines: DataFrame, *extra: str) -> DataFrame:
+    """Each line in each of its buckets, with its `TRAITS` and its `earlier` meetings."""
+    return lines.selectExpr("*", "posexplode(meetings) AS (number, meeting)").selectExpr(
+        f"meeting & -{SPOTS} AS bucket",
+        f"tinyint(meeting & {SPOTS - 1}) AS spot",
+        "slice(meetings, 1, number) AS earlier",
+        *["node", "size", *SKETCH, *extra],
+    )
+
+
+def _pairs_with_pivots(lines: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame | None:
+    """The close pairs of the members of each large bucket with one of them; None if no bucket is large."""
 
     @F.arrow_udf("BOOLEAN")
-    def similar(lines: pa.Array, pivots: pa.Array) -> pa.Array:
-        pairs = zip(lines.to_pylist(), pivots.to_pylist(), strict=True)
-        # A line meets the same pivot in many tables.
-        verify = cache(is_similar)
-        return pa.array([a is not None and verify(a, b, matching.min_similarity) for a, b in pairs], pa.bool_())
-
-    # A line picked by its hash most likely belongs to the largest group in the bucket.
-    chosen = F.min(F.struct(F.xxhash64("line"), *SKETCH, "line", "node")).alias("chosen")
-    large = members.groupBy("bucket").agg(F.count("*").alias("n"), chosen).filter(f"n > {slice_rows}")
-    pivots = materialize(large.drop("n"))
-    weight = pivots.selectExpr("coalesce(sum(1 + octet_length(chosen.line) DIV 64), 0)").first()[0]
-    close = F.expr(" + ".join(f"bit_count({word} ^ chosen.{word})" for word in SKETCH)) <= matching.max_sketch_bits
-    matches = similar(F.when(close, F.col("line")), F.when(close, F.col("chosen.line")))
-    paired = members.join(broadcast_if_few(pivots, weight), "bucket", "left")
-    return paired.withColumn("pivot", F.when(matches, F.col("chosen.node"))).drop("chosen")
-
-
-def _links(suspects: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
-    members = suspects.selectExpr("node", *SKETCH, "line", "explode(buckets) AS bucket")
-    members = materialize(_against_pivots(members, matching, slice_rows))
-    tiles = with_tiles(members, slice_rows, joined="pivot IS NOT NULL").drop("pivot")
-    stars = members.filter("node != pivot").selectExpr("node", "pivot AS parent")
-    return map_groups(tiles, "tile", matching.links, LINK_SCHEMA, LINES_AT_ONCE).unionByName(stars)
-
-
-def _surplus_lines(texts: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
-    """The `doc_id` and `line_no` of every line but the first of its group."""
-    identity = list(HALVES)
-    digests = blockwise(digest_lines, F.make_valid_utf8("text"), DIGEST_TYPE)
-    lines = materialize(texts.select("doc_id", digests.alias("digests"))).selectExpr("doc_id", "inline(digests)")
-    firsts = lines.groupBy(*identity).agg(F.expr("min(struct(doc_id, line_no)) AS place"), F.count("*").alias("n"))
-    distinct = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
-    repeated = broadcast_if_few(distinct.filter("n > 1").select(*identity, "place"))
-    copies = lines.join(repeated, identity).filter("struct(doc_id, line_no) != place").select("doc_id", "line_no")
-
-    places = distinct.select("node", "place")
-    suspects = _with_text(materialize(_suspects(_with_text(places, texts), matching)).join(places, "node"), texts)
-    suspects = materialize(suspects.withColumn("line", blockwise(normalized_lines, F.col("line"), "STRING")))
-    components = connected_components(_links(suspects, matching, slice_rows))
-    roots = components.selectExpr("component AS node", "component").distinct()
-    grouped = materialize(components.unionByName(roots).join(places, "node"))
-    keepers = materialize(grouped.groupBy("component").agg(F.min("place").alias("keeper")))
-    near_copies = grouped.join(broadcast_if_few(keepers), "component").filter("place != keeper").select("place.*")
-    return copies.unionByName(near_copies)
+    def are_close(left: pa.Array, right: pa.Array) -> pa.Array:
+        traits = [[side.field(name).to_numpy() for name in TRAITS] for side in (left, right)]
+        return pa.array(matching.are_close(*traits))
+
+    members = _members(lines, "place.doc_id").drop("earlier")
+    # The earliest line is likely the source of its variants, and one picked by hash belongs to the largest group.
+    pivot = F.min_by(F.struct("node", *TRAITS), F.expr("struct((xxhash64(bucket) & 1) * doc_id, xxhash64(node))"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), pivot.alias("pivot"))
+    if (pivots := materialize(sizes.filter(f"n > {PIVOT_ROWS}"))).isEmpty():
+        return None
+    paired = join_groups(members, pivots, ["bucket"], "node").filter("node != pivot.node")
+    ends = [F.expr("greatest(node, pivot.node) AS node"), F.expr("least(node, pivot.node) AS parent")]
+    tile = F.expr(f"min(xxhash64(bucket, pmod(xxhash64(node), ceil(n / {slice_rows})))) AS tile")
+    return materialize(paired.filter(are_close(F.struct(*TRAITS), "pivot")).groupBy(*ends).agg(tile))
+
+
+def _links(lines: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
+    """Links that connect the matching ones of distinct `lines` that meet."""
+
+    def open_pairs(members: DataFrame, joined: str) -> DataFrame:
+        tiles = with_tiles(members, slice_rows, joined).select("tile", "side", "node", "component", "earlier", *TRAITS)
+        return map_groups(tiles, "tile", matching.open_pairs, f"{LINK_SCHEMA}, tile BIGINT", MEMBERS_AT_ONCE)
+
+    if (tried := _pairs_with_pivots(lines, matching, slice_rows)) is None:
+        return _verified(materialize(open_pairs(_members(lines, "node AS component"), "false")), lines, matching)
+    stars = connected_components(_verified(tried, lines, matching))
+    placed = materialize(lines.drop("line", "place").join(stars, "node", "left"))
+    members = _members(placed, "coalesce(component, node) AS component")
+    shares = members.groupBy("bucket", "component").count().groupBy("bucket")
+    largest = shares.agg(F.sum("count").alias("n"), F.max_by("component", "count").alias("largest"))
+    members = join_groups(members, materialize(largest.filter(f"n > {slice_rows}")), ["bucket"], "node", "left")
+    untried = open_pairs(members.drop("n"), "component <=> largest").join(tried, ["node", "parent"], "left_anti")
+    return _verified(materialize(untried), lines, matching).union(stars)
+
+
+def _removals(texts: DataFrame, matching: LineMatching, slice_rows: int) -> DataFrame:
+    """For each `doc_id` that has any, its `removed_lines`: all that are not the first of their group."""
+    encounters = materialize(_encounters(texts, matching))
+    lines = write_table(_fetch(texts, encounters), None, "suspect_lines")
+    grouped = lines.join(connected_components(_links(lines, matching, slice_rows)), "node", "left")
+    firsts = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
+    doubted = encounters.selectExpr("doc_id", "explode(copies) AS line_no").union(lines.select("place.*"))
+    marks = doubted.selectExpr("*", "NULL AS stays").union(firsts.select("place.*", "place.line_no"))
+    removed = F.expr("sort_array(array_except(collect_list(line_no), collect_list(stays))) AS removed_lines")
+    return marks.groupBy("doc_id").agg(removed).filter("size(removed_lines) > 0")
 
 
 def remove_duplicate_lines(
@@ -129,18 +129,21 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """Rewrite `text` without the lines that a chain of matches connects to an earlier line of the corpus.
 
-    Earlier means in a document of smaller id, or further up in the same one. Lines end at "\\n" and are compared
-    in lower case, by their letters and digits; a line with neither always stays. The other columns are kept, and
-    `removed_lines` is added or replaced: the numbers, from 0, of the lines that went.
+    Earlier means in a document of smaller id, or further up in the same one. Lines end at "\\n" and are compared in
+    lower case, by their letters, digits and combining marks; a line without a word always stays. The other columns
+    are kept, and `removed_lines` is added or replaced: the numbers, from 0, of the lines that went.
+
+    A null text stays null, and an empty table gives an empty one. Rows that share an id count as one document: that
+    with the greatest text, and of those the greatest when written as JSON. Rows with a null id have no place in the
+    order and are returned whole. Lines of any length are compared whole, at the cost given in `are_similar`.
 
-    A null text stays null. Rows that share an id count as one document, that with the greatest text. Rows with a
-    null id have no place in the order and are returned whole. `slice_rows` bounds the lines that one task compares
-    at a time and does not change the result.
+    `slice_rows` bounds the lines that one task compares at a time and does not change the result. Lines that nearly
+    match, such as those that are two thirds one passage, all have to be compared with each other.
     """
     docs = docs.drop("removed_lines")
     identified = one_per_id(docs)
-    surplus = _surplus_lines(identified.select("doc_id", "text"), matching, slice_rows)
-    removals = materialize(surplus.groupBy("doc_id").agg(F.expr("sort_array(collect_list(line_no)) AS removed_lines")))
+    texts = identified.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    removals = _removals(texts, matching, slice_rows)
 
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelever.llm import arrays
+from pricelever.llm import arrays, collisions
 from pricelever.llm.buckets import with_tiles
 from pricelever.llm.components import LINK_SCHEMA, connected_components
 from pricelever.llm.words import normalize, word_hashes
@@ -83,3 +83,23 @@ def test_a_word_has_the_same_hash_wherever_it_stands():
     hashes, offsets = word_hashes(*normalize(texts, np.strings.isalnum))
     assert offsets.tolist() == [0, 3, 3, 7, 8]
     assert [hashes.tolist().index(value) for value in hashes] == [0, 1, 0, 1, 4, 5, 0, 4]
+
+
+def test_shared_keys_lose_no_member_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "KEYS_AT_ONCE", 500)
+    # A third of the members share one key, a third share two keys in pairs, and a third share none.
+    sources = ["if(id % 3 = 0, 0, if(id % 3 = 1, id DIV 6 + 1, -id))", "if(id % 3 = 1, id DIV 6 + 9000, -9000 - id)"]
+    rows = spark.range(3000, numPartitions=4).selectExpr("id", f"explode(array({', '.join(sources)})) AS source")
+
+    def keys_of(batches):
+        for batch in batches:
+            yield pa.record_batch({"key": arrays.mix(batch["source"].to_numpy().view(np.uint64)), "id": batch["id"]})
+
+    def report(members):
+        return pa.record_batch({name: members[name].copy() for name in ("id", "bucket")})
+
+    fields, buckets = np.dtype([("id", "i8")]), defaultdict(list)
+    found = collisions.shared_keys(rows, keys_of, fields, ["id"], 6000, report, "id LONG, bucket LONG")
+    for member, bucket in sorted(found.collect()):
+        buckets[bucket].append(member)
+    assert sorted(buckets.values()) == [list(range(0, 3000, 3)), *([first, first + 3] for first in range(1, 3000, 6))]

@@ -2,18 +2,41 @@
 
 import itertools
 import random
-import re
+import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelever.llm import lines, queries
-from pricelever.llm.edit_distance import is_similar, levenshtein
+from pricelever.llm import collisions, lines, queries
+from pricelever.llm.edit_distance import are_similar
 from pricelever.llm.line_matching import LineMatching
 from tests.llm.corpora import documents, odd_rows, prose, smallest_reachable
 
 
+def is_similar(first, second, similarity):
+    return are_similar(pa.array([first, second]), np.array([[0], [1]]), similarity)[0]
+
+
+def levenshtein(first, second):
+    """The edit distance from the whole table, with each column held in the bits of two integers."""
+    places = Counter()
+    for place, character in enumerate(first):
+        places[character] |= 1 << place
+    full = (1 << len(first)) - 1
+    rises, falls = full, 0
+    for character in second:
+        equal = places[character]
+        diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
+        grew, shrank = ((falls | ~(diagonal | rises)) << 1) | 1, (rises & diagonal) << 1
+        rises, falls = (shrank | ~(diagonal | grew)) & full, grew & diagonal & full
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
 def table_distance(first, second):
     row = list(range(len(second) + 1))
     for i, a in enumerate(first, 1):
@@ -28,7 +51,7 @@ def brute_force(rows, matching=LineMatching()):
     places = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
-            if words := re.findall(r"[^\W_]+", line.lower()):
+            if words := regex.findall(r"[\p{L}\p{N}][\p{L}\p{N}\p{Mn}\p{Mc}]*", line.lower()):
                 places.setdefault(" ".join(words), []).append((doc_id, number))
     counts = {line: Counter(line[i : i + 3] for i in range(len(line) - 2)) for line in places}
     trigrams = {line: {f"{gram}{i}" for gram, n in counts[line].items() for i in range(n)} for line in places}
@@ -63,6 +86,27 @@ def test_edit_distance(first, second, similarity):
     assert is_similar(first, second, similarity) == (distance <= (1 - similarity) * max(len(first), len(second)))
 
 
+def mutated(rng, text, edits):
+    letters = list(text)
+    for _ in range(edits):
+        place = rng.randrange(len(letters) + 1)
+        letters[place : place + rng.randrange(2)] = rng.choices("ab中", k=rng.randrange(2))
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("similarity", [0.1, 0.6, 0.8, 0.95])
+def test_pairs_of_all_lengths_are_decided_together(similarity):
+    rng, texts = random.Random(29), []
+    for size in [*range(70), *range(70, 2000, 23)]:
+        text = "".join(rng.choices("abc", k=size))
+        shifted = text[size // 11 :] + "c" * (size // 11)
+        texts += [text, mutated(rng, text, rng.randrange(size // 2 + 1)), shifted]
+    pairs = np.array([(a, b) for a in range(len(texts)) for b in range(max(a - 3, 0), a)])
+    couples = [(texts[a], texts[b]) for a, b in pairs]
+    expected = [levenshtein(*couple) <= (1 - similarity) * max(map(len, couple)) + 1e-9 for couple in couples]
+    assert are_similar(pa.array(texts), pairs.T, similarity).tolist() == expected and len(set(expected)) == 2
+
+
 def test_very_long_lines_that_share_only_their_start():
     rng = random.Random(26)
     start = prose(rng, 6000)
@@ -70,7 +114,7 @@ def test_very_long_lines_that_share_only_their_start():
 
 
 def test_groups_of_all_sizes(spark, both_joins, monkeypatch):
-    monkeypatch.setattr(lines, "CENSUS_STEP", 2)
+    monkeypatch.setattr(collisions, "KEYS_AT_ONCE", 1000)
     rng = random.Random(16)
     banner = prose(rng, 60)
     chain = list(itertools.accumulate(range(40), lambda line, _: edited(rng, line), initial=prose(rng, 70)))
@@ -95,8 +139,7 @@ def test_most_long_lines_with_one_changed_word_are_found(spark):
     assert not first.removed_lines and len(second.removed_lines) >= 85
 
 
-def test_loose_copies_of_any_length_are_found(spark, monkeypatch):
-    monkeypatch.setattr(lines, "ROWS_PER_PASS", 2000)
+def test_loose_copies_of_any_length_are_found(spark):
     rng = random.Random(27)
     # Made up for the test: misspelt lines, lines with up to 15% of the words replaced, and shortened ones.
     pairs = [("colour", "color"), ("recieve the pakage", "receive the package")]
@@ -112,6 +155,37 @@ def test_loose_copies_of_any_length_are_found(spark, monkeypatch):
     assert len(expected[1]) > 30 and dict(found.collect()) == expected
 
 
+def with_noise(rng, line, share):
+    """Made up for the test: the line with a share of its characters replaced."""
+    letters = list(line)
+    for place in rng.sample(range(len(line)), int(share * len(line))):
+        letters[place] = rng.choice(string.digits)
+    return "".join(letters)
+
+
+@pytest.mark.parametrize(
+    ("matching", "least"),
+    [
+        (LineMatching(), (98, 75, 30, 5)),
+        (LineMatching(blocks=256), (100, 98, 80, 40)),
+        (LineMatching(exact=True), (100, 100, 100, 100)),
+    ],
+)
+def test_recall_under_scattered_noise(spark, matching, least):
+    rng = random.Random(30)
+    originals = {share: [prose(rng, rng.randint(8, 60)) for _ in range(100)] for share in (0.05, 0.1, 0.15, 0.2)}
+    noisy = ["\n".join(with_noise(rng, line, share) for line in batch) for share, batch in originals.items()]
+    rows = enumerate(["\n".join(itertools.chain(*originals.values())), *noisy])
+    found = lines.remove_duplicate_lines(documents(spark, rows), matching).sort("doc_id")
+    untouched, *counts = (len(row.removed_lines) for row in found.collect())
+    assert untouched == 0 and all(count >= needed for count, needed in zip(counts, least, strict=True)), counts
+
+
+def test_combining_marks_tell_words_apart(spark):
+    text = "दिल\nदाल\nดี\nดู\nदिल!\n\u0301\n\u0301\n❤\ufe0f\n✔\ufe0f"
+    assert lines.remove_duplicate_lines(documents(spark, [(1, text)])).first().removed_lines == [4]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "ka lo"), (1, "ka lo\nKa, lo!"), (1, "ka lo\nKa, lo!"), (2, "mi\nka lo"), (3, None)]
     found = lines.remove_duplicate_lines(documents(spark, rows).select("doc_id", "text")).sort("doc_id")
