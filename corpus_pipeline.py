@@ -4,6 +4,7 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given, whatever these are called. An empty input gives an empty output.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pricelever.llm.segmentation import sample_segmentations
 from pricelever.sources import files
 from pricelever.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # A text is in a language if at least this share of its n-grams is.
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -28,17 +31,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the rows that have a `lang`, and drop the texts that are in none of them.
 
     A text that is null or has no letter goes. Each row is judged by its text alone, also if it is repeated or its
-    id or `lang` is null. If no row has a `lang`, no language is known and every row goes.
+    id or `lang` is null. If no language can be learned, none can be told foreign: all texts with a letter stay.
     """
     use_small_batches(spark)
-    verdict = language.identify(F.col("text"), language.fit(docs))
-    return docs.filter(verdict["score"] >= MIN_LANGUAGE_SCORE)
+    model = language.fit(docs)
+    if not model.languages:
+        log.warning("No document has both a text and a language, so none is rejected as foreign.")
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(language.identify(F.col("text"), model)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that resemble an earlier one and correct `n_chars`; drop documents that this leaves blank.
 
-    Rows that share an id become one, that with the greatest text. Rows with a null id or text pass unchanged.
+    Rows that share an id become one: that with the greatest text, and of those the greatest when written as JSON.
+    Rows with a null id or text pass unchanged.
     """
     use_small_batches(spark)
     cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given")))
@@ -51,7 +58,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose SimHashes of three-word shingles are linked within three bits.
 
-    Texts without words are one group. Rows that share an id become one, and rows with a null id pass.
+    Texts without words are one group. Rows that share an id become one, as above, and rows with a null id pass.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)

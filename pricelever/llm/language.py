@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of its n-grams. The filters share their hash functions and are stored
 transposed, so a slot is a bitmask of languages and the AND of an n-gram's slots names all languages that
-contain it. The language whose bit is set most often, net of its filter's false positives, wins.
+contain it. The language whose bit is set most often, net of its filter's false positives, wins. Eight languages
+of about equal size share one *plane* of byte masks, so small languages take little room beside large ones.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelever.llm.arrays import GOLDEN, blocks, mix, owners, structs, summed
-from pricelever.llm.frames import blockwise
+from pricelever.llm.arrays import GOLDEN, blocks, mix, offsets_of, owners, structs, summed
+from pricelever.llm.frames import blockwise, broadcast_if_few, map_batches
 from pricelever.llm.words import normalize
 from pricelever.workspace import materialize
 
@@ -23,21 +24,25 @@ UNDETERMINED = "und"
 ORDERS = (3, 4)
 # An n-gram's slots are the low bits of its hash after each of these shifts.
 PROBE_SHIFTS = (0, 32)
-MAX_LANGUAGES = 256
-# Filters grow to this many slots for each n-gram of the fullest, which keeps false positives under 5%.
-SLOTS_PER_GRAM = 8
-MIN_SLOT_BITS = 21
+# If there is room, a plane has this many slots for each n-gram of its fullest language.
+SLOTS_PER_GRAM = 64
+MIN_SLOT_BITS = 10
+MAX_MODEL_BYTES = 48 * 2**20
+# A rate that rests on n documents or occurrences is surely above (1 - DOUBT / sqrt(n))^2 of what was seen.
+DOUBT = 1.5
+# For every factor of ten by which it has less training text, a language has to lead by this share and these n-grams.
+HANDICAP_SHARE, HANDICAP_GRAMS = 0.02, 3
+# No n-gram has this hash. Its count is that of the documents.
+_DOCUMENTS = 0
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """A fitted model, whose size follows the language with the most n-grams.
-
-    `languages` are in descending order of training text. Bit `i % 8` of `masks[i // 8]` is language `i`'s filter.
-    """
+    """A fitted model. Bit `i % 8` of `planes[i // 8]` is the filter of language `i`, which learned from `totals[i]`."""
 
     languages: list[str]
-    masks: np.ndarray
+    totals: np.ndarray
+    planes: list[np.ndarray]
     false_positive_rates: np.ndarray
 
 
@@ -58,6 +63,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language)).cast(pa.string())
+                yield pa.table({"lang": pa.repeat(language, 1), "gram": [_DOCUMENTS], "n": [len(texts)]})
                 for rows in blocks(texts):
                     for hashes, _ in _ngrams(texts[rows]):
                         grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
@@ -66,94 +72,96 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return summed(per_block(), ["lang", "gram"])
 
 
-def _count_floors(counts: DataFrame, min_coverage: float) -> dict[str, int]:
-    """For each language, the greatest count such that the n-grams at least as frequent hold `min_coverage` of it."""
+def _describe_languages(counts: DataFrame, min_coverage: float) -> DataFrame:
+    """Each language's `total` of n-grams, its `documents`, and the `floor` count that gives `min_coverage`."""
     # A language of N n-grams has fewer than sqrt(2 N) different counts, so these windows stay small.
-    masses = counts.groupBy("lang", "n").agg(F.sum("n").alias("mass"))
+    masses = counts.groupBy("lang", "n").agg(
+        F.expr(f"sum(n) FILTER (WHERE gram != {_DOCUMENTS}) AS mass"),
+        F.expr(f"sum(n) FILTER (WHERE gram = {_DOCUMENTS}) AS documents"),
+    )
     whole = Window.partitionBy("lang")
     covered = F.sum("mass").over(whole.orderBy(F.desc("n"))) / F.sum("mass").over(whole)
-    enough = masses.withColumn("covered", covered).filter(F.col("covered") >= min_coverage)
-    return dict(enough.groupBy("lang").agg(F.max("n")).collect())
+    described = masses.withColumn("floor", F.when(covered >= min_coverage, F.col("n"))).groupBy("lang")
+    facts = [F.sum("mass").alias("total"), F.max("documents").alias("documents"), F.max("floor").alias("floor")]
+    return described.agg(*facts).filter("total > 0")
 
 
-def _contents(counts: DataFrame, totals: dict[str, int], floors: list[float], min_ratio: float) -> DataFrame:
-    """Each `gram` that a `language` contains. Languages are numbered in the order of `totals`."""
-    number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
-    rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
+def _contents(counts: DataFrame, languages: DataFrame, min_ratio: float) -> DataFrame:
+    """Each `gram` that a `lang` contains."""
+    sure_rate = F.expr(f"n / total * pow(greatest(1 - {DOUBT} / sqrt(least(n, documents)), 0), 2)")
     return (
-        counts.filter(F.col("n") >= F.lit(floors)[number])
-        .select("gram", number.alias("language"), rate.alias("rate"))
-        .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
-        .filter(F.col("rate") >= min_ratio * F.col("top_rate"))
-        .select("language", "gram")
+        counts.filter(f"gram != {_DOCUMENTS}")
+        .join(languages, "lang")
+        .filter("n >= floor")
+        .withColumn("top_rate", F.max(sure_rate).over(Window.partitionBy("gram")))
+        .filter(F.col("n") / F.col("total") >= min_ratio * F.col("top_rate"))
+        .select("lang", "gram", "total")
     )
 
 
-def _filter_words(contents: DataFrame, slots: int) -> DataFrame:
-    """Every language's filter as its non-zero words of 64 slots."""
-    probes = F.array(*[F.shiftrightunsigned("gram", shift).bitwiseAND(slots - 1) for shift in PROBE_SHIFTS])
-    return (
-        contents.select("language", F.explode(probes).alias("slot"))
-        .groupBy("language", F.expr("int(slot DIV 64) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
-    )
+def _plane_sizes(grams: np.ndarray, max_bytes: int) -> np.ndarray:
+    """The slots of each plane, for languages of so many n-grams, fullest first. The largest shrink until all fit."""
+    bits = np.maximum(np.ceil(np.log2(SLOTS_PER_GRAM * grams[::8])), MIN_SLOT_BITS).astype(np.int64)
+    while (2**bits).sum() > max_bytes:
+        bits = np.minimum(bits, bits.max() - 1)
+    return 2**bits
+
+
+def _filter_words(contents: DataFrame, layout: DataFrame) -> DataFrame:
+    """All planes, one after the other, as their non-zero words of eight slots."""
+    slots = ", ".join(f"start + (shiftrightunsigned(gram, {shift}) & (slots - 1))" for shift in PROBE_SHIFTS)
+    placed = contents.join(layout, "lang").selectExpr("bit", f"explode(array({slots})) AS slot")
+    bits = F.expr("bit_or(shiftleft(1L, int(slot % 8 * 8 + bit))) AS bits")
+    return placed.groupBy(F.expr("slot DIV 8 AS word")).agg(bits)
 
 
 def fit(
-    docs: DataFrame,
-    slot_bits: int | None = None,
-    min_rate: float = 2e-6,
-    min_ratio: float = 0.2,
-    min_coverage: float = 0.99,
+    docs: DataFrame, max_bytes: int = MAX_MODEL_BYTES, min_ratio: float = 0.2, min_coverage: float = 0.99
 ) -> LanguageFilters:
     """Learn filters from all rows that have a `text` and a `lang`. Repeated rows each count.
 
-    A language takes the n-grams that each make up at least `min_rate` of its n-grams, and then ever rarer ones until
-    together they make up `min_coverage`: with a large alphabet, most of a text is rare n-grams. Of these it contains
-    those that make up at least `min_ratio` times as much as in any other language. Without that, quotations and
-    wrong labels would in time put every n-gram into every filter.
+    A language takes its most frequent n-grams until they make up `min_coverage` of its text. Of these it contains
+    those that make up at least `min_ratio` times as much as they surely do in any other language. Without that,
+    quotations and wrong labels would in time put every n-gram into every filter. A label of one or two documents is
+    sure of nothing, and so takes no n-gram from another.
 
-    The filters are sized for what they contain, unless `slot_bits` fixes them at `2 ** slot_bits` slots. More than
-    `MAX_LANGUAGES` labels are an error.
+    The model never exceeds `max_bytes`. Filters that have to shrink for that keep all their n-grams and give more
+    false positives. It is an error if there is not even room for 128 bytes per language.
     """
     labelled = docs.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text").dropna()
-    partial = labelled.mapInArrow(_count_ngrams, "lang STRING, gram BIGINT, n BIGINT")
+    partial = map_batches(labelled, _count_ngrams, "lang STRING, gram BIGINT, n BIGINT")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    by_size = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
-    totals = dict(by_size.take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-    if not totals:
-        return LanguageFilters([], np.zeros((0, 0), np.uint8), np.zeros(0))
-
-    covering = _count_floors(counts, min_coverage)
-    floors = [float(min(min_rate * total, covering[name])) for name, total in totals.items()]
-    contents = materialize(_contents(counts, totals, floors, min_ratio))
-    if slot_bits is None:
-        fullest = contents.groupBy("language").count().agg(F.max("count")).first()[0] or 1
-        slot_bits = max(MIN_SLOT_BITS, (SLOTS_PER_GRAM * fullest - 1).bit_length())
-    slots = 2**slot_bits
-    filters = np.zeros((len(totals), slots // 64), "<i8")
-    words = _filter_words(contents, slots).toArrow()
-    filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
-
-    masks = np.zeros((-(-len(totals) // 8), slots), np.uint8)
-    for language, bits in enumerate(filters):
-        masks[language // 8] |= np.unpackbits(bits.view(np.uint8), bitorder="little") << (language % 8)
-    fill = np.bitwise_count(filters.view(np.uint64)).sum(axis=1) / slots
-    return LanguageFilters(list(totals), masks, fill ** len(PROBE_SHIFTS))
-
-
-def _popcounts(texts: pa.Array, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    languages = materialize(_describe_languages(counts, min_coverage))
+    if not (n_labels := languages.count()):
+        return LanguageFilters([], np.zeros(0), [], np.zeros(0))
+    if -(-n_labels // 8) << MIN_SLOT_BITS > max_bytes:
+        raise ValueError(f"{max_bytes} bytes cannot hold filters for the {n_labels} values of the column lang.")
+
+    contents = materialize(_contents(counts, broadcast_if_few(languages, n_labels), min_ratio))
+    known = contents.groupBy("lang", "total").count().toArrow()
+    known = known.sort_by([("count", "descending"), ("lang", "ascending")])
+    sizes, (plane, bit) = _plane_sizes(known["count"].to_numpy(), max_bytes), np.divmod(np.arange(len(known)), 8)
+    layout = pa.table({"lang": known["lang"], "start": offsets_of(sizes)[plane], "slots": sizes[plane], "bit": bit})
+    words = _filter_words(contents, broadcast_if_few(docs.sparkSession.createDataFrame(layout), n_labels)).toArrow()
+    masks = np.zeros(sizes.sum() // 8, "<i8")
+    masks[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    planes = np.split(masks.view(np.uint8), offsets_of(sizes)[1:-1])
+    fill = np.array([np.count_nonzero(planes[number // 8] & (1 << number % 8)) for number in range(len(known))])
+    chance = (fill / sizes[plane]) ** len(PROBE_SHIFTS)
+    return LanguageFilters(known["lang"].to_pylist(), known["total"].to_numpy(), planes, chance)
+
+
+def _popcounts(texts: pa.Array, planes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many of its n-grams have each language's bit set, and how many it has."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-    hits, sizes = np.zeros((len(texts), len(masks), 8), np.int64), np.zeros(len(texts), np.int64)
+    hits, sizes = np.zeros((len(texts), len(planes), 8), np.int64), np.zeros(len(texts), np.int64)
     for hashes, row in _ngrams(texts):
-        slots = [((hashes >> shift) & (masks.shape[1] - 1)).view(np.int64) for shift in PROBE_SHIFTS]
+        probes, first_bin = [(hashes >> shift).view(np.int64) for shift in PROBE_SHIFTS], row * 256
         sizes += np.diff(np.searchsorted(row, np.arange(len(texts) + 1)))
-        for number, plane in enumerate(masks):
-            found_in = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            histogram = np.bincount(row * 256 + found_in, minlength=256 * len(texts))
+        for number, plane in enumerate(planes):
+            found_in = np.bitwise_and.reduce([plane.take(probe & (len(plane) - 1)) for probe in probes])
+            histogram = np.bincount(first_bin + found_in, minlength=256 * len(texts))
             hits[:, number] += histogram.reshape(-1, 256) @ bits_of_byte
     return hits.reshape(len(texts), -1), sizes
 
@@ -161,19 +169,22 @@ def _popcounts(texts: pa.Array, masks: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def identify(text: Column, model: LanguageFilters) -> Column:
     """A struct of the whole text's language, `lang_pred`, and `score`, the share of its n-grams in that language.
 
-    Ties go to the language with most training text. A text that is null or has no letter is `und` with score 0,
-    as is every text if the model has learned no language.
+    Ties go to the language with most training text, and one with far less has to lead by a small margin. A text that
+    is null or has no letter is `und` with score 0, as is every text if the model has learned no language.
     """
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    masks = SparkSession.active().sparkContext.broadcast(model.masks)
-    labels, chance = [*model.languages, UNDETERMINED], model.false_positive_rates
+    planes = SparkSession.active().sparkContext.broadcast(model.planes)
+    by_size = np.argsort(-model.totals, kind="stable")
+    labels, chance = [*(model.languages[i] for i in by_size), UNDETERMINED], model.false_positive_rates[by_size]
+    factors = np.floor(np.log10(model.totals.max() / model.totals[by_size]))
 
     def decide(texts: pa.Array) -> pa.Array:
-        hits, sizes = _popcounts(texts, masks.value)
-        observed = hits[:, : len(chance)] / np.maximum(sizes, 1)[:, None]
+        hits, sizes = _popcounts(texts, planes.value)
+        observed = hits[:, by_size] / np.maximum(sizes, 1)[:, None]
         shares = np.clip((observed - chance) / np.maximum(1 - chance, np.finfo(float).eps), 0, 1)
-        winner = np.where(sizes > 0, shares.argmax(axis=1), len(chance))
-        return structs(lang_pred=pa.array(labels).take(winner), score=shares.max(axis=1))
+        winner = ((shares - HANDICAP_SHARE * factors) * sizes[:, None] - HANDICAP_GRAMS * factors).argmax(axis=1)
+        names = pa.array(labels).take(np.where(sizes > 0, winner, len(chance)))
+        return structs(lang_pred=names, score=shares[np.arange(len(texts)), winner])
 
     return blockwise(decide, F.make_valid_utf8(text), "lang_pred STRING, score DOUBLE")

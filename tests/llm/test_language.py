@@ -1,6 +1,11 @@
 """Language identification."""
 
+import itertools
+import math
 import random
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +35,60 @@ def test_held_out_accuracy(spark, medium_dir):
     assert (held_out.lang == held_out.lang_pred).mean() > 0.95
 
 
+def ngrams(text):
+    line = " ".join(["", *re.findall(r"[^\W\d_]+", (text or "").lower()), ""])
+    return [line[start : start + order] for order in (3, 4) for start in range(len(line) - order + 1)]
+
+
+def plain_sets(rows):
+    """The n-grams that each language contains, from rows of text and language."""
+    counts, n_docs = defaultdict(Counter), Counter(name for _, name in rows)
+    for text, name in rows:
+        counts[name].update(ngrams(text))
+    rates, sure = defaultdict(dict), Counter()
+    for name, own in counts.items():
+        total, falling = own.total(), sorted(own.values(), reverse=True)
+        floor = next(n for n, covered in zip(falling, itertools.accumulate(falling)) if covered >= 0.99 * total)
+        for gram, n in own.items():
+            if n >= floor:
+                rates[name][gram] = n / total
+                sure[gram] = max(sure[gram], n / total * max(1 - 1.5 / math.sqrt(min(n, n_docs[name])), 0) ** 2)
+    return {name: {gram for gram, rate in own.items() if rate >= 0.2 * sure[gram]} for name, own in rates.items()}
+
+
+def test_the_filters_agree_with_plain_sets_learned_without_the_held_out_labels(spark, small_dir, tmp_path):
+    docs = queries.read(spark, small_dir, "documents")
+    rows = {row.doc_id: row for row in docs.collect()}
+    held_out = [doc_id for doc_id in rows if zlib.crc32(b"%d" % doc_id) % 4 == 2]
+    contents = plain_sets([(row.text, row.lang) for doc_id, row in rows.items() if doc_id not in held_out])
+    relabelled = docs.withColumn("lang", F.when(F.col("doc_id").isin(held_out), "wrong").otherwise(F.col("lang")))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.language_id(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in found if row.held_out) == sorted(held_out) and len(found) == len(rows)
+    for row in found:
+        grams = ngrams(rows[row.doc_id].text) or [None]
+        shares = {name: sum(gram in own for gram in grams) / len(grams) for name, own in contents.items()} | {"und": 0}
+        assert [row.score, shares[row.lang_pred]] == [pytest.approx(max(shares.values()), abs=0.01)] * 2
+
+
+@pytest.mark.parametrize("n_labels", [100, 1000])
+def test_labels_of_one_document_do_not_crowd_out_a_language(spark, large_dir, n_labels):
+    docs = queries.read(spark, large_dir, "documents")
+    english = [row.doc_id for row in docs.filter("lang = 'en'").select("doc_id").collect()]
+    is_rare = F.expr(f"doc_id IN {tuple(random.Random(32).sample(english, n_labels))}")
+    docs = docs.withColumn("lang", F.when(is_rare, F.col("doc_id").cast("string")).otherwise(F.col("lang")))
+    model = language.fit(docs, max_bytes=2**24)
+    assert len(model.languages) > 0.95 * n_labels and sum(map(len, model.planes)) <= 2**24
+    right = language.identify(F.col("text"), model)["lang_pred"] == "en"
+    assert docs.filter("lang = 'en' AND doc_id % 5 = 0").agg(F.avg(right.cast("int"))).first()[0] > 0.99
+
+
+def test_a_model_that_cannot_fit_its_room_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot hold"):
+        language.fit(labelled(spark), max_bytes=100)
+
+
 def test_new_odd_and_unknown_texts(spark):
     rng, model = random.Random(3), language.fit(labelled(spark))
     fresh = verdicts(spark, model, [prose(rng, 8, name).upper() for name in SYLLABLES])
@@ -37,7 +96,7 @@ def test_new_odd_and_unknown_texts(spark):
 
     odd = verdicts(spark, model, [text for _, text in odd_rows()])
     assert odd[:4] == [("und", 0.0)] * 4
-    assert odd[7] == (model.languages[0], 0.0) and odd[8][0] == "aa"
+    assert odd[7] == (model.languages[model.totals.argmax()], 0.0) and odd[8][0] == "aa"
 
 
 def test_the_whole_text_decides(spark):
@@ -48,7 +107,7 @@ def test_the_whole_text_decides(spark):
 
 
 def test_false_positives_are_corrected_for(spark):
-    model = language.fit(labelled(spark), slot_bits=10)
+    model = language.fit(labelled(spark), max_bytes=2**10)
     foreign = "".join(random.Random(5).choices("αβγδεζηθικλμνξοπρστυφχψω", k=50_000))
     assert model.false_positive_rates.min() > 0.2
     assert verdicts(spark, model, [foreign])[0][1] < 0.05

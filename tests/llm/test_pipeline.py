@@ -67,3 +67,14 @@ def test_each_stage_takes_rows_of_nulls(spark, small_dir, number, rows_out):
 def test_the_language_stage_keeps_good_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert corpus_pipeline.keep_known_languages(spark, docs, small_dir).count() >= 0.99 * docs.count()
+
+
+def test_a_corpus_without_labels_is_not_thrown_away(spark):
+    docs = documents(spark, [(1, "kalo mira", None), (2, "12 345", None), (3, None, None)], "lang STRING")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents])
+def test_of_rows_equal_in_id_and_text_the_greatest_stays(spark, stage):
+    docs = documents(spark, [(1, "kalo mira", "aa", source, 9) for source in "bca"], FIELDS)
+    assert [row.source for row in stage(spark, docs, "").collect()] == ["c"]
