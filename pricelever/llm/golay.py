@@ -4,22 +4,26 @@ The code is perfect: every 23-bit word lies within three bits of exactly one of
 *nearby* codewords are those to which it or one of its one-bit neighbours decodes; there are one or six. Words
 that differ in at most one bit therefore share a nearby codeword.
 
-A fingerprint is cut into two segments of 23 bits and a tail of 18. However three errors fall on them, one of
+A fingerprint is cut into a segment of 23 bits and five blocks of 8 or 9. However three errors fall on them, one of
 these holds, and each is a kind of key:
 
-- a segment is intact;
-- the tail is intact and the second segment has at most one error;
-- two thirds of the tail are intact and the first segment has at most one error.
+- the segment is intact, and so are two blocks;
+- the segment has one error, and three blocks are intact;
+- the segment has more errors, and four blocks are intact.
+
+Every key holds 32 bits or more, so about four in a billion pairs of unrelated fingerprints share one.
 """
 
 import itertools
 
 import numpy as np
 
-from pricelever.llm.arrays import offsets_of, ranges
+from pricelever.llm.arrays import mix, offsets_of, ranges
 
 MAX_DISTANCE = 3
-SEGMENT_BITS, INDEX_BITS, CHECK_BITS, TAIL_BITS = 23, 12, 11, 18
+SEGMENT_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
+BLOCK_MASKS = [2**high - 2**low for low, high in itertools.pairwise((SEGMENT_BITS, 32, 40, 48, 56, 64))]
+MOST_KEYS = 75
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 
@@ -50,20 +54,13 @@ def nearby_codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bucket_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The position of a fingerprint and a key, for the 6 to 26 keys of each of the signed 64-bit `fingerprints`."""
-    first = fingerprints % 2**SEGMENT_BITS
-    second = (fingerprints >> SEGMENT_BITS) % 2**SEGMENT_BITS
-    tail = (fingerprints >> (2 * SEGMENT_BITS)) % 2**TAIL_BITS
-    every = np.arange(len(fingerprints))
-    tables = [(every, first), (every, second)]
-
-    rows, index = nearby_codewords(second)
-    tables.append((rows, (index << TAIL_BITS) | tail[rows]))
-
-    rows, index = nearby_codewords(first)
-    third = TAIL_BITS // 3
-    for shift in range(0, TAIL_BITS, third):
-        tables.append((rows, (index << TAIL_BITS) | (tail[rows] & ~((2**third - 1) << shift))))
-
-    numbered = [keys * len(tables) + number for number, (_, keys) in enumerate(tables)]
-    return np.concatenate([rows for rows, _ in tables]), np.concatenate(numbered)
+    """The position of a fingerprint and a hashed key, for the 25 or 75 keys of each signed 64-bit fingerprint."""
+    segments, every = fingerprints % 2**SEGMENT_BITS, np.arange(len(fingerprints))
+    by_intact_blocks = {2: (every, segments), 3: nearby_codewords(segments), 4: (every, np.zeros_like(segments))}
+    tables = [
+        (rows, (fingerprints.view(np.uint64)[rows] & sum(masks)) | indices.view(np.uint64))
+        for count, (rows, indices) in by_intact_blocks.items()
+        for masks in itertools.combinations(BLOCK_MASKS, count)
+    ]
+    hashed = [mix(mix(keys) + number) for number, (_, keys) in enumerate(tables)]
+    return np.concatenate([rows for rows, _ in tables]), np.concatenate(hashed)

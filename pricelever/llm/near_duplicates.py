@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.llm import golay
-from pricelever.llm.arrays import lists, majority_bits, offsets_of
-from pricelever.llm.buckets import close_pairs, map_groups, with_tiles
+from pricelever.llm.arrays import majority_bits, offsets_of
+from pricelever.llm.buckets import map_groups, pairs_within, with_tiles
+from pricelever.llm.collisions import shared_keys
 from pricelever.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from pricelever.llm.frames import ascii_words, broadcast_if_few, one_per_id, shingles, text_or_empty
+from pricelever.llm.frames import ascii_words, broadcast_if_few, map_batches, one_per_id, shingles, text_or_empty
 from pricelever.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,7 +35,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
     hashes = F.transform(shingles(ascii_words(text_or_empty(), WORD), shingle_words), lambda one: F.xxhash64(one))
     hashed = docs.select(F.col("doc_id").cast("bigint"), hashes.alias("hashes"))
-    return hashed.mapInArrow(_vote, "doc_id BIGINT, fingerprint BIGINT")
+    return map_batches(hashed, _vote, "doc_id BIGINT, fingerprint BIGINT")
+
+
+def _golay_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, keys = golay.bucket_keys(batch["node"].to_numpy())
+        yield pa.record_batch({"key": keys, "node": batch["node"].take(rows)})
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -42,17 +49,19 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, slice_rows: int =
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {golay.MAX_DISTANCE}.")
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def golay_keys(nodes: pa.Array) -> pa.Array:
-        rows, keys = golay.bucket_keys(nodes.to_numpy())
-        return lists(keys[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
-
     def verify(tiles: pa.RecordBatch) -> pa.RecordBatch:
         nodes = tiles["node"].to_numpy()
-        return spanning_links(*nodes[close_pairs(tiles["tile"].to_numpy(), [nodes.view(np.uint64)], max_distance)])
+        bits = nodes.view(np.uint64)
+        pairs = pairs_within(tiles["tile"].to_numpy(), lambda a, b: np.bitwise_count(bits[a] ^ bits[b]) <= max_distance)
+        return spanning_links(*nodes[pairs])
+
+    def as_rows(members: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({name: members[name].copy() for name in ("node", "bucket")})
 
-    members = distinct.select("node", F.explode(golay_keys("node")).alias("bucket"))
-    return map_groups(with_tiles(members, slice_rows).drop("bucket"), "tile", verify, LINK_SCHEMA, KEYS_AT_ONCE)
+    nodes, fields, n_keys = distinct.select("node"), np.dtype([("node", "i8")]), distinct.count() * golay.MOST_KEYS
+    members = materialize(shared_keys(nodes, _golay_keys, fields, ["node"], n_keys, as_rows, "node LONG, bucket LONG"))
+    tiles = with_tiles(members, slice_rows).select("tile", "node")
+    return map_groups(tiles, "tile", verify, LINK_SCHEMA, KEYS_AT_ONCE)
 
 
 def group_near_duplicates(
@@ -62,7 +71,8 @@ def group_near_duplicates(
 
     Equal fingerprints are merged before the search, so a group of copies counts once however large it is. Every
     input row gives one row, also a repeated one. A row with a null id joins its group but cannot name it; a group
-    of only such rows has a null `component_id`. Texts without words form one group. Other columns are ignored.
+    of only such rows has a null `component_id`. Texts without words form one group, and long ones are hashed whole.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     prints = materialize(fingerprints(docs, shingle_words).withColumnRenamed("fingerprint", "node"))
     distinct = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
@@ -83,7 +93,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that share an id count as one document, that with the greatest text. Rows with a null id are kept.
+    Rows that share an id count as one document: that with the greatest text, and of those the greatest when written
+    as JSON. Rows with a null id are kept.
     """
     identified = one_per_id(docs)
     groups = group_near_duplicates(identified, shingle_words, max_distance)

@@ -37,6 +37,12 @@ def test_every_pattern_of_up_to_three_errors_shares_a_key():
         assert len(np.unique(rows[np.isin(keys, keys[rows == 0])])) == len(errors)
 
 
+def test_unrelated_fingerprints_hardly_ever_share_a_key():
+    _, keys = golay.bucket_keys(np.random.default_rng(31).integers(-(2**63), 2**63, size=100_000))
+    keys.sort()
+    assert np.count_nonzero(keys[1:] == keys[:-1]) < 60
+
+
 def test_a_word_has_one_or_six_nearby_codewords():
     rows, indices = golay.nearby_codewords(np.arange(0, 2**23, 101))
     assert set(np.bincount(rows)) == {1, 6} and len(set(indices)) == 4096
