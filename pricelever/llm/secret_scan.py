@@ -19,6 +19,7 @@ from pricelever.sources import files
 from pricelever.workspace import materialize, new_folder
 
 LEDGER_SCHEMA = "blob BINARY, rule_version STRING, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,35 @@ def _matches(rule: Rule) -> Column:
     return bind(F.regexp_extract_all("text", pattern, 0), measure)
 
 
+def _sift(blobs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `blob` is among the materialised `wanted` ones, and a few others, chosen where they lie.
+
+    The addresses are broadcast as a bitmap of at most `SIEVE_WORDS` words. Tens of millions of them fill it up, and
+    then it lets more and more other rows through.
+    """
+    slot = f"pmod(xxhash64(blob), {64 * SIEVE_WORDS})"
+    word, bit = F.expr(f"{slot} DIV 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    # A generator keeps Spark from computing the address anew for each of its uses.
+    keyed = blobs.withColumn("blob", F.explode(F.array("blob"))).withColumn("word", word)
+    return keyed.join(F.broadcast(sieve), "word").filter(F.col("bits").bitwiseAND(bit) != 0).select(*blobs.columns)
+
+
+def _unseen(blobs: DataFrame, ledger: DataFrame, n_rules: int) -> DataFrame:
+    """One `text` for each `blob` that a rule has yet to scan, with the rule versions that it has `seen`.
+
+    The ledger is consulted by addresses alone, and the texts of known blobs are dropped where they are read.
+    """
+    if ledger.isEmpty():
+        return blobs.dropDuplicates(["blob"]).withColumn("seen", F.lit(None).cast("array<string>"))
+    seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    addresses = blobs.select("blob").distinct().join(seen, "blob", "left")
+    wanted = materialize(addresses.filter(f"seen IS NULL OR size(seen) < {n_rules}"))
+    return _sift(blobs, wanted).dropDuplicates(["blob"]).join(wanted, "blob")
+
+
 def _scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ledger's rows for the pairs of `blobs` (`blob`, `text`) and `rules` that it does not have yet."""
-    seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
     scans = [
         F.when(
             F.col("seen").isNull() | ~F.array_contains("seen", rule.version),
@@ -91,8 +118,7 @@ def _scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) ->
     ]
     so_far = Window.partitionBy("blob", "rule_version").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blobs.dropDuplicates(["blob"])
-        .join(seen, "blob", "left")
+        _unseen(blobs, ledger, len(rules))
         .select("blob", F.inline(F.array_compact(F.array(*scans))))
         .selectExpr("blob", "rule_version", "posexplode_outer(matches) AS (ordinal, found)")
         .withColumn("end", F.expr("sum(found.gap + found.length)").over(so_far))
@@ -115,7 +141,8 @@ def scan(versions: DataFrame, ledger_dir: str | None = None, rules: Sequence[Rul
 
     The other columns, such as a path and a revision, only identify the row and may be null or repeated; one that
     is called `findings` is replaced. A finding has a `kind`, and the `start` and exclusive `end` of the whole match
-    in code points from 0. A null text is empty. Without `ledger_dir`, a new ledger is begun in the work folder.
+    in code points from 0. A null text is empty, a long one is scanned whole, and an empty table gives an empty one.
+    Without `ledger_dir`, a new ledger is begun in the work folder.
     """
     if not rules:
         raise ValueError("At least one rule is needed.")

@@ -54,6 +54,22 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path):
     assert run(history, stricter) == ([["assign"], [], ["assign"], ["assign"], []], 3 * 4)
 
 
+def bytes_shuffled(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_rerun_shuffles_only_the_new_texts(spark, tmp_path):
+    rng, volumes = random.Random(33), []
+    rows = [(i, "".join(rng.choices("ghijklmnopqrstuvwxyz", k=20_000))) for i in range(101)]
+    for count in (100, 100, 101):
+        before = bytes_shuffled(spark)
+        assert len(scan(documents(spark, rows[:count]), str(tmp_path)).collect()) == count
+        volumes.append(bytes_shuffled(spark) - before)
+    assert max(volumes[1:]) < volumes[0] / 10
+
+
 def test_an_interrupted_run_is_not_trusted(spark, tmp_path):
     unfinished = tmp_path / "interrupted"
     unfinished.mkdir()
