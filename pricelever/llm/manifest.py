@@ -138,3 +138,22 @@ def build_manifest(
         sections.selectExpr("section[0] AS section", "width AS n_rows", "hash AS subroot"),
         proofs.selectExpr("doc_id", "hash AS leaf", "top AS subroot", "root", "note", "proof"),
     )
+
+
+def audit(docs: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
+    """Hold a copy of a dataset against stored `proofs`, trusting only the `root`, and give each `doc_id` a `status`.
+
+    It is 'intact', 'missing' from the copy, 'unlisted' in the manifest, or 'altered' if rows with that id are both.
+    A proof that does not lead to the root lists nothing. Repeated rows must be there equally often, and a null id is
+    an id like any other. Two empty tables give an empty one.
+    """
+    found = docs.select("doc_id", leaf_hash([F.col(name) for name in fields]).alias("leaf"), F.lit(1).alias("weight"))
+    listed = proofs.filter(fold(F.col("leaf"), F.col("proof")) == root).selectExpr("doc_id", "leaf", "-1")
+    balances = found.union(listed).groupBy("doc_id", "leaf").agg(F.sum("weight").alias("surplus"))
+    status = """CASE
+        WHEN min(surplus) < 0 AND max(surplus) > 0 THEN 'altered'
+        WHEN min(surplus) < 0 THEN 'missing'
+        WHEN max(surplus) > 0 THEN 'unlisted'
+        ELSE 'intact'
+    END"""
+    return balances.groupBy("doc_id").agg(F.expr(status).alias("status"))

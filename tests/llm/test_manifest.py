@@ -89,3 +89,16 @@ def test_only_altered_documents_of_the_table_fail(spark, medium_dir):
     picked = [row for row in rows if zlib.crc32(str(row.doc_id).encode()) % 3 == 0]
     altered = {row.doc_id for row in picked if row.text.encode().lower() != row.text.encode()}
     assert altered and {row.doc_id for row in found if not row.verified} == altered
+
+
+def test_a_copy_is_audited_against_stored_proofs(spark, tmp_path):
+    fields, rows = ["doc_id", "text"], [(None, None), (1, "ka"), (1, "ka"), (2, "lo"), (3, "mi"), (4, "ra"), (5, "")]
+    built = manifest.build_manifest(documents(spark, rows), fields, section="label")
+    # The proof of document 4 is forged for the test, to match its altered text.
+    forged = F.when(F.col("doc_id") == 4, manifest.leaf_hash([F.lit(4), F.lit("RA")])).otherwise(F.col("leaf"))
+    built.proofs.withColumn("leaf", forged).write.parquet(f"{tmp_path}/proofs")
+
+    copy = documents(spark, [(None, None), (1, "ka"), (2, "lo"), (4, "RA"), (5, None), (6, "tu")])
+    found = manifest.audit(copy, spark.read.parquet(f"{tmp_path}/proofs"), built.root, fields)
+    statuses = ["intact", "missing", "intact", "missing", "unlisted", "altered", "unlisted"]
+    assert dict(found.collect()) == dict(zip([None, *range(1, 7)], statuses, strict=True))
