@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -89,6 +90,20 @@ def test_nothing_to_learn_from(spark):
     assert (row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == (0, 0, 0, pytest.approx(8))
 
 
+def test_the_whole_table_is_counted_without_its_held_out_fifth(spark, small_dir):
+    texts = {row.doc_id: tokens(row.text) for row in queries.read(spark, small_dir, "documents").collect()}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 1 for doc_id in texts}
+    counts = Counter(token for doc_id, own in texts.items() if not held_out[doc_id] for token in own)
+    total = counts.total()
+
+    def expected(doc_id, own):
+        base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
+        return doc_id, held_out[doc_id], len(own), sum(token in counts for token in own), total, pytest.approx(base)
+
+    found = sorted(row[:6] for row in queries.text_likelihood(spark, small_dir).collect())
+    assert found == [expected(*item) for item in sorted(texts.items())]
+
+
 def test_held_out_prose_is_compressed_well(spark, medium_dir):
     scores = queries.text_likelihood(spark, medium_dir).filter("held_out")
     labelled = scores.join(queries.read(spark, medium_dir, "labels"), "doc_id")

@@ -1,6 +1,8 @@
 """The rule ensemble and the statistics under it."""
 
+import math
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -69,6 +71,24 @@ def test_held_out_accuracy(spark, large_dir):
     assert errors < 0.4 * errors_of_constant
 
 
+def test_scores_are_the_plain_rules_learned_without_the_held_out_labels(spark, medium_dir, tmp_path):
+    docs, marks = (queries.read(spark, medium_dir, name) for name in ("documents", "labels"))
+    statistics = dict(docs.select("doc_id", text_statistics(F.col("text"))).collect())
+    held_out = tuple(doc_id for doc_id in statistics if zlib.crc32(b"%d" % doc_id) % 5 == 0)
+    model = quality.fit(docs, marks.filter(f"doc_id NOT IN {held_out}"))
+    flipped = marks.withColumn("quality", F.expr(f"if(doc_id IN {held_out}, 1 - quality, quality)"))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def expected(doc_id, own):
+        holds = {rule: all((own[name] > limit) == above for name, above, limit in rule) for rule in model.weights}
+        score = 1 / (1 + math.exp(-model.intercept - sum(model.weights[rule] for rule in holds if holds[rule])))
+        return doc_id, doc_id in held_out, pytest.approx(score), int(score >= 0.3)
+
+    found = sorted(map(tuple, queries.quality_scores(spark, str(tmp_path)).collect()))
+    assert model.weights and found == [expected(*item) for item in sorted(statistics.items())]
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(15)
     # The odd-numbered texts are junk that is made up for the test.
