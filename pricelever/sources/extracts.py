@@ -41,7 +41,9 @@ DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # The name endings by which Spark unpacks a file, with their formats.
-_COMPRESSIONS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy", "zst": "zstd"}
+_COMPRESSIONS = {"gz": "gzip", "bz2": "bzip2", "zst": "zstd"} | {
+    name: name for name in ("gzip", "zstd", "deflate", "lz4", "snappy")
+}
 _COMPRESSED = rf"\.({'|'.join(_COMPRESSIONS)})$"
 # A bzip2 stream begins with these letters, and ends with this 48-bit mark, a 32-bit checksum and some padding.
 _BZIP2_START, _BZIP2_END = "BZh", 0x177245385090

@@ -6,8 +6,10 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from pricelever import Columns
@@ -184,6 +186,13 @@ def test_a_bzip2_file_is_read_by_several_tasks(spark, with_options, tmp_path):
     assert {len(row.product) for row in rows} == {33} and len({row.task for row in rows}) > 3
 
 
+def test_other_endings_that_spark_unpacks(spark, tmp_path):
+    content, formats = HEADER + b"lens,1,2", {"gzip": "gzip", "zst": "zstd", "zstd": "zstd"}
+    contents = {f"a.csv.{ending}": pa.compress(content, name, asbytes=True) for ending, name in formats.items()}
+    records = extracts.read_extracts(spark, fill(tmp_path, contents | {"a.csv.deflate": zlib.compress(content)}))
+    assert_same_rows(extracts.accepted(records).drop("file"), [("lens", None, "1", "2")] * 4)
+
+
 def test_an_archive_is_stored_by_month_with_its_refusals(spark, tmp_path):
     contents = {
         "2024-01/a.csv": HEADER + b"lens,1,2\nlens,1,2\nlens,1,2,3",
