@@ -31,6 +31,7 @@ class Sample(NamedTuple):
     pieces: np.ndarray
     piece_offsets: np.ndarray
     log_probability: np.ndarray
+    priority: np.ndarray
 
 
 def _uniform(counters: np.ndarray) -> np.ndarray:
@@ -41,14 +42,20 @@ def _gumbel(counters: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(_uniform(counters)))
 
 
-def _substream(seeds: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+def substream(seeds: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """Seeds that are independent of the given ones and of those for any other number."""
     return mix((seeds + number).view(np.uint64) + GOLDEN).view(np.int64)
 
 
 class GumbelSearch:
-    """The agenda of a block of texts. `offsets` are their byte offsets, and each has one of the 64-bit `seeds`."""
+    """The agenda of a block of texts. `offsets` are their byte offsets, and each has one of the 64-bit `seeds`.
 
-    def __init__(self, lattice: Lattice, offsets: np.ndarray, seeds: np.ndarray, samples: int):
+    A search that goes on from a prefix is given its best `priority`, less the prefix's log probability.
+    """
+
+    def __init__(
+        self, lattice: Lattice, offsets: np.ndarray, seeds: np.ndarray, samples: int, priority: float | None = None
+    ):
         self.lattice, self.offsets, self.seeds, self.samples = lattice, offsets, seeds, samples
         self.unit_texts = owners(np.searchsorted(lattice.unit_starts, offsets))
         self.ticks = np.rint(lattice.log_chance * TICKS_PER_NAT).astype(np.int64)
@@ -60,7 +67,7 @@ class GumbelSearch:
         self.paths = np.full((samples, offsets[-1]), NO_EDGE, np.int32)
         self.agenda = np.zeros(len(seeds), PREFIX)
         self.agenda["text"] = np.arange(len(seeds))
-        self.agenda["priority"] = _gumbel(_substream(seeds, -1))
+        self.agenda["priority"] = _gumbel(substream(seeds, -1)) if priority is None else priority
 
     def run(self) -> tuple[list[Sample], np.ndarray]:
         """The samples in the order drawn, and each text's best priority left over; minus infinity if none is."""
@@ -73,7 +80,8 @@ class GumbelSearch:
             spent = offsets_of(self.ticks.take(edges))
             bounds = np.append(np.searchsorted(steps, self.offsets[popped["text"]]), len(steps))
             log_probability = np.diff(spent[bounds]) / TICKS_PER_NAT
-            found.append(Sample(popped["text"].copy(), self.lattice.piece.take(edges), bounds, log_probability))
+            pieces = self.lattice.piece.take(edges)
+            found.append(Sample(popped["text"].copy(), pieces, bounds, log_probability, popped["priority"]))
 
             is_fork = self.has_rivals.take(edges)
             is_fork[ranges(bounds[:-1], np.searchsorted(steps, resume) - bounds[:-1])] = False
@@ -100,7 +108,7 @@ class GumbelSearch:
     def _complete(self, popped: np.ndarray, number: int) -> np.ndarray:
         """Write the popped prefixes and their best completions as sample `number`; return where the prefixes end."""
         lattice, path, texts = self.lattice, self.paths[number], popped["text"]
-        streams = _substream(self.seeds, 2 * number) - self.offsets[:-1]
+        streams = substream(self.seeds, 2 * number) - self.offsets[:-1]
         resume = self.offsets[texts]
         if number:
             sizes = popped["position"] - resume
@@ -149,7 +157,7 @@ class GumbelSearch:
         fork = np.repeat(np.arange(len(taken)), counts)
         edges = ranges(first, counts)
         edges += edges >= taken[fork]
-        streams = _substream(_substream(self.seeds, 2 * number + 1)[texts], positions - self.offsets[texts])
+        streams = substream(substream(self.seeds, 2 * number + 1)[texts], positions - self.offsets[texts])
         perturbed = log_prefix[fork] + lattice.log_chance[edges] + _gumbel(streams[fork] + lattice.piece[edges])
 
         by_text = run_offsets(texts[fork])

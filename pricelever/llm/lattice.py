@@ -15,6 +15,8 @@ from pricelever.llm.pieces import NO_PIECE, Vocabulary
 
 # Never part of UTF-8, so no piece can run past it.
 _STOP_BYTE = 0xFF
+# A longer run of bytes that pieces could join, such as a ruled line, is divided at about every so many.
+MAX_UNIT_BYTES = 1024
 
 
 class Lattice(NamedTuple):
@@ -34,11 +36,20 @@ class Lattice(NamedTuple):
     log_chance: np.ndarray
 
 
-def _unit_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def unit_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The offsets of the units of texts."""
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.joinable.take((data[:-1].astype(np.uint16) << 8) | data[1:])
     is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut)
+    if not len(long := np.flatnonzero(np.diff(cuts) > MAX_UNIT_BYTES)):
+        return cuts
+    counts = (cuts[long + 1] - cuts[long] - 1) // MAX_UNIT_BYTES
+    extra = np.repeat(cuts[long], counts) + MAX_UNIT_BYTES * ranges(1, counts)
+    # Up to three steps lead back to the start of a character.
+    for _ in range(3):
+        extra -= data[extra] >> 6 == 0b10
+    return np.union1d(cuts, extra)
 
 
 def _match(data: np.ndarray, places: np.ndarray, n_ends: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +98,10 @@ def _condition(
 
 def build_lattice(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary, alpha: float) -> Lattice:
     """The lattice in which a segmentation's probability goes with its pieces' weights to the power `alpha`."""
-    cuts = _unit_offsets(data, offsets, vocabulary)
+    cuts = unit_offsets(data, offsets, vocabulary)
     units = binaries(data, cuts).dictionary_encode()
-    unit_bytes, unit_offsets = flat_bytes(units.dictionary)
-    sizes = np.diff(unit_offsets)
+    unit_bytes, unit_bounds = flat_bytes(units.dictionary)
+    sizes = np.diff(unit_bounds)
     longest_first = np.argsort(-sizes, kind="stable")
     rank = np.empty_like(longest_first)
     rank[longest_first] = np.arange(len(sizes))
@@ -98,8 +109,8 @@ def build_lattice(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary,
     level_sizes = np.cumsum(np.bincount(sizes, minlength=1)[::-1])[::-1]
     levels = offsets_of(level_sizes)
     bytes_left, node_rank = owners(levels), ranges(0, level_sizes)
-    stopped = np.insert(unit_bytes, unit_offsets[1:], _STOP_BYTE)
-    stops = (unit_offsets[1:] + np.arange(len(sizes)))[longest_first]
+    stopped = np.insert(unit_bytes, unit_bounds[1:], _STOP_BYTE)
+    stops = (unit_bounds[1:] + np.arange(len(sizes)))[longest_first]
     piece, edge_offsets = _match(stopped, stops.take(node_rank) - bytes_left, len(sizes), vocabulary)
 
     source = owners(edge_offsets)

@@ -1,6 +1,9 @@
 """Encode texts as distinct, randomly sampled SentencePiece segmentations, and decode ids back to text."""
 
+import itertools
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,30 +12,88 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.llm.arrays import binaries, blocks, flat_bytes, lists, offsets_of
-from pricelever.llm.frames import text_or_empty
-from pricelever.llm.gumbel_search import GumbelSearch, log_inclusion
-from pricelever.llm.lattice import build_lattice
+from pricelever.llm.frames import map_batches, text_or_empty
+from pricelever.llm.gumbel_search import NOISE_SPAN, GumbelSearch, Sample, log_inclusion, substream
+from pricelever.llm.lattice import MAX_UNIT_BYTES, build_lattice, unit_offsets
 from pricelever.llm.pieces import Vocabulary
 
 SAMPLE_SCHEMA = """doc_id BIGINT, sample INT, ids ARRAY<INT>, n_pieces BIGINT, log_probability DOUBLE,
     log_inclusion DOUBLE, round_trip BOOLEAN"""
 # The larger a block, the more of its words share their part of the lattice.
 LATTICE_BLOCK_BYTES = 2**19
+# A longer text is searched a stretch of this size at a time.
+STRETCH_BYTES = 2**18
+
+
+class _Prefix(NamedTuple):
+    priority: float | None
+    log_probability: float
+    stretches: tuple[np.ndarray, ...]
 
 
 def _decoded(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
-    data, offsets = flat_bytes(surfaces.take(ids.flatten()))
-    joined = binaries(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+    _, ends, data = surfaces.take(ids.flatten()).buffers()
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    joined = binaries(data or b"", np.frombuffer(ends, np.int32)[offsets])
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
 
 
+def _stretches(data: np.ndarray, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """A text in parts that hold whole units."""
+    while len(data) > STRETCH_BYTES:
+        window = data[: STRETCH_BYTES + MAX_UNIT_BYTES + 4]
+        cuts = unit_offsets(window, np.array([0, len(window)]), vocabulary)
+        stretch, data = np.split(data, [cuts[np.searchsorted(cuts, STRETCH_BYTES)]])
+        yield stretch
+    yield data
+
+
+def _search_in_stretches(
+    data: np.ndarray, seeds: np.ndarray, vocabulary: Vocabulary, samples: int, alpha: float
+) -> tuple[list[Sample], np.ndarray]:
+    """What `GumbelSearch.run` gives, by the same law, for one text of any length.
+
+    Every path passes the cut after a stretch, so the best paths all go on from the best prefixes up to that cut.
+    """
+    prefixes, threshold = [_Prefix(None, 0.0, ())], -np.inf
+    for stretch in _stretches(data, vocabulary):
+        offsets, longer = np.array([0, len(stretch)]), []
+        lattice = build_lattice(stretch, offsets, vocabulary, alpha)
+        for priority, spent, pieces in prefixes:
+            seeds = substream(seeds, -2)
+            # Unless noise can lift a second way on above the threshold, the prefix's best completion is all it has.
+            ways = samples if spent + NOISE_SPAN > threshold else 1
+            best = None if priority is None else priority - spent
+            found, [left_over] = GumbelSearch(lattice, offsets, seeds, ways, best).run()
+            threshold = max(threshold, spent + left_over)
+            for one in (one for one in found if len(one.texts)):
+                longer.append(_Prefix(spent + one.priority[0], spent + one.log_probability[0], (*pieces, one.pieces)))
+        longer.sort(key=attrgetter("priority"), reverse=True)
+        prefixes, threshold = longer[:samples], max([threshold, *(prefix.priority for prefix in longer[samples:])])
+
+    def as_sample(prefix: _Prefix) -> Sample:
+        pieces, scores = np.concatenate(prefix.stretches), np.array([[prefix.log_probability], [prefix.priority]])
+        return Sample(np.zeros(1, np.int64), pieces, np.array([0, len(pieces)]), *scores)
+
+    return list(map(as_sample, prefixes)), np.array([threshold])
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Blocks of ordinary texts, and each long text by itself."""
+    is_long = pc.binary_length(batch["text"]).to_numpy() >= STRETCH_BYTES
+    ordinary = batch.filter(~is_long)
+    yield from (ordinary[rows] for rows in blocks(ordinary["text"], LATTICE_BLOCK_BYTES))
+    yield from (batch.slice(row, 1) for row in np.flatnonzero(is_long))
+
+
 def _encode(block: pa.RecordBatch, vocabulary: Vocabulary, samples: int, alpha: float) -> Iterator[pa.RecordBatch]:
-    texts = block["text"].cast(pa.binary())
+    texts, seeds = block["text"].cast(pa.binary()), block["seed"].to_numpy()
     # As in SentencePiece, a text begins with a space, so that its first word is spelled like any other.
-    spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
-    data, offsets = flat_bytes(spaced)
-    lattice = build_lattice(data, offsets, vocabulary, alpha)
-    found, threshold = GumbelSearch(lattice, offsets, block["seed"].to_numpy(), samples).run()
+    data, offsets = flat_bytes(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" ")))
+    if offsets[1] > STRETCH_BYTES:
+        found, threshold = _search_in_stretches(data, seeds, vocabulary, samples, alpha)
+    else:
+        found, threshold = GumbelSearch(build_lattice(data, offsets, vocabulary, alpha), offsets, seeds, samples).run()
     for number, sample in enumerate(found, 1):
         ids = lists(sample.pieces, sample.piece_offsets)
         yield pa.record_batch(
@@ -59,20 +120,23 @@ def sample_segmentations(
     without a piece are spelled in bytes, so nothing is lost.
 
     The draw depends only on `seed`, `doc_id` and the text, so retries and repeated rows give the same samples. A
-    null id is a key like any other. A null or empty text has one sample without ids. Other columns are ignored.
+    null id is a key like any other. A null or empty text has one sample without ids. Other columns are ignored,
+    and an empty table gives an empty one.
+
+    A long text is searched in stretches, so a task needs only about 15 times its size, mostly for the result. In an
+    unbroken run of over 1,024 bytes, such as a ruled line, a piece always ends after about every 1,024th.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1.")
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in blocks(batch["text"], LATTICE_BLOCK_BYTES):
-                yield from _encode(batch[rows], Vocabulary(*shared.value), samples, alpha)
+        for block in itertools.chain.from_iterable(map(_portions, batches)):
+            yield from _encode(block, Vocabulary(*shared.value), samples, alpha)
 
     key = F.col("doc_id").cast("bigint")
     keyed = docs.select(key.alias("doc_id"), text_or_empty().alias("text"), F.xxhash64(F.lit(seed), key).alias("seed"))
-    return keyed.mapInArrow(encode, SAMPLE_SCHEMA)
+    return map_batches(keyed, encode, SAMPLE_SCHEMA)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -3,13 +3,15 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from pricelever.llm import queries
+from pricelever.llm import queries, segmentation
 from pricelever.llm.pieces import DEFAULT_MODEL, load_vocabulary
 from pricelever.llm.segmentation import decode, sample_segmentations
 from tests.llm.corpora import documents, odd_rows, prose
@@ -20,6 +22,13 @@ def vocabulary():
     return load_vocabulary()
 
 
+@pytest.fixture(params=["whole", "in stretches"])
+def both_searches(request, monkeypatch):
+    if request.param == "in stretches":
+        monkeypatch.setattr(segmentation, "STRETCH_BYTES", 3)
+    return request.param
+
+
 def enumerated(text, vocabulary, alpha=1.0):
     """The probability of every segmentation of a short ASCII text."""
     ids = {piece: i for i, piece in enumerate(vocabulary.surfaces.to_pylist()) if piece}
@@ -46,24 +55,37 @@ def test_samples_are_distinct_and_decode_to_the_text(spark, vocabulary):
         assert len(drawn[doc_id]) == min(available, 3)
 
 
-def test_enough_samples_exhaust_the_lattice(spark, vocabulary):
+def test_enough_samples_exhaust_the_lattice(spark, vocabulary, both_searches):
     exact = enumerated("on the", vocabulary, 1.0)
     found = sample_segmentations(documents(spark, [(1, "on the")]), vocabulary, samples=len(exact) + 3).collect()
     assert len(found) == len(exact) and all(row.log_inclusion == 0 for row in found)
     assert {tuple(row.ids): math.exp(row.log_probability) for row in found} == pytest.approx(exact)
 
 
-def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark, vocabulary):
-    trials, exact = 20_000, enumerated("in a", vocabulary, 0.1)
+def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark, vocabulary, both_searches):
+    # A search in stretches takes one text at a time, so it gets fewer trials and a tolerance to match.
+    trials, tolerance = (20_000, 0.012) if both_searches == "whole" else (2_000, 0.038)
+    exact = enumerated("in a", vocabulary, 0.1)
     found = sample_segmentations(documents(spark, [(i, "in a") for i in range(trials)]), vocabulary, 3, 0.1).collect()
     drawn, estimate = Counter((row.sample, tuple(row.ids)) for row in found), Counter()
     for row in found:
         estimate[tuple(row.ids)] += math.exp(row.log_probability - row.log_inclusion) / trials
     for path, p in exact.items():
         second = sum(q * p / (1 - q) for other, q in exact.items() if other != path)
-        assert drawn[1, path] / trials == pytest.approx(p, abs=0.012)
-        assert drawn[2, path] / trials == pytest.approx(second, abs=0.012)
-        assert estimate[path] == pytest.approx(p, abs=0.012)
+        assert drawn[1, path] / trials == pytest.approx(p, abs=tolerance)
+        assert drawn[2, path] / trials == pytest.approx(second, abs=tolerance)
+        assert estimate[path] == pytest.approx(p, abs=tolerance)
+
+
+@pytest.mark.parametrize("unit", [prose(random.Random(34), 3000, "bb"), "=", "да"], ids=["prose", "rule", "unbroken"])
+def test_a_text_of_megabytes_is_encoded_in_little_memory(vocabulary, unit):
+    block = pa.record_batch({"doc_id": [1], "text": [unit * (4_000_000 // len(unit.encode()))], "seed": [0]})
+    tracemalloc.start()
+    found = list(segmentation._encode(block, vocabulary, 3, 1.0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 130_000_000 and all(sample["round_trip"][0].as_py() for sample in found)
+    assert len({sample["ids"].flatten().to_numpy().tobytes() for sample in found}) == 3
 
 
 def test_a_row_draws_the_same_whatever_its_neighbours(spark, vocabulary):
