@@ -115,11 +115,11 @@ def test_backfill_keeps_finished_snapshots_and_redoes_only_the_one_asked_for(spa
     rows, folder = read_rows(rough_dir, "price_observations"), tmp_path / "job"
     data_dir = add_file(tmp_path, "price_observations", [row for row in rows if row["received_at"].year == 2024])
     maintenance.backfill_monthly_estimates(spark, data_dir, str(folder))
-    written = set(folder.rglob("*.parquet"))
+    written = set(folder.glob("snapshots/rows/**/*.parquet"))
 
     add_file(tmp_path, "price_observations", [row for row in rows if row["received_at"].year > 2024])
     result = maintenance.backfill_monthly_estimates(spark, data_dir, str(folder), redo=date(2024, 9, 1))
-    now = set(folder.rglob("*.parquet"))
+    now = set(folder.glob("snapshots/rows/**/*.parquet"))
     dates_before, dates_added = ({path.parents[1].name for path in paths} for paths in (written, now - written))
     assert written <= now and dates_before & dates_added == {"snapshot_date=2024-09-01"}
     assert_matches_statement(result, "backfill_monthly_estimates", rough_dir)
