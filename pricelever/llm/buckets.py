@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.arrays import run_offsets, whole_groups
+from pricelever.llm.arrays import ranges, run_offsets, whole_groups
 from pricelever.llm.frames import broadcast_if_few, map_batches
 from pricelever.workspace import materialize
 
+PAIRS_AT_ONCE = 2**16
+
 
 def with_tiles(members: DataFrame, slice_rows: int, joined: str = "false") -> DataFrame:
     """Copy rows (`bucket`, `node`, ...) into tiles of bounded size, so that any two of a bucket share a `tile`.
@@ -100,10 +102,12 @@ def pairs_within(groups: np.ndarray, accept: Callable[[np.ndarray, np.ndarray],
     """The positions, in two rows, of all pairs in one of the sorted `groups` that `accept` picks by their positions."""
     offsets = run_offsets(groups)
     followers = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(groups)) - 1
-    pairs = [np.empty((2, 0), np.int64)]
-    left, gap = np.flatnonzero(followers), 1
-    while len(left):
-        close = left[accept(left, left + gap)]
-        pairs.append(np.stack([close, close + gap]))
-        left, gap = left[followers[left] > gap], gap + 1
+    pairs, open_rows, gap = [np.empty((2, 0), np.int64)], np.flatnonzero(followers), 0
+    while len(open_rows):
+        step = max(PAIRS_AT_ONCE // len(open_rows), 1)
+        counts = np.minimum(followers[open_rows] - gap, step)
+        left, right = np.repeat(open_rows, counts), ranges(open_rows + gap + 1, counts)
+        chosen, gap = accept(left, right), gap + step
+        pairs.append(np.stack([left[chosen], right[chosen]]))
+        open_rows = open_rows[followers[open_rows] > gap]
     return np.concatenate(pairs, axis=1)

@@ -20,7 +20,7 @@ BITS_AT_ONCE = 2**15
 # The pairs that are decided leave their lanes after so many columns: often while there are many, seldom at the end.
 MIN_COLUMNS, MAX_COLUMNS = 32, 255
 # Before the whole band is searched, an alignment is sought that drifts only so far from the diagonal.
-LIKELY_DRIFTS = (14, 100)
+LIKELY_DRIFTS = (8, 100)
 
 _packed = partial(int.from_bytes, byteorder="little")
 
@@ -68,6 +68,11 @@ def _fits_band(data: np.ndarray, pairs: np.ndarray, width: int) -> np.ndarray:
     return fits
 
 
+def _lane_widths(diagonals: np.ndarray) -> np.ndarray:
+    """Few different widths, each above its diagonals and with room to count above the watched bit."""
+    return np.where(diagonals < 192, (diagonals // 24 + 1) * 24, 24 << np.frexp(diagonals // 24)[1])
+
+
 def are_similar(strings: pa.Array, pairs: np.ndarray, min_similarity: float) -> np.ndarray:
     """Whether 1 - edit distance / longer length reaches `min_similarity`, for pairs given as two rows of positions.
 
@@ -86,8 +91,7 @@ def are_similar(strings: pa.Array, pairs: np.ndarray, min_similarity: float) ->
     for narrower, limit in itertools.pairwise((-1, *LIKELY_DRIFTS, margin)):
         drift, is_tried = np.minimum(room, limit), room > narrower
         facts = np.stack([offsets[shorter], offsets[shorter + 1], offsets[longer], offsets[longer + 1], allowed, drift])
-        # Lanes come in few widths, with room above the watched bit to count in.
-        widths = (24 << np.frexp((excess + 2 * drift + 1) // 24)[1]) * (is_tried & ~similar)
+        widths = _lane_widths(excess + 2 * drift + 1) * (is_tried & ~similar)
         for width in np.unique(widths[widths > 0]).tolist():
             chosen = by_length[widths[by_length] == width]
             for part in np.array_split(chosen, min(len(chosen), len(chosen) * width // BITS_AT_ONCE + 1)):

@@ -51,8 +51,10 @@ KEY_FIELDS = np.dtype([("tag", "i1"), ("spot", "i1"), ("scale", "i1"), ("doc_id"
 ENCOUNTER_SCHEMA = "doc_id BIGINT, copies ARRAY<INT>, suspects ARRAY<STRUCT<line_no: INT, meetings: ARRAY<BIGINT>>>"
 TRAITS = ("size", "spot", *SKETCH)
 REMEMBERED_LINES = 200_000
+# So many n-grams are ranked for each block that is wanted, since only a part of the neighbours in rank form one.
 VOTERS_PER_BLOCK = 3
-SIGNING_BYTES, VOTING_BYTES = 2**20, 2**18
+PAIRS_PER_TILE = 1024
+SIGNING_BYTES, VOTING_BYTES = 2**22, 2**18
 _SCRAMBLER = int(GOLDEN >> 32)
 
 
@@ -92,7 +94,8 @@ class LineMatching:
             filled, counts = np.flatnonzero(np.diff(offsets) > 1), split.value_lengths().to_numpy()
             doc_ids, line_nos = np.repeat(part["doc_id"].to_numpy(), counts)[filled], ranges(0, counts)[filled]
             bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True)
-            digests, fresh = [xxhash.xxh3_128_digest(points[start:end]) for start, end in bounds], []
+            characters, fresh = memoryview(points), []
+            digests = [xxhash.xxh3_128_digest(characters[start:end]) for start, end in bounds]
             for row, (digest, doc_id) in enumerate(zip(digests, doc_ids.tolist(), strict=True)):
                 if doc_id < earliest.get(digest, 2**63):
                     earliest[digest] = doc_id
@@ -250,8 +253,10 @@ class LineMatching:
             return np.setdiff1d(chosen, pair[(attended[places] == sought) & self._line_up(*ends, slack=0)])
 
         pairs = pairs_within(tile, is_open)
-        ends = nodes[pairs]
-        return pa.record_batch({"node": ends.max(axis=0), "parent": ends.min(axis=0), "tile": tile[pairs[0]]})
+        pairs = pairs[:, stable_order(pairs[0])]
+        ends, found_in = nodes[pairs], tile[pairs[0]]
+        portions = ranges(0, np.diff(run_offsets(found_in))) // PAIRS_PER_TILE
+        return pa.record_batch({"node": ends.max(axis=0), "parent": ends.min(axis=0), "tile": found_in ^ portions})
 
     def links(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """Links for the matching pairs of whole tiles, whose rows give a `node` either a `parent` or its `line`."""
@@ -314,7 +319,7 @@ def _overhanging(offsets: np.ndarray, order: int) -> np.ndarray:
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
     """How many equal values stand before each."""
-    order, counts = np.argsort(values, kind="stable"), np.empty(len(values), np.uint32)
+    order, counts = stable_order(values), np.empty(len(values), np.uint32)
     counts[order] = ranges(0, np.diff(run_offsets(values[order])))
     return counts
 
@@ -324,8 +329,11 @@ def describe_lines(lines: pa.Array) -> pa.Array:
     points, offsets = normalize(lines, np.strings.isalnum)
     joined, width = as_string(points), 64 * len(SKETCH)
     hashes = _gram_hashes(points.astype(np.uint8), SKETCH_ORDER)
-    boxes = np.delete(owners(offsets) * 2 * width + hashes // (2**31 // width), _overhanging(offsets, SKETCH_ORDER))
-    votes = np.bincount(boxes, minlength=len(lines) * 2 * width)
+    # Each bit has a box for the ayes and one for the noes. The last box takes what is no five-gram.
+    boxes = np.repeat(np.arange(len(lines)) * 2 * width, np.diff(offsets))
+    boxes += hashes // (2**31 // width)
+    boxes[_overhanging(offsets, SKETCH_ORDER)] = len(lines) * 2 * width
+    votes = np.bincount(boxes)[:-1]
     words = np.packbits(votes[::2] > votes[1::2]).view(np.int64).reshape(len(lines), -1).T.copy()
     trimmed = [joined[start + 1 : end - 1] for start, end in itertools.pairwise(offsets.tolist())]
     return structs(
