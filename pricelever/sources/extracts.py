@@ -132,8 +132,11 @@ def _whole(rows: DataFrame, file: str, content: str) -> DataFrame:
 
 
 def _check_bzip2_ends(listing: DataFrame) -> None:
-    """Spark seeks the blocks of a bzip2 file and checks each, but takes a file without any for an empty one."""
-    small = listing.filter(f"endswith(path, '.bz2') AND length <= {whole_file_bytes(listing.sparkSession)}")
+    """Spark seeks the blocks of a bzip2 file and checks each, but takes a file without any for an empty one.
+
+    Its two ends are therefore checked as well, if the file is small enough to be held whole.
+    """
+    small = listing.filter(f"endswith(_metadata.file_name, '.bz2') AND length <= {DEFAULT_WHOLE_FILE_BYTES}")
     last_bits = " || ".join(f"lpad(conv(hex(substring(content, -{at}, 6)), 16, 2), 48, '0')" for at in (12, 6))
     is_whole = f"startswith(content, binary('{_BZIP2_START}')) AND contains({last_bits}, '{_BZIP2_END:048b}')"
     if damaged := small.filter(f"({is_whole}) IS NOT TRUE").agg(F.min("path")).first()[0]:

@@ -1,9 +1,12 @@
 """SHA-256 digests of input files, for provenance and for spotting repeated deliveries."""
 
 import hashlib
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -12,8 +15,9 @@ from pricelever.functions.formulas import named
 from pricelever.operators.cards import UNKNOWN_DIGEST
 from pricelever.operators.skew import spread_join
 from pricelever.sources import files
-from pricelever.sources.extracts import Extracts, whole_file_bytes
-from pricelever.workspace import materialize
+from pricelever.sources.csv_grammar import BYTE_ORDER_MARK
+from pricelever.sources.extracts import Extracts, compression_of, whole_file_bytes
+from pricelever.workspace import materialize, session_option
 
 _DIGEST_OF_NOTHING = "sha2('', 256)"
 
@@ -46,17 +50,49 @@ def _streamed_digests(paths: pd.Series) -> pd.Series:
     return paths.map(digest)
 
 
+def _digest_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest files from their lines. The size tells if the text source has dropped a byte-order mark or a last feed."""
+    mark = BYTE_ORDER_MARK.encode()
+    runs = (batch.filter(pc.equal(batch["url"], url)) for batch in batches for url in batch["url"].unique())
+    for (url, unseen), parts in itertools.groupby(runs, lambda run: (run["url"][0].as_py(), run["size"][0].as_py())):
+        plain, marked = hashlib.sha256(), hashlib.sha256(mark)
+        for number, part in enumerate(parts):
+            content = b"\n" * (number > 0) + b"\n".join(part["line"].to_pylist())
+            plain.update(content)
+            marked.update(content)
+            unseen -= len(content)
+        digest = marked if unseen >= len(mark) else plain
+        digest.update(b"\n" * (unseen % len(mark)))
+        yield pa.record_batch({"path": [files.path_of(url)], "sha256": [digest.hexdigest()]})
+
+
+def _digests_by_line(listing: DataFrame, path: str, chosen: str) -> DataFrame:
+    spark = listing.sparkSession
+    scan = spark.read.text(files.literal(path), lineSep="\n").filter(chosen)
+    lines = scan.select(*named(url="_metadata.file_path", size="_metadata.file_size", line="binary(value)"))
+    # A digest is sequential, so no file may be split.
+    largest = str(listing.filter(chosen).selectExpr("coalesce(max(length), 1)").first()[0])
+    with (
+        session_option(spark, "spark.sql.files.maxPartitionBytes", largest),
+        session_option(spark, "spark.sql.files.openCostInBytes", largest),
+    ):
+        return materialize(lines.mapInArrow(_digest_lines, "path STRING, sha256 STRING"))
+
+
 def _filled_digests(listing: DataFrame, path: str) -> DataFrame:
     """The `sha256` of each file in a binary scan of `path`.
 
-    Large files are streamed in constant memory. Only on storage that PyArrow cannot open does a task hold one whole.
+    Large files take constant memory: PyArrow streams them or, on storage that it cannot open, Spark's text source. That
+    would unpack a compressed file, so such a one is held whole there, which Spark refuses beyond 2 GiB.
     """
-    spark, digested = listing.sparkSession, ["path", *named(sha256="sha2(content, 256)")]
-    if not files.arrow_can_open(files.qualified(spark, path)):
-        return listing.select(*digested)
+    spark = listing.sparkSession
     is_large = f"_metadata.file_size > {whole_file_bytes(spark)}"
-    large = listing.filter(is_large).select("path", F.pandas_udf(_streamed_digests, StringType())("path"))
-    return listing.filter(f"NOT {is_large}").select(*digested).union(large)
+    if files.arrow_can_open(files.qualified(spark, path)):
+        large = listing.filter(is_large).select("path", F.pandas_udf(_streamed_digests, StringType())("path"))
+    else:
+        is_large += f" AND {compression_of('_metadata.file_name')} = 'none'"
+        large = _digests_by_line(listing, path, is_large)
+    return listing.filter(f"NOT ({is_large})").select("path", *named(sha256="sha2(content, 256)")).union(large)
 
 
 def with_all_digests(listed: DataFrame, extracts: Extracts, path: str) -> DataFrame:

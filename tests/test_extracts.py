@@ -5,6 +5,7 @@ import csv
 import gzip
 import hashlib
 import io
+import itertools
 import random
 import zlib
 from datetime import date
@@ -158,6 +159,16 @@ def test_a_large_file_is_fitted_from_storage_that_only_hadoop_can_open(spark, wi
     assert_same_rows(Releases(spark, str(tmp_path / "release")).current().inputs(), expected)
 
 
+def test_large_files_on_such_storage_are_digested_byte_for_byte(spark, with_options, tmp_path):
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], "1000"))
+    noise = random.Random(9).randbytes(5000) + b"\r\n" * 25_000 + b"x"
+    framed = itertools.product([b"", b"\n", "\ufeff".encode()], [noise], [b"", b"\n", b"\n\n", b"\r"])
+    contents = {f"{number}.csv": b"".join(parts) for number, parts in enumerate(framed)}
+    folder = fill(tmp_path / "extracts", contents | {"packed.csv.gz": gzip.compress(noise)})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.vault.link./in", tmp_path.as_uri())
+    assert fingerprints.source_digest(spark, "viewfs://vault/in/extracts") == fingerprints.source_digest(spark, folder)
+
+
 def test_the_records_of_a_large_file_are_not_shuffled(spark, with_options, tmp_path):
     with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], "10000"))
     (tmp_path / "a.csv").write_bytes(HEADER + b'"two\nlines",1,2\n' * 6000)
