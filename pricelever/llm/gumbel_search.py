@@ -85,7 +85,7 @@ class GumbelSearch:
 
             is_fork = self.has_rivals.take(edges)
             is_fork[ranges(bounds[:-1], np.searchsorted(steps, resume) - bounds[:-1])] = False
-            forks, entry = self._within_reach(np.flatnonzero(is_fork), bounds, spent)
+            forks, entry = self._within_reach(np.flatnonzero(is_fork), edges, bounds, spent)
             log_prefix = (spent[forks] - spent[bounds[entry]]) / TICKS_PER_NAT
             rivals = self._rivals(popped["text"][entry], number, steps[forks], edges[forks], log_prefix)
             ceiling = popped["priority"][np.searchsorted(popped["text"], rivals["text"])]
@@ -138,13 +138,16 @@ class GumbelSearch:
             path[positions] = edges
             nodes, positions = lattice.target.take(edges), positions + lattice.length.take(edges)
 
-    def _within_reach(self, forks: np.ndarray, bounds: np.ndarray, spent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _within_reach(
+        self, forks: np.ndarray, edges: np.ndarray, bounds: np.ndarray, spent: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The forks, each with its path, that some noise could lift above the first `samples` forks of that path."""
         fork_offsets = np.searchsorted(forks, bounds)
-        sizes = np.diff(fork_offsets)
-        last_safe = forks[(fork_offsets[:-1] + np.minimum(sizes, self.samples) - 1)[sizes > 0]]
-        margin = int((NOISE_SPAN - self.lattice.log_chance.min(initial=0)) * TICKS_PER_NAT)
-        kept = np.flatnonzero(spent.take(forks) >= np.repeat(spent[last_safe] - margin, sizes[sizes > 0]))
+        starts, ends = (side[np.diff(fork_offsets) > 0] for side in (fork_offsets[:-1], fork_offsets[1:]))
+        earliest = forks[np.minimum(starts[:, None] + np.arange(self.samples), ends[:, None] - 1)]
+        first_edges = self.lattice.edge_offsets[self.lattice.source[edges[earliest]]]
+        assured = (spent[earliest] + self.ticks[first_edges + (first_edges == edges[earliest])]).min(axis=1)
+        kept = np.flatnonzero(spent.take(forks) >= np.repeat(assured - int(NOISE_SPAN * TICKS_PER_NAT), ends - starts))
         return forks[kept], owners(np.searchsorted(kept, fork_offsets))
 
     def _rivals(
@@ -161,8 +164,9 @@ class GumbelSearch:
         perturbed = log_prefix[fork] + lattice.log_chance[edges] + _gumbel(streams[fork] + lattice.piece[edges])
 
         by_text = run_offsets(texts[fork])
-        earliest = np.minimum(by_text[:-1, None] + np.arange(self.samples), by_text[1:, None] - 1)
-        kept = np.flatnonzero(perturbed >= np.repeat(perturbed[earliest].min(axis=1), np.diff(by_text)))
+        earliest = by_text[:-1, None] + np.arange(8 * self.samples)
+        leading = np.where(earliest < by_text[1:, None], perturbed.take(earliest, mode="clip"), -np.inf)
+        kept = np.flatnonzero(perturbed >= np.repeat(np.sort(leading)[:, -self.samples], np.diff(by_text)))
         columns = [texts[fork[kept]], np.full(len(kept), number), positions[fork[kept]], edges[kept], perturbed[kept]]
         return np.rec.fromarrays(columns, PREFIX)
 
