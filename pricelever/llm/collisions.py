@@ -69,19 +69,19 @@ def _shared(packs: pa.RecordBatch, record: np.dtype, identity: Sequence[str], na
     order = order[np.append(is_same, False) | np.append(False, is_same) | is_surplus]
     members = np.zeros(len(order), record)
     members["bucket"] = np.repeat(packs["shard"].to_numpy(), np.diff(offsets) // 4).take(order) << 32 | low.take(order)
-    for name in record.names[:-2]:
+    for name in record.names[:-1]:
         members[name] = flat_bytes(packs[name])[0].view(record[name]).take(order)
     if is_surplus:
         return members
 
     sizes = np.diff(run_offsets(members["bucket"]))
-    members["is_named"] = np.repeat(sizes < CROWD, sizes)
+    is_whole = np.repeat(sizes < CROWD, sizes)
     if narrow:
-        members = members.take(np.flatnonzero(narrow(members, sizes)))
+        kept = np.flatnonzero(narrow(members, sizes))
+        members, is_whole = members.take(kept), is_whole.take(kept)
     sizes = np.diff(offsets := run_offsets(members["bucket"]))
-    members["is_named"] &= np.repeat(sizes < FEW, sizes)
-    names = np.repeat(group_sums(_identify(members, identity), offsets).view(np.int64), sizes)
-    members["bucket"] = np.where(members["is_named"], names, members["bucket"])
+    names = ~(group_sums(_identify(members, identity), offsets) >> 8).view(np.int64)
+    members["bucket"] = np.where(is_whole & np.repeat(sizes < FEW, sizes), np.repeat(names, sizes), members["bucket"])
     return members
 
 
@@ -114,9 +114,9 @@ def shared_keys(
     """What `report` makes of the members of all keys that have several.
 
     `keys_of` turns rows into batches of an evenly spread, unsigned 64-bit `key` followed by the numeric `fields`.
-    Those in `identity` tell members apart. `report` is given records of the fields, the key's `bucket` and whether that
-    `is_named`, sorted by identity and bucket, and all records with one value of the first identity field together. A
-    small bucket is named after its members, so that the same few get one bucket however many keys they share. Rarely,
+    Those in `identity` tell members apart. `report` is given records of the fields and the key's `bucket`, sorted by
+    identity and bucket, and all records with one value of the first identity field together. A small bucket gets a
+    negative name made from its members, so that the same few have one bucket however many keys they share. Rarely,
     two keys share a bucket by chance.
 
     `narrow` is given the records of consecutive buckets and their sizes, and says which members to keep. A bucket of
@@ -124,7 +124,7 @@ def shared_keys(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(math.ceil(expected_keys / KEYS_AT_ONCE), partitions)
-    record = np.dtype([*fields.descr, ("bucket", "i8"), ("is_named", "?")])
+    record = np.dtype([*fields.descr, ("bucket", "i8")])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(entries, shards, identity) for entries in _chunks(keys_of(batches)))

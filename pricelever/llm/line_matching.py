@@ -51,8 +51,8 @@ KEY_FIELDS = np.dtype([("tag", "i1"), ("spot", "i1"), ("scale", "i1"), ("doc_id"
 ENCOUNTER_SCHEMA = "doc_id BIGINT, copies ARRAY<INT>, suspects ARRAY<STRUCT<line_no: INT, meetings: ARRAY<BIGINT>>>"
 TRAITS = ("size", "spot", *SKETCH)
 REMEMBERED_LINES = 200_000
-# So many n-grams are ranked for each block that is wanted, since only a part of the neighbours in rank form one.
-VOTERS_PER_BLOCK = 3
+# So many n-grams are ranked for each block that is wanted, since few neighbours in rank span this share of their line.
+VOTERS_PER_BLOCK, SPAN_SHARE = 3, 0.6
 PAIRS_PER_TILE = 1024
 SIGNING_BYTES, VOTING_BYTES = 2**22, 2**18
 _SCRAMBLER = int(GOLDEN >> 32)
@@ -164,7 +164,7 @@ class LineMatching:
         rows, count, is_short = voters >> 32, max(len(voters) - self.quorum + 1, 0), order <= SHORT_ORDER
         places = [starts[seat : seat + count] for seat in range(self.quorum)]
         spans = reduce(np.maximum, places) - reduce(np.minimum, places) + order
-        least_spans = (sizes * (0 if is_short else 2 * self.min_similarity - 1)).astype(np.int32)
+        least_spans = (sizes * (0 if is_short else min(2 * self.min_similarity - 1, SPAN_SHARE))).astype(np.int32)
         firsts = np.flatnonzero((rows[:count] == rows[self.quorum - 1 :]) & (spans >= least_spans.take(rows[:count])))
 
         seats = firsts + np.arange(self.quorum)[:, None]
@@ -278,7 +278,7 @@ def encounters_of(members: np.ndarray) -> pa.RecordBatch:
     is_copy, firsts = group_sums(members["tag"] < 0, lines) > 0, members.take(lines[:-1])
     met, docs = members.take(np.flatnonzero(np.repeat(~is_copy, np.diff(lines)))), run_offsets(firsts["doc_id"])
     # A named bucket stands for several blocks, and so for no one spot.
-    meetings = lists(met["bucket"] * SPOTS + met["spot"] * ~met["is_named"], offsets_of(np.diff(lines)[~is_copy]))
+    meetings = lists(met["bucket"] * SPOTS + met["spot"] * (met["bucket"] >= 0), offsets_of(np.diff(lines)[~is_copy]))
     suspects = structs(line_no=firsts["line_no"][~is_copy], meetings=meetings)
     return pa.record_batch(
         {

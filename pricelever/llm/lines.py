@@ -33,6 +33,7 @@ SLICE_ROWS = 256
 PIVOT_ROWS = 8
 SIZING_DOCS = 200
 MEMBERS_AT_ONCE, LINES_AT_ONCE = 50_000, 20_000
+_MAY_BE_LARGE = "bucket >= 0"
 
 
 def _encounters(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -81,7 +82,7 @@ def _pairs_with_pivots(lines: DataFrame, matching: LineMatching, slice_rows: int
         traits = [[side.field(name).to_numpy() for name in TRAITS] for side in (left, right)]
         return pa.array(matching.are_close(*traits))
 
-    members = _members(lines, "place.doc_id").drop("earlier")
+    members = _members(lines, "place.doc_id").drop("earlier").filter(_MAY_BE_LARGE)
     # The earliest line is likely the source of its variants, and one picked by hash belongs to the largest group.
     pivot = F.min_by(F.struct("node", *TRAITS), F.expr("struct((xxhash64(bucket) & 1) * doc_id, xxhash64(node))"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), pivot.alias("pivot"))
@@ -105,7 +106,7 @@ def _links(lines: DataFrame, matching: LineMatching, slice_rows: int) -> DataFra
     stars = connected_components(_verified(tried, lines, matching))
     placed = materialize(lines.drop("line", "place").join(stars, "node", "left"))
     members = _members(placed, "coalesce(component, node) AS component")
-    shares = members.groupBy("bucket", "component").count().groupBy("bucket")
+    shares = members.filter(_MAY_BE_LARGE).groupBy("bucket", "component").count().groupBy("bucket")
     largest = shares.agg(F.sum("count").alias("n"), F.max_by("component", "count").alias("largest"))
     members = join_groups(members, materialize(largest.filter(f"n > {slice_rows}")), ["bucket"], "node", "left")
     untried = open_pairs(members.drop("n"), "component <=> largest").join(tried, ["node", "parent"], "left_anti")

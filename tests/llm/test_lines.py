@@ -168,6 +168,7 @@ def with_noise(rng, line, share):
     [
         (LineMatching(), (98, 75, 30, 5)),
         (LineMatching(blocks=256), (100, 98, 80, 40)),
+        (LineMatching(min_similarity=0.94), (98, 0, 0, 0)),
         (LineMatching(exact=True), (100, 100, 100, 100)),
     ],
 )
