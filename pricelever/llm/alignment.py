@@ -34,7 +34,7 @@ from pricelever.workspace import materialize
 # An id pair is held as one number, with B's id in the low bits.
 ID_BITS = 20
 MAX_BROADCAST_PAIRS = 1_000_000
-TOKENS_AT_ONCE = 2**17
+STRETCH_BYTES, TOKENS_AT_ONCE = 2**18, 2**17
 ALIGNMENT_TYPE = "a_ids ARRAY<INT>, b_ids ARRAY<INT>, a_sizes ARRAY<INT>, b_sizes ARRAY<INT>, n_bytes ARRAY<INT>"
 SUMMARY_TYPE = """n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups STRING, pairs ARRAY<BIGINT>,
     pair_links ARRAY<BIGINT>"""
@@ -77,12 +77,34 @@ def shared_cuts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(cuts_a), np.flatnonzero(cuts_b)
 
 
+def _align_block(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+    a, b = lexicon.tokenize(texts)
+    cuts_a, cuts_b = shared_cuts(a, b)
+    groups = np.searchsorted(cuts_a, a.offsets)
+    sizes = {"a_sizes": cuts_a, "b_sizes": cuts_b, "n_bytes": a.bounds.take(cuts_a)}
+    return structs(
+        a_ids=lists(a.ids, a.offsets),
+        b_ids=lists(b.ids, b.offsets),
+        **{name: lists(np.diff(cuts).astype(np.int32), groups) for name, cuts in sizes.items()},
+    )
+
+
+def _align_long(text: pa.Scalar, lexicon: Lexicon) -> pa.Array:
+    """Align one text that is first divided at word breaks, which are shared cuts known before any token is."""
+    stretches = lexicon.stretches(text.as_buffer().to_pybytes(), STRETCH_BYTES)
+    parts = pa.concat_arrays([_align_block(pa.array([stretch]), lexicon) for stretch in stretches])
+    is_faithful = parts.field("a_ids").value_lengths().to_numpy().all()
+    joined = {field.name: parts.field(field.name).flatten() for field in parts.type}
+    return structs(**{name: lists(values, np.array([0, len(values) * is_faithful])) for name, values in joined.items()})
+
+
 def align(text: Column, tokenizer_a: bytes, tokenizer_b: bytes) -> Column:
     """A struct of `ALIGNMENT_TYPE`: both encodings of a space and the whole text, and each group's tokens and bytes.
 
     The tokenizers come from `encoders.read_tokenizer`. No special tokens are added, and their strings in a text are
     plain text. All arrays are empty for a text that is null, empty or not UTF-8, or that one of the tokenizers does
-    not give back byte for byte. A task needs about 80 bytes of memory per byte of its longest text.
+    not give back byte for byte. A long text is taken in stretches between spaces. With `summarize`, a task needs
+    about 30 times its size, mostly for the results.
     """
     shared = SparkSession.active().sparkContext.broadcast({"definitions": (tokenizer_a, tokenizer_b)})
 
@@ -90,17 +112,13 @@ def align(text: Column, tokenizer_a: bytes, tokenizer_b: bytes) -> Column:
         # A worker keeps its copy of a broadcast from task to task, and drops it with the query.
         if "lexicon" not in shared.value:
             shared.value["lexicon"] = Lexicon(shared.value["definitions"])
-        a, b = shared.value["lexicon"].tokenize(texts)
-        cuts_a, cuts_b = shared_cuts(a, b)
-        groups = np.searchsorted(cuts_a, a.offsets)
-        sizes = {"a_sizes": cuts_a, "b_sizes": cuts_b, "n_bytes": a.bounds.take(cuts_a)}
-        return structs(
-            a_ids=lists(a.ids, a.offsets),
-            b_ids=lists(b.ids, b.offsets),
-            **{name: lists(np.diff(cuts).astype(np.int32), groups) for name, cuts in sizes.items()},
-        )
+        lexicon = shared.value["lexicon"]
+        # A long text ends its block.
+        if texts[-1].as_buffer().size <= STRETCH_BYTES:
+            return _align_block(texts, lexicon)
+        return pa.concat_arrays([_align_block(texts[:-1], lexicon), _align_long(texts[-1], lexicon)])
 
-    return blockwise(align_block, F.try_validate_utf8(text), ALIGNMENT_TYPE)
+    return blockwise(align_block, F.try_validate_utf8(text), ALIGNMENT_TYPE, STRETCH_BYTES)
 
 
 def _numerals(count: int) -> pa.Array:
@@ -162,14 +180,39 @@ def _summarize_block(alignments: pa.StructArray, numerals: Callable[[int], pa.Ar
     )
 
 
+def _summarize_long(alignment: pa.StructArray, numerals: Callable[[int], pa.Array]) -> pa.Array:
+    """Summarize one alignment a run of groups at a time."""
+    flat = {field.name: alignment.field(field.name).flatten() for field in alignment.type}
+    starts = np.arange(0, len(flat["a_sizes"]), TOKENS_AT_ONCE)
+    runs = {}
+    for side in "ab":
+        sizes = flat[f"{side}_sizes"]
+        runs[f"{side}_sizes"] = lists(sizes, np.append(starts, len(sizes)))
+        runs[f"{side}_ids"] = lists(flat[f"{side}_ids"], offsets_of(np.add.reduceat(sizes.to_numpy(), starts)))
+    parts = pa.concat_arrays([_summarize_block(structs(**runs).slice(run, 1), numerals) for run in range(len(starts))])
+    pairs = pa.table({name: parts.field(name).flatten() for name in ("pairs", "pair_links")})
+    pairs = pairs.group_by("pairs", use_threads=False).aggregate([("pair_links", "sum")]).sort_by("pairs")
+    return structs(
+        **{name: parts.field(name).to_numpy().sum(keepdims=True) for name in ("n_a", "n_b", "n_groups", "n_links")},
+        groups=pc.binary_join(lists(parts.field("groups"), np.array([0, len(parts)])), ";"),
+        pairs=lists(pairs["pairs"].to_numpy(), np.array([0, len(pairs)])),
+        pair_links=lists(pairs["pair_links_sum"].to_numpy(), np.array([0, len(pairs)])),
+    )
+
+
 def summarize(alignment: Column) -> Column:
     """A struct of `SUMMARY_TYPE` for a column from `align`: its sizes, its `groups` as text and its linked id pairs."""
 
     @F.arrow_udf(SUMMARY_TYPE)
     def over_blocks(alignments: pa.Array) -> pa.Array:
         before, numerals = offsets_of(alignments.field("a_ids").value_lengths().to_numpy() + 1)[:-1], cache(_numerals)
-        cuts = itertools.pairwise(run_offsets(before // TOKENS_AT_ONCE).tolist())
-        return pa.concat_arrays([_summarize_block(alignments[start:end], numerals) for start, end in cuts])
+        summaries = []
+        for start, end in itertools.pairwise(run_offsets(before // TOKENS_AT_ONCE).tolist()):
+            is_long = len(alignments[end - 1]["a_sizes"]) > TOKENS_AT_ONCE
+            summaries.append(_summarize_block(alignments[start : end - is_long], numerals))
+            if is_long:
+                summaries.append(_summarize_long(alignments[end - 1 : end], numerals))
+        return pa.concat_arrays(summaries)
 
     return over_blocks(alignment)
 

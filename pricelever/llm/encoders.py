@@ -8,7 +8,7 @@ import itertools
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ REMEMBERED_TOKENS = 3_000_000
 WORDS_PER_CALL = 32
 # The last byte of each character that a tokenizer may take for white space; no word is cut off after one.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+_WORD_BREAK = re.compile(b"(?s)[^%s] (?=.)" % bytes(np.flatnonzero(_MAY_END_SPACE).tolist()))
 
 
 class Tokens(NamedTuple):
@@ -107,6 +108,15 @@ class Lexicon:
     def __init__(self, definitions: Sequence[bytes]):
         self.encoders, self.numbers = list(map(Encoder, definitions)), {}
         self.spellings = [(np.empty(0, np.int32), np.zeros(1, np.int64))] * len(definitions)
+        self.splits_at_spaces = all(encoder.model.splits_at_spaces for encoder in self.encoders)
+
+    def stretches(self, text: bytes, size: int) -> Iterator[bytes]:
+        """A text in parts of `size` or a little more, without the spaces between them, that have the same tokens."""
+        start = 0
+        while self.splits_at_spaces and (found := _WORD_BREAK.search(text, start + size)):
+            yield text[start : found.start() + 1]
+            start = found.end()
+        yield text[start:]
 
     def _forget(self) -> None:
         """Make room. The words met first are mostly the frequent ones, and stay."""
@@ -136,7 +146,7 @@ class Lexicon:
         texts = texts.cast(pa.binary())
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" ")))
         is_cut = np.zeros(len(data) + 1, bool)
-        if all(encoder.model.splits_at_spaces for encoder in self.encoders):
+        if self.splits_at_spaces:
             is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE.take(data[:-1])
             # A lone space cannot be handed to a model that adds the first space by itself.
             is_cut[offsets - 1] = False

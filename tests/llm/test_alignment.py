@@ -97,6 +97,15 @@ def test_odd_and_repeated_rows(spark, max_broadcast):
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_texts_taken_in_stretches_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "STRETCH_BYTES", 20)
+    monkeypatch.setattr(alignment, "TOKENS_AT_ONCE", 16)
+    rng = random.Random(36)
+    rows = [(i, "".join(rng.choices(FRAGMENTS, k=rng.choice([0, 2, 150])))) for i in range(60)]
+    rows += [(60, f"{prose(rng, 30)} ▁ {prose(rng, 30)}"), (61, "z" * 21 + " "), (62, None)]
+    assert Counter(map(tuple, report(documents(spark, rows)).collect())) == brute_force(rows)
+
+
 def test_groups_cover_the_text(spark):
     text = "Unbelievably naïve 中文 😀"
     found = documents(spark, [(1, text)]).select(alignment.align(F.col("text"), *DEFINITIONS)).first()[0]
