@@ -117,7 +117,7 @@ def shared_keys(
     Those in `identity` tell members apart. `report` is given records of the fields and the key's `bucket`, sorted by
     identity and bucket, and all records with one value of the first identity field together. A small bucket gets a
     negative name made from its members, so that the same few have one bucket however many keys they share. Rarely,
-    two keys share a bucket by chance.
+    two keys share a bucket by chance. The rows must be stored or sorted, so that a retried task sends the same packs.
 
     `narrow` is given the records of consecutive buckets and their sizes, and says which members to keep. A bucket of
     `CROWD` or more may have further members, which are all kept; its first by `identity` is never among these.

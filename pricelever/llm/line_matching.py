@@ -82,12 +82,12 @@ class LineMatching:
             raise ValueError("min_similarity must be above 0 and at most 1, and blocks and quorum at least 2.")
 
     def keys(self, docs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each `key` of the lines that have a word, with its `KEY_FIELDS`.
+        """Each `key` of the lines that have a word, with its `KEY_FIELDS`, for documents in the order of their ids.
 
         Every line has one key for its whole text. Its tag is negative, and its tag, spot and scale go on with the
         line's digest. The keys of its blocks are left out if the task has lately seen an earlier, equal line.
         """
-        earliest: dict[bytes, int] = {}
+        seen: set[bytes] = set()
         for part in (batch[rows] for batch in docs for rows in blocks(batch["text"], SIGNING_BYTES)):
             split = pc.split_pattern(part["text"].cast(pa.string()), "\n")
             points, offsets = normalize(split.flatten(), np.strings.isalnum)
@@ -96,12 +96,12 @@ class LineMatching:
             bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True)
             characters, fresh = memoryview(points), []
             digests = [xxhash.xxh3_128_digest(characters[start:end]) for start, end in bounds]
-            for row, (digest, doc_id) in enumerate(zip(digests, doc_ids.tolist(), strict=True)):
-                if doc_id < earliest.get(digest, 2**63):
-                    earliest[digest] = doc_id
+            for row, digest in enumerate(digests):
+                if digest not in seen:
+                    seen.add(digest)
                     fresh.append(row)
-            if len(earliest) > REMEMBERED_LINES:
-                earliest.clear()
+            if len(seen) > REMEMBERED_LINES:
+                seen.clear()
 
             digests, fresh = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2), np.array(fresh, np.int64)
             lines = binaries(points.astype(np.uint8), offsets).take(filled[fresh])

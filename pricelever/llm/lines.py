@@ -41,7 +41,8 @@ def _encounters(texts: DataFrame, matching: LineMatching) -> DataFrame:
     # This estimate only sets the number of shards.
     typical = texts.limit(SIZING_DOCS).selectExpr(r"coalesce(avg(size(split(text, '\n'))), 0)").first()[0]
     count, place = texts.count() * typical * matching.blocks, ["doc_id", "line_no"]
-    return shared_keys(texts, matching.keys, KEY_FIELDS, place, count, encounters_of, ENCOUNTER_SCHEMA, matching.narrow)
+    docs = texts.sortWithinPartitions("doc_id")
+    return shared_keys(docs, matching.keys, KEY_FIELDS, place, count, encounters_of, ENCOUNTER_SCHEMA, matching.narrow)
 
 
 def _fetch(texts: DataFrame, encounters: DataFrame) -> DataFrame:
