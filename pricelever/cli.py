@@ -40,9 +40,12 @@ def commands() -> dict[str, Callable]:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind = next(iter(typing.get_args(annotation)), annotation)
-    required = default is inspect.Parameter.empty
+    flag, required = "--" + name.replace("_", "-"), default is inspect.Parameter.empty
+    if kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     parser.add_argument(
-        "--" + name.replace("_", "-"),
+        flag,
         type=date.fromisoformat if kind is date else kind,
         required=required,
         default=None if required else default,
@@ -80,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options[name] = group(*values)
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, DamagedExtractError, UnusableReleaseError) as error:
+    except (FileNotFoundError, DamagedExtractError, fitting.RejectedInputError, UnusableReleaseError) as error:
         log.error("%s", error)
         return 2
 

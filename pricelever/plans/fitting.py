@@ -28,6 +28,10 @@ RELEASE_LOG_SCHEMA = """quarter_start DATE, is_current BOOLEAN, n_files BIGINT,
 _DELIVERY = "split_part(file, '.', -2)"
 
 
+class RejectedInputError(ValueError):
+    """More extracts are unusable than a fit may do without."""
+
+
 @dataclass(frozen=True)
 class FitReport:
     """What a fit read and what came of it."""
@@ -41,13 +45,12 @@ class FitReport:
 
 
 def _tally_extracts(
-    spark: SparkSession, folder: str, settings: Settings, columns: Columns = STANDARD_COLUMNS, **keys: str
+    opened: extracts.Extracts, folder: str, settings: Settings, **keys: str
 ) -> tuple[DataFrame, DataFrame]:
     """Tallies of the records in `folder`, and each `file` with its `sha256` and `status`, both by the formulas `keys`.
 
     One scan parses, digests and tallies. It counts unusable records too, under no product and by their fate.
     """
-    opened = extracts.Extracts.at(spark, folder, columns)
     stand_ins = {"product": "NULL", "category": "coalesce(outcome, status)", "price": "1D", "demand": "1D"}
     usable = f"outcome = 'accepted' AND {cleaning.IS_CLEAN}"
     masked = {name: f"if({usable}, {name}, {stand_in})" for name, stand_in in stand_ins.items()}
@@ -65,13 +68,21 @@ def fit_extracts(
     settings: Settings = DEFAULTS,
     columns: Columns = STANDARD_COLUMNS,
     dataset: str | None = None,
+    nested: bool = False,
+    max_rejected_files: int | None = None,
 ) -> FitReport:
-    """Fit the CSV extracts in `input_dir`, plain or compressed, and publish a release in `output_dir`.
+    """Fit the CSV extracts in `input_dir`, plain, compressed or in containers, and publish a release in `output_dir`.
 
     It takes the place of the previous release only once it is whole, so a stop halfway does no harm. Its table
-    `inputs` lists every file with its digest and status, the empty and the unusable ones too.
+    `inputs` lists every file with its digest and status, the empty and the unusable ones too. If there are more of
+    those than `max_rejected_files`, as when a feed renames a column, nothing is published. With `nested`, the
+    subfolders of `input_dir` are read as well.
     """
-    tallies, inputs = _tally_extracts(spark, input_dir, settings, columns)
+    tallies, inputs = _tally_extracts(extracts.Extracts.at(spark, input_dir, columns, nested), input_dir, settings)
+    if max_rejected_files is not None:
+        count, example = inputs.filter("status != 'ok'").selectExpr("count(*)", "min(file)").first()
+        if count > max_rejected_files:
+            raise RejectedInputError(f"Unusable extracts: {count}, such as {example}. Allowed: {max_rejected_files}.")
     estimates = estimation.fit_tallies(tallies.filter("product IS NOT NULL"), settings)
     provenance = cards.Provenance(dataset or input_dir, combined_digests(inputs).first()[0] or cards.UNKNOWN_DIGEST)
     stored = Releases(spark, output_dir).publish(estimates, provenance, settings, inputs=inputs).estimates()
@@ -115,7 +126,7 @@ def publish_release(
     """
     name = f"concat_ws('.', file_id, {quarter_of('delivered_at')}, 'csv')"
     folder = archive.restore(read_table(spark, data_dir, "observation_files"), new_folder(spark, "extracts"), name)
-    tallies, inputs = _tally_extracts(spark, folder, settings, delivery=_DELIVERY)
+    tallies, inputs = _tally_extracts(extracts.Extracts.at(spark, folder), folder, settings, delivery=_DELIVERY)
     inputs = inputs.withColumn("file", F.substring_index("file", "/", -1))
     census = inputs.groupBy("delivery", "status").count().collect()
     log.info("Extracts by quarter and status: %s", sorted(map(tuple, census)))

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelever.functions.formulas import named
+from pricelever.functions.formulas import derive, named
 from pricelever.operators import catalogue, cleaning, context, qualification
 from pricelever.plans.inputs import clean_rows, observations
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
-from pricelever.sources import archive, extracts, fingerprints
+from pricelever.sources import archive, containers, extracts, fingerprints
 from pricelever.sources.tables import read_table, table_path, write_table
 from pricelever.workspace import materialize, new_folder
 
@@ -35,14 +35,16 @@ def load_archive(
 
     One write stores the panel and the refusals as two partitions, by `kind`, of the next edition of the table
     `output_dir`/extracts, each by `delivered_month`. A damaged file, or one in no month's folder, stops the job and
-    leaves the previous edition current. The panel is returned as read back, each `file` by its name.
+    leaves the previous edition current. The panel is returned as read back, each `file` by its name. The members of
+    a container have its month and `compression`.
     """
     records = extracts.Extracts.at(spark, archive_dir, columns, nested=True).records
-    month = "try_to_date(split_part(file, '/', -2), 'yyyy-MM')"
-    rows = records.filter("outcome IS NOT NULL OR status != 'ok'").select(
+    records = derive(records.filter("outcome IS NOT NULL OR status != 'ok'"), delivery=containers.delivered_as("file"))
+    month = "try_to_date(split_part(delivery, '/', -2), 'yyyy-MM')"
+    rows = records.select(
         *named(
-            file="substring_index(file, '/', -1)",
-            compression=extracts.compression_of("file"),
+            file="substring_index(delivery, '/', -1) || substring(file, length(delivery) + 1)",
+            compression=extracts.compression_of("delivery"),
             reason="nullif(coalesce(outcome, status), 'accepted')",
             kind="if(outcome = 'accepted', 'panel', 'rejected')",
             delivered_month=f"coalesce({month}, raise_error(file || ' is not in a folder named after a month.'))",

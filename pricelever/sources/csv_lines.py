@@ -33,21 +33,34 @@ _BUNDLE = pa.schema(
 _BUNDLE_SCHEMA = "url STRING, split BIGINT, part INT, text BINARY, own_head BINARY"
 
 
-def _describe_lines(scan: DataFrame) -> DataFrame:
-    """Each `line` with whether it ends inside quotes: it `opens` if begun outside, and `stays` if begun inside."""
+def of_scan(scan: DataFrame) -> DataFrame:
+    """Each `line` of a text scan that ends lines at "\\n", with its `split`, its file's `url` and if that `is_cut`."""
     return scan.select(
         *named(
             url="_metadata.file_path",
             split="_metadata.file_block_start",
             is_cut="_metadata.file_block_length < _metadata.file_size",
             line="value",
-            is_filled=r"value NOT IN ('', '\r')",
-            opens=f"""contains(value, '"') AND value RLIKE r'{OPEN_LINE}'""",
-            stays=f"""(NOT contains(value, '"') OR concat('"', value) RLIKE r'{OPEN_LINE}')""",
         )
     )
 
 
+def of_pieces(pieces: DataFrame) -> DataFrame:
+    """The same for files that were cut at line feeds into rows of `file`, `piece` and `text`."""
+    url = "replace(file, '%', '%25')"
+    return pieces.select(*named(url=url, split="piece", is_cut="true", line=r"explode(split(text, '\n'))"))
+
+
+def _describe_lines(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes: it `opens` if begun outside, and `stays` if begun inside."""
+    return derive(
+        lines,
+        is_filled=r"line NOT IN ('', '\r')",
+        opens=f"""contains(line, '"') AND line RLIKE r'{OPEN_LINE}'""",
+        stays=f"""(NOT contains(line, '"') OR concat('"', line) RLIKE r'{OPEN_LINE}')""",
+    )
+
+
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """The `lead` line of each split, whether it is `entered` inside quotes, and whether the next one `goes_on` so.
 
@@ -148,17 +161,17 @@ def _edges(lines: DataFrame, splits: DataFrame, crossings: Broadcast) -> DataFra
     return numbered.groupBy("url", "number", "is_cut").agg(*named(text=f"array_join({in_order}, '')"))
 
 
-def regroup(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Turn a text scan that ends lines at "\\n" into two tables of `file` and `csv_text`, each text a small CSV file.
+def regroup(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn lines from `of_scan` or `of_pieces` into two tables of `file` and `csv_text`, each text a small CSV file.
 
     The first has the beginning of every file that holds a record. The second has all other records, in bundles that
     repeat the header. The files are read through once before this returns, so a damaged one fails here.
     """
-    lines = _describe_lines(scan)
+    lines = _describe_lines(lines)
     splits = materialize(_describe_splits(lines))
     # At most one entry per split, all of which Spark's driver has listed already.
     crossed = splits.filter("entered OR goes_on").select("url", "split", "entered", "goes_on").collect()
-    crossings = scan.sparkSession.sparkContext.broadcast({row[:2]: row[2:] for row in crossed})
+    crossings = lines.sparkSession.sparkContext.broadcast({row[:2]: row[2:] for row in crossed})
     edges = materialize(_edges(lines, splits, crossings))
 
     beginnings = edges.filter("number = 1")

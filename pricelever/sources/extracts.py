@@ -3,7 +3,8 @@
 Spark's CSV source binds all files to one column order, cannot tell a short record from an overlong one, and
 does not split files with quoted line breaks. Here texts are cut into records and fields by regular expressions
 instead, inside the JVM and without a shuffle. A small plain file is one such text. A large or compressed one is
-*streamed*: Spark's text source reads it line by line, and `csv_lines` bundles the lines into small texts.
+*streamed*: Spark's text source reads it line by line, and `csv_lines` bundles the lines into small texts. Each
+member of one of the `containers`, such as a zip archive, counts as a file.
 
 The readers return *records*: one row per data record, and for each file one *listing* row with a null `outcome`.
 Besides `file` and the four raw texts, each holds
@@ -14,10 +15,13 @@ Besides `file` and the four raw texts, each holds
 - `sha256`: on the listing row of a file that was not streamed, the digest of its bytes.
 """
 
+import os
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named, once
 from pricelever.operators.cleaning import IS_CLEAN, REQUIRED_COLUMNS, coerce_numeric
 from pricelever.settings import STANDARD_COLUMNS, Columns
-from pricelever.sources import csv_lines, files
+from pricelever.sources import containers, csv_lines, files
 from pricelever.sources.csv_grammar import BYTE_ORDER_MARK, FIELD, RECORD
 from pricelever.workspace import materialize
 
@@ -45,8 +49,9 @@ _COMPRESSIONS = {"gz": "gzip", "bz2": "bzip2", "zst": "zstd"} | {
     name: name for name in ("gzip", "zstd", "deflate", "lz4", "snappy")
 }
 _COMPRESSED = rf"\.({'|'.join(_COMPRESSIONS)})$"
+_CONTAINER = f"{containers.ENDING}$"
 # A bzip2 stream begins with these letters, and ends with this 48-bit mark, a 32-bit checksum and some padding.
-_BZIP2_START, _BZIP2_END = "BZh", 0x177245385090
+_BZIP2_START, _BZIP2_END, _BZIP2_END_BYTES = b"BZh", 0x177245385090, 11
 
 
 class DamagedExtractError(ValueError):
@@ -64,7 +69,8 @@ def whole_file_bytes(spark: SparkSession) -> int:
 
 def compression_of(file: str) -> str:
     """A formula for the format that a file's name announces, or 'none'."""
-    formats = ", ".join(f"'{ending}', '{name}'" for ending, name in _COMPRESSIONS.items())
+    known = _COMPRESSIONS | {"zip": "zip", "xz": "xz", "tgz": "gzip"}
+    formats = ", ".join(f"'{ending}', '{name}'" for ending, name in known.items())
     return f"coalesce(map({formats})[substring_index({file}, '.', -1)], 'none')"
 
 
@@ -124,22 +130,46 @@ def _parse(texts: DataFrame, columns: Columns) -> DataFrame:
     return _bind_fields(derive(placed.filter("place > 0 OR NOT continues"), record="if(place > 0, line, NULL)"))
 
 
+def _unmarked(content: str) -> str:
+    text = f"string({content})"
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
+
+
 def _whole(rows: DataFrame, file: str, content: str) -> DataFrame:
     """Files that are held whole, given as two formulas."""
-    text = f"string({content})"
-    unmarked = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
-    return rows.select(*named(file=file, csv_text=unmarked, continues="false", sha256=f"sha2({content}, 256)"))
+    digest = f"sha2({content}, 256)"
+    return rows.select(*named(file=file, csv_text=_unmarked(content), continues="false", sha256=digest))
+
+
+def _regrouped(listed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files in a table of `file` and `sha256`, from their lines."""
+    beginnings, rest = csv_lines.regroup(lines)
+    first = derive(listed.join(beginnings, "file", "left").fillna({"csv_text": ""}), continues="false")
+    return derive(rest, continues="true", sha256="string(NULL)").unionByName(first)
+
+
+def _unfinished_bzip2(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, stream in files.open_each(batches):
+        start = stream.read(len(_BZIP2_START))
+        stream.seek(-_BZIP2_END_BYTES, os.SEEK_END)
+        end = int.from_bytes(stream.read(_BZIP2_END_BYTES))
+        if start != _BZIP2_START or all((end >> (32 + padding)) % 2**48 != _BZIP2_END for padding in range(8)):
+            yield pa.record_batch({"path": [path]})
 
 
 def _check_bzip2_ends(listing: DataFrame) -> None:
     """Spark seeks the blocks of a bzip2 file and checks each, but takes a file without any for an empty one.
 
-    Its two ends are therefore checked as well, if the file is small enough to be held whole.
+    Its two ends are therefore checked as well. On storage where a task cannot seek, that is done only for files that
+    are small enough to be held whole.
     """
-    small = listing.filter(f"endswith(_metadata.file_name, '.bz2') AND length <= {DEFAULT_WHOLE_FILE_BYTES}")
-    last_bits = " || ".join(f"lpad(conv(hex(substring(content, -{at}, 6)), 16, 2), 48, '0')" for at in (12, 6))
-    is_whole = f"startswith(content, binary('{_BZIP2_START}')) AND contains({last_bits}, '{_BZIP2_END:048b}')"
-    if damaged := small.filter(f"({is_whole}) IS NOT TRUE").agg(F.min("path")).first()[0]:
+    packed = listing.filter("endswith(_metadata.file_name, '.bz2')")
+    if not (example := packed.agg(F.min("path")).first()[0]):
+        return
+    if not files.arrow_can_open(example):
+        packed = packed.filter(f"length <= {DEFAULT_WHOLE_FILE_BYTES}")
+    opened = files.openable(packed, example, held_bytes=0)
+    if damaged := opened.mapInArrow(_unfinished_bzip2, "path STRING").agg(F.min("path")).first()[0]:
         raise DamagedExtractError(damaged)
 
 
@@ -147,20 +177,35 @@ def _streamed(listing: DataFrame, scan: DataFrame) -> DataFrame:
     """The files of a listing, from a text scan of the same files."""
     _check_bzip2_ends(listing)
     try:
-        beginnings, rest = csv_lines.regroup(scan)
+        return _regrouped(listing.select(*named(file="path", sha256="string(NULL)")), csv_lines.of_scan(scan))
     except Py4JJavaError as error:
         unread = re.search(r"FAILED_READ_FILE.NO_HINT\] .*? file (\S+)\. ", str(error))
         if unread and re.search(_COMPRESSED, unread[1]):
             raise DamagedExtractError(files.path_of(unread[1])) from error
         raise
-    listed = listing.select(*named(file="path")).join(beginnings, "file", "left").fillna({"csv_text": ""})
-    texts = derive(listed, continues="false").union(derive(rest, continues="true"))
-    return derive(texts, sha256="string(NULL)")
 
 
-def _is_streamed(spark: SparkSession, name: str = "_metadata.file_name", size: str = "_metadata.file_size") -> str:
-    """A condition on files. On a scan's metadata, Spark applies it before it opens any."""
-    return f"({size} > {whole_file_bytes(spark)} OR {name} RLIKE r'{_COMPRESSED}')"
+def _contained(listing: DataFrame, folder: str, strict: bool = True) -> DataFrame:
+    """The members of the containers in a listing. A damaged one gives none; unless `strict`, it is a lost file."""
+    held_bytes = whole_file_bytes(listing.sparkSession)
+    pieces = containers.unpack(files.openable(listing, folder, held_bytes), min(held_bytes, containers.PIECE_BYTES))
+    first_damaged, any_cut = pieces.selectExpr("min(nvl2(file, NULL, container))", "max(piece) > 0").first()
+    if first_damaged and strict:
+        raise DamagedExtractError(first_damaged)
+    damaged = pieces.filter("file IS NULL" if first_damaged else "false").select("container")
+    pieces = pieces.join(damaged, "container", "left_anti")
+
+    is_whole = "piece = 0 AND sha256 IS NOT NULL"
+    texts = _whole(pieces.filter(is_whole), "file", "content").union(_whole(damaged, "container", "binary(NULL)"))
+    if not any_cut:
+        return texts
+    cut = derive(pieces.filter(f"NOT ({is_whole})"), text=f"if(piece = 0, {_unmarked('content')}, string(content))")
+    return texts.union(_regrouped(cut.filter("sha256 IS NOT NULL").select("file", "sha256"), csv_lines.of_pieces(cut)))
+
+
+def _is_plain(spark: SparkSession, name: str = "_metadata.file_name", size: str = "_metadata.file_size") -> str:
+    """Whether a file is parsed as one text. On a scan's metadata, Spark applies this before it opens any."""
+    return f"({size} <= {whole_file_bytes(spark)} AND NOT {name} RLIKE r'{_COMPRESSED}|{_CONTAINER}')"
 
 
 def parse_texts(texts: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
@@ -174,6 +219,7 @@ class Extracts:
 
     records: DataFrame
     streamed: DataFrame | None
+    nested: bool
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS, nested: bool = False) -> Self:
@@ -184,30 +230,40 @@ class Extracts:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"There are no CSV extracts at {path}.")
         listing = spark.read.load(files.literal(path), "binaryFile", recursiveFileLookup=nested)
-        is_streamed = _is_streamed(spark)
-        n_filled, n_streamed = listing.selectExpr("count(*)", f"count_if({is_streamed})").first()
-        texts, streamed = _whole(listing.filter(f"NOT {is_streamed}"), "path", "content"), None
+        is_plain, is_container = _is_plain(spark), f"_metadata.file_name RLIKE r'{_CONTAINER}'"
+        is_streamed = f"NOT ({is_plain} OR {is_container})"
+        counts = [f"count_if({kind})" for kind in ("true", is_streamed, is_container)]
+        n_filled, n_streamed, n_containers = listing.selectExpr(*counts).first()
+        texts, streamed = _whole(listing.filter(is_plain), "path", "content"), None
+        if n_containers:
+            texts = texts.union(_contained(listing.filter(is_container), path))
         if n_streamed:
             streamed = listing.filter(is_streamed)
             scan = spark.read.text(files.literal(path), lineSep="\n", recursiveFileLookup=nested)
             texts = texts.union(_streamed(streamed, scan.filter(is_streamed)))
         if files.count_listed(listing) > n_filled:
             texts = texts.union(_whole(files.zero_byte_files(listing), "path", "''"))
-        return cls(_parse(texts, columns), streamed)
+        return cls(_parse(texts, columns), streamed, nested)
 
 
 def read_extracts(spark: SparkSession, path: str, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
-    """The records of one CSV file or of all files in a folder, plain or compressed."""
+    """The records of one CSV file or of all files in a folder: plain, compressed or in containers."""
     return Extracts.at(spark, path, columns).records
 
 
 def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """A stream of the `path`, `length` and `content` of arriving extracts. A streamed file's content is left unread."""
+    """A stream of the `path`, `length` and `content` of arriving extracts. Only a small plain file's content is read."""
     # By default a stream ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    listing, is_streamed = reader.load(folder, schema=_FILE_SCHEMA), _is_streamed(spark, "path", "length")
-    unread = listing.filter(is_streamed).selectExpr("path", "length", "binary(NULL)")
-    return listing.filter(f"NOT {is_streamed}").select("path", "length", "content").union(unread)
+    listing, is_plain = reader.load(folder, schema=_FILE_SCHEMA), _is_plain(spark, "path", "length")
+    unread = listing.filter(f"NOT {is_plain}").selectExpr("path", "length", "binary(NULL)")
+    return listing.filter(is_plain).select("path", "length", "content").union(unread)
+
+
+def zero_byte_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing rows of the files in a folder that have no bytes, for which `watch_extracts` gives no row."""
+    listing = spark.read.load(folder, "binaryFile")
+    return _parse(_whole(materialize(files.zero_byte_files(listing)), "path", "''"), STANDARD_COLUMNS)
 
 
 def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> DataFrame:
@@ -216,6 +272,9 @@ def parse_arrivals(batch: DataFrame, columns: Columns = STANDARD_COLUMNS) -> Dat
     spark, batch = batch.sparkSession, materialize(batch.hint("rebalance", "path"))
     texts, damaged = _whole(batch.filter("content IS NOT NULL"), "path", "content"), set()
     unread = {row.path for row in batch.filter("content IS NULL").select("path").collect()}
+    if packed := sorted(path for path in unread if re.search(_CONTAINER, path)):
+        listing = spark.read.load(list(map(files.literal, packed)), "binaryFile")
+        texts, unread = texts.union(_contained(listing, packed[0], strict=False)), unread.difference(packed)
     while paths := sorted(map(files.literal, unread - damaged)):
         try:
             texts = texts.union(_streamed(spark.read.load(paths, "binaryFile"), spark.read.text(paths, lineSep="\n")))

@@ -1,14 +1,19 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
+import io
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark writes this marker into a folder once every file of the output is in place.
 SUCCESS_MARKER = "_SUCCESS"
+_READ_BYTES = 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -107,3 +112,35 @@ def arrow_can_open(path: str) -> bool:
     except (OSError, ValueError):
         return False
     return True
+
+
+def openable(listing: DataFrame, folder: str, held_bytes: int) -> DataFrame:
+    """The `path` and `content` of the files in a binary scan of `folder`, for `open_each`.
+
+    Files over `held_bytes` are left unread if a task can open them itself. On other storage they too are held whole,
+    which Spark refuses beyond 2 GiB.
+    """
+    if not arrow_can_open(qualified(listing.sparkSession, folder)):
+        return listing.select("path", "content")
+    is_held = f"_metadata.file_size <= {held_bytes}"
+    unread = listing.filter(f"NOT {is_held}").selectExpr("path", "binary(NULL)")
+    return listing.filter(is_held).select("path", "content").union(unread)
+
+
+class _Reader(io.BufferedReader):
+    """A PyArrow file on which, as on bytes in memory, a seek back from the end stops at the start."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return super().seek(max(offset, -self.raw.size()) if whence == io.SEEK_END else offset, whence)
+
+
+def open_each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Inside a task, the path and a seekable stream of each file from `openable`."""
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            if content.is_valid:
+                yield path, io.BytesIO(content.as_py())
+            else:
+                system, location = arrow_location(path)
+                with _Reader(system.open_input_file(location), _READ_BYTES) as stream:
+                    yield path, stream

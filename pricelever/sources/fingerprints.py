@@ -66,9 +66,9 @@ def _digest_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"path": [files.path_of(url)], "sha256": [digest.hexdigest()]})
 
 
-def _digests_by_line(listing: DataFrame, path: str, chosen: str) -> DataFrame:
+def _digests_by_line(listing: DataFrame, path: str, chosen: str, nested: bool) -> DataFrame:
     spark = listing.sparkSession
-    scan = spark.read.text(files.literal(path), lineSep="\n").filter(chosen)
+    scan = spark.read.text(files.literal(path), lineSep="\n", recursiveFileLookup=nested).filter(chosen)
     lines = scan.select(*named(url="_metadata.file_path", size="_metadata.file_size", line="binary(value)"))
     # A digest is sequential, so no file may be split.
     largest = str(listing.filter(chosen).selectExpr("coalesce(max(length), 1)").first()[0])
@@ -79,7 +79,7 @@ def _digests_by_line(listing: DataFrame, path: str, chosen: str) -> DataFrame:
         return materialize(lines.mapInArrow(_digest_lines, "path STRING, sha256 STRING"))
 
 
-def _filled_digests(listing: DataFrame, path: str) -> DataFrame:
+def _filled_digests(listing: DataFrame, path: str, nested: bool = False) -> DataFrame:
     """The `sha256` of each file in a binary scan of `path`.
 
     Large files take constant memory: PyArrow streams them or, on storage that it cannot open, Spark's text source. That
@@ -91,7 +91,7 @@ def _filled_digests(listing: DataFrame, path: str) -> DataFrame:
         large = listing.filter(is_large).select("path", F.pandas_udf(_streamed_digests, StringType())("path"))
     else:
         is_large += f" AND {compression_of('_metadata.file_name')} = 'none'"
-        large = _digests_by_line(listing, path, is_large)
+        large = _digests_by_line(listing, path, is_large, nested)
     return listing.filter(f"NOT ({is_large})").select("path", *named(sha256="sha2(content, 256)")).union(large)
 
 
@@ -102,7 +102,7 @@ def with_all_digests(listed: DataFrame, extracts: Extracts, path: str) -> DataFr
     """
     if extracts.streamed is None:
         return listed
-    digests = _filled_digests(extracts.streamed, path).withColumnRenamed("path", "file")
+    digests = _filled_digests(extracts.streamed, path, extracts.nested).withColumnRenamed("path", "file")
     return materialize(listed.filter("sha256 IS NOT NULL").unionByName(listed.drop("sha256").join(digests, "file")))
 
 

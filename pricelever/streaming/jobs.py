@@ -38,13 +38,16 @@ def ingest_extracts(
 ) -> DataFrame:
     """Append the clean records of new CSV files in `landing_dir` to `output_dir`/panel, and return it.
 
-    Unusable files and overlong records go to `output_dir`/rejected and never stop the stream.
+    Unusable files and overlong records go to `output_dir`/rejected and never stop the stream. A file is read once,
+    as it is when first seen, so move files into the folder only when they are complete.
     """
+    empty = extracts.zero_byte_extracts(spark, landing_dir)
 
     def ingest(texts: DataFrame, batch: int) -> None:
         records = materialize(extracts.parse_arrivals(texts, columns))
         append_batch(clean(extracts.accepted(records)), f"{output_dir}/panel", batch)
-        append_batch(extracts.rejections(records), f"{output_dir}/rejected", batch)
+        unreported = empty.join(read_batches(spark, f"{output_dir}/rejected", "file STRING"), "file", "left_anti")
+        append_batch(extracts.rejections(records.unionByName(unreported)), f"{output_dir}/rejected", batch)
 
     arrivals = extracts.watch_extracts(spark, landing_dir, BATCH_BYTES)
     catch_up(arrivals, output_dir, ingest)

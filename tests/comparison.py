@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from pricelever import statements
-from pricelever.sources.tables import SCHEMAS, table_path
 
 RELATIVE_TOLERANCE = 1e-7
 ABSOLUTE_TOLERANCE = 2e-9
@@ -17,10 +16,8 @@ ABSOLUTE_TOLERANCE = 2e-9
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 

@@ -252,6 +252,20 @@ def test_a_damaged_file_does_not_stop_a_stream(spark, tmp_path):
     assert_same_rows(reasons, [("damaged",)] * len(DAMAGED))
 
 
+def test_a_large_bzip2_file_without_blocks_is_damaged(spark, tmp_path):
+    folder = fill(tmp_path, {"plain.csv.bz2": bytes(extracts.DEFAULT_WHOLE_FILE_BYTES + 1)})
+    with pytest.raises(extracts.DamagedExtractError, match="plain.csv.bz2"):
+        extracts.read_extracts(spark, folder)
+
+
+def test_a_stream_reports_each_file_of_zero_bytes_once(spark, tmp_path):
+    for arrivals in ({"a 100%.csv": b"", "b.csv": HEADER + b"lens,1,2"}, {"c.csv": b""}):
+        assert ingest_extracts(spark, fill(tmp_path / "in", arrivals), str(tmp_path / "out")).count() == 1
+    refused = read_batches(spark, str(tmp_path / "out" / "rejected"), "file STRING, reason STRING")
+    names = refused.selectExpr("substring_index(file, '/', -1)", "reason")
+    assert_same_rows(names, [("a 100%.csv", "empty"), ("c.csv", "empty")])
+
+
 def test_header_names_can_be_configured(spark):
     texts = frame(spark, [(1, "it's,price,views\nlens,2,3")], "file BIGINT, csv_text STRING")
     records = extracts.parse_texts(texts, Columns(product="it's", demand="views"))
