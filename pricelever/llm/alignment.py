@@ -38,6 +38,7 @@ STRETCH_BYTES, TOKENS_AT_ONCE = 2**18, 2**17
 ALIGNMENT_TYPE = "a_ids ARRAY<INT>, b_ids ARRAY<INT>, a_sizes ARRAY<INT>, b_sizes ARRAY<INT>, n_bytes ARRAY<INT>"
 SUMMARY_TYPE = """n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups STRING, pairs ARRAY<BIGINT>,
     pair_links ARRAY<BIGINT>"""
+SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, a_ids: ARRAY<INT>, b_ids: ARRAY<INT>>>"
 _SEPARATORS = (",", "|", ";", "")
 
 
@@ -121,6 +122,24 @@ def align(text: Column, tokenizer_a: bytes, tokenizer_b: bytes) -> Column:
     return blockwise(align_block, F.try_validate_utf8(text), ALIGNMENT_TYPE, STRETCH_BYTES)
 
 
+def spans(alignment: Column) -> Column:
+    """The groups of a column from `align` as an array of `SPANS_TYPE`: the ids that stand for each range of bytes.
+
+    `start` and the exclusive `end` count the UTF-8 bytes of the text itself, so the added space has no width. The
+    ranges follow each other and cover the text. The array is empty for a text without tokens.
+    """
+
+    @F.arrow_udf(SPANS_TYPE)
+    def lay_out(alignments: pa.Array) -> pa.Array:
+        flat = {field.name: alignments.field(field.name).flatten().to_numpy() for field in alignments.type}
+        groups, bounds = offsets_of(alignments.field("n_bytes").value_lengths().to_numpy()), offsets_of(flat["n_bytes"])
+        origins = bounds.take(groups).take(owners(groups)) + 1
+        ids = {f"{side}_ids": lists(flat[f"{side}_ids"], offsets_of(flat[f"{side}_sizes"])) for side in "ab"}
+        return lists(structs(start=np.maximum(bounds[:-1] - origins, 0), end=bounds[1:] - origins, **ids), groups)
+
+    return lay_out(alignment)
+
+
 def _numerals(count: int) -> pa.Array:
     """So many ids, each followed by every separator in turn."""
     numbers, separators = np.divmod(np.arange(count * len(_SEPARATORS)), len(_SEPARATORS))

@@ -7,12 +7,14 @@ by a slot pivot: one aggregate spreads the children of each parent into a column
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.llm.frames import join_groups
 from pricelever.operators.ordering import ranked
+from pricelever.sources import files
 from pricelever.workspace import materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -32,6 +34,23 @@ class Manifest:
     sections: DataFrame
     proofs: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Store both tables as Parquet in the next numbered subfolder, which counts only once both are whole."""
+        spark = self.proofs.sparkSession
+        edition = f"{folder}/{files.attempt_name(max(files.finished_attempts(spark, folder), default=0) + 1)}"
+        self.proofs.write.parquet(f"{edition}/proofs")
+        self.sections.withColumn("root", F.lit(self.root).cast("string")).write.parquet(f"{edition}/sections")
+        files.mark_finished(spark, edition)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The newest whole manifest in `folder`. Trust its `root` only as far as you trust the folder."""
+        if not (editions := files.finished_attempts(spark, folder)):
+            raise FileNotFoundError(f"There is no manifest in {folder}.")
+        edition = files.literal(f"{folder}/{editions[max(editions)]}")
+        sections, proofs = (spark.read.parquet(f"{edition}/{table}") for table in ("sections", "proofs"))
+        return cls(sections.agg(F.max("root")).first()[0], sections.drop("root"), proofs)
+
 
 def leaf_hash(fields: Sequence[Column]) -> Column:
     """The hash of the fields, each written as its length in bytes, a colon and its text, or as `-` if it is null."""
@@ -146,6 +165,9 @@ def audit(docs: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence
     It is 'intact', 'missing' from the copy, 'unlisted' in the manifest, or 'altered' if rows with that id are both.
     A proof that does not lead to the root lists nothing. Repeated rows must be there equally often, and a null id is
     an id like any other. Two empty tables give an empty one.
+
+    A row that was dropped or repeated together with its proof goes unnoticed here. To know that a copy is complete,
+    compare the root of its own `build_manifest`.
     """
     found = docs.select("doc_id", leaf_hash([F.col(name) for name in fields]).alias("leaf"), F.lit(1).alias("weight"))
     listed = proofs.filter(fold(F.col("leaf"), F.col("proof")) == root).selectExpr("doc_id", "leaf", "-1")

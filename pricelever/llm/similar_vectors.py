@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricelever.llm.arrays import binaries, flat_bytes, lists, offsets_of, owners
 from pricelever.llm.buckets import map_visits
 from pricelever.llm.components import connected_components, spanning_links
-from pricelever.llm.frames import join_groups
+from pricelever.llm.frames import broadcast_if_few, join_groups
 from pricelever.llm.quantised import Quantised, cosines, judge_tile, quantise, unit_vectors, widened
 from pricelever.llm.vectors import as_matrix, by_dimensions, sample_by_id, usable_vectors
 from pricelever.workspace import materialize
@@ -226,3 +226,12 @@ def group_similar_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, tile_
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
+
+
+def drop_similar_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """The rows that `group_similar_vectors` marks as kept, with all their columns, whatever these are called.
+
+    Rows that share an id stay or go together. Those with a null id or an unusable vector stay.
+    """
+    dropped = materialize(group_similar_vectors(rows, min_cosine).filter("NOT kept").select("vec_id"))
+    return rows.join(broadcast_if_few(dropped), "vec_id", "left_anti").to(rows.schema)

@@ -147,3 +147,16 @@ def test_empty_and_whole_tables(spark, small_dir):
     rows = queries.read(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(*row[:-1], row[-1] and hashlib.sha256(row[-1].encode()).hexdigest()) for row in brute_force(rows)]
     assert sorted(map(tuple, queries.token_alignment(spark, small_dir).collect())) == sorted(expected)
+
+
+def test_spans_cover_each_text_with_the_bytes_of_their_tokens(spark):
+    rng = random.Random(34)
+    rows = [(i, "".join(rng.choices(FRAGMENTS, k=30))) for i in range(40)] + odd_rows() + [(41, "a▁b")]
+    spans = alignment.spans(alignment.align(F.col("text"), *DEFINITIONS))
+    for text, found in documents(spark, rows).select("text", spans).collect():
+        groups = groups_of(text)
+        ends = [end - 1 for end in itertools.accumulate(sum(len(A.id_to_token(i)) for i in a) for a, _ in groups)]
+        expected = [(*extent, *group) for extent, group in zip(itertools.pairwise([0, *ends]), groups, strict=True)]
+        assert list(map(tuple, found)) == expected
+        assert not groups or found[-1].end == len(text.encode())
+    assert documents(spark, [(1, None)]).select(spans).first()[0] == []

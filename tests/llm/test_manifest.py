@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelever.llm import manifest, queries
 from pricelever.operators.skew import HOT_ROWS_OPTION
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
 
 FIELDS = "lang STRING, source STRING, n_chars BIGINT"
@@ -102,3 +103,21 @@ def test_a_copy_is_audited_against_stored_proofs(spark, tmp_path):
     found = manifest.audit(copy, spark.read.parquet(f"{tmp_path}/proofs"), built.root, fields)
     statuses = ["intact", "missing", "intact", "missing", "unlisted", "altered", "unlisted"]
     assert dict(found.collect()) == dict(zip([None, *range(1, 7)], statuses, strict=True))
+
+
+def test_the_newest_whole_manifest_is_read_back(spark, tmp_path):
+    folder = f"{tmp_path}/manifest [1]"
+    with pytest.raises(FileNotFoundError, match="no manifest"):
+        manifest.Manifest.read(spark, folder)
+    for count in (0, 20):
+        rows = [(i, "text", [None, "en"][i % 2], "web", 4) for i in range(count)]
+        built = manifest.build_manifest(documents(spark, rows, FIELDS))
+        built.write(folder)
+        assert manifest.Manifest.read(spark, folder).root == built.root
+    failing = built.sections.withColumn("subroot", F.expr("string(raise_error('stopped halfway'))"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        manifest.Manifest("another root", failing, built.proofs.limit(1)).write(folder)
+    stored = manifest.Manifest.read(spark, folder)
+    assert stored.root == built.root
+    assert_same_rows(stored.sections, built.sections)
+    assert_same_rows(stored.proofs, built.proofs)

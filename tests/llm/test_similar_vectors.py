@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelever.llm import quantised, queries
-from pricelever.llm.similar_vectors import group_similar_vectors, place_in_tiles
+from pricelever.llm.similar_vectors import drop_similar_vectors, group_similar_vectors, place_in_tiles
 from tests.llm.corpora import embeddings, smallest_reachable
 
 
@@ -74,3 +74,11 @@ def test_empty_and_whole_tables(spark, large_dir):
     points = np.array([row.embedding for row in table.sort("vec_id").collect()])
     assert sorted(map(tuple, queries.embedding_groups(spark, large_dir).collect())) == brute_force(points)
     assert sorted(map(tuple, group_similar_vectors(table, 0.42).collect())) == brute_force(points, 0.42)
+
+
+def test_kept_rows_keep_their_columns(spark):
+    rows = [("a", 1, [1.0, 0.0]), ("b", 2, [9.0, 1.0]), ("c", 3, [0.0, 1.0]), ("d", None, [1.0, 0.0]), (None, 4, None)]
+    table = spark.createDataFrame(rows + rows[:2], "kept STRING, vec_id INT, embedding ARRAY<FLOAT>")
+    kept = drop_similar_vectors(table)
+    assert kept.schema == table.schema
+    assert sorted(str(row.kept) for row in kept.collect()) == ["None", "a", "a", "c", "d"]
