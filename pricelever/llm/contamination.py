@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelever.llm.frames import ascii_words, bind, broadcast_if_few, shingles, text_or_empty
+from pricelever.llm.frames import ascii_words, bind, broadcast_if_few, join_in_lanes, shingles, text_or_empty
 from pricelever.workspace import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -89,11 +89,13 @@ def _screen(docs: DataFrame, seeds: DataFrame, guarantees: list[int]) -> DataFra
         prints = F.concat(*[winnow(words, guarantee) for guarantee in guarantees])
         return F.array(F.struct(_document_key(), F.size(words), prints))
 
-    return (
+    prints = (
         docs.select("doc_id", F.inline(bind(_words(), sketch)).alias("document", "n_words", "prints"))
         .selectExpr("doc_id", "document", "n_words", "posexplode_outer(prints) AS (ordinal, print)")
         .selectExpr("doc_id", "document", "n_words", "ordinal", "print.*")
-        .join(seeds, "fingerprint", "left")
+    )
+    return (
+        join_in_lanes(prints, seeds, "fingerprint", "document, ordinal", "left")
         # One row without a match stays for each document, so that all are reported.
         .filter("length IS NOT NULL OR coalesce(ordinal, 0) = 0")
         .groupBy("document", "doc_id", "n_words")
@@ -121,7 +123,7 @@ def _extend(docs: DataFrame, screened: DataFrame) -> DataFrame:
 def _confirm(extended: DataFrame, passages: DataFrame) -> DataFrame:
     """For each document that holds a passage, `n_hit` and `items`."""
     weight = passages.selectExpr(f"coalesce(sum(1 + octet_length(passage) DIV {NARROW_ROW_BYTES}), 0)").first()[0]
-    found = extended.join(broadcast_if_few(passages, weight), "passage")
+    found = join_in_lanes(extended, passages, "passage", "document, start", size=weight)
     hits = found.groupBy("document").agg(
         F.expr("sort_array(collect_set(struct(start, start + length AS stop))) AS spans"),
         F.expr("sort_array(collect_set(item)) AS items"),
@@ -148,7 +150,7 @@ def find_overlap(
     """
     passages = materialize(_passages(benchmark, passage_words))
     seeds, guarantees = _seeds(passages, passage_words)
-    screened = materialize(_screen(docs, broadcast_if_few(materialize(seeds)), guarantees))
+    screened = materialize(_screen(docs, materialize(seeds), guarantees))
     hits = _confirm(_extend(docs, screened), passages)
     return screened.join(hits, "document", "left").selectExpr(
         "doc_id",

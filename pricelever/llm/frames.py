@@ -13,6 +13,7 @@ from pricelever.operators.skew import spread_join
 from pricelever.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_COPIES = 256
 BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**20
 
 
@@ -118,6 +119,23 @@ def join_groups(
     return spread_join(rows, groups, keys, salt, how, sizes).drop("lane", "lanes")
 
 
+def join_in_lanes(
+    rows: DataFrame, stored: DataFrame, key: str, salt: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join to a much smaller materialised table, when nobody has counted which keys of `rows` are hot.
+
+    If its `size` in narrow rows, by default its count, is too great for a broadcast, the table is copied into one lane
+    per shuffle partition, up to `MAX_COPIES`. Rows pick a lane by hashing `salt`, so every key is split.
+    """
+    if (stored.count() if size is None else size) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    lanes = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_COPIES)
+    salted = rows.withColumn("lane", F.expr(f"int(pmod(xxhash64({salt}), {lanes}))"))
+    copied = stored.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    # Spark's estimate of the table's size leaves out the copies.
+    return salted.join(copied.hint("merge"), [key, "lane"], how).drop("lane")
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each non-null `doc_id`: that with the greatest text, and of those the greatest written as JSON.
 

@@ -12,7 +12,15 @@ from pricelever.llm.arrays import majority_bits, offsets_of
 from pricelever.llm.buckets import map_groups, pairs_within, with_tiles
 from pricelever.llm.collisions import shared_keys
 from pricelever.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from pricelever.llm.frames import ascii_words, broadcast_if_few, map_batches, one_per_id, shingles, text_or_empty
+from pricelever.llm.frames import (
+    ascii_words,
+    broadcast_if_few,
+    join_groups,
+    map_batches,
+    one_per_id,
+    shingles,
+    text_or_empty,
+)
 from pricelever.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,8 +90,8 @@ def group_near_duplicates(
     )
     groups = members.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("size"))
     shared = materialize(groups.filter("size > 1"))
-    named = materialize(members.join(broadcast_if_few(shared), "component").select("node", "component_id"))
-    return prints.join(broadcast_if_few(named), "node", "left").selectExpr(
+    named = join_groups(members, shared, ["component"], "node", size="size").select("node", "n", "component_id")
+    return join_groups(prints, materialize(named), ["node"], "doc_id", "left").selectExpr(
         "doc_id", "node AS fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelever.llm.arrays import GOLDEN, eight_bytes, flat_bytes, lists, mix, ranges, run_offsets, structs
 from pricelever.llm.buckets import map_groups
 from pricelever.llm.burrows_wheeler import first_occurrences
-from pricelever.llm.frames import bind, blockwise, broadcast_if_few, one_per_id, positions, text_or_empty
+from pricelever.llm.frames import bind, blockwise, broadcast_if_few, join_groups, one_per_id, positions, text_or_empty
 from pricelever.workspace import materialize
 
 MIN_LENGTH = 100
@@ -91,8 +91,8 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
     """Each document's `segments` whose anchor occurs more than once in the corpus. No other can hold a repeat."""
     # Cutting the texts twice is cheaper in disk than storing all their segments.
     segments = texts.select("doc_id", F.inline(_segments(F.col("text"), length, ANCHOR_SHARES[0])))
-    repeated = materialize(segments.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    shared = segments.join(broadcast_if_few(repeated), "anchor", "left_semi")
+    repeated = materialize(segments.groupBy("anchor").count().filter("count > 1"))
+    shared = join_groups(segments, repeated, ["anchor"], "doc_id, start", size="count")
     return shared.groupBy("doc_id").agg(F.expr("collect_list(struct(anchor, start, windows)) AS segments"))
 
 
