@@ -33,10 +33,11 @@ _PIECE = pa.schema(
 _PIECE_SCHEMA = "container STRING, file STRING, piece BIGINT, content BINARY, sha256 STRING"
 _EMPTY_DIGEST = hashlib.sha256().hexdigest()
 _DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
-# A zip member that is encrypted, or packed by an unknown method, raises a `RuntimeError`.
+# A zip member that is encrypted or packed by an unknown method raises a `RuntimeError`, and a hard link to no member
+# a `KeyError`.
 _DAMAGE = (
-    EOFError, RuntimeError, ValueError, gzip.BadGzipFile, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile,
-    zlib.error,
+    EOFError, KeyError, RuntimeError, ValueError, gzip.BadGzipFile, lzma.LZMAError, tarfile.TarError,
+    zipfile.BadZipFile, zlib.error,
 )
 
 

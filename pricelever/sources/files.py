@@ -128,10 +128,12 @@ def openable(listing: DataFrame, folder: str, held_bytes: int) -> DataFrame:
 
 
 class _Reader(io.BufferedReader):
-    """A PyArrow file on which, as on bytes in memory, a seek back from the end stops at the start."""
+    """A PyArrow file that, like bytes in memory, allows a seek beyond its end, or back from there beyond its start."""
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return super().seek(max(offset, -self.raw.size()) if whence == io.SEEK_END else offset, whence)
+        size = self.raw.size()
+        targets = {io.SEEK_SET: offset, io.SEEK_CUR: self.tell() + offset, io.SEEK_END: max(size + offset, 0)}
+        return super().seek(min(targets[whence], size))
 
 
 def open_each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:

@@ -102,7 +102,15 @@ def test_a_large_member_is_parsed_by_several_tasks(spark, as_on_a_cluster, tmp_p
     assert {len(row.product) for row in rows} == {33} and len({row.task for row in rows}) > 3
 
 
+def dangling_link():
+    entry = tarfile.TarInfo("a.csv")
+    entry.type, entry.linkname = tarfile.LNKTYPE, "absent.csv"
+    return entry.tobuf() + tarred()
+
+
 DAMAGED = {
+    "member beyond the end.zip": zipped(("a.csv", LENS)).replace(b"\0\0\0\0a.csvPK", b"\0\0\1\0a.csvPK"),
+    "dangling link.tar": dangling_link(),
     "cut off.zip": zipped(("a.csv", CURVE))[:-30],
     "altered.zip": zipped(("a.csv", LENS), ("b.csv", CURVE), method=zipfile.ZIP_STORED).replace(b",64", b",65"),
     "plain.zip": HEADER,
