@@ -252,7 +252,7 @@ def read_extracts(spark: SparkSession, path: str, columns: Columns = STANDARD_CO
 
 
 def watch_extracts(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """A stream of the `path`, `length` and `content` of arriving extracts. Only a small plain file's content is read."""
+    """A stream of the `path`, `length` and `content` of arriving extracts. Only small plain files are read here."""
     # By default a stream ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     listing, is_plain = reader.load(folder, schema=_FILE_SCHEMA), _is_plain(spark, "path", "length")

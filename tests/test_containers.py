@@ -51,7 +51,8 @@ def inside(rows, folder):
 @pytest.mark.parametrize("whole_bytes", [20, 2**25])
 def test_every_member_is_a_file_with_its_own_header(spark, with_options, tmp_path, whole_bytes):
     with_options({extracts.WHOLE_FILE_OPTION: str(whole_bytes)})
-    members = [("./a.csv", b"id,product,price,demand\nx,lens,1,2\n"), ("é 100%+.csv", b"demand,price,product\n2,1,lens")]
+    members = [("./a.csv", b"id,product,price,demand\nx,lens,1,2\n")]
+    members += [("é 100%+.csv", b"demand,price,product\n2,1,lens")]
     litter = [("sub/", b""), ("__MACOSX/._a.csv", LENS), (".hidden", LENS), ("none.csv", b""), ("notes.txt", b"Hello")]
     contents = {
         "a.zip": zipped(*members, *litter),
