@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import denoised, double
 from pricelever.operators.causal import MIN_UNEXPLAINED_SHARE
+from pricelever.operators.cleaning import with_logs
 from pricelever.operators.context import CONTROLS, with_controls
 from pricelever.operators.estimation import PRICE_VARIES, with_lines
 from pricelever.operators.regression import added_up, coefficients, pair, prediction, ridge, sums_of_products
-from pricelever.operators.skew import spread_join
+from pricelever.operators.skew import gather_unless_hot, spread_join
 from pricelever.operators.tallies import statistics
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize
@@ -51,35 +52,72 @@ def _training_sums(rows: DataFrame, folds: int) -> DataFrame:
     return derive(weighted, **gaps).groupBy(*_OFFER).agg(*sums)
 
 
-def _product_models(offers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per product and fold: the effects of the controls, and the means they are measured from."""
-    pooled = named(**added_up(_VARIABLES))
+def _product_sums(offers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product and fold: the family, the training means and the sums of products within merchants."""
     means = named(**{f"{name}_mean": f"try_divide(sum({name}_total), sum(n_training))" for name in _VARIABLES})
     # Products without a family share the hash of null, and so learn from one another.
-    products = materialize(
+    return (
         offers.groupBy("product", "fold")
-        .agg(*means, *pooled)
+        .agg(*means, *named(**added_up(_VARIABLES)))
         .join(catalog.select("product", "family_id"), "product", "left")
         .withColumn("family_id", F.xxhash64("family_id"))
     )
+
+
+def _product_models(products: DataFrame) -> DataFrame:
+    """Each product's `models`, one per fold: the effects of the controls, and each target's usual level net of them."""
+    pooled = named(**added_up(_VARIABLES))
     overall = F.broadcast(ridge(products.groupBy("fold").agg(*pooled), TARGETS, PENALTIES))
     family_sums = products.groupBy("family_id", "fold").agg(*named(n="count(*)"), *pooled)
     families = materialize(ridge(family_sums.join(overall, "fold"), TARGETS, PENALTIES))
     with_priors = spread_join(products, families, ["family_id", "fold"], "product").drop("n", "lane", "lanes")
-    return ridge(with_priors, TARGETS, PENALTIES)
+    usual = {f"{target}_usual": f"{target}_mean - {prediction(target, CONTROLS, '{}_mean')}" for target in TARGETS}
+    model = f"struct(fold AS held_out, {', '.join([*coefficients(TARGETS, CONTROLS), *usual])})"
+    solved = derive(ridge(with_priors, TARGETS, PENALTIES), **usual)
+    return solved.groupBy("product").agg(*named(models=f"sort_array(collect_list({model}))"))
+
+
+def _with_training_totals(rows: DataFrame) -> DataFrame:
+    """Give each row the number and the totals of its product's and merchant's rows in the other folds."""
+    by_fold = "PARTITION BY product, seller ORDER BY fold"
+    all_folds = f"OVER ({by_fold} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    own_fold = f"OVER ({by_fold} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    totals = {"n_training": "count(*)", **{f"{name}_total": f"sum({name})" for name in _VARIABLES}}
+    return derive(rows, **{name: f"{total} {all_folds} - {total} {own_fold}" for name, total in totals.items()})
 
 
-def _offer_models(rows: DataFrame, catalog: DataFrame, folds: int) -> DataFrame:
-    """Per product, merchant and fold: the level and coefficients that predict each target."""
-    offers = materialize(_training_sums(rows, folds))
+def _with_model(totals: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the level and coefficients that predict each target to the training totals of a merchant and fold."""
     levels = {}
     for target in TARGETS:
         own = f"{target}_total - {prediction(target, CONTROLS, '{}_total')}"
-        usual = f"{target}_mean - {prediction(target, CONTROLS, '{}_mean')}"
         weight = double(PRODUCT_LEVEL_WEIGHT)
-        levels[f"{target}_level"] = f"({own} + {weight} * ({usual})) / (n_training + {weight})"
-    models = offers.filter("n_held_out > 0").join(_product_models(offers, catalog), ["product", "fold"])
-    return materialize(models.select(*_OFFER, "n_held_out", *coefficients(TARGETS, CONTROLS), *named(**levels)))
+        levels[f"{target}_level"] = f"({own} + {weight} * {target}_usual) / (n_training + {weight})"
+    chosen = derive(totals.join(models, "product"), model="models[fold]").select(*totals.columns, "model.*")
+    return derive(chosen, **levels)
+
+
+def _cross_fitted(dealt: DataFrame, catalog: DataFrame, folds: int) -> DataFrame:
+    """Each row with the level and coefficients that the other folds give it.
+
+    Most merchants have so few rows of a product that their sums take more room than the rows. These sums are therefore
+    formed where the product's rows lie and never moved. Only those of hot products are shuffled and stored.
+    """
+    ordinary, hot = gather_unless_hot(dealt, ["product"])
+    ordinary = with_logs(ordinary)
+    products = _product_sums(_training_sums(ordinary, folds), catalog)
+    if hot is not None:
+        offers = materialize(_training_sums(with_logs(hot), folds).withColumnRenamed("n_held_out", "n"))
+        products = products.union(_product_sums(offers, catalog))
+    models = _product_models(materialize(products))
+
+    fitted = [*coefficients(TARGETS, CONTROLS), *(f"{target}_level" for target in TARGETS)]
+    result = _with_model(_with_training_totals(ordinary), models).select(*ordinary.columns, *fitted)
+    if hot is None:
+        return result
+    offer_models = _with_model(offers.filter("n > 0"), models).select(*_OFFER, *fitted)
+    spread = spread_join(hot, offer_models, _OFFER, salt="price, demand, spark_partition_id()", sizes=offers)
+    return result.union(with_logs(spread).select(*result.columns))
 
 
 def debiased_slopes(
@@ -91,21 +129,11 @@ def debiased_slopes(
     Where next to none is left, the product has no debiased elasticity.
     """
     # Copies of a row share a fold, or each would give the other away.
-    dealt = materialize(
-        with_controls(rows, promotions).select(
-            *("product", "price", "demand", *CONTROLS),
-            *named(
-                seller="xxhash64(merchant)",
-                fold=f"int(pmod(xxhash64(obs_id), {folds}))",
-                log_price="ln(price)",
-                log_demand="ln(demand)",
-            ),
-        )
-    )
-    models = _offer_models(dealt, catalog, folds)
-    sizes = models.withColumnRenamed("n_held_out", "n")
+    offer = named(seller="xxhash64(merchant)", fold=f"int(pmod(xxhash64(obs_id), {folds}))")
+    needed = rows.select("product", "observed_at", "price", "demand", *offer)
+    dealt = materialize(with_controls(needed, promotions).drop("observed_at", "on_promo"))
     residuals = derive(
-        spread_join(dealt, models, _OFFER, salt="price, demand, spark_partition_id()", sizes=sizes),
+        _cross_fitted(dealt, catalog, folds),
         u=f"log_price - log_price_level - {prediction('log_price', CONTROLS)}",
         v=f"log_demand - log_demand_level - {prediction('log_demand', CONTROLS)}",
     )

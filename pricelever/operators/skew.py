@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named
+from pricelever.workspace import materialize
 
 HOT_ROWS_OPTION = "spark.pricelever.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -39,6 +40,34 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(table) if count <= MAX_BROADCAST_KEYS else table
 
 
+def frequent_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The `key_hash` and number of `key_rows` of the keys with more than `limit` rows, or None if there are none.
+
+    Only hashes are shuffled. The table is marked for broadcast if it is small enough.
+    """
+    sizes = with_key_hash(rows, keys).groupBy("key_hash").agg(*named(key_rows="count(*)"))
+    frequent = materialize(sizes.filter(f"key_rows > {limit}"))
+    if not (count := frequent.count()):
+        return None
+    return F.broadcast(frequent) if count <= MAX_BROADCAST_KEYS else frequent
+
+
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows into those of ordinary keys and those of hot keys, or None if no key is hot.
+
+    Each ordinary key is brought into one task, so that no window or aggregate within a key shuffles again. `rows` is
+    read once to count the keys, and again by each part.
+    """
+    # A stated number of tasks keeps adaptive execution from merging partitions that are small only while compressed.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = frequent_keys(rows, keys, hot_rows(rows.sparkSession))
+    if hot is None:
+        return rows.repartition(tasks, *keys), None
+    hashed = with_key_hash(rows, keys)
+    ordinary, heavy = (hashed.join(hot, "key_hash", how).drop("key_hash") for how in ("left_anti", "left_semi"))
+    return ordinary.repartition(tasks, *keys), heavy
+
+
 def spread_join(
     rows: DataFrame,
     groups: DataFrame,

@@ -1,8 +1,10 @@
 """Give observations the facts that were in force for their product at their time.
 
 A range join would pair every row of a product with every one of its events, and one timeline per product would
-sort the whole panel. Instead the events are cut into *periods*, one for each product and month that has rows.
-A period holds its own events and the facts carried into it, and the rows meet it in one salted join.
+sort the whole panel. Instead the events are cut into *periods*. A period holds its own events and the facts carried
+into it, and the rows meet it in one salted join. A product with many events has a period for each month that has
+rows. Any other has a single one, so unless it is hot its rows come out together, and an aggregate by product that
+follows shuffles one row for it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +13,25 @@ from pricelever.functions.dates import month_of
 from pricelever.functions.formulas import derive, named
 from pricelever.operators.history import dated
 from pricelever.operators.ordering import Fold, running_per, top_per
-from pricelever.operators.skew import spread_join
+from pricelever.operators.skew import frequent_keys, spread_join, with_key_hash
 from pricelever.workspace import materialize
 
 # A period with more events than this does not list them. Its rows and events are sorted together in slices.
 MAX_LISTED_EVENTS = 512
+# Each row looks through its period's events, so a product with more than this is cut into months.
+MAX_UNCUT_EVENTS = 64
 
 _PERIOD = ["product", "month"]
+# Stands in for the month of a period that covers all time.
+_UNCUT = "DATE '1970-01-01'"
+
+
+def _with_period(table: DataFrame, time: str, cut: DataFrame | None) -> DataFrame:
+    """Add the `month` of each row's period, given the products that are `cut` into months."""
+    if cut is None:
+        return derive(table, month=_UNCUT)
+    marked = with_key_hash(table, ["product"]).join(cut, "key_hash", "left")
+    return derive(marked, month=f"nvl2(key_rows, {month_of(time)}, {_UNCUT})").drop(*cut.columns)
 
 
 def _periods(rows: DataFrame, events: DataFrame, facts: list[str]) -> DataFrame:
@@ -49,8 +63,9 @@ def as_of(rows: DataFrame, events: DataFrame) -> DataFrame:
     more if some period is too eventful to list.
     """
     facts = events.drop("product", "since").columns
-    placed = derive(dated(rows), month=month_of("observed_at"))
-    events = derive(events.filter("since IS NOT NULL"), month=month_of("since"))
+    events = events.filter("since IS NOT NULL")
+    cut = frequent_keys(events, ["product"], min(MAX_UNCUT_EVENTS, MAX_LISTED_EVENTS))
+    placed, events = _with_period(dated(rows), "observed_at", cut), _with_period(events, "since", cut)
     periods = _periods(placed, events, facts)
 
     begun = "filter(events, event -> event.since <= observed_at)"

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from pricelever.operators import attributes, blocks, bootstrap, context, pooling, timelines
+from pricelever.operators import attributes, blocks, bootstrap, context, debiasing, pooling, skew, timelines
 from pricelever.plans import diagnostics, modelling, preparation, reporting
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -172,6 +172,39 @@ def test_context_at_the_edges_of_promotions_and_costs(spark, monkeypatch, listed
     assert_same_rows(context.with_context(rows, promotions, frame(spark, costs, "unit_costs")), expected)
 
 
+def test_only_products_with_many_events_are_cut_into_months(spark, with_options):
+    with_options({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    changes, days = {"calm": range(0, 400, 100), "busy": range(0, 400, 4)}, range(0, 400, 10)
+    costs = [(product, day(number), 1.0 + number) for product in changes for number in changes[product]]
+    expected = [(name, day(when), 1.0 + when - when % changes[name].step) for name in changes for when in days]
+    rows = frame(spark, [row[:2] for row in expected], "product STRING, observed_at TIMESTAMP_NTZ")
+    unit_costs = frame(spark, [(number, *cost) for number, cost in enumerate(costs)], "unit_costs")
+    found = context.with_context(rows, unit_costs=unit_costs).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:3] for row in found], expected)
+    tasks = {product: len({row.task for row in found if row.product == product}) for product in changes}
+    assert tasks["calm"] == 1 and tasks["busy"] > 1
+
+
+def test_debiasing_stores_sums_by_merchant_only_for_hot_products(spark, with_options, monkeypatch, tmp_path):
+    # Made-up products of 60 and of 140 rows, spread thinly over 30 merchants.
+    chance, stored, materialize = np.random.default_rng(7), [], debiasing.materialize
+    rows = observations((product, *chance.uniform(1, 9, 2)) for product in "a" * 60 + "b" * 140)
+    add_file(tmp_path, "promotions", [(1, "a", day(10), day(30)), (2, "b", day(90), day(120))])
+    add_file(tmp_path, "product_catalog", [("a", None, 1, 1.0)])
+    data_dir = add_file(tmp_path, "price_observations", [row | {"merchant": str(chance.integers(30))} for row in rows])
+
+    def recorded(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(debiasing, "materialize", recorded)
+    unsplit = modelling.debiased_elasticity(spark, data_dir).dropna().collect()
+    # The rows, then five folds for each of two products and two families.
+    assert len(unsplit) == 2 and [table.count() for table in stored] == [200, 10, 10]
+    with_options({skew.HOT_ROWS_OPTION: "100"})
+    assert_same_rows(modelling.debiased_elasticity(spark, data_dir), unsplit)
+
+
 def test_debiasing_recovers_a_planted_elasticity(spark, tmp_path):
     # Made-up sellers who charge more in high season and at the dearer shop, and less on promotion.
     chance, rows = np.random.default_rng(6), []
