@@ -9,7 +9,7 @@ from pricelever.functions.formulas import derive, named
 from pricelever.operators import catalogue, cleaning, context, qualification
 from pricelever.plans.inputs import clean_rows, observations
 from pricelever.settings import DEFAULTS, STANDARD_COLUMNS, Columns, Settings
-from pricelever.sources import archive, containers, extracts, fingerprints
+from pricelever.sources import archive, containers, extracts, files, fingerprints
 from pricelever.sources.tables import read_table, table_path, write_table
 from pricelever.workspace import materialize, new_folder
 
@@ -28,20 +28,11 @@ def read_observation_files(spark: SparkSession, data_dir: str, output_dir: str |
     return extracts.accepted(records).withColumnRenamed("file", "file_id")
 
 
-def load_archive(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, columns: Columns = STANDARD_COLUMNS
-) -> DataFrame:
-    """Load plain and compressed CSV extracts from monthly subfolders, such as `2025-03`, into one stored raw panel.
-
-    One write stores the panel and the refusals as two partitions, by `kind`, of the next edition of the table
-    `output_dir`/extracts, each by `delivered_month`. A damaged file, or one in no month's folder, stops the job and
-    leaves the previous edition current. The panel is returned as read back, each `file` by its name. The members of
-    a container have its month and `compression`.
-    """
-    records = extracts.Extracts.at(spark, archive_dir, columns, nested=True).records
+def _archive_rows(records: DataFrame) -> DataFrame:
+    """The accepted records and the refusals of an archive, as they are stored."""
     records = derive(records.filter("outcome IS NOT NULL OR status != 'ok'"), delivery=containers.delivered_as("file"))
     month = "try_to_date(split_part(delivery, '/', -2), 'yyyy-MM')"
-    rows = records.select(
+    return records.select(
         *named(
             file="substring_index(delivery, '/', -1) || substring(file, length(delivery) + 1)",
             compression=extracts.compression_of("delivery"),
@@ -51,7 +42,21 @@ def load_archive(
         ),
         *extracts.PANEL_COLUMNS,
     )
-    stored = write_table(rows, output_dir, "extracts", partitions=["kind", "delivered_month"])
+
+
+def load_archive(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, columns: Columns = STANDARD_COLUMNS
+) -> DataFrame:
+    """Load plain and compressed CSV extracts from monthly subfolders, such as `2025-03`, into one stored raw panel.
+
+    One write stores the panel and the refusals as two partitions, by `kind`, of the next edition of the table
+    `output_dir`/extracts, each by `delivered_month`. A damaged file, or one in no month's folder, stops the job and
+    leaves the previous edition current. The panel is returned as read back, each `file` by its name. The members of
+    a container have its month and `compression`.
+    """
+    with files.packed_scans(spark):
+        rows = _archive_rows(extracts.Extracts.at(spark, archive_dir, columns, nested=True).records)
+        stored = write_table(rows, output_dir, "extracts", partitions=["kind", "delivered_month"])
     rejected = stored.filter("kind = 'rejected'").groupBy("reason").count()
     log.info("Rejected files and records: %s", dict(rejected.collect()))
     return stored.filter("kind = 'panel'").select("file", "delivered_month", "compression", *extracts.PANEL_COLUMNS)

@@ -2,9 +2,9 @@
 
 Spark's CSV source binds all files to one column order, cannot tell a short record from an overlong one, and
 does not split files with quoted line breaks. Here texts are cut into records and fields by regular expressions
-instead, inside the JVM and without a shuffle. A small plain file is one such text. A large or compressed one is
-*streamed*: Spark's text source reads it line by line, and `csv_lines` bundles the lines into small texts. Each
-member of one of the `containers`, such as a zip archive, counts as a file.
+instead, inside the JVM and without a shuffle. A small plain file is one such text, and so is a `small_packed` one. Any
+other is *streamed*: Spark's text source reads it line by line, and `csv_lines` bundles the lines into small texts.
+Each member of one of the `containers`, such as a zip archive, counts as a file.
 
 The readers return *records*: one row per data record, and for each file one *listing* row with a null `outcome`.
 Besides `file` and the four raw texts, each holds
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pricelever.functions.formulas import derive, named, once
 from pricelever.operators.cleaning import IS_CLEAN, REQUIRED_COLUMNS, coerce_numeric
 from pricelever.settings import STANDARD_COLUMNS, Columns
-from pricelever.sources import containers, csv_lines, files
+from pricelever.sources import containers, csv_lines, files, small_packed
 from pricelever.sources.csv_grammar import BYTE_ORDER_MARK, FIELD, RECORD
 from pricelever.workspace import materialize
 
@@ -135,9 +135,9 @@ def _unmarked(content: str) -> str:
     return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
 
 
-def _whole(rows: DataFrame, file: str, content: str) -> DataFrame:
-    """Files that are held whole, given as two formulas."""
-    digest = f"sha2({content}, 256)"
+def _whole(rows: DataFrame, file: str, content: str, digest: str | None = None) -> DataFrame:
+    """Files that are held whole, given as formulas. The `digest` defaults to that of the content."""
+    digest = digest or f"sha2({content}, 256)"
     return rows.select(*named(file=file, csv_text=_unmarked(content), continues="false", sha256=digest))
 
 
@@ -203,6 +203,21 @@ def _contained(listing: DataFrame, folder: str, strict: bool = True) -> DataFram
     return texts.union(_regrouped(cut.filter("sha256 IS NOT NULL").select("file", "sha256"), csv_lines.of_pieces(cut)))
 
 
+def _unpacked(listing: DataFrame) -> tuple[DataFrame, str | None]:
+    """The small compressed files in a listing, and a condition for those that must be streamed after all, if any.
+
+    Those are the files that seem damaged or unpack to more than a task may hold. They are told by the range of their
+    sizes, so that no list of paths is needed.
+    """
+    unpacked = small_packed.unpack(listing, whole_file_bytes(listing.sparkSession))
+    least, most = unpacked.filter("content IS NULL").selectExpr("min(length)", "max(length)").first()
+    is_left = None
+    if least is not None:
+        unpacked = unpacked.filter(f"length NOT BETWEEN {least} AND {most}")
+        is_left = f"_metadata.file_size BETWEEN {least} AND {most}"
+    return _whole(unpacked, "path", "content", "sha256"), is_left
+
+
 def _is_plain(spark: SparkSession, name: str = "_metadata.file_name", size: str = "_metadata.file_size") -> str:
     """Whether a file is parsed as one text. On a scan's metadata, Spark applies this before it opens any."""
     return f"({size} <= {whole_file_bytes(spark)} AND NOT {name} RLIKE r'{_COMPRESSED}|{_CONTAINER}')"
@@ -231,13 +246,20 @@ class Extracts:
             raise FileNotFoundError(f"There are no CSV extracts at {path}.")
         listing = spark.read.load(files.literal(path), "binaryFile", recursiveFileLookup=nested)
         is_plain, is_container = _is_plain(spark), f"_metadata.file_name RLIKE r'{_CONTAINER}'"
-        is_streamed = f"NOT ({is_plain} OR {is_container})"
-        counts = [f"count_if({kind})" for kind in ("true", is_streamed, is_container)]
-        n_filled, n_streamed, n_containers = listing.selectExpr(*counts).first()
-        texts, streamed = _whole(listing.filter(is_plain), "path", "content"), None
+        is_small = f"""(NOT {is_container} AND _metadata.file_name RLIKE r'{small_packed.ENDING}$'
+            AND _metadata.file_size <= {small_packed.MAX_BYTES})"""
+        is_streamed = f"NOT ({is_plain} OR {is_container} OR {is_small})"
+        counts = [f"count_if({kind})" for kind in ("true", is_streamed, is_container, is_small)]
+        texts, streamed, is_left = _whole(listing.filter(is_plain), "path", "content"), None, None
+        n_filled, n_streamed, n_containers, n_small = listing.selectExpr(*counts).first()
         if n_containers:
             texts = texts.union(_contained(listing.filter(is_container), path))
-        if n_streamed:
+        if n_small:
+            unpacked, is_left = _unpacked(listing.filter(is_small))
+            texts = texts.union(unpacked)
+        if is_left:
+            is_streamed += f" OR ({is_small} AND {is_left})"
+        if n_streamed or is_left:
             streamed = listing.filter(is_streamed)
             scan = spark.read.text(files.literal(path), lineSep="\n", recursiveFileLookup=nested)
             texts = texts.union(_streamed(streamed, scan.filter(is_streamed)))

@@ -4,6 +4,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -11,9 +12,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelever.workspace import session_option
+
 # Spark writes this marker into a folder once every file of the output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 _READ_BYTES = 2**20
+_OPEN_COST_OPTION, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 128 * 2**10
 
 
 def _locate(spark: SparkSession, path: str):
@@ -82,6 +86,15 @@ def path_in(url: str) -> str:
     return rf"url_decode(replace(regexp_replace({url}, r'^(\w+):///', '$1:/'), '+', '%2B'))"
 
 
+def packed_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans give a task up to about a thousand small files, unless the session says otherwise.
+
+    Spark counts every file as at least 4 MiB, and so starts a task for each 32 of them however little they hold. The
+    setting also moves the cuts in large files, so open extracts and read their records within the same block.
+    """
+    return session_option(spark, _OPEN_COST_OPTION, spark.conf.get(_OPEN_COST_OPTION, str(_OPEN_COST_BYTES)))
+
+
 def count_listed(listing: DataFrame) -> int:
     """How many files Spark found for a scan. Unlike the scan's rows, these include the files of zero bytes."""
     return len(listing._jdf.inputFiles())

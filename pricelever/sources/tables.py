@@ -53,11 +53,13 @@ def write_table(rows: DataFrame, folder: str | None, name: str, partitions: Sequ
     """Store the next edition of the Parquet table `name` in `folder`, or in a new work folder, and read it back.
 
     Each edition is a numbered subfolder. Earlier ones stay, so neither a failed write nor a running reader loses data.
+    The rows of each of the `partitions` are brought together first, or every task would write a file into every one.
     """
     spark = rows.sparkSession
     table = f"{folder or new_folder(spark, 'output')}/{name}"
     path = f"{table}/{files.attempt_name(max(files.finished_attempts(spark, table), default=0) + 1)}"
-    rows.write.parquet(path, partitionBy=list(partitions) or None)
+    arranged = rows.hint("rebalance", *partitions) if partitions else rows
+    arranged.write.parquet(path, partitionBy=list(partitions) or None)
     log.info("Wrote %s", path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 

@@ -228,6 +228,34 @@ def test_an_archive_is_stored_by_month_with_its_refusals(spark, tmp_path):
     assert_same_rows(refused, [("a.csv", "overlong"), ("no header.csv.gz", "bad_header"), *empty])
 
 
+def test_many_small_extracts_are_stored_as_one_file_a_month(spark, tmp_path):
+    contents = {f"2024-0{1 + n % 2}/{n}.csv": HEADER + b"%s,1,2" % (b"x" * (1 + n)) for n in range(100)}
+    assert preparation.load_archive(spark, fill(tmp_path / "in", contents), str(tmp_path / "out")).count() == 100
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
+
+
+def test_an_archived_record_may_cross_the_splits_of_its_file(spark, with_options, tmp_path):
+    with_options(dict.fromkeys([extracts.WHOLE_FILE_OPTION, "spark.sql.files.maxPartitionBytes"], "300000"))
+    title = "looks like,1,2\n" * 50_000
+    folder = fill(tmp_path, {"2024-01/a.csv": HEADER + f'first,9,3\n"{title}",9,3\nlast,9,3'.encode()})
+    assert_same_rows(preparation.load_archive(spark, folder).select("product"), [("first",), (title,), ("last",)])
+
+
+def test_small_compressed_files_are_streamed_only_if_they_unpack_to_much(spark, with_options, tmp_path):
+    with_options({extracts.WHOLE_FILE_OPTION: "5000"})
+    contents = {
+        "two streams.csv.gz": gzip.compress(HEADER + b"le") + gzip.compress(b"ns,1,2"),
+        "two streams.csv.bz2": bz2.compress(HEADER + b"le") + bz2.compress(b"ns,1,2"),
+        "long.csv.gz": gzip.compress(HEADER + b"lens,1,2\n" * 9000),
+    }
+    opened = extracts.Extracts.at(spark, fill(tmp_path, contents))
+    assert_same_rows(opened.streamed.select("_metadata.file_name"), [("long.csv.gz",)])
+    records = opened.records.collect()
+    assert [row.product for row in records if row.outcome] == ["lens"] * 9002
+    digests = {hashlib.sha256(content).hexdigest() for name, content in contents.items() if name != "long.csv.gz"}
+    assert {row.sha256 for row in records} == {*digests, None}
+
+
 DAMAGED = {
     "cut off.csv.gz": gzip.compress(numbered_records(5000))[:-500],
     "plain.csv.gz": HEADER,
