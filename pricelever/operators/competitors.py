@@ -7,11 +7,14 @@ from pricelever.functions.dates import day_of
 from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import is_finite
 from pricelever.operators.ordering import Fold, first_per, running_per, top_per
-from pricelever.operators.skew import spread_join
+from pricelever.operators.skew import gather_unless_hot, spread_join
 from pricelever.workspace import materialize
 
 QUOTE_LIFE_DAYS = 30
 _MARKET = ["product", "day"]
+# A quote, the number of quotes that stand in its market, how many of them are cheaper, and the two lowest.
+_PLACED = [*_MARKET, "merchant", "price", "n", "n_cheaper", "leaders"]
+_STANDING_DAYS = "explode(filter(days, day -> day >= quoted AND day <= last_day))"
 
 
 def daily_quotes(rows: DataFrame) -> DataFrame:
@@ -22,6 +25,11 @@ def daily_quotes(rows: DataFrame) -> DataFrame:
     return first_per(days, keys, [F.desc("observed_at"), F.desc("obs_id")]).select(*keys, "price")
 
 
+def _with_last_day(quotes: DataFrame, life_days: int) -> DataFrame:
+    next_quote = "lead(quoted) OVER (PARTITION BY product, merchant ORDER BY quoted)"
+    return derive(quotes, last_day=f"least(quoted + {life_days}, {next_quote} - 1)")
+
+
 def _standing(quotes: DataFrame, life_days: int) -> DataFrame:
     """Each quote for every `day` on which it still stands and anyone quotes its product.
 
@@ -33,20 +41,27 @@ def _standing(quotes: DataFrame, life_days: int) -> DataFrame:
     # A quote expires in the period that it was made in or in the next.
     reachable = derive(busy, period=f"explode(array({period}, {period} - 1))").groupBy("product", "period")
     calendars = materialize(reachable.agg(*named(n="sum(n)", days="collect_list(quoted)")))
-    next_quote = "lead(quoted) OVER (PARTITION BY product, merchant ORDER BY quoted)"
-    lives = derive(quotes, period=period, last_day=f"least(quoted + {life_days}, {next_quote} - 1)")
+    lives = derive(_with_last_day(quotes, life_days), period=period)
     return spread_join(lives, calendars, ["product", "period"], "merchant").select(
-        *quotes.columns, *named(day="explode(filter(days, day -> day >= quoted AND day <= last_day))")
+        *quotes.columns, *named(day=_STANDING_DAYS)
     )
 
 
-def price_gaps(rows: DataFrame, life_days: int = QUOTE_LIFE_DAYS) -> DataFrame:
-    """For each daily quote in clean rows: how many other merchants compete, how many are cheaper, and the cheapest.
+def _placed_together(quotes: DataFrame, life_days: int) -> DataFrame:
+    """The `_PLACED` columns for products whose quotes each lie in one task. Nothing is shuffled or stored."""
+    ahead = f"PARTITION BY product ORDER BY quoted RANGE BETWEEN CURRENT ROW AND {life_days} FOLLOWING"
+    lives = derive(_with_last_day(quotes, life_days), days=f"collect_set(quoted) OVER ({ahead})")
+    standing = lives.select(*quotes.columns, *named(day=_STANDING_DAYS))
+    by_price = f"PARTITION BY {', '.join(_MARKET)} ORDER BY price"
+    market = f"OVER ({by_price}, merchant ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    leaders = ", ".join(f"nth_value(struct(price, merchant), {place}) {market}" for place in (1, 2))
+    led = derive(standing, n=f"count(*) {market}", leaders=f"array({leaders})")
+    return derive(led, n_cheaper=f"rank() OVER ({by_price}) - 1L").filter("day = quoted").select(*_PLACED)
 
-    A competitor counts at its latest quote of that day or the `life_days` before. Without one, the counts are 0 and
-    the rest is null. Merchants are never paired: a quote's place in the day's price order is a running count.
-    """
-    standing = materialize(_standing(materialize(daily_quotes(rows)), life_days))
+
+def _placed_apart(quotes: DataFrame, life_days: int) -> DataFrame:
+    """The same for products with too many quotes for one task, however many merchants quote on one day."""
+    standing = materialize(_standing(quotes, life_days))
     sizes = materialize(standing.groupBy(*_MARKET).agg(*named(n="count(*)")))
     two_lowest = top_per(standing, _MARKET, ["price", "merchant"], 2).groupBy(*_MARKET)
     markets = two_lowest.agg(*named(leaders="sort_array(collect_list(struct(price, merchant)))")).join(sizes, _MARKET)
@@ -55,7 +70,19 @@ def price_gaps(rows: DataFrame, life_days: int = QUOTE_LIFE_DAYS) -> DataFrame:
     offers = standing.select(*_MARKET, "price", *named(weight="1", merchant="string(NULL)"))
     probes = standing.filter("day = quoted").select(*_MARKET, "price", *named(weight="0"), "merchant")
     counted = running_per(offers.union(probes), _MARKET, ["price", "weight"], n_cheaper=Fold("sum", "weight"))
-    placed = spread_join(counted.filter("weight = 0"), markets, _MARKET, "merchant", sizes=sizes)
+    return spread_join(counted.filter("weight = 0"), markets, _MARKET, "merchant", sizes=sizes).select(*_PLACED)
+
+
+def price_gaps(rows: DataFrame, life_days: int = QUOTE_LIFE_DAYS) -> DataFrame:
+    """For each daily quote in clean rows: how many other merchants compete, how many are cheaper, and the cheapest.
+
+    A competitor counts at its latest quote of that day or the `life_days` before. Without one, the counts are 0 and
+    the rest is null. Merchants are never paired: a quote's place in the day's price order is a running count.
+    """
+    ordinary, hot = gather_unless_hot(materialize(daily_quotes(rows)), ["product"])
+    placed = _placed_together(ordinary, life_days)
+    if hot is not None:
+        placed = placed.union(_placed_apart(hot, life_days))
     rivalled = derive(placed, rival="get(filter(leaders, leader -> leader.merchant != merchant), 0)")
     return derive(rivalled, gap="(price / rival.price - 1) * 100").select(
         "product",

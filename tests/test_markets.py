@@ -48,6 +48,17 @@ def test_a_product_with_a_crowd_of_merchants(spark, tmp_path):
     assert_matches_statement(pricing.competitor_price_gaps(spark, data_dir), "competitor_price_gaps", data_dir)
 
 
+def test_the_quotes_of_ordinary_products_are_ranked_after_one_shuffle(spark, tmp_path, capsys):
+    pick = random.Random(43).randrange
+    rows = [(f"p{pick(6)}", str(pick(9)), pick(200), 1 + pick(5), 1) for _ in range(500)]
+    data_dir = panel(tmp_path, rows)
+    result = pricing.competitor_price_gaps(spark, data_dir)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert_matches_statement(result, "competitor_price_gaps", data_dir)
+
+
 def test_moves_are_judged_by_the_snapshot_from_before_both_their_rows(spark, tmp_path):
     january = [("p", None, 5, price, demand) for _, price, demand in points({"p": CURVES["elastic"]})]
     judged = [("a", 35, 10, 10), ("a", 36, 8, 20), ("b", 35, 10, 10), ("b", 99, 5, 10)]
