@@ -68,6 +68,16 @@ def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return ordinary.repartition(tasks, *keys), heavy
 
 
+def store_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Materialise rows that several steps group or join by `keys`, with those of each ordinary key side by side.
+
+    An aggregate then shuffles one row for such a key in whatever order the input came, and repeated keys compress.
+    """
+    ordinary, hot = gather_unless_hot(rows, keys)
+    ordinary = ordinary.sortWithinPartitions(*keys)
+    return materialize(ordinary if hot is None else ordinary.union(hot))
+
+
 def spread_join(
     rows: DataFrame,
     groups: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.operators import attributes, causal, debiasing, demand, experiments, pooling, refits, scorecard
 from pricelever.operators.estimation import fit_rows, reliable_only
+from pricelever.operators.skew import store_by_key
 from pricelever.plans.inputs import HOLDOUT_START, clean_rows, current_estimates, observations
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.tables import read_table
@@ -54,12 +55,15 @@ def best_known_elasticity(
 
 def estimator_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which way of estimating deserves trust, on the products whose price tests have settled the answer."""
-    fits = materialize(fit_rows(clean_rows(spark, data_dir), settings))
+    promotions, unit_costs = (read_table(spark, data_dir, name) for name in ("promotions", "unit_costs"))
+    needed = clean_rows(spark, data_dir).select("product", "category", "observed_at", "price", "demand")
+    rows = store_by_key(needed, ["product"])
+    fits = materialize(fit_rows(rows, settings))
     methods = {
         "plain": fits,
         "reliable": reliable_only(fits),
-        "controlled": controlled_elasticity(spark, data_dir, settings),
-        "instrumented": instrumented_elasticity(spark, data_dir, settings).filter("NOT weak_instrument"),
+        "controlled": causal.controlled_slopes(rows, promotions, settings),
+        "instrumented": causal.instrumented_slopes(rows, unit_costs, settings).filter("NOT weak_instrument"),
         "pooled": pooling.partially_pooled(fits).selectExpr("product", "pooled_elasticity AS elasticity"),
     }
     return scorecard.compare(methods, experiments.settled(read_table(spark, data_dir, "price_tests")))

@@ -87,6 +87,7 @@ def test_results_are_the_same_beyond_the_broadcast_limits(spark, rough_dir, medi
         (modelling.instrumented_elasticity, 2),
         (modelling.debiased_elasticity, 2),
         (modelling.demand_model, 2),
+        (modelling.estimator_scorecard, 3),
         (maintenance.refit_after_fixes, 3),
     ],
 )
