@@ -7,17 +7,56 @@ from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import denoised, double, is_finite
 from pricelever.operators import feeds, history
 from pricelever.operators.cleaning import clean
+from pricelever.operators.tallies import gathered
 from pricelever.settings import DEFAULTS, Settings
-from pricelever.workspace import materialize
+from pricelever.workspace import materialize, materialize_partitioned
 
 MIN_GAIN = 1e-9
 
+_DIRECTIONS = ("discount", "increase")
+_TOTALS = {
+    "moves": "count(*)",
+    "gains": f"count_if(revenue_step > {double(MIN_GAIN)})",
+    "price_steps": "sum(price_step)",
+    "revenue_steps": "sum(revenue_step)",
+}
+
 
 def _percent(mean_log_change: str) -> str:
     change = f"expm1({mean_log_change}) * 100"
     return f"if({is_finite(change)}, {denoised(change)}, NULL)"
 
 
+def _totals(judged: DataFrame) -> DataFrame:
+    """One row per product and snapshot, with both directions side by side so that one fit serves them."""
+    sums = {
+        f"{direction}_{name}": f"{total} FILTER (WHERE direction = '{direction}')"
+        for direction in _DIRECTIONS
+        for name, total in _TOTALS.items()
+    }
+    return judged.groupBy("product", "snapshot_date").agg(*named(**sums))
+
+
+def _by_direction(totals: DataFrame) -> DataFrame:
+    """Give each `direction` that has moves a row of its own."""
+    rows = [", ".join([f"'{direction}'", *(f"{direction}_{name}" for name in _TOTALS)]) for direction in _DIRECTIONS]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (direction, {', '.join(_TOTALS)})"
+    return totals.selectExpr("*", stacked).filter("moves > 0")
+
+
+def _on_snapshot_dates(totals: DataFrame, arrivals: DataFrame, raw: DataFrame) -> DataFrame:
+    """No snapshot follows a month in which nothing arrived, so drop the totals of such dates.
+
+    Unusable rows count as arrivals too, but can matter only in a gap between the months that brought clean ones.
+    """
+    months = arrivals.select("first_snapshot").dropna().distinct()
+    (has_gap,) = months.selectExpr("count(*) <= months_between(max(first_snapshot), min(first_snapshot))").first()
+    if not has_gap:
+        return totals
+    published = raw.select(*named(snapshot_date=history.FIRST_SNAPSHOT)).distinct()
+    return totals.filter(totals.snapshot_date.isin([day for (day,) in published.collect()]))
+
+
 def backtest(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The predicted and the actual revenue change of past price moves, by month, flags and direction.
 
@@ -25,8 +64,13 @@ def backtest(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     neither of its rows has shaped the estimate. Moves without such an estimate are left out. Both changes are
     geometric means. Moves are added up by product and month before they meet their estimate.
     """
-    keys, grid = ["product", "snapshot_date"], (settings.lowest_points / 100, settings.highest_points / 100)
-    moves = feeds.price_moves(derive(feeds.sightings(raw), version="0L"))
+    # Besides the estimates, these tallies tell the hot products and the months of arrival without another scan.
+    tallies = history.arrival_tallies(clean(raw).drop("category"), settings)
+    arrivals = materialize_partitioned(gathered(tallies).sortWithinPartitions("product"))
+    sizes = materialize(arrivals.groupBy("product").agg(*named(n="sum(n)")))
+
+    grid = (settings.lowest_points / 100, settings.highest_points / 100)
+    moves = feeds.price_moves(derive(feeds.sightings(raw), version="0L"), sizes)
     judged = derive(
         moves.filter(moves.price_change_pct.between(*grid)),
         snapshot_date=month_of("old_received_at"),
@@ -34,19 +78,9 @@ def backtest(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         price_step="ln(new_price / old_price)",
         revenue_step="price_step + ln(new_demand) - ln(old_demand)",
     )
-    sums = named(
-        moves="count(*)",
-        gains=f"count_if(revenue_step > {double(MIN_GAIN)})",
-        price_steps="sum(price_step)",
-        revenue_steps="sum(revenue_step)",
-    )
-    # No snapshot follows a month in which nothing arrived.
-    published = raw.select(*named(snapshot_date=history.FIRST_SNAPSHOT)).distinct()
-    totals = judged.groupBy(*keys, "direction").agg(*sums)
-    totals = materialize(totals.filter(totals.snapshot_date.isin([day for (day,) in published.collect()])))
-    estimates = history.estimates_as_of(totals.select(*keys).distinct(), clean(raw), settings)
+    totals = _on_snapshot_dates(_totals(judged), arrivals, raw)
     return (
-        totals.join(estimates, keys)
+        _by_direction(history.estimates_as_of(totals, arrivals, settings))
         .groupBy("snapshot_date", "reliable", "elastic", "direction")
         .agg(
             *named(

advice_backtest: read the panel half as often

Symptom: advice_backtest scanned the panel six times when a product was hot, and four times otherwise.
Evidence: counting offers, sampling and slicing the hot ones, listing months, finding moves and tallying each had its own scan, and the move totals were shuffled twice.
Fix: store the monthly tallies once and take hot products and months from them, store hot rows before slicing, and carry the totals through the fit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 793 s, shuffle 8.26 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 109 MB; at 6 GB of input CPU 4279 -> 3192 s, shuffle 50.35 -> 12.67 GB, spill 0.02 -> 0.03 GB, read 26.06 -> 8.45 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 504 MB; with hot keys, at 1 GB of input CPU 901 -> 770 s, shuffle 6.35 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -42,15 +42,16 @@ def freshest(seen: DataFrame) -> DataFrame:
     return first_per(seen, OFFER_KEYS, [F.desc("observed_at"), *_ARRIVAL])
 
 
-def price_moves(seen: DataFrame) -> DataFrame:
+def price_moves(seen: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The sightings that are newer than all that arrived before them and show another price.
 
     Sightings arrive by batch `version`, then `received_at`, then `obs_id`. The one to compare with is the
     freshest earlier arrival, which is a running maximum, so no offer has to be walked row by row.
+    Known `sizes` of the products or offers, as for `running_per`, save a pass over the sightings.
     """
     earliness = "~version, TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at, ~obs_id"
     freshest_before = Fold("max", f"struct(observed_at, {earliness}, price, demand, received_at)", inclusive=False)
-    compared = running_per(seen, OFFER_KEYS, _ARRIVAL, old=freshest_before)
+    compared = running_per(seen, OFFER_KEYS, _ARRIVAL, sizes, old=freshest_before)
     return compared.filter("observed_at > old.observed_at AND price != old.price").select(
         "version",
         "obs_id",

@@ -75,10 +75,15 @@ def snapshots(arrivals: DataFrame, dates: Sequence[date], settings: Settings = D
     return fit_tallies(known, settings, keys).select(*keys, *ESTIMATE_FIELDS)
 
 
-def estimates_as_of(wanted: DataFrame, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The estimate of each distinct `product` and `snapshot_date` that has one, from the rows received by then."""
-    known = arrival_tallies(rows.drop("category"), settings).join(wanted, "product")
-    return fit_tallies(known.filter("first_snapshot <= snapshot_date"), settings, ["product", "snapshot_date"])
+def estimates_as_of(wanted: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The estimate of each distinct `product` and `snapshot_date` that has one, from the `arrival_tallies` by then.
+
+    Any other columns of `wanted` are kept, which saves joining them back.
+    """
+    keys = ["product", "snapshot_date"]
+    kept = {column: f"first({column})" for column in wanted.columns if column not in keys}
+    known = arrivals.join(wanted, "product").filter("first_snapshot <= snapshot_date")
+    return fit_tallies(known, settings, keys, **kept)
 
 
 def score_as_of(requests: DataFrame, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,7 +96,7 @@ def score_as_of(requests: DataFrame, rows: DataFrame, settings: Settings = DEFAU
         "request_id", "product", *named(snapshot_date=month_of("requested_at")), "price_change_pct"
     )
     wanted = materialize(asked.groupBy(*keys).agg(*named(n="count(*)")))
-    estimates = estimates_as_of(wanted.drop("n"), rows, settings)
+    estimates = estimates_as_of(wanted.drop("n"), arrival_tallies(rows.drop("category"), settings), settings)
     estimates = estimates.select(*keys, "elasticity", "elastic", "reliable", "avg_price")
     matched = spread_join(asked.distinct(), estimates, keys, "request_id", "left", sizes=wanted)
     return with_outcome(matched).select(*asked.columns, "elasticity", "reliable", *OUTCOME_COLUMNS)

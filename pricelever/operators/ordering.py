@@ -84,14 +84,23 @@ def running_overall(rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
     return accumulate(cut_into_slices(rows, order), [], order, **folds).drop("slice")
 
 
-def running_per(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
-    """Running aggregates within each (non-null) key. Only the rows of hot keys are cut into slices."""
-    hot = hot_keys(materialize(rows.groupBy(*keys).agg(*named(n="count(*)"))), keys)
+def running_per(
+    rows: DataFrame, keys: Sequence[str], order: Order, sizes: DataFrame | None = None, **folds: Fold
+) -> DataFrame:
+    """Running aggregates within each (non-null) key. Only the rows of hot keys are cut into slices.
+
+    Give `sizes` if `rows` is costly to read: a materialised table of some of the keys and, in `n`, the most rows that
+    each can have. The rows are then not counted, and the hot ones are stored before the cuts are sampled from them.
+    """
+    counts = materialize(rows.groupBy(*keys).agg(*named(n="count(*)"))) if sizes is None else sizes
+    counted = [key for key in keys if key in counts.columns]
+    hot = hot_keys(counts, counted)
     if hot is None:
         return _windowed(rows, keys, order, folds)
-    cold_rows, hot_rows = (with_key_hash(rows, keys).join(hot, "key_hash", how) for how in ("left_anti", "left_semi"))
-    ordinary = _windowed(cold_rows.drop("key_hash"), keys, order, folds)
-    sliced = cut_into_slices(hot_rows.drop("key_hash"), [*keys, *order])
+    hashed = with_key_hash(rows, counted)
+    cold_rows, hot_rows = (hashed.join(hot, "key_hash", how).drop("key_hash") for how in ("left_anti", "left_semi"))
+    ordinary = _windowed(cold_rows, keys, order, folds)
+    sliced = cut_into_slices(hot_rows if sizes is None else materialize(hot_rows), [*keys, *order])
     return ordinary.unionByName(accumulate(sliced, keys, order, **folds).drop("slice"))
 
 

@@ -60,3 +60,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     with session_option(frame.sparkSession, RELEASE_SHUFFLES_OPTION, "true"):
         # A DataFrame reads the option when it is made.
         return frame.select("*").checkpoint()
+
+
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """As `materialize`, but later steps know how the rows are partitioned and sorted, and need not do it again.
+
+    A checkpoint forgets both under adaptive execution, so `frame` runs without that and must hold no skewed join.
+    """
+    with session_option(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(frame)

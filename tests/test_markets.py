@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from pricelever import Settings
 from pricelever.operators.linkage import group_leaders
 from pricelever.plans import diagnostics, pricing
 from tests.comparison import assert_matches_statement, assert_same_rows
@@ -74,6 +75,27 @@ def test_moves_are_judged_by_the_snapshot_from_before_both_their_rows(spark, tmp
     assert_same_rows(diagnostics.advice_backtest(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("both_paths")
+def test_a_month_of_unusable_rows_is_followed_by_a_snapshot_too(spark, tmp_path):
+    january = [("p", None, 5, price, demand) for _, price, demand in points({"p": CURVES["elastic"]})]
+    february = [(None, "a", 40, 1, 1), ("p", "a", 41, "N/A", 1)]
+    data_dir = panel(tmp_path, [*january, *february, ("p", "a", 65, 10, 10), ("p", "a", 66, 8, 20)])
+    assert_same_rows(
+        diagnostics.advice_backtest(spark, data_dir), [(date(2024, 3, 1), True, True, "discount", 1, 1, 25.0, 60.0)]
+    )
+
+
+@pytest.mark.usefixtures("both_paths")
+def test_moves_count_once_with_repeated_rows_and_other_thresholds(spark, tmp_path):
+    curves = {"three prices": CURVES["elastic"], "four prices": CURVES["elastic"] | {8: [1]}}
+    rows = [(product, None, 5, price, demand) for product, price, demand in points(curves)]
+    rows += [(product, "a", *row) for product in (*curves, None) for row in ((35, 10, 10), (36, 8, 20))]
+    for _ in range(2):
+        data_dir = panel(tmp_path, rows)
+    result = diagnostics.advice_backtest(spark, data_dir, Settings(min_prices=4))
+    assert_same_rows(result, [(date(2024, 2, 1), True, True, "discount", 1, 1, 25.0, 60.0)])
+
+
 def listings(folder, readings):
     """Store products whose readings are given by their numbers."""
     return panel(folder, [(name, "shop", n, 1 + n % 5, 1) for name, numbers in readings.items() for n in numbers])

@@ -33,6 +33,13 @@ def test_running_aggregates_equal_plain_windows(skewed):
     assert_same_rows(running_per(skewed, ["key"], [F.desc("place")], **folds), expected)
 
 
+def test_the_sizes_of_some_of_the_keys_can_stand_in_for_a_count(skewed):
+    rows, keys = skewed.withColumn("side", F.expr("place % 3")), ["key", "side"]
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
+    result = running_per(rows, keys, ["place"], sizes, total=Fold("sum", "value"))
+    assert_same_rows(result, rows.selectExpr("*", "sum(value) OVER (PARTITION BY key, side ORDER BY place)"))
+
+
 def test_ranks_have_no_gaps_or_ties(skewed):
     ranking, total = ranked(skewed, ["place"])
     assert total == 1400

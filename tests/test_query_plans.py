@@ -89,6 +89,7 @@ def test_results_are_the_same_beyond_the_broadcast_limits(spark, rough_dir, medi
         (modelling.demand_model, 2),
         (modelling.estimator_scorecard, 3),
         (maintenance.refit_after_fixes, 3),
+        (diagnostics.advice_backtest, 3),
     ],
 )
 def test_the_panel_is_not_scanned_over_and_over(spark, small_dir, monkeypatch, job, most):
