duplicate_listings: shuffle the titled readings once

Symptom: duplicate_listings shuffled 639 MB for 97 MB of input.
Evidence: every reading was shuffled with its title four times (131, 133, 133 and 63 MB), and partial fits and counts added 102 MB.
Fix: store the clean rows once by product, with hot products spread out; fit, drop repeats and count in place, then compare readings by product number.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 856 -> 834 s, shuffle 6.79 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 78 MB; at 6 GB of input CPU 3934 -> 2876 s, shuffle 45.72 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 7.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 310 MB; with hot keys, at 1 GB of input CPU 797 -> 721 s, shuffle 5.15 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 471 -> 118 MB.

@@ -5,12 +5,14 @@ others and in their size become one *pattern*. Two patterns can be similar only
 readings (Chaudhuri, Ganti and Kaushik, 2006), so only those bring candidates together.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
 from pricelever.operators.linkage import group_leaders
 from pricelever.operators.ordering import Fold, running_per
-from pricelever.operators.skew import hot_rows, spread_join
+from pricelever.operators.skew import hot_rows, spread_join, store_apart, with_key_hash
 from pricelever.workspace import materialize
 
 MIN_SHARED_PERCENT = 80
@@ -22,6 +24,35 @@ def _attach(rows: DataFrame, groups: DataFrame, keys: list[str], salt: str) -> D
     return spread_join(rows, groups, keys, salt).drop("n", "lane", "lanes")
 
 
+def _distinct_readings(rows: DataFrame, hot: DataFrame | None) -> list[DataFrame]:
+    """One row per product and reading, for `rows` and for the `hot` ones apart."""
+
+    def dated(part: DataFrame) -> DataFrame:
+        return part.filter("observed_at IS NOT NULL").select("product", *_READING)
+
+    # Unlike `distinct`, this holds no partition in memory if the rows come sorted from `by_product`.
+    moment = "OVER (PARTITION BY product, observed_at ORDER BY price, demand)"
+    firsts = derive(dated(rows), is_first=f"row_number() {moment} = rank() {moment}").filter("is_first")
+    return [firsts.drop("is_first"), *([] if hot is None else [materialize(dated(hot).distinct())])]
+
+
+def _numbered(parts: list[DataFrame], fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fitted products with their `title` and `n_readings`, and their readings from all `parts`.
+
+    In both, `product` is a number, which is cheaper than a title to shuffle with every reading. Each part is counted
+    and joined by itself, so that one that is partitioned by product stays in place.
+    """
+    sizes = [materialize(part.groupBy("product").agg(*named(n="count(*)"))) for part in parts]
+    counted = fitted.join(reduce(DataFrame.union, sizes), "product", "left")
+    products = materialize(derive(counted, n_readings="coalesce(n, 0)", number="monotonically_increasing_id()"))
+    joined = [
+        spread_join(part, products, ["product"], ", ".join(_READING), sizes=counts)
+        for part, counts in zip(parts, sizes, strict=True)
+    ]
+    readings = reduce(DataFrame.unionByName, joined).select(*named(product="number"), "n_readings", *_READING)
+    return products.select(*named(title="product", product="number"), "n_readings"), materialize(readings)
+
+
 def _shared_readings(readings: DataFrame) -> DataFrame:
     """The rows of the readings that several products have, with their `frequency`."""
     counts = readings.groupBy(*_READING).agg(*named(n="count(*)", frequency="count(*)")).filter("n > 1")
@@ -91,20 +122,25 @@ def _link_patterns(shared: DataFrame, patterns: DataFrame, percent: int) -> Data
     return group_leaders(materialize(_similar(untried, contents, sizes, percent).union(stars)))
 
 
-def duplicate_groups(rows: DataFrame, fitted: DataFrame, min_shared_percent: int = MIN_SHARED_PERCENT) -> DataFrame:
+def by_product(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Store the clean rows of ordinary products, which are then fitted and counted in place, and those of hot ones."""
+    sizes = with_key_hash(rows, ["product"]).groupBy("key_hash").agg(*named(n="count(*)"))
+    return store_apart(rows.select("product", *_READING), "product", sizes, _READING)
+
+
+def duplicate_groups(
+    rows: DataFrame, fitted: DataFrame, min_shared_percent: int = MIN_SHARED_PERCENT, hot: DataFrame | None = None
+) -> DataFrame:
     """For each `product` of `fitted`: its `n_readings`, and the `group_size` and `kept_product` of its group.
 
-    `fitted` has each product's number of clean `rows` as `n`. A reading is a distinct time, price and demand; undated
+    A product's clean rows are all in `rows` or all in `hot`. A reading is a distinct time, price and demand; undated
     rows have none. Two products are linked if they share at least `min_shared_percent` of the readings that either
     has, and chains of links form a group. It keeps the member with most readings, and of those the first by title.
     """
     if not 0 < min_shared_percent <= 100:
         raise ValueError("min_shared_percent must be above 0 and at most 100.")
-    fitted = materialize(fitted.select("product", "n"))
-    distinct = materialize(rows.filter("observed_at IS NOT NULL").select("product", *_READING).distinct())
-    counted = fitted.join(distinct.groupBy("product").agg(*named(n_readings="count(*)")), "product", "left")
-    products = materialize(counted.fillna({"n_readings": 0}))
-    shared = _shared_readings(_attach(distinct, products, ["product"], ", ".join(_READING)))
+    products, readings = _numbered(_distinct_readings(rows, hot), materialize(fitted.select("product")))
+    shared = _shared_readings(readings)
     patterns = _patterns(shared, min_shared_percent)
 
     links = _link_patterns(shared, patterns, min_shared_percent)
@@ -114,7 +150,8 @@ def duplicate_groups(rows: DataFrame, fitted: DataFrame, min_shared_percent: int
     by_pattern = materialize(patterns.groupBy("pattern").agg(*named(n="count(*)")))
     matched = spread_join(patterns, linked, ["pattern"], "product", "left", sizes=by_pattern)
     families = matched.select("product", *named(family=f"coalesce(leader, if({alike}, pattern, product))"))
-    members = derive(products.drop("n").join(families, "product", "left"), own="coalesce(family, product)")
-    facts = named(n="count(*)", group_size="count(*)", kept_product="min(struct(-n_readings, product)).product")
+    members = derive(products.join(families, "product", "left"), own="coalesce(family, product)")
+    facts = named(n="count(*)", group_size="count(*)", kept_product="min(struct(-n_readings, title)).title")
     groups = materialize(members.groupBy("own").agg(*facts))
-    return _attach(members, groups, ["own"], "product").select("product", "n_readings", "group_size", "kept_product")
+    grouped = _attach(members, groups, ["own"], "product")
+    return grouped.select(*named(product="title"), "n_readings", "group_size", "kept_product")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelever.functions.formulas import derive, named
-from pricelever.workspace import materialize
+from pricelever.workspace import materialize, materialize_partitioned
 
 HOT_ROWS_OPTION = "spark.pricelever.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -78,6 +78,36 @@ def store_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(ordinary if hot is None else ordinary.union(hot))
 
 
+def store_apart(
+    rows: DataFrame, key: str, sizes: DataFrame, order: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """Materialise the rows in one pass, as those of ordinary keys and those of hot keys, or None if no key is hot.
+
+    The first stay partitioned by the text column `key` and sorted by it and `order`, so no aggregate, window or join
+    within a key shuffles them again. The others are spread over all tasks. `sizes` has the rows of each `key_hash` in
+    `n`. A key also counts as hot if it has more rows than an average task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(frame: DataFrame) -> DataFrame:
+        return materialize_partitioned(frame.repartition(tasks, key).sortWithinPartitions(key, *order))
+
+    sizes = materialize(sizes)
+    (total,) = sizes.selectExpr("coalesce(sum(n), 0)").first()
+    # However large the table, the keys above this limit are few enough to broadcast.
+    limit = max(min(hot_rows(rows.sparkSession), total // tasks), total // MAX_BROADCAST_KEYS)
+    if (hot := sizes.filter(f"n > {limit}").select("key_hash", *named(is_hot="true"))).isEmpty():
+        return store(rows), None
+
+    # A hot key is set aside for the shuffle, and the number of a lane takes its place.
+    lane = f"pmod(xxhash64(spark_partition_id(), {', '.join(rows.columns)}), {MIN_LANES * tasks})"
+    marked = with_key_hash(rows, [key]).join(F.broadcast(hot), "key_hash", "left")
+    aside = marked.select(*rows.columns, *named(hot_key=f"if(is_hot, {key}, NULL)"))
+    stored = store(aside.withColumn(key, F.expr(f"if(hot_key IS NULL, {key}, string({lane}))")))
+    heavy = stored.filter("hot_key IS NOT NULL").withColumn(key, F.col("hot_key"))
+    return stored.filter("hot_key IS NULL").drop("hot_key"), heavy.drop("hot_key")
+
+
 def spread_join(
     rows: DataFrame,
     groups: DataFrame,

@@ -66,4 +66,8 @@ def duplicate_listings(
 ) -> DataFrame:
     """Find fitted products that were fed another listing's figures, and so count twice, and name the one to keep."""
     rows = clean_rows(spark, data_dir).drop("category")
-    return listings.duplicate_groups(rows, fit_rows(rows, settings), min_shared_percent)
+    ordinary, hot = listings.by_product(rows)
+    fitted = fit_rows(ordinary, settings)
+    if hot is not None:
+        fitted = fitted.union(fit_rows(hot, settings))
+    return listings.duplicate_groups(ordinary, fitted, min_shared_percent, hot)

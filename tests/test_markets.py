@@ -120,6 +120,18 @@ def test_listings_that_share_four_fifths_form_chains(spark, tmp_path):
     assert_same_rows(diagnostics.duplicate_listings(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("both_paths")
+def test_repeated_untitled_and_unfitted_rows_change_no_group(spark, tmp_path):
+    readings = {"": range(20), "7": range(21), None: range(20), "unfitted": range(5), "replayed": [*range(20)] * 9}
+    readings |= {f"other {n}": range(100 * n, 100 * n + 6) for n in range(1, 9)}
+    for _ in range(2):
+        listings(tmp_path, readings)
+    data_dir = panel(tmp_path, [("7", None, None, 1, 1), ("other 1", None, 100, 1, 2), ("other 1", "a", 100, "1.0", 1)])
+    expected = [("", 20, 3, "7"), ("7", 21, 3, "7"), ("replayed", 20, 3, "7"), ("other 1", 7, 1, "other 1")]
+    expected += [(f"other {n}", 6, 1, f"other {n}") for n in range(2, 9)]
+    assert_same_rows(diagnostics.duplicate_listings(spark, data_dir), expected)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_no_link_is_lost_where_many_listings_share_their_readings(spark, tmp_path):
     chance = random.Random(41)

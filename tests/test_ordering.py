@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelever.operators.ordering import Fold, cut_into_slices, ranked, running_per
-from pricelever.operators.skew import spread_join
+from pricelever.operators.skew import spread_join, store_apart, with_key_hash
 from tests.comparison import assert_same_rows
 from tests.samples import frame
 
@@ -58,3 +58,15 @@ def test_spread_join_equals_a_plain_join_without_a_heavy_task(skewed, how, absen
     joined = spread_join(skewed, groups, ["key"], "place", how, sizes)
     assert_same_rows(joined.select("key", "place", "value", "n"), skewed.join(groups, "key", how))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 450
+
+
+def test_storing_apart_keeps_every_row_and_spreads_even_the_copies_of_a_hot_one(spark):
+    # The ordinary keys look like the numbers of lanes.
+    cold, heavy = [(str(number % 200), number) for number in range(400)] + [(None, 0)] * 30, [("hot", 0)] * 900
+    rows = frame(spark, cold + heavy, "key STRING, value BIGINT").repartition(16)
+    sizes = with_key_hash(rows, ["key"]).groupBy("key_hash").agg(F.count("*").alias("n"))
+    ordinary, hot = store_apart(rows, "key", sizes)
+    assert_same_rows(ordinary, cold)
+    assert_same_rows(ordinary.groupBy("key").count(), [(str(number), 2) for number in range(200)] + [(None, 30)])
+    assert_same_rows(hot.groupBy("key", "value").count(), [("hot", 0, 900)])
+    assert max(row["count"] for row in hot.groupBy(F.spark_partition_id()).count().collect()) < 450

@@ -24,6 +24,16 @@ def nodes(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+@pytest.fixture
+def shuffled_columns(spark, with_options, monkeypatch, capsys):
+    """Run a job and list the columns of each shuffle, including those behind the results that it stores on the way."""
+    with_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain("formatted") or checkpoint(frame))
+    return lambda job, data_dir: re.findall(r"\) Exchange\nInput (.*)", plan_of(job(spark, data_dir), capsys))
+
+
 def test_fitting_and_scoring_take_one_narrow_scan_and_stay_in_the_jvm(spark, small_dir, capsys):
     plan = plan_of(scenarios.scenario_report(estimation.estimate(inputs.observations(spark, small_dir))), capsys)
     assert (nodes(plan).count("Scan"), nodes(plan).count("Exchange")) == (1, 2)
@@ -105,6 +115,13 @@ def test_the_panel_is_not_scanned_over_and_over(spark, small_dir, monkeypatch, j
     assert 0 < rows_read.value <= most * panel.count()
 
 
+def test_readings_are_shuffled_with_their_titles_only_once(shuffled_columns, tmp_path):
+    data_dir = add_file(tmp_path, "price_observations", observations(points(CURVES)))
+    shuffles = shuffled_columns(diagnostics.duplicate_listings, data_dir)
+    # A plan marks a numeric product with an L.
+    assert sum("observed_at" in columns for columns in shuffles if re.search(r"product#\d+\b", columns)) == 1
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_streamed_requests_for_one_product_are_answered_by_several_tasks(spark, tmp_path):
     add_file(tmp_path, "whatif_requests", [(number, "elastic", -0.1, day(0)) for number in range(800)])
