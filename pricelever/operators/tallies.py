incremental_refit: tally and refit after one shuffle by product

Symptom: incremental_refit wrote 446 MB of shuffle for 97 MB of input.
Evidence: wide tallies of a few rows each were shuffled twice (189 and 120 MB), and the touched products and last batches took another 120 MB.
Fix: gather the rows by product where they are smaller than their tallies, with hot products spread out, and tally, pick batches and fit in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 1041 s, shuffle 4.55 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.42 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1208 -> 174 MB; at 6 GB of input CPU 3992 -> 3333 s, shuffle 27.93 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 8.26 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 856 -> 646 MB; with hot keys, at 1 GB of input CPU 910 -> 962 s, shuffle 3.67 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.24 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1208 -> 174 MB.

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pricelever.functions.formulas import derive, named
+from pricelever.operators.cleaning import MEASURES
+from pricelever.operators.skew import store_apart
 from pricelever.settings import Settings
 
 # Counting distinct prices would shuffle nearly every row. Whether there are one, two or at least three
@@ -138,6 +140,20 @@ def gathered(tallies: DataFrame) -> DataFrame:
     return tallies.repartition("product", *(["price"] if "price" in tallies.columns else []))
 
 
+def tally_by_product(rows: DataFrame, keys: Sequence[str], census: DataFrame, settings: Settings) -> DataFrame:
+    """As `tally`, for tallies that are to be `gathered`. Where that shuffles less, the rows are gathered instead.
+
+    `census` is materialised and has a row for about each tally, with its product's `key_hash` and its rows in `n`.
+    """
+    (tallies_are_smaller,) = census.selectExpr(f"{len(_FROM_ROWS)} < {len(MEASURES)} * avg(n)").first()
+    if tallies_are_smaller:
+        return tally(rows, keys, settings)
+    sizes = census.groupBy("key_hash").agg(*named(n="sum(n)"))
+    ordinary, hot = store_apart(rows.select(*keys, *MEASURES), "product", sizes)
+    tallies = tally(ordinary, keys, settings)
+    return tallies if hot is None else tallies.union(gathered(tally(hot, keys, settings)))
+
+
 def with_exact_price_count(groups: DataFrame, priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set `n_prices` to the number of distinct prices in `priced`, however many there are."""
     counts = priced.groupBy(*keys).agg(*named(n_prices="count(DISTINCT price)"))

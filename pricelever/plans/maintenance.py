@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelever.functions.dates import midnight, quarter_of
-from pricelever.functions.formulas import derive
+from pricelever.functions.formulas import derive, named
 from pricelever.operators import fixes, history
 from pricelever.operators.cards import Provenance
 from pricelever.operators.cleaning import clean
 from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, PRICE_RANGE_FIELDS, fit_rows
-from pricelever.operators.tallies import tally
+from pricelever.operators.skew import with_key_hash
+from pricelever.operators.tallies import tally_by_product
 from pricelever.plans.inputs import observations, open_release
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources.release import Releases
@@ -40,9 +41,11 @@ def incremental_refit(
     """
     table = QuarterlyEstimates(spark, output_dir or new_folder(spark, "quarterly-estimates"), settings)
     raw = derive(observations(spark, data_dir), quarter=quarter_of("received_at"))
-    if pending := table.pending(dict(raw.groupBy("quarter").count().collect())):
+    census = materialize(with_key_hash(raw, ["product"]).groupBy("quarter", "key_hash").agg(*named(n="count(*)")))
+    if pending := table.pending(dict(census.groupBy("quarter").sum("n").collect())):
         rows = raw.filter(f"received_at >= {midnight(min(pending))}").filter(raw.quarter.isin(*pending))
-        table.take_in(tally(clean(rows), ["quarter", "product", "category"], settings), pending)
+        due = census.filter(census.quarter.isin(*pending))
+        table.take_in(tally_by_product(clean(rows), ["quarter", "product", "category"], due, settings), pending)
     if publish_dir:
         Releases(spark, publish_dir).publish(table.read(), Provenance("price_observations"), settings)
     return table.read().drop(*PRICE_RANGE_FIELDS)

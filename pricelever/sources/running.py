@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelever.functions.formulas import derive, named
+from pricelever.functions.formulas import derive
 from pricelever.operators.estimation import ESTIMATE_FIELDS, ESTIMATE_SCHEMA, PRICE_RANGE_FIELDS, fit_tallies
 from pricelever.operators.price_plans import fold_revisions
 from pricelever.operators.tallies import gathered, grouping_of, merge
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.sources import files
 from pricelever.sources.versioned import VersionedTable, keep_all, latest_by
-from pricelever.workspace import materialize
+from pricelever.workspace import materialize, materialize_partitioned
 
 _FIT_COLUMNS = ("product", *ESTIMATE_FIELDS, *PRICE_RANGE_FIELDS)
 _FIT_SCHEMA = ", ".join([ESTIMATE_SCHEMA, *map(" ".join, PRICE_RANGE_FIELDS.items())])
@@ -65,20 +65,29 @@ class QuarterlyEstimates:
         return {quarter: rows for quarter, rows in sorted(sizes.items()) if f"{quarter}.{rows}" not in finished}
 
     def take_in(self, tallies: DataFrame, pending: dict[date, int]) -> None:
-        """Take the whole tallies, by `quarter`, product and category, of the `pending` quarters.
+        """Take the whole tallies, by `quarter`, product and category, of the `pending` quarters, oldest first.
 
-        A backlog is fitted in one job and then committed quarter by quarter.
+        A backlog is fitted in one job, in which each product stays in its task, and then committed quarter by quarter.
         """
         keys = grouping_of(tallies)
         stored = VersionedTable(self._spark, f"{self._folder}/quarters", tallies.schema.toDDL(), latest_by(keys))
-        last = max(self._estimates.versions(), default=0)
-        version = last + F.array_position(F.lit(list(pending)), F.col("quarter"))
-        arrived = materialize(tallies.withColumn("version", version))
-        touched = arrived.select("product", *named(batch="version")).distinct()
-        known = stored.changes().join(touched, "product", "left_semi").unionByName(arrived)
-        so_far = latest_by([*keys, "batch"])(gathered(known).join(touched, "product").filter("version <= batch"))
-        latest = so_far.groupBy("product", "batch").agg(*named(last_batch="max(quarter)"))
-        fits = fit_tallies(so_far, self._settings, ["product", "batch"]).join(latest, ["product", "batch"])
+        last, quarters = max(self._estimates.versions(), default=0), F.lit(list(pending))
+        version = last + F.array_position(quarters, F.col("quarter"))
+        arrived = materialize_partitioned(gathered(tallies).withColumn("version", version))
+        earlier = stored.changes().join(arrived.select("product"), "product", "left_semi")
+        # With the product first, one sort serves all three windows.
+        same_tally = ", ".join(dict.fromkeys(["product", *keys]))
+        known = derive(
+            gathered(earlier).unionByName(arrived),
+            replaced_in=f"lead(version) OVER (PARTITION BY {same_tally} ORDER BY version)",
+            touched_in=f"collect_set(if(version > {last}, version, NULL)) OVER (PARTITION BY product)",
+            last_stored=f"max(if(version <= {last}, quarter, NULL)) OVER (PARTITION BY product)",
+        )
+        in_force = "version <= batch AND (replaced_in IS NULL OR batch < replaced_in)"
+        so_far = derive(known, batch="explode(touched_in)").filter(in_force)
+        batch_quarter = F.element_at(quarters, (F.col("batch") - last).cast("int"))
+        dated = so_far.withColumn("last_batch", F.greatest(batch_quarter, "last_stored"))
+        fits = fit_tallies(dated, self._settings, ["product", "batch", "last_batch"])
         refreshed = materialize(fits.select(*_FIT_COLUMNS, "last_batch", "batch"))
         for batch, (quarter, rows) in enumerate(pending.items(), last + 1):
             self._estimates.upsert(batch, refreshed.filter(f"batch = {batch}").drop("batch"))

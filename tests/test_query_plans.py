@@ -122,6 +122,17 @@ def test_readings_are_shuffled_with_their_titles_only_once(shuffled_columns, tmp
     assert sum("observed_at" in columns for columns in shuffles if re.search(r"product#\d+\b", columns)) == 1
 
 
+def test_a_refit_shuffles_rows_or_tallies_whichever_are_smaller(shuffled_columns, tmp_path):
+    rows = observations(points(CURVES))
+    thin = shuffled_columns(maintenance.incremental_refit, add_file(tmp_path / "thin", "price_observations", rows))
+    # The tallies of earlier runs are those with a version.
+    assert not any("sxx" in columns and "version" not in columns for columns in thin)
+    assert not any("batch" in re.findall(r"\w+", columns) for columns in thin)
+    dense_dir = add_file(tmp_path / "dense", "price_observations", rows * 20)
+    dense = shuffled_columns(maintenance.incremental_refit, dense_dir)
+    assert [sum(" demand#" in columns for columns in shuffles) for shuffles in (thin, dense)] == [1, 0]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_streamed_requests_for_one_product_are_answered_by_several_tasks(spark, tmp_path):
     add_file(tmp_path, "whatif_requests", [(number, "elastic", -0.1, day(0)) for number in range(800)])

@@ -160,6 +160,32 @@ def test_rows_that_land_late_in_a_finished_minute_or_quarter_count(spark, tmp_pa
     assert Releases(spark, str(tmp_path / "release")).current().estimates().first().n == 24
 
 
+@pytest.mark.usefixtures("both_paths")
+@pytest.mark.parametrize("copies, settings", [(1, Settings()), (1, Settings(min_prices=4)), (8, Settings())])
+def test_each_batch_stores_the_fit_so_far_of_just_the_products_it_touched(spark, tmp_path, copies, settings):
+    def arriving(when, product, category, prices):
+        figures = [(product, price, 90 / price + place % 5) for place, price in enumerate(prices)]
+        return [{**row, "category": category, "received_at": day(when)} for row in observations(figures)] * copies
+
+    first = arriving(10, "a", None, [1, 2, 3, 4] * 3) + arriving(10, "", "x", [1, 2]) + arriving(10, None, "x", [1, 2])
+    second = arriving(100, "", None, [1, 2, 3] * 4) + arriving(100, "a", "x", [-1])
+    third = arriving(200, "a", "y", [5]) + arriving(200, "7", "", [1, 2, 3, 4] * 3)
+    late = arriving(20, "a", None, [6]) + arriving(20, "", "z", [4, 5, 6])
+    fourth = arriving(300, "", "x", [7, 7])
+    for load in (first + second + third, late + fourth):
+        data_dir = add_file(tmp_path, "price_observations", load)
+        maintenance.incremental_refit(spark, data_dir, str(tmp_path / "job"), settings=settings)
+
+    # Each batch's rows, and for each product that it touches the month in which its `last_batch` begins.
+    batches = [(first, {"a": 1, "": 1}), (second, {"": 4}), (third, {"a": 7, "7": 7}), (late, {"a": 7, "": 4})]
+    stored, received = spark.read.parquet(*map(str, (tmp_path / "job" / "estimates").iterdir())), []
+    for version, (rows, touched) in enumerate([*batches, (fourth, {"": 10})], 1):
+        received += rows
+        fits = estimation.estimate(frame(spark, received, "price_observations"), settings)
+        expected = [(*fit, date(2024, touched[fit.product], 1)) for fit in fits.collect() if fit.product in touched]
+        assert_same_rows(stored.filter(f"version = {version}").select(*fits.columns, "last_batch"), expected)
+
+
 def test_later_runs_follow_superseded_fixes_and_new_rows(spark, tmp_path):
     rows = observations(points(CURVES))
     data_dir = add_file(tmp_path, "price_observations", rows[:36])
