advice_backtest: parse and shuffle the panel once

Symptom: advice_backtest read and parsed the panel three times when a product was hot, and twice otherwise.
Evidence: the monthly tallies, the ordinary offers and the hot offers each had their own scan, 9.4M rows read for a table of 3.1M.
Fix: count titles in a one-column scan, store the clean rows once by product with hot products spread out, and take both tallies and moves from them in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 793 s, shuffle 8.26 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 109 MB; at 6 GB of input CPU 4279 -> 3192 s, shuffle 50.35 -> 12.67 GB, spill 0.02 -> 0.03 GB, read 26.06 -> 8.45 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 504 MB; with hot keys, at 1 GB of input CPU 901 -> 770 s, shuffle 6.35 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -7,6 +7,7 @@ from pricelever.functions.formulas import derive, named
 from pricelever.functions.numbers import denoised, double, is_finite
 from pricelever.operators import feeds, history
 from pricelever.operators.cleaning import clean
+from pricelever.operators.skew import store_apart, with_key_hash
 from pricelever.operators.tallies import gathered
 from pricelever.settings import DEFAULTS, Settings
 from pricelever.workspace import materialize, materialize_partitioned
@@ -27,6 +28,40 @@ def _percent(mean_log_change: str) -> str:
     return f"if({is_finite(change)}, {denoised(change)}, NULL)"
 
 
+def _by_product(raw: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Store the clean rows of ordinary products, in order of offer and arrival, and those of hot ones.
+
+    Only the titles are read to tell the two apart, so each row is parsed once for both the estimates and the moves.
+    """
+    sizes = with_key_hash(raw.filter("product IS NOT NULL"), ["product"]).groupBy("key_hash").agg(*named(n="count(*)"))
+    rows = clean(raw).select(*feeds.SIGHTING_COLUMNS)
+    ordinary, hot = store_apart(rows, "product", sizes, ["merchant", *feeds.ARRIVAL_IN_BATCH])
+    return ordinary, None if hot is None else materialize(hot)
+
+
+def _arrivals(ordinary: DataFrame, hot: DataFrame | None, settings: Settings) -> DataFrame:
+    """The monthly tallies, stored by product. Only those of hot products have to be shuffled for that."""
+    tallies = gathered(history.arrival_tallies(ordinary, settings))
+    if hot is not None:
+        tallies = tallies.union(gathered(history.arrival_tallies(hot, settings)))
+    # Sorting is a step of its own, so that no task holds the wide tallies in an aggregate and a sort at once.
+    unsorted = materialize_partitioned(tallies)
+    return materialize_partitioned(unsorted.sortWithinPartitions("product"))
+
+
+def _judged(rows: DataFrame, settings: Settings, sizes: DataFrame | None = None) -> DataFrame:
+    """The moves among clean rows that stay within the price grid, each with the `snapshot_date` that judges it."""
+    grid = (settings.lowest_points / 100, settings.highest_points / 100)
+    moves = feeds.price_moves(feeds.sightings(rows, cleaned=True), sizes)
+    return derive(
+        moves.filter(moves.price_change_pct.between(*grid)),
+        snapshot_date=month_of("old_received_at"),
+        direction="if(new_price < old_price, 'discount', 'increase')",
+        price_step="ln(new_price / old_price)",
+        revenue_step="price_step + ln(new_demand) - ln(old_demand)",
+    )
+
+
 def _totals(judged: DataFrame) -> DataFrame:
     """One row per product and snapshot, with both directions side by side so that one fit serves them."""
     sums = {
@@ -37,6 +72,15 @@ def _totals(judged: DataFrame) -> DataFrame:
     return judged.groupBy("product", "snapshot_date").agg(*named(**sums))
 
 
+def _move_totals(ordinary: DataFrame, hot: DataFrame | None, settings: Settings) -> DataFrame:
+    """The `_totals` of all products, stored by product. Only the offers of hot products may need slicing."""
+    none_hot = ordinary.select("product", *named(n="0L")).limit(0)
+    totals = _totals(_judged(ordinary, settings, none_hot))
+    if hot is not None:
+        totals = totals.union(_totals(_judged(hot, settings)).repartition("product"))
+    return materialize_partitioned(totals.sortWithinPartitions("product"))
+
+
 def _by_direction(totals: DataFrame) -> DataFrame:
     """Give each `direction` that has moves a row of its own."""
     rows = [", ".join([f"'{direction}'", *(f"{direction}_{name}" for name in _TOTALS)]) for direction in _DIRECTIONS]
@@ -64,21 +108,9 @@ def backtest(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     neither of its rows has shaped the estimate. Moves without such an estimate are left out. Both changes are
     geometric means. Moves are added up by product and month before they meet their estimate.
     """
-    # Besides the estimates, these tallies tell the hot products and the months of arrival without another scan.
-    tallies = history.arrival_tallies(clean(raw).drop("category"), settings)
-    arrivals = materialize_partitioned(gathered(tallies).sortWithinPartitions("product"))
-    sizes = materialize(arrivals.groupBy("product").agg(*named(n="sum(n)")))
-
-    grid = (settings.lowest_points / 100, settings.highest_points / 100)
-    moves = feeds.price_moves(derive(feeds.sightings(raw), version="0L"), sizes)
-    judged = derive(
-        moves.filter(moves.price_change_pct.between(*grid)),
-        snapshot_date=month_of("old_received_at"),
-        direction="if(new_price < old_price, 'discount', 'increase')",
-        price_step="ln(new_price / old_price)",
-        revenue_step="price_step + ln(new_demand) - ln(old_demand)",
-    )
-    totals = _on_snapshot_dates(_totals(judged), arrivals, raw)
+    ordinary, hot = _by_product(raw)
+    arrivals = _arrivals(ordinary, hot, settings)
+    totals = _on_snapshot_dates(_move_totals(ordinary, hot, settings), arrivals, raw)
     return (
         _by_direction(history.estimates_as_of(totals, arrivals, settings))
         .groupBy("snapshot_date", "reliable", "elastic", "direction")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelever.functions.dates import day_of
-from pricelever.functions.formulas import named
+from pricelever.functions.formulas import derive, named
 from pricelever.operators.cleaning import IS_CLEAN, clean, coerce_numeric
 from pricelever.operators.ordering import Fold, first_per, running_per
 
 LATE_AFTER_HOURS = 24
 QUALITY_KEYS = ("received_date", "merchant")
 OFFER_KEYS = ("product", "merchant")
+SIGHTING_COLUMNS = ("obs_id", *OFFER_KEYS, "observed_at", "received_at", "price", "demand")
+ARRIVAL_IN_BATCH = ("received_at", "obs_id")
 
-_ARRIVAL = ("version", "received_at", "obs_id")
+_ARRIVAL = ("version", *ARRIVAL_IN_BATCH)
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:
@@ -31,10 +33,10 @@ def daily_quality(raw: DataFrame) -> DataFrame:
     )
 
 
-def sightings(raw: DataFrame) -> DataFrame:
-    """The clean rows that can be placed in the history of one merchant's offer."""
-    placed = clean(raw).filter("merchant IS NOT NULL AND observed_at IS NOT NULL")
-    return placed.select("obs_id", *OFFER_KEYS, "observed_at", "received_at", "price", "demand")
+def sightings(rows: DataFrame, cleaned: bool = False) -> DataFrame:
+    """The clean rows that can be placed in the history of one merchant's offer. `cleaned` rows are not parsed again."""
+    placed = (rows if cleaned else clean(rows)).filter("merchant IS NOT NULL AND observed_at IS NOT NULL")
+    return placed.select(*SIGHTING_COLUMNS)
 
 
 def freshest(seen: DataFrame) -> DataFrame:
@@ -48,10 +50,14 @@ def price_moves(seen: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     Sightings arrive by batch `version`, then `received_at`, then `obs_id`. The one to compare with is the
     freshest earlier arrival, which is a running maximum, so no offer has to be walked row by row.
     Known `sizes` of the products or offers, as for `running_per`, save a pass over the sightings.
+    Sightings without a `version` are one batch, and are not sorted again if they lie in order of offer and arrival.
     """
+    order = _ARRIVAL
+    if "version" not in seen.columns:
+        seen, order = derive(seen, version="0L"), ARRIVAL_IN_BATCH
     earliness = "~version, TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at, ~obs_id"
     freshest_before = Fold("max", f"struct(observed_at, {earliness}, price, demand, received_at)", inclusive=False)
-    compared = running_per(seen, OFFER_KEYS, _ARRIVAL, sizes, old=freshest_before)
+    compared = running_per(seen, OFFER_KEYS, order, sizes, old=freshest_before)
     return compared.filter("observed_at > old.observed_at AND price != old.price").select(
         "version",
         "obs_id",

@@ -96,6 +96,16 @@ def test_moves_count_once_with_repeated_rows_and_other_thresholds(spark, tmp_pat
     assert_same_rows(result, [(date(2024, 2, 1), True, True, "discount", 1, 1, 25.0, 60.0)])
 
 
+@pytest.mark.usefixtures("both_paths")
+def test_small_and_hot_products_are_judged_alike_despite_odd_rows(spark, tmp_path):
+    january = [(None, None, price, 100 / price**2) for price in (1, 2, 4, 5) for _ in range(3)]
+    moves = [("a", 35, 10, 10), ("a", 36, 8, 20), ("a", 36, 8, 20), (None, 37, 7, 9), ("a", 38, "N/A", 1)]
+    rows = [(product, *row) for product in (None, "", "hot", *"0123456789") for row in january + moves]
+    data_dir = panel(tmp_path, rows + [("hot", "a", 40, 8, 20)] * 60)
+    expected = [(date(2024, 2, 1), True, True, "discount", 12, 12, 25.0, 60.0)]
+    assert_same_rows(diagnostics.advice_backtest(spark, data_dir), expected)
+
+
 def listings(folder, readings):
     """Store products whose readings are given by their numbers."""
     return panel(folder, [(name, "shop", n, 1 + n % 5, 1) for name, numbers in readings.items() for n in numbers])

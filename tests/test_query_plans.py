@@ -14,6 +14,9 @@ from pricelever.streaming import jobs as streams
 from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.samples import CURVES, add_file, day, observations, points
 
+# So many products of one size that none is hot.
+EVEN_CURVES = {f"product {number}": CURVES["elastic"] for number in range(16)}
+
 
 def plan_of(result, capsys):
     result.explain("formatted")
@@ -99,7 +102,7 @@ def test_results_are_the_same_beyond_the_broadcast_limits(spark, rough_dir, medi
         (modelling.demand_model, 2),
         (modelling.estimator_scorecard, 3),
         (maintenance.refit_after_fixes, 3),
-        (diagnostics.advice_backtest, 3),
+        (diagnostics.advice_backtest, 2),
     ],
 )
 def test_the_panel_is_not_scanned_over_and_over(spark, small_dir, monkeypatch, job, most):
@@ -115,6 +118,12 @@ def test_the_panel_is_not_scanned_over_and_over(spark, small_dir, monkeypatch, j
     assert 0 < rows_read.value <= most * panel.count()
 
 
+def test_moves_and_their_estimates_share_one_shuffle(shuffled_columns, tmp_path):
+    data_dir = add_file(tmp_path, "price_observations", observations(points(EVEN_CURVES)))
+    shuffles = shuffled_columns(diagnostics.advice_backtest, data_dir)
+    assert sum("product#" in columns for columns in shuffles) == 1
+
+
 def test_readings_are_shuffled_with_their_titles_only_once(shuffled_columns, tmp_path):
     data_dir = add_file(tmp_path, "price_observations", observations(points(CURVES)))
     shuffles = shuffled_columns(diagnostics.duplicate_listings, data_dir)
