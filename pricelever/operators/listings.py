duplicate_listings: find shared readings in one shuffle

Symptom: duplicate_listings shuffled every reading twice to learn how many products have it.
Evidence: a stage profile shows that the count by reading hardly shrinks before its shuffle, and the join back then shuffles the readings again.
Fix: count in a window after one shuffle; bucket counts tell where a hot reading may be, and those rows keep the spread join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 856 -> 834 s, shuffle 6.79 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 78 MB; at 6 GB of input CPU 3934 -> 2876 s, shuffle 45.72 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 7.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 310 MB; with hot keys, at 1 GB of input CPU 797 -> 721 s, shuffle 5.15 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 471 -> 118 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pricelever.functions.formulas import derive, named
 from pricelever.operators.linkage import group_leaders
 from pricelever.operators.ordering import Fold, running_per
-from pricelever.operators.skew import hot_rows, spread_join, store_apart, with_key_hash
+from pricelever.operators.skew import MIN_LANES, gather_unless_hot, hot_rows, spread_join, store_apart, with_key_hash
 from pricelever.workspace import materialize
 
 MIN_SHARED_PERCENT = 80
@@ -53,10 +53,23 @@ def _numbered(parts: list[DataFrame], fitted: DataFrame) -> tuple[DataFrame, Dat
     return products.select(*named(title="product", product="number"), "n_readings"), materialize(readings)
 
 
-def _shared_readings(readings: DataFrame) -> DataFrame:
-    """The rows of the readings that several products have, with their `frequency`."""
-    counts = readings.groupBy(*_READING).agg(*named(n="count(*)", frequency="count(*)")).filter("n > 1")
-    return materialize(_attach(readings, materialize(counts), _READING, "product"))
+def _shared_readings(readings: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of the readings that several products have, with their `frequency`.
+
+    Readings are nearly all different, so counting them to find the hot ones would shuffle them all a second time.
+    Buckets of them are counted instead: a bucket of ordinary size holds no hot reading, and a window can count it.
+    """
+    (total,) = products.selectExpr("coalesce(sum(n_readings), 0)").first()
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = MIN_LANES * max(tasks, total // hot_rows(readings.sparkSession))
+    dealt = derive(readings, bucket=f"pmod(xxhash64({', '.join(_READING)}), {buckets})")
+    ordinary, hot = gather_unless_hot(dealt, ["bucket"])
+    counted = derive(ordinary, frequency=f"count(*) OVER (PARTITION BY {', '.join(_READING)}, bucket)")
+    shared = counted.filter("frequency > 1")
+    if hot is not None:
+        counts = hot.groupBy(*_READING).agg(*named(n="count(*)", frequency="count(*)")).filter("n > 1")
+        shared = shared.unionByName(_attach(hot, materialize(counts), _READING, "product"))
+    return materialize(shared.drop("bucket"))
 
 
 def _patterns(shared: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +153,7 @@ def duplicate_groups(
     if not 0 < min_shared_percent <= 100:
         raise ValueError("min_shared_percent must be above 0 and at most 100.")
     products, readings = _numbered(_distinct_readings(rows, hot), materialize(fitted.select("product")))
-    shared = _shared_readings(readings)
+    shared = _shared_readings(readings, products)
     patterns = _patterns(shared, min_shared_percent)
 
     links = _link_patterns(shared, patterns, min_shared_percent)

@@ -153,6 +153,17 @@ def test_no_link_is_lost_where_many_listings_share_their_readings(spark, tmp_pat
     assert len({row.group_size for row in result.collect()}) > 3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_reading_of_every_listing_counts_once_beside_rare_ones(spark, tmp_path):
+    # Each pair shares 12 of 15 readings, and would fall short without reading 0.
+    pairs = range(1, 13)
+    readings = {f"short {n}": [0, 0, *range(20 * n, 20 * n + 11)] for n in pairs}
+    readings |= {f"long {n}": [0, *range(20 * n, 20 * n + 14)] for n in pairs}
+    data_dir = listings(tmp_path, readings | {None: range(12)})
+    expected = [(f"{kind} {n}", size, 2, f"long {n}") for kind, size in (("short", 12), ("long", 15)) for n in pairs]
+    assert_same_rows(diagnostics.duplicate_listings(spark, data_dir), expected)
+
+
 def test_long_chains_get_one_leader(spark):
     shuffled = random.Random(42).sample(range(100, 140), 40)
     links = [(max(pair), min(pair)) for chain in (range(40), shuffled) for pair in itertools.pairwise(chain)]

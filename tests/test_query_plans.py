@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricelever import workspace
-from pricelever.operators import blocks, estimation, scenarios, skew, substitutes
+from pricelever.operators import blocks, estimation, listings, scenarios, skew, substitutes
 from pricelever.plans import diagnostics, inputs, maintenance, modelling, preparation, scoring
 from pricelever.sources.tables import read_table
 from pricelever.streaming import jobs as streams
@@ -131,6 +131,14 @@ def test_readings_are_shuffled_with_their_titles_only_once(shuffled_columns, tmp
     assert sum("observed_at" in columns for columns in shuffles if re.search(r"product#\d+\b", columns)) == 1
 
 
+def test_shared_readings_are_found_in_one_shuffle(shuffled_columns, tmp_path):
+    data_dir = add_file(tmp_path, "price_observations", observations(points(EVEN_CURVES)))
+    shuffles = [set(re.findall(r"(\w+)#", text)) for text in shuffled_columns(diagnostics.duplicate_listings, data_dir)]
+    reading = {"observed_at", "price", "demand"}
+    carried = [columns - reading - {"bucket"} for columns in shuffles if reading <= columns]
+    assert [carried.count(rest) for rest in ({"product", "n_readings"}, {"count"})] == [1, 0]
+
+
 def test_a_refit_shuffles_rows_or_tallies_whichever_are_smaller(shuffled_columns, tmp_path):
     rows = observations(points(CURVES))
     thin = shuffled_columns(maintenance.incremental_refit, add_file(tmp_path / "thin", "price_observations", rows))
